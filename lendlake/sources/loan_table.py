@@ -1,0 +1,37 @@
+"""Writing `loans` so that desk work never rewrites the history.
+
+Extensions and returns touch only open loans, a few percent of the table. Open and returned loans
+are therefore kept in separate folders, and an update leaves the returned ones where they are.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from lendlake.functions.loans import is_open
+from lendlake.operators.changes import update_by_key
+from lendlake.sources.snapshot import Snapshot
+
+_OPEN, _RETURNED = "open", "returned"
+
+
+def replace_loans(snapshot: Snapshot, loans: DataFrame) -> None:
+    """Write the whole table anew."""
+    snapshot.replace("loans", loans, by=_state(), rebalance=False)
+
+
+def update_open_loans(snapshot: Snapshot, *changes: DataFrame) -> None:
+    """Apply changes by `loan_id`, all of which must be to open loans."""
+    unsettled = snapshot.partitions("loans") - {_RETURNED}
+    loans = snapshot.read("loans", unsettled)
+    for change in changes:
+        loans = update_by_key(loans, change, "loan_id")
+    snapshot.replace("loans", loans, by=_state(), partitions=unsettled, rebalance=False)
+
+
+def open_loans(snapshot: Snapshot) -> DataFrame:
+    """The open loans, read without touching the folders of returned ones."""
+    return snapshot.read("loans", snapshot.partitions("loans") - {_RETURNED}).where(is_open())
+
+
+def _state() -> Column:
+    return F.when(is_open(), _OPEN).otherwise(_RETURNED).alias("state")
