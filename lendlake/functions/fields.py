@@ -21,16 +21,24 @@ def fits_time(text: Column) -> Column:
 
 
 def fits(text: Column, kind: str, max_length: Column | int | None = None) -> Column:
-    """Whether `text` spells a value of this kind of column; null for null."""
+    """Whether non-null `text` spells a value for this kind of column."""
     match kind:
         case "bigint" | "int":
-            return text.rlike(_INTEGER) & (text.isNull() | text.try_cast(kind).isNotNull())
+            return text.rlike(_INTEGER) & text.try_cast(kind).isNotNull()
         case "decimal":
             return text.rlike(_DECIMAL)
         case "date":
-            return text.rlike(_DATE) & (text.isNull() | text.try_cast(kind).isNotNull())
+            return text.rlike(_DATE) & text.try_cast(kind).isNotNull()
         case "time":
             return fits_time(text)
         case "text":
             return fits_length(text, max_length)
     raise ValueError(f"no text form for columns of kind {kind!r}")
+
+
+def fits_declared(text: Column, kind: Column, max_length: Column) -> Column:
+    """`fits` where the kind of column differs from row to row."""
+    verdict = F.when(text.isNull(), True)
+    for name in ("bigint", "text", "date", "time", "int", "decimal"):
+        verdict = verdict.when(kind == name, fits(text, name, max_length))
+    return verdict

@@ -1,78 +1,69 @@
 """The daily tariff summed over any range of days in constant time.
 
-A fee is the difference between two readings of a meter that has charged every day since the
-start of the calendar. A reading needs only four counts: days, weekend days, summer days and summer
-weekend days. So no loan is expanded into its days, and no calendar table is joined.
+A fee is the difference between two readings of a meter that has charged every day of the calendar.
+Within one season the meter rises in step with the days and weekend days gone by, so a reading is a
+short formula plus that season's offset. No loan is expanded into its days, and no calendar table is
+joined.
 """
 
-from datetime import date, timedelta
-from itertools import accumulate
+from datetime import date
+from functools import cache
+from itertools import pairwise
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lendlake import policy
 from lendlake.functions.dates import is_weekend
+from lendlake.policy import (
+    SCHOOL_READING_RATE,
+    STANDARD_RATE,
+    SUMMER_FIRST_MONTH,
+    SUMMER_LAST_MONTH,
+    SUMMER_RATE,
+    DailyRate,
+)
 
-# Dates and weekdays line up in the same way every 400 years.
+# Dates and weekdays line up in the same way every 400 years. This cycle begins on a Monday.
 _CYCLE_YEARS = 400
-_CYCLE_START = 2000
-_EPOCH_WEEKDAY = date(1970, 1, 1).weekday()
-_SUMMER_DAYS = (
-    date(_CYCLE_START, policy.SUMMER_LAST_MONTH + 1, 1)
-    - date(_CYCLE_START, policy.SUMMER_FIRST_MONTH, 1)
-).days
-
-
-def _weekend_days_of_summer(year: int) -> int:
-    first = date(year, policy.SUMMER_FIRST_MONTH, 1)
-    weeks, extra_days = divmod(_SUMMER_DAYS, 7)
-    return 2 * weeks + sum((first + timedelta(n)).isoweekday() >= 6 for n in range(extra_days))
+_CYCLE_START = date(2001, 1, 1)
+_CYCLE_END = date(_CYCLE_START.year + _CYCLE_YEARS, 1, 1)
+_CYCLE_DAYS = (_CYCLE_END - _CYCLE_START).days
 
-
-# Entry n counts the summer weekend days in the first n years of a cycle.
-_SUMMER_WEEKEND_DAYS = list(
-    accumulate((_weekend_days_of_summer(_CYCLE_START + n) for n in range(_CYCLE_YEARS)), initial=0)
-)
+# The months in which a year's three seasons begin: before summer, summer, and after it.
+_SEASON_STARTS = (1, SUMMER_FIRST_MONTH, SUMMER_LAST_MONTH + 1)
 
 
 def daily_cents(day: Column, school_reading: Column) -> Column:
-    """The rate for one day."""
+    """The rate for one day; null if `school_reading` is."""
 
-    def rate(daily: policy.DailyRate) -> Column:
-        return F.when(is_weekend(day), daily.weekend).otherwise(daily.weekday)
+    def cents(rate: DailyRate) -> Column:
+        return F.when(is_weekend(day), rate.weekend).otherwise(rate.weekday)
 
-    summer = F.month(day).between(policy.SUMMER_FIRST_MONTH, policy.SUMMER_LAST_MONTH)
     return (
-        F.when(summer, rate(policy.SUMMER_RATE))
-        .when(school_reading, rate(policy.SCHOOL_READING_RATE))
-        .otherwise(rate(policy.STANDARD_RATE))
+        F.when(school_reading.isNull(), None)
+        .when(F.month(day).between(SUMMER_FIRST_MONTH, SUMMER_LAST_MONTH), cents(SUMMER_RATE))
+        .when(school_reading, cents(SCHOOL_READING_RATE))
+        .otherwise(cents(STANDARD_RATE))
     )
 
 
 def cents_before(day: Column, school_reading: Column) -> Column:
-    """The meter's reading on the morning of `day`. Only differences of readings mean anything."""
-    year = F.year(day)
-    number = F.unix_date(day)
-    summer_start = F.unix_date(F.make_date(year, F.lit(policy.SUMMER_FIRST_MONTH), F.lit(1)))
-    summer_so_far = F.greatest(F.least(number, summer_start + _SUMMER_DAYS), summer_start)
-    summer_days = year * _SUMMER_DAYS + summer_so_far - summer_start
-    summer_weekend_days = (
-        F.floor(year / _CYCLE_YEARS) * _SUMMER_WEEKEND_DAYS[-1]
-        + F.get(F.expr(f"array{tuple(_SUMMER_WEEKEND_DAYS)}"), F.pmod(year, _CYCLE_YEARS))
-        + _weekend_days_before(summer_so_far)
-        - _weekend_days_before(summer_start)
-    )
-
-    school, standard, summer = policy.SCHOOL_READING_RATE, policy.STANDARD_RATE, policy.SUMMER_RATE
-    weekday_rate = F.when(school_reading, school.weekday).otherwise(standard.weekday)
-    weekend_rate = F.when(school_reading, school.weekend).otherwise(standard.weekend)
-    weekend_extra = weekend_rate - weekday_rate
+    """The meter's reading on the morning of `day`; null if `school_reading` is.
+
+    Only differences between readings mean anything.
+    """
+    tariff = school_reading.cast("int")
+    days = F.datediff(day, F.lit(_CYCLE_START))
+    cycles, days_in_cycle = F.floor(days / _CYCLE_DAYS), F.pmod(days, _CYCLE_DAYS)
+    year = F.pmod(F.year(day) - _CYCLE_START.year, _CYCLE_YEARS)
+    by_month = tariff * 12 + F.month(day) - 1
+    table = _meter_tables()
+    season = year * len(_SEASON_STARTS) + _look_up(table["first_season"], by_month)
     return (
-        number * weekday_rate
-        + _weekend_days_before(number) * weekend_extra
-        + summer_days * (summer.weekday - weekday_rate)
-        + summer_weekend_days * (summer.weekend - summer.weekday - weekend_extra)
+        cycles * _look_up(table["per_cycle"], tariff)
+        + _look_up(table["offset"], season)
+        + days_in_cycle * _look_up(table["per_day"], by_month)
+        + _weekend_days_in(days_in_cycle) * _look_up(table["weekend_extra"], by_month)
     )
 
 
@@ -83,11 +74,51 @@ def cents_between(first: Column, last: Column, school_reading: Column) -> Column
 
 def weekend_days_between(first: Column, last: Column) -> Column:
     """The number of Saturdays and Sundays from `first` to `last`, both included."""
-    after = _weekend_days_before(F.unix_date(last) + 1)
-    return (after - _weekend_days_before(F.unix_date(first))).cast("int")
-
-
-def _weekend_days_before(day_number: Column) -> Column:
-    since_monday = day_number + _EPOCH_WEEKDAY
-    saturdays, sundays = F.floor((since_monday + 1) / 7), F.floor(since_monday / 7)
-    return saturdays + sundays
+    start, end = (F.datediff(day, F.lit(_CYCLE_START)) for day in (first, F.date_add(last, 1)))
+    return (_weekend_days_in(end) - _weekend_days_in(start)).cast("int")
+
+
+def _weekend_days_in(days: Column) -> Column:
+    """The Saturdays plus the Sundays among so many days from a Monday on."""
+    return F.floor((days + 1) / 7) + F.floor(days / 7)
+
+
+def _look_up(values: list[int], index: Column) -> Column:
+    """One string instead of a literal per value keeps the plan small; Spark parses it only once."""
+    return F.get(F.split(F.lit(" ".join(map(str, values))), " ").cast("array<int>"), index)
+
+
+@cache
+def _meter_tables() -> dict[str, list[int]]:
+    """The meter's constants, for the standard tariff and then for school reading.
+
+    `offset` has an entry per season of the cycle, `per_cycle` one in all, the others one per month.
+    """
+    table = {name: [] for name in ("first_season", "per_day", "weekend_extra", "offset", "per_cycle")}
+    years = range(_CYCLE_START.year, _CYCLE_END.year)
+    seasons = [*(date(year, month, 1) for year in years for month in _SEASON_STARTS), _CYCLE_END]
+    for usual_rate in (STANDARD_RATE, SCHOOL_READING_RATE):
+        for month in range(1, 13):
+            rate = _rate_in(month, usual_rate)
+            earlier_seasons = sum(start <= month for start in _SEASON_STARTS[1:])
+            table["first_season"].append(len(table["offset"]) + earlier_seasons)
+            table["per_day"].append(rate.weekday)
+            table["weekend_extra"].append(rate.weekend - rate.weekday)
+        reading = 0
+        for start, end in pairwise(seasons):
+            rate = _rate_in(start.month, usual_rate)
+            table["offset"].append(reading - _at_one_rate(start, rate))
+            reading += _at_one_rate(end, rate) - _at_one_rate(start, rate)
+        table["per_cycle"].append(reading)
+    return table
+
+
+def _rate_in(month: int, usual_rate: DailyRate) -> DailyRate:
+    return SUMMER_RATE if SUMMER_FIRST_MONTH <= month <= SUMMER_LAST_MONTH else usual_rate
+
+
+def _at_one_rate(day: date, rate: DailyRate) -> int:
+    """What the cycle's days before `day` would cost if this rate had applied to all of them."""
+    days = (day - _CYCLE_START).days
+    weekend_days = (days + 1) // 7 + days // 7
+    return (days - weekend_days) * rate.weekday + weekend_days * rate.weekend

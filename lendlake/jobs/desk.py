@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lendlake.operators.checkouts import decide_checkouts, new_links, new_loans, with_copy_out
 from lendlake.operators.extensions import decide_extensions, new_due_dates
-from lendlake.operators.joins import union_all
+from lendlake.operators.joins import narrowed, union_all
 from lendlake.operators.lending import with_loan
 from lendlake.operators.links import decide_links, decide_links_per_borrower
 from lendlake.operators.replay import decide_log
@@ -20,7 +20,7 @@ from lendlake.operators.returns import decide_returns, new_returned_dates
 from lendlake.operators.statuses import accepted
 from lendlake.session import map_concurrently, run_concurrently
 from lendlake.sources.desk import CHECKOUT, EXTEND, KINDS, LINK, RETURN, of_kind, once_each
-from lendlake.sources.loan_table import update_open_loans
+from lendlake.sources.loan_table import open_loans, update_open_loans
 from lendlake.sources.scratch import materialize, scratch_scope
 from lendlake.sources.snapshot import Snapshot
 from lendlake.sources.tables import read_table
@@ -50,8 +50,11 @@ class DeskRule:
 
 
 def _decide_checkouts(requests: DataFrame, tables: Snapshot) -> DataFrame:
-    requests = with_copy_out(requests, tables["loans_copies"], tables["loans"])
-    return decide_checkouts(requests, tables["loans"], tables["copies"], tables["users"])
+    links = narrowed(tables["loans_copies"], requests, "copy_id")
+    copies = narrowed(tables["copies"], requests, "copy_id")
+    users = narrowed(tables["users"], requests, "user_id")
+    requests = with_copy_out(requests, links, open_loans(tables))
+    return decide_checkouts(requests, tables["loans"], copies, users)
 
 
 def _decide_links(requests: DataFrame, tables: Snapshot) -> DataFrame:
@@ -65,11 +68,11 @@ def _decide_links_per_borrower(requests: DataFrame, tables: Snapshot) -> DataFra
 
 
 def _decide_extensions(requests: DataFrame, tables: Snapshot) -> DataFrame:
-    return decide_extensions(with_loan(requests, tables["loans"]))
+    return decide_extensions(materialize(with_loan(requests, tables["loans"])))
 
 
 def _decide_returns(requests: DataFrame, tables: Snapshot) -> DataFrame:
-    return decide_returns(with_loan(requests, tables["loans"]))
+    return decide_returns(materialize(with_loan(requests, tables["loans"])))
 
 
 def _lend(decisions: DataFrame, snapshot: Snapshot) -> None:

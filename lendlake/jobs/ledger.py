@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from lendlake.functions.dates import each_day
 from lendlake.functions.loans import is_open
-from lendlake.functions.numbers import euros
+from lendlake.functions.numbers import euros, or_zero
 from lendlake.functions.tariff import cents_before, daily_cents
-from lendlake.operators.fees import if_charged, with_branch_tariff
+from lendlake.operators.fees import with_branch_tariff
 from lendlake.policy import DEFAULT_AS_OF
 from lendlake.sources.scratch import scratch_scope
 from lendlake.sources.snapshot import Snapshot
@@ -94,6 +94,6 @@ def ledger_entries(
         "ledger_date",
         "library_id",
         "n_loans",
-        euros(if_charged(n_loans * daily_cents(day, school_reading))).alias("accrued"),
-        euros(if_charged(readings_tonight - F.col("start_readings"))).alias("outstanding"),
+        euros(or_zero(n_loans * daily_cents(day, school_reading))).alias("accrued"),
+        euros(or_zero(readings_tonight - F.col("start_readings"))).alias("outstanding"),
     )

@@ -1,50 +1,53 @@
 """Taking the ten tables in as one checked snapshot."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lendlake.functions.numbers import or_zero
-from lendlake.operators.constraints import find_violations, profile_columns, repeated_keys
+from lendlake.operators.constraints import find_violations, profile_columns
 from lendlake.operators.joins import union_all
-from lendlake.schema import STORED_TABLES
-from lendlake.session import map_concurrently
+from lendlake.schema import STORED_TABLES, Table
+from lendlake.session import map_concurrently, run_concurrently
 from lendlake.sources.snapshot import Snapshot
 from lendlake.sources.tables import SchemaError, require_columns
 
 VIOLATIONS = "violations"
+PROFILE = "column_profile"
 
 
 def load_snapshot(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store the ten tables unchanged as one snapshot, with the list of constraints they break.
 
-    A missing column or a repeated key stops the load before anything is written. Rows with other
+    A missing column or a repeated key stops the load, and nothing is published. Rows with other
     faults are stored and listed in `violations`. Returns, for each stored column, its numbers of
     rows, nulls, distinct values and violations.
     """
     origin, snapshot = Snapshot(spark, source), Snapshot.for_output(spark, target)
-    map_concurrently(spark, lambda name: require_columns(origin, name), STORED_TABLES)
     tables = {name: origin[name] for name in STORED_TABLES}
-    _require_unique_keys(tables)
-    violations = union_all(find_violations(tables, table) for table in STORED_TABLES.values())
-    writes = {VIOLATIONS: violations, **tables}
-    map_concurrently(spark, lambda name: snapshot.replace(name, writes[name]), writes)
-    snapshot.publish()
-    return _describe(snapshot)
+    map_concurrently(spark, lambda name: require_columns(origin, name), tables)
 
+    def store(table: Table) -> DataFrame:
+        return profile_columns(snapshot.replace(table.name, tables[table.name]), table)
 
-def _require_unique_keys(tables: dict[str, DataFrame]) -> None:
-    keyed = [table for table in STORED_TABLES.values() if table.key]
-    repeated = union_all(repeated_keys(tables[table.name], table) for table in keyed)
-    examples = repeated.groupBy("table_name").agg(F.min("row_key")).collect()
-    if examples:
-        found = ", ".join(f"{key} in {name}" for name, key in sorted(examples))
-        raise SchemaError(f"repeated keys, such as {found}")
+    def store_all() -> DataFrame:
+        profiles = map_concurrently(spark, store, STORED_TABLES.values())
+        return snapshot.replace(PROFILE, union_all(profiles))
 
+    def check_all() -> DataFrame:
+        found = [find_violations(tables, table) for table in STORED_TABLES.values()]
+        return snapshot.replace(VIOLATIONS, union_all(found))
 
-def _describe(snapshot: Snapshot) -> DataFrame:
+    profile, violations = run_concurrently(spark, store_all, check_all)
+    _require_unique_keys(profile)
+    snapshot.publish()
     column = ["table_name", "column_name"]
-    profiles = union_all(profile_columns(snapshot[name], table) for name, table in STORED_TABLES.items())
-    counts = snapshot[VIOLATIONS].groupBy(column).count()
-    return profiles.join(counts, column, "left").select(
-        *profiles.columns, or_zero("count").alias("n_violations")
+    return profile.join(violations.groupBy(column).count(), column, "left").select(
+        *profile.columns, or_zero("count").alias("n_violations")
     )
+
+
+def _require_unique_keys(profile: DataFrame) -> None:
+    """The profile, which has one row per column, has already counted each key's distinct values."""
+    for column in profile.collect():
+        repeats = column.n_rows - column.n_nulls - column.n_distinct
+        if repeats and column.column_name == STORED_TABLES[column.table_name].key:
+            raise SchemaError(f"{repeats} rows of {column.table_name} repeat a key")

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lendlake.functions.numbers import or_zero
 from lendlake.functions.text import catalogue_name, initial, or_unknown
 from lendlake.operators.credits import author_shares
 from lendlake.operators.lending import copies_out, copy_books, links_per_book

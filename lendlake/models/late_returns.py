@@ -19,6 +19,7 @@ from lendlake.functions.numbers import or_zero
 from lendlake.operators.joins import skew_join
 from lendlake.policy import DEFAULT_AS_OF
 from lendlake.session import map_concurrently
+from lendlake.sources.scratch import materialize
 from lendlake.sources.snapshot import Snapshot
 from lendlake.sources.tables import Source, Tables, read_tables
 
@@ -68,10 +69,9 @@ def train(labelled: DataFrame, users: DataFrame, model: Snapshot) -> None:
     features = _features(base_rate, own_loans=F.lit(1), own_late=label)
     intercept, weights = log(base_rate / (1 - base_rate)), [0.0] * len(features)
     if 0 < n_late < n_loans:
-        examples = _with_history(labelled, users, model).select(
-            label.alias("label"), array_to_vector(F.array(*features.values())).alias("features")
+        fitted = LogisticRegression(regParam=1 / n_loans, tol=1e-5, weightCol="count").fit(
+            _weighted_examples(_with_history(labelled, users, model), label, features)
         )
-        fitted = LogisticRegression(regParam=1 / n_loans, tol=1e-5).fit(examples)
         intercept, weights = fitted.intercept, fitted.coefficients
     # Three decimals are plenty, and hide the order in which tasks added up the gradient.
     row = {name: round(float(w), 3) for name, w in zip(["intercept", *features], [intercept, *weights])}
@@ -88,6 +88,13 @@ def score(loans: DataFrame, users: DataFrame, model: Tables) -> DataFrame:
     return _with_history(loans, users, model).select(*loans.columns, risk.alias("risk"))
 
 
+def _weighted_examples(loans: DataFrame, label: Column, features: dict[str, Column]) -> DataFrame:
+    """Loans whose features agree to one decimal as one example, so the fit reads them only once."""
+    rounded = [(F.rint(value * 10) / 10).alias(name) for name, value in features.items()]
+    examples = materialize(loans.groupBy(label.alias("label"), *rounded).count())
+    return examples.withColumn("features", array_to_vector(F.array(*features)))
+
+
 def _with_history(loans: DataFrame, users: DataFrame, model: Tables) -> DataFrame:
     loans = loans.join(users.select("user_id", "date_of_birth"), "user_id", "left")
     for key, table in TRACK_RECORDS.items():

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendlake.functions.numbers import or_zero
-from lendlake.operators.joins import skew_join, union_all
+from lendlake.operators.joins import repeat_rows, skew_join, union_all
 from lendlake.operators.lending import lent_books
 from lendlake.operators.ordering import with_row_number
 from lendlake.session import run_concurrently
@@ -31,6 +31,9 @@ _PRIOR_BOOK_READERS = 20
 _MIN_FOLLOWERS = 2
 _MIN_FOLLOW_SHARE = 0.03
 
+# An account with more books than one person reads is treated as several readers side by side.
+_BOOKS_PER_PERSON = 5_000
+
 
 def recommend_books(
     spark: SparkSession, source: Source, learn_before: date = date(2023, 7, 1), k: int = 10
@@ -43,35 +46,34 @@ def recommend_books(
         .groupBy("user_id", "book_id")
         .agg(F.min("loan_date").alias("first_read"))
     )
-    histories, readers, popular = run_concurrently(
+    readers, popular = run_concurrently(
+        spark, lambda: materialize(_readers(known, loans)), lambda: _network_ranking(known)
+    )
+    local, follow_ups = run_concurrently(
         spark,
-        lambda: materialize(with_row_number(known, "nth", ["first_read", "book_id"], key="user_id")),
-        lambda: materialize(_readers(known, loans)),
-        lambda: _network_ranking(known),
+        lambda: _branch_rankings(known, readers, popular),
+        lambda: materialize(_follow_ups(known, readers, popular)),
     )
-    local = _branch_rankings(known, readers, popular)
 
-    # Whoever has read n books finds k unread ones among the first n + k of any ranking.
-    ranks = readers.select("user_id", F.explode(F.sequence(F.lit(1), F.lit(k))).alias("rank")).union(
-        histories.select("user_id", F.col("nth") + k)
-    )
-    branch_books = local.groupBy("library_id").count()
-    outgrown = skew_join(readers, branch_books, "library_id", "left").where(
-        or_zero("count") < F.col("n_known") + k
-    )
+    # Whoever has read n books finds k unread ones among the first n + k of any ranking. Readers
+    # whose branch has fewer books than that draw on the whole network's ranking as well.
+    readers = readers.select("user_id", "library_id", (F.col("n_known") + k).alias("depth"))
+    outgrown = skew_join(readers, local.groupBy("library_id").count(), "library_id", "left")
+    outgrown = outgrown.where(or_zero("count") < F.col("depth"))
     candidates = union_all(
         part.select("user_id", "book_id", "score")
         for part in (
-            ranks.join(readers, "user_id").join(local, ["library_id", "rank"]),
-            skew_join(known.toDF("user_id", "read", "first_read"), _follow_ups(histories, popular), "read"),
-            ranks.join(outgrown, "user_id", "semi").join(popular, "rank"),
+            repeat_rows(readers, "depth", numbered="rank").join(local, ["library_id", "rank"]),
+            repeat_rows(outgrown, "depth", numbered="rank").join(popular, "rank"),
+            known.withColumnRenamed("book_id", "read").join(follow_ups, "read"),
+            known.withColumn("score", F.lit(None)),
         )
     )
     best_first = Window.partitionBy("user_id").orderBy(F.desc("score"), "book_id")
     return (
         candidates.groupBy("user_id", "book_id")
-        .agg(F.max("score").alias("score"))
-        .join(known, ["user_id", "book_id"], "anti")
+        .agg(F.max("score").alias("score"), F.bool_or(F.col("score").isNull()).alias("has_read"))
+        .where(~F.col("has_read"))
         .withColumn("place", F.row_number().over(best_first))
         .where(F.col("place") <= k)
         .select("user_id", "place", "book_id", "score")
@@ -111,12 +113,15 @@ def _branch_rankings(known: DataFrame, readers: DataFrame, popular: DataFrame) -
     return with_row_number(scored, "rank", [F.desc("score"), "book_id"], key="library_id")
 
 
-def _follow_ups(histories: DataFrame, popular: DataFrame) -> DataFrame:
+def _follow_ups(known: DataFrame, readers: DataFrame, popular: DataFrame) -> DataFrame:
     """For a book that was `read`, each `book_id` that often comes just before or after it."""
-    following = histories.select("user_id", (F.col("nth") - 1).alias("nth"), F.col("book_id").alias("next"))
+    person = F.pmod(F.xxhash64("book_id"), F.ceil(F.col("n_known") / _BOOKS_PER_PERSON))
+    in_order = Window.partitionBy("user_id", person).orderBy("first_read", "book_id")
     both_ways = F.stack(F.lit(2), "book_id", "next", "next", "book_id").alias("read", "book_id")
     return (
-        histories.join(following, ["user_id", "nth"])
+        known.join(readers, "user_id")
+        .withColumn("next", F.lead("book_id").over(in_order))
+        .dropna(subset="next")
         .select(both_ways)
         .groupBy("read", "book_id")
         .count()

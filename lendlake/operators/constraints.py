@@ -12,13 +12,6 @@ from lendlake.schema import Field, Table
 from lendlake.sources.tables import Tables
 
 
-def repeated_keys(rows: DataFrame, table: Table) -> DataFrame:
-    """`table_name` and each `row_key` that occurs more than once."""
-    counts = rows.groupBy(F.col(table.key).alias("row_key")).count()
-    repeated = counts.where(F.col("row_key").isNotNull() & (F.col("count") > 1))
-    return repeated.select(F.lit(table.name).alias("table_name"), "row_key")
-
-
 def find_violations(tables: Tables, table: Table) -> DataFrame:
     """One row per value that breaks a constraint, under the first `rule` that it breaks.
 
@@ -27,9 +20,10 @@ def find_violations(tables: Tables, table: Table) -> DataFrame:
     """
     rows = tables[table.name]
     row_key = (F.col(table.key) if table.key else F.lit(None).cast("long")).alias("row_key")
-    checks = F.array([_finding(field, F.coalesce(*_broken_rules(field))) for field in table.fields])
-    any_broken = F.coalesce(*(rule for field in table.fields for rule in _broken_rules(field)))
-    found = [rows.where(any_broken.isNotNull()).select(row_key, F.inline(checks))]
+    rules = {field: F.coalesce(*_broken_rules(field)) for field in table.fields}
+    findings = F.array([_finding(field, rule) for field, rule in rules.items()])
+    faulty = rows.where(F.coalesce(*rules.values()).isNotNull())
+    found = [faulty.select(row_key, F.inline(findings))]
     for field in table.foreign_keys:
         parents = tables[field.parent].select(field.name)
         orphans = rows.dropna(subset=field.name).join(parents, field.name, "anti")

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from lendlake.operators.ordering import State, fold_in_order
 from lendlake.operators.statuses import ACCEPTED, accepted
 from lendlake.policy import EXTENSION_HORIZON_DAYS
-from lendlake.sources.scratch import materialize
 
 _FIRST_DAY = (date.min - date(1970, 1, 1)).days
 
@@ -23,16 +22,14 @@ def decide_extensions(requests: DataFrame, horizon_days: int = EXTENSION_HORIZON
 
     A refusal leaves the date alone, so this is a fold and not a running sum.
     """
-    requests = materialize(
-        requests.select(
-            "seq",
-            "loan_id",
-            "days",
-            "loan_known",
-            "loan_open",
-            F.unix_date("due_date").alias("due"),
-            (F.unix_date(F.col("requested_at").cast("date")) + horizon_days).alias("latest"),
-        )
+    requests = requests.select(
+        "seq",
+        "loan_id",
+        "days",
+        "loan_known",
+        "loan_open",
+        F.unix_date("due_date").alias("due"),
+        (F.unix_date(F.col("requested_at").cast("date")) + horizon_days).alias("latest"),
     )
     folded = fold_in_order(
         requests.where("loan_open"), "loan_id", "seq", ["due"], ["days", "latest"], _extend

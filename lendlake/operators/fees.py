@@ -42,17 +42,12 @@ def last_charged_day(as_of: date) -> Column:
     return F.greatest("loan_date", F.lit(as_of))
 
 
-def if_charged(cents: Column) -> Column:
-    """`cents` where `with_branch_tariff` found a tariff, else 0."""
-    return F.when(F.col("school_reading").isNotNull(), cents).otherwise(0)
-
-
 def with_standard_fee(
     loans: DataFrame, copies: DataFrame, books: DataFrame, as_of: date
 ) -> DataFrame:
     """Add each loan's standard fee in `cents`. Due and returned dates play no part in it."""
     cents = cents_between(F.col("loan_date"), last_charged_day(as_of), F.col("school_reading"))
-    return with_branch_tariff(loans, copies, books).withColumn("cents", if_charged(cents))
+    return with_branch_tariff(loans, copies, books).withColumn("cents", or_zero(cents))
 
 
 def with_overdue_fee(

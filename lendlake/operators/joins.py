@@ -38,6 +38,19 @@ def with_flag(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
     return joined.withColumn(flag, F.col(flag).isNotNull())
 
 
+def narrowed(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """A large `table` cut down to the keys that a few `rows` name; otherwise all of it.
+
+    An outer join cannot broadcast its preserved side, so looking up a small batch would shuffle the
+    whole table. A semi join can, and Spark does so when the keys are under its size threshold.
+    """
+    keys = rows.select(key).distinct()
+    threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    if _estimated_bytes(table) > threshold >= _estimated_bytes(keys):
+        return table.join(keys, key, "semi")
+    return table
+
+
 def fan_out_join(
     left: DataFrame, right: DataFrame, on: list[str], rows_per_slice: int = ROWS_PER_SLICE
 ) -> DataFrame:
@@ -71,15 +84,24 @@ def spread(rows: DataFrame, *by: str) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *by)
 
 
-def repeat_rows(rows: DataFrame, times: str, chunk: int = REPEATS_PER_CHUNK) -> DataFrame:
-    """Each row as often as its column `times` says, with long runs spread over many tasks."""
+def repeat_rows(
+    rows: DataFrame, times: str, numbered: str | None = None, chunk: int = REPEATS_PER_CHUNK
+) -> DataFrame:
+    """Each row as often as its column `times` says, with long runs spread over many tasks.
+
+    `times` is dropped. `numbered` names a new column that counts each row's repeats from 1.
+    """
     starts = F.sequence(F.lit(1), F.col(times), F.lit(chunk))
     chunks = rows.where(F.col(times) > 0).withColumn("_start", F.explode(starts))
     run = F.sequence("_start", F.least(F.col("_start") + (chunk - 1), F.col(times)))
-    repeated = spread(chunks, *chunks.columns).withColumn("_repeat", F.explode(run))
+    repeated = spread(chunks, *chunks.columns).withColumn(numbered or "_repeat", F.explode(run))
     return repeated.drop(times, "_start", "_repeat")
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of one or more frames with the same columns."""
     return reduce(DataFrame.unionByName, frames)
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

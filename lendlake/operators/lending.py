@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lendlake.functions.loans import is_open
 from lendlake.functions.text import or_unknown
-from lendlake.operators.joins import skew_join
+from lendlake.operators.joins import narrowed, skew_join
 
 
 def open_links(links: DataFrame, loans: DataFrame) -> DataFrame:
@@ -61,7 +61,7 @@ def with_loan(requests: DataFrame, loans: DataFrame) -> DataFrame:
 
     The new columns are `loan_known`, `loan_open`, `borrower_id`, `loan_date` and `due_date`.
     """
-    states = loans.select(
+    states = narrowed(loans, requests, "loan_id").select(
         "loan_id",
         F.col("user_id").alias("borrower_id"),
         "loan_date",

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendlake.operators.joins import skew_join, with_flag
+from lendlake.operators.joins import narrowed, skew_join, with_flag
 from lendlake.operators.lending import open_links, with_loan
 from lendlake.operators.statuses import ACCEPTED
 from lendlake.policy import OPEN_LINK_LIMIT
@@ -21,9 +21,9 @@ def decide_links(
 
     A request for a null or returned loan can be refused by the limit but does not count toward it.
     """
-    screened = materialize(screen_links(requests, loans, copies))
-    held = open_links(links, loans).select("copy_id")
-    return _decide(screened, held, "copy_id", limit).select("seq", "loan_id", "copy_id", "status")
+    held = open_links(narrowed(links, requests, "copy_id"), loans).select("copy_id")
+    decided = _decide(requests, loans, copies, held, limit)
+    return decided.select("seq", "loan_id", "copy_id", "status")
 
 
 def decide_links_per_borrower(
@@ -34,25 +34,20 @@ def decide_links_per_borrower(
     limit: int = OPEN_LINK_LIMIT,
 ) -> DataFrame:
     """Like `decide_links`, but the limit is on the copies that the loan's borrower holds."""
-    screened = materialize(screen_links(requests, loans, copies))
     held = open_links(links.dropna(), loans).select(F.col("user_id").alias("borrower_id"))
-    decided = _decide(screened, held, "borrower_id", limit)
+    decided = _decide(requests, loans, copies, held, limit)
     return decided.select("seq", "loan_id", "copy_id", "borrower_id", "status")
 
 
-def screen_links(requests: DataFrame, loans: DataFrame, copies: DataFrame) -> DataFrame:
-    """Add the loan's state, and `fault`: `unknown_loan`, `unknown_copy` or null.
+def with_link_fault(requests: DataFrame, copies: DataFrame) -> DataFrame:
+    """Add `fault` to requests that carry `with_loan`: `unknown_loan`, `unknown_copy` or null.
 
     A null id is no fault, since a link may leave either side empty.
     """
-    screened = with_loan(requests.select("seq", "loan_id", "copy_id"), loans)
-    screened = with_flag(screened, copies.select("copy_id"), "copy_known")
-    fault = F.when(F.col("loan_id").isNotNull() & ~F.col("loan_known"), "unknown_loan").when(
-        F.col("copy_id").isNotNull() & ~F.col("copy_known"), "unknown_copy"
-    )
-    return screened.select(
-        "seq", "loan_id", "copy_id", "borrower_id", "loan_open", fault.alias("fault")
-    )
+    unknown_loan = F.col("loan_id").isNotNull() & ~F.col("loan_known")
+    unknown_copy = F.col("copy_id").isNotNull() & ~F.col("copy_known")
+    fault = F.when(unknown_loan, "unknown_loan").when(unknown_copy, "unknown_copy")
+    return with_flag(requests, copies.select("copy_id"), "copy_known").withColumn("fault", fault)
 
 
 def link_status(full: Column) -> Column:
@@ -60,12 +55,17 @@ def link_status(full: Column) -> Column:
     return F.coalesce("fault", F.when(full, "limit_reached"), F.lit(ACCEPTED))
 
 
-def _decide(screened: DataFrame, held: DataFrame, holder: str, limit: int) -> DataFrame:
+def _decide(
+    requests: DataFrame, loans: DataFrame, copies: DataFrame, held: DataFrame, limit: int
+) -> DataFrame:
     """Find the link that takes each holder's last place, and refuse whatever comes after it.
 
-    Stored links have a null `seq`, so they rank first. Spark trims each holder to `limit` rows
-    per task before the shuffle, so a popular holder is as cheap as any other.
+    `held` names the holder of each stored link; those have no `seq` and rank first. Spark trims
+    each holder to `limit` rows per task before the shuffle, so a popular one is as cheap as any.
     """
+    (holder,) = held.columns
+    screened = with_loan(requests.select("seq", "loan_id", "copy_id"), loans)
+    screened = materialize(with_link_fault(screened, narrowed(copies, requests, "copy_id")))
     adding = screened.where(
         F.col("fault").isNull() & F.col("loan_open") & F.col("copy_id").isNotNull()
     )

@@ -4,17 +4,20 @@ Ties are listed only inside small groups. A crowded group is handled through its
 cost grows with its size and not with the square of it.
 """
 
-from math import ceil, log, sqrt
+from itertools import count
+from math import sqrt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendlake.operators.joins import skew_join
+from lendlake.session import run_concurrently
 from lendlake.sources.scratch import materialize
 
 CROWDED_GROUP_SIZE = 64
 
-_STEPS_PER_WRITE = 8
+_STEPS_PER_WRITE = 6
+_HUB_WEIGHT = 100_000
 
 
 class Network:
@@ -58,50 +61,55 @@ class Network:
         )
         return through_crowds.union(elsewhere).groupBy("node").agg(F.sum("n").alias("n_neighbours"))
 
-    def page_rank(self, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
+    def page_rank(self, damping: float = 0.85, tolerance: float = 1e-7) -> DataFrame:
         """The weighted PageRank `score` of each `node` that has ties. Scores average 1.
 
-        Ties are symmetric, so Chebyshev acceleration applies (Golub and Varga, 1961). It reaches
-        the relative `tolerance` in about a third of the usual steps, and their number is known
-        beforehand, so no pass is spent on testing convergence.
+        Ties are symmetric, so the iteration can use momentum (second-order Richardson; Golub and
+        Varga, 1961). That reaches the relative `tolerance` in a third of the usual steps, and their
+        number is known beforehand, so no pass is spent on testing convergence.
         """
-        has_crowds = not self._in_crowds.isEmpty()
+        if not 0 <= damping < 1:
+            raise ValueError("damping must be at least 0 and below 1")
         totals = self._members.groupBy("node").agg(F.sum(F.col("group_size") - 1).alias("total"))
         # A weightless tie to itself lets a node's own state travel with what it sends.
         own = totals.select("node", F.col("node").alias("other"), F.lit(0).alias("weight"))
-        ties = materialize(self._small_ties.unionByName(own))
-        state = totals.withColumns({"score": F.lit(1.0), "earlier": F.lit(1.0)})
-
-        shrink = damping / (1 + sqrt(1 - damping**2))
-        momentum = 1.0
-        for step in range(ceil(log(tolerance / 2) / log(shrink))):
-            # With crowds each step reads the state twice, which would double the plan each time.
-            if has_crowds or (step and step % _STEPS_PER_WRITE == 0):
-                state = materialize(state)
-            plain = (1 - damping) + damping * F.col("received")
-            score = F.col("earlier") + momentum * (plain - F.col("earlier"))
-            state = self._exchange(state, ties, has_crowds).select(
-                "node", "total", score.alias("score"), F.col("score").alias("earlier")
-            )
-            momentum = 1 / (1 - damping**2 * (momentum if step else 2) / 4)
-        return state.select("node", "score")
+        ties, has_crowds, has_hubs = run_concurrently(
+            totals.sparkSession,
+            lambda: materialize(self._small_ties.unionByName(own)),
+            lambda: not self._in_crowds.isEmpty(),
+            lambda: not totals.where(F.col("total") > _HUB_WEIGHT).isEmpty(),
+        )
+        # Without hubs, the state stays where the last step left it, which saves a shuffle per step.
+        join = skew_join if has_hubs else lambda a, b, on: a.join(b.hint("shuffle_hash"), on)
 
-    def _exchange(self, state: DataFrame, ties: DataFrame, has_crowds: bool) -> DataFrame:
-        """The state, plus what each node `received` when all shared their scores out."""
-        share = F.col("score") / F.col("total")
-        carried = ["total", "score", "earlier"]
-        messages = skew_join(ties, state, "node").select(
+        momentum = 2 / (1 + sqrt(1 - damping**2))
+        share, carried = F.col("score") / F.col("total"), ("total", "score", "earlier")
+        message = [
             F.col("other").alias("node"),
             (share * F.col("weight")).alias("received"),
             *(F.when(F.col("weight") == 0, F.col(name)).alias(name) for name in carried),
-        )
-        if has_crowds:
-            given = self._in_crowds.join(state, "node").select("node", "group", share.alias("own"))
-            pooled = given.groupBy("group").agg(F.sum("own").alias("pooled"))
-            from_crowds = skew_join(given, pooled, "group").select(
-                "node", (F.col("pooled") - F.col("own")).alias("received")
-            )
-            messages = messages.unionByName(from_crowds, allowMissingColumns=True)
-        return messages.groupBy("node").agg(
-            F.sum("received").alias("received"), *(F.max(name).alias(name) for name in carried)
-        )
+        ]
+        plain = (1 - damping) + damping * F.sum("received")
+        next_state = [
+            F.max("total").alias("total"),
+            (momentum * plain + (1 - momentum) * F.max("earlier")).alias("score"),
+            F.max("score").alias("earlier"),
+        ]
+        state = totals.withColumns({"score": F.lit(1.0), "earlier": F.lit(1.0)})
+        for step in count(1):
+            messages = join(ties, state, "node").select(message)
+            if has_crowds:
+                messages = messages.unionByName(self._from_crowds(state, share), True)
+            state = messages.groupBy("node").agg(*next_state)
+            if step * sqrt(momentum - 1) ** step <= tolerance:
+                return state.select("node", "score")
+            # With crowds a step reads the state more than once, which would multiply the plan.
+            if has_crowds or step % _STEPS_PER_WRITE == 0:
+                state = materialize(state)
+
+    def _from_crowds(self, state: DataFrame, share: Column) -> DataFrame:
+        """What each member of a crowd has `received` from it: the shares of all the others."""
+        given = self._in_crowds.join(state, "node").select("node", "group", share.alias("own"))
+        pooled = given.groupBy("group").agg(F.sum("own").alias("pooled"))
+        received = (F.col("pooled") - F.col("own")).alias("received")
+        return skew_join(given, pooled, "group").select("node", received)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from lendlake.operators.checkouts import decide_checkouts
 from lendlake.operators.extensions import decide_extensions
 from lendlake.operators.lending import open_links, with_loan
-from lendlake.operators.links import link_status, screen_links
+from lendlake.operators.links import link_status, with_link_fault
 from lendlake.operators.ordering import State, fold_in_order
 from lendlake.operators.returns import decide_returns
 from lendlake.operators.statuses import accepted
@@ -55,16 +55,17 @@ def decide_log(
     loans from before its start as `nameable_loans`.
     """
     spark = requests.sparkSession
-    named = loans if nameable_loans is None else nameable_loans
-    returns = materialize(decide_returns(with_loan(of_kind(requests, RETURN), named)))
+    naming = of_kind(requests, LINK, EXTEND, RETURN)
+    naming = materialize(with_loan(naming, loans if nameable_loans is None else nameable_loans))
+    returns = materialize(decide_returns(of_kind(naming, RETURN)))
     closings = accepted(returns).select("loan_id", F.col("seq").alias("closed_at"))
 
     def extensions() -> DataFrame:
-        extending = with_loan(of_kind(requests, EXTEND), named).join(closings, "loan_id", "left")
+        extending = of_kind(naming, EXTEND).join(closings, "loan_id", "left")
         return decide_extensions(extending.withColumn("loan_open", _open_until() > F.col("seq")))
 
     def checkouts_and_links() -> tuple[DataFrame, DataFrame]:
-        linking = screen_links(of_kind(requests, LINK), named, copies)
+        linking = with_link_fault(of_kind(naming, LINK), copies)
         linking = linking.join(closings, "loan_id", "left").withColumn("until", _open_until())
         linking, places = map_concurrently(
             spark, materialize, [linking, _stored_places(links, loans, closings, limit)]

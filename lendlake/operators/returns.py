@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from lendlake.operators.joins import skew_join
 from lendlake.operators.statuses import ACCEPTED, accepted
-from lendlake.sources.scratch import materialize
 
 
 def decide_returns(requests: DataFrame) -> DataFrame:
@@ -17,19 +16,9 @@ def decide_returns(requests: DataFrame) -> DataFrame:
     """
     today = F.col("requested_at").cast("date")
     days_late = F.datediff(today, "due_date")
-    requests = materialize(
-        requests.select(
-            "seq",
-            "loan_id",
-            "loan_known",
-            "loan_open",
-            today.alias("today"),
-            (today < F.col("loan_date")).alias("too_early"),
-            F.when(days_late < 0, 0).otherwise(days_late).alias("days_late"),
-        )
-    )
+    too_early = today < F.col("loan_date")
     closings = (
-        requests.where(F.col("loan_open") & ~F.col("too_early"))
+        requests.where(F.col("loan_open") & ~too_early)
         .groupBy("loan_id")
         .agg(F.min("seq").alias("closed_at"))
     )
@@ -44,8 +33,8 @@ def decide_returns(requests: DataFrame) -> DataFrame:
         "seq",
         "loan_id",
         status.alias("status"),
-        F.when(closes, F.col("today")).alias("returned_date"),
-        F.when(closes, F.col("days_late")).alias("days_late"),
+        F.when(closes, today).alias("returned_date"),
+        F.when(closes & (days_late < 0), 0).when(closes, days_late).alias("days_late"),
     )
 
 

@@ -4,13 +4,20 @@ Each `check_` report looks at one kind of constraint on every well-formed line,
 wrong with that line, so that a sender can fix all faults at once.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake.functions.fields import fits
 from lendlake.operators.joins import skew_join, union_all, with_flag
 from lendlake.schema import STORED_TABLES
-from lendlake.sources.import_lines import INSERT, SOUND, asks_for_new_id, line_fields, with_verdicts
+from lendlake.sources.import_lines import (
+    INSERT,
+    SOUND,
+    is_outside_list,
+    line_fields,
+    misfits,
+    with_verdicts,
+)
 from lendlake.sources.tables import Source, read_table, read_tables
 
 # What a field that does not fit is called, by the kind of its column.
@@ -31,7 +38,7 @@ def check_not_null(spark: SparkSession, source: Source) -> DataFrame:
     """Every required value, other than a key, that a line leaves null."""
     lines = read_table(spark, source, "import_lines")
     fields = line_fields(lines, lambda field: field.required and not field.is_key)
-    return fields.where(F.col("text").isNull()).select("line_id", "target_table", "column_name")
+    return fields.where(F.col("text").isNull()).select(*_place())
 
 
 def check_primary_key(spark: SparkSession, source: Source) -> DataFrame:
@@ -61,7 +68,7 @@ def check_foreign_key(spark: SparkSession, source: Source) -> DataFrame:
         line_fields(lines, lambda field: field.parent)
         .where(fits(F.col("text"), "bigint"))
         .withColumn("missing_id", F.col("text").try_cast("bigint"))
-        .select("line_id", "target_table", "column_name", "parent_table", "missing_id")
+        .select(*_place(), F.col("column.parent").alias("parent_table"), "missing_id")
     )
     offered = _inserted_keys(lines).select("target_table", "row_key").distinct()
     known = _stored_keys(_PARENTS, tables).union(offered).toDF("parent_table", "missing_id")
@@ -73,28 +80,20 @@ def check_domain(spark: SparkSession, source: Source) -> DataFrame:
     lines = read_table(spark, source, "import_lines")
     return (
         line_fields(lines, lambda field: field.allowed)
-        .where(~F.array_contains("allowed", F.col("text")))
-        .groupBy("column_name", F.col("text").alias("bad_value"))
+        .where(is_outside_list(F.col("text"), F.col("column")))
+        .groupBy(F.col("column.name").alias("column_name"), F.col("text").alias("bad_value"))
         .agg(F.count("*").alias("n_lines"), F.min("line_id").alias("first_line_id"))
     )
 
 
 def check_type_limits(spark: SparkSession, source: Source) -> DataFrame:
     """Every field that is too long, out of range, or not a valid number, date or time."""
-    text = F.col("text")
-    problem = F.when(F.col("is_key") & asks_for_new_id(text), None)
-    for kind, name in TYPE_PROBLEMS.items():
-        problem = problem.when((F.col("kind") == kind) & ~fits(text, kind, F.col("max_length")), name)
+    text, kind = F.col("text"), F.col("column.kind")
     return (
-        line_fields(read_table(spark, source, "import_lines"), lambda field: True)
-        .select(
-            "line_id",
-            "target_table",
-            "column_name",
-            problem.alias("problem"),
-            F.char_length(text).alias("field_length"),
-        )
-        .dropna(subset="problem")
+        line_fields(read_table(spark, source, "import_lines"))
+        .where(misfits(text, F.col("column")))
+        .select(*_place(), kind.alias("problem"), F.char_length(text).alias("field_length"))
+        .replace(TYPE_PROBLEMS, subset="problem")
     )
 
 
@@ -106,6 +105,10 @@ def unsound_lines(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def _place() -> list[Column | str]:
+    return ["line_id", "target_table", F.col("column.name").alias("column_name")]
+
+
 def _inserted_keys(lines: DataFrame) -> DataFrame:
     """The inserts whose key is null or a valid number, with it as `row_key`."""
     text = F.col("text")

@@ -30,8 +30,8 @@ def generated_ids(spark: SparkSession, source: Source, table: str = "users") ->
 def loans_after_extensions(spark: SparkSession, source: Source) -> DataFrame:
     """The loans table with the due dates that the extension requests would leave."""
     requests, loans = read_tables(spark, source, "desk_requests", "loans")
-    decisions = decide_extensions(with_loan(once_each(of_kind(requests, EXTEND)), loans))
-    return update_by_key(loans, new_due_dates(decisions), "loan_id")
+    extending = materialize(with_loan(once_each(of_kind(requests, EXTEND)), loans))
+    return update_by_key(loans, new_due_dates(decide_extensions(extending)), "loan_id")
 
 
 def _new_rows(tables: Tables, table: Table) -> DataFrame:

@@ -1,8 +1,8 @@
-"""Small metadata files on any file system that Spark can reach."""
+"""Files on any file system that Spark can reach."""
 
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def locate(spark: SparkSession, path: str):
@@ -25,6 +25,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def write_parquet(rows: DataFrame, folder: str, partition_by: str | None = None) -> None:
+    """Write to a new folder; an existing one is an error. Callers track completion themselves."""
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    writer.parquet(folder, mode="errorifexists", partitionBy=partition_by)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The contents of a UTF-8 file."""
     system, location = locate(spark, path)

@@ -11,14 +11,13 @@ quoting. Each line gets the first verdict that applies:
 """
 
 import json
-from collections.abc import Callable, Iterable
-from functools import reduce
-from operator import or_
+from collections.abc import Callable
+from dataclasses import asdict
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendlake.functions.fields import fits
+from lendlake.functions.fields import fits_declared
 from lendlake.schema import STORED_TABLES, Field, Table
 
 # The wire format: field separator, null marker, and the key that asks for a new id.
@@ -28,11 +27,12 @@ NEW_KEY = "DEFAULT"
 
 INSERT, UPDATE = CHANGE_KINDS = ("insert", "update")
 MALFORMED, SOUND = "malformed", "sound"
+_FIELD_VERDICTS = ("bad_type", "missing_value", "bad_domain", SOUND)
 
-_DECLARED_COLUMNS = (
-    "map<string, array<struct<position int, width int, column_name string, kind string, "
-    "is_key boolean, max_length int, parent_table string, allowed array<string>>>>"
-)
+_COLUMNS_BY_TABLE = """map<string, array<struct<
+    name string, kind string, required boolean, is_key boolean, max_length int, parent string,
+    allowed array<string>, position int, width int
+>>>"""
 
 
 def select_lines(lines: DataFrame, table: Table, change_kind: str | None = None) -> DataFrame:
@@ -43,12 +43,7 @@ def select_lines(lines: DataFrame, table: Table, change_kind: str | None = None)
 
 def with_verdicts(lines: DataFrame) -> DataFrame:
     """Add the `verdict` to lines for any table."""
-    by_table = [
-        F.when(F.col("target_table") == name, _verdict(table))
-        for name, table in STORED_TABLES.items()
-    ]
-    verdict = F.coalesce(*by_table, F.lit(MALFORMED))
-    return _with_fields(lines).withColumn("verdict", verdict).drop("_fields")
+    return _judged(lines).drop("_fields")
 
 
 def parse_lines(lines: DataFrame, table: Table) -> DataFrame:
@@ -56,86 +51,81 @@ def parse_lines(lines: DataFrame, table: Table) -> DataFrame:
 
     The columns are null unless the line is sound. On a sound line, a null key asks for a new id.
     """
-    judged = _with_fields(lines).withColumn("verdict", _verdict(table))
+    fields = F.when(F.col("verdict") == SOUND, F.col("_fields"))
     values = [
-        F.when(F.col("verdict") == SOUND, _typed(text, field)).alias(field.name)
-        for field, text in _texts(table)
+        _typed(_unmarked(F.get(fields, position)), field).alias(field.name)
+        for position, field in enumerate(table.fields)
     ]
-    return judged.select(*lines.columns, "verdict", *values)
+    return _judged(lines).select(*lines.columns, "verdict", *values)
 
 
-def line_fields(lines: DataFrame, wanted: Callable[[Field], object]) -> DataFrame:
-    """One row per well-formed line and wanted column, with its raw `text`, null for the marker.
+def line_fields(lines: DataFrame, wanted: Callable[[Field], object] = bool) -> DataFrame:
+    """One row per well-formed line and wanted column.
 
-    The column is described by `column_name`, `kind`, `is_key`, `max_length`, `parent_table` and
-    `allowed`.
+    `text` is the raw field, null for the null marker, and `column` has the attributes of `Field`.
     """
-    declared = {
-        name: columns
-        for name, table in STORED_TABLES.items()
-        if (columns := [_describe(table, field) for field in table.fields if wanted(field)])
-    }
-    columns_by_table = F.from_json(F.lit(json.dumps(declared)), _DECLARED_COLUMNS)
-    known = F.col("target_table").isin(*declared) & F.col("change_kind").isin(*CHANGE_KINDS)
+    tables = [name for name, table in STORED_TABLES.items() if any(map(wanted, table.fields))]
     return (
-        _with_fields(lines.where(known))
-        .select("*", F.inline(columns_by_table[F.col("target_table")]))
-        .where(F.size("_fields") == F.col("width"))
-        .withColumn("text", _text_at(F.col("position")))
-        .drop("_fields", "position", "width")
+        _with_fields(lines.where(F.col("target_table").isin(tables)))
+        .withColumn("column", F.explode(_declared_columns(wanted)))
+        .where(_is_well_formed(F.col("column.width")))
+        .withColumn("text", _unmarked(F.get("_fields", F.col("column.position"))))
+        .drop("_fields")
     )
 
 
-def asks_for_new_id(key_text: Column) -> Column:
-    """Whether the text of a line's key leaves the choice of id to the table."""
-    return (F.col("change_kind") == INSERT) & (key_text == NEW_KEY)
+def misfits(text: Column, column: Column) -> Column:
+    """Whether a line's field cannot be a value of its column's type."""
+    asks_for_id = column["is_key"] & (F.col("change_kind") == INSERT) & (text == NEW_KEY)
+    return ~fits_declared(text, column["kind"], column["max_length"]) & ~asks_for_id
+
+
+def is_outside_list(text: Column, column: Column) -> Column:
+    """Whether a line's field is not among the values that its column allows."""
+    return (F.size(column["allowed"]) > 0) & ~F.array_contains(column["allowed"], text)
 
 
-def _describe(table: Table, field: Field) -> dict[str, object]:
-    return {
-        "position": table.fields.index(field),
-        "width": len(table.fields),
-        "column_name": field.name,
-        "kind": field.kind,
-        "is_key": field.is_key,
-        "max_length": field.max_length,
-        "parent_table": field.parent,
-        "allowed": field.allowed,
+def _declared_columns(wanted: Callable[[Field], object] = bool) -> Column:
+    """The wanted columns of the line's table. Looking them up keeps one check for all tables."""
+    declared = {
+        name: [
+            {**asdict(field), "position": position, "width": len(table.fields)}
+            for position, field in enumerate(table.fields)
+            if wanted(field)
+        ]
+        for name, table in STORED_TABLES.items()
     }
+    return F.from_json(F.lit(json.dumps(declared)), _COLUMNS_BY_TABLE)[F.col("target_table")]
 
 
 def _with_fields(lines: DataFrame) -> DataFrame:
     return lines.withColumn("_fields", F.split("payload", SEPARATOR))
 
 
-def _text_at(position: Column | int) -> Column:
-    text = F.get("_fields", position)
-    return F.when(text != NULL_MARKER, text)
-
-
-def _texts(table: Table) -> list[tuple[Field, Column]]:
-    return [(field, _text_at(position)) for position, field in enumerate(table.fields)]
+def _is_well_formed(width: Column) -> Column:
+    fields = F.array_size("_fields")
+    return F.coalesce(F.col("change_kind").isin(*CHANGE_KINDS) & (fields == width), F.lit(False))
 
 
-def _any(conditions: Iterable[Column]) -> Column:
-    return reduce(or_, conditions, F.lit(False))
+def _unmarked(raw: Column) -> Column:
+    return F.when(raw != NULL_MARKER, raw)
 
 
-def _misfits(text: Column, field: Field) -> Column:
-    misfit = ~fits(text, field.kind, field.max_length)
-    return misfit & ~asks_for_new_id(text) if field.is_key else misfit
+def _judged(lines: DataFrame) -> DataFrame:
+    def rank_of_verdict(raw: Column, column: Column) -> Column:
+        rank = _FIELD_VERDICTS.index
+        return (
+            F.when((raw == NULL_MARKER) & column["required"], rank("missing_value"))
+            .when(raw == NULL_MARKER, rank(SOUND))
+            .when(misfits(raw, column), rank("bad_type"))
+            .when(is_outside_list(raw, column), rank("bad_domain"))
+            .otherwise(rank(SOUND))
+        )
 
-
-def _verdict(table: Table) -> Column:
-    texts = _texts(table)
-    whole = F.size("_fields").eqNullSafe(len(texts))
-    return (
-        F.when(~whole | ~F.col("change_kind").isin(*CHANGE_KINDS), MALFORMED)
-        .when(_any(_misfits(text, field) for field, text in texts), "bad_type")
-        .when(_any(text.isNull() for field, text in texts if field.required), "missing_value")
-        .when(_any(~text.isin(*f.allowed) for f, text in texts if f.allowed), "bad_domain")
-        .otherwise(SOUND)
-    )
+    columns = _declared_columns()
+    worst = F.array_min(F.zip_with("_fields", columns, rank_of_verdict))
+    verdict = F.when(_is_well_formed(F.array_size(columns)), F.lit(list(_FIELD_VERDICTS))[worst])
+    return _with_fields(lines).withColumn("verdict", verdict.otherwise(MALFORMED))
 
 
 def _typed(text: Column, field: Field) -> Column:

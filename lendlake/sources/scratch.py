@@ -44,7 +44,7 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     """
     spark = spark or rows.sparkSession
     folder = new_folder(spark, "step")
-    rows.write.parquet(folder)
+    files.write_parquet(rows, folder)
     if _scope_folder.get() is None:
         system, location = files.locate(spark, folder)
         system.deleteOnExit(location)

@@ -179,13 +179,13 @@ class Snapshot(Mapping[str, DataFrame]):
     def _write(self, name: str, rows: DataFrame, by: Column | None, rebalance: bool) -> list[Part]:
         path = f"{self.folder}/{name}/v{self.version + 1}-{uuid4().hex[:12]}"
         if by is None:
-            rows.write.parquet(path)
+            files.write_parquet(rows, path)
             return [Part(path)]
         rows = rows.select("*", by)
         label = rows.columns[-1]
         if rebalance:
             rows = rows.hint("rebalance", label)
-        rows.write.partitionBy(label).parquet(path)
+        files.write_parquet(rows, path, label)
         return [
             Part(f"{path}/{folder}", folder.removeprefix(f"{label}="))
             for folder in files.list_names(self.spark, path)
