@@ -13,14 +13,12 @@ _PACKAGES = ("jobs", "streaming", "plans", "listings", "models")
 
 
 def all_queries() -> dict[str, Query]:
-    """The public functions that start with the arguments `spark` and `source`, by name."""
+    """The public functions that need only the arguments `spark` and `source`, by name."""
     found = {}
     for package in (import_module(f"lendlake.{name}") for name in _PACKAGES):
         for entry in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(import_module(entry.name), inspect.isfunction):
-                arguments = list(inspect.signature(function).parameters)
-                is_own = function.__module__ == entry.name and not name.startswith("_")
-                if is_own and arguments[:2] == ["spark", "source"]:
+            for name, function in inspect.getmembers(import_module(entry.name), _is_query):
+                if function.__module__ == entry.name:
                     found[name] = function
     return found
 
@@ -37,6 +35,13 @@ def sql_twin(query: Query) -> str | None:
     return "".join(map(_expand, file.read_text("utf-8").splitlines(keepends=True)))
 
 
+def _is_query(member: object) -> bool:
+    if not inspect.isfunction(member) or member.__name__.startswith("_"):
+        return False
+    parameters = inspect.signature(member).parameters.values()
+    return [p.name for p in parameters if p.default is p.empty] == ["spark", "source"]
+
+
 def _expand(line: str) -> str:
     marker, _, name = line.strip().partition(": ")
     if marker != "-- include":

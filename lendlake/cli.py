@@ -47,7 +47,9 @@ def build_parser() -> ArgumentParser:
 def _add_options(command: ArgumentParser, query: Query) -> None:
     command.set_defaults(query=query)
     command.add_argument("--source", required=True, help="folder with the input tables")
-    command.add_argument("--output", help="new folder for the result; without it, a sample is shown")
+    command.add_argument(
+        "--output", help="new folder for the result; without it, a sample is shown"
+    )
     for parameter in list(inspect.signature(query).parameters.values())[2:]:
         flag, kind = f"--{parameter.name.replace('_', '-')}", parameter.annotation
         if isinstance(kind, UnionType):

@@ -94,7 +94,9 @@ def _meter_tables() -> dict[str, list[int]]:
 
     `offset` has an entry per season of the cycle, `per_cycle` one in all, the others one per month.
     """
-    table = {name: [] for name in ("first_season", "per_day", "weekend_extra", "offset", "per_cycle")}
+    table = {
+        name: [] for name in ("first_season", "per_day", "weekend_extra", "offset", "per_cycle")
+    }
     years = range(_CYCLE_START.year, _CYCLE_END.year)
     seasons = [*(date(year, month, 1) for year in years for month in _SEASON_STARTS), _CYCLE_END]
     for usual_rate in (STANDARD_RATE, SCHOOL_READING_RATE):

@@ -52,5 +52,7 @@ def rolling_readers(summaries: DataFrame) -> DataFrame:
             distinct_in("readers").alias("approx_readers_12m"),
         )
         .dropna(subset="n_loans")
-        .select("library_id", month_label("month").alias("loan_month"), "n_loans", "approx_readers_12m")
+        .select(
+            "library_id", month_label("month").alias("loan_month"), "n_loans", "approx_readers_12m"
+        )
     )

@@ -54,7 +54,7 @@ def _decide_checkouts(requests: DataFrame, tables: Snapshot) -> DataFrame:
     copies = narrowed(tables["copies"], requests, "copy_id")
     users = narrowed(tables["users"], requests, "user_id")
     requests = with_copy_out(requests, links, open_loans(tables))
-    return decide_checkouts(requests, tables["loans"], copies, users)
+    return decide_checkouts(requests, tables["loans"], tables["loans_copies"], copies, users)
 
 
 def _decide_links(requests: DataFrame, tables: Snapshot) -> DataFrame:
@@ -152,7 +152,9 @@ def replay_desk_log(
             _replay(snapshot, requests)
             snapshot.publish(last_applied_seq=last_seq)
     logs = [snapshot[rule.log].withColumn("kind", F.lit(rule.kind)) for rule in _REPLAYED]
-    return union_all(log.select("seq", "kind", "status") for log in [*logs, snapshot[UNKNOWN_KIND_LOG]])
+    return union_all(
+        log.select("seq", "kind", "status") for log in [*logs, snapshot[UNKNOWN_KIND_LOG]]
+    )
 
 
 def _run(rule: DeskRule, spark: SparkSession, source: str, target: str | None) -> DataFrame:
@@ -168,9 +170,15 @@ def _replay(snapshot: Snapshot, requests: DataFrame) -> None:
     if CHECKOUTS.log in snapshot:
         original_loans = loans.join(new_loans(snapshot[CHECKOUTS.log]), "loan_id", "anti")
     decided = decide_log(
-        requests, loans, snapshot["loans_copies"], snapshot["copies"], snapshot["users"], original_loans
+        requests,
+        loans,
+        snapshot["loans_copies"],
+        snapshot["copies"],
+        snapshot["users"],
+        nameable_loans=original_loans,
     )
-    unknown = requests.where(~F.col("kind").isin(*KINDS)).withColumn("status", F.lit("unknown_kind"))
+    unknown = requests.where(~F.col("kind").isin(*KINDS))
+    unknown = unknown.withColumn("status", F.lit("unknown_kind"))
     logs = [*zip((rule.log for rule in _REPLAYED), decided), (UNKNOWN_KIND_LOG, unknown)]
     checkouts, links, extensions, returns, _ = map_concurrently(
         snapshot.spark, lambda log: snapshot.append(*log), logs

@@ -40,7 +40,9 @@ def export_loan_archive(
     return _archive_summary(snapshot[ARCHIVE])
 
 
-def archive_rows(loans: DataFrame, links: DataFrame, copies: DataFrame, books: DataFrame) -> DataFrame:
+def archive_rows(
+    loans: DataFrame, links: DataFrame, copies: DataFrame, books: DataFrame
+) -> DataFrame:
     """One row per link of a stored loan, and one for each loan without links.
 
     The two kinds are found apart, because an outer join could not split a loan with many links.
@@ -92,7 +94,7 @@ def overdue_notices(
 
 
 def catalog_records(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
-    """Write one nested record per book: its authors, main ones first, and the branches holding it."""
+    """Write one nested record per book, with its authors, main ones first, and its branches."""
     books, credits, authors, copies = read_tables(
         spark, source, "books", "book_authors", "authors", "copies"
     )
@@ -109,7 +111,10 @@ def catalog_records(spark: SparkSession, source: Source, target: str | None = No
         copies.groupBy("book_id", "library_id")
         .count()
         .groupBy("book_id")
-        .agg(F.sort_array(F.collect_list("library_id")).alias("library_ids"), F.sum("count").alias("n"))
+        .agg(
+            F.sort_array(F.collect_list("library_id")).alias("library_ids"),
+            F.sum("count").alias("n"),
+        )
     )
     records = (
         books.join(names, "book_id", "left")

@@ -5,14 +5,15 @@ Each line is decided once: its status goes to `insert_decisions`, and a refused
 """
 
 from collections.abc import Iterator
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendlake.operators.inserts import decide_inserts, rows_to_insert
+from lendlake.operators.inserts import decide_inserts, nameable_rows, rows_to_insert
 from lendlake.operators.joins import union_all
 from lendlake.operators.statuses import refused, require_accepted
-from lendlake.schema import IMPORT_LINES, LOANS, STORED_TABLES, Table
+from lendlake.schema import LOANS, STORED_TABLES, Table
 from lendlake.session import map_concurrently, run_concurrently
 from lendlake.sources.import_lines import INSERT, MALFORMED, select_lines
 from lendlake.sources.scratch import materialize, scratch_scope
@@ -35,15 +36,15 @@ def import_new_rows(
     snapshot = Snapshot.continuing(spark, source, target)
     lines = _undecided_inserts(snapshot, source)
     for_known_table = F.col("target_table").isin(*STORED_TABLES)
-    decisions = [lines.where(~for_known_table).withColumn("status", F.lit(MALFORMED))]
+    misaddressed = lines.where(~for_known_table).withColumn("status", F.lit(MALFORMED))
     with scratch_scope(spark):
-        # Sorted by table, so that each table's pass can skip the pages of the others.
-        staged = materialize(lines.where(for_known_table).sortWithinPartitions("target_table"))
-        for tables in _parents_first():
-            decisions += map_concurrently(spark, lambda table: _insert(snapshot, staged, table), tables)
+        decisions = _decide_all(lines.where(for_known_table), snapshot)
+        judged = union_all(
+            rows.select(misaddressed.columns) for rows in (misaddressed, *decisions.values())
+        )
         if all_or_nothing:
-            require_accepted(union_all(decisions))
-        _record(snapshot, union_all(decisions))
+            require_accepted(judged)
+        _write(snapshot, decisions, judged)
     snapshot.publish()
     return snapshot[DECISIONS]
 
@@ -54,8 +55,10 @@ def insert_loans(spark: SparkSession, source: str, target: str | None = None) ->
     Returns each inserted loan with its line, and as `given_id` the key that the line had.
     """
     snapshot = Snapshot.continuing(spark, source, target)
+    lines = select_lines(_undecided_inserts(snapshot, source), LOANS)
     with scratch_scope(spark):
-        _record(snapshot, _insert(snapshot, _undecided_inserts(snapshot, source), LOANS))
+        decisions = decide_inserts(lines, LOANS, snapshot)
+        _write(snapshot, {LOANS: decisions}, decisions.select(*lines.columns, "status"))
     snapshot.publish()
     return snapshot[INSERTED_LOANS]
 
@@ -77,19 +80,33 @@ def _parents_first() -> Iterator[list[Table]]:
         yield [waiting.pop(name) for name in ready]
 
 
-def _insert(snapshot: Snapshot, lines: DataFrame, table: Table) -> DataFrame:
-    """Append a table's acceptable lines, and return all its lines with their status."""
-    decisions = materialize(decide_inserts(select_lines(lines, table), table, snapshot))
-    rows = rows_to_insert(decisions, table, snapshot[table.name])
-    if table == LOANS:
-        rows = snapshot.append(INSERTED_LOANS, rows)
-    snapshot.append(table.name, rows.select(table.columns))
-    return decisions.select(*IMPORT_LINES.columns, "status")
+def _decide_all(lines: DataFrame, snapshot: Snapshot) -> dict[Table, DataFrame]:
+    # Sorted by table, so that each table's pass can skip the pages of the others.
+    lines = materialize(lines.sortWithinPartitions("target_table"))
+    tables, decisions = {name: snapshot[name] for name in STORED_TABLES}, {}
 
+    def decide(table: Table) -> None:
+        decisions[table] = decide_inserts(select_lines(lines, table), table, tables)
+        if table.key:
+            tables[table.name] = nameable_rows(decisions[table], table, tables[table.name])
+
+    for wave in _parents_first():
+        map_concurrently(snapshot.spark, decide, wave)
+    return decisions
+
+
+def _write(snapshot: Snapshot, decisions: dict[Table, DataFrame], judged: DataFrame) -> None:
+    """Append each table's accepted rows, and record the status of all `judged` lines."""
+
+    def insert(table: Table) -> None:
+        rows = rows_to_insert(decisions[table], table, snapshot[table.name])
+        if table == LOANS:
+            rows = snapshot.append(INSERTED_LOANS, rows)
+        snapshot.append(table.name, rows.select(table.columns))
 
-def _record(snapshot: Snapshot, decisions: DataFrame) -> None:
     run_concurrently(
         snapshot.spark,
-        lambda: snapshot.append(DECISIONS, decisions.select("line_id", "target_table", "status")),
-        lambda: snapshot.append(QUARANTINE, refused(decisions)),
+        lambda: snapshot.append(DECISIONS, judged.select("line_id", "target_table", "status")),
+        lambda: snapshot.append(QUARANTINE, refused(judged)),
+        *(partial(insert, table) for table in decisions),
     )

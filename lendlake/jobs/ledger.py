@@ -40,9 +40,13 @@ def daily_fee_ledger(
     if due:
         tables = read_tables(spark, source, "loans", "copies", "books")
         with scratch_scope(spark):
-            entries = ledger_entries(*tables, date.fromisoformat(due[0]), date.fromisoformat(due[-1]))
+            entries = ledger_entries(
+                *tables, date.fromisoformat(due[0]), date.fromisoformat(due[-1])
+            )
             day = F.col("ledger_date").cast("string")
-            snapshot.replace(LEDGER, entries.where(day.isin(due)), by=day.alias("day"), partitions=due)
+            snapshot.replace(
+                LEDGER, entries.where(day.isin(due)), by=day.alias("day"), partitions=due
+            )
         snapshot.publish(booked_dates=sorted(booked.union(due)))
     return snapshot.read(LEDGER, days)
 
@@ -58,7 +62,8 @@ def ledger_entries(
     """
     enters = F.greatest("loan_date", F.lit(first))
     spans = (
-        loans.where((F.col("loan_date") <= F.lit(last)) & (is_open() | (F.col("returned_date") > F.lit(first))))
+        loans.where(F.col("loan_date") <= F.lit(last))
+        .where(is_open() | (F.col("returned_date") > F.lit(first)))
         .where(is_open() | (F.col("returned_date") > F.col("loan_date")))
         .groupBy("library_id", "loan_date", "returned_date")
         .count()
@@ -89,7 +94,8 @@ def ledger_entries(
         .withColumn("ledger_date", each_day(F.col("day"), F.col("until")))
     )
     n_loans, day = F.col("n_loans"), F.col("ledger_date")
-    readings_tonight = n_loans.cast("decimal(20,0)") * cents_before(F.date_add(day, 1), school_reading)
+    tonight = cents_before(F.date_add(day, 1), school_reading)
+    readings_tonight = n_loans.cast("decimal(20,0)") * tonight
     return balances.select(
         "ledger_date",
         "library_id",

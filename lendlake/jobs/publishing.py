@@ -62,7 +62,8 @@ def publish_reports(
 
     map_concurrently(spark, publish, [name for name in reports if name not in output])
     counts = union_all(
-        output[name].agg(F.lit(name).alias("report"), F.count("*").alias("n_rows")) for name in reports
+        output[name].agg(F.lit(name).alias("report"), F.count("*").alias("n_rows"))
+        for name in reports
     )
     manifest = output.replace(MANIFEST, counts)
     output.publish()

@@ -44,7 +44,9 @@ def merge_loan_changes(spark: SparkSession, source: str, target: str | None = No
     fault = F.when(~F.col("key_stored"), "unknown_key").when(F.col(ORPHAN), ORPHAN)
     with scratch_scope(spark):
         changes = _new_winners(snapshot, screen_lines(lines, LOANS, snapshot), fault, LOANS)
-        replace_loans(snapshot, update_by_key(snapshot["loans"], erase_later_returns(changes), "loan_id"))
+        replace_loans(
+            snapshot, update_by_key(snapshot["loans"], erase_later_returns(changes), "loan_id")
+        )
     snapshot.publish()
     return _with_source_line(snapshot, LOANS)
 
@@ -61,13 +63,17 @@ def upsert_users(
     snapshot = Snapshot.continuing(spark, source, target)
     lines = select_lines(read_table(spark, source, "import_lines"), USERS)
     applied = set(snapshot.progress.get("applied_user_batches", ()))
-    pending = sorted({number for (number,) in lines.select("batch_no").distinct().collect()} - applied)
+    pending = sorted(
+        {number for (number,) in lines.select("batch_no").distinct().collect()} - applied
+    )
     while pending:
         step = pending[:batches_per_step]
         pending = pending[len(step) :]
         with scratch_scope(spark):
             batch = parse_lines(lines.where(F.col("batch_no").between(step[0], step[-1])), USERS)
-            changes = _new_winners(snapshot, batch, F.when(F.col("user_id").isNull(), "no_key"), USERS)
+            changes = _new_winners(
+                snapshot, batch, F.when(F.col("user_id").isNull(), "no_key"), USERS
+            )
             untouched = snapshot["users"].join(changes, "user_id", "anti")
             snapshot.replace("users", untouched.unionByName(changes))
         applied.update(step)
@@ -84,7 +90,9 @@ def copy_location_history(spark: SparkSession, source: str, target: str | None =
     snapshot = Snapshot.for_output(spark, target)
     lines, copies = read_tables(spark, source, "import_lines", "copies")
     new_lines = snapshot.missing_from(COPY_MOVES, select_lines(lines, COPIES, UPDATE), "line_id")
-    moves = parse_lines(new_lines, COPIES).select("line_id", "verdict", "changed_at", "copy_id", "library_id")
+    moves = parse_lines(new_lines, COPIES).select(
+        "line_id", "verdict", "changed_at", "copy_id", "library_id"
+    )
     snapshot.append(COPY_MOVES, moves)
     sound_moves = snapshot[COPY_MOVES].where(F.col("verdict") == SOUND)
     history = snapshot.replace(COPY_HISTORY, location_versions(copies, sound_moves))
@@ -98,7 +106,8 @@ def location_versions(copies: DataFrame, moves: DataFrame) -> DataFrame:
     Senders stamp changes to the minute, and only the last line of a stamp counts. So the lines of
     even the busiest copy shrink to one per minute before they are put in order.
     """
-    moves = latest_per_key(moves.join(copies, "copy_id", "semi"), ["copy_id", "changed_at"], ["line_id"])
+    moves = latest_per_key(moves, ["copy_id", "changed_at"], ["line_id"])
+    moves = moves.join(copies, "copy_id", "semi")
     states = copies.select("copy_id", "library_id").unionByName(
         moves.select("copy_id", "library_id", F.col("changed_at").alias("valid_from")),
         allowMissingColumns=True,
@@ -122,18 +131,24 @@ def _new_winners(snapshot: Snapshot, parsed: DataFrame, fault: Column, table: Ta
     """Quarantine faulty lines, record each key's winner, and return the rows of the new winners."""
     unsound = F.when(F.col("verdict") != SOUND, F.col("verdict"))
     judged = materialize(parsed.withColumn("status", F.coalesce(unsound, fault, F.lit(ACCEPTED))))
-    contenders = accepted(judged).select(*table.columns, "changed_at", "line_id", F.lit(False).alias("merged"))
+    contenders = accepted(judged).select(
+        *table.columns, "changed_at", "line_id", F.lit(False).alias("merged")
+    )
     if winners_table(table) in snapshot:
         merged = snapshot[winners_table(table)].withColumn("merged", F.lit(True))
         contenders = contenders.unionByName(merged, allowMissingColumns=True)
-    winners = materialize(latest_per_key(contenders, [table.key], ["changed_at", "line_id", "merged"]))
+    winners = materialize(
+        latest_per_key(contenders, [table.key], ["changed_at", "line_id", "merged"])
+    )
 
     faulty = refused(judged).select(*IMPORT_LINES.columns, "status")
     faulty = snapshot.missing_from(quarantine_table(table), faulty, "line_id")
     run_concurrently(
         snapshot.spark,
         lambda: snapshot.append(quarantine_table(table), faulty),
-        lambda: snapshot.replace(winners_table(table), winners.select(table.key, "changed_at", "line_id")),
+        lambda: snapshot.replace(
+            winners_table(table), winners.select(table.key, "changed_at", "line_id")
+        ),
     )
     return winners.where(~F.col("merged")).select(table.columns)
 
@@ -142,5 +157,6 @@ def _with_source_line(snapshot: Snapshot, table: Table) -> DataFrame:
     rows = snapshot[table.name]
     if winners_table(table) not in snapshot:
         return rows.withColumn("source_line_id", F.lit(None).cast("long"))
-    lines = snapshot[winners_table(table)].select(table.key, F.col("line_id").alias("source_line_id"))
+    winners = snapshot[winners_table(table)]
+    lines = winners.select(table.key, F.col("line_id").alias("source_line_id"))
     return rows.join(lines, table.key, "left")

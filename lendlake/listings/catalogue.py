@@ -55,10 +55,11 @@ def most_lent_books(spark: SparkSession, source: Source, k: int = 10) -> DataFra
 
 
 def author_headings(spark: SparkSession, source: Source) -> DataFrame:
-    """Each author's catalogue heading, `Surname, Name (Country)`; null if the country is unknown."""
+    """Each author's catalogue heading, `Surname, Name (Country)`; null without a known country."""
     authors, countries = read_tables(spark, source, "authors", "countries")
     heading = F.concat(catalogue_name("surname", "name"), F.lit(" ("), "country", F.lit(")"))
-    return authors.join(countries.withColumnRenamed("name", "country"), "country_id", "left").select(
+    countries = countries.withColumnRenamed("name", "country")
+    return authors.join(countries, "country_id", "left").select(
         "author_id", heading.alias("heading")
     )
 

@@ -64,7 +64,7 @@ def loan_states(spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF
 
 
 def borrowing_history(spark: SparkSession, source: Source) -> DataFrame:
-    """Who borrowed which title when: one row per link whose loan, user, copy and book are stored."""
+    """Who borrowed which title when, for each link whose loan, user, copy and book are stored."""
     users, loans, links, copies, books = read_tables(
         spark, source, "users", "loans", "loans_copies", "copies", "books"
     )
@@ -81,7 +81,9 @@ def study_books_out(
     genres: Sequence[str] = (SCHOOL_READING, SCIENCE, PROFESSIONAL),
 ) -> DataFrame:
     """The open links to books of the given genres, for recalling them before exams."""
-    links, loans, copies, books = read_tables(spark, source, "loans_copies", "loans", "copies", "books")
+    links, loans, copies, books = read_tables(
+        spark, source, "loans_copies", "loans", "copies", "books"
+    )
     wanted = copy_books(copies, books.where(F.col("book_type").isin(*genres)))
     return open_links(links, loans).join(wanted, "copy_id").select(
         "loan_id", "copy_id", "title", "book_type", "due_date"
@@ -121,7 +123,8 @@ def renewal_offers(spark: SparkSession, source: Source, as_of: date = DEFAULT_AS
 def open_loan_ages(spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """How many days each open loan has been out; 0 if it is dated after `as_of`."""
     days = F.greatest(F.datediff(F.lit(as_of), "loan_date"), F.lit(0))
-    return read_table(spark, source, "loans").where(is_open()).select("loan_id", days.alias("days_out"))
+    still_out = read_table(spark, source, "loans").where(is_open())
+    return still_out.select("loan_id", days.alias("days_out"))
 
 
 def loans_by_month(spark: SparkSession, source: Source) -> DataFrame:

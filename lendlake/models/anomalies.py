@@ -9,6 +9,7 @@ from lendlake.functions.dates import completed_years
 from lendlake.functions.loans import is_dated
 from lendlake.functions.text import age_band
 from lendlake.operators.changes import latest_per_key
+from lendlake.operators.joins import skew_join
 from lendlake.policy import DEFAULT_AS_OF
 from lendlake.sources.desk import CHECKOUT, of_kind, once_each
 from lendlake.sources.scratch import materialize
@@ -68,7 +69,8 @@ def _signals(
 ) -> DataFrame:
     """Per active card and `signal`, its `past` and `recent` count."""
     loans = loans.where(is_dated(recent_from - _BASELINE, as_of))
-    sizes = links.join(loans, "loan_id", "semi").groupBy("loan_id").agg(F.count_distinct("copy_id").alias("n"))
+    links = skew_join(links, loans.select("loan_id"), "loan_id", "semi")
+    sizes = links.groupBy("loan_id").agg(F.count_distinct("copy_id").alias("n"))
     lent = loans.join(sizes, "loan_id", "left").select(
         "user_id",
         "library_id",
@@ -84,10 +86,12 @@ def _signals(
     per_branch = (
         lent.union(asked)
         .groupBy("user_id", "library_id")
-        .agg(*(F.sum(F.col("copies") * when.cast("int")).alias(name) for name, when in periods.items()))
+        .agg(*(F.sum(F.col("copies") * p.cast("int")).alias(name) for name, p in periods.items()))
     )
     copies = [F.sum(name).alias(name) for name in periods]
-    branches = [F.count(F.when(F.col(name) > 0, F.col("library_id"))).alias(name) for name in periods]
+    branches = [
+        F.count(F.when(F.col(name) > 0, F.col("library_id"))).alias(name) for name in periods
+    ]
     both = F.array(
         F.struct(F.lit("copies").alias("signal"), *copies),
         F.struct(F.lit("branches").alias("signal"), *branches),

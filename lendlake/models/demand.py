@@ -40,7 +40,9 @@ def forecast_library_demand(
         .join(libraries, "library_id", "semi")
     )
     history = daily.where(F.col("calendar_date") < F.lit(first))
-    network = _NetworkPattern(dict(history.groupBy("calendar_date").sum("n_loans").collect()), first)
+    network = _NetworkPattern(
+        dict(history.groupBy("calendar_date").sum("n_loans").collect()), first
+    )
 
     weekday = F.weekday("calendar_date").alias("weekday")
     recent = (
@@ -72,7 +74,7 @@ def forecast_library_demand(
 
 
 class _NetworkPattern:
-    """The whole network's loans on each day of the history, which is a few years of days at most."""
+    """The whole network's loans on each day of the history, which spans three years at most."""
 
     def __init__(self, loans_by_day: dict[date, int], end: date):
         start = min(loans_by_day, default=end - timedelta(1))
@@ -97,5 +99,6 @@ class _NetworkPattern:
         return (latest + _PRIOR_BRANCH_LOANS) / (earlier + _PRIOR_BRANCH_LOANS)
 
     def _factor(self, days: list[date]) -> float:
-        actual, if_flat = sum(self._loans[day] for day in days), len(days) * fmean(self._loans.values())
+        actual = sum(self._loans[day] for day in days)
+        if_flat = len(days) * fmean(self._loans.values())
         return (actual + _PRIOR_NETWORK_LOANS) / (if_flat + _PRIOR_NETWORK_LOANS)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake.functions.numbers import or_zero
+from lendlake.operators.joins import skew_join
 from lendlake.operators.lending import with_each_genre
 from lendlake.sources.scratch import materialize
 from lendlake.sources.tables import Source, read_table
@@ -26,7 +27,7 @@ def infer_missing_genre(
     is_example = F.col("book_type").isNotNull() & (F.col("release_date") < F.lit(learn_before))
     unknown = books.where(~is_example)
     guesses = predict_genres(books.where(is_example), unknown.select("book_id", "title"))
-    return unknown.join(guesses, "book_id", "left").select("book_id", "book_type", "predicted_genre")
+    return unknown.select("book_id", "book_type").join(guesses, "book_id", "left")
 
 
 def predict_genres(examples: DataFrame, titles: DataFrame) -> DataFrame:
@@ -48,7 +49,8 @@ def predict_genres(examples: DataFrame, titles: DataFrame) -> DataFrame:
         )
     )
     words = titles.select("book_id", word)
-    lengths = words.join(materialize(vocabulary), "word").groupBy("book_id").agg(F.count("*").alias("length"))
+    known_words = skew_join(words, vocabulary, "word", "semi")
+    lengths = known_words.groupBy("book_id").agg(F.count("*").alias("length"))
     evidence = (
         words.join(counts, "word")
         .groupBy("book_id", "book_type")

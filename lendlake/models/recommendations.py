@@ -105,7 +105,8 @@ def _branch_rankings(known: DataFrame, readers: DataFrame, popular: DataFrame) -
     """Per branch, the books of its readers with their `score` and `rank` there."""
     readers = readers.dropna(subset="library_id")
     sizes = readers.groupBy("library_id").agg(F.count("*").alias("size"))
-    share = (F.col("count") + _PRIOR_BRANCH_READERS * F.col("score")) / (F.col("size") + _PRIOR_BRANCH_READERS)
+    imagined = _PRIOR_BRANCH_READERS
+    share = (F.col("count") + imagined * F.col("score")) / (F.col("size") + imagined)
     counts = known.join(readers, "user_id").groupBy("library_id", "book_id").count()
     scored = skew_join(counts.join(popular, "book_id"), sizes, "library_id").select(
         "library_id", "book_id", share.alias("score")
@@ -119,7 +120,7 @@ def _follow_ups(known: DataFrame, readers: DataFrame, popular: DataFrame) -> Dat
     in_order = Window.partitionBy("user_id", person).orderBy("first_read", "book_id")
     both_ways = F.stack(F.lit(2), "book_id", "next", "next", "book_id").alias("read", "book_id")
     return (
-        known.join(readers, "user_id")
+        skew_join(known, readers, "user_id")
         .withColumn("next", F.lead("book_id").over(in_order))
         .dropna(subset="next")
         .select(both_ways)

@@ -62,7 +62,9 @@ def _fit_centres(profiles: DataFrame) -> Centres:
     centres = [tuple(float(share == own) for share in _SHARES) for own in _SHARES]
     while True:
         assigned = _assign(profiles, centres)
-        means = {row[0]: tuple(row[1:]) for row in assigned.groupBy("segment").avg(*_SHARES).collect()}
+        means = {
+            row[0]: tuple(row[1:]) for row in assigned.groupBy("segment").avg(*_SHARES).collect()
+        }
         moved = [means.get(segment, centre) for segment, centre in enumerate(centres)]
         unused = [segment for segment in range(len(centres)) if segment not in means]
         outlier = _worst_served(profiles, list(means.values())) if unused and means else None

@@ -20,6 +20,7 @@ def with_copy_out(requests: DataFrame, links: DataFrame, loans: DataFrame) -> Da
 def decide_checkouts(
     requests: DataFrame,
     loans: DataFrame,
+    links: DataFrame,
     copies: DataFrame,
     users: DataFrame,
     term_days: int = LOAN_TERM_DAYS,
@@ -36,7 +37,7 @@ def decide_checkouts(
         F.col("copy_known") & F.col("user_known") & ~F.col("copy_out") & ~F.col("borrowed_today")
     )
     winners = grant_in_order(claims, "seq", ["copy_id"], ["user_id", "today"])
-    lent = with_new_ids(winners, "new_loan_id", "seq", loans.select("loan_id")).select(
+    lent = with_new_ids(winners, "new_loan_id", "seq", _loan_ids_in_use(loans, links)).select(
         "copy_id", F.col("seq").alias("lent_at"), "new_loan_id"
     )
 
@@ -78,6 +79,12 @@ def new_links(decisions: DataFrame) -> DataFrame:
     return accepted(decisions).select(F.col("new_loan_id").alias("loan_id"), "copy_id")
 
 
+def _loan_ids_in_use(loans: DataFrame, links: DataFrame) -> DataFrame:
+    """Ids in dangling links count too, or a new loan could adopt them; absurd ones are left out."""
+    linked = links.where(F.col("loan_id") < 2**62)
+    return loans.select("loan_id").union(linked.select("loan_id"))
+
+
 def _screen(
     requests: DataFrame, loans: DataFrame, copies: DataFrame, users: DataFrame
 ) -> DataFrame:

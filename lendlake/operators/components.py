@@ -17,7 +17,7 @@ MAX_EDGES_PER_TASK = 500_000
 
 
 def connected_groups(edges: DataFrame, edges_per_task: int = MAX_EDGES_PER_TASK) -> DataFrame:
-    """For each `node` of the edges (`a`, `b`): `group_id`, its component's lowest, and `group_size`.
+    """Each `node` of the edges (`a`, `b`), its component's lowest as `group_id`, and `group_size`.
 
     In each pass every node merges into the neighbour with the lowest hash. That shrinks even a
     long chain by a constant factor, and a hub is only a key to aggregate on. Once at most

@@ -49,7 +49,9 @@ def profile_columns(rows: DataFrame, table: Table) -> DataFrame:
 
 def _finding(field: Field, rule: Column) -> Column:
     value = F.col(field.name).cast("string")
-    return F.struct(F.lit(field.name).alias("column_name"), value.alias("value"), rule.alias("rule"))
+    return F.struct(
+        F.lit(field.name).alias("column_name"), value.alias("value"), rule.alias("rule")
+    )
 
 
 def _broken_rules(field: Field) -> Iterator[Column]:

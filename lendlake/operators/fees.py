@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from lendlake.functions.numbers import or_zero
 from lendlake.functions.tariff import cents_between
+from lendlake.operators.joins import skew_join
 from lendlake.operators.lending import copy_books
 from lendlake.policy import SCHOOL_READING
 from lendlake.sources.scratch import materialize
@@ -63,8 +64,7 @@ def with_overdue_fee(
         "copy_id", (F.col("book_type") == SCHOOL_READING).alias("school_reading")
     )
     charged_copies = (
-        links.join(overdue, "loan_id", "semi")
-        .join(tariffs, "copy_id")
+        skew_join(links.join(overdue, "loan_id", "semi"), tariffs, "copy_id")
         .distinct()
         .groupBy("loan_id")
         .agg(F.count("*").alias("n_copies"), F.count_if("school_reading").alias("n_school"))

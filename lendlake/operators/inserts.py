@@ -35,7 +35,7 @@ def decide_inserts(lines: DataFrame, table: Table, tables: Tables) -> DataFrame:
     decide = _decide_link_inserts if table == LINKS else _decide_keyed_inserts
     decided = decide(lines, table, tables)
     status = F.when(F.col("verdict") == SOUND, F.col("status")).otherwise(F.col("verdict"))
-    return decided.select(*lines.columns, status.alias("status"), *table.columns)
+    return materialize(decided.select(*lines.columns, status.alias("status"), *table.columns))
 
 
 def rows_to_insert(decisions: DataFrame, table: Table, stored: DataFrame) -> DataFrame:
@@ -43,14 +43,26 @@ def rows_to_insert(decisions: DataFrame, table: Table, stored: DataFrame) -> Dat
 
     Each row keeps its `line_id`, and as `given_id` the key that the line itself had.
     """
-    rows = accepted(decisions).select("line_id", *table.columns)
+    rows = _accepted_rows(decisions, table)
     if table.key is None:
         return rows
-    rows = rows.withColumn("given_id", F.col(table.key))
-    explicit = rows.where(F.col(table.key).isNotNull())
+    rows = rows.select("line_id", F.col(table.key).alias("given_id"), *table.columns)
+    explicit, keyless = rows.dropna(subset=table.key), rows.where(F.col(table.key).isNull())
     taken = stored.select(table.key).union(explicit.select(table.key))
-    generated = with_new_ids(rows.where(F.col(table.key).isNull()), table.key, "line_id", taken)
-    rows = explicit.unionByName(generated).select("line_id", "given_id", *table.columns)
+    return explicit.unionByName(with_new_ids(keyless, table.key, "line_id", taken))
+
+
+def nameable_rows(decisions: DataFrame, table: Table, stored: DataFrame) -> DataFrame:
+    """The rows that other lines of the import may point to: stored, or given a key by their line.
+
+    No sender can know a generated id, so a foreign key that happens to equal one is an orphan.
+    """
+    explicit = _accepted_rows(decisions, table).dropna(subset=table.key)
+    return stored.unionByName(explicit.drop("line_id"))
+
+
+def _accepted_rows(decisions: DataFrame, table: Table) -> DataFrame:
+    rows = accepted(decisions).select("line_id", *table.columns)
     return fill_due_dates(erase_later_returns(rows)) if table == LOANS else rows
 
 

@@ -17,12 +17,12 @@ def skew_join(
     how: str = "inner",
     match_nulls: bool = False,
 ) -> DataFrame:
-    """Join `rows`, which may have a hot key, to something that was just computed per key.
+    """Join `rows`, which may have a hot key, so that adaptive execution can split that key.
 
-    Adaptive execution splits a hot key only if both sides of the join come straight from a
-    shuffle. A side that was grouped or joined on the key is not shuffled again, so a plain join
-    would send the whole hot key through one task. Null-safe equality hashes differently, which
-    gives each side its own shuffle and lets the split happen.
+    Spark splits a join only if both sides come straight from a shuffle and the next step does not
+    rely on its partitioning. A plain join therefore sends a hot key through one task whenever it
+    stands next to a grouping, window or other join on the same key. Null-safe equality hashes
+    differently, which gives this join shuffles of its own. Elsewhere a plain join does as well.
     """
     keys = [on] if isinstance(on, str) else on
     if not match_nulls:

@@ -50,10 +50,17 @@ def links_per_book(links: DataFrame, copies: DataFrame) -> DataFrame:
     )
 
 
+def loans_per_copy(links: DataFrame, loans: DataFrame) -> DataFrame:
+    """Per `copy_id`: `n_loans`, the number of the given loans that it is on."""
+    linked = skew_join(links, loans.select("loan_id"), "loan_id", "semi")
+    return linked.groupBy("copy_id").agg(F.count_distinct("loan_id").alias("n_loans"))
+
+
 def readings(loans: DataFrame, links: DataFrame, copies: DataFrame) -> DataFrame:
     """The distinct pairs of `user_id` and a `book_id` that they borrowed."""
     borrowers = loans.select("loan_id", "user_id").dropna()
-    return lent_books(links.join(borrowers, "loan_id"), copies).select("user_id", "book_id").distinct()
+    borrowed = lent_books(links.join(borrowers, "loan_id"), copies)
+    return borrowed.select("user_id", "book_id").distinct()
 
 
 def with_loan(requests: DataFrame, loans: DataFrame) -> DataFrame:

@@ -46,7 +46,9 @@ def grant_in_order(
         winners.append(materialize(granted))
         if not in_parallel and undecided <= claims_per_task:
             break
-        claims = materialize(claims.join(winners[-1], left, "anti").join(winners[-1], right, "anti"))
+        claims = materialize(
+            claims.join(winners[-1], left, "anti").join(winners[-1], right, "anti")
+        )
         before, undecided = undecided, claims.count()
         slow = in_parallel and before is not None and before - undecided < claims_per_task
         in_parallel = undecided > claims_per_task and not slow

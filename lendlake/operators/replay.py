@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from lendlake.operators.checkouts import decide_checkouts
 from lendlake.operators.extensions import decide_extensions
+from lendlake.operators.joins import skew_join
 from lendlake.operators.lending import open_links, with_loan
 from lendlake.operators.links import link_status, with_link_fault
 from lendlake.operators.ordering import State, fold_in_order
@@ -71,7 +72,7 @@ def decide_log(
             spark, materialize, [linking, _stored_places(links, loans, closings, limit)]
         )
         lending = _with_copy_out(of_kind(requests, CHECKOUT), linking, places, limit)
-        checkouts = materialize(decide_checkouts(lending, loans, copies, users))
+        checkouts = materialize(decide_checkouts(lending, loans, links, copies, users))
         return checkouts, _decide_links(linking, checkouts, places)
 
     (checkouts, linked), extended = run_concurrently(spark, checkouts_and_links, extensions)
@@ -83,7 +84,9 @@ def _open_until() -> Column:
     return F.when(F.col("loan_open"), F.coalesce("closed_at", F.lit(_NEVER))).otherwise(_ALWAYS)
 
 
-def _stored_places(links: DataFrame, loans: DataFrame, closings: DataFrame, limit: int) -> DataFrame:
+def _stored_places(
+    links: DataFrame, loans: DataFrame, closings: DataFrame, limit: int
+) -> DataFrame:
     """Per copy, when each of its `limit` places is freed by the stored links, earliest first.
 
     Where more links than that are stored, only those that stay longest matter.
@@ -94,7 +97,7 @@ def _stored_places(links: DataFrame, loans: DataFrame, closings: DataFrame, limi
         for n in range(limit)
     ]
     return (
-        open_links(links.dropna(), loans.join(closings, "loan_id", "left"))
+        skew_join(open_links(links.dropna(), loans), closings, "loan_id", "left")
         .select("copy_id", F.coalesce("closed_at", F.lit(_NEVER)).alias("until"))
         .withColumn("rank", F.row_number().over(longest_first))
         .where(F.col("rank") <= limit)
@@ -113,7 +116,8 @@ def _with_copy_out(
     )
     looked = _fold_places(linking, looks, places).where(F.col("requested_at").isNotNull())
     without_copy = checkouts.where(F.col("copy_id").isNull()).withColumn("copy_out", F.lit(False))
-    return looked.select(*checkouts.columns, (~F.col("passed")).alias("copy_out")).union(without_copy)
+    with_copy = looked.select(*checkouts.columns, (~F.col("passed")).alias("copy_out"))
+    return with_copy.unionByName(without_copy)
 
 
 def _decide_links(linking: DataFrame, checkouts: DataFrame, places: DataFrame) -> DataFrame:
@@ -122,7 +126,9 @@ def _decide_links(linking: DataFrame, checkouts: DataFrame, places: DataFrame) -
     )
     contested = _fold_places(linking, lent, places).where(F.col("needs") == 1)
     decided = contested.unionByName(linking.where(~_wants_place()), allowMissingColumns=True)
-    return decided.select("seq", "loan_id", "copy_id", link_status(~F.col("passed")).alias("status"))
+    return decided.select(
+        "seq", "loan_id", "copy_id", link_status(~F.col("passed")).alias("status")
+    )
 
 
 def _wants_place() -> Column:

@@ -140,11 +140,15 @@ def next_released_book(spark: SparkSession, source: Source) -> DataFrame:
         .withColumn("title", F.lit(None).cast("string"))
     )
     listed = union_all(
-        part.select("country_id", "title", "times") for part in (same_day, further_credits, dead_ends)
+        part.select("country_id", "title", "times")
+        for part in (same_day, further_credits, dead_ends)
     )
     named = listed.groupBy("country_id", "title").agg(F.sum("times").alias("times"))
     named = named.join(countries, "country_id", "left").select(
-        "country_id", F.col("name").alias("country_name"), F.col("title").alias("next_title"), "times"
+        "country_id",
+        F.col("name").alias("country_name"),
+        F.col("title").alias("next_title"),
+        "times",
     )
     return repeat_rows(named, "times")
 

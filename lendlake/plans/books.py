@@ -210,7 +210,7 @@ def book_demand_classes(
     def within(percent: int) -> Column:
         return before * 100 < F.col("total") * percent
 
-    demand_class = F.when(within(core_percent), "A").when(within(middle_percent), "B").otherwise("C")
+    label = F.when(within(core_percent), "A").when(within(middle_percent), "B").otherwise("C")
     return ranked.select(
-        "book_id", "n_links", "place", before.alias("links_before"), demand_class.alias("demand_class")
+        "book_id", "n_links", "place", before.alias("links_before"), label.alias("demand_class")
     )

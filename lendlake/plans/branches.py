@@ -67,7 +67,9 @@ def circulation_rollup(spark: SparkSession, source: Source) -> DataFrame:
         .agg(F.count("*").alias("n_links"))
         .join(loans.withColumn("month", month_start("loan_date")), "loan_id")
     )
-    subtotals = [["genre", *rest] for rest in (["library_id", "month"], ["library_id"], ["month"], [])]
+    subtotals = [
+        ["genre", *rest] for rest in (["library_id", "month"], ["library_id"], ["month"], [])
+    ]
     totals = per_loan.groupingSets(subtotals, "genre", "library_id", "month").agg(
         (F.grouping("library_id") * 4 + F.grouping("month")).alias("level"),
         F.sum("n_links").alias("n_links"),

@@ -41,7 +41,7 @@ def duplicate_user_groups(spark: SparkSession, source: Source) -> DataFrame:
     users, loans = read_tables(spark, source, "users", "loans")
     accounts = materialize(
         users.select(
-            "user_id", "date_of_birth", folded("name").alias("name"), folded("surname").alias("surname")
+            "user_id", "date_of_birth", *(folded(part).alias(part) for part in ("name", "surname"))
         )
     )
     members = materialize(
@@ -70,7 +70,9 @@ def _matching_accounts(accounts: DataFrame) -> DataFrame:
     patterns = (
         skew_join(accounts, shared, person, "semi")
         .withColumn("cut", F.explode(F.sequence(F.lit(0), F.char_length(surname))))
-        .withColumn("tail", F.explode(F.array(F.substr(surname, cut + 1), F.substr(surname, cut + 2))))
+        .withColumn(
+            "tail", F.explode(F.array(F.substr(surname, cut + 1), F.substr(surname, cut + 2)))
+        )
         .select("user_id", *person, F.left(surname, cut).alias("head"), "tail")
     )
     pattern = [*person, "head", "tail"]

@@ -34,9 +34,9 @@ def coauthor_groups(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def author_influence(spark: SparkSession, source: Source, damping: float = 0.85) -> DataFrame:
-    """Every author's number of co-authors, and their PageRank with ties weighted by shared books."""
+    """Every author's number of co-authors, and their PageRank weighted by shared books."""
     authors, credits = read_tables(spark, source, "authors", "book_authors")
-    network = Network(_known_credits(credits, authors).distinct().toDF("node", "group"))
+    network = Network(_known_credits(credits, authors).toDF("node", "group"))
     return (
         authors.select(F.col("author_id").alias("node"))
         .join(network.neighbour_counts(), "node", "left")
@@ -69,7 +69,7 @@ def books_borrowed_together(spark: SparkSession, source: Source, min_loans: int
 def similar_books(
     spark: SparkSession, source: Source, min_similarity: float = 0.2, min_readers: int = 5
 ) -> DataFrame:
-    """All pairs of books whose readers overlap by a Jaccard similarity of `min_similarity` or more."""
+    """All pairs of books that share at least `min_similarity` of their combined readers."""
     loans, links, copies = read_tables(spark, source, "loans", "loans_copies", "copies")
     pairs = overlapping_pairs(
         materialize(readings(loans, links, copies).toDF("group", "item")),
@@ -86,4 +86,5 @@ def similar_books(
 
 
 def _known_credits(credits: DataFrame, authors: DataFrame) -> DataFrame:
-    return credits.select("author_id", "book_id").dropna().join(authors, "author_id", "semi")
+    pairs = credits.select("author_id", "book_id").dropna().distinct()
+    return pairs.join(authors, "author_id", "semi")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lendlake.functions.loans import is_dated
 from lendlake.functions.numbers import or_zero
-from lendlake.operators.lending import copies_out, lent_books
+from lendlake.operators.lending import copies_out, lent_books, loans_per_copy
 from lendlake.operators.ordering import with_row_number
 from lendlake.policy import DEFAULT_AS_OF
 from lendlake.session import map_concurrently, run_concurrently
@@ -36,18 +36,19 @@ def rebalance_copies(
         spark, source, "copies", "libraries", "loans", "loans_copies", "desk_requests"
     )
     asking = of_kind(requests, CHECKOUT).join(libraries, "library_id", "semi")
-    demand = lent_books(asking, copies).groupBy(_SHELF).agg(F.count_distinct("user_id").alias("n_asking"))
+    n_asking = F.count_distinct("user_id").alias("n_asking")
+    demand = lent_books(asking, copies).groupBy(_SHELF).agg(n_asking)
     shelved = (
         copies.dropna()
         .join(libraries, "library_id", "semi")
         .join(copies_out(links, loans), "copy_id", "anti")
     )
     demand, shelved = map_concurrently(spark, materialize, [demand, shelved])
-    recent_loans = loans.where(is_dated(as_of - timedelta(days=364), as_of))
+    use = loans_per_copy(links, loans.where(is_dated(as_of - timedelta(days=364), as_of)))
     gaps, spares = run_concurrently(
         spark,
         lambda: _gaps(demand, shelved, readers_per_copy),
-        lambda: _spares(demand, shelved, links.join(recent_loans, "loan_id", "semi"), max_recent_loans),
+        lambda: _spares(demand, shelved, use, max_recent_loans),
     )
     return spares.join(gaps, ["book_id", "priority"]).select(
         "copy_id",
@@ -79,13 +80,12 @@ def _gaps(demand: DataFrame, shelved: DataFrame, readers_per_copy: int) -> DataF
     return with_row_number(gaps, "priority", [F.desc("pressure"), "to_library_id"], key="book_id")
 
 
-def _spares(demand: DataFrame, shelved: DataFrame, recent_links: DataFrame, limit: int) -> DataFrame:
+def _spares(demand: DataFrame, shelved: DataFrame, use: DataFrame, limit: int) -> DataFrame:
     """The spare copies, numbered within their book from the least used."""
-    use = recent_links.groupBy("copy_id").agg(F.count_distinct("loan_id").alias("n_recent_loans"))
     spares = (
         shelved.join(demand, _SHELF, "anti")
         .join(use, "copy_id", "left")
-        .withColumn("n_recent_loans", or_zero("n_recent_loans"))
+        .withColumn("n_recent_loans", or_zero("n_loans"))
         .where(F.col("n_recent_loans") <= limit)
         .withColumnRenamed("library_id", "from_library_id")
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lendlake.functions.loans import end_date, is_dated, is_open
 from lendlake.functions.numbers import or_zero
 from lendlake.operators.joins import skew_join
-from lendlake.operators.lending import copies_out, open_links
+from lendlake.operators.lending import copies_out, loans_per_copy, open_links
 from lendlake.policy import BORROWED, DEFAULT_AS_OF, OPEN_LINK_LIMIT
 from lendlake.sources.scratch import materialize
 from lendlake.sources.tables import Source, read_tables
@@ -26,8 +26,7 @@ def copy_period_flags(
     copies, books, links, loans = read_tables(
         spark, source, "copies", "books", "loans_copies", "loans"
     )
-    in_period = links.join(loans.where(is_dated(first, last)), "loan_id", "semi")
-    lent = in_period.groupBy("copy_id").agg(F.count_distinct("loan_id").alias("n_loans"))
+    lent = loans_per_copy(links, loans.where(is_dated(first, last)))
     return (
         copies.join(lent, "copy_id", "left")
         .join(books, "book_id", "left")
@@ -73,11 +72,11 @@ def copy_utilization(spark: SparkSession, source: Source, year: int = 2023) -> D
         F.greatest("loan_date", F.lit(first)).alias("start"),
         F.least(end_date(), F.lit(last)).alias("end"),
     ).where(F.col("start") <= F.col("end"))
-    earlier = Window.partitionBy("copy_id").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    in_order = Window.partitionBy("copy_id").orderBy("start")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     first_new_day = F.greatest("start", F.date_add(F.max("end").over(earlier), 1))
     usage = (
-        links.dropna()
-        .join(spans, "loan_id")
+        skew_join(links.dropna(), spans, "loan_id")
         .groupBy("copy_id", "start")
         .agg(F.max("end").alias("end"), F.count_distinct("loan_id").alias("n_loans"))
         .withColumn("new_days", F.greatest(F.datediff("end", first_new_day) + 1, F.lit(0)))

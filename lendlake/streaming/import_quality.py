@@ -16,7 +16,7 @@ COUNTS = "import_quality"
 def stream_import_quality(
     spark: SparkSession, source: str, target: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Stage sound lines by table, quarantine the rest, and count verdicts per delivery and table."""
+    """Stage sound lines by table, quarantine the rest, and count verdicts per delivery."""
     lines = with_verdicts(read_feed(spark, source, "import_lines", pace))
     snapshot = Snapshot.for_output(spark, target)
     run_stream(COUNTS, lines, snapshot, _route, pace)

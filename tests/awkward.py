@@ -1,7 +1,7 @@
 """A small random library that is as untidy as the schemas allow.
 
 All names, titles and corrupted import lines here are made up for the tests. Ids are few, so rules
-collide often, and one id of each table takes about a third of the references to it.
+collide often, and one id of each table takes about a third of the foreign keys to it.
 """
 
 import random
@@ -102,13 +102,17 @@ class _Library:
         """Requests in `seq` order, with some delivered again later."""
         requests = []
         for number in range(count):
-            kind = self.pick(["checkout"] * 5 + ["link"] * 5 + ["extend"] * 4 + ["return"] * 3 + ["Link"])
+            kind = self.pick(
+                ["checkout"] * 5 + ["link"] * 5 + ["extend"] * 4 + ["return"] * 3 + ["Link"]
+            )
             made = FEED_START + timedelta(
                 days=number * 16 // count - self.pick([0, 0, 0, 3]),
                 minutes=30 * self.chance.randrange(6),
                 microseconds=self.pick([0, 0, 1]),
             )
-            days = self.pick([-14, -5, 0, 7, 7, 14, 20, 30, 45, 61, 2**31 - 1, -(2**31)] * 4 + [None])
+            days = self.pick(
+                [-14, -5, 0, 7, 7, 14, 20, 30, 45, 61, 2**31 - 1, -(2**31)] * 4 + [None]
+            )
             pointers = map(self.pointer, ("libraries", "users", "copies", "loans"))
             requests.append((number * 1000 - 5000, kind, made, *pointers, days))
             if self.chance.random() < 0.05:
@@ -119,7 +123,8 @@ class _Library:
         lines = []
         for line_id in self.chance.sample(range(-50, 10 * count), count):
             table = self.pick([*STORED_TABLES, "loans", "loans", "users", "copies", "loans_copies"])
-            key = self.pick(["DEFAULT", 900, 901, 902, self.pointer(table)]) if table in SIZES else None
+            stored = self.pointer(table) if table in SIZES else None
+            key = self.pick(["DEFAULT", 900, 901, 902, stored]) if table in SIZES else None
             kind = self.pick(["insert"] * 12 + ["update"] * 10 + ["delete"])
             if kind == "update" and table in SIZES:
                 key = self.pick([key, self.pointer(table), self.pointer(table)])

@@ -1,4 +1,4 @@
-"""The rules applied the slow and obvious way, one row at a time, to check the Spark jobs against."""
+"""The rules applied the slow and obvious way, one row at a time, to check the Spark jobs."""
 
 import re
 from collections import Counter, defaultdict
@@ -114,7 +114,9 @@ class Importer:
     def __init__(self, tables: Tables):
         self.keys = {name: {row[0] for row in tables[name]} for name in STORED_TABLES}
         self.open_loans = {row[0] for row in tables["loans"] if row[5] is None}
-        self.open_links = Counter(c for loan, c in tables["loans_copies"] if loan in self.open_loans)
+        self.open_links = Counter(
+            c for loan, c in tables["loans_copies"] if loan in self.open_loans
+        )
         self.added: dict[str, dict[int, tuple]] = {name: {} for name in STORED_TABLES}
 
     def insert(self, lines: Iterable[tuple]) -> dict[int, str]:
@@ -184,6 +186,8 @@ def _value(field: Field, text: str) -> object:
         return text[: field.max_length]
     pattern, parse = _SPELLINGS[field.kind]
     bits = {"bigint": 63, "int": 31}.get(field.kind)
-    if not re.fullmatch(pattern, text, re.ASCII) or (bits and not -(2**bits) <= int(text) < 2**bits):
+    if not re.fullmatch(pattern, text, re.ASCII):
+        raise ValueError(text)
+    if bits and not -(2**bits) <= int(text) < 2**bits:
         raise ValueError(text)
     return parse(text)

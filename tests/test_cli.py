@@ -40,5 +40,7 @@ def test_a_job_publishes_to_its_target(spark, awkward, target, capsys):
 
 
 def test_a_stream_takes_its_pace(spark, awkward, target):
-    main(["stream_import_quality", "--source", awkward, "--target", target, "--files-per-batch", "1"])
+    main(
+        ["stream_import_quality", "--source", awkward, "--target", target, "--files-per-batch", "1"]
+    )
     assert Snapshot(spark, target).version == 1

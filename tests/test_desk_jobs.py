@@ -45,6 +45,17 @@ def test_checkouts_of_the_generated_library(spark, medium, target):
     assert_desk_state(Snapshot(spark, target), by_hand)
 
 
+def test_a_new_loan_does_not_adopt_a_dangling_link(spark, tmp_path):
+    tables = {
+        "copies": [(7, None, None)],
+        "users": [(1, "Ana", "Kos", date(1990, 1, 1), None)],
+        "loans_copies": [(1, 8), (2**63 - 1, 8)],
+        "desk_requests": [(0, "checkout", datetime(2024, 1, 15), None, 1, 7, None, None)],
+    }
+    decisions = desk.checkout_copies(spark, write_tables(tmp_path, tables))
+    assert bag(decisions.select("status", "new_loan_id")) == [("accepted", 2)]
+
+
 def test_a_stopped_job_leaves_no_trace(spark, awkward, awkward_rows, target):
     with stop_before_publishing():
         desk.admit_loan_copies(spark, awkward, target)
@@ -55,7 +66,9 @@ def test_a_stopped_job_leaves_no_trace(spark, awkward, awkward_rows, target):
     assert_desk_state(Snapshot(spark, target), by_hand)
 
 
-def test_jobs_can_be_chained_and_leave_returned_loans_in_place(spark, awkward, awkward_rows, tmp_path):
+def test_jobs_can_be_chained_and_leave_returned_loans_in_place(
+    spark, awkward, awkward_rows, tmp_path
+):
     first, second = str(tmp_path / "first"), str(tmp_path / "second")
     desk.record_returns(spark, awkward, first)
     desk.extend_loans(spark, first, second)
@@ -63,7 +76,9 @@ def test_jobs_can_be_chained_and_leave_returned_loans_in_place(spark, awkward, a
     for kind in ("return", "extend"):
         by_hand.serve(awkward_rows["desk_requests"], kind)
     assert_desk_state(Snapshot(spark, second), by_hand)
-    history = {part for part in Snapshot(spark, first).parts("loans") if part.partition == "returned"}
+    history = {
+        part for part in Snapshot(spark, first).parts("loans") if part.partition == "returned"
+    }
     assert history and history <= set(Snapshot(spark, second).parts("loans"))
 
 

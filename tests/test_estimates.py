@@ -19,7 +19,11 @@ from tests.support import bag, sql_rows, write_tables
 ROLLING_READERS = """
     WITH known AS (FROM loans WHERE library_id IS NOT NULL AND user_id IS NOT NULL)
     SELECT library_id, strftime(month, '%Y-%m'), n, count(DISTINCT user_id)
-    FROM (SELECT library_id, date_trunc('month', loan_date) AS month, count(*) n FROM known GROUP BY ALL)
+    FROM (
+        SELECT library_id, date_trunc('month', loan_date) AS month, count(*) AS n
+        FROM known
+        GROUP BY ALL
+    )
     JOIN known USING (library_id)
     WHERE date_diff('month', loan_date, month) BETWEEN 0 AND 11
     GROUP BY ALL
@@ -52,7 +56,8 @@ def test_rolling_readers_are_close_and_need_no_old_loans(spark, medium, target):
 
 
 def test_sketches_stay_small_and_close_for_many_readers(spark):
-    sketches = spark.range(600_000).groupBy(F.col("id") % 7).agg(sketch_of(F.col("id") % 400_000).alias("s"))
+    readers = sketch_of(F.col("id") % 400_000).alias("s")
+    sketches = spark.range(600_000).groupBy(F.col("id") % 7).agg(readers)
     size, estimate = sketches.agg(F.max(F.length("s")), distinct_in("s")).first()
     assert size < 9_000 and abs(estimate / 400_000 - 1) < 0.03
 
@@ -63,7 +68,8 @@ def test_stocktake_draws_the_exact_share_of_shelved_copies(spark, medium):
     drawn = bag(stocktake_sample(spark, medium))
     assert len(set(drawn)) == len(drawn)
     assert all((copy, library) in shelved and n == sizes[library] for copy, library, n in drawn)
-    assert Counter(row[1] for row in drawn) == {library: ceil(n / 50) for library, n in sizes.items()}
+    quotas = {library: ceil(n / 50) for library, n in sizes.items()}
+    assert Counter(row[1] for row in drawn) == quotas
 
     shuffled = {name: rows.repartition(5) for name, rows in Snapshot(spark, medium).items()}
     assert bag(stocktake_sample(spark, shuffled)) == drawn
@@ -82,7 +88,7 @@ def test_spare_copies_go_where_most_readers_wait(spark, tmp_path):
     asking = [(1, user) for user in range(4)] + [(2, user) for user in range(3)] + [(4, 9)] * 5
     tables = {
         "libraries": [(n, "Ogranak", "08:00:00", "20:00:00") for n in range(1, 5)],
-        # Copy 10 is out, 11 is well used, 12 little used, 13 and 14 unused; 15 is wanted where it is.
+        # Copy 10 is out, 11 well used, 12 little used, 13 and 14 unused, 15 wanted where it is.
         "copies": [(10, 7, 1), (11, 7, 3), (12, 7, 3), (13, 7, 3), (14, 7, 3), (15, 7, 4)],
         "loans": [(1, 1, 1, lent, None, None), *((n, 3, 1, lent, None, lent) for n in (2, 3))],
         "loans_copies": [(1, 10), (2, 11), (3, 11), (2, 12)],

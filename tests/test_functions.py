@@ -26,7 +26,9 @@ def test_tariff_equals_the_sum_of_its_days_in_any_century(spark):
     ]
     first, last, school = map(F.col, ("first", "last", "school"))
     result = frame(spark, SPANS, spans).select(
-        cents_between(first, last, school), weekend_days_between(first, last), daily_cents(first, school)
+        cents_between(first, last, school),
+        weekend_days_between(first, last),
+        daily_cents(first, school),
     )
     for (start, end, is_school), actual in zip(spans, rows_of(result), strict=True):
         days = [start + timedelta(n) for n in range((end - start).days + 1)]
@@ -40,7 +42,9 @@ def test_tariff_at_the_edges_of_summer_and_on_a_leap_day(spark):
         (date(2023, 9, 29), date(2023, 10, 2)),
         (date(2024, 2, 28), date(2024, 3, 1)),
     ]
-    rows = frame(spark, SPANS, [(*span, school) for span in spans for school in (True, False, None)])
+    rows = frame(
+        spark, SPANS, [(*span, school) for span in spans for school in (True, False, None)]
+    )
     cents = rows_of(rows.select(cents_between(*map(F.col, rows.columns))))
     assert [value for (value,) in cents] == [130, 110, None, 160, 110, None, 150, 90, None]
 
@@ -59,4 +63,4 @@ def test_exact_halves_round_up_despite_binary_noise(spark):
 
 def test_only_valid_times_have_seconds(spark):
     rows = frame(spark, "t string", [("23:59:59",), ("24:00:00",), ("ab:cd:ef",), ("01:00:00\n",)])
-    assert rows_of(rows.select(seconds_of_day(F.col("t")))) == [(86_399,), (None,), (None,), (None,)]
+    assert rows_of(rows.select(seconds_of_day(F.col("t")))) == [(86_399,), *[(None,)] * 3]

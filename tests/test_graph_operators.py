@@ -24,11 +24,14 @@ def assert_grants_like_a_queue(spark, pairs, **options):
         if all(claim[1] != won[1] and claim[2] != won[2] for won in expected):
             expected.append(claim)
     rows = frame(spark, "seq bigint, a bigint, b bigint", claims)
-    assert bag(grant_in_order(rows, "seq", ["a"], ["b"], **options).select(rows.columns)) == expected
+    granted = grant_in_order(rows, "seq", ["a"], ["b"], **options)
+    assert bag(granted.select(rows.columns)) == expected
 
 
 @hypothesis.settings(max_examples=6, deadline=None, derandomize=True, database=None)
-@hypothesis.given(strategies.lists(strategies.tuples(*[strategies.integers(0, 6)] * 2), min_size=12))
+@hypothesis.given(
+    strategies.lists(strategies.tuples(*[strategies.integers(0, 6)] * 2), min_size=12)
+)
 def test_matching_equals_a_queue(spark, pairs):
     assert_grants_like_a_queue(spark, pairs)
 
@@ -51,7 +54,9 @@ def random_members(n_items, n_groups):
     """Memberships with two groups that hold most items, and many that hold a few."""
     chance = random.Random(1)
     sizes = [n_items - 3, n_items * 2 // 3, *(chance.randint(1, 9) for _ in range(n_groups))]
-    return [(i, group) for group, size in enumerate(sizes) for i in chance.sample(range(n_items), size)]
+    return [
+        (i, group) for group, size in enumerate(sizes) for i in chance.sample(range(n_items), size)
+    ]
 
 
 @pytest.mark.parametrize(
@@ -65,9 +70,12 @@ def test_overlaps_are_exact_although_crowds_are_skipped(spark, limits):
     expected = [
         (a, b, len(x), len(y), len(x & y))
         for (a, x), (b, y) in combinations(sorted(groups.items()), 2)
-        if min(len(x), len(y)) >= min_size and len(x & y) >= max(min_shared, min_similarity * len(x | y))
+        if min(len(x), len(y)) >= min_size
+        and len(x & y) >= max(min_shared, min_similarity * len(x | y))
     ]
-    pairs = overlapping_pairs(frame(spark, "item bigint, group bigint", members), *limits, crowded=4)
+    pairs = overlapping_pairs(
+        frame(spark, "item bigint, group bigint", members), *limits, crowded=4
+    )
     assert expected and bag(pairs) == expected
 
 

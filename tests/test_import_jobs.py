@@ -1,7 +1,7 @@
 """Loading, inserting and merging: what gets written, and what a rerun does."""
 
 from collections import Counter
-from datetime import date
+from datetime import date, datetime
 
 import pyarrow.parquet as pq
 import pytest
@@ -23,6 +23,8 @@ from tests.support import (
     write_tables,
 )
 
+NOON = datetime(2024, 1, 15, 12)
+
 
 def test_load_stores_every_row_and_counts_violations(spark, awkward, awkward_rows, target):
     expected = []
@@ -76,10 +78,13 @@ def test_import_equals_inserting_line_by_line(spark, awkward, awkward_rows, targ
     assert bag(stored[inserts.QUARANTINE]) == bag(refused)
 
 
-def test_all_or_nothing_import_publishes_nothing(spark, awkward, target):
-    with pytest.raises(RefusedError):
-        inserts.import_new_rows(spark, awkward, target, all_or_nothing=True)
-    assert not Snapshot(spark, target)
+def test_pointing_to_a_generated_id_fails_an_all_or_nothing_import(spark, tmp_path):
+    payloads = [("books", "DEFAULT\tAtlas\t2020-01-01\t\\N"), ("copies", "DEFAULT\t1\t\\N")]
+    lines = [(n, 1, table, "insert", NOON, payload) for n, (table, payload) in enumerate(payloads)]
+    source = write_tables(tmp_path, {"import_lines": lines})
+    with pytest.raises(RefusedError, match="refused as orphan"):
+        inserts.import_new_rows(spark, source, source, all_or_nothing=True)
+    assert Snapshot(spark, source).version == 0
 
 
 def added_alone(tables, name):
@@ -97,7 +102,8 @@ def test_inserted_loans_get_rising_ids_and_keep_them(spark, awkward, awkward_row
     new_ids = [loan for _, given, loan, *_ in rows if given is None]
     assert new_ids == sorted(set(new_ids)) and new_ids[0] > highest
     assert bag(inserts.insert_loans(spark, awkward, target)) == rows
-    assert bag(Snapshot(spark, target)["loans"]) == bag(awkward_rows["loans"] + [r[2:] for r in rows])
+    expected = awkward_rows["loans"] + [row[2:] for row in rows]
+    assert bag(Snapshot(spark, target)["loans"]) == bag(expected)
 
 
 def test_previews_of_inserts(spark, awkward, awkward_rows):
@@ -141,8 +147,7 @@ def test_upsert_resumes_at_the_first_unapplied_batch(spark, awkward, target):
     assert Counter(statuses_of(stored[updates.quarantine_table(USERS)]).values())["no_key"] > 0
 
 
-def test_text_is_cut_to_its_length_but_never_trimmed(spark, awkward_rows, tmp_path):
-    changed_at = awkward_rows["import_lines"][0][4]
+def test_text_is_cut_to_its_length_but_never_trimmed(spark, tmp_path):
     payload = f"5\t Ana \t{'k' * 50}  \t0001-01-01\tM  "
-    source = write_tables(tmp_path, {"import_lines": [(9, 1, "users", "insert", changed_at, payload)]})
+    source = write_tables(tmp_path, {"import_lines": [(9, 1, "users", "insert", NOON, payload)]})
     assert bag(updates.upsert_users(spark, source)) == [(5, " Ana ", "k" * 50, date.min, "M", 9)]

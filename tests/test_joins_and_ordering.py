@@ -72,7 +72,9 @@ def test_running_totals_continue_across_blocks(spark, key):
     runs = [list(run) for _, run in groupby(rows, lambda row: key and row[0])]
     expected = [total for run in runs for total in accumulate(row[2] for row in run)]
     with settings(spark, AT_SCALE):
-        totals = with_running_totals(frame(spark, KEYED, rows), ["seq"], {"sum": F.col("value")}, key)
+        totals = with_running_totals(
+            frame(spark, KEYED, rows), ["seq"], {"sum": F.col("value")}, key
+        )
         assert [row[3] for row in bag(totals)] == expected
 
 

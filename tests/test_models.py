@@ -24,7 +24,8 @@ READINGS = """
 """
 BORROWED_GENRES = f"""
     SELECT user_id, list(book_type)
-    FROM loans JOIN loans_copies USING (loan_id) JOIN copies USING (copy_id) JOIN books USING (book_id)
+    FROM loans JOIN loans_copies USING (loan_id) JOIN copies USING (copy_id)
+    JOIN books USING (book_id)
     WHERE user_id IS NOT NULL AND book_type IN {GENRES}
     GROUP BY user_id ORDER BY user_id
 """
@@ -41,10 +42,13 @@ def test_late_return_risk_ranks_well_without_peeking(spark, medium, target):
 
     tables = dict(Snapshot(spark, medium))
     is_old = F.col("loan_date") < F.lit(date(2023, 1, 1))
-    tables["loans"] = tables["loans"].withColumn("returned_date", F.when(is_old, F.col("returned_date")))
+    only_old_returns = F.when(is_old, F.col("returned_date"))
+    tables["loans"] = tables["loans"].withColumn("returned_date", only_old_returns)
     risks = bag(zip(scored.loan_id, scored.risk))
     assert bag(late_returns.late_return_risk(spark, tables).drop("is_late")) == risks
-    again = late_returns.score(tables["loans"].where(~is_old), tables["users"], Snapshot(spark, target))
+    again = late_returns.score(
+        tables["loans"].where(~is_old), tables["users"], Snapshot(spark, target)
+    )
     assert bag(again.select("loan_id", "risk")) == risks
 
 
@@ -108,7 +112,9 @@ def test_every_segment_is_used_even_if_all_prefer_one_genre(spark, tmp_path, n_p
         "books": [(n, "Naslov", date(2020, 1, 1), GENRES[n]) for n in (0, 1)],
         "copies": [(n, n, None) for n in (0, 1)],
         "loans": [(user, None, user, date(2023, 1, 1), None, None) for user in range(10)],
-        "loans_copies": [(user, int(n < user % n_profiles)) for user in range(10) for n in range(20)],
+        "loans_copies": [
+            (user, int(n < user % n_profiles)) for user in range(10) for n in range(20)
+        ],
     }
     rows = bag(segments.reader_segments(spark, write_tables(tmp_path, tables)))
     assert len({segment for _, _, segment in rows}) == n_profiles
@@ -117,16 +123,20 @@ def test_every_segment_is_used_even_if_all_prefer_one_genre(spark, tmp_path, n_p
 
 def test_forecast_beats_the_yearly_mean_without_peeking(spark, medium):
     last_year = "loan_date BETWEEN DATE '2023-10-02' - 364 AND DATE '2023-10-01'"
-    means = dict(sql_rows(f"SELECT library_id, count(*) / 364 FROM loans WHERE {last_year} GROUP BY 1", medium))
+    yearly_mean = f"SELECT library_id, count(*) / 364 FROM loans WHERE {last_year} GROUP BY 1"
+    means = dict(sql_rows(yearly_mean, medium))
     rows = bag(forecast_library_demand(spark, medium))
     assert len(rows) == 91 * len(sql_rows("FROM libraries", medium))
     assert all(forecast >= 0 for *_, forecast in rows)
     error = sum((forecast - actual) ** 2 for _, _, actual, forecast in rows)
-    assert error < 0.95 * sum((means.get(library, 0) - actual) ** 2 for library, _, actual, _ in rows)
+    assert error < 0.95 * sum(
+        (means.get(library, 0) - actual) ** 2 for library, _, actual, _ in rows
+    )
 
     tables = dict(Snapshot(spark, medium))
     tables["loans"] = tables["loans"].where("loan_date < '2023-10-02'")
-    assert [row[3] for row in bag(forecast_library_demand(spark, tables))] == [row[3] for row in rows]
+    blind = bag(forecast_library_demand(spark, tables))
+    assert [row[3] for row in blind] == [row[3] for row in rows]
 
 
 def test_genres_of_newer_books_are_mostly_right(spark, medium):
@@ -157,7 +167,7 @@ def test_only_cards_that_changed_are_flagged(spark, tmp_path):
             for n, (user, library, days) in enumerate(visits)
         ],
         "desk_requests": [
-            (seq, "checkout", datetime(2024, 1, 20), 1, stolen, seq, None, None) for seq in range(40)
+            (n, "checkout", datetime(2024, 1, 20), 1, stolen, n, None, None) for n in range(40)
         ],
     }
     flagged = unusual_borrowers(spark, write_tables(tmp_path, tables))

@@ -60,7 +60,8 @@ def test_a_copied_snapshot_reads_its_own_files(spark, tmp_path, target):
 def test_a_source_table_may_be_partitioned_by_a_column(spark, tmp_path, target):
     schema = "copy_id bigint, book_id bigint, library_id bigint"
     source = tmp_path / "source"
-    frame(spark, schema, [(1, 2, 3)]).write.parquet(f"{source}/copies.parquet", partitionBy="book_id")
+    copies = frame(spark, schema, [(1, 2, 3)])
+    copies.write.parquet(f"{source}/copies.parquet", partitionBy="book_id")
     snapshot = Snapshot.continuing(spark, str(source), target)
     snapshot.append("copies", frame(spark, schema, [(4, 5, 6)]))
     assert bag(snapshot["copies"]) == [(1, 2, 3), (4, 5, 6)]

@@ -86,7 +86,8 @@ def test_every_import_line_is_routed_once(spark, awkward_rows, tmp_path, target)
 
 
 def request_at(seq, minutes):
-    return seq, "return", datetime(2024, 1, 21, 23, 15) + timedelta(minutes=minutes), 1, 5, None, 9, None
+    late_on_sunday = datetime(2024, 1, 21, 23, 15)
+    return seq, "return", late_on_sunday + timedelta(minutes=minutes), 1, 5, None, 9, None
 
 
 def test_a_late_request_joins_two_visits_across_a_stop(spark, tmp_path, target):

@@ -78,7 +78,9 @@ EXPECTED = {
         ("Sam", "Babić", "NEPOZNATO", None, None),
     ],
     authors.main_author_citations: [("Atlas", day("2019-01-01"), "Horvat, A; Novak, Ž; ")],
-    authors.authors_published_between: [(1, "Ana", "Horvat"), (2, "Ivo", "Kovač"), (3, "Željka", "Novak")],
+    authors.authors_published_between: [
+        (1, "Ana", "Horvat"), (2, "Ivo", "Kovač"), (3, "Željka", "Novak")
+    ],
     authors.genre_books_by_country: [("Hrvatska", 1), ("Slovenija", 1)],
     authors.first_released_book: [
         (1, "Ana", "Horvat", "Atlas"),
@@ -134,7 +136,8 @@ def test_report(spark, library, report):
 def test_unknown_genre_always_counts_zero(spark, library):
     rows = rows_of(books.author_genre_loans(spark, library))
     assert len(rows) == 16
-    assert [(row[0], *row[3:]) for row in rows if row[4]] == [(1, "Znanstvena", 3), (3, "Znanstvena", 3)]
+    lent = [(row[0], *row[3:]) for row in rows if row[4]]
+    assert lent == [(1, "Znanstvena", 3), (3, "Znanstvena", 3)]
 
 
 def test_reports_take_parameters_and_dataframes(spark, library):
