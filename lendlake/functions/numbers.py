@@ -1,5 +1,6 @@
 """Amounts, rounding and counts."""
 
+from collections.abc import Iterable
 from decimal import Decimal
 
 from pyspark.sql import Column
@@ -15,6 +16,15 @@ def or_zero(number: Column | str) -> Column:
     return F.coalesce(number, F.lit(0))
 
 
+def look_up(values: Iterable[int | None], index: Column) -> Column:
+    """The entry of a list of constants at `index`, counted from 0; null beyond its end.
+
+    One string instead of a literal per value keeps the plan small, and Spark parses it only once.
+    """
+    text = F.lit(" ".join(map(str, values)))
+    return F.get(F.split(text, " ").try_cast("array<bigint>"), index)
+
+
 def euros(cents: Column) -> Column:
     """Whole cents as an exact amount."""
     return (cents.cast("decimal(18,0)") * F.lit(Decimal("0.01"))).cast(AMOUNT)

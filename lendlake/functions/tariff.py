@@ -14,6 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from lendlake.functions.dates import is_weekend
+from lendlake.functions.numbers import look_up
 from lendlake.policy import (
     SCHOOL_READING_RATE,
     STANDARD_RATE,
@@ -58,12 +59,12 @@ def cents_before(day: Column, school_reading: Column) -> Column:
     year = F.pmod(F.year(day) - _CYCLE_START.year, _CYCLE_YEARS)
     by_month = tariff * 12 + F.month(day) - 1
     table = _meter_tables()
-    season = year * len(_SEASON_STARTS) + _look_up(table["first_season"], by_month)
+    season = year * len(_SEASON_STARTS) + look_up(table["first_season"], by_month)
     return (
-        cycles * _look_up(table["per_cycle"], tariff)
-        + _look_up(table["offset"], season)
-        + days_in_cycle * _look_up(table["per_day"], by_month)
-        + _weekend_days_in(days_in_cycle) * _look_up(table["weekend_extra"], by_month)
+        cycles * look_up(table["per_cycle"], tariff)
+        + look_up(table["offset"], season.cast("int"))
+        + days_in_cycle * look_up(table["per_day"], by_month)
+        + _weekend_days_in(days_in_cycle) * look_up(table["weekend_extra"], by_month)
     )
 
 
@@ -83,11 +84,6 @@ def _weekend_days_in(days: Column) -> Column:
     return F.floor((days + 1) / 7) + F.floor(days / 7)
 
 
-def _look_up(values: list[int], index: Column) -> Column:
-    """One string instead of a literal per value keeps the plan small; Spark parses it only once."""
-    return F.get(F.split(F.lit(" ".join(map(str, values))), " ").cast("array<int>"), index)
-
-
 @cache
 def _meter_tables() -> dict[str, list[int]]:
     """The meter's constants, for the standard tariff and then for school reading.

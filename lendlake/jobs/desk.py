@@ -150,7 +150,8 @@ def replay_desk_log(
         (last_seq,) = requests.agg(F.max("seq")).first()
         if last_seq is not None or UNKNOWN_KIND_LOG not in snapshot:
             _replay(snapshot, requests)
-            snapshot.publish(last_applied_seq=last_seq)
+            applied = {last_seq, snapshot.progress.get("last_applied_seq")} - {None}
+            snapshot.publish(last_applied_seq=max(applied, default=None))
     logs = [snapshot[rule.log].withColumn("kind", F.lit(rule.kind)) for rule in _REPLAYED]
     return union_all(
         log.select("seq", "kind", "status") for log in [*logs, snapshot[UNKNOWN_KIND_LOG]]

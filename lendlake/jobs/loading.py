@@ -22,6 +22,7 @@ def load_snapshot(spark: SparkSession, source: str, target: str | None = None) -
     rows, nulls, distinct values and violations.
     """
     origin, snapshot = Snapshot(spark, source), Snapshot.for_output(spark, target)
+    snapshot.start_from(origin)
     tables = {name: origin[name] for name in STORED_TABLES}
     map_concurrently(spark, lambda name: require_columns(origin, name), tables)
 

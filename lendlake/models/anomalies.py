@@ -21,6 +21,9 @@ _PEER_QUANTILE = 0.99
 # The weight of the peers in what is expected of a card, which matters when it has little past.
 _PEER_WEIGHT = 0.2
 
+# The share by which an honest card's use typically moves from one period to the next.
+_DRIFT = 0.25
+
 
 def unusual_borrowers(
     spark: SparkSession,
@@ -51,8 +54,8 @@ def unusual_borrowers(
     )
     habit = (1 - _PEER_WEIGHT) * F.col("past") + _PEER_WEIGHT * F.col("peer_past")
     expected = habit * F.col("peer_change")
-    # Counts vary by chance, and the habit itself is only an estimate from the past count.
-    deviation = F.sqrt(1 + expected * (1 + F.col("peer_change")))
+    # Both the recent count and the past one vary by chance, and habits drift.
+    deviation = F.sqrt(1 + expected * (1 + F.col("peer_change")) + (_DRIFT * expected) ** 2)
     # The norms are one row per age band and signal.
     flagged = (
         signals.join(F.broadcast(norms), ["age_band", "signal"])

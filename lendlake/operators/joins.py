@@ -54,26 +54,38 @@ def narrowed(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
 def fan_out_join(
     left: DataFrame, right: DataFrame, on: list[str], rows_per_slice: int = ROWS_PER_SLICE
 ) -> DataFrame:
-    """An inner join for results where each left row is meant to meet many right rows.
+    """An inner join for results where many rows of one side are meant to meet many of the other.
 
-    The right rows of a crowded key are dealt into slices, and its left rows visit every slice.
+    A crowded key's rows are dealt into slices on both sides, and each two slices meet on their own.
     So the output of one key is spread over many tasks, however small its input looks.
     """
+    sides = left.select(*on, F.lit(True).alias("_left")).union(right.select(*on, F.lit(False)))
+    slices = {"_left_slices": F.col("_left"), "_right_slices": ~F.col("_left")}
     crowded = (
-        right.groupBy(on)
-        .agg(F.ceil(F.count("*") / rows_per_slice).alias("_slices"))
-        .where(F.col("_slices") > 1)
+        sides.groupBy(on)
+        .agg(*(F.ceil(F.count_if(side) / rows_per_slice).alias(n) for n, side in slices.items()))
+        .where(F.greatest(*slices) > 1)
     )
-    left, right = (skew_join(side, crowded, on, "left") for side in (left, right))
-    return sliced_join(left, right, on, F.coalesce("_slices", F.lit(1))).drop("_slices")
+    left, right = (skew_join(side.dropna(subset=on), crowded, on, "left") for side in (left, right))
+    counts = [F.greatest(name, F.lit(1)) for name in slices]
+    return sliced_join(left, right, on, *counts).drop(*slices)
 
 
-def sliced_join(left: DataFrame, right: DataFrame, on: list[str], slices: Column) -> DataFrame:
-    """`fan_out_join` for sides that already know, and agree on, each key's number of slices."""
-    left = left.withColumn("_slice", F.explode(F.sequence(F.lit(0), slices.cast("long") - 1)))
-    right = right.withColumn("_slice", F.pmod(F.xxhash64(*right.columns), slices))
-    keys = [*on, "_slice"]
-    return spread(left, *keys).join(spread(right, *keys), keys).drop("_slice")
+def sliced_join(
+    left: DataFrame, right: DataFrame, on: list[str], left_slices: Column, right_slices: Column
+) -> DataFrame:
+    """`fan_out_join` for sides that already know, and agree on, each key's numbers of slices."""
+    tile = ["_left_slice", "_right_slice"]
+
+    def dealt(rows: DataFrame, slices: Column) -> Column:
+        return F.pmod(F.xxhash64(*rows.columns), slices)
+
+    def each(slices: Column) -> Column:
+        return F.explode(F.sequence(F.lit(0), slices.cast("long") - 1))
+
+    left = left.withColumns(dict(zip(tile, [dealt(left, left_slices), each(right_slices)])))
+    right = right.withColumns(dict(zip(tile, [each(left_slices), dealt(right, right_slices)])))
+    return spread(left, *on, *tile).join(spread(right, *on, *tile), [*on, *tile]).drop(*tile)
 
 
 def spread(rows: DataFrame, *by: str) -> DataFrame:

@@ -38,27 +38,25 @@ class Network:
     def neighbour_counts(self) -> DataFrame:
         """Each `node` that has ties, with its exact number `n_neighbours` of distinct partners.
 
-        Nodes that belong to the same crowds reach the same people through them, so that number is
-        found once per combination of crowds.
+        Nodes that belong to the same crowds reach the same people through them, so those are found
+        for one delegate per combination of crowds. A 128-bit fingerprint identifies a combination.
         """
-        crowds = self._in_crowds.groupBy("node").agg(
-            F.sort_array(F.collect_list("group")).alias("crowds")
+        fingerprint = {f"hash_{n}": F.bit_xor(F.xxhash64(F.lit(n), "group")) for n in range(2)}
+        combinations = self._in_crowds.groupBy("node").agg(
+            *(part.alias(name) for name, part in fingerprint.items())
         )
-        reach = (
-            crowds.select("crowds")
+        delegates = combinations.groupBy(*fingerprint).agg(F.min("node").alias("delegate"))
+        represented = skew_join(combinations, delegates, list(fingerprint)).drop(*fingerprint)
+        reached = (
+            skew_join(self._in_crowds.toDF("delegate", "group"), delegates, "delegate", "semi")
+            .join(self._in_crowds.toDF("other", "group"), "group")
+            .select("delegate", "other")
             .distinct()
-            .withColumn("group", F.explode("crowds"))
-            .join(self._in_crowds, "group")
-            .groupBy("crowds")
-            .agg((F.count_distinct("node") - 1).alias("n"))
-        )
-        through_crowds = skew_join(crowds, reach, "crowds").select("node", "n")
-        elsewhere = (
-            skew_join(self._small_ties, crowds, "node", "left")
-            .transform(skew_join, crowds.toDF("other", "other_crowds"), "other", "left")
-            .where(~F.coalesce(F.arrays_overlap("crowds", "other_crowds"), F.lit(False)))
-            .select("node", F.lit(1).alias("n"))
         )
+        reach = reached.groupBy("delegate").agg((F.count("*") - 1).alias("n"))
+        through_crowds = skew_join(represented, reach, "delegate").select("node", "n")
+        ties = skew_join(self._small_ties, represented, "node", "left")
+        elsewhere = skew_join(ties, reached, reached.columns, "anti").select("node", F.lit(1))
         return through_crowds.union(elsewhere).groupBy("node").agg(F.sum("n").alias("n_neighbours"))
 
     def page_rank(self, damping: float = 0.85, tolerance: float = 1e-7) -> DataFrame:

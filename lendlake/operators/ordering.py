@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from lendlake.functions.numbers import look_up
 from lendlake.sources.scratch import materialize
 
 State = tuple[int | None, ...]
@@ -66,8 +67,8 @@ def fold_in_order(
     """Pass each key's rows through a state machine in order.
 
     `key` is a non-null integer, and the `state` columns hold its initial state on all its rows.
-    `step(state, *inputs)` returns whether a row passes, and the next state. The result has
-    `passed`, and in the `state` columns the state after each row.
+    `step(state, *inputs)` returns whether a row passes, and the next state, which only a passing
+    row may change. The result has `passed`, and in the `state` columns the state after each row.
 
     Every block first assumes that its keys start in their initial state. That is wrong only for a
     key that continues from the block before, so those rows are folded again from the state in
@@ -92,32 +93,38 @@ def fold_in_order(
     )
     folded = materialize(fold(blocks, {}))
     edges = _block_edges(folded, key, order, state)
-    previous = {
-        after: before
-        for before, after in pairwise(sorted(edges))
-        if edges[before].last_key == edges[after].first_key
-    }
-    if not previous:
-        return folded.drop(_BLOCK)
-
-    # Only a block that lies wholly inside one key hands a corrected start on to the next.
-    inner = {b for b in previous.values() if edges[b].first_key == edges[b].last_key}
-    ends = {block: tuple(edge.end_state) for block, edge in edges.items()}
+    starts = _settle_starts(edges, lambda stale: _block_edges(refold(stale), key, order, state))
+    if starts:
+        folded = folded.where(~in_first_run(starts)).unionByName(refold(starts))
+    return folded.drop(_BLOCK)
+
+
+def _settle_starts(
+    edges: Mapping[int, Row], redo: Callable[[dict[int, State]], Mapping[int, Row]]
+) -> dict[int, State]:
+    """The true starting state of each block whose first key continues from the block before."""
+    edges = dict(edges)
+    seams = [(a, b) for a, b in pairwise(sorted(edges)) if edges[a].last_key == edges[b].first_key]
+    # Only a block that lies wholly inside one key hands a changed start on to the next.
+    inner = {block for block, _ in seams if edges[block].first_key == edges[block].last_key}
     starts: dict[int, State] = {}
-    while moved := {b: ends[p] for b, p in previous.items() if starts.get(b) != ends[p]}:
-        starts.update(moved)
-        if stale := {block: start for block, start in moved.items() if block in inner}:
-            redone = _block_edges(refold(stale), key, order, state)
-            ends.update({block: tuple(edge.end_state) for block, edge in redone.items()})
-
-    return folded.where(~in_first_run(starts)).unionByName(refold(starts)).drop(_BLOCK)
+    while True:
+        stale: dict[int, State] = {}
+        for before, block in seams:
+            # A block that refused all its rows will probably do so again from its new start.
+            unmoved = before in stale and not edges[before].any_passed
+            start = stale[before] if unmoved else tuple(edges[before].end_state)
+            if block in inner and starts.get(block) != start:
+                stale[block] = start
+            starts[block] = start
+        if not stale:
+            return starts
+        edges.update(redo(stale))
 
 
 def _by_block(values: Mapping[int, int]) -> Column:
     """The value given for the row's block, or null."""
-    blocks = range(max(values, default=0) + 1)
-    entries = ", ".join(f"{values[block]}L" if block in values else "NULL" for block in blocks)
-    return F.get(F.expr(f"array({entries})").cast("array<bigint>"), F.col(_BLOCK))
+    return look_up(map(values.get, range(max(values, default=0) + 1)), F.col(_BLOCK))
 
 
 def _block_edges(folded: DataFrame, key: str, order: str, state: list[str]) -> dict[int, Row]:
@@ -125,6 +132,7 @@ def _block_edges(folded: DataFrame, key: str, order: str, state: list[str]) -> d
         F.min(key).alias("first_key"),
         F.max(key).alias("last_key"),
         F.max_by(F.struct(*state), F.struct(key, order)).alias("end_state"),
+        F.bool_or("passed").alias("any_passed"),
     )
     return {row[_BLOCK]: row for row in edges.collect()}
 

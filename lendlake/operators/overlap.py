@@ -94,7 +94,7 @@ def _meetings(members: DataFrame, skips: DataFrame, comparable: Column) -> DataF
     a, b = (_side(kept, side, "item", "size", "n_skipped") for side in "ab")
     slices = F.least(F.ceil(F.col("group_size") / ROWS_PER_SLICE), F.lit(_MAX_SLICES))
     return (
-        sliced_join(a, b, ["group", "group_size"], slices)
+        sliced_join(a, b, ["group", "group_size"], slices, slices)
         .where((F.col("item_a") < F.col("item_b")) & comparable)
         .groupBy("item_a", "item_b", "size_a", "size_b", "n_skipped_a", "n_skipped_b")
         .agg(F.count("*").alias("n_met"))

@@ -6,6 +6,7 @@ file, so whatever a stopped job had written is never seen.
 """
 
 import json
+from collections import defaultdict
 from collections.abc import Collection, Iterator, Mapping
 from functools import reduce
 from threading import Lock
@@ -24,10 +25,16 @@ _VERSIONS = "_versions"
 
 
 class Part(NamedTuple):
-    """A folder of one table's rows, and the partition they belong to, if any."""
+    """A folder of one table's rows, their partition if any, and how often they were merged."""
 
     path: str
     partition: str | None = None
+    merges: int = 0
+
+    @property
+    def is_plain(self) -> bool:
+        """Whether this is a source's own `<table>.parquet`."""
+        return self.path.endswith(".parquet")
 
 
 class _Listing(NamedTuple):
@@ -64,16 +71,16 @@ class Snapshot(Mapping[str, DataFrame]):
 
     @classmethod
     def continuing(cls, spark: SparkSession, source: str, target: str | None) -> "Snapshot":
-        """The snapshot that a job changes: `target` as last published, or at first `source`.
-
-        The source's files are pointed to rather than copied, and are never modified.
-        """
+        """The snapshot that a job changes: `target` as last published, or at first `source`."""
         snapshot = cls.for_output(spark, target)
         if snapshot.version == 0:
-            origin = cls(spark, source)
-            snapshot._tables, snapshot.progress = origin._tables, origin.progress
+            snapshot.start_from(cls(spark, source))
         return snapshot
 
+    def start_from(self, origin: "Snapshot") -> None:
+        """Take over another snapshot's tables and bookmarks, by pointing to its files."""
+        self._tables, self.progress = dict(origin._tables), dict(origin.progress)
+
     def __getitem__(self, name: str) -> DataFrame:
         return self.read(name)
 
@@ -141,15 +148,27 @@ class Snapshot(Mapping[str, DataFrame]):
             self._tables[name] = _Listing(schema, (*kept, *written))
         return self._scan(schema, written)
 
+    def merge_appends(self, at_least: int = 24) -> None:
+        """Rewrite many like-sized appends as one, so that frequent ones do not pile up files."""
+        for name, (schema, parts) in list(self._tables.items()):
+            alike = defaultdict(list)
+            for part in parts:
+                if not part.is_plain:
+                    alike[part.partition, part.merges].append(part)
+            # The oldest of each kind may be a bulk write, and is left alone.
+            for _, *appends in alike.values():
+                if len(appends) >= at_least:
+                    (merged,) = self._write(name, self._scan(schema, appends).hint("rebalance"))
+                    merged = Part(merged.path, appends[0].partition, appends[0].merges + 1)
+                    parts = (*(part for part in parts if part not in appends), merged)
+            self._tables[name] = _Listing(schema, parts)
+
     def publish(self, **progress: Any) -> None:
         """Make all writes so far visible at once, together with these bookmarks."""
         with self._lock:
             self.progress.update(progress)
             tables = {
-                name: {
-                    "schema": schema.jsonValue(),
-                    "parts": [[p.path.removeprefix(f"{self.folder}/"), p.partition] for p in parts],
-                }
+                name: {"schema": schema.jsonValue(), "parts": list(map(self._relative, parts))}
                 for name, (schema, parts) in self._tables.items()
             }
             text = json.dumps({"progress": self.progress, "tables": tables})
@@ -159,14 +178,17 @@ class Snapshot(Mapping[str, DataFrame]):
     def _version_path(self, version: int) -> str:
         return f"{self.folder}/{_VERSIONS}/{version:010d}.json"
 
+    def _relative(self, part: Part) -> Part:
+        return part._replace(path=part.path.removeprefix(f"{self.folder}/"))
+
+    def _absolute(self, part: Part) -> Part:
+        return part if ":/" in part.path else part._replace(path=f"{self.folder}/{part.path}")
+
     def _load_version(self, version: int) -> None:
         published = json.loads(files.read_text(self.spark, self._version_path(version)))
         self.version, self.progress = version, published["progress"]
         for name, table in published["tables"].items():
-            parts = tuple(
-                Part(path if ":/" in path else f"{self.folder}/{path}", partition)
-                for path, partition in table["parts"]
-            )
+            parts = tuple(self._absolute(Part(*part)) for part in table["parts"])
             self._tables[name] = _Listing(StructType.fromJson(table["schema"]), parts)
 
     def _load_plain_folder(self) -> None:
@@ -176,7 +198,9 @@ class Snapshot(Mapping[str, DataFrame]):
                 part = Part(f"{self.folder}/{name}.parquet")
                 self._tables[name] = _Listing(table.schema, (part,))
 
-    def _write(self, name: str, rows: DataFrame, by: Column | None, rebalance: bool) -> list[Part]:
+    def _write(
+        self, name: str, rows: DataFrame, by: Column | None = None, rebalance: bool = False
+    ) -> list[Part]:
         path = f"{self.folder}/{name}/v{self.version + 1}-{uuid4().hex[:12]}"
         if by is None:
             files.write_parquet(rows, path)
@@ -197,8 +221,8 @@ class Snapshot(Mapping[str, DataFrame]):
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
             return self.spark.range(0).select(nulls)
         # A plain table may have a folder layout of its own, so it gets its own scan.
-        plain = [part.path for part in parts if part.path.endswith(".parquet")]
-        written = [part.path for part in parts if not part.path.endswith(".parquet")]
+        plain = [part.path for part in parts if part.is_plain]
+        written = [part.path for part in parts if not part.is_plain]
         scans = [
             self.spark.read.schema(schema).parquet(*paths).select(schema.names)
             for paths in (plain, written)

@@ -97,7 +97,7 @@ def _week(moment: Column | str) -> Column:
 def _weeks_near(rows: DataFrame, moment: str, reach: timedelta = timedelta(0)) -> set[str]:
     """The weeks that lie within `reach`, which is at most a week, of any row's moment."""
     near = F.array([_week(F.col(moment) + shift) for shift in (-reach, timedelta(0), reach)])
-    weeks: list[tuple[date]] = rows.select(F.explode(near)).distinct().collect()
+    weeks = rows.select(F.explode(near)).distinct().collect()
     return {str(monday) for (monday,) in weeks}
 
 
@@ -197,20 +197,20 @@ def _add_pairs(snapshot: Snapshot, requests: DataFrame) -> None:
 
 
 def _pairs(extending: DataFrame, returning: DataFrame) -> DataFrame:
-    """Joining on the day as well keeps the work for a busy loan in proportion to its pairs."""
-    day = F.col("requested_at").cast("date")
+    """A return that is near enough falls in the extension's own week or the next."""
+    week = _week("requested_at")
     extensions = of_kind(extending, EXTEND).select(
         "loan_id",
-        F.explode(F.sequence(day, F.date_add(day, RETURN_WITHIN.days))).alias("day"),
+        F.explode(F.array(week, F.date_add(week, 7))).alias("week"),
         F.col("seq").alias("extend_seq"),
         F.col("requested_at").alias("extended_at"),
     )
     returns = of_kind(returning, RETURN).select(
-        "loan_id", day.alias("day"), F.col("seq").alias("return_seq"), "requested_at"
+        "loan_id", week, F.col("seq").alias("return_seq"), "requested_at"
     )
     wait = F.col("requested_at") - F.col("extended_at")
     return (
-        fan_out_join(extensions, returns, ["loan_id", "day"])
+        fan_out_join(extensions, returns, ["loan_id", "week"])
         .where(wait.between(timedelta(0), RETURN_WITHIN))
         .select("extend_seq", "return_seq", "loan_id", wait.cast("long").alias("seconds_between"))
     )

@@ -43,19 +43,21 @@ def run_stream(
 ) -> None:
     """Have `apply_batch` write each micro-batch to the snapshot, and publish it.
 
-    The batch's number is published with its writes. If Spark delivers a batch again after a stop,
-    that number shows whether it already took effect.
+    The batch's identity is published with its writes. If Spark delivers a batch again after a stop,
+    that shows whether it already took effect.
     """
     spark, bookmark = snapshot.spark, f"{name}_last_batch"
 
     def publish_batch(batch: DataFrame, number: int) -> None:
+        identity = [spark.sparkContext.getLocalProperty("sql.streaming.queryId"), number]
         with scratch_scope(spark):
             # One pass commits the stream's state. Reading the rows back in the job's own session
             # also restores adaptive execution, which Spark turns off inside stateful streams.
             rows = materialize(batch, spark)
-            if bookmark not in snapshot.progress or number > snapshot.progress[bookmark]:
+            if snapshot.progress.get(bookmark) != identity:
                 apply_batch(snapshot, rows)
-                snapshot.publish(**{bookmark: number})
+                snapshot.merge_appends()
+                snapshot.publish(**{bookmark: identity})
 
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     query = (

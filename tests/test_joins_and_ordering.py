@@ -1,7 +1,7 @@
 """The tools that keep hot keys out of single tasks."""
 
 import random
-from itertools import accumulate, groupby
+from itertools import accumulate, groupby, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -52,12 +52,16 @@ def test_a_table_is_narrowed_only_by_a_small_batch(spark):
         assert narrowed(table, table, "id") is table
 
 
-def test_fan_out_join_spreads_one_key_over_tasks(spark):
-    left = frame(spark, "key bigint, a bigint", [(1, 1), (1, 1), (2, 3), (None, 4)])
-    right = frame(spark, "key bigint, b bigint", [*((1, b) for b in range(60)), (2, 0), (None, 0)])
-    joined = fan_out_join(left, right, ["key"], rows_per_slice=5)
-    assert bag(joined) == bag([(1, 1, b) for b in range(60)] * 2 + [(2, 3, 0)])
-    assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 60
+@pytest.mark.parametrize(("n_left", "n_right"), [(2, 60), (60, 2), (12, 12)])
+def test_fan_out_join_spreads_one_key_over_tasks(spark, n_left, n_right):
+    left, right = (
+        frame(spark, f"key long, {name} long", [*product([1], range(size)), (2, 0), (None, 0)])
+        for name, size in (("a", n_left), ("b", n_right))
+    )
+    joined = fan_out_join(left, right, ["key"], rows_per_slice=4)
+    assert bag(joined) == [*product([1], range(n_left), range(n_right)), (2, 0, 0)]
+    (busiest,) = joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()
+    assert busiest < n_left * n_right / 2
 
 
 def test_repeat_rows_across_chunks(spark):
@@ -78,12 +82,16 @@ def test_running_totals_continue_across_blocks(spark, key):
         assert [row[3] for row in bag(totals)] == expected
 
 
-@pytest.mark.parametrize("ceiling", [10, 10**6], ids=["forgets its start", "never forgets"])
-def test_fold_is_exact_when_a_key_spans_blocks(spark, ceiling):
+@pytest.mark.parametrize(
+    ("values", "ceiling"),
+    [([-2, 1, 3, 5], 10), ([-2, 1, 3, 5], 10**6), ([1] + [99] * 70, 10)],
+    ids=["forgets its start", "never forgets", "mostly refuses"],
+)
+def test_fold_is_exact_when_a_key_spans_blocks(spark, values, ceiling):
     def step(state, value):
         return (True, (state[0] + value,)) if state[0] + value <= ceiling else (False, state)
 
-    rows, expected = keyed_rows([-2, 1, 3, 5]), []
+    rows, expected = keyed_rows(values), []
     for key, run in groupby(rows, lambda row: row[0]):
         state = (key,)
         for row in run:

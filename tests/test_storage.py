@@ -40,6 +40,19 @@ def test_a_partition_can_be_replaced_or_emptied(spark, target):
     assert ids(snapshot.read("t", ["2"])) == []
 
 
+def test_frequent_appends_are_merged_without_touching_the_first_write(spark, target):
+    snapshot = Snapshot(spark, target)
+    snapshot.append("t", spark.range(0, 1, 1, 1))
+    (first,) = snapshot.parts("t")
+    for n in range(1, 9):
+        snapshot.append("t", spark.range(n, n + 1, 1, 1))
+        snapshot.merge_appends(at_least=2)
+    snapshot.publish()
+    stored = Snapshot(spark, target)
+    assert ids(stored["t"]) == list(range(9))
+    assert stored.parts("t")[0] == first and len(stored.parts("t")) == 4
+
+
 def test_the_second_of_two_writers_fails(spark, target):
     first, second = Snapshot(spark, target), Snapshot(spark, target)
     first.publish(by="first")

@@ -1,7 +1,7 @@
 """Streams give the batch result wherever the batches are cut and the job is stopped."""
 
 import random
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -115,6 +115,15 @@ def test_a_batch_delivered_again_after_publishing_is_skipped(spark, tmp_path, ta
     assert [visit[3] for visit in bag(stream(spark, source, target))] == [1]
 
 
+def test_a_stream_can_continue_in_a_new_target(spark, tmp_path, target):
+    loan = (9, 1, 5, date(2024, 1, 2), None, None)
+    unrelated = (0, "link", *request_at(0, 0)[2:])
+    source = write_tables(tmp_path, {"loans": [loan], "desk_requests": [unrelated]})
+    assert bag(desk_rules.stream_returns(spark, source, target)) == [(1, 0, 0, 1)]
+    deliver(source, "desk_requests", [request_at(1, 0)])
+    assert bag(desk_rules.stream_returns(spark, target, f"{target}-next")) == [(1, 1, 0, 0)]
+
+
 def test_a_feed_may_start_without_files(spark, tmp_path, target):
     (tmp_path / "desk_requests.parquet").mkdir()
     assert bag(desk_activity.stream_desk_hourly(spark, str(tmp_path), target)) == []
