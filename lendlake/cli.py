@@ -4,24 +4,33 @@ Each query is a subcommand, and its keyword arguments are that subcommand's opti
 """
 
 import inspect
-from argparse import ArgumentParser, RawDescriptionHelpFormatter
+import logging
+from argparse import ArgumentParser, ArgumentTypeError, RawDescriptionHelpFormatter
 from collections.abc import Sequence
 from datetime import date
 from types import UnionType
 from typing import get_args, get_origin
 
 from lendlake.catalog import Query, all_queries
+from lendlake.operators.statuses import RefusedError
 from lendlake.session import build_session
+from lendlake.sources.snapshot import MissingTableError
+from lendlake.sources.tables import SchemaError
 from lendlake.streaming.runner import Pace
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one query, and write or show its result."""
     options = vars(build_parser().parse_args(arguments))
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("lendlake").setLevel(logging.INFO)
     query, output = options.pop("query"), options.pop("output")
     if "every" in options:
         options["pace"] = Pace(options.pop("files_per_batch"), options.pop("every"))
-    result = query(build_session(), **options)
+    try:
+        result = query(build_session(), **options)
+    except (MissingTableError, RefusedError, SchemaError) as error:
+        raise SystemExit(f"lendlake: {error.args[0]}") from error
     if output:
         result.write.parquet(output)
     else:
@@ -69,4 +78,7 @@ def _add_options(command: ArgumentParser, query: Query) -> None:
 
 
 def _parse_date(text: str) -> date:
-    return date.today() if text == "today" else date.fromisoformat(text)
+    try:
+        return date.today() if text == "today" else date.fromisoformat(text)
+    except ValueError:
+        raise ArgumentTypeError(f"{text!r} is neither a date like 2024-01-15 nor 'today'") from None

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendlake.operators.changes import unseen
 from lendlake.operators.checkouts import decide_checkouts, new_links, new_loans, with_copy_out
 from lendlake.operators.extensions import decide_extensions, new_due_dates
 from lendlake.operators.joins import narrowed, union_all
@@ -39,7 +40,7 @@ class DeskRule:
 
     def apply(self, snapshot: Snapshot, requests: DataFrame) -> DataFrame:
         """Write the decisions and effects of the requests not yet decided; return the decisions."""
-        pending = once_each(snapshot.missing_from(self.log, of_kind(requests, self.kind), "seq"))
+        pending = once_each(unseen(of_kind(requests, self.kind), snapshot.get(self.log), "seq"))
         if self.log in snapshot:
             pending = materialize(pending)
             if pending.isEmpty():
@@ -143,8 +144,7 @@ def replay_desk_log(
     requests = read_table(spark, source, "desk_requests")
     if up_to_seq is not None:
         requests = requests.where(F.col("seq") <= up_to_seq)
-    for log in (*(rule.log for rule in _REPLAYED), UNKNOWN_KIND_LOG):
-        requests = snapshot.missing_from(log, requests, "seq")
+    requests = unseen(requests, _statuses(snapshot), "seq")
     with scratch_scope(spark):
         requests = materialize(once_each(requests).sortWithinPartitions("kind"))
         (last_seq,) = requests.agg(F.max("seq")).first()
@@ -152,10 +152,18 @@ def replay_desk_log(
             _replay(snapshot, requests)
             applied = {last_seq, snapshot.progress.get("last_applied_seq")} - {None}
             snapshot.publish(last_applied_seq=max(applied, default=None))
-    logs = [snapshot[rule.log].withColumn("kind", F.lit(rule.kind)) for rule in _REPLAYED]
-    return union_all(
-        log.select("seq", "kind", "status") for log in [*logs, snapshot[UNKNOWN_KIND_LOG]]
-    )
+    return _statuses(snapshot)
+
+
+def _statuses(snapshot: Snapshot) -> DataFrame | None:
+    """`seq`, `kind` and `status` of all requests decided so far; None before the first."""
+    kinds = {rule.log: F.lit(rule.kind) for rule in _REPLAYED} | {UNKNOWN_KIND_LOG: F.col("kind")}
+    logs = [
+        snapshot[log].select("seq", kind.alias("kind"), "status")
+        for log, kind in kinds.items()
+        if log in snapshot
+    ]
+    return union_all(logs) if logs else None
 
 
 def _run(rule: DeskRule, spark: SparkSession, source: str, target: str | None) -> DataFrame:

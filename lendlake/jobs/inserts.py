@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendlake.operators.changes import unseen
 from lendlake.operators.inserts import decide_inserts, nameable_rows, rows_to_insert
 from lendlake.operators.joins import union_all
 from lendlake.operators.statuses import refused, require_accepted
@@ -65,7 +66,7 @@ def insert_loans(spark: SparkSession, source: str, target: str | None = None) ->
 
 def _undecided_inserts(snapshot: Snapshot, source: str) -> DataFrame:
     lines = read_table(snapshot.spark, source, "import_lines").where(F.col("change_kind") == INSERT)
-    return snapshot.missing_from(DECISIONS, lines, "line_id")
+    return unseen(lines, snapshot.get(DECISIONS), "line_id")
 
 
 def _parents_first() -> Iterator[list[Table]]:

@@ -44,13 +44,15 @@ def publish_reports(
 ) -> DataFrame:
     """Write the fifteen standard reports of one snapshot, each to its own folder, then a manifest.
 
-    Each report is published as it finishes, so a restart redoes only the rest. The manifest, which
-    is returned, has the number of rows of each and marks the set as complete.
+    Each report is published as it finishes. A restart redoes only the rest, from the same version
+    of the source even if that has moved on. The manifest, which is returned, has each report's
+    number of rows and marks the set as complete. Every set needs its own target.
     """
-    tables, output = Snapshot(spark, source), Snapshot.for_output(spark, target)
-    edition = {"source": tables.folder, "version": tables.version, "as_of": str(as_of)}
-    if output.progress.setdefault("edition", edition) != edition:
-        raise ValueError(f"{output.folder} holds the reports of {output.progress['edition']}")
+    output = Snapshot.for_output(spark, target)
+    tables = Snapshot(spark, source, version=output.progress.get("source_version"))
+    edition = {"source": tables.folder, "source_version": tables.version, "as_of": str(as_of)}
+    if output.progress not in ({}, edition):
+        raise ValueError(f"{output.folder} holds the reports of {output.progress}")
     if MANIFEST in output:
         return output[MANIFEST]
     reports = standard_reports(as_of)
@@ -58,7 +60,7 @@ def publish_reports(
     def publish(name: str) -> None:
         with scratch_scope(spark):
             output.replace(name, reports[name](spark, tables))
-        output.publish()
+        output.publish(**edition)
 
     map_concurrently(spark, publish, [name for name in reports if name not in output])
     counts = union_all(

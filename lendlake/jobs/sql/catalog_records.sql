@@ -6,7 +6,12 @@ WITH credited AS (
 )
 SELECT b.*,
     coalesce(
-        (SELECT list(entry ORDER BY main DESC, author_id) FROM credited c WHERE c.book_id = b.book_id), []
+        (
+            SELECT list(entry ORDER BY main DESC, author_id)
+            FROM credited c
+            WHERE c.book_id = b.book_id
+        ),
+        []
     ) AS author_names,
     list_sort(list_distinct(list(library_id))) AS library_ids, count(copy_id) AS n_copies
 FROM books b LEFT JOIN copies USING (book_id)

@@ -10,7 +10,11 @@ moves AS (
 ),
 starts AS (
     SELECT *
-    FROM (FROM moves SEMI JOIN copies USING (copy_id) UNION ALL SELECT copy_id, library_id, NULL FROM copies)
+    FROM (
+        FROM moves SEMI JOIN copies USING (copy_id)
+        UNION ALL
+        SELECT copy_id, library_id, NULL FROM copies
+    )
     QUALIFY valid_from IS NULL OR library_id IS DISTINCT FROM
         lag(library_id) OVER (PARTITION BY copy_id ORDER BY valid_from NULLS FIRST)
 )

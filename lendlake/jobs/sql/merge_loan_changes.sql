@@ -16,7 +16,8 @@ winners AS (
     WHERE loan_id IN (SELECT loan_id FROM loans)
         AND (library_id IS NULL OR library_id IN (SELECT library_id FROM libraries))
         AND (user_id IS NULL OR user_id IN (SELECT user_id FROM users))
-    QUALIFY row_number() OVER (PARTITION BY loan_id ORDER BY changed_at DESC, source_line_id DESC) = 1
+    QUALIFY
+        row_number() OVER (PARTITION BY loan_id ORDER BY changed_at DESC, source_line_id DESC) = 1
 )
 SELECT * FROM winners
 UNION ALL

@@ -1,5 +1,7 @@
 WITH requests AS (
-    SELECT DISTINCT seq, loan_id, requested_at::DATE AS today FROM desk_requests WHERE kind = 'return'
+    SELECT DISTINCT seq, loan_id, requested_at::DATE AS today
+    FROM desk_requests
+    WHERE kind = 'return'
 ),
 judged AS (
     SELECT seq, loan_id, today, due_date,

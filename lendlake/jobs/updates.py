@@ -7,7 +7,7 @@ winning line is kept beside the table, so an older line that arrives in a later
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lendlake.operators.changes import latest_per_key, update_by_key
+from lendlake.operators.changes import latest_per_key, unseen, update_by_key
 from lendlake.operators.inserts import ORPHAN, screen_lines
 from lendlake.operators.loan_dates import erase_later_returns
 from lendlake.operators.statuses import ACCEPTED, accepted, refused
@@ -44,9 +44,9 @@ def merge_loan_changes(spark: SparkSession, source: str, target: str | None = No
     fault = F.when(~F.col("key_stored"), "unknown_key").when(F.col(ORPHAN), ORPHAN)
     with scratch_scope(spark):
         changes = _new_winners(snapshot, screen_lines(lines, LOANS, snapshot), fault, LOANS)
-        replace_loans(
-            snapshot, update_by_key(snapshot["loans"], erase_later_returns(changes), "loan_id")
-        )
+        if not changes.isEmpty():
+            merged = update_by_key(snapshot["loans"], erase_later_returns(changes), "loan_id")
+            replace_loans(snapshot, merged)
     snapshot.publish()
     return _with_source_line(snapshot, LOANS)
 
@@ -89,7 +89,7 @@ def copy_location_history(spark: SparkSession, source: str, target: str | None =
     """
     snapshot = Snapshot.for_output(spark, target)
     lines, copies = read_tables(spark, source, "import_lines", "copies")
-    new_lines = snapshot.missing_from(COPY_MOVES, select_lines(lines, COPIES, UPDATE), "line_id")
+    new_lines = unseen(select_lines(lines, COPIES, UPDATE), snapshot.get(COPY_MOVES), "line_id")
     moves = parse_lines(new_lines, COPIES).select(
         "line_id", "verdict", "changed_at", "copy_id", "library_id"
     )
@@ -142,7 +142,7 @@ def _new_winners(snapshot: Snapshot, parsed: DataFrame, fault: Column, table: Ta
     )
 
     faulty = refused(judged).select(*IMPORT_LINES.columns, "status")
-    faulty = snapshot.missing_from(quarantine_table(table), faulty, "line_id")
+    faulty = unseen(faulty, snapshot.get(quarantine_table(table)), "line_id")
     run_concurrently(
         snapshot.spark,
         lambda: snapshot.append(quarantine_table(table), faulty),

@@ -3,11 +3,23 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lendlake.operators.joins import narrowed
 from lendlake.operators.ordering import with_row_number
 
 _LARGEST_ID = 2**63 - 1
 
 
+def unseen(rows: DataFrame, log: DataFrame | None, key: str) -> DataFrame:
+    """The rows whose `key` is not in `log`; all of them if there is no log yet.
+
+    Keys mostly rise with time, so reading the log only from the lowest of `rows` skips old files.
+    """
+    if log is None:
+        return rows
+    recent = narrowed(log, rows, key).where(F.col(key) >= rows.agg(F.min(key)).scalar())
+    return rows.join(recent, key, "anti").select(rows.columns)
+
+
 def with_new_ids(rows: DataFrame, name: str, order: str, taken: DataFrame) -> DataFrame:
     """Add positive ids that rise with `order` and lie above those in the one column of `taken`.
 

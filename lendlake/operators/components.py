@@ -3,6 +3,7 @@
 See Łącki, Mirrokni and Włodarczyk, "Connected Components at Scale via Local Contractions" (2018).
 """
 
+import logging
 from collections.abc import Iterator
 from itertools import count
 
@@ -15,6 +16,8 @@ from lendlake.sources.scratch import materialize
 
 MAX_EDGES_PER_TASK = 500_000
 
+_log = logging.getLogger(__name__)
+
 
 def connected_groups(edges: DataFrame, edges_per_task: int = MAX_EDGES_PER_TASK) -> DataFrame:
     """Each `node` of the edges (`a`, `b`), its component's lowest as `group_id`, and `group_size`.
@@ -28,6 +31,7 @@ def connected_groups(edges: DataFrame, edges_per_task: int = MAX_EDGES_PER_TASK)
         levels.append(materialize(_leaders(edges, seed=level)))
         edges = materialize(_contract(edges, levels[-1]))
         remaining = edges.count()
+        _log.info("%d edges left after contraction %d", remaining, level + 1)
         if remaining <= edges_per_task:
             break
     if remaining:

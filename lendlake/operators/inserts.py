@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendlake.operators.changes import with_new_ids
-from lendlake.operators.joins import skew_join, with_flag
+from lendlake.operators.joins import narrowed, skew_join, with_flag
 from lendlake.operators.links import decide_links
 from lendlake.operators.loan_dates import erase_later_returns, fill_due_dates
 from lendlake.operators.statuses import ACCEPTED, accepted
@@ -18,12 +18,17 @@ ORPHAN = "orphan"
 
 def screen_lines(lines: DataFrame, table: Table, tables: Tables) -> DataFrame:
     """Parse lines for a table with a key, and add the booleans `key_stored` and `orphan`."""
-    screened = parse_lines(lines, table).withColumn(ORPHAN, F.lit(False))
+    parsed = parse_lines(lines, table)
+
+    def stored_keys(name: str, key: str) -> DataFrame:
+        return narrowed(tables[name].select(key), parsed, key)
+
+    screened = parsed.withColumn(ORPHAN, F.lit(False))
     for field in table.foreign_keys:
-        screened = with_flag(screened, tables[field.parent].select(field.name), "_found")
+        screened = with_flag(screened, stored_keys(field.parent, field.name), "_found")
         dangling = F.col(field.name).isNotNull() & ~F.col("_found")
         screened = screened.withColumn(ORPHAN, F.col(ORPHAN) | dangling).drop("_found")
-    return with_flag(screened, tables[table.name].select(table.key), "key_stored")
+    return with_flag(screened, stored_keys(table.name, table.key), "key_stored")
 
 
 def decide_inserts(lines: DataFrame, table: Table, tables: Tables) -> DataFrame:

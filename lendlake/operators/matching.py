@@ -4,6 +4,7 @@ This is greedy matching. See Blelloch, Fineman and Shun, "Greedy Sequential Maxi
 Set and Matching are Parallel on Average" (SPAA 2012), for why few parallel passes are needed.
 """
 
+import logging
 from collections.abc import Iterator
 from math import ceil
 
@@ -16,6 +17,8 @@ from lendlake.sources.scratch import materialize
 
 MAX_CLAIMS_PER_TASK = 500_000
 
+_log = logging.getLogger(__name__)
+
 
 def grant_in_order(
     claims: DataFrame,
@@ -50,6 +53,7 @@ def grant_in_order(
             claims.join(winners[-1], left, "anti").join(winners[-1], right, "anti")
         )
         before, undecided = undecided, claims.count()
+        _log.info("%d claims undecided after pass %d", undecided, len(winners))
         slow = in_parallel and before is not None and before - undecided < claims_per_task
         in_parallel = undecided > claims_per_task and not slow
     return union_all(winners)

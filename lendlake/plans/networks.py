@@ -58,11 +58,12 @@ def books_borrowed_together(spark: SparkSession, source: Source, min_loans: int
     baskets = lent_books(links.dropna(), copies).select("book_id", "loan_id").distinct()
     baskets = materialize(baskets.toDF("item", "group"))
     n_baskets = baskets.agg(F.count_distinct("group").cast("double")).scalar()
+    by_chance = F.col("size_a").cast("double") * F.col("size_b")
     return overlapping_pairs(baskets, min_shared=min_loans).select(
         F.col("item_a").alias("book_a"),
         F.col("item_b").alias("book_b"),
         F.col("n_shared").alias("n_loans"),
-        (F.col("n_shared") * n_baskets / F.col("size_a") / F.col("size_b")).alias("lift"),
+        (F.col("n_shared") * n_baskets / by_chance).alias("lift"),
     )
 
 

@@ -1,5 +1,6 @@
 WITH grid AS (
-    SELECT author_id, name, surname, unnest((SELECT list(DISTINCT book_type) FROM books)) AS book_type
+    SELECT author_id, name, surname,
+        unnest((SELECT list(DISTINCT book_type) FROM books)) AS book_type
     FROM authors
 ),
 lendings AS (
@@ -10,6 +11,7 @@ lendings AS (
     JOIN book_authors USING (book_id)
     GROUP BY ALL
 )
-SELECT author_id, name, surname, coalesce(book_type, 'Nepoznato') AS genre, coalesce(n, 0) AS n_loans
+SELECT author_id, name, surname, coalesce(book_type, 'Nepoznato') AS genre,
+    coalesce(n, 0) AS n_loans
 FROM grid LEFT JOIN lendings USING (author_id, book_type)
 ORDER BY author_id, n_loans DESC, genre

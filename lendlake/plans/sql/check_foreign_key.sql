@@ -5,7 +5,8 @@ WITH
 ,
 parents(column_name, parent_table) AS (
     VALUES ('country_id', 'countries'), ('author_id', 'authors'), ('book_id', 'books'),
-        ('library_id', 'libraries'), ('copy_id', 'copies'), ('user_id', 'users'), ('loan_id', 'loans')
+        ('library_id', 'libraries'), ('copy_id', 'copies'), ('user_id', 'users'),
+        ('loan_id', 'loans')
 ),
 known AS (
     FROM stored_keys

@@ -1,5 +1,6 @@
 WITH RECURSIVE cleaned AS (
-    SELECT user_id, date_of_birth, lower(trim(name, ' ')) AS name, lower(trim(surname, ' ')) AS surname
+    SELECT user_id, date_of_birth,
+        lower(trim(name, ' ')) AS name, lower(trim(surname, ' ')) AS surname
     FROM users
 ),
 matches AS (

@@ -1,6 +1,10 @@
 WITH listed AS (
     SELECT a.author_id, a.name, a.surname, b.title,
-        (SELECT count(*) FROM book_authors c WHERE c.author_id = a.author_id AND c.book_id = b.book_id)
+        (
+            SELECT count(*)
+            FROM book_authors c
+            WHERE c.author_id = a.author_id AND c.book_id = b.book_id
+        )
             AS own_credits
     FROM (
         SELECT *, (

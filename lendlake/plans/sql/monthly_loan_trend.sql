@@ -1,6 +1,8 @@
 WITH grid AS (
     SELECT library_id, unnest((
-        SELECT generate_series(date_trunc('month', min(loan_date)), max(loan_date), INTERVAL 1 MONTH)
+        SELECT generate_series(
+            date_trunc('month', min(loan_date)), max(loan_date), INTERVAL 1 MONTH
+        )
         FROM loans
     )) AS month
     FROM libraries

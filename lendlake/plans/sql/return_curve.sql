@@ -13,5 +13,6 @@ steps AS (
     GROUP BY ALL
 )
 SELECT *,
-    product(1 - n_returned / n_at_risk) OVER (PARTITION BY library_id ORDER BY days_out) AS still_out
+    product(1 - n_returned / n_at_risk) OVER (PARTITION BY library_id ORDER BY days_out)
+        AS still_out
 FROM steps

@@ -13,22 +13,29 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_ACTIONS = 6
 
-# Results never depend on these; they are the settings that the jobs run best with.
-DEFAULT_SETTINGS = {
+# Results never depend on these settings; they are what the jobs run best with.
+_STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+_TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with the library's defaults, overridden by `settings`."""
+    """A session with `settings`, tuned wherever neither they nor the cluster say otherwise."""
     builder = SparkSession.builder.appName("lendlake")
-    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    for key, value in _TUNING.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
 
 
 def map_concurrently(

@@ -14,17 +14,19 @@ from lendlake.sources.snapshot import Snapshot
 _OPEN, _RETURNED = "open", "returned"
 
 
-def replace_loans(snapshot: Snapshot, loans: DataFrame) -> None:
-    """Write the whole table anew."""
-    snapshot.replace("loans", loans, by=_state(), rebalance=False)
+def replace_loans(snapshot: Snapshot, loans: DataFrame) -> DataFrame:
+    """Write the whole table anew, and return it as written."""
+    return snapshot.replace("loans", loans, by=_state(), rebalance=False)
 
 
 def update_open_loans(snapshot: Snapshot, *changes: DataFrame) -> None:
     """Apply changes by `loan_id`, all of which must be to open loans."""
     unsettled = snapshot.partitions("loans") - {_RETURNED}
-    loans = snapshot.read("loans", unsettled)
+    updated = open_loans(snapshot)
     for change in changes:
-        loans = update_by_key(loans, change, "loan_id")
+        updated = update_by_key(updated, change, "loan_id")
+    # Returned loans that are still mixed in with open ones move out, without a shuffle.
+    loans = updated.unionByName(snapshot.read("loans", unsettled).where(~is_open()))
     snapshot.replace("loans", loans, by=_state(), partitions=unsettled, rebalance=False)
 
 

@@ -6,6 +6,7 @@ file, so whatever a stopped job had written is never seen.
 """
 
 import json
+import logging
 from collections import defaultdict
 from collections.abc import Collection, Iterator, Mapping
 from functools import reduce
@@ -23,6 +24,12 @@ from lendlake.sources.scratch import new_folder
 
 _VERSIONS = "_versions"
 
+_log = logging.getLogger(__name__)
+
+
+class MissingTableError(KeyError):
+    """A folder does not hold a table that was asked for."""
+
 
 class Part(NamedTuple):
     """A folder of one table's rows, their partition if any, and how often they were merged."""
@@ -43,24 +50,26 @@ class _Listing(NamedTuple):
 
 
 class Snapshot(Mapping[str, DataFrame]):
-    """The tables of a folder as they were when it was opened, plus this object's own writes.
+    """One version of a folder's tables, by default the latest, plus this object's own writes.
 
     A folder without published versions is read as plain `<table>.parquet` files or folders under
     their declared schemas. `progress` holds jobs' bookmarks and is published with the tables.
     A folder takes one writing job at a time.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, version: int | None = None):
         self.spark = spark
         self.folder = files.qualify(spark, str(folder))
         self.version = 0
         self.progress: dict[str, Any] = {}
         self._tables: dict[str, _Listing] = {}
         self._lock = Lock()
-        names = files.list_names(spark, f"{self.folder}/{_VERSIONS}")
-        versions = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
-        if versions:
-            self._load_version(max(versions))
+        if version is None:
+            names = files.list_names(spark, f"{self.folder}/{_VERSIONS}")
+            published = (name.removesuffix(".json") for name in names if name.endswith(".json"))
+            version = max(map(int, published), default=0)
+        if version:
+            self._load_version(version)
         else:
             self._load_plain_folder()
 
@@ -96,7 +105,7 @@ class Snapshot(Mapping[str, DataFrame]):
     def parts(self, name: str) -> tuple[Part, ...]:
         """Where a table's rows are."""
         if name not in self:
-            raise KeyError(f"no table {name!r} in {self.folder}")
+            raise MissingTableError(f"no table {name!r} in {self.folder}")
         return self._tables[name].parts
 
     def partitions(self, name: str) -> set[str | None]:
@@ -110,16 +119,6 @@ class Snapshot(Mapping[str, DataFrame]):
             parts = [part for part in parts if part.partition in partitions]
         return self._scan(self._tables[name].schema, parts)
 
-    def missing_from(self, name: str, rows: DataFrame, key: str) -> DataFrame:
-        """The rows whose `key` a table does not have; all of them if there is no such table yet.
-
-        Only the table's keys from the lowest of `rows` on are read, which skips old files.
-        """
-        if name not in self:
-            return rows
-        recent = self[name].where(F.col(key) >= rows.agg(F.min(key)).scalar())
-        return rows.join(recent, key, "anti").select(rows.columns)
-
     def append(self, name: str, rows: DataFrame, by: Column | None = None) -> DataFrame:
         """Add rows to a table, creating it if need be, and return them as written."""
         return self.replace(name, rows, by=by, partitions=())
@@ -174,6 +173,16 @@ class Snapshot(Mapping[str, DataFrame]):
             text = json.dumps({"progress": self.progress, "tables": tables})
             files.create_text(self.spark, self._version_path(self.version + 1), text)
             self.version += 1
+            _log.info("published version %d of %s %s", self.version, self.folder, progress or "")
+
+    def unused_folders(self) -> list[str]:
+        """Subfolders that this version does not need: replaced writes and those of stopped jobs."""
+        used = {part.path for _, parts in self._tables.values() for part in parts}
+        partly_used = {path.rpartition("/")[0] for path in used}
+        tables = [f"{self.folder}/{name}" for name in self]
+        holders = {*tables, *(path for path in partly_used if path.rpartition("/")[0] in tables)}
+        found = {f"{f}/{name}" for f in holders for name in files.list_names(self.spark, f)}
+        return sorted(found - used - partly_used)
 
     def _version_path(self, version: int) -> str:
         return f"{self.folder}/{_VERSIONS}/{version:010d}.json"

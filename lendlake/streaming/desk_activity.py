@@ -79,7 +79,8 @@ def stream_extend_then_return(
     """
 
     def update(snapshot: Snapshot, requests: DataFrame) -> None:
-        _add_pairs(snapshot, requests.join(read_table(spark, source, "loans"), "loan_id", "semi"))
+        loans = read_table(spark, source, "loans").select("loan_id")
+        _add_pairs(snapshot, requests.join(loans, "loan_id"))
 
     requests = of_kind(read_feed(spark, source, "desk_requests", pace), EXTEND, RETURN)
     requests = once_each(requests.select("loan_id", "seq", "kind", "requested_at"))
@@ -156,7 +157,7 @@ def _update_trends(
 ) -> None:
     """Add the requests to each book's daily counts, and rank anew the windows that they fall in."""
     per_copy = requests.groupBy("copy_id", F.col("requested_at").cast("date").alias("day")).count()
-    new_counts = lent_books(per_copy, copies).join(books, "book_id", "semi")
+    new_counts = lent_books(per_copy, copies).join(books, "book_id")
     weeks = _weeks_near(requests, "requested_at")
     daily = (
         _with_stored(snapshot, DAILY_DEMAND, weeks, new_counts.select("book_id", "day", "count"))

@@ -6,7 +6,8 @@ WITH marked AS (
 ),
 numbered AS (
     SELECT *,
-        count(*) FILTER (starts_visit) OVER (PARTITION BY user_id ORDER BY requested_at, seq) AS visit
+        count(*) FILTER (starts_visit) OVER (PARTITION BY user_id ORDER BY requested_at, seq)
+            AS visit
     FROM marked
 )
 SELECT user_id, min(requested_at) AS visit_start, max(requested_at) AS visit_end,

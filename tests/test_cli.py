@@ -28,6 +28,11 @@ def test_a_job_needs_a_target():
         build_parser().parse_args(["checkout_copies", "--source", "a"])
 
 
+def test_a_wrong_source_is_reported_in_one_line(spark, target):
+    with pytest.raises(SystemExit, match="lendlake: no table 'loans'"):
+        main(["loan_fees", "--source", target])
+
+
 def test_a_report_is_written_to_its_output(spark, awkward, target):
     main(["top_libraries_by_copies", "--source", awkward, "--k", "2", "--output", target])
     assert spark.read.parquet(target).count() == 2

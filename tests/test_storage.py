@@ -40,6 +40,18 @@ def test_a_partition_can_be_replaced_or_emptied(spark, target):
     assert ids(snapshot.read("t", ["2"])) == []
 
 
+def test_replaced_and_abandoned_writes_are_listed_as_unused(spark, target):
+    snapshot, parity = Snapshot(spark, target), (F.col("id") % 2).alias("parity")
+    snapshot.replace("t", spark.range(4), by=parity)
+    snapshot.publish()
+    _, odd = snapshot.parts("t")
+    snapshot.replace("t", spark.range(5, 6), by=parity, partitions=["1"])
+    snapshot.publish()
+    snapshot.append("t", spark.range(1))
+    assert Snapshot(spark, target).unused_folders() == [odd.path, snapshot.parts("t")[-1].path]
+    assert ids(Snapshot(spark, target, version=1)["t"]) == [0, 1, 2, 3]
+
+
 def test_frequent_appends_are_merged_without_touching_the_first_write(spark, target):
     snapshot = Snapshot(spark, target)
     snapshot.append("t", spark.range(0, 1, 1, 1))
