@@ -21,7 +21,7 @@ from lendlake.operators.returns import decide_returns, new_returned_dates
 from lendlake.operators.statuses import accepted
 from lendlake.session import map_concurrently, run_concurrently
 from lendlake.sources.desk import CHECKOUT, EXTEND, KINDS, LINK, RETURN, of_kind, once_each
-from lendlake.sources.loan_table import open_loans, update_open_loans
+from lendlake.sources.loan_table import append_links, live_links, open_loans, update_open_loans
 from lendlake.sources.scratch import materialize, scratch_scope
 from lendlake.sources.snapshot import Snapshot
 from lendlake.sources.tables import read_table
@@ -51,20 +51,20 @@ class DeskRule:
 
 
 def _decide_checkouts(requests: DataFrame, tables: Snapshot) -> DataFrame:
-    links = narrowed(tables["loans_copies"], requests, "copy_id")
+    links = narrowed(live_links(tables), requests, "copy_id")
     copies = narrowed(tables["copies"], requests, "copy_id")
     users = narrowed(tables["users"], requests, "user_id")
     requests = with_copy_out(requests, links, open_loans(tables))
-    return decide_checkouts(requests, tables["loans"], tables["loans_copies"], copies, users)
+    return decide_checkouts(requests, tables["loans"], live_links(tables), copies, users)
 
 
 def _decide_links(requests: DataFrame, tables: Snapshot) -> DataFrame:
-    return decide_links(requests, tables["loans"], tables["loans_copies"], tables["copies"])
+    return decide_links(requests, tables["loans"], live_links(tables), tables["copies"])
 
 
 def _decide_links_per_borrower(requests: DataFrame, tables: Snapshot) -> DataFrame:
     return decide_links_per_borrower(
-        requests, tables["loans"], tables["loans_copies"], tables["copies"]
+        requests, tables["loans"], live_links(tables), tables["copies"]
     )
 
 
@@ -80,12 +80,12 @@ def _lend(decisions: DataFrame, snapshot: Snapshot) -> None:
     run_concurrently(
         snapshot.spark,
         lambda: snapshot.append("loans", new_loans(decisions)),
-        lambda: snapshot.append("loans_copies", new_links(decisions)),
+        lambda: append_links(snapshot, new_links(decisions)),
     )
 
 
 def _link(decisions: DataFrame, snapshot: Snapshot) -> None:
-    snapshot.append("loans_copies", accepted(decisions).select("loan_id", "copy_id"))
+    append_links(snapshot, accepted(decisions).select("loan_id", "copy_id"))
 
 
 def _extend(decisions: DataFrame, snapshot: Snapshot) -> None:
@@ -181,7 +181,7 @@ def _replay(snapshot: Snapshot, requests: DataFrame) -> None:
     decided = decide_log(
         requests,
         loans,
-        snapshot["loans_copies"],
+        live_links(snapshot),
         snapshot["copies"],
         snapshot["users"],
         nameable_loans=original_loans,

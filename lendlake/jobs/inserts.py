@@ -14,9 +14,10 @@ from lendlake.operators.changes import unseen
 from lendlake.operators.inserts import decide_inserts, nameable_rows, rows_to_insert
 from lendlake.operators.joins import union_all
 from lendlake.operators.statuses import refused, require_accepted
-from lendlake.schema import LOANS, STORED_TABLES, Table
+from lendlake.schema import LINKS, LOANS, STORED_TABLES, Table
 from lendlake.session import map_concurrently, run_concurrently
 from lendlake.sources.import_lines import INSERT, MALFORMED, select_lines
+from lendlake.sources.loan_table import append_links
 from lendlake.sources.scratch import materialize, scratch_scope
 from lendlake.sources.snapshot import Snapshot
 from lendlake.sources.tables import read_table
@@ -103,7 +104,10 @@ def _write(snapshot: Snapshot, decisions: dict[Table, DataFrame], judged: DataFr
         rows = rows_to_insert(decisions[table], table, snapshot[table.name])
         if table == LOANS:
             rows = snapshot.append(INSERTED_LOANS, rows)
-        snapshot.append(table.name, rows.select(table.columns))
+        if table == LINKS:
+            append_links(snapshot, rows.select(table.columns))
+        else:
+            snapshot.append(table.name, rows.select(table.columns))
 
     run_concurrently(
         snapshot.spark,

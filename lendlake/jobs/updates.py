@@ -23,6 +23,11 @@ COPY_MOVES = "copy_moves"
 COPY_HISTORY = "copy_location_history"
 
 
+def decisions_table(table: Table) -> str:
+    """Where the `status` of each line is kept, so that no line is judged twice."""
+    return f"{table.name}_change_decisions"
+
+
 def winners_table(table: Table) -> str:
     """Where the winning line of each changed key is kept."""
     return f"{table.name}_winning_lines"
@@ -41,6 +46,7 @@ def merge_loan_changes(spark: SparkSession, source: str, target: str | None = No
     """
     snapshot = Snapshot.continuing(spark, source, target)
     lines = select_lines(read_table(spark, source, "import_lines"), LOANS, UPDATE)
+    lines = unseen(lines, snapshot.get(decisions_table(LOANS)), "line_id")
     fault = F.when(~F.col("key_stored"), "unknown_key").when(F.col(ORPHAN), ORPHAN)
     with scratch_scope(spark):
         changes = _new_winners(snapshot, screen_lines(lines, LOANS, snapshot), fault, LOANS)
@@ -63,17 +69,16 @@ def upsert_users(
     snapshot = Snapshot.continuing(spark, source, target)
     lines = select_lines(read_table(spark, source, "import_lines"), USERS)
     applied = set(snapshot.progress.get("applied_user_batches", ()))
-    pending = sorted(
-        {number for (number,) in lines.select("batch_no").distinct().collect()} - applied
-    )
+    delivered = {number for (number,) in lines.select("batch_no").distinct().collect()}
+    pending = sorted(delivered - applied)
+    fault = F.when(F.col("user_id").isNull(), "no_key")
     while pending:
         step = pending[:batches_per_step]
         pending = pending[len(step) :]
+        batch = lines.where(F.col("batch_no").between(step[0], step[-1]))
+        batch = unseen(batch, snapshot.get(decisions_table(USERS)), "line_id")
         with scratch_scope(spark):
-            batch = parse_lines(lines.where(F.col("batch_no").between(step[0], step[-1])), USERS)
-            changes = _new_winners(
-                snapshot, batch, F.when(F.col("user_id").isNull(), "no_key"), USERS
-            )
+            changes = _new_winners(snapshot, parse_lines(batch, USERS), fault, USERS)
             untouched = snapshot["users"].join(changes, "user_id", "anti")
             snapshot.replace("users", untouched.unionByName(changes))
         applied.update(step)
@@ -141,14 +146,14 @@ def _new_winners(snapshot: Snapshot, parsed: DataFrame, fault: Column, table: Ta
         latest_per_key(contenders, [table.key], ["changed_at", "line_id", "merged"])
     )
 
+    decisions = judged.select("line_id", "status")
     faulty = refused(judged).select(*IMPORT_LINES.columns, "status")
-    faulty = unseen(faulty, snapshot.get(quarantine_table(table)), "line_id")
+    winning_lines = winners.select(table.key, "changed_at", "line_id")
     run_concurrently(
         snapshot.spark,
+        lambda: snapshot.append(decisions_table(table), decisions),
         lambda: snapshot.append(quarantine_table(table), faulty),
-        lambda: snapshot.replace(
-            winners_table(table), winners.select(table.key, "changed_at", "line_id")
-        ),
+        lambda: snapshot.replace(winners_table(table), winning_lines),
     )
     return winners.where(~F.col("merged")).select(table.columns)
 

@@ -1,15 +1,17 @@
 """Cards whose use has changed so sharply that they may be shared or stolen."""
 
+from collections.abc import Callable
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake.functions.dates import completed_years
 from lendlake.functions.loans import is_dated
+from lendlake.functions.numbers import or_zero
 from lendlake.functions.text import age_band
 from lendlake.operators.changes import latest_per_key
-from lendlake.operators.joins import skew_join
+from lendlake.operators.lending import links_of_period
 from lendlake.policy import DEFAULT_AS_OF
 from lendlake.sources.desk import CHECKOUT, of_kind, once_each
 from lendlake.sources.scratch import materialize
@@ -72,7 +74,7 @@ def _signals(
 ) -> DataFrame:
     """Per active card and `signal`, its `past` and `recent` count."""
     loans = loans.where(is_dated(recent_from - _BASELINE, as_of))
-    links = skew_join(links, loans.select("loan_id"), "loan_id", "semi")
+    links = links_of_period(links, loans)
     sizes = links.groupBy("loan_id").agg(F.count_distinct("copy_id").alias("n"))
     lent = loans.join(sizes, "loan_id", "left").select(
         "user_id",
@@ -85,18 +87,18 @@ def _signals(
         .where(F.col("requested_at").cast("date") >= F.lit(as_of))
         .select("user_id", "library_id", F.lit(True), F.lit(1))
     )
-    periods = {"past": ~F.col("is_recent"), "recent": F.col("is_recent")}
-    per_branch = (
+    is_recent = F.col("is_recent")
+
+    def signal(name: str, measure: Callable[[Column], Column], value: str) -> Column:
+        past, recent = (or_zero(measure(F.when(p, F.col(value)))) for p in (~is_recent, is_recent))
+        return F.struct(F.lit(name).alias("signal"), past.alias("past"), recent.alias("recent"))
+
+    both = F.array(signal("copies", F.sum, "copies"), signal("branches", F.count, "library_id"))
+    return (
         lent.union(asked)
-        .groupBy("user_id", "library_id")
-        .agg(*(F.sum(F.col("copies") * p.cast("int")).alias(name) for name, p in periods.items()))
-    )
-    copies = [F.sum(name).alias(name) for name in periods]
-    branches = [
-        F.count(F.when(F.col(name) > 0, F.col("library_id"))).alias(name) for name in periods
-    ]
-    both = F.array(
-        F.struct(F.lit("copies").alias("signal"), *copies),
-        F.struct(F.lit("branches").alias("signal"), *branches),
+        .groupBy("user_id", "library_id", "is_recent")
+        .agg(F.sum("copies").alias("copies"))
+        .groupBy("user_id")
+        .agg(both.alias("signals"))
+        .select("user_id", F.inline("signals"))
     )
-    return per_branch.groupBy("user_id").agg(both.alias("both")).select("user_id", F.inline("both"))

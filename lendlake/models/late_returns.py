@@ -74,13 +74,10 @@ def train(labelled: DataFrame, users: DataFrame, model: Snapshot) -> None:
         )
         intercept, weights = fitted.intercept, fitted.coefficients
     # Three decimals are plenty, and hide the order in which tasks added up the gradient.
-    row = {
-        name: round(float(w), 3) for name, w in zip(["intercept", *features], [intercept, *weights])
-    }
-    row["base_rate"] = base_rate
-    model.replace(
-        WEIGHTS, spark.range(0, 1, 1, 1).select([F.lit(v).alias(k) for k, v in row.items()])
-    )
+    named = {"intercept": intercept, **dict(zip(features, weights))}
+    columns = [F.lit(round(float(weight), 3)).alias(name) for name, weight in named.items()]
+    one_row = spark.range(1, numPartitions=1)
+    model.replace(WEIGHTS, one_row.select(F.lit(base_rate).alias("base_rate"), *columns))
 
 
 def score(loans: DataFrame, users: DataFrame, model: Tables) -> DataFrame:

@@ -4,13 +4,13 @@ See Łącki, Mirrokni and Włodarczyk, "Connected Components at Scale via Local
 """
 
 import logging
-from collections.abc import Iterator
 from itertools import count
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lendlake.operators.batches import Batches, tuples
 from lendlake.operators.joins import skew_join
 from lendlake.sources.scratch import materialize
 
@@ -70,7 +70,7 @@ def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
 
 
 def _union_find(edges: DataFrame) -> DataFrame:
-    def join_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def join_up(batches: Batches) -> Batches:
         parent: dict[int, int] = {}
 
         def root(node: int) -> int:
@@ -80,7 +80,7 @@ def _union_find(edges: DataFrame) -> DataFrame:
             return node
 
         for batch in batches:
-            for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
+            for a, b in tuples(batch, ["a", "b"]):
                 parent[root(a)] = root(b)
         columns = [pa.array(ids, pa.int64()) for ids in (list(parent), map(root, list(parent)))]
         yield pa.RecordBatch.from_arrays(columns, ["node", "leader"])

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendlake.operators.ordering import State, fold_in_order
+from lendlake.operators.state_machine import State, StateMachine
 from lendlake.operators.statuses import ACCEPTED, accepted
 from lendlake.policy import EXTENSION_HORIZON_DAYS
 
@@ -20,7 +20,7 @@ def decide_extensions(requests: DataFrame, horizon_days: int = EXTENSION_HORIZON
     shorten the loan, and null days erase its due date for good. `due_date` is the date in force
     after each request.
 
-    A refusal leaves the date alone, so this is a fold and not a running sum.
+    A refusal leaves the date alone, so this takes a state machine and not a running sum.
     """
     requests = requests.select(
         "seq",
@@ -31,16 +31,15 @@ def decide_extensions(requests: DataFrame, horizon_days: int = EXTENSION_HORIZON
         F.unix_date("due_date").alias("due"),
         (F.unix_date(F.col("requested_at").cast("date")) + horizon_days).alias("latest"),
     )
-    folded = fold_in_order(
-        requests.where("loan_open"), "loan_id", "seq", ["due"], ["days", "latest"], _extend
-    )
+    due_dates = StateMachine("loan_id", "seq", ["due"], ["days", "latest"], _extend)
+    judged = due_dates.run(requests.where("loan_open"))
     status = (
         F.when(~F.col("loan_known"), "unknown_loan")
         .when(~F.col("loan_open"), "already_returned")
         .when(~F.col("passed"), "beyond_cap")
         .otherwise(ACCEPTED)
     )
-    decided = folded.unionByName(requests.where(~F.col("loan_open")), allowMissingColumns=True)
+    decided = judged.unionByName(requests.where(~F.col("loan_open")), allowMissingColumns=True)
     due_date = F.date_from_unix_date("due").alias("due_date")
     return decided.select("seq", "loan_id", "days", status.alias("status"), due_date)
 

@@ -18,23 +18,31 @@ from lendlake.sources.scratch import materialize
 
 
 def branch_genres(copies: DataFrame, books: DataFrame) -> DataFrame:
-    """The `book_type` that each branch charges by: that of its lowest copy with a stored book."""
-    first_books = (
-        copies.dropna(subset="library_id")
-        .join(books, "book_id", "semi")
-        .groupBy("library_id")
-        .agg(F.min_by("book_id", "copy_id").alias("book_id"))
-    )
-    return first_books.join(books, "book_id").select("library_id", "book_type")
+    """The `book_type` that each branch charges by: that of its lowest copy with a stored book.
+
+    That is nearly always its lowest copy with any book, which takes no shuffle of the copies to
+    find. They are joined to the books only if this first guess points to an unknown book.
+    """
+
+    def first_books(candidates: DataFrame) -> DataFrame:
+        firsts = candidates.groupBy("library_id").agg(F.min_by("book_id", "copy_id").alias("first"))
+        found = firsts.join(books, F.col("first") == F.col("book_id"), "left")
+        return materialize(found.select("library_id", "book_id", "book_type"))
+
+    copies = copies.dropna(subset=["library_id", "book_id"])
+    genres = first_books(copies)
+    if not genres.where(F.col("book_id").isNull()).isEmpty():
+        genres = first_books(copies.join(books, "book_id", "semi"))
+    return genres.drop("book_id")
 
 
 def with_branch_tariff(rows: DataFrame, copies: DataFrame, books: DataFrame) -> DataFrame:
     """Add `school_reading` by `library_id`; null where the branch has no genre and charges nothing.
 
-    The tariffs are materialized so that Spark sees how few they are and leaves `rows` unshuffled.
+    The genres come materialized, so Spark sees how few they are and leaves `rows` unshuffled.
     """
     school_reading = (F.col("book_type") == SCHOOL_READING).alias("school_reading")
-    tariffs = materialize(branch_genres(copies, books).select("library_id", school_reading))
+    tariffs = branch_genres(copies, books).select("library_id", school_reading)
     return rows.join(tariffs, "library_id", "left")
 
 

@@ -9,7 +9,7 @@ from lendlake.operators.links import decide_links
 from lendlake.operators.loan_dates import erase_later_returns, fill_due_dates
 from lendlake.operators.statuses import ACCEPTED, accepted
 from lendlake.schema import LINKS, LOANS, Table
-from lendlake.sources.import_lines import SOUND, parse_lines
+from lendlake.sources.import_lines import SOUND, named_ids, parse_lines
 from lendlake.sources.scratch import materialize
 from lendlake.sources.tables import Tables
 
@@ -18,12 +18,11 @@ ORPHAN = "orphan"
 
 def screen_lines(lines: DataFrame, table: Table, tables: Tables) -> DataFrame:
     """Parse lines for a table with a key, and add the booleans `key_stored` and `orphan`."""
-    parsed = parse_lines(lines, table)
 
     def stored_keys(name: str, key: str) -> DataFrame:
-        return narrowed(tables[name].select(key), parsed, key)
+        return narrowed(tables[name].select(key), named_ids(lines, table, key), key)
 
-    screened = parsed.withColumn(ORPHAN, F.lit(False))
+    screened = parse_lines(lines, table).withColumn(ORPHAN, F.lit(False))
     for field in table.foreign_keys:
         screened = with_flag(screened, stored_keys(field.parent, field.name), "_found")
         dangling = F.col(field.name).isNotNull() & ~F.col("_found")

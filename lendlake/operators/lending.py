@@ -50,9 +50,19 @@ def links_per_book(links: DataFrame, copies: DataFrame) -> DataFrame:
     )
 
 
+def links_of_period(links: DataFrame, loans: DataFrame) -> DataFrame:
+    """The links of `loans`, with their loan's columns, for loans that were chosen by date.
+
+    Loan ids rise with time, so the range of their ids rules out most links at the scan. The result
+    is the same if they don't.
+    """
+    lowest, highest = (loans.agg(end("loan_id")).scalar() for end in (F.min, F.max))
+    return skew_join(links.where(F.col("loan_id").between(lowest, highest)), loans, "loan_id")
+
+
 def loans_per_copy(links: DataFrame, loans: DataFrame) -> DataFrame:
-    """Per `copy_id`: `n_loans`, the number of the given loans that it is on."""
-    linked = skew_join(links, loans.select("loan_id"), "loan_id", "semi")
+    """Per `copy_id`: `n_loans`, the number of a period's loans that it is on."""
+    linked = links_of_period(links, loans)
     return linked.groupBy("copy_id").agg(F.count_distinct("loan_id").alias("n_loans"))
 
 

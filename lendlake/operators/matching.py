@@ -5,13 +5,13 @@ Set and Matching are Parallel on Average" (SPAA 2012), for why few parallel pass
 """
 
 import logging
-from collections.abc import Iterator
 from math import ceil
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lendlake.operators.batches import Batches, tuples
 from lendlake.operators.joins import union_all
 from lendlake.sources.scratch import materialize
 
@@ -75,12 +75,11 @@ def _earliest(claims: DataFrame, order: str, share: float) -> DataFrame:
 
 
 def _walk(claims: DataFrame, order: str, left: list[str], right: list[str]) -> DataFrame:
-    def keep_winners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def keep_winners(batches: Batches) -> Batches:
         left_taken, right_taken = set(), set()
         for batch in batches:
-            lefts, rights = (zip(*(batch[c].to_pylist() for c in key)) for key in (left, right))
             wins = []
-            for left_key, right_key in zip(lefts, rights):
+            for left_key, right_key in zip(tuples(batch, left), tuples(batch, right)):
                 wins.append(left_key not in left_taken and right_key not in right_taken)
                 if wins[-1]:
                     left_taken.add(left_key)

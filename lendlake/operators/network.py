@@ -17,6 +17,8 @@ from lendlake.sources.scratch import materialize
 CROWDED_GROUP_SIZE = 64
 
 _STEPS_PER_WRITE = 6
+
+# The total weight from which a node's ties are too many for one task.
 _HUB_WEIGHT = 100_000
 
 
@@ -97,7 +99,8 @@ class Network:
         for step in count(1):
             messages = join(ties, state, "node").select(message)
             if has_crowds:
-                messages = messages.unionByName(self._from_crowds(state, share), True)
+                from_crowds = self._from_crowds(state, share)
+                messages = messages.unionByName(from_crowds, allowMissingColumns=True)
             state = messages.groupBy("node").agg(*next_state)
             if step * sqrt(momentum - 1) ** step <= tolerance:
                 return state.select("node", "score")

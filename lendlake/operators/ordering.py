@@ -1,23 +1,31 @@
-"""Work that depends on row order, without bringing a whole table or key into one task.
+"""Ranks and running totals, without bringing a whole table or key into one task.
 
 Rows are range-partitioned into blocks, so a hot key spans as many blocks as it needs. Each block
-is processed on its own, and only one summary row per block is collected to link them up.
+is summed on its own, and only one summary row per block is collected to link them up.
 """
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
-from itertools import pairwise
+from collections.abc import Mapping
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendlake.functions.numbers import look_up
 from lendlake.sources.scratch import materialize
 
-State = tuple[int | None, ...]
-Step = Callable[..., tuple[bool, State]]
+BLOCK = "_block"
 
-_BLOCK = "_block"
+
+def in_blocks(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """Cut rows into partitions of consecutive ranges, numbered by the column `BLOCK`.
+
+    The cuts come from a sample, so materialize the result before using it twice.
+    """
+    return rows.repartitionByRange(*order).withColumn(BLOCK, F.spark_partition_id())
+
+
+def by_block(values: Mapping[int, int]) -> Column:
+    """The value given for the row's block, or null."""
+    return look_up(map(values.get, range(max(values, default=0) + 1)), F.col(BLOCK))
 
 
 def with_running_totals(
@@ -29,29 +37,28 @@ def with_running_totals(
     `order` must have no ties.
     """
     keys = [key] if key else []
-    blocks = rows.repartitionByRange(*keys, *order).withColumn(_BLOCK, F.spark_partition_id())
-    blocks = materialize(blocks)
+    blocks = materialize(in_blocks(rows, *keys, *order))
     run = F.col(key) if key else F.lit(0)
     edges = sorted(
-        blocks.groupBy(_BLOCK, run.alias("run"))
+        blocks.groupBy(BLOCK, run.alias("run"))
         .agg(F.struct([F.sum(value).alias(name) for name, value in totals.items()]).alias("sums"))
-        .groupBy(_BLOCK)
+        .groupBy(BLOCK)
         .agg(F.min("run"), F.max("run"), F.max_by("sums", "run"))
         .collect()
     )
-    in_first_run = run == _by_block({block: first for block, first, _, _ in edges})
+    in_first_run = run == by_block({block: first for block, first, _, _ in edges})
 
     def carried_in(name: str) -> Column:
         offsets, open_run, total = {}, None, 0
         for block, first, last, last_sums in edges:
             offsets[block] = total if first == open_run else 0
             open_run, total = last, last_sums[name] + (offsets[block] if first == last else 0)
-        return F.when(in_first_run, _by_block(offsets)).otherwise(0)
+        return F.when(in_first_run, by_block(offsets)).otherwise(0)
 
-    in_block = Window.partitionBy(_BLOCK, *keys).orderBy(*order)
+    in_block = Window.partitionBy(BLOCK, *keys).orderBy(*order)
     so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     running = {name: carried_in(name) + F.sum(value).over(so_far) for name, value in totals.items()}
-    return blocks.withColumns(running).drop(_BLOCK)
+    return blocks.withColumns(running).drop(BLOCK)
 
 
 def with_row_number(
@@ -59,102 +66,3 @@ def with_row_number(
 ) -> DataFrame:
     """Number the rows from 1 in `order`, over the whole table or per `key`."""
     return with_running_totals(rows, order, {name: F.lit(1)}, key)
-
-
-def fold_in_order(
-    rows: DataFrame, key: str, order: str, state: list[str], inputs: list[str], step: Step
-) -> DataFrame:
-    """Pass each key's rows through a state machine in order.
-
-    `key` is a non-null integer, and the `state` columns hold its initial state on all its rows.
-    `step(state, *inputs)` returns whether a row passes, and the next state, which only a passing
-    row may change. The result has `passed`, and in the `state` columns the state after each row.
-
-    Every block first assumes that its keys start in their initial state. That is wrong only for a
-    key that continues from the block before, so those rows are folded again from the state in
-    which that block ended, until no block's start changes. The first block of a key is right from
-    the outset, which makes the outcome exact. It usually takes one or two more passes, since a
-    long run of rows tends to end in the same state wherever it began.
-    """
-
-    def fold(blocks: DataFrame, starts: Mapping[int, State]) -> DataFrame:
-        ordered = blocks.sortWithinPartitions(_BLOCK, key, order)
-        return ordered.mapInArrow(_folding(key, state, inputs, step, dict(starts)), ordered.schema)
-
-    def in_first_run(blocks: Iterable[int]) -> Column:
-        return F.col(key).eqNullSafe(_by_block({block: edges[block].first_key for block in blocks}))
-
-    def refold(starts: Mapping[int, State]) -> DataFrame:
-        continued = folded.where(F.col(_BLOCK).between(min(starts), max(starts)))
-        return fold(continued.where(in_first_run(starts)).repartition(len(starts), _BLOCK), starts)
-
-    blocks = rows.repartitionByRange(key, order).withColumns(
-        {_BLOCK: F.spark_partition_id(), "passed": F.lit(False)}
-    )
-    folded = materialize(fold(blocks, {}))
-    edges = _block_edges(folded, key, order, state)
-    starts = _settle_starts(edges, lambda stale: _block_edges(refold(stale), key, order, state))
-    if starts:
-        folded = folded.where(~in_first_run(starts)).unionByName(refold(starts))
-    return folded.drop(_BLOCK)
-
-
-def _settle_starts(
-    edges: Mapping[int, Row], redo: Callable[[dict[int, State]], Mapping[int, Row]]
-) -> dict[int, State]:
-    """The true starting state of each block whose first key continues from the block before."""
-    edges = dict(edges)
-    seams = [(a, b) for a, b in pairwise(sorted(edges)) if edges[a].last_key == edges[b].first_key]
-    # Only a block that lies wholly inside one key hands a changed start on to the next.
-    inner = {block for block, _ in seams if edges[block].first_key == edges[block].last_key}
-    starts: dict[int, State] = {}
-    while True:
-        stale: dict[int, State] = {}
-        for before, block in seams:
-            # A block that refused all its rows will probably do so again from its new start.
-            unmoved = before in stale and not edges[before].any_passed
-            start = stale[before] if unmoved else tuple(edges[before].end_state)
-            if block in inner and starts.get(block) != start:
-                stale[block] = start
-            starts[block] = start
-        if not stale:
-            return starts
-        edges.update(redo(stale))
-
-
-def _by_block(values: Mapping[int, int]) -> Column:
-    """The value given for the row's block, or null."""
-    return look_up(map(values.get, range(max(values, default=0) + 1)), F.col(_BLOCK))
-
-
-def _block_edges(folded: DataFrame, key: str, order: str, state: list[str]) -> dict[int, Row]:
-    edges = folded.groupBy(_BLOCK).agg(
-        F.min(key).alias("first_key"),
-        F.max(key).alias("last_key"),
-        F.max_by(F.struct(*state), F.struct(key, order)).alias("end_state"),
-        F.bool_or("passed").alias("any_passed"),
-    )
-    return {row[_BLOCK]: row for row in edges.collect()}
-
-
-def _folding(
-    key: str, state: list[str], inputs: list[str], step: Step, starts: dict[int, State]
-) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current_run, current = None, None
-        for batch in batches:
-            runs, initials, arguments = (
-                zip(*(batch[name].to_pylist() for name in names))
-                for names in ([_BLOCK, key], state, inputs)
-            )
-            outcomes = []
-            for run, initial, values in zip(runs, initials, arguments):
-                if run != current_run:
-                    current_run, current = run, starts.get(run[0], initial)
-                passed, current = step(current, *values)
-                outcomes.append((passed, *current))
-            columns = dict(zip(batch.schema.names, batch.columns))
-            columns.update(zip(["passed", *state], zip(*outcomes)))
-            yield pa.RecordBatch.from_pydict(columns, schema=batch.schema)
-
-    return fold

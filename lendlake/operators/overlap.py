@@ -45,13 +45,14 @@ def overlapping_pairs(
     size = F.col("size")
     fewest_needed = F.greatest(needed(size, F.lit(min_size)), F.ceil(size * top / bottom))
     members = materialize(_with_sizes(members, min_size))
-    skips = materialize(_skips(members.where(F.col("group_size") > crowded), fewest_needed - 1))
+    in_crowds = members.where(F.col("group_size") > crowded)
+    skips = materialize(_skips(in_crowds, fewest_needed - 1))
 
     size_a, size_b = F.col("size_a"), F.col("size_b")
     comparable = F.least(size_a, size_b) >= needed(size_a, size_b)
     at_best = F.col("n_met") + F.greatest("n_skipped_a", "n_skipped_b")
     promising = _meetings(members, skips, comparable).where(at_best >= needed(size_a, size_b))
-    counted = _with_shared_count(promising, members, skips)
+    counted = _with_shared_count(promising, in_crowds, skips)
     return counted.where(F.col("n_shared") >= needed(size_a, size_b))
 
 
@@ -101,7 +102,7 @@ def _meetings(members: DataFrame, skips: DataFrame, comparable: Column) -> DataF
     )
 
 
-def _with_shared_count(pairs: DataFrame, members: DataFrame, skips: DataFrame) -> DataFrame:
+def _with_shared_count(pairs: DataFrame, in_crowds: DataFrame, skips: DataFrame) -> DataFrame:
     """Complete `n_met` to `n_shared`.
 
     A shared group that was not met lies at or above the lower of the two cuts, so it is among the
@@ -117,7 +118,7 @@ def _with_shared_count(pairs: DataFrame, members: DataFrame, skips: DataFrame) -
         F.explode_outer(F.when(a_cuts_lower, F.col("skipped_a")).otherwise(F.col("skipped_b"))),
     )
     return (
-        lookups.join(members, ["item", "group"], "left")
+        lookups.join(in_crowds, ["item", "group"], "left")
         .groupBy("item_a", "item_b", "size_a", "size_b")
         .agg((F.max("n_met") + F.count("group_size")).alias("n_shared"))
     )

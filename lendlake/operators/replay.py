@@ -8,6 +8,9 @@ The log looks serial, but its dependencies run one way, so it splits into parall
    links evolve without checkouts, which tells every checkout whether it would find the copy free.
 4. Those checkouts compete for copies and for their borrowers' one loan a day.
 5. Links are decided with each winning checkout holding a place on its copy.
+
+A copy has as many places as it may have open links. A link needs one free place and holds it until
+its loan closes. A checkout needs all of them to be free.
 """
 
 from typing import NamedTuple
@@ -20,8 +23,8 @@ from lendlake.operators.extensions import decide_extensions
 from lendlake.operators.joins import skew_join
 from lendlake.operators.lending import open_links, with_loan
 from lendlake.operators.links import link_status, with_link_fault
-from lendlake.operators.ordering import State, fold_in_order
 from lendlake.operators.returns import decide_returns
+from lendlake.operators.state_machine import State, StateMachine
 from lendlake.operators.statuses import accepted
 from lendlake.policy import OPEN_LINK_LIMIT
 from lendlake.session import map_concurrently, run_concurrently
@@ -114,7 +117,7 @@ def _with_copy_out(
     looks = checkouts.dropna(subset="copy_id").withColumns(
         {"needs": F.lit(limit), "until": F.lit(_ALWAYS)}
     )
-    looked = _fold_places(linking, looks, places).where(F.col("requested_at").isNotNull())
+    looked = _contest_places(linking, looks, places).where(F.col("requested_at").isNotNull())
     without_copy = checkouts.where(F.col("copy_id").isNull()).withColumn("copy_out", F.lit(False))
     with_copy = looked.select(*checkouts.columns, (~F.col("passed")).alias("copy_out"))
     return with_copy.unionByName(without_copy)
@@ -124,7 +127,7 @@ def _decide_links(linking: DataFrame, checkouts: DataFrame, places: DataFrame) -
     lent = accepted(checkouts).select(
         "seq", "copy_id", F.lit(0).alias("needs"), F.lit(_NEVER).alias("until")
     )
-    contested = _fold_places(linking, lent, places).where(F.col("needs") == 1)
+    contested = _contest_places(linking, lent, places).where(F.col("needs") == 1)
     decided = contested.unionByName(linking.where(~_wants_place()), allowMissingColumns=True)
     return decided.select(
         "seq", "loan_id", "copy_id", link_status(~F.col("passed")).alias("status")
@@ -135,7 +138,7 @@ def _wants_place() -> Column:
     return F.col("fault").isNull() & F.col("copy_id").isNotNull()
 
 
-def _fold_places(linking: DataFrame, others: DataFrame, places: DataFrame) -> DataFrame:
+def _contest_places(linking: DataFrame, others: DataFrame, places: DataFrame) -> DataFrame:
     """Run each copy's link requests and other events through its places."""
     state = places.columns[1:]
     events = (
@@ -145,7 +148,7 @@ def _fold_places(linking: DataFrame, others: DataFrame, places: DataFrame) -> Da
         .join(places, "copy_id", "left")
         .withColumns({place: F.coalesce(place, F.lit(_ALWAYS)) for place in state})
     )
-    return fold_in_order(events, "copy_id", "seq", state, ["seq", "needs", "until"], _take_place)
+    return StateMachine("copy_id", "seq", state, ["seq", "needs", "until"], _take_place).run(events)
 
 
 def _take_place(freed_at: State, seq: int, needs: int, until: int) -> tuple[bool, State]:

@@ -12,6 +12,7 @@ from lendlake.operators.joins import skew_join
 from lendlake.operators.lending import (
     copy_books,
     lent_books,
+    links_of_period,
     links_per_book,
     registered_links,
     with_each_genre,
@@ -37,10 +38,17 @@ def period_loan_status(
     books, copies, links, loans = read_tables(
         spark, source, "books", "copies", "loans_copies", "loans"
     )
+    in_period = links_of_period(links, loans.where(is_dated(first, last)))
+    # Every link starts out undated, and those of the period move to their date. This spares all
+    # the others from being joined to their loans.
+    undated = F.lit(None).cast("date")
+    moves = F.stack(F.lit(2), undated, F.lit(-1), "loan_date", F.lit(1)).alias("loan_date", "n")
     lent_on = (
-        links.join(loans.where(is_dated(first, last)), "loan_id", "left")
-        .select("copy_id", "loan_date")
-        .distinct()
+        in_period.select("copy_id", moves)
+        .union(links.select("copy_id", undated, F.lit(1)))
+        .groupBy("copy_id", "loan_date")
+        .agg(F.sum("n").alias("n"))
+        .where(F.col("n") > 0)
     )
     return (
         copies.join(lent_on, "copy_id", "left")

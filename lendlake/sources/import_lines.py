@@ -17,7 +17,7 @@ from dataclasses import asdict
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendlake.functions.fields import fits_declared
+from lendlake.functions.fields import fits, fits_declared
 from lendlake.schema import STORED_TABLES, Field, Table
 
 # The wire format: field separator, null marker, and the key that asks for a new id.
@@ -59,6 +59,13 @@ def parse_lines(lines: DataFrame, table: Table) -> DataFrame:
     return _judged(lines).select(*lines.columns, "verdict", *values)
 
 
+def named_ids(lines: DataFrame, table: Table, column: str) -> DataFrame:
+    """The ids that lines for a table have in one column, found without judging the lines."""
+    text = F.get("_fields", table.columns.index(column))
+    ids = F.when(fits(text, "bigint"), text.try_cast("bigint"))
+    return _with_fields(lines).select(ids.alias(column))
+
+
 def line_fields(lines: DataFrame, wanted: Callable[[Field], object] = bool) -> DataFrame:
     """One row per well-formed line and wanted column.
 

@@ -1,7 +1,8 @@
-"""Writing `loans` so that desk work never rewrites the history.
+"""Storing loans and links so that desk work stays clear of the history.
 
-Extensions and returns touch only open loans, a few percent of the table. Open and returned loans
-are therefore kept in separate folders, and an update leaves the returned ones where they are.
+The desks deal with open loans, a few percent of all. Open and returned loans are therefore kept in
+separate folders, and an update leaves the returned ones where they are. A stream also keeps a copy
+of the links that can still matter, so that it need not read all links for every micro-batch.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,11 +12,14 @@ from lendlake.functions.loans import is_open
 from lendlake.operators.changes import update_by_key
 from lendlake.sources.snapshot import Snapshot
 
+LIVE_LINKS = "live_links"
+
 _OPEN, _RETURNED = "open", "returned"
 
 
 def replace_loans(snapshot: Snapshot, loans: DataFrame) -> DataFrame:
-    """Write the whole table anew, and return it as written."""
+    """Write the whole table anew, and return it as written. Any loan may have reopened."""
+    snapshot.forget(LIVE_LINKS)
     return snapshot.replace("loans", loans, by=_state(), rebalance=False)
 
 
@@ -35,5 +39,23 @@ def open_loans(snapshot: Snapshot) -> DataFrame:
     return snapshot.read("loans", snapshot.partitions("loans") - {_RETURNED}).where(is_open())
 
 
+def live_links(snapshot: Snapshot) -> DataFrame:
+    """At least all the links whose loan is not known to be returned."""
+    return snapshot[LIVE_LINKS if LIVE_LINKS in snapshot else "loans_copies"]
+
+
+def keep_live_links(snapshot: Snapshot) -> None:
+    """Store `live_links` apart from the rest, without those whose loan has been returned by now."""
+    returned = snapshot["loans"].where(~is_open())
+    snapshot.replace(LIVE_LINKS, live_links(snapshot).join(returned, "loan_id", "anti"))
+
+
+def append_links(snapshot: Snapshot, links: DataFrame) -> None:
+    """Add links to the table, and to the copy of the live ones if it is kept."""
+    written = snapshot.append("loans_copies", links)
+    if LIVE_LINKS in snapshot:
+        snapshot.append(LIVE_LINKS, written)
+
+
 def _state() -> Column:
     return F.when(is_open(), _OPEN).otherwise(_RETURNED).alias("state")

@@ -147,6 +147,11 @@ class Snapshot(Mapping[str, DataFrame]):
             self._tables[name] = _Listing(schema, (*kept, *written))
         return self._scan(schema, written)
 
+    def forget(self, name: str) -> None:
+        """Leave a table, if there is one, out of later versions. Its files stay."""
+        with self._lock:
+            self._tables.pop(name, None)
+
     def merge_appends(self, at_least: int = 24) -> None:
         """Rewrite many like-sized appends as one, so that frequent ones do not pile up files."""
         for name, (schema, parts) in list(self._tables.items()):

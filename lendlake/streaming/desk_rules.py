@@ -4,17 +4,15 @@ The state of these streams is the loan tables themselves. Each micro-batch goes
 rule as the batch job, so the outcome does not depend on where the batches are cut.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake.functions.loans import is_open
-from lendlake.jobs.desk import CHECKOUTS, EXTENSIONS, LINKS, RETURNS
+from lendlake.jobs.desk import CHECKOUTS, EXTENSIONS, LINKS, RETURNS, DeskRule
 from lendlake.operators.statuses import ACCEPTED, accepted
-from lendlake.sources.loan_table import open_loans
+from lendlake.sources.loan_table import LIVE_LINKS, keep_live_links, open_loans
 from lendlake.sources.snapshot import Snapshot
-from lendlake.streaming.runner import Pace, read_feed, run_stream
+from lendlake.streaming.runner import ApplyBatch, Pace, read_feed, run_stream
 
 DUE_DATES = "current_due_dates"
 BRANCH_RETURNS = "branch_returns"
@@ -24,7 +22,7 @@ def stream_checkouts(
     spark: SparkSession, source: str, target: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Decide checkouts as they arrive, adding each accepted one's loan and link together."""
-    snapshot = _follow("checkouts", CHECKOUTS.apply, spark, source, target, pace)
+    snapshot = _follow("checkouts", _on_live_links(CHECKOUTS), spark, source, target, pace)
     return snapshot[CHECKOUTS.log].select("seq", "copy_id", "user_id", "status")
 
 
@@ -32,7 +30,7 @@ def stream_link_limit(
     spark: SparkSession, source: str, target: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Add copies to loans as requests arrive, keeping each copy to three open loans."""
-    return _follow("links", LINKS.apply, spark, source, target, pace)[LINKS.log]
+    return _follow("links", _on_live_links(LINKS), spark, source, target, pace)[LINKS.log]
 
 
 def stream_extensions(
@@ -55,7 +53,7 @@ def stream_returns(
 
 def _follow(
     name: str,
-    apply_batch: Callable[[Snapshot, DataFrame], object],
+    apply_batch: ApplyBatch,
     spark: SparkSession,
     source: str,
     target: str | None,
@@ -66,6 +64,17 @@ def _follow(
     return snapshot
 
 
+def _on_live_links(rule: DeskRule) -> ApplyBatch:
+    """The rule, with the live links set aside once it is clear that batches keep coming."""
+
+    def apply_batch(snapshot: Snapshot, requests: DataFrame) -> None:
+        if rule.log in snapshot and LIVE_LINKS not in snapshot:
+            keep_live_links(snapshot)
+        rule.apply(snapshot, requests)
+
+    return apply_batch
+
+
 def _extend_and_count(snapshot: Snapshot, requests: DataFrame) -> None:
     is_accepted = F.col("status") == ACCEPTED
     current = (

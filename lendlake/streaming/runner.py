@@ -9,6 +9,8 @@ from lendlake.schema import FEEDS
 from lendlake.sources.scratch import materialize, scratch_scope
 from lendlake.sources.snapshot import Snapshot
 
+ApplyBatch = Callable[[Snapshot, DataFrame], None]
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -37,7 +39,7 @@ def run_stream(
     name: str,
     stream: DataFrame,
     snapshot: Snapshot,
-    apply_batch: Callable[[Snapshot, DataFrame], object],
+    apply_batch: ApplyBatch,
     pace: Pace,
     output_mode: str = "append",
 ) -> None:

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from lendlake.operators.changes import update_by_key, with_new_ids
 from lendlake.operators.joins import fan_out_join, narrowed, repeat_rows, skew_join
-from lendlake.operators.ordering import fold_in_order, with_running_totals
+from lendlake.operators.ordering import with_running_totals
+from lendlake.operators.state_machine import StateMachine
 from lendlake.sources.scratch import materialize
 from tests.support import AT_SCALE, bag, frame, plan_of, settings
 
@@ -87,7 +88,7 @@ def test_running_totals_continue_across_blocks(spark, key):
     [([-2, 1, 3, 5], 10), ([-2, 1, 3, 5], 10**6), ([1] + [99] * 70, 10)],
     ids=["forgets its start", "never forgets", "mostly refuses"],
 )
-def test_fold_is_exact_when_a_key_spans_blocks(spark, values, ceiling):
+def test_state_machine_is_exact_when_a_key_spans_blocks(spark, values, ceiling):
     def step(state, value):
         return (True, (state[0] + value,)) if state[0] + value <= ceiling else (False, state)
 
@@ -99,7 +100,7 @@ def test_fold_is_exact_when_a_key_spans_blocks(spark, values, ceiling):
             expected.append((*row, *state, passed))
     with settings(spark, AT_SCALE | {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
         start = frame(spark, KEYED, rows).withColumn("level", F.col("key"))
-        assert bag(fold_in_order(start, "key", "seq", ["level"], ["value"], step)) == expected
+        assert bag(StateMachine("key", "seq", ["level"], ["value"], step).run(start)) == expected
 
 
 @pytest.mark.parametrize("order", [[-5, 0, 10**12], [-(2**63), 0, 2**63 - 1]])

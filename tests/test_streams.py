@@ -7,6 +7,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from lendlake.catalog import sql_twin
+from lendlake.jobs.updates import merge_loan_changes
+from lendlake.sources.loan_table import LIVE_LINKS
 from lendlake.sources.snapshot import Snapshot
 from lendlake.streaming import desk_activity, desk_rules, import_quality
 from lendlake.streaming.runner import Pace
@@ -124,6 +126,25 @@ def test_a_stream_can_continue_in_a_new_target(spark, tmp_path, target):
     assert bag(desk_rules.stream_returns(spark, target, f"{target}-next")) == [(1, 1, 0, 0)]
 
 
+def test_a_loan_reopened_between_runs_blocks_its_copy_again(spark, tmp_path, target):
+    lent, noon = date(2024, 1, 2), datetime(2024, 1, 20, 12)
+    tables = {
+        "users": [(5, "Ana", "Kos", date(1990, 1, 1), None)],
+        "copies": [(7, None, None)],
+        "loans": [(9, None, None, lent, None, lent)],
+        "loans_copies": [(9, 7)] * 3,
+        "import_lines": [(1, 1, "loans", "update", noon, "9\t\\N\t\\N\t2024-01-02\t\\N\t\\N")],
+    }
+    source = write_tables(tmp_path, tables)
+    deliver(source, "desk_requests", [(1, "link", noon, None, 5, 7, None, None)])
+    desk_rules.stream_link_limit(spark, source, target, FILE_BY_FILE)
+    assert bag(Snapshot(spark, target)[LIVE_LINKS]) == [(None, 7)]
+    merge_loan_changes(spark, source, target)
+    deliver(source, "desk_requests", [(2, "link", noon, None, 5, 7, None, None)])
+    statuses = statuses_of(desk_rules.stream_link_limit(spark, source, target))
+    assert statuses == {1: "accepted", 2: "limit_reached"}
+
+
 def test_a_feed_may_start_without_files(spark, tmp_path, target):
     (tmp_path / "desk_requests.parquet").mkdir()
     assert bag(desk_activity.stream_desk_hourly(spark, str(tmp_path), target)) == []
