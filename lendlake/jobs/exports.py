@@ -10,7 +10,7 @@ from lendlake.functions.dates import month_label, month_start
 from lendlake.functions.loans import is_open, is_overdue
 from lendlake.functions.numbers import or_zero
 from lendlake.functions.text import catalogue_name
-from lendlake.operators.lending import copy_books
+from lendlake.operators.lending import copy_books, within_id_range
 from lendlake.policy import DEFAULT_AS_OF, MAIN_AUTHOR
 from lendlake.sources.snapshot import Snapshot
 from lendlake.sources.tables import Source, read_tables
@@ -29,12 +29,15 @@ def export_loan_archive(
     rows, loans, open loans and books in each month of the archive.
     """
     snapshot = Snapshot.for_output(spark, target)
-    loans, *others = read_tables(spark, source, "loans", "loans_copies", "copies", "books")
+    loans, links, copies, books = read_tables(
+        spark, source, "loans", "loans_copies", "copies", "books"
+    )
     month = month_label("loan_date")
     if months:
         earliest = date.fromisoformat(f"{min(months)}-01")
         loans = loans.where((F.col("loan_date") >= F.lit(earliest)) & month.isin(*months))
-    rows = archive_rows(loans, *others)
+        links = within_id_range(links, loans)
+    rows = archive_rows(loans, links, copies, books)
     snapshot.replace(ARCHIVE, rows, by=month.alias("loan_month"), partitions=months or None)
     snapshot.publish()
     return _archive_summary(snapshot[ARCHIVE])

@@ -50,14 +50,18 @@ def links_per_book(links: DataFrame, copies: DataFrame) -> DataFrame:
     )
 
 
-def links_of_period(links: DataFrame, loans: DataFrame) -> DataFrame:
-    """The links of `loans`, with their loan's columns, for loans that were chosen by date.
+def within_id_range(links: DataFrame, loans: DataFrame) -> DataFrame:
+    """The links whose `loan_id` lies between the lowest and the highest of `loans`.
 
-    Loan ids rise with time, so the range of their ids rules out most links at the scan. The result
-    is the same if they don't.
+    Loan ids mostly rise with time, so for the loans of a period this skips most links at the scan.
     """
     lowest, highest = (loans.agg(end("loan_id")).scalar() for end in (F.min, F.max))
-    return skew_join(links.where(F.col("loan_id").between(lowest, highest)), loans, "loan_id")
+    return links.where(F.col("loan_id").between(lowest, highest))
+
+
+def links_of_period(links: DataFrame, loans: DataFrame) -> DataFrame:
+    """The links of `loans`, with their loan's columns, for loans that were chosen by date."""
+    return skew_join(within_id_range(links, loans), loans, "loan_id")
 
 
 def loans_per_copy(links: DataFrame, loans: DataFrame) -> DataFrame:

@@ -39,12 +39,6 @@ def loan_rule_audit(spark: SparkSession, source: Source, as_of: date = DEFAULT_A
         .groupBy("loan_id")
         .agg(F.max("count").alias("most_repeats"), F.max("release_date").alias("latest_release"))
     )
-    borrower_day = ["user_id", "loan_date"]
-    busy_days = (
-        loans.groupBy(borrower_day)
-        .agg(F.min("loan_id").alias("first_loan_id"), F.count("*").alias("n_loans"))
-        .where(F.col("n_loans") > 1)
-    )
     loan_date = F.col("loan_date")
     findings = {
         "returned_before_loan": F.col("returned_date") < loan_date,
@@ -54,12 +48,23 @@ def loan_rule_audit(spark: SparkSession, source: Source, as_of: date = DEFAULT_A
         "no_copies": F.col("most_repeats").isNull(),
         "repeated_link": F.col("most_repeats") > 1,
         "before_release": F.col("latest_release") > loan_date,
-        "second_loan_that_day": F.col("first_loan_id") < F.col("loan_id"),
     }
     found = F.array([F.when(holds, name) for name, holds in findings.items()])
     return (
-        skew_join(loans, busy_days, borrower_day, "left")
-        .join(linked, "loan_id", "left")
+        loans.join(linked, "loan_id", "left")
         .select("loan_id", F.explode(found).alias("finding"))
         .dropna()
+        .union(_later_loans_of_a_day(loans).select("loan_id", F.lit("second_loan_that_day")))
+    )
+
+
+def _later_loans_of_a_day(loans: DataFrame) -> DataFrame:
+    """The loans whose borrower has a loan with a lower id on the same date."""
+    borrower_day = ["user_id", "loan_date"]
+    busy_days = (
+        loans.groupBy(borrower_day)
+        .agg(F.min("loan_id").alias("first_loan_id"), F.count("*").alias("n_loans"))
+        .where(F.col("n_loans") > 1)
     )
+    on_busy_days = skew_join(loans, busy_days, borrower_day)
+    return on_busy_days.where(F.col("first_loan_id") < F.col("loan_id"))

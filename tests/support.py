@@ -1,4 +1,4 @@
-"""Helpers for building small tables and comparing results."""
+"""Helpers for building small tables, whose people and books are made up, and comparing results."""
 
 import math
 import os

@@ -4,6 +4,7 @@ from collections import Counter
 from datetime import date, datetime
 from math import ceil
 
+import pytest
 from pyspark.sql import functions as F
 
 from lendlake.catalog import sql_twin
@@ -55,6 +56,11 @@ def test_rolling_readers_are_close_and_need_no_old_loans(spark, medium, target):
     assert_close_counts(bag(refreshed), exact)
 
 
+def test_rolling_readers_of_untidy_tables(spark, awkward):
+    exact = bag(sql_rows(ROLLING_READERS, awkward))
+    assert_close_counts(bag(approx_active_readers(spark, awkward)), exact)
+
+
 def test_sketches_stay_small_and_close_for_many_readers(spark):
     readers = sketch_of(F.col("id") % 400_000).alias("s")
     sketches = spark.range(600_000).groupBy(F.col("id") % 7).agg(readers)
@@ -62,18 +68,20 @@ def test_sketches_stay_small_and_close_for_many_readers(spark):
     assert size < 9_000 and abs(estimate / 400_000 - 1) < 0.03
 
 
-def test_stocktake_draws_the_exact_share_of_shelved_copies(spark, medium):
-    shelved = set(sql_rows(SHELVED, medium))
+@pytest.mark.parametrize("library", ["medium", "awkward"])
+def test_stocktake_draws_the_exact_share_of_shelved_copies(spark, request, library):
+    source = request.getfixturevalue(library)
+    shelved = set(sql_rows(SHELVED, source))
     sizes = Counter(library for _, library in shelved)
-    drawn = bag(stocktake_sample(spark, medium))
+    drawn = bag(stocktake_sample(spark, source))
     assert len(set(drawn)) == len(drawn)
     assert all((copy, library) in shelved and n == sizes[library] for copy, library, n in drawn)
     quotas = {library: ceil(n / 50) for library, n in sizes.items()}
     assert Counter(row[1] for row in drawn) == quotas
 
-    shuffled = {name: rows.repartition(5) for name, rows in Snapshot(spark, medium).items()}
+    shuffled = {name: rows.repartition(5) for name, rows in Snapshot(spark, source).items()}
     assert bag(stocktake_sample(spark, shuffled)) == drawn
-    assert bag(stocktake_sample(spark, medium, seed=1)) != drawn
+    assert bag(stocktake_sample(spark, source, seed=1)) != drawn
 
 
 def test_stocktake_is_even_across_one_large_branch(spark, empty):
@@ -83,6 +91,13 @@ def test_stocktake_is_even_across_one_large_branch(spark, empty):
     assert all(420 < n < 580 for n in Counter(copy // 25_001 for copy, _, _ in drawn).values())
 
 
+def test_every_move_takes_a_different_shelved_copy_elsewhere(spark, awkward):
+    moves = rebalance_copies(spark, awkward).collect()
+    assert 0 < len(moves) == len({move.copy_id for move in moves})
+    assert {(m.copy_id, m.from_library_id) for m in moves} <= set(sql_rows(SHELVED, awkward))
+    assert all(move.from_library_id != move.to_library_id for move in moves)
+
+
 def test_spare_copies_go_where_most_readers_wait(spark, tmp_path):
     lent = date(2023, 12, 1)
     asking = [(1, user) for user in range(4)] + [(2, user) for user in range(3)] + [(4, 9)] * 5
