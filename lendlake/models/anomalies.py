@@ -32,7 +32,7 @@ def unusual_borrowers(
     source: Source,
     as_of: date = DEFAULT_AS_OF,
     recent_days: int = 28,
-    min_score: float = 6.0,
+    min_score: float = 4.0,
 ) -> DataFrame:
     """The cards whose recent use is far above both their own past and their age group's use.
 
@@ -41,14 +41,17 @@ def unusual_borrowers(
     used. `expected` scales a card's past by how its peers' use changed, and `score` is the excess
     in standard deviations. A card is listed, under its stronger signal, if that reaches `min_score`
     and its use is above `peer_limit`, the 99th percentile of its active peers. So a school's
-    account that is always busy is not listed.
+    account that is always busy is not listed, and neither is a new card, which has no past.
     """
     users, loans, links, requests = read_tables(
         spark, source, "users", "loans", "loans_copies", "desk_requests"
     )
     peers = age_band(completed_years("date_of_birth", F.lit(as_of))).alias("age_band")
-    signals = _signals(loans, links, requests, as_of - timedelta(recent_days - 1), as_of)
-    signals = materialize(signals.join(users.select("user_id", peers), "user_id"))
+    recent_from = as_of - timedelta(recent_days - 1)
+    used_before = loans.where(F.col("loan_date") < F.lit(recent_from)).select("user_id").distinct()
+    cards = users.join(used_before, "user_id", "semi").select("user_id", peers)
+    signals = _signals(loans, links, requests, recent_from, as_of)
+    signals = materialize(signals.join(cards, "user_id"))
     norms = signals.groupBy("age_band", "signal").agg(
         F.avg("past").alias("peer_past"),
         ((F.sum("recent") + 1) / (F.sum("past") + 1)).alias("peer_change"),

@@ -55,7 +55,8 @@ def within_id_range(links: DataFrame, loans: DataFrame) -> DataFrame:
 
     Loan ids mostly rise with time, so for the loans of a period this skips most links at the scan.
     """
-    lowest, highest = (loans.agg(end("loan_id")).scalar() for end in (F.min, F.max))
+    # As subqueries the two bounds would be merged into one, which no longer reaches the scan.
+    lowest, highest = loans.agg(F.min("loan_id"), F.max("loan_id")).first()
     return links.where(F.col("loan_id").between(lowest, highest))
 
 

@@ -15,6 +15,7 @@ from lendlake.sources.snapshot import Snapshot
 from lendlake.streaming.runner import ApplyBatch, Pace, read_feed, run_stream
 
 DUE_DATES = "current_due_dates"
+UNKNOWN_LOANS = "unknown_loan_extensions"
 BRANCH_RETURNS = "branch_returns"
 
 
@@ -38,7 +39,7 @@ def stream_extensions(
 ) -> DataFrame:
     """Keep the due date of every loan that extensions name, with its accepted and refused counts.
 
-    Requests for unknown loans are kept only among the decisions, as `unknown_loan`.
+    Requests for unknown loans are set aside in `unknown_loan_extensions`.
     """
     snapshot = _follow("extensions", _extend_and_count, spark, source, target, pace)
     return snapshot[DUE_DATES]
@@ -77,9 +78,11 @@ def _on_live_links(rule: DeskRule) -> ApplyBatch:
 
 def _extend_and_count(snapshot: Snapshot, requests: DataFrame) -> None:
     is_accepted = F.col("status") == ACCEPTED
+    is_unknown = F.col("status") == "unknown_loan"
+    decisions = EXTENSIONS.apply(snapshot, requests)
+    snapshot.append(UNKNOWN_LOANS, decisions.where(is_unknown).select("seq", "loan_id", "days"))
     current = (
-        EXTENSIONS.apply(snapshot, requests)
-        .where(F.col("status") != "unknown_loan")
+        decisions.where(~is_unknown)
         .groupBy("loan_id")
         .agg(
             F.max_by("due_date", "seq").alias("due_date"),

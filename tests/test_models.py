@@ -156,12 +156,13 @@ def test_genre_guesses_for_empty_and_unseen_titles(spark, tmp_path):
 
 
 def test_only_cards_that_changed_are_flagged(spark, tmp_path):
-    school, stolen, shared = 0, 1, 2
+    school, stolen, shared, newcomer = 0, 1, 2, 400
     visits = [(user, 1, days) for user in range(400) for days in range(user % 30, 390, 30)]
     visits += [(school, 1, days) for days in range(390) for _ in range(3)]
+    visits += [(newcomer, 1, days) for days in range(25)]
     visits += [(shared, library, 3) for library in range(2, 16)]
     tables = {
-        "users": [(user, "Ana", "Kos", date(1990, 1, 1), None) for user in range(400)],
+        "users": [(user, "Ana", "Kos", date(1990, 1, 1), None) for user in range(401)],
         "loans": [
             (n, library, user, DEFAULT_AS_OF - timedelta(days), None, None)
             for n, (user, library, days) in enumerate(visits)
