@@ -17,6 +17,9 @@ from lendlake.sources.tables import Source, read_tables
 
 LEDGER = "fee_ledger"
 
+# Sums of meter readings can outgrow 64 bits, although their differences do not.
+_WIDE = "decimal(20,0)"
+
 
 def daily_fee_ledger(
     spark: SparkSession,
@@ -39,14 +42,11 @@ def daily_fee_ledger(
     due = [day for day in days if rebook or day not in booked]
     if due:
         tables = read_tables(spark, source, "loans", "copies", "books")
+        span = date.fromisoformat(due[0]), date.fromisoformat(due[-1])
+        day = F.col("ledger_date").cast("string")
         with scratch_scope(spark):
-            entries = ledger_entries(
-                *tables, date.fromisoformat(due[0]), date.fromisoformat(due[-1])
-            )
-            day = F.col("ledger_date").cast("string")
-            snapshot.replace(
-                LEDGER, entries.where(day.isin(due)), by=day.alias("day"), partitions=due
-            )
+            entries = ledger_entries(*tables, *span).where(day.isin(due))
+            snapshot.replace(LEDGER, entries, by=day.alias("day"), partitions=due)
         snapshot.publish(booked_dates=sorted(booked.union(due)))
     return snapshot.read(LEDGER, days)
 
@@ -60,7 +60,6 @@ def ledger_entries(
     they began. Both change only when loans begin or end, so one pass over `loans` serves any
     number of dates.
     """
-    enters = F.greatest("loan_date", F.lit(first))
     spans = (
         loans.where(F.col("loan_date") <= F.lit(last))
         .where(is_open() | (F.col("returned_date") > F.lit(first)))
@@ -68,19 +67,31 @@ def ledger_entries(
         .groupBy("library_id", "loan_date", "returned_date")
         .count()
     )
-    school_reading, n = F.col("school_reading"), F.col("count")
+    n_loans, day, school_reading = map(F.col, ("n_loans", "ledger_date", "school_reading"))
+    readings_tonight = n_loans.cast(_WIDE) * cents_before(F.date_add(day, 1), school_reading)
+    return _daily_balances(with_branch_tariff(spans, copies, books), first, last).select(
+        "ledger_date",
+        "library_id",
+        "n_loans",
+        euros(or_zero(n_loans * daily_cents(day, school_reading))).alias("accrued"),
+        euros(or_zero(readings_tonight - F.col("start_readings"))).alias("outstanding"),
+    )
+
+
+def _daily_balances(spans: DataFrame, first: date, last: date) -> DataFrame:
+    """Per branch and `ledger_date`: the `n_loans` out, and the sum of their `start_readings`."""
+    enters, n = F.greatest("loan_date", F.lit(first)), F.col("count")
     events = F.stack(F.lit(2), enters, n, "returned_date", -n).alias("day", "change")
     by_day = Window.partitionBy("library_id").orderBy("day")
     unchanged_until = F.coalesce(F.date_sub(F.lead("day").over(by_day), 1), F.lit(last))
-    balances = (
-        with_branch_tariff(spans, copies, books)
-        .withColumn("start_reading", cents_before(F.col("loan_date"), school_reading))
-        .select("library_id", "school_reading", "start_reading", events)
+    return (
+        spans.withColumn("reading", cents_before(F.col("loan_date"), F.col("school_reading")))
+        .select("library_id", "school_reading", "reading", events)
         .where(F.col("day") <= F.lit(last))
         .groupBy("library_id", "school_reading", "day")
         .agg(
             F.sum("change").alias("change"),
-            F.sum(F.col("change").cast("decimal(20,0)") * F.col("start_reading")).alias("readings"),
+            F.sum(F.col("change").cast(_WIDE) * F.col("reading")).alias("readings"),
         )
         .select(
             "library_id",
@@ -93,13 +104,3 @@ def ledger_entries(
         .where(F.col("n_loans") > 0)
         .withColumn("ledger_date", each_day(F.col("day"), F.col("until")))
     )
-    n_loans, day = F.col("n_loans"), F.col("ledger_date")
-    tonight = cents_before(F.date_add(day, 1), school_reading)
-    readings_tonight = n_loans.cast("decimal(20,0)") * tonight
-    return balances.select(
-        "ledger_date",
-        "library_id",
-        "n_loans",
-        euros(or_zero(n_loans * daily_cents(day, school_reading))).alias("accrued"),
-        euros(or_zero(readings_tonight - F.col("start_readings"))).alias("outstanding"),
-    )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake.functions.loans import is_open
-from lendlake.functions.numbers import AMOUNT, euro_text, or_zero, two_places
+from lendlake.functions.numbers import euro_text, or_zero, two_places
 from lendlake.functions.text import catalogue_name, gender_label, or_unknown
 from lendlake.operators.fees import branch_genres
 from lendlake.operators.lending import with_each_genre
@@ -152,5 +152,5 @@ def author_density(spark: SparkSession, source: Source) -> DataFrame:
     return countries.join(authors.groupBy("country_id").count(), "country_id").select(
         "country_id",
         F.try_divide(n_authors * 1_000_000, "population").alias("authors_per_million"),
-        (n_authors * F.col("average_salary")).cast(AMOUNT).alias("salary_total"),
+        (n_authors * F.col("average_salary")).cast("decimal(32,2)").alias("salary_total"),
     )

@@ -157,13 +157,12 @@ def _update_trends(
 ) -> None:
     """Add the requests to each book's daily counts, and rank anew the windows that they fall in."""
     per_copy = requests.groupBy("copy_id", F.col("requested_at").cast("date").alias("day")).count()
-    new_counts = lent_books(per_copy, copies).join(books, "book_id")
+    total = F.sum("count").alias("count")
+    per_book = lent_books(per_copy, copies).groupBy("book_id", "day").agg(total)
+    new_counts = per_book.join(books.select("book_id"), "book_id")
     weeks = _weeks_near(requests, "requested_at")
-    daily = (
-        _with_stored(snapshot, DAILY_DEMAND, weeks, new_counts.select("book_id", "day", "count"))
-        .groupBy("book_id", "day")
-        .agg(F.sum("count").alias("count"))
-    )
+    daily = _with_stored(snapshot, DAILY_DEMAND, weeks, new_counts)
+    daily = daily.groupBy("book_id", "day").agg(total)
     snapshot.replace(DAILY_DEMAND, daily, by=_week("day"), partitions=weeks)
 
     window_weeks = weeks | _shifted(weeks, -1)
