@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendlake.jobs.loan_tables import append_links, live_links, open_loans, update_open_loans
 from lendlake.operators.changes import unseen
 from lendlake.operators.checkouts import decide_checkouts, new_links, new_loans, with_copy_out
 from lendlake.operators.extensions import decide_extensions, new_due_dates
@@ -21,7 +22,6 @@ from lendlake.operators.returns import decide_returns, new_returned_dates
 from lendlake.operators.statuses import accepted
 from lendlake.session import map_concurrently, run_concurrently
 from lendlake.sources.desk import CHECKOUT, EXTEND, KINDS, LINK, RETURN, of_kind, once_each
-from lendlake.sources.loan_table import append_links, live_links, open_loans, update_open_loans
 from lendlake.sources.scratch import materialize, scratch_scope
 from lendlake.sources.snapshot import Snapshot
 from lendlake.sources.tables import read_table

@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendlake.jobs.loan_tables import append_links
 from lendlake.operators.changes import unseen
 from lendlake.operators.inserts import decide_inserts, nameable_rows, rows_to_insert
 from lendlake.operators.joins import union_all
@@ -17,7 +18,6 @@ from lendlake.operators.statuses import refused, require_accepted
 from lendlake.schema import LINKS, LOANS, STORED_TABLES, Table
 from lendlake.session import map_concurrently, run_concurrently
 from lendlake.sources.import_lines import INSERT, MALFORMED, select_lines
-from lendlake.sources.loan_table import append_links
 from lendlake.sources.scratch import materialize, scratch_scope
 from lendlake.sources.snapshot import Snapshot
 from lendlake.sources.tables import read_table

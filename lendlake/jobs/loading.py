@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lendlake.functions.numbers import or_zero
+from lendlake.jobs.loan_tables import replace_loans
 from lendlake.operators.constraints import find_violations, profile_columns
 from lendlake.operators.joins import union_all
 from lendlake.schema import LOANS, STORED_TABLES, Table
 from lendlake.session import map_concurrently, run_concurrently
-from lendlake.sources.loan_table import replace_loans
 from lendlake.sources.snapshot import Snapshot
 from lendlake.sources.tables import SchemaError, require_columns
 

@@ -7,6 +7,7 @@ winning line is kept beside the table, so an older line that arrives in a later
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lendlake.jobs.loan_tables import replace_loans
 from lendlake.operators.changes import latest_per_key, unseen, update_by_key
 from lendlake.operators.inserts import ORPHAN, screen_lines
 from lendlake.operators.loan_dates import erase_later_returns
@@ -14,7 +15,6 @@ from lendlake.operators.statuses import ACCEPTED, accepted, refused
 from lendlake.schema import COPIES, IMPORT_LINES, LOANS, USERS, Table
 from lendlake.session import run_concurrently
 from lendlake.sources.import_lines import SOUND, UPDATE, parse_lines, select_lines
-from lendlake.sources.loan_table import replace_loans
 from lendlake.sources.scratch import materialize, scratch_scope
 from lendlake.sources.snapshot import Snapshot
 from lendlake.sources.tables import read_table, read_tables

@@ -1,43 +1,15 @@
-"""Listings of branches, borrowers and countries."""
+"""Listings of branches."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendlake.functions.loans import is_open
-from lendlake.functions.numbers import euro_text, or_zero, two_places
-from lendlake.functions.text import catalogue_name, gender_label, or_unknown
+from lendlake.functions.numbers import or_zero, two_places
+from lendlake.functions.text import or_unknown
 from lendlake.operators.fees import branch_genres
 from lendlake.operators.lending import with_each_genre
-from lendlake.policy import ZERO_FEE
 from lendlake.sources.tables import Source, read_table, read_tables
 
 
-def borrower_directory(spark: SparkSession, source: Source) -> DataFrame:
-    """Every borrower as the desk's directory shows them."""
-    return read_table(spark, source, "users").select(
-        F.col("user_id").alias("card_number"),
-        catalogue_name("surname", "name").alias("listed_as"),
-        gender_label(F.col("gender")).alias("gender"),
-    )
-
-
-def borrower_trails(spark: SparkSession, source: Source) -> DataFrame:
-    """The names of the branches that each card has used, on one line in order of first use.
-
-    Branches that share a name both appear.
-    """
-    loans, libraries = read_tables(spark, source, "loans", "libraries")
-    entries = F.sort_array(F.collect_list(F.struct("first_used", "library_id", "name")))
-    return (
-        loans.dropna(subset="user_id")
-        .groupBy("user_id", "library_id")
-        .agg(F.min("loan_date").alias("first_used"))
-        .join(libraries, "library_id")
-        .groupBy("user_id")
-        .agg(F.array_join(entries["name"], "; ").alias("branches"))
-    )
-
-
 def copies_per_branch(spark: SparkSession, source: Source) -> DataFrame:
     """The number of copies under each `library_id`, with those that have none as one group."""
     copies = read_table(spark, source, "copies")
@@ -108,49 +80,6 @@ def tariff_genres(spark: SparkSession, source: Source) -> DataFrame:
     return branch_genres(*read_tables(spark, source, "copies", "books"))
 
 
-def borrower_accounts(spark: SparkSession, source: Source) -> DataFrame:
-    """Every borrower with each of their open loans, or once with a null loan if they have none."""
-    users, loans = read_tables(spark, source, "users", "loans")
-    users, loans = users.select("user_id", "surname"), loans.where(is_open())
-    # An outer join could not split a borrower with very many loans, so the two cases go apart.
-    borrowing = loans.join(users, "user_id").select(*users.columns, "loan_id", "due_date")
-    clear = users.join(loans.select("user_id").distinct(), "user_id", "anti")
-    return borrowing.unionByName(clear, allowMissingColumns=True)
-
-
 def branch_memberships(spark: SparkSession, source: Source) -> DataFrame:
     """Each branch with each borrower that it has ever served, as a mailing list."""
     return read_table(spark, source, "loans").select("library_id", "user_id").dropna().distinct()
-
-
-def heavy_borrowers(spark: SparkSession, source: Source, min_loans: int = 3) -> DataFrame:
-    """The cards with at least `min_loans` open loans."""
-    return (
-        read_table(spark, source, "loans")
-        .where(is_open() & F.col("user_id").isNotNull())
-        .groupBy("user_id")
-        .agg(F.count("*").alias("n_open_loans"))
-        .where(F.col("n_open_loans") >= min_loans)
-    )
-
-
-def author_salary_labels(spark: SparkSession, source: Source) -> DataFrame:
-    """For authors with a known country, its average salary as printed and in whole euros."""
-    authors, countries = read_tables(spark, source, "authors", "countries")
-    salary = F.col("average_salary")
-    return authors.join(countries, "country_id").select(
-        "author_id",
-        euro_text(salary, if_zero=ZERO_FEE).alias("printed"),
-        salary.cast("decimal(18,0)").alias("whole_euros"),
-    )
-
-
-def author_density(spark: SparkSession, source: Source) -> DataFrame:
-    """For each country with authors: how many per million people, and their combined salaries."""
-    authors, countries = read_tables(spark, source, "authors", "countries")
-    n_authors = F.col("count")
-    return countries.join(authors.groupBy("country_id").count(), "country_id").select(
-        "country_id",
-        F.try_divide(n_authors * 1_000_000, "population").alias("authors_per_million"),
-        (n_authors * F.col("average_salary")).cast("decimal(32,2)").alias("salary_total"),
-    )

@@ -1,4 +1,4 @@
-"""Dry runs: what a table would look like after a change, without publishing anything."""
+"""Dry runs: what a table would look like once loaded or changed, without publishing anything."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +11,15 @@ from lendlake.schema import STORED_TABLES, Table
 from lendlake.sources.desk import EXTEND, of_kind, once_each
 from lendlake.sources.import_lines import INSERT, select_lines
 from lendlake.sources.scratch import materialize
-from lendlake.sources.tables import Source, Tables, open_tables, read_tables
+from lendlake.sources.snapshot import Snapshot
+from lendlake.sources.tables import Source, Tables, open_tables, read_tables, require_columns
+
+
+def typed_scan(spark: SparkSession, source: str, table: str = "loans") -> DataFrame:
+    """One table with its declared columns and types, after checking that the files have them."""
+    snapshot = Snapshot(spark, source)
+    require_columns(snapshot, table)
+    return snapshot[table]
 
 
 def table_after_inserts(spark: SparkSession, source: Source, table: str = "copies") -> DataFrame:

@@ -120,7 +120,10 @@ class Snapshot(Mapping[str, DataFrame]):
         return self._scan(self._tables[name].schema, parts)
 
     def append(self, name: str, rows: DataFrame, by: Column | None = None) -> DataFrame:
-        """Add rows to a table, creating it if need be, and return them as written."""
+        """Add rows to a table, creating it if need be, and return them as written.
+
+        Columns are matched by name, and those left out are null.
+        """
         return self.replace(name, rows, by=by, partitions=())
 
     def replace(

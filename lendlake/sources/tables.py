@@ -40,10 +40,3 @@ def require_columns(snapshot: Snapshot, name: str) -> None:
         missing = [column for column in ALL_TABLES[name].columns if column not in found]
         if missing:
             raise SchemaError(f"{part.path} lacks the columns {', '.join(missing)}")
-
-
-def typed_scan(spark: SparkSession, source: str, table: str = "loans") -> DataFrame:
-    """One table with its declared columns and types, after checking that the files have them."""
-    snapshot = Snapshot(spark, source)
-    require_columns(snapshot, table)
-    return snapshot[table]

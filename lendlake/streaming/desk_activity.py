@@ -9,6 +9,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lendlake.operators.changes import unseen
 from lendlake.operators.joins import fan_out_join, skew_join, union_all
 from lendlake.operators.lending import lent_books
 from lendlake.sources.desk import CHECKOUT, EXTEND, RETURN, of_kind, once_each
@@ -80,10 +81,10 @@ def stream_extend_then_return(
 
     def update(snapshot: Snapshot, requests: DataFrame) -> None:
         loans = read_table(spark, source, "loans").select("loan_id")
-        _add_pairs(snapshot, requests.join(loans, "loan_id"))
+        _add_pairs(snapshot, once_each(requests).join(loans, "loan_id"))
 
     requests = of_kind(read_feed(spark, source, "desk_requests", pace), EXTEND, RETURN)
-    requests = once_each(requests.select("loan_id", "seq", "kind", "requested_at"))
+    requests = requests.select("loan_id", "seq", "kind", "requested_at")
     snapshot = Snapshot.for_output(spark, target)
     run_stream(PAIRS, requests, snapshot, update, pace)
     return snapshot[PAIRS]
@@ -187,11 +188,11 @@ def _shifted(weeks: set[str], by: int) -> set[str]:
 
 
 def _add_pairs(snapshot: Snapshot, requests: DataFrame) -> None:
+    """Store the requests, which also shows up repeats, and pair them with those near in time."""
+    old = None
     if WAITING in snapshot:
         old = snapshot.read(WAITING, _weeks_near(requests, "requested_at", RETURN_WITHIN))
-    else:
-        old = None
-    new = snapshot.append(WAITING, requests, by=_week("requested_at"))
+    new = snapshot.append(WAITING, unseen(requests, old, "seq"), by=_week("requested_at"))
     sides = [(new, new)] if old is None else [(new, new.unionByName(old)), (old, new)]
     snapshot.append(PAIRS, union_all(_pairs(*side) for side in sides))
 

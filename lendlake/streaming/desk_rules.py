@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from lendlake.functions.loans import is_open
 from lendlake.jobs.desk import CHECKOUTS, EXTENSIONS, LINKS, RETURNS, DeskRule
+from lendlake.jobs.loan_tables import LIVE_LINKS, keep_live_links, open_loans
 from lendlake.operators.statuses import ACCEPTED, accepted
-from lendlake.sources.loan_table import LIVE_LINKS, keep_live_links, open_loans
 from lendlake.sources.snapshot import Snapshot
 from lendlake.streaming.runner import ApplyBatch, Pace, read_feed, run_stream
 

@@ -92,6 +92,12 @@ def test_a_source_table_may_be_partitioned_by_a_column(spark, tmp_path, target):
     assert bag(snapshot["copies"]) == [(1, 2, 3), (4, 5, 6)]
 
 
+def test_columns_left_out_of_an_append_are_null(spark, empty, target):
+    snapshot = Snapshot.continuing(spark, empty, target)
+    snapshot.append("copies", frame(spark, "library_id int, copy_id int", [(3, 1)]))
+    assert bag(snapshot["copies"]) == [(1, None, 3)]
+
+
 def test_a_missing_table_is_named(spark, target):
     with pytest.raises(KeyError, match="no table 'loans'"):
         Snapshot(spark, target)["loans"]

@@ -7,8 +7,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from lendlake.catalog import sql_twin
+from lendlake.jobs.loan_tables import LIVE_LINKS
 from lendlake.jobs.updates import merge_loan_changes
-from lendlake.sources.loan_table import LIVE_LINKS
 from lendlake.sources.snapshot import Snapshot
 from lendlake.streaming import desk_activity, desk_rules, import_quality
 from lendlake.streaming.runner import Pace
