@@ -98,7 +98,8 @@ def test_author_influence_solves_its_equations(spark, medium):
     assert_same_rows(bag(author_influence(spark, medium)), expected, tolerance=1e-7)
 
 
-def test_crowds_give_the_same_measures_as_listed_ties(spark):
+def test_crowds_and_hubs_give_the_same_measures_as_listed_ties(spark, monkeypatch):
+    monkeypatch.setattr("lendlake.operators.network._HUB_WEIGHT", 3)
     members = random_members(40, 25)
     network = Network(frame(spark, "node bigint, group bigint", members), crowded=5)
     measures = network.neighbour_counts().join(network.page_rank(0.3, tolerance=1e-5), "node")
