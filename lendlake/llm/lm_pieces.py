@@ -1,0 +1,101 @@
+"""Text as the language model sees it: pieces that each hold some bytes and all of their history.
+
+A text is its lower-cased words and then `END`, each followed by a space. The history of a byte is
+the word so far, and for the first two bytes of a word also the last three of the word before. So a
+text falls into two kinds of piece, whose costs add up:
+
+- a *joint*, such as `the ca`, in which the last two bytes are predicted;
+- a *word*, such as `cat`, in which the rest and the closing space are.
+
+Pieces repeat a great deal, so a corpus is counted and scored by its distinct pieces.
+"""
+
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from lendlake.llm.arrays import expand_ranges, offsets_of, scramble
+
+END = b"\n"
+# The predictors look at this many bytes of history, and a last one at all of it.
+ORDERS = (1, 2, 3, 4, 6)
+
+_TAIL, _HEAD = 3, 2
+_JOINT = _TAIL + 1 + _HEAD
+
+
+class Tokens(NamedTuple):
+    """The word and the joint of every token; text i has the tokens [offsets[i], offsets[i + 1])."""
+
+    words: pa.DictionaryArray
+    joints: pa.DictionaryArray
+    offsets: np.ndarray
+
+
+class Events(NamedTuple):
+    """Bytes to predict, each with its piece, its context hashes and its `phase` in the word."""
+
+    piece: np.ndarray
+    byte: np.ndarray
+    contexts: np.ndarray
+    phase: np.ndarray
+
+    def part(self, start: int, size: int) -> "Events":
+        return Events(*(column[start : start + size] for column in self))
+
+
+def tokenize(texts: pa.Array) -> Tokens:
+    """Split non-null texts into pieces. Every text has at least the token `END`."""
+    # The trailing space leaves one empty word at the end of each text, which stands for END.
+    trimmed = pc.ascii_trim_whitespace(pc.ascii_lower(texts.cast(pa.string())))
+    spaced = pc.ascii_ltrim_whitespace(pc.binary_join_element_wise(trimmed, "", " "))
+    lists = pc.ascii_split_whitespace(spaced)
+    words = lists.flatten().cast(pa.binary()).dictionary_encode()
+    spellings = pc.if_else(pc.equal(words.dictionary, b""), END, words.dictionary)
+    offsets = offsets_of(lists.value_lengths().to_numpy())
+
+    data, edges = _framed(spellings, before=_TAIL, after=1)
+    tails, heads = np.zeros((2, len(spellings), 8), np.uint8)
+    tails[:, : _TAIL + 1] = data[edges[1:, None] + np.arange(-_TAIL - 1, 0)]
+    heads[:, _TAIL + 1 : _JOINT] = data[edges[:-1, None] + _TAIL + np.arange(_HEAD)]
+    # Rolling puts an END before the first word of every text, whichever text comes before it.
+    ids = words.indices.to_numpy()
+    packed = tails.view(np.uint64).take(np.roll(ids, 1)) | heads.view(np.uint64).take(ids)
+    joints = pa.array(packed).dictionary_encode()
+    unpacked = pc.binary_slice(joints.dictionary.view(pa.binary(8)).cast(pa.binary()), 0, _JOINT)
+    return Tokens(
+        pa.DictionaryArray.from_arrays(words.indices, spellings),
+        pa.DictionaryArray.from_arrays(joints.indices, unpacked),
+        offsets,
+    )
+
+
+def events_of(pieces: pa.Array) -> Events:
+    """The predicted bytes of some pieces. Only joints hold a space."""
+    data, edges = _framed(pieces, before=1, after=1)
+    joint = pc.match_substring(pieces, " ").to_numpy(zero_copy_only=False)
+    first = edges[:-1] + 1 + np.where(joint, _JOINT - _HEAD, _HEAD)
+    piece, at = expand_ranges(first, edges[1:] - joint - first)
+    start = edges[piece]
+
+    contexts = np.empty((len(at), len(ORDERS) + 1), np.uint64)
+    recent = np.zeros(len(at), np.uint64)
+    for back in range(1, max(ORDERS) + 1):
+        recent = recent << 8 | data.take(at - back, mode="clip") * (at - back >= start)
+        if back in ORDERS:
+            contexts[:, ORDERS.index(back)] = scramble(recent << 8 | back)
+    _, place = expand_ranges(np.ones(len(pieces), np.int64), np.diff(edges))
+    running = np.cumsum(scramble(place.astype(np.uint64) << 8 | data))
+    contexts[:, -1] = scramble(running[at - 1] - running[start])
+
+    phase = np.where(joint[piece], at - first[piece], _HEAD)
+    return Events(piece, data[at], contexts, phase)
+
+
+def _framed(pieces: pa.Array, before: int, after: int) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of the pieces with spaces around each, and the edges of those frames."""
+    frames = pc.binary_join_element_wise(b" " * before, pieces.cast(pa.binary()), b" " * after, b"")
+    edges = offsets_of(pc.binary_length(frames).to_numpy())
+    return np.frombuffer(frames.buffers()[2], np.uint8)[: edges[-1]], edges
