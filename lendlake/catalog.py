@@ -29,6 +29,8 @@ def sql_twin(query: Query) -> str | None:
     A line `-- include: name` in such a file stands for the shared fragment `sql/name.sql`.
     """
     package = query.__module__.rpartition(".")[0]
+    if not package:
+        return None
     file = resources.files(package) / "sql" / f"{query.__name__}.sql"
     if not file.is_file():
         return None
