@@ -87,22 +87,29 @@ def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     if marked:
         blocks = [block for block in blocks if block.zone == best]
     labels = [rules.label(block) for block in blocks]
-    if Label.GOOD not in labels:
-        # With no block to inherit from, a brief page would lose its only paragraphs.
-        labels = [Label.GOOD if label is Label.NEAR_GOOD else label for label in labels]
-    kept = _inherit(blocks, labels, edges_good=marked)
-    return "\n".join(block.text for block in compress(blocks, kept))
+    good = [label is Label.GOOD for label in _inherit(blocks, labels, edges_good=marked)]
+    return "\n".join(block.text for block in compress(blocks, good))
 
 
-def _inherit(blocks: Sequence[Block], labels: Sequence[Label], edges_good: bool) -> list[bool]:
-    """Whether each block is good, once the undecided ones have consulted their neighbours."""
+def _inherit(blocks: Sequence[Block], labels: Sequence[Label], edges_good: bool) -> list[Label]:
+    """Decide the near-good blocks by their neighbours, and then the short ones by theirs."""
+    labels = list(labels)
+    # With no good block to inherit from, a brief page would lose its only paragraphs.
+    brief = not edges_good and Label.GOOD not in labels
+    for at, (above, below) in enumerate(_good_neighbours(labels, edges_good)):
+        if labels[at] is Label.NEAR_GOOD:
+            labels[at] = Label.GOOD if above or below or brief else Label.BAD
+    for at, (above, below) in enumerate(_good_neighbours(labels, edges_good)):
+        if labels[at] is Label.SHORT:
+            labels[at] = Label.GOOD if below and (above or blocks[at].heading) else Label.BAD
+    return labels
+
+
+def _good_neighbours(labels: Sequence[Label], edges_good: bool) -> list[tuple[bool, bool]]:
+    """For each block, whether the nearest decided block above it is good, and that below it."""
 
     def latest(good: bool, label: Label) -> bool:
         return label is Label.GOOD or (good and label is not Label.BAD)
 
-    from_above = list(accumulate(labels, latest, initial=edges_good))[1:]
-    from_below = list(accumulate(reversed(labels), latest, initial=edges_good))[:0:-1]
-    return [
-        below and (above or block.heading) if label is Label.SHORT else above or below
-        for block, label, above, below in zip(blocks, labels, from_above, from_below)
-    ]
+    from_below = list(accumulate(reversed(labels), latest, initial=edges_good))
+    return list(zip(accumulate(labels, latest, initial=edges_good), reversed(from_below[:-1])))
