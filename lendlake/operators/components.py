@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lendlake.operators.batches import Batches, tuples
 from lendlake.operators.joins import skew_join
-from lendlake.sources.scratch import materialize
+from lendlake.sources.scratch import materialize, release
 
 MAX_EDGES_PER_TASK = 500_000
 
@@ -26,22 +26,26 @@ def connected_groups(edges: DataFrame, edges_per_task: int = MAX_EDGES_PER_TASK)
     long chain by a constant factor, and a hub is only a key to aggregate on. Once at most
     `edges_per_task` edges are left between the merged nodes, one task joins up the rest.
     """
-    levels = []
+    levels, contracted = [], []
     for level in count():
         levels.append(materialize(_leaders(edges, seed=level)))
         edges = materialize(_contract(edges, levels[-1]))
+        release(*contracted)
+        contracted = [edges]
         remaining = edges.count()
         _log.info("%d edges left after contraction %d", remaining, level + 1)
         if remaining <= edges_per_task:
             break
     if remaining:
-        levels.append(_union_find(edges))
+        levels.append(materialize(_union_find(edges)))
+    release(edges)
 
     roots = levels.pop()
     for leaders in reversed(levels):
-        above = roots.select(F.col("node").alias("leader"), F.col("leader").alias("root"))
-        resolved = leaders.join(above, "leader", "left")
+        above = roots
+        resolved = leaders.join(above.toDF("leader", "root"), "leader", "left")
         roots = materialize(resolved.select("node", F.coalesce("root", "leader").alias("leader")))
+        release(above, leaders)
 
     groups = roots.groupBy("leader").agg(
         F.min("node").alias("group_id"), F.count("*").alias("group_size")

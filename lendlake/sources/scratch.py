@@ -1,10 +1,10 @@
 """Intermediate tables in the cluster's shared folder, where they outlive any executor."""
 
-import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,42 +13,50 @@ from lendlake.sources import files
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+_table_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that the session names for checkpoints.
-
-    Only a single-machine session may leave it unset; it then gets a temporary folder.
-    """
+    """The folder that the session names for checkpoints, or else one in its warehouse."""
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    if warehouse.startswith("file:") and not context.master.startswith("local"):
         raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="lendlake-"))
-    return context.getCheckpointDir()
+    return f"{warehouse.rstrip('/')}/lendlake-scratch"
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder."""
-    return f"{_scope_folder.get() or shared_folder(spark)}/{label}-{uuid4().hex}"
+    """An empty folder that lasts until the enclosing `scratch_scope` or the application ends."""
+    scope = _scope_folder.get()
+    folder = f"{scope or shared_folder(spark)}/{label}-{uuid4().hex}"
+    if not scope:
+        system, location = files.locate(spark, folder)
+        system.mkdirs(location)
+        system.deleteOnExit(location)
+    return folder
 
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Compute `rows` once and read them back from the shared folder, in `spark` if given.
+    """Compute `rows` once and read them back from a `new_folder`, in `spark` if given.
 
     This cuts the lineage, and tells Spark the true size of the result, so that it broadcasts a
-    small one and shuffles a large one. The files last until the enclosing `scratch_scope` ends,
-    or else until the application does.
+    small one and shuffles a large one.
     """
     spark = spark or rows.sparkSession
     folder = new_folder(spark, "step")
-    files.write_parquet(rows, folder)
-    if _scope_folder.get() is None:
-        system, location = files.locate(spark, folder)
-        system.deleteOnExit(location)
-    return spark.read.schema(rows.schema).parquet(folder)
+    files.write_parquet(rows, f"{folder}/rows")
+    table = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+    _table_folders[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove the files of tables that `materialize` returned and that nothing will read again."""
+    for table in tables:
+        _remove(table.sparkSession, _table_folders.pop(table))
 
 
 @contextmanager
@@ -60,5 +68,10 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _scope_folder.reset(token)
-        system, location = files.locate(spark, folder)
-        system.delete(location, True)
+        _remove(spark, folder)
+
+
+def _remove(spark: SparkSession, own_folder: str) -> None:
+    system, location = files.locate(spark, own_folder)
+    system.delete(location, True)
+    system.cancelDeleteOnExit(location)

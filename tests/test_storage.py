@@ -7,7 +7,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from lendlake.sources.scratch import materialize, scratch_scope, shared_folder
+from lendlake.sources.scratch import materialize, release, scratch_scope, shared_folder
 from lendlake.sources.snapshot import Snapshot
 from tests.support import bag, frame
 
@@ -113,7 +113,26 @@ def test_a_scope_removes_its_own_tables_only(spark):
     assert ids(outside) == [0, 1]
 
 
+def test_only_a_table_that_was_materialized_can_be_released(spark, small):
+    table = materialize(spark.range(0, 2, 1, 1))
+    (file,) = table.inputFiles()
+    release(table)
+    assert not Path(file.removeprefix("file://")).exists()
+    with pytest.raises(KeyError):
+        release(Snapshot(spark, small)["loans"])
+
+
+def session_without_checkpoints(master, warehouse):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    return SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": warehouse})
+
+
+@pytest.mark.parametrize(("master", "warehouse"), [("local", "file:/a"), ("yarn", "hdfs://b/c")])
+def test_the_warehouse_stands_in_for_a_checkpoint_folder(master, warehouse):
+    folder = shared_folder(session_without_checkpoints(master, warehouse))
+    assert folder == f"{warehouse}/lendlake-scratch"
+
+
 def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+        shared_folder(session_without_checkpoints("yarn", "file:/a"))
