@@ -2,10 +2,10 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendlake.operators.state_machine import State, StateMachine
+from lendlake.operators.state_machine import StateMachine
 from lendlake.operators.statuses import ACCEPTED, accepted
 from lendlake.policy import EXTENSION_HORIZON_DAYS
 
@@ -31,7 +31,7 @@ def decide_extensions(requests: DataFrame, horizon_days: int = EXTENSION_HORIZON
         F.unix_date("due_date").alias("due"),
         (F.unix_date(F.col("requested_at").cast("date")) + horizon_days).alias("latest"),
     )
-    due_dates = StateMachine("loan_id", "seq", ["due"], ["days", "latest"], _extend)
+    due_dates = StateMachine("loan_id", "seq", ["due"], _extend, additive=True)
     judged = due_dates.run(requests.where("loan_open"))
     status = (
         F.when(~F.col("loan_known"), "unknown_loan")
@@ -50,10 +50,6 @@ def new_due_dates(decisions: DataFrame) -> DataFrame:
     return accepted(decisions).groupBy("loan_id").agg(latest)
 
 
-def _extend(state: State, days: int | None, latest: int) -> tuple[bool, State]:
-    (due,) = state
-    if due is None or days is None:
-        return True, (None,)
-    if _FIRST_DAY <= due + days <= latest:
-        return True, (due + days,)
-    return False, state
+def _extend(state: list[Column], request: Column) -> tuple[Column, list[Column]]:
+    proposed = state[0] + request["days"]
+    return proposed.isNull() | proposed.between(_FIRST_DAY, request["latest"]), [proposed]

@@ -1,4 +1,4 @@
-"""Ranks and running totals, without bringing a whole table or key into one task.
+"""Ranks, running totals and successors, without bringing a whole table or key into one task.
 
 Rows are range-partitioned into blocks, so a hot key spans as many blocks as it needs. Each block
 is summed on its own, and only one summary row per block is collected to link them up.
@@ -12,20 +12,20 @@ from pyspark.sql import functions as F
 from lendlake.functions.numbers import look_up
 from lendlake.sources.scratch import materialize
 
-BLOCK = "_block"
+_BLOCK = "_block"
 
 
-def in_blocks(rows: DataFrame, *order: Column | str) -> DataFrame:
-    """Cut rows into partitions of consecutive ranges, numbered by the column `BLOCK`.
+def _in_blocks(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """Cut rows into partitions of consecutive ranges, numbered by the column `_BLOCK`.
 
     The cuts come from a sample, so materialize the result before using it twice.
     """
-    return rows.repartitionByRange(*order).withColumn(BLOCK, F.spark_partition_id())
+    return rows.repartitionByRange(*order).withColumn(_BLOCK, F.spark_partition_id())
 
 
-def by_block(values: Mapping[int, int]) -> Column:
+def _by_block(values: Mapping[int, int]) -> Column:
     """The value given for the row's block, or null."""
-    return look_up(map(values.get, range(max(values, default=0) + 1)), F.col(BLOCK))
+    return look_up(map(values.get, range(max(values, default=0) + 1)), F.col(_BLOCK))
 
 
 def with_running_totals(
@@ -37,28 +37,28 @@ def with_running_totals(
     `order` must have no ties.
     """
     keys = [key] if key else []
-    blocks = materialize(in_blocks(rows, *keys, *order))
+    blocks = materialize(_in_blocks(rows, *keys, *order))
     run = F.col(key) if key else F.lit(0)
     edges = sorted(
-        blocks.groupBy(BLOCK, run.alias("run"))
+        blocks.groupBy(_BLOCK, run.alias("run"))
         .agg(F.struct([F.sum(value).alias(name) for name, value in totals.items()]).alias("sums"))
-        .groupBy(BLOCK)
+        .groupBy(_BLOCK)
         .agg(F.min("run"), F.max("run"), F.max_by("sums", "run"))
         .collect()
     )
-    in_first_run = run == by_block({block: first for block, first, _, _ in edges})
+    in_first_run = run == _by_block({block: first for block, first, _, _ in edges})
 
     def carried_in(name: str) -> Column:
         offsets, open_run, total = {}, None, 0
         for block, first, last, last_sums in edges:
             offsets[block] = total if first == open_run else 0
             open_run, total = last, last_sums[name] + (offsets[block] if first == last else 0)
-        return F.when(in_first_run, by_block(offsets)).otherwise(0)
+        return F.when(in_first_run, _by_block(offsets)).otherwise(0)
 
-    in_block = Window.partitionBy(BLOCK, *keys).orderBy(*order)
+    in_block = Window.partitionBy(_BLOCK, *keys).orderBy(*order)
     so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     running = {name: carried_in(name) + F.sum(value).over(so_far) for name, value in totals.items()}
-    return blocks.withColumns(running).drop(BLOCK)
+    return blocks.withColumns(running).drop(_BLOCK)
 
 
 def with_row_number(
@@ -66,3 +66,28 @@ def with_row_number(
 ) -> DataFrame:
     """Number the rows from 1 in `order`, over the whole table or per `key`."""
     return with_running_totals(rows, order, {name: F.lit(1)}, key)
+
+
+def with_next(
+    rows: DataFrame, name: str, value: Column, order: list[Column | str], key: str
+) -> DataFrame:
+    """Add the `value` of the next row with the same `key`, or null on the key's last row.
+
+    `order` is ascending, with nulls first. The last row of a block looks to the next block's first.
+    """
+    blocks = materialize(_in_blocks(rows, key, *order))
+    filled = sorted(block for (block,) in blocks.select(_BLOCK).distinct().collect())
+    entry = F.struct(F.col(key).alias("key"), value.alias("value"))
+    openers = blocks.groupBy(_by_block(dict(zip(filled[1:], filled))).alias(_BLOCK)).agg(
+        F.min_by(entry, F.struct(key, *order)).alias("_entry")
+    )
+    # Each block's first entry is added to the end of the block before it, and then dropped again.
+    own = blocks.withColumns({"_entry": entry, "_own": F.lit(True)})
+    in_block = Window.partitionBy(_BLOCK).orderBy(F.desc_nulls_last("_own"), key, *order)
+    return (
+        own.unionByName(openers, allowMissingColumns=True)
+        .withColumn("_next", F.lead("_entry").over(in_block))
+        .where("_own")
+        .withColumn(name, F.when(F.col("_next.key") == F.col(key), F.col("_next.value")))
+        .drop(_BLOCK, "_entry", "_own", "_next")
+    )

@@ -24,7 +24,7 @@ from lendlake.operators.joins import skew_join
 from lendlake.operators.lending import open_links, with_loan
 from lendlake.operators.links import link_status, with_link_fault
 from lendlake.operators.returns import decide_returns
-from lendlake.operators.state_machine import State, StateMachine
+from lendlake.operators.state_machine import StateMachine
 from lendlake.operators.statuses import accepted
 from lendlake.policy import OPEN_LINK_LIMIT
 from lendlake.session import map_concurrently, run_concurrently
@@ -148,11 +148,13 @@ def _contest_places(linking: DataFrame, others: DataFrame, places: DataFrame) ->
         .join(places, "copy_id", "left")
         .withColumns({place: F.coalesce(place, F.lit(_ALWAYS)) for place in state})
     )
-    return StateMachine("copy_id", "seq", state, ["seq", "needs", "until"], _take_place).run(events)
+    return StateMachine("copy_id", "seq", state, _take_place).run(materialize(events))
 
 
-def _take_place(freed_at: State, seq: int, needs: int, until: int) -> tuple[bool, State]:
-    """Pass if `needs` places are free, and then hold one of them up to `until`."""
-    if needs and freed_at[needs - 1] > seq:
-        return False, freed_at
-    return True, tuple(sorted((*freed_at[1:], until))) if until > seq else freed_at
+def _take_place(freed_at: list[Column], event: Column) -> tuple[Column, list[Column]]:
+    """Pass if as many places as the event `needs` are free, and hold one of them up to `until`."""
+    seq, needs, until = event["seq"], event["needs"], event["until"]
+    places = F.array(freed_at)
+    passed = (needs == 0) | (F.get(places, needs - 1) <= seq)
+    held = F.when(until > seq, F.sort_array(F.array(*freed_at[1:], until))).otherwise(places)
+    return passed, [held[n] for n in range(len(freed_at))]

@@ -1,117 +1,164 @@
 """Passing each key's rows through a state machine in order, however many rows a key has.
 
-Rows are range-partitioned into blocks, so a hot key spans as many tasks as it needs. Every block
-first assumes that its keys start in their initial state. That is wrong only for a key that
-continues from the block before, so those rows are run again from the state in which that block
-ended, until no block's start changes. A key's first block is right from the outset, which makes the
-outcome exact. It usually takes one or two more passes, since a long run of rows tends to end in the
-same state wherever it began. Only one summary row per block is ever collected.
+Rows are gathered into sorted blocks of bounded size, and each block is folded by built-in
+expressions. An ordinary key is one block. A hot key is many, and each must start in the state in
+which the one before it ends. So its blocks are first run side by side from guessed starts, a few
+times at most, which usually settles them all. After that a block is run only once its start is
+certain. The outcome is exact, and the work is linear in the rows however bad the guesses are.
 """
 
-from collections.abc import Callable, Mapping
+import logging
+from collections import defaultdict
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
-from itertools import pairwise
+from math import dist
+from operator import add, sub
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendlake.operators.batches import Batches, tuples
-from lendlake.operators.ordering import BLOCK, by_block, in_blocks
+from lendlake.operators.joins import skew_join
+from lendlake.operators.ordering import with_row_number
 from lendlake.sources.scratch import materialize
 
+ROWS_PER_BLOCK = 100_000
+MAX_GUESSES = 4
+
+# Keeping each outcome copies the array so far, so blocks are scanned in short stretches.
+_ROWS_PER_STRETCH = 64
+
 State = tuple[int | None, ...]
-Step = Callable[..., tuple[bool, State]]
-Starts = dict[int, State]
-Edges = Mapping[int, Row]
+BlockId = tuple[int, int]
+# The state in which a block ended for each start that it was run from.
+Runs = dict[State, State]
+
+_log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class StateMachine:
     """A rule that judges each row by the rows of the same `key` that come earlier in `order`.
 
-    `step(state, *inputs)` returns whether a row passes, and the next state. Only a passing row may
-    change the state. All the columns named here are integers, and `key` is never null.
+    `step(state, row)` gets the `state` columns and the row as a struct. It returns whether the row
+    passes, and the next state in case it does. The columns named here are integers, and `key` is
+    never null. `additive` says that passing rows add to the state, which makes for better guesses.
     """
 
     key: str
     order: str
     state: list[str]
-    inputs: list[str]
-    step: Step
+    step: Callable[[list[Column], Column], tuple[Column, list[Column]]]
+    additive: bool = False
 
-    def run(self, rows: DataFrame) -> DataFrame:
-        """Add `passed` to each row.
+    def run(self, rows: DataFrame, rows_per_block: int | None = None) -> DataFrame:
+        """Add `passed` to each row. `rows` is read more than once, so it should be cheap to read.
 
         The `state` columns go in as the key's initial state and come out as that after the row.
         """
-        blocks = in_blocks(rows, self.key, self.order).withColumn("passed", F.lit(False))
-        judged = materialize(self._judge(blocks, {}))
-        edges = self._edges(judged)
-        if starts := self._true_starts(judged, edges):
-            settled = judged.where(~self._continues(edges, starts))
-            judged = settled.unionByName(self._judge_again(judged, edges, starts))
-        return judged.drop(BLOCK)
-
-    def _true_starts(self, judged: DataFrame, edges: Edges) -> Starts:
-        """The starting state of each block whose first key continues from the block before."""
-        neighbours = pairwise(sorted(edges))
-        seams = [(a, b) for a, b in neighbours if edges[a].last_key == edges[b].first_key]
-        # Only a block that lies wholly inside one key hands a changed start on to the next.
-        inner = {block for block, _ in seams if edges[block].first_key == edges[block].last_key}
-        starts: Starts = {}
+        size = rows_per_block or ROWS_PER_BLOCK
+        hot = rows.groupBy(self.key).count().where(F.col("count") > size).select(self.key)
+        if hot.isEmpty():
+            return self._judged(self._blocks(rows, rows.columns, F.lit(0)), rows.columns)
+        hot = materialize(hot)
+        ordinary = self._blocks(skew_join(rows, hot, self.key, "anti"), rows.columns, F.lit(0))
+        crowd = with_row_number(skew_join(rows, hot, self.key), "_n", [self.order], self.key)
+        chained = materialize(self._blocks(crowd, rows.columns, F.expr(f"(_n - 1) div {size}")))
+        started = _with_starts(chained, self._true_starts(chained))
+        return self._judged(ordinary.unionByName(started), rows.columns)
+
+    def _blocks(self, rows: DataFrame, columns: list[str], number: Column) -> DataFrame:
+        """Each `key` and `block` with its sorted `rows`, and the key's initial state as `start`."""
+        row = F.struct(self.order, *(name for name in columns if name != self.order))
+        initial = F.array([F.col("rows")[0][name].cast("long") for name in self.state])
+        return (
+            rows.select(F.col(self.key).alias("key"), number.alias("block"), row.alias("row"))
+            .repartition("key", "block")
+            .groupBy("key", "block")
+            .agg(F.sort_array(F.collect_list("row")).alias("rows"))
+            .withColumn("start", initial)
+        )
+
+    def _outcome(self, state: Column, row: Column) -> tuple[Column, Column]:
+        passed, changed = self.step([state[n] for n in range(len(self.state))], row)
+        return passed, F.when(passed, F.array(changed).cast("array<long>")).otherwise(state)
+
+    def _after_row(self, state: Column, row: Column) -> Column:
+        return self._outcome(state, row)[1]
+
+    def _after_rows(self, state: Column, rows: Column) -> Column:
+        return F.aggregate(rows, state, self._after_row)
+
+    def _judged(self, blocks: DataFrame, columns: list[str]) -> DataFrame:
+        firsts = F.sequence(F.lit(1), F.size("rows"), F.lit(_ROWS_PER_STRETCH))
+        stretches = F.transform(firsts, lambda first: F.slice("rows", first, _ROWS_PER_STRETCH))
+        stretches = _unrolled(blocks.select("start", stretches.alias("items")), self._after_rows)
+        passed, state = self._outcome(F.col("start"), F.col("items"))
+        values = {name: F.col("items")[name] for name in columns}
+        values |= {name: state[n] for n, name in enumerate(self.state)} | {"passed": passed}
+        return _unrolled(stretches, self._after_row).select(
+            [value.alias(name) for name, value in values.items()]
+        )
+
+    def _true_starts(self, blocks: DataFrame) -> dict[BlockId, State]:
+        """The state in which each block really starts. Only states reach the driver."""
+        keys = blocks.groupBy("key").agg(F.count("*"), F.min_by("start", "block")).collect()
+        runs: dict[BlockId, Runs] = defaultdict(dict)
         while True:
-            stale: Starts = {}
-            for before, block in seams:
-                # A block that refused all its rows will probably do so again from its new start.
-                unmoved = before in stale and not edges[before].any_passed
-                start = stale[before] if unmoved else tuple(edges[before].end_state)
-                if block in inner and starts.get(block) != start:
-                    stale[block] = start
-                starts[block] = start
-            if not stale:
+            starts, pending = {}, {}
+            for key, n_blocks, initial in keys:
+                chain = [(key, block) for block in range(n_blocks)]
+                expected = self._expected_starts([runs[block] for block in chain], tuple(initial))
+                for block, (start, certain) in zip(chain, expected):
+                    starts[block] = start
+                    if start not in runs[block] and (certain or len(runs[block]) < MAX_GUESSES):
+                        pending[block] = start
+                pending.pop(chain[-1], None)
+            if not pending:
                 return starts
-            edges = {**edges, **self._edges(self._judge_again(judged, edges, stale))}
-
-    def _edges(self, judged: DataFrame) -> Edges:
-        summaries = judged.groupBy(BLOCK).agg(
-            F.min(self.key).alias("first_key"),
-            F.max(self.key).alias("last_key"),
-            F.max_by(F.struct(self.state), F.struct(self.key, self.order)).alias("end_state"),
-            F.bool_or("passed").alias("any_passed"),
-        )
-        return {row[BLOCK]: row for row in summaries.collect()}
-
-    def _continues(self, edges: Edges, starts: Starts) -> Column:
-        """Whether a row belongs to the first key of one of these blocks."""
-        first_keys = by_block({block: edges[block].first_key for block in starts})
-        in_range = F.col(BLOCK).between(min(starts), max(starts))
-        return in_range & F.col(self.key).eqNullSafe(first_keys)
-
-    def _judge_again(self, judged: DataFrame, edges: Edges, starts: Starts) -> DataFrame:
-        continued = judged.where(self._continues(edges, starts))
-        return self._judge(continued.repartition(len(starts), BLOCK), starts)
-
-    def _judge(self, blocks: DataFrame, starts: Starts) -> DataFrame:
-        ordered = blocks.sortWithinPartitions(BLOCK, self.key, self.order)
-        walk = partial(_walk, self.step, self.key, self.state, self.inputs, dict(starts))
-        return ordered.mapInArrow(walk, ordered.schema)
-
-
-def _walk(
-    step: Step, key: str, state: list[str], inputs: list[str], starts: Starts, batches: Batches
-) -> Batches:
-    """Judge a partition's sorted rows. A run is the rows of one key in one block."""
-    current_run = current = None
-    for batch in batches:
-        rows = zip(tuples(batch, [BLOCK, key]), tuples(batch, state), tuples(batch, inputs))
-        outcomes = []
-        for run, initial, values in rows:
-            if run != current_run:
-                current_run, current = run, starts.get(run[0], initial)
-            passed, current = step(current, *values)
-            outcomes.append((passed, *current))
-        columns = dict(zip(batch.schema.names, batch.columns))
-        columns.update(zip(["passed", *state], zip(*outcomes)))
-        yield pa.RecordBatch.from_pydict(columns, schema=batch.schema)
+            _log.info("running %d blocks of hot keys", len(pending))
+            end = self._after_rows(F.col("start"), F.col("rows"))
+            ends = _with_starts(blocks, pending).select("key", "block", end)
+            for key, block, state in ends.collect():
+                runs[key, block][pending[key, block]] = tuple(state)
+
+    def _expected_starts(self, chain: list[Runs], state: State) -> Iterator[tuple[State, bool]]:
+        """Each block's start as far as it can be told, and whether that is certain."""
+        certain = True
+        for runs in chain:
+            yield state, certain
+            certain = certain and state in runs
+            state = runs[state] if state in runs else self._likely_end(runs, state)
+
+    def _likely_end(self, runs: Runs, start: State) -> State:
+        """A block tends to forget its start, to leave it alone, or to move it by a fixed amount."""
+        runs = {tried: end for tried, end in runs.items() if None not in tried}
+        if not runs or None in start:
+            return start
+        nearest = min(runs, key=lambda tried: dist(tried, start))
+        if self.additive and not any(None in end for end in runs.values()):
+            moves = {tuple(map(sub, end, tried)) for tried, end in runs.items()}
+            if len(moves) == 1:
+                return tuple(map(add, start, moves.pop()))
+        return start if runs[nearest] == nearest else runs[nearest]
+
+
+def _unrolled(lists: DataFrame, advance: Callable[[Column, Column], Column]) -> DataFrame:
+    """A row for each element of `items`, under that name, with the state at its `start`."""
+
+    def append_next(states: Column, item: Column) -> Column:
+        return F.array_append(states, advance(F.element_at(states, -1), item))
+
+    all_but_last = F.slice("items", 1, F.size("items") - 1)
+    starts = F.aggregate(all_but_last, F.array("start").cast("array<array<long>>"), append_next)
+    pairs = F.explode(F.arrays_zip(starts.alias("start"), "items"))
+    return lists.select(pairs.alias("pair")).select("pair.*")
+
+
+def _with_starts(blocks: DataFrame, starts: dict[BlockId, State]) -> DataFrame:
+    """Only the given blocks, with the given `start`."""
+    keys, numbers = zip(*starts)
+    states = pa.array(starts.values(), pa.list_(pa.int64()))
+    table = pa.table({"key": keys, "block": numbers, "start": states})
+    wanted = blocks.where(F.col("block").between(min(numbers), max(numbers))).drop("start")
+    return wanted.join(blocks.sparkSession.createDataFrame(table), ["key", "block"])

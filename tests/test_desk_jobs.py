@@ -82,7 +82,27 @@ def test_jobs_can_be_chained_and_leave_returned_loans_in_place(
     assert history and history <= set(Snapshot(spark, second).parts("loans"))
 
 
-def test_replay_with_keys_split_across_partitions(spark, awkward, awkward_rows, target):
+def test_a_hot_loan_is_extended_in_blocks_up_to_both_limits(spark, tmp_path, target, monkeypatch):
+    monkeypatch.setattr("lendlake.operators.state_machine.ROWS_PER_BLOCK", 100)
+    days = [*[-1] * 450, *[7, -2, 30] * 150, *[-3_000] * 450, None, *[5] * 250]
+    tables = {
+        "loans": [(1, None, None, date(2024, 1, 2), date(2024, 1, 22), None)],
+        "desk_requests": [
+            (seq, "extend", datetime(2024, 1, 15), None, None, None, 1, n)
+            for seq, n in enumerate(days)
+        ],
+    }
+    source = write_tables(tmp_path, tables)
+    by_hand = Desk(load_tables(source))
+    expected = by_hand.serve(tables["desk_requests"])
+    assert statuses_of(desk.extend_loans(spark, source, target)) == expected
+    assert_desk_state(Snapshot(spark, target), by_hand)
+
+
+def test_replay_with_keys_split_across_partitions(
+    spark, awkward, awkward_rows, target, monkeypatch
+):
+    monkeypatch.setattr("lendlake.operators.state_machine.ROWS_PER_BLOCK", 12)
     by_hand = Desk(awkward_rows)
     expected = by_hand.serve(awkward_rows["desk_requests"])
     assert len(set(expected.values())) == 12

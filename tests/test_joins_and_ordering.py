@@ -1,17 +1,18 @@
 """The tools that keep hot keys out of single tasks."""
 
+import logging
 import random
-from itertools import accumulate, groupby, product
+from itertools import accumulate, groupby, pairwise, product
 
 import pytest
 from pyspark.sql import functions as F
 
 from lendlake.operators.changes import update_by_key, with_new_ids
 from lendlake.operators.joins import fan_out_join, narrowed, repeat_rows, skew_join
-from lendlake.operators.ordering import with_running_totals
-from lendlake.operators.state_machine import StateMachine
+from lendlake.operators.ordering import with_next, with_running_totals
+from lendlake.operators.state_machine import MAX_GUESSES, StateMachine
 from lendlake.sources.scratch import materialize
-from tests.support import AT_SCALE, bag, frame, plan_of, settings
+from tests.support import AT_SCALE, EAGER_TO_SPLIT, bag, frame, plan_of, settings
 
 KEYED = "key bigint, seq bigint, value bigint"
 
@@ -26,13 +27,7 @@ def keyed_rows(values):
 def test_skew_join_lets_spark_split_a_hot_key(spark):
     key = F.when(F.col("id") % 3 == 0, 1).otherwise(F.col("id") % 500).alias("key")
     rows = spark.range(0, 60_000, 1, 8).select(key, F.xxhash64("id").alias("value"))
-    eager_to_split = {
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k",
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-    }
-    with settings(spark, AT_SCALE | eager_to_split):
+    with settings(spark, AT_SCALE | EAGER_TO_SPLIT):
         joined = skew_join(rows, rows.groupBy("key").count(), "key")
         assert len(joined.collect()) == 60_000
         assert "skew=true" in plan_of(joined)
@@ -83,24 +78,65 @@ def test_running_totals_continue_across_blocks(spark, key):
         assert [row[3] for row in bag(totals)] == expected
 
 
-@pytest.mark.parametrize(
-    ("values", "ceiling"),
-    [([-2, 1, 3, 5], 10), ([-2, 1, 3, 5], 10**6), ([1] + [99] * 70, 10)],
-    ids=["forgets its start", "never forgets", "mostly refuses"],
-)
-def test_state_machine_is_exact_when_a_key_spans_blocks(spark, values, ceiling):
-    def step(state, value):
-        return (True, (state[0] + value,)) if state[0] + value <= ceiling else (False, state)
+def test_successors_continue_across_the_blocks_of_a_hot_key(spark):
+    rows = keyed_rows([None, 0, 4, 9])
+    expected = [
+        (*row, after[2] if after[0] == row[0] else None) for row, after in pairwise([*rows, [None]])
+    ]
+    with settings(spark, AT_SCALE):
+        led = with_next(frame(spark, KEYED, rows), "next", F.col("value"), ["seq"], "key")
+        found = bag(led.withColumn("task", F.spark_partition_id()))
+    assert [row[:4] for row in found] == expected
+    assert len({task for key, *_, task in found if key == 5}) > 2
+
 
-    rows, expected = keyed_rows(values), []
+def bounded_sum(ceiling, additive=True):
+    def step(state, row):
+        return state[0] + row["value"] <= ceiling, [state[0] + row["value"]]
+
+    return StateMachine("key", "seq", ["level"], step, additive)
+
+
+def levels_by_hand(rows, ceiling):
     for key, run in groupby(rows, lambda row: row[0]):
-        state = (key,)
+        level = key
         for row in run:
-            passed, state = step(state, row[2])
-            expected.append((*row, *state, passed))
-    with settings(spark, AT_SCALE | {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
-        start = frame(spark, KEYED, rows).withColumn("level", F.col("key"))
-        assert bag(StateMachine("key", "seq", ["level"], ["value"], step).run(start)) == expected
+            passed = level + row[2] <= ceiling
+            level += row[2] * passed
+            yield *row, level, passed
+
+
+def with_first_level(spark, rows):
+    return frame(spark, KEYED, rows).withColumn("level", F.col("key"))
+
+
+def test_state_machine_folds_ordinary_keys_without_python(spark):
+    rows = keyed_rows([-2, 1, 3, 5])
+    judged = bounded_sum(10).run(with_first_level(spark, rows))
+    assert bag(judged) == list(levels_by_hand(rows, 10))
+    assert "Python" not in plan_of(judged) and "Arrow" not in plan_of(judged)
+
+
+@pytest.mark.parametrize(
+    ("values", "ceiling", "additive", "max_passes"),
+    [
+        ([-2, 1, 3, 5], 10, True, 8),
+        ([-2, 1, 3, 5], 10**6, True, 2),
+        ([1] + [99] * 70, 10, True, 3),
+        ([-2, 1, 3, 5], 10**6, False, 16),
+    ],
+    ids=["forgets its start", "never forgets", "mostly refuses", "every guess wrong"],
+)
+def test_state_machine_is_exact_and_linear_when_a_key_spans_blocks(
+    spark, caplog, values, ceiling, additive, max_passes
+):
+    rows = keyed_rows(values)
+    with settings(spark, AT_SCALE), caplog.at_level(logging.INFO, "lendlake"):
+        judged = bounded_sum(ceiling, additive).run(with_first_level(spark, rows), rows_per_block=15)
+        assert bag(judged) == list(levels_by_hand(rows, ceiling))
+    blocks_run = [record.args[0] for record in caplog.records]
+    assert 0 < len(blocks_run) <= max_passes
+    assert sum(blocks_run) <= (MAX_GUESSES + 1) * blocks_run[0]
 
 
 @pytest.mark.parametrize("order", [[-5, 0, 10**12], [-(2**63), 0, 2**63 - 1]])
