@@ -5,18 +5,22 @@ Set and Matching are Parallel on Average" (SPAA 2012), for why few parallel pass
 """
 
 import logging
-from math import ceil
+from math import inf
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendlake.operators.batches import Batches, tuples
-from lendlake.operators.joins import union_all
-from lendlake.sources.scratch import materialize
+from lendlake.operators.components import connected_groups
+from lendlake.operators.joins import skew_join, spread, union_all
+from lendlake.operators.ordering import with_row_number
+from lendlake.sources.scratch import materialize, release
 
 MAX_CLAIMS_PER_TASK = 500_000
 
+_TANGLE = "_tangle"
+
 _log = logging.getLogger(__name__)
 
 
@@ -33,29 +37,28 @@ def grant_in_order(
     first is not enough: of (a, x), (a, y), (b, y) the third wins because the second loses.
 
     A parallel pass grants every claim that is first for both its keys, and drops their rivals.
-    That settles a hot key at once, but advances only one step along a chain of conflicts. So after
-    a pass that settled fewer than `claims_per_task` claims, about that many of the earliest ones
-    still open are walked through in a single task.
+    That settles a hot key at once, but advances only one step along a chain of conflicts. So passes
+    go on only while they halve the open claims. The rest fall into tangles that share no key, and
+    these are walked through side by side, `claims_per_task` claims of each at a time.
     """
     claims = claims.select(order, *left, *right)
-    winners = []
-    undecided, in_parallel = None, True
-    while undecided != 0:
-        if in_parallel:
-            granted = _first_for_both_keys(claims, order, left, right)
-        else:
-            earliest = _earliest(claims, order, share=claims_per_task / undecided)
-            granted = _walk(earliest, order, left, right)
-        winners.append(materialize(granted))
-        if not in_parallel and undecided <= claims_per_task:
-            break
-        claims = materialize(
-            claims.join(winners[-1], left, "anti").join(winners[-1], right, "anti")
-        )
-        before, undecided = undecided, claims.count()
+    winners, before = [], inf
+    while True:
+        winners.append(materialize(_first_for_both_keys(claims, order, left, right)))
+        earlier, claims = claims, materialize(_unrivalled(claims, winners[-1], left, right))
+        if len(winners) > 1:
+            release(earlier)
+        undecided = claims.count()
         _log.info("%d claims undecided after pass %d", undecided, len(winners))
-        slow = in_parallel and before is not None and before - undecided < claims_per_task
-        in_parallel = undecided > claims_per_task and not slow
+        if undecided <= claims_per_task or 2 * undecided > before:
+            break
+        before = undecided
+    if undecided > claims_per_task:
+        winners += _walk_tangles(claims, order, left, right, claims_per_task)
+    elif undecided:
+        together = claims.withColumn(_TANGLE, F.lit(0)).repartition(1)
+        winners.append(_walk(together, order, left, right))
+    release(claims)
     return union_all(winners)
 
 
@@ -67,23 +70,49 @@ def _first_for_both_keys(
     return first_left.join(first_right, order)
 
 
-def _earliest(claims: DataFrame, order: str, share: float) -> DataFrame:
-    if share >= 1:
-        return claims
-    cut = claims.agg(F.percentile_approx(order, share, ceil(10 / share))).scalar()
-    return claims.where(F.col(order) <= cut)
+def _unrivalled(
+    claims: DataFrame, winners: DataFrame, left: list[str], right: list[str]
+) -> DataFrame:
+    return claims.join(winners, left, "anti").join(winners, right, "anti")
+
+
+def _walk_tangles(
+    claims: DataFrame, order: str, left: list[str], right: list[str], claims_per_task: int
+) -> list[DataFrame]:
+    """The winners of each stage. There is a second stage only if a tangle outgrows a task."""
+    # Keys whose hashes collide merely put two tangles into one task.
+    edges = claims.withColumns({"_a": F.xxhash64(*left), "_b": F.xxhash64(F.lit(1), *right)})
+    groups = connected_groups(edges.select("_a", "_b").toDF("a", "b"))
+    tangled = skew_join(edges, groups.select("node", "group_id").toDF("_a", _TANGLE), "_a")
+    numbered = with_row_number(tangled.drop("_a", "_b"), "_n", [order], _TANGLE)
+    numbered = materialize(numbered.sortWithinPartitions("_n"))
+    (longest,) = numbered.agg(F.max("_n")).first()
+    winners = []
+    for done in range(0, longest, claims_per_task):
+        stage = numbered.where(F.col("_n").between(done + 1, done + claims_per_task)).drop("_n")
+        if winners:
+            stage = _unrivalled(stage, union_all(winners), left, right)
+        winners.append(_walk(spread(stage, _TANGLE), order, left, right))
+        _log.info("walked stage %d of the tangled claims", len(winners))
+    release(numbered)
+    return winners
 
 
 def _walk(claims: DataFrame, order: str, left: list[str], right: list[str]) -> DataFrame:
+    """The winners among claims that are partitioned by tangle."""
+
     def keep_winners(batches: Batches) -> Batches:
-        left_taken, right_taken = set(), set()
+        current, left_taken, right_taken = None, set(), set()
         for batch in batches:
             wins = []
-            for left_key, right_key in zip(tuples(batch, left), tuples(batch, right)):
-                wins.append(left_key not in left_taken and right_key not in right_taken)
+            for tangle, *keys in zip(*(tuples(batch, names) for names in ([_TANGLE], left, right))):
+                if tangle != current:
+                    current, left_taken, right_taken = tangle, set(), set()
+                wins.append(keys[0] not in left_taken and keys[1] not in right_taken)
                 if wins[-1]:
-                    left_taken.add(left_key)
-                    right_taken.add(right_key)
+                    left_taken.add(keys[0])
+                    right_taken.add(keys[1])
             yield batch.filter(pa.array(wins, pa.bool_()))
 
-    return claims.repartition(1).sortWithinPartitions(order).mapInArrow(keep_winners, claims.schema)
+    in_order = claims.sortWithinPartitions(_TANGLE, order)
+    return materialize(in_order.mapInArrow(keep_winners, claims.schema).drop(_TANGLE))

@@ -10,9 +10,9 @@ from math import sqrt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendlake.operators.joins import skew_join
+from lendlake.operators.joins import fan_out_join, skew_join
 from lendlake.session import run_concurrently
-from lendlake.sources.scratch import materialize
+from lendlake.sources.scratch import materialize, release
 
 CROWDED_GROUP_SIZE = 64
 
@@ -49,12 +49,9 @@ class Network:
         )
         delegates = combinations.groupBy(*fingerprint).agg(F.min("node").alias("delegate"))
         represented = skew_join(combinations, delegates, list(fingerprint)).drop(*fingerprint)
-        reached = (
-            skew_join(self._in_crowds.toDF("delegate", "group"), delegates, "delegate", "semi")
-            .join(self._in_crowds.toDF("other", "group"), "group")
-            .select("delegate", "other")
-            .distinct()
-        )
+        visits = skew_join(self._in_crowds.toDF("delegate", "group"), delegates, "delegate", "semi")
+        met = fan_out_join(materialize(visits), self._in_crowds.toDF("other", "group"), ["group"])
+        reached = met.select("delegate", "other").distinct()
         reach = reached.groupBy("delegate").agg((F.count("*") - 1).alias("n"))
         through_crowds = skew_join(represented, reach, "delegate").select("node", "n")
         ties = skew_join(self._small_ties, represented, "node", "left")
@@ -96,6 +93,7 @@ class Network:
             F.max("score").alias("earlier"),
         ]
         state = totals.withColumns({"score": F.lit(1.0), "earlier": F.lit(1.0)})
+        written = []
         for step in count(1):
             messages = join(ties, state, "node").select(message)
             if has_crowds:
@@ -107,6 +105,8 @@ class Network:
             # With crowds a step reads the state more than once, which would multiply the plan.
             if has_crowds or step % _STEPS_PER_WRITE == 0:
                 state = materialize(state)
+                release(*written)
+                written = [state]
 
     def _from_crowds(self, state: DataFrame, share: Column) -> DataFrame:
         """What each member of a crowd has `received` from it: the shares of all the others."""

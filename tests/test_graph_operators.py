@@ -1,21 +1,25 @@
 """Matching, components, overlaps and PageRank against brute force."""
 
+import logging
 import random
 from collections import defaultdict
 from fractions import Fraction
 from itertools import combinations
+from pathlib import Path
 
 import hypothesis
 import numpy as np
 import pytest
 from hypothesis import strategies
+from pyspark.sql import functions as F
 
 from lendlake.operators.components import connected_groups
+from lendlake.operators.joins import fan_out_join
 from lendlake.operators.matching import grant_in_order
 from lendlake.operators.network import Network
 from lendlake.operators.overlap import overlapping_pairs
 from lendlake.plans.networks import author_influence
-from tests.support import assert_same_rows, bag, frame, load_tables
+from tests.support import AT_SCALE, assert_same_rows, bag, frame, load_tables, settings
 
 
 def assert_grants_like_a_queue(spark, pairs, **options):
@@ -26,6 +30,7 @@ def assert_grants_like_a_queue(spark, pairs, **options):
     rows = frame(spark, "seq bigint, a bigint, b bigint", claims)
     granted = grant_in_order(rows, "seq", ["a"], ["b"], **options)
     assert bag(granted.select(rows.columns)) == expected
+    return granted
 
 
 @hypothesis.settings(max_examples=6, deadline=None, derandomize=True, database=None)
@@ -41,12 +46,26 @@ def test_matching_finishes_a_chain_longer_than_a_task_may_take(spark):
     assert_grants_like_a_queue(spark, chain + [(0, n) for n in range(150)], claims_per_task=120)
 
 
+@pytest.mark.parametrize("n_chains", [4, 32])
+def test_independent_chains_are_walked_side_by_side(spark, caplog, n_chains):
+    starts = range(0, 1_000 * n_chains, 1_000)
+    chains = [(start + n // 2, start + (n + 1) // 2) for n in range(60) for start in starts]
+    with caplog.at_level(logging.INFO, "lendlake.operators.matching"):
+        granted = assert_grants_like_a_queue(spark, chains, claims_per_task=60)
+    # Two parallel passes and one walk, whose tasks each write a file.
+    assert len([record for record in caplog.records if record.name.endswith("matching")]) == 3
+    assert len(granted.inputFiles()) >= 2 + min(n_chains // 2, 6)
+
+
 @pytest.mark.parametrize("edges_per_task", [20, 10_000])
 def test_components_of_a_long_chain_a_hub_and_a_loop(spark, edges_per_task):
     chain = random.Random(0).sample(range(1000, 1300), 300)
     edges = [*zip(chain, chain[1:]), *((5, n) for n in range(-3, 100)), (2**40, 2**40)]
     expected = [(n, 1000, 300) for n in chain] + [(n, -3, 103) for n in range(-3, 100)]
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
     groups = connected_groups(frame(spark, "a bigint, b bigint", edges), edges_per_task)
+    assert len(set(shared.iterdir()) - before) == 1
     assert bag(groups) == bag([*expected, (2**40, 2**40, 1)])
 
 
@@ -105,3 +124,19 @@ def test_crowds_and_hubs_give_the_same_measures_as_listed_ties(spark, monkeypatc
     measures = network.neighbour_counts().join(network.page_rank(0.3, tolerance=1e-5), "node")
     expected = solve_network(set(members), sorted({node for node, _ in members}), 0.3)
     assert_same_rows(bag(measures), expected, tolerance=1e-5)
+
+
+def test_overlapping_crowds_meet_in_many_tasks(spark, monkeypatch):
+    members = [(node, bit) for node in range(32, 64) for bit in range(6) if node >> bit & 1]
+    joins = []
+
+    def finely_tiled(left, right, on):
+        joins.append(fan_out_join(left, right, on, rows_per_slice=8))
+        return joins[-1]
+
+    monkeypatch.setattr("lendlake.operators.network.fan_out_join", finely_tiled)
+    with settings(spark, AT_SCALE):
+        network = Network(frame(spark, "node bigint, group bigint", members), crowded=5)
+        assert bag(network.neighbour_counts()) == [(node, 31) for node in range(32, 64)]
+        meetings = bag(joins[0].select("group", F.spark_partition_id()))
+    assert len({task for group, task in meetings if group == 5}) > 4
