@@ -33,15 +33,17 @@ def unusual_borrowers(
     as_of: date = DEFAULT_AS_OF,
     recent_days: int = 28,
     min_score: float = 4.0,
+    request_days: int = 28,
 ) -> DataFrame:
     """The cards whose recent use is far above both their own past and their age group's use.
 
-    Recent use is the loans of the last `recent_days` up to `as_of` plus the checkout requests from
-    then on; the past is the year before. Two signals are measured: `copies` taken and `branches`
-    used. `expected` scales a card's past by how its peers' use changed, and `score` is the excess
-    in standard deviations. A card is listed, under its stronger signal, if that reaches `min_score`
-    and its use is above `peer_limit`, the 99th percentile of its active peers. So a school's
-    account that is always busy is not listed, and neither is a new card, which has no past.
+    Recent use is the loans of the last `recent_days` up to `as_of` plus the checkout requests of the
+    `request_days` from then on; the past is the year before. Two signals are measured: `copies`
+    taken and `branches` used. `expected` scales a card's past by how its peers' use changed, and
+    `score` is the excess in standard deviations. A card is listed, under its stronger signal, if
+    that reaches `min_score` and its use is above `peer_limit`, the 99th percentile of its active
+    peers. So a school's account that is always busy is not listed, and neither is a new card, which
+    has no past.
     """
     users, loans, links, requests = read_tables(
         spark, source, "users", "loans", "loans_copies", "desk_requests"
@@ -50,6 +52,8 @@ def unusual_borrowers(
     recent_from = as_of - timedelta(recent_days - 1)
     used_before = loans.where(F.col("loan_date") < F.lit(recent_from)).select("user_id").distinct()
     cards = users.join(used_before, "user_id", "semi").select("user_id", peers)
+    last_request = as_of + timedelta(request_days - 1)
+    requests = requests.where(F.col("requested_at").cast("date").between(as_of, last_request))
     signals = _signals(loans, links, requests, recent_from, as_of)
     signals = materialize(signals.join(cards, "user_id"))
     norms = signals.groupBy("age_band", "signal").agg(
@@ -85,11 +89,8 @@ def _signals(
         (F.col("loan_date") >= F.lit(recent_from)).alias("is_recent"),
         F.greatest("n", F.lit(1)).alias("copies"),
     )
-    asked = (
-        once_each(of_kind(requests, CHECKOUT))
-        .where(F.col("requested_at").cast("date") >= F.lit(as_of))
-        .select("user_id", "library_id", F.lit(True), F.lit(1))
-    )
+    checkouts = once_each(of_kind(requests, CHECKOUT))
+    asked = checkouts.select("user_id", "library_id", F.lit(True), F.lit(1))
     is_recent = F.col("is_recent")
 
     def signal(name: str, measure: Callable[[Column], Column], value: str) -> Column:

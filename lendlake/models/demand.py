@@ -2,22 +2,22 @@
 
 A day's forecast is the branch's recent mean for that weekday, times the network's factor for that
 month, times the network's yearly growth. Single branches are too noisy to give the last two.
+The network's factors come from its whole history, with recent years weighing more.
 """
 
+from collections.abc import Collection
 from datetime import date, timedelta
-from statistics import fmean
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendlake.functions.dates import each_day
-from lendlake.functions.loans import is_dated
 from lendlake.functions.numbers import or_zero
 from lendlake.sources.scratch import materialize
 from lendlake.sources.tables import Source, read_tables
 
 _YEAR = timedelta(weeks=52)
-_YEARS_OF_HISTORY = 3
+_HALF_LIFE = 3 * _YEAR
 
 # Patterns start from this many imagined loans, so that a thin history changes them little.
 _PRIOR_NETWORK_LOANS = 30
@@ -34,7 +34,7 @@ def forecast_library_demand(
     libraries, loans = read_tables(spark, source, "libraries", "loans")
     last = first + timedelta(weeks=weeks, days=-1)
     daily = materialize(
-        loans.where(is_dated(first - _YEARS_OF_HISTORY * _YEAR, last))
+        loans.where(F.col("loan_date") <= F.lit(last))
         .groupBy("library_id", F.col("loan_date").alias("calendar_date"))
         .agg(F.count("*").alias("n_loans"))
         .join(libraries, "library_id", "semi")
@@ -74,12 +74,13 @@ def forecast_library_demand(
 
 
 class _NetworkPattern:
-    """The whole network's loans on each day of the history, which spans three years at most."""
+    """The whole network's loans on each day of the history; the calendar bounds their number."""
 
     def __init__(self, loans_by_day: dict[date, int], end: date):
         start = min(loans_by_day, default=end - timedelta(1))
         days = [start + timedelta(n) for n in range((end - start).days)]
         self._loans = {day: loans_by_day.get(day, 0) for day in days}
+        self._weights = {day: 0.5 ** ((end - day) / _HALF_LIFE) for day in days}
 
     def recent_weeks(self) -> float:
         return min(len(self._loans), _YEAR.days) / 7
@@ -99,6 +100,11 @@ class _NetworkPattern:
         return (latest + _PRIOR_BRANCH_LOANS) / (earlier + _PRIOR_BRANCH_LOANS)
 
     def _factor(self, days: list[date]) -> float:
-        actual = sum(self._loans[day] for day in days)
-        if_flat = len(days) * fmean(self._loans.values())
+        actual, span = self._weighted_totals(days)
+        all_loans, whole_span = self._weighted_totals(self._loans)
+        if_flat = all_loans * span / whole_span
         return (actual + _PRIOR_NETWORK_LOANS) / (if_flat + _PRIOR_NETWORK_LOANS)
+
+    def _weighted_totals(self, days: Collection[date]) -> tuple[float, float]:
+        weights = [self._weights[day] for day in days]
+        return sum(w * self._loans[day] for w, day in zip(weights, days)), sum(weights)

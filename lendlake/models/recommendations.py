@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from lendlake.functions.numbers import or_zero
 from lendlake.operators.joins import repeat_rows, skew_join, union_all
 from lendlake.operators.lending import lent_books
-from lendlake.operators.ordering import with_row_number
+from lendlake.operators.ordering import with_next, with_row_number
 from lendlake.session import run_concurrently
 from lendlake.sources.scratch import materialize
 from lendlake.sources.tables import Source, read_tables
@@ -26,19 +26,21 @@ from lendlake.sources.tables import Source, read_tables
 _PRIOR_BRANCH_READERS = 50
 _PRIOR_BOOK_READERS = 20
 
-# What makes one book a follow-up of another. A reading has two neighbours, so no book can have
-# more than 2 / _MIN_FOLLOW_SHARE follow-ups.
-_MIN_FOLLOWERS = 2
-_MIN_FOLLOW_SHARE = 0.03
-
-# An account with more books than one person reads is treated as several readers side by side.
-_BOOKS_PER_PERSON = 5_000
-
 
 def recommend_books(
-    spark: SparkSession, source: Source, learn_before: date = date(2023, 7, 1), k: int = 10
+    spark: SparkSession,
+    source: Source,
+    learn_before: date = date(2023, 7, 1),
+    k: int = 10,
+    min_followers: int = 2,
+    min_follow_share: float = 0.03,
 ) -> DataFrame:
-    """The `k` best books for each borrower that others have read and they have not."""
+    """The `k` best books for each borrower that others have read and they have not.
+
+    One book is a follow-up of another if at least `min_followers` readers, and `min_follow_share`
+    of the other's readers, read the two in a row. A reading has two neighbours, so no book has more
+    than 2 / `min_follow_share` follow-ups. Any book can still be suggested for its popularity.
+    """
     loans, links, copies = read_tables(spark, source, "loans", "loans_copies", "copies")
     loans = loans.where((F.col("loan_date") < F.lit(learn_before)) & F.col("user_id").isNotNull())
     known = materialize(
@@ -52,7 +54,7 @@ def recommend_books(
     local, follow_ups = run_concurrently(
         spark,
         lambda: _branch_rankings(known, readers, popular),
-        lambda: materialize(_follow_ups(known, readers, popular)),
+        lambda: materialize(_follow_ups(known, popular, min_followers, min_follow_share)),
     )
 
     # Whoever has read n books finds k unread ones among the first n + k of any ranking. Readers
@@ -114,20 +116,20 @@ def _branch_rankings(known: DataFrame, readers: DataFrame, popular: DataFrame) -
     return with_row_number(scored, "rank", [F.desc("score"), "book_id"], key="library_id")
 
 
-def _follow_ups(known: DataFrame, readers: DataFrame, popular: DataFrame) -> DataFrame:
-    """For a book that was `read`, each `book_id` that often comes just before or after it."""
-    person = F.pmod(F.xxhash64("book_id"), F.ceil(F.col("n_known") / _BOOKS_PER_PERSON))
-    in_order = Window.partitionBy("user_id", person).orderBy("first_read", "book_id")
+def read_in_a_row(known: DataFrame) -> DataFrame:
+    """For a book that was `read`, the `count` of readers who took `book_id` just before or after."""
     both_ways = F.stack(F.lit(2), "book_id", "next", "next", "book_id").alias("read", "book_id")
+    followed = with_next(known, "next", F.col("book_id"), ["first_read", "book_id"], "user_id")
+    return followed.dropna(subset="next").select(both_ways).groupBy("read", "book_id").count()
+
+
+def _follow_ups(
+    known: DataFrame, popular: DataFrame, min_followers: int, min_share: float
+) -> DataFrame:
     return (
-        skew_join(known, readers, "user_id")
-        .withColumn("next", F.lead("book_id").over(in_order))
-        .dropna(subset="next")
-        .select(both_ways)
-        .groupBy("read", "book_id")
-        .count()
-        .where(F.col("count") >= _MIN_FOLLOWERS)
+        read_in_a_row(known)
+        .where(F.col("count") >= min_followers)
         .join(popular.select(F.col("book_id").alias("read"), "n_readers"), "read")
         .withColumn("score", F.col("count") / (F.col("n_readers") + _PRIOR_BOOK_READERS))
-        .where(F.col("score") >= _MIN_FOLLOW_SHARE)
+        .where(F.col("score") >= min_share)
     )

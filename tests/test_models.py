@@ -2,7 +2,7 @@
 
 from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
-from itertools import islice
+from itertools import islice, pairwise
 
 import numpy as np
 import pytest
@@ -12,10 +12,10 @@ from lendlake.models import late_returns, segments
 from lendlake.models.anomalies import unusual_borrowers
 from lendlake.models.demand import forecast_library_demand
 from lendlake.models.genres import infer_missing_genre
-from lendlake.models.recommendations import recommend_books
+from lendlake.models.recommendations import read_in_a_row, recommend_books
 from lendlake.policy import DEFAULT_AS_OF, GENRES
 from lendlake.sources.snapshot import Snapshot
-from tests.support import bag, sql_rows, write_tables
+from tests.support import AT_SCALE, bag, frame, settings, sql_rows, write_tables
 
 READINGS = """
     SELECT DISTINCT user_id, book_id
@@ -91,6 +91,15 @@ def test_recommendations_fill_up_for_those_who_have_read_nearly_everything(spark
     checked_suggestions(spark, awkward)
 
 
+def test_neighbouring_books_are_exact_for_a_very_large_account(spark):
+    read = sorted((date(2020, 1, 1) + timedelta(book * 7 % 900), book) for book in range(6_000))
+    known = frame(spark, "user_id long, first_read date, book_id long", [(1, *row) for row in read])
+    in_a_row = list(pairwise(book for _, book in read))
+    with settings(spark, AT_SCALE):
+        found = bag(read_in_a_row(known))
+    assert found == bag((*pair[::way], 1) for pair in in_a_row for way in (1, -1))
+
+
 def test_segments_are_tight_and_described(spark, medium, target):
     borrowed = sql_rows(BORROWED_GENRES, medium)
     rows = bag(segments.reader_segments(spark, medium, target))
@@ -139,6 +148,16 @@ def test_forecast_beats_the_yearly_mean_without_peeking(spark, medium):
     assert [row[3] for row in blind] == [row[3] for row in rows]
 
 
+def test_the_forecast_learns_from_the_oldest_loans_too(spark, small):
+    tables = dict(Snapshot(spark, small))
+    tables["loans"] = tables["loans"].where("trunc(loan_date, 'month') != '2019-11-01'")
+    with_all, without = (
+        forecast_library_demand(spark, source).where("month(calendar_date) = 11").toPandas()
+        for source in (small, tables)
+    )
+    assert without.forecast.sum() < 0.97 * with_all.forecast.sum()
+
+
 def test_genres_of_newer_books_are_mostly_right(spark, medium):
     hits = [genre == guess for _, genre, guess in bag(infer_missing_genre(spark, medium)) if genre]
     assert len(hits) > 100 and np.mean(hits) > 0.65
@@ -173,6 +192,7 @@ def test_only_cards_that_changed_are_flagged(spark, tmp_path):
     }
     flagged = unusual_borrowers(spark, write_tables(tmp_path, tables))
     assert bag(flagged.select("user_id")) == [(stolen,), (shared,)]
+    assert bag(unusual_borrowers(spark, str(tmp_path), as_of=date(2023, 12, 1))) == []
 
 
 @pytest.mark.parametrize(
