@@ -24,13 +24,15 @@ def rebalance_copies(
     as_of: date = DEFAULT_AS_OF,
     readers_per_copy: int = 2,
     max_recent_loans: int = 1,
+    min_asking: int = 3,
 ) -> DataFrame:
     """Proposed moves of spare copies, one row per copy to move.
 
-    A branch should have one copy on the shelf for every `readers_per_copy` borrowers who asked for
-    the book at its desk. A copy is spare if it is on the shelf, was lent at most `max_recent_loans`
-    times in the year to `as_of`, and nobody asked for its book at its own branch. For each book,
-    the least used spare copies go first, each to where the most borrowers wait per copy.
+    A branch is short of a book if at least `min_asking` borrowers asked for it at its desk and none
+    of its own copies is on the shelf. It should get one copy per `readers_per_copy` of them. A copy
+    is spare if it is on the shelf, was lent at most `max_recent_loans` times in the year to `as_of`,
+    and nobody asked for its book at its own branch. For each book, the least used spare copies go
+    first, each to where the most borrowers wait per copy.
     """
     copies, libraries, loans, links, requests = read_tables(
         spark, source, "copies", "libraries", "loans", "loans_copies", "desk_requests"
@@ -47,7 +49,7 @@ def rebalance_copies(
     use = loans_per_copy(links, loans.where(is_dated(as_of - timedelta(days=364), as_of)))
     gaps, spares = run_concurrently(
         spark,
-        lambda: _gaps(demand, shelved, readers_per_copy),
+        lambda: _gaps(demand.where(F.col("n_asking") >= min_asking), shelved, readers_per_copy),
         lambda: _spares(demand, shelved, use, max_recent_loans),
     )
     return spares.join(gaps, ["book_id", "priority"]).select(
@@ -58,22 +60,19 @@ def rebalance_copies(
         "priority",
         "n_recent_loans",
         "n_asking",
-        "n_on_shelf",
     )
 
 
 def _gaps(demand: DataFrame, shelved: DataFrame, readers_per_copy: int) -> DataFrame:
     """One row per missing copy, numbered within its book from the most pressing."""
-    on_shelf, wanted = or_zero("count"), F.floor(F.col("n_asking") / readers_per_copy)
+    wanted = F.greatest(F.floor(F.col("n_asking") / readers_per_copy), F.lit(1))
     gaps = (
-        demand.join(shelved.groupBy(_SHELF).count(), _SHELF, "left")
-        .where(wanted > on_shelf)
-        .withColumn("nth_copy", F.explode(F.sequence(on_shelf + 1, wanted)))
+        demand.join(shelved.select(_SHELF).distinct(), _SHELF, "anti")
+        .withColumn("nth_copy", F.explode(F.sequence(F.lit(1), wanted)))
         .select(
             "book_id",
             F.col("library_id").alias("to_library_id"),
             "n_asking",
-            on_shelf.alias("n_on_shelf"),
             (F.col("n_asking") / F.col("nth_copy")).alias("pressure"),
         )
     )

@@ -101,8 +101,10 @@ def test_every_move_takes_a_different_shelved_copy_elsewhere(spark, awkward):
 def test_spare_copies_go_where_most_readers_wait(spark, tmp_path):
     lent = date(2023, 12, 1)
     asking = [(1, user) for user in range(4)] + [(2, user) for user in range(3)] + [(4, 9)] * 5
+    # Branch 4 has the book on its shelf, and at branch 5 it is not asked for often.
+    asking += [(4, user) for user in range(9)] + [(5, 1), (5, 2), (5, 2)]
     tables = {
-        "libraries": [(n, "Ogranak", "08:00:00", "20:00:00") for n in range(1, 5)],
+        "libraries": [(n, "Ogranak", "08:00:00", "20:00:00") for n in range(1, 6)],
         # Copy 10 is out, 11 well used, 12 little used, 13 and 14 unused, 15 wanted where it is.
         "copies": [(10, 7, 1), (11, 7, 3), (12, 7, 3), (13, 7, 3), (14, 7, 3), (15, 7, 4)],
         "loans": [(1, 1, 1, lent, None, None), *((n, 3, 1, lent, None, lent) for n in (2, 3))],
