@@ -6,12 +6,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendlake.functions.dates import month_label, month_start
+from lendlake.functions.dates import month_label
 from lendlake.functions.loans import is_open, is_overdue
 from lendlake.functions.numbers import or_zero
 from lendlake.functions.text import catalogue_name
 from lendlake.operators.lending import copy_books, within_id_range
 from lendlake.policy import DEFAULT_AS_OF, MAIN_AUTHOR
+from lendlake.sources.extracts import replace_partitions
 from lendlake.sources.snapshot import Snapshot
 from lendlake.sources.tables import Source, read_tables
 
@@ -25,10 +26,10 @@ def export_loan_archive(
 ) -> DataFrame:
     """Write the loan history, with each loan's copies and their books, into one folder per month.
 
-    `months`, as `yyyy-MM`, rewrites only those and leaves the others alone. Returns the numbers of
-    rows, loans, open loans and books in each month of the archive.
+    The folders are `<target>/loan_archive/loan_month=<yyyy-MM>`, for any Parquet reader. `months`
+    rewrites only those and leaves the others alone. Returns the numbers of rows, loans, open loans
+    and books in each month of the archive.
     """
-    snapshot = Snapshot.for_output(spark, target)
     loans, links, copies, books = read_tables(
         spark, source, "loans", "loans_copies", "copies", "books"
     )
@@ -38,9 +39,8 @@ def export_loan_archive(
         loans = loans.where((F.col("loan_date") >= F.lit(earliest)) & month.isin(*months))
         links = within_id_range(links, loans)
     rows = archive_rows(loans, links, copies, books)
-    snapshot.replace(ARCHIVE, rows, by=month.alias("loan_month"), partitions=months or None)
-    snapshot.publish()
-    return _archive_summary(snapshot[ARCHIVE])
+    archive = replace_partitions(rows, target, ARCHIVE, month.alias("loan_month"), months)
+    return _archive_summary(archive)
 
 
 def archive_rows(
@@ -64,7 +64,7 @@ def overdue_notices(
 ) -> DataFrame:
     """Write one reminder per borrower with overdue loans, listing every title they are late with.
 
-    Each date has its own folder, which a rerun replaces.
+    Each date has its own folder, `<target>/overdue_notices/as_of=<date>`, which a rerun replaces.
     """
     users, loans, links, copies, books = read_tables(
         spark, source, "users", "loans", "loans_copies", "copies", "books"
@@ -88,12 +88,9 @@ def overdue_notices(
         .withColumn("titles", F.coalesce("titles", F.array()))
         .select("user_id", "name", "surname", "n_loans", "oldest_due_date", "titles")
     )
-    snapshot, day = Snapshot.for_output(spark, target), str(as_of)
-    written = snapshot.replace(
-        NOTICES, notices, by=F.lit(day).alias("as_of"), partitions=[day], rebalance=False
-    )
-    snapshot.publish()
-    return written
+    day = str(as_of)
+    extract = replace_partitions(notices, target, NOTICES, F.lit(day).alias("as_of"), [day])
+    return extract.where(F.col("as_of") == day).drop("as_of")
 
 
 def catalog_records(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
@@ -136,18 +133,15 @@ def catalog_records(spark: SparkSession, source: Source, target: str | None = No
 
 
 def _archive_summary(archive: DataFrame) -> DataFrame:
-    archive = archive.withColumn("month", month_start("loan_date"))
     loans = (
-        archive.groupBy("month", "loan_id", is_open().alias("open"))
+        archive.groupBy("loan_month", "loan_id", is_open().alias("open"))
         .count()
-        .groupBy("month")
+        .groupBy("loan_month")
         .agg(
             F.sum("count").alias("n_rows"),
             F.count("*").alias("n_loans"),
             F.count_if("open").alias("n_open_loans"),
         )
     )
-    books = archive.groupBy("month").agg(F.count_distinct("book_id").alias("n_books"))
-    return loans.join(books, "month").select(
-        month_label("month").alias("loan_month"), "n_rows", "n_loans", "n_open_loans", "n_books"
-    )
+    books = archive.groupBy("loan_month").agg(F.count_distinct("book_id").alias("n_books"))
+    return loans.join(books, "loan_month")

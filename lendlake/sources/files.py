@@ -25,6 +25,20 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder and its parents, unless they exist."""
+    system, location = locate(spark, folder)
+    system.mkdirs(location)
+
+
+def move(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a new path on the same file system. An existing one is an error."""
+    (system, location), (_, destination) = locate(spark, path), locate(spark, new_path)
+    system.mkdirs(destination.getParent())
+    if system.exists(destination) or not system.rename(location, destination):
+        raise FileExistsError(new_path)
+
+
 def write_parquet(rows: DataFrame, folder: str, partition_by: str | None = None) -> None:
     """Write to a new folder; an existing one is an error. Callers track completion themselves."""
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
@@ -42,13 +56,15 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a UTF-8 file that appears whole or not at all. An existing file is an error."""
-    system, location = locate(spark, path)
-    draft = location.suffix(f".{uuid4().hex}.draft")
-    stream = system.create(draft, False)
+    """Create a UTF-8 file that appears whole or not at all. An existing file is an error.
+
+    Object stores cannot check and rename in one step, so there two writers may both succeed.
+    """
+    draft = f"{path}.{uuid4().hex}.draft"
+    system, location = locate(spark, draft)
+    stream = system.create(location, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    if system.exists(location) or not system.rename(draft, location):
-        raise FileExistsError(path)
+    move(spark, draft, path)

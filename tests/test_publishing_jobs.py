@@ -1,12 +1,15 @@
 """Jobs that write reports and extracts: resuming, and replacing one part."""
 
 from datetime import date
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from lendlake.catalog import sql_twin
 from lendlake.jobs import exports, ledger, publishing
 from lendlake.policy import DEFAULT_AS_OF
+from lendlake.sources import files
 from lendlake.sources.snapshot import Snapshot
 from tests.support import assert_matches_sql, bag, sql_rows, stop_before_publishing
 
@@ -46,19 +49,41 @@ def test_ledger_books_missing_dates_and_replaces_rebooked_ones(spark, awkward, e
     assert bag(ledger.daily_fee_ledger(spark, awkward, target)) == remaining
 
 
+def files_by_month(target):
+    return {month.name: set(month.iterdir()) for month in Path(target, exports.ARCHIVE).iterdir()}
+
+
 def test_rewriting_a_month_leaves_the_others_alone(spark, awkward, empty, target):
     whole = bag(exports.export_loan_archive(spark, awkward, target))
-    before = parts_by_partition(spark, target, exports.ARCHIVE)
+    before = files_by_month(target)
     assert bag(exports.export_loan_archive(spark, awkward, target, months=["2023-12"])) == whole
-    after = parts_by_partition(spark, target, exports.ARCHIVE)
-    assert [month for month in before if before[month] != after[month]] == ["2023-12"]
+    after = files_by_month(target)
+    assert [month for month in before if before[month] != after[month]] == ["loan_month=2023-12"]
 
     emptied = exports.export_loan_archive(spark, empty, target, months=["2023-12"])
     assert bag(emptied) == [row for row in whole if row[0] != "2023-12"]
 
 
+@pytest.mark.parametrize("renames", [0, 3])
+def test_a_plain_read_of_the_archive_survives_stops_and_reruns(
+    spark, awkward, target, monkeypatch, renames
+):
+    n_rows = sum(row[1] for row in bag(exports.export_loan_archive(spark, awkward, target)))
+    moves = iter([files.move] * renames)
+    with monkeypatch.context() as patch, pytest.raises(StopIteration):
+        patch.setattr(files, "move", lambda *arguments: next(moves)(*arguments))
+        exports.export_loan_archive(spark, awkward, target)
+    stopped = pq.read_table(Path(target, exports.ARCHIVE)).num_rows
+    assert stopped < n_rows if renames else stopped == n_rows
+
+    exports.export_loan_archive(spark, awkward, target)
+    assert pq.read_table(Path(target, exports.ARCHIVE)).num_rows == n_rows
+    assert spark.read.parquet(target, recursiveFileLookup=True).count() == n_rows
+
+
 def test_notices_are_replaced_per_date(spark, awkward, target):
     earlier = bag(exports.overdue_notices(spark, awkward, target, as_of=date(2023, 6, 1)))
     exports.overdue_notices(spark, awkward, target)
     current = bag(exports.overdue_notices(spark, awkward, target))
-    assert earlier and bag(Snapshot(spark, target)[exports.NOTICES]) == bag(earlier + current)
+    stored = spark.read.parquet(f"{target}/{exports.NOTICES}").drop("as_of")
+    assert earlier and bag(stored) == bag(earlier + current)
