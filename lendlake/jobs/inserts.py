@@ -101,7 +101,7 @@ def _write(snapshot: Snapshot, decisions: dict[Table, DataFrame], judged: DataFr
     """Append each table's accepted rows, and record the status of all `judged` lines."""
 
     def insert(table: Table) -> None:
-        rows = rows_to_insert(decisions[table], table, snapshot[table.name])
+        rows = rows_to_insert(decisions[table], table, snapshot)
         if table == LOANS:
             rows = snapshot.append(INSERTED_LOANS, rows)
         if table == LINKS:

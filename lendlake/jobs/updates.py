@@ -4,16 +4,18 @@ The change that was made last wins: the latest `changed_at`, then the highest `l
 winning line is kept beside the table, so an older line that arrives in a later run loses to it.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake.jobs.loan_tables import replace_loans
 from lendlake.operators.changes import latest_per_key, unseen, update_by_key
 from lendlake.operators.inserts import ORPHAN, screen_lines
+from lendlake.operators.joins import union_all
 from lendlake.operators.loan_dates import erase_later_returns
+from lendlake.operators.ordering import with_next, with_row_number
 from lendlake.operators.statuses import ACCEPTED, accepted, refused
-from lendlake.schema import COPIES, IMPORT_LINES, LOANS, USERS, Table
-from lendlake.session import run_concurrently
+from lendlake.schema import COPIES, IMPORT_LINES, LINKS, LOANS, STORED_TABLES, USERS, Table
+from lendlake.session import map_concurrently, run_concurrently
 from lendlake.sources.import_lines import SOUND, UPDATE, parse_lines, select_lines
 from lendlake.sources.scratch import materialize, scratch_scope
 from lendlake.sources.snapshot import Snapshot
@@ -22,6 +24,9 @@ from lendlake.sources.tables import read_table, read_tables
 COPY_MOVES = "copy_moves"
 COPY_HISTORY = "copy_location_history"
 
+# Loans and users have merges of their own, and links have no key to update by.
+MASTER_TABLES = tuple(t for t in STORED_TABLES.values() if t not in (LOANS, USERS, LINKS))
+
 
 def decisions_table(table: Table) -> str:
     """Where the `status` of each line is kept, so that no line is judged twice."""
@@ -45,11 +50,8 @@ def merge_loan_changes(spark: SparkSession, source: str, target: str | None = No
     loan (`unknown_key`) or point to an unknown branch or user (`orphan`) are quarantined.
     """
     snapshot = Snapshot.continuing(spark, source, target)
-    lines = select_lines(read_table(spark, source, "import_lines"), LOANS, UPDATE)
-    lines = unseen(lines, snapshot.get(decisions_table(LOANS)), "line_id")
-    fault = F.when(~F.col("key_stored"), "unknown_key").when(F.col(ORPHAN), ORPHAN)
     with scratch_scope(spark):
-        changes = _new_winners(snapshot, screen_lines(lines, LOANS, snapshot), fault, LOANS)
+        changes = _checked_changes(snapshot, read_table(spark, source, "import_lines"), LOANS)
         if not changes.isEmpty():
             merged = update_by_key(snapshot["loans"], erase_later_returns(changes), "loan_id")
             replace_loans(snapshot, merged)
@@ -57,6 +59,35 @@ def merge_loan_changes(spark: SparkSession, source: str, target: str | None = No
     return _with_source_line(snapshot, LOANS)
 
 
+def merge_master_changes(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Apply imported updates to countries, authors, books, credits, branches, staff and copies.
+
+    Each updated row is replaced by its winning line, so a copy that moved is lent by its new branch
+    from then on. Lines that are unsound, name an unknown row (`unknown_key`) or point to one
+    (`orphan`) are quarantined. Returns each line's `target_table` and `status`.
+    """
+    snapshot = Snapshot.continuing(spark, source, target)
+    lines = read_table(spark, source, "import_lines").where(F.col("change_kind") == UPDATE)
+    lines = lines.where(F.col("target_table").isin([table.name for table in MASTER_TABLES]))
+
+    def merge(table: Table) -> None:
+        changes = _checked_changes(snapshot, lines, table)
+        if not changes.isEmpty():
+            snapshot.replace(table.name, update_by_key(snapshot[table.name], changes, table.key))
+
+    with scratch_scope(spark):
+        lines = materialize(lines.sortWithinPartitions("target_table"))
+        # An update changes no key, so no table has to wait for the tables that it points to.
+        map_concurrently(spark, merge, MASTER_TABLES)
+    snapshot.publish()
+    return union_all(
+        snapshot[decisions_table(table)].select(
+            "line_id", F.lit(table.name).alias("target_table"), "status"
+        )
+        for table in MASTER_TABLES
+    )
+
+
 def upsert_users(
     spark: SparkSession, source: str, target: str | None = None, batches_per_step: int | None = None
 ) -> DataFrame:
@@ -65,18 +96,18 @@ def upsert_users(
     A line adds its user or replaces all their columns. Lines that are unsound or have no explicit
     key (`no_key`) are quarantined. The outcome does not depend on how batches are grouped, so by
     default the register is rewritten once for all of them; `batches_per_step` publishes more often.
+    A batch is pending while any of its lines is undecided, so it may arrive in several files.
     """
     snapshot = Snapshot.continuing(spark, source, target)
     lines = select_lines(read_table(spark, source, "import_lines"), USERS)
     applied = set(snapshot.progress.get("applied_user_batches", ()))
-    delivered = {number for (number,) in lines.select("batch_no").distinct().collect()}
-    pending = sorted(delivered - applied)
+    lines = unseen(lines, snapshot.get(decisions_table(USERS)), "line_id")
+    pending = sorted(number for (number,) in lines.select("batch_no").distinct().collect())
     fault = F.when(F.col("user_id").isNull(), "no_key")
     while pending:
         step = pending[:batches_per_step]
         pending = pending[len(step) :]
         batch = lines.where(F.col("batch_no").between(step[0], step[-1]))
-        batch = unseen(batch, snapshot.get(decisions_table(USERS)), "line_id")
         with scratch_scope(spark):
             changes = _new_winners(snapshot, parse_lines(batch, USERS), fault, USERS)
             untouched = snapshot["users"].join(changes, "user_id", "anti")
@@ -100,7 +131,8 @@ def copy_location_history(spark: SparkSession, source: str, target: str | None =
     )
     snapshot.append(COPY_MOVES, moves)
     sound_moves = snapshot[COPY_MOVES].where(F.col("verdict") == SOUND)
-    history = snapshot.replace(COPY_HISTORY, location_versions(copies, sound_moves))
+    with scratch_scope(spark):
+        history = snapshot.replace(COPY_HISTORY, location_versions(copies, sound_moves))
     snapshot.publish()
     return history
 
@@ -108,30 +140,38 @@ def copy_location_history(spark: SparkSession, source: str, target: str | None =
 def location_versions(copies: DataFrame, moves: DataFrame) -> DataFrame:
     """Each copy's stored branch as version 1, then one version per move to a different branch.
 
-    Senders stamp changes to the minute, and only the last line of a stamp counts. So the lines of
-    even the busiest copy shrink to one per minute before they are put in order.
+    Of lines with the same time, only the last counts. Only the copies that have moves are put in
+    order, and a busy one spans as many tasks as it needs.
     """
     moves = latest_per_key(moves, ["copy_id", "changed_at"], ["line_id"])
-    moves = moves.join(copies, "copy_id", "semi")
-    states = copies.select("copy_id", "library_id").unionByName(
-        moves.select("copy_id", "library_id", F.col("changed_at").alias("valid_from")),
-        allowMissingColumns=True,
+    moves = moves.select("copy_id", "library_id", F.col("changed_at").alias("valid_from"))
+    moves = materialize(moves.join(copies.select("copy_id"), "copy_id"))
+    stored = copies.select("copy_id", "library_id", F.lit(None).cast("timestamp_ntz"))
+    states = moves.union(stored.join(moves.select("copy_id").distinct(), "copy_id"))
+    state = F.struct("library_id", "valid_from")
+    stays = F.col("next.library_id").eqNullSafe(F.col("library_id"))
+    changes = (
+        with_next(states, "next", state, ["valid_from"], "copy_id")
+        .where(F.col("next").isNotNull() & ~stays)
+        .select("copy_id", "next.*")
     )
-    in_order = Window.partitionBy("copy_id").orderBy(F.asc_nulls_first("valid_from"))
-    stays = F.col("library_id").eqNullSafe(F.lag("library_id").over(in_order))
-    return (
-        states.withColumn("starts_version", F.col("valid_from").isNull() | ~stays)
-        .where("starts_version")
-        .select(
-            "copy_id",
-            F.row_number().over(in_order).alias("version"),
-            "library_id",
-            "valid_from",
-            F.lead("valid_from").over(in_order).alias("valid_to"),
-        )
+    # The n-th change ends version n and starts version n + 1.
+    changes = with_row_number(changes, "n", ["valid_from"], "copy_id")
+    starts = changes.union(stored.withColumn("n", F.lit(0))).withColumn("n", F.col("n") + 1)
+    ends = changes.select("copy_id", "n", F.col("valid_from").alias("valid_to"))
+    return starts.join(ends, ["copy_id", "n"], "left").select(
+        "copy_id", F.col("n").cast("int").alias("version"), "library_id", "valid_from", "valid_to"
     )
 
 
+def _checked_changes(snapshot: Snapshot, lines: DataFrame, table: Table) -> DataFrame:
+    """Judge a table's new update lines under its constraints; return the rows that they change."""
+    lines = select_lines(lines, table, UPDATE)
+    lines = unseen(lines, snapshot.get(decisions_table(table)), "line_id")
+    fault = F.when(~F.col("key_stored"), "unknown_key").when(F.col(ORPHAN), ORPHAN)
+    return _new_winners(snapshot, screen_lines(lines, table, snapshot), fault, table)
+
+
 def _new_winners(snapshot: Snapshot, parsed: DataFrame, fault: Column, table: Table) -> DataFrame:
     """Quarantine faulty lines, record each key's winner, and return the rows of the new winners."""
     unsound = F.when(F.col("verdict") != SOUND, F.col("verdict"))

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendlake.operators.joins import narrowed
+from lendlake.operators.joins import narrowed, union_all
 from lendlake.operators.ordering import with_row_number
 
 _LARGEST_ID = 2**63 - 1
+_ABSURD_ID = 2**62
 
 
 def unseen(rows: DataFrame, log: DataFrame | None, key: str) -> DataFrame:
@@ -20,6 +21,15 @@ def unseen(rows: DataFrame, log: DataFrame | None, key: str) -> DataFrame:
     return rows.join(recent, key, "anti").select(rows.columns)
 
 
+def ids_in_use(key: str, table: DataFrame, *pointing: DataFrame) -> DataFrame:
+    """A table's keys, and the ids that the `pointing` tables hold in their column of that name.
+
+    A new row must avoid those too, or it would adopt dangling rows. Absurd ids are left out.
+    """
+    named = (rows.where(F.col(key) < _ABSURD_ID) for rows in pointing)
+    return union_all(rows.select(key) for rows in (table, *named))
+
+
 def with_new_ids(rows: DataFrame, name: str, order: str, taken: DataFrame) -> DataFrame:
     """Add positive ids that rise with `order` and lie above those in the one column of `taken`.
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lendlake.functions.loans import is_open
 from lendlake.functions.numbers import or_zero
-from lendlake.operators.changes import with_new_ids
+from lendlake.operators.changes import ids_in_use, with_new_ids
 from lendlake.operators.joins import skew_join, with_flag
 from lendlake.operators.lending import copies_out
 from lendlake.operators.matching import grant_in_order
@@ -82,14 +82,9 @@ def new_links(decisions: DataFrame) -> DataFrame:
 
 
 def _loan_ids_in_use(loans: DataFrame, links: DataFrame) -> DataFrame:
-    """The loan ids from the newest open loan's on, which lets the scans skip the history.
-
-    Ids in dangling links count too, or a new loan could adopt them; absurd ones are left out.
-    """
+    """The loan ids from the newest open loan's on, which lets the scans skip the history."""
     newest_open = loans.where(is_open()).agg(or_zero(F.max("loan_id"))).scalar()
-    linked = links.where(F.col("loan_id") < 2**62)
-    in_use = loans.select("loan_id").union(linked.select("loan_id"))
-    return in_use.where(F.col("loan_id") >= newest_open)
+    return ids_in_use("loan_id", loans, links).where(F.col("loan_id") >= newest_open)
 
 
 def _screen(

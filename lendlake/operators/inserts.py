@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendlake.operators.changes import with_new_ids
+from lendlake.operators.changes import ids_in_use, with_new_ids
 from lendlake.operators.joins import narrowed, skew_join, with_flag
 from lendlake.operators.links import decide_links
 from lendlake.operators.loan_dates import erase_later_returns, fill_due_dates
 from lendlake.operators.statuses import ACCEPTED, accepted
-from lendlake.schema import LINKS, LOANS, Table
+from lendlake.schema import LINKS, LOANS, STORED_TABLES, Table
 from lendlake.sources.import_lines import SOUND, named_ids, parse_lines
 from lendlake.sources.scratch import materialize
 from lendlake.sources.tables import Tables
@@ -42,7 +42,7 @@ def decide_inserts(lines: DataFrame, table: Table, tables: Tables) -> DataFrame:
     return materialize(decided.select(*lines.columns, status.alias("status"), *table.columns))
 
 
-def rows_to_insert(decisions: DataFrame, table: Table, stored: DataFrame) -> DataFrame:
+def rows_to_insert(decisions: DataFrame, table: Table, tables: Tables) -> DataFrame:
     """The accepted lines as rows of the table, with new ids given and the loan rules applied.
 
     Each row keeps its `line_id`, and as `given_id` the key that the line itself had.
@@ -52,7 +52,12 @@ def rows_to_insert(decisions: DataFrame, table: Table, stored: DataFrame) -> Dat
         return rows
     rows = rows.select("line_id", F.col(table.key).alias("given_id"), *table.columns)
     explicit, keyless = rows.dropna(subset=table.key), rows.where(F.col(table.key).isNull())
-    taken = stored.select(table.key).union(explicit.select(table.key))
+    pointing = [
+        tables[name]
+        for name, child in STORED_TABLES.items()
+        if name in tables and any(field.parent == table.name for field in child.foreign_keys)
+    ]
+    taken = ids_in_use(table.key, tables[table.name], *pointing).union(explicit.select(table.key))
     return explicit.unionByName(with_new_ids(keyless, table.key, "line_id", taken))
 
 
@@ -70,9 +75,7 @@ def _accepted_rows(decisions: DataFrame, table: Table) -> DataFrame:
     return fill_due_dates(erase_later_returns(rows)) if table == LOANS else rows
 
 
-def _decide_keyed_inserts(
-    lines: DataFrame, table: Table, tables: Tables
-) -> DataFrame:
+def _decide_keyed_inserts(lines: DataFrame, table: Table, tables: Tables) -> DataFrame:
     screened = materialize(screen_lines(lines, table, tables))
     claims = (
         screened.where((F.col("verdict") == SOUND) & ~F.col(ORPHAN))
@@ -87,9 +90,7 @@ def _decide_keyed_inserts(
     return skew_join(screened, claims, table.key, "left").withColumn("status", status)
 
 
-def _decide_link_inserts(
-    lines: DataFrame, table: Table, tables: Tables
-) -> DataFrame:
+def _decide_link_inserts(lines: DataFrame, table: Table, tables: Tables) -> DataFrame:
     parsed = materialize(parse_lines(lines, table))
     requests = parsed.where(F.col("verdict") == SOUND).withColumnRenamed("line_id", "seq")
     decided = decide_links(requests, tables["loans"], tables["loans_copies"], tables["copies"])

@@ -45,4 +45,4 @@ def loans_after_extensions(spark: SparkSession, source: Source) -> DataFrame:
 def _new_rows(tables: Tables, table: Table) -> DataFrame:
     lines = select_lines(tables["import_lines"], table, INSERT)
     decisions = decide_inserts(lines, table, tables)
-    return rows_to_insert(decisions, table, tables[table.name])
+    return rows_to_insert(decisions, table, tables)

@@ -126,19 +126,11 @@ class Importer:
         return {line[0]: self._insert(line[0], line[2], line[5]) for line in inserts}
 
     def _insert(self, line_id: int, name: str, payload: str | None) -> str:
-        table = STORED_TABLES.get(name)
-        if table is None or payload is None or payload.count("\t") + 1 != len(table.fields):
-            return "malformed"
-        texts = list(zip(table.fields, payload.split("\t")))
-        try:
-            row = [_value(field, text) for field, text in texts]
-        except ValueError:
-            return "bad_type"
-        given = [(field, value) for field, value in zip(table.fields, row) if value is not None]
-        if any(field.required and text == "\\N" for field, text in texts):
-            return "missing_value"
-        if any(field.allowed and value not in field.allowed for field, value in given):
-            return "bad_domain"
+        verdict, row = parse_line(name, payload)
+        if verdict != "sound":
+            return verdict
+        fields = STORED_TABLES[name].fields
+        given = [(field, value) for field, value in zip(fields, row) if value is not None]
         if any(field.is_key and value in self.keys[name] for field, value in given):
             return "duplicate_key"
         if any(field.parent and value not in self.keys[field.parent] for field, value in given):
@@ -157,6 +149,40 @@ class Importer:
         return "accepted"
 
 
+def parse_line(name: str, payload: str | None) -> tuple[str, list | None]:
+    """An insert's verdict, and its row if that is sound."""
+    table = STORED_TABLES.get(name)
+    if table is None or payload is None or payload.count("\t") + 1 != len(table.fields):
+        return "malformed", None
+    texts = list(zip(table.fields, payload.split("\t")))
+    try:
+        row = [_value(field, text) for field, text in texts]
+    except ValueError:
+        return "bad_type", None
+    if any(field.required and text == "\\N" for field, text in texts):
+        return "missing_value", None
+    if any(f.allowed and value not in (*f.allowed, None) for f, value in zip(table.fields, row)):
+        return "bad_domain", None
+    return "sound", row
+
+
+def update_in_order(tables: Tables, name: str) -> tuple[dict[int, str], list[tuple]]:
+    """Apply one table's updates in the order they were made; return statuses and the table."""
+    rows, statuses = {row[0]: row for row in tables[name]}, {}
+    lines = [line for line in tables["import_lines"] if line[2:4] == (name, "update")]
+    for line_id, *_, payload in sorted(lines, key=lambda line: (line[4], line[0])):
+        status, row = parse_line(name, payload and re.sub("^DEFAULT", "no number", payload))
+        if status != "sound":
+            statuses[line_id] = status
+        elif row[0] not in rows:
+            statuses[line_id] = "unknown_key"
+        elif any(breaks_constraint(*cell, tables) for cell in zip(STORED_TABLES[name].fields, row)):
+            statuses[line_id] = "orphan"
+        else:
+            statuses[line_id], rows[row[0]] = "accepted", tuple(row)
+    return statuses, list(rows.values())
+
+
 def breaks_constraint(field: Field, value: object, tables: Tables) -> bool:
     if value is None:
         return field.required

@@ -1,23 +1,28 @@
 """Loading, inserting and merging: what gets written, and what a rerun does."""
 
 from collections import Counter
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
+from itertools import pairwise
 
 import pyarrow.parquet as pq
 import pytest
 
 from lendlake.catalog import sql_twin
-from lendlake.jobs import inserts, loading, updates
+from lendlake.jobs import desk, inserts, loading, updates
 from lendlake.operators.statuses import RefusedError
 from lendlake.plans import previews
 from lendlake.schema import LOANS, STORED_TABLES, USERS
 from lendlake.sources.snapshot import Snapshot
 from lendlake.sources.tables import SchemaError
-from tests.by_hand import Importer, breaks_constraint
+from tests.by_hand import Importer, breaks_constraint, update_in_order
 from tests.support import (
+    AT_SCALE,
     assert_matches_sql,
     bag,
     deliver,
+    frame,
+    plan_of,
+    settings,
     statuses_of,
     stop_before_publishing,
     write_tables,
@@ -106,6 +111,16 @@ def test_inserted_loans_get_rising_ids_and_keep_them(spark, awkward, awkward_row
     assert bag(Snapshot(spark, target)["loans"]) == bag(expected)
 
 
+def test_an_inserted_loan_does_not_adopt_a_dangling_link(spark, tmp_path):
+    tables = {
+        "loans": [(1, None, None, date(2024, 1, 2), None, None)],
+        "loans_copies": [(2, None), (2**63 - 1, None)],
+        "import_lines": [(1, 1, "loans", "insert", NOON, "DEFAULT\t\\N\t\\N\t2024-01-02\t\\N\t\\N")],
+    }
+    inserted = inserts.insert_loans(spark, write_tables(tmp_path, tables))
+    assert bag(inserted.select("loan_id")) == [(3,)]
+
+
 def test_previews_of_inserts(spark, awkward, awkward_rows):
     added, highest = added_alone(awkward_rows, "copies")
     preview = bag(previews.table_after_inserts(spark, awkward))
@@ -147,6 +162,66 @@ def test_upsert_resumes_at_the_first_unapplied_batch(spark, awkward, target):
     assert Counter(statuses_of(stored[updates.quarantine_table(USERS)]).values())["no_key"] > 0
 
 
+def test_a_batch_of_users_may_arrive_in_two_files(spark, awkward_rows, tmp_path, target):
+    lines = awkward_rows["import_lines"]
+    source = write_tables(tmp_path, awkward_rows | {"import_lines": lines[::2]})
+    updates.upsert_users(spark, source, target)
+    deliver(source, "import_lines", lines[1::2])
+    folders = target, f"{target}-fresh"
+    resumed, fresh = (bag(updates.upsert_users(spark, source, folder)) for folder in folders)
+    assert resumed == fresh
+    resumed, fresh = (bag(Snapshot(spark, f)[updates.quarantine_table(USERS)]) for f in folders)
+    assert resumed and resumed == fresh
+
+
+def test_master_updates_equal_applying_them_in_order(spark, awkward_rows, tmp_path, target):
+    newest_first = sorted(awkward_rows["import_lines"], key=lambda line: line[4], reverse=True)
+    source = write_tables(tmp_path, awkward_rows | {"import_lines": newest_first[:400]})
+    updates.merge_master_changes(spark, source, target)
+    deliver(source, "import_lines", newest_first[400:])
+    with stop_before_publishing():
+        updates.merge_master_changes(spark, source, target)
+    decided = statuses_of(updates.merge_master_changes(spark, source, target))
+
+    stored, expected = Snapshot(spark, target), {}
+    for table in updates.MASTER_TABLES:
+        statuses, rows = update_in_order(awkward_rows, table.name)
+        assert bag(stored[table.name]) == bag(rows)
+        refused = {line: status for line, status in statuses.items() if status != "accepted"}
+        assert statuses_of(stored[updates.quarantine_table(table)]) == refused
+        expected |= statuses
+    assert decided == expected
+    assert {"accepted", "bad_type", "unknown_key", "orphan"} <= set(expected.values())
+
+
+def test_a_moved_copy_is_lent_by_its_new_branch(spark, tmp_path, target):
+    tables = {
+        "libraries": [(n, "Centar", "08:00:00", "20:00:00") for n in (1, 2)],
+        "copies": [(7, None, 1)],
+        "users": [(5, "Ana", "Kos", date(1990, 1, 1), None)],
+        "import_lines": [(1, 1, "copies", "update", NOON, "7\t\\N\t2")],
+        "desk_requests": [(1, "checkout", NOON, 1, 5, 7, None, None)],
+    }
+    source = write_tables(tmp_path, tables)
+    for _ in range(2):
+        assert bag(updates.merge_master_changes(spark, source, target)) == [(1, "copies", "accepted")]
+    assert bag(desk.checkout_copies(spark, source, target).select("library_id")) == [(2,)]
+
+
+def test_the_versions_of_a_copy_with_moves_in_many_tasks(spark):
+    times = [NOON + timedelta(microseconds=n) for n in range(900)]
+    moves = [(n, time, 7, [1, 2, None][n // 3 % 3]) for n, time in enumerate(times)]
+    moves = frame(spark, "line_id long, changed_at timestamp_ntz, copy_id long, library_id long", moves)
+    copies = frame(spark, "copy_id long, library_id long", [(7, 1), (8, None)])
+    periods = enumerate(pairwise([None, *times[3::3], None]))
+    expected = [(7, n + 1, [1, 2, None][n % 3], *period) for n, period in periods]
+    with settings(spark, AT_SCALE):
+        versions = updates.location_versions(copies, moves)
+        assert bag(versions) == [*expected, (8, 1, None, None, None)]
+    assert "windowspecdefinition(copy_id" not in plan_of(versions)
+    assert len(versions.inputFiles()) > 4
+
+
 def test_text_is_cut_to_its_length_but_never_trimmed(spark, tmp_path):
     payload = f"5\t Ana \t{'k' * 50}  \t0001-01-01\tM  "
     source = write_tables(tmp_path, {"import_lines": [(9, 1, "users", "insert", NOON, payload)]})
