@@ -10,7 +10,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendlake.jobs.loan_tables import append_links, live_links, open_loans, update_open_loans
+from lendlake.jobs.loan_tables import (
+    append_links,
+    live_links,
+    named_loans,
+    open_loans,
+    update_open_loans,
+)
 from lendlake.operators.changes import unseen
 from lendlake.operators.checkouts import decide_checkouts, new_links, new_loans, with_copy_out
 from lendlake.operators.extensions import decide_extensions, new_due_dates
@@ -59,21 +65,21 @@ def _decide_checkouts(requests: DataFrame, tables: Snapshot) -> DataFrame:
 
 
 def _decide_links(requests: DataFrame, tables: Snapshot) -> DataFrame:
-    return decide_links(requests, tables["loans"], live_links(tables), tables["copies"])
+    loans = named_loans(tables, requests)
+    return decide_links(requests, loans, live_links(tables), tables["copies"])
 
 
 def _decide_links_per_borrower(requests: DataFrame, tables: Snapshot) -> DataFrame:
-    return decide_links_per_borrower(
-        requests, tables["loans"], live_links(tables), tables["copies"]
-    )
+    loans = named_loans(tables, requests)
+    return decide_links_per_borrower(requests, loans, live_links(tables), tables["copies"])
 
 
 def _decide_extensions(requests: DataFrame, tables: Snapshot) -> DataFrame:
-    return decide_extensions(materialize(with_loan(requests, tables["loans"])))
+    return decide_extensions(materialize(with_loan(requests, named_loans(tables, requests))))
 
 
 def _decide_returns(requests: DataFrame, tables: Snapshot) -> DataFrame:
-    return decide_returns(materialize(with_loan(requests, tables["loans"])))
+    return decide_returns(materialize(with_loan(requests, named_loans(tables, requests))))
 
 
 def _lend(decisions: DataFrame, snapshot: Snapshot) -> None:

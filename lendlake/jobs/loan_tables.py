@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from lendlake.functions.loans import is_open
 from lendlake.operators.changes import update_by_key
+from lendlake.operators.joins import narrowed
+from lendlake.operators.lending import within_id_range
 from lendlake.sources.snapshot import Snapshot
 
 LIVE_LINKS = "live_links"
@@ -39,6 +41,25 @@ def open_loans(snapshot: Snapshot) -> DataFrame:
     return snapshot.read("loans", snapshot.partitions("loans") - {_RETURNED}).where(is_open())
 
 
+def named_loans(snapshot: Snapshot, requests: DataFrame) -> DataFrame:
+    """At least the open loans and those that `requests` name.
+
+    Returned loans are read only for ids that are not found among the others, and only in their range.
+    """
+    partitions = snapshot.partitions("loans")
+    current = snapshot.read("loans", partitions - {_RETURNED})
+    if _RETURNED not in partitions:
+        return current
+    missing = requests.join(narrowed(current, requests, "loan_id"), "loan_id", "anti")
+    return current.unionByName(within_id_range(snapshot.read("loans", [_RETURNED]), missing))
+
+
+def set_history_aside(snapshot: Snapshot) -> None:
+    """Move the returned loans into folders of their own, unless they have some already."""
+    if not snapshot.partitions("loans") & {_OPEN, _RETURNED}:
+        update_open_loans(snapshot)
+
+
 def live_links(snapshot: Snapshot) -> DataFrame:
     """At least all the links whose loan is not known to be returned."""
     return snapshot[LIVE_LINKS if LIVE_LINKS in snapshot else "loans_copies"]

@@ -5,7 +5,10 @@ from pyspark.sql import functions as F
 
 from lendlake.functions.loans import is_open
 from lendlake.functions.text import or_unknown
-from lendlake.operators.joins import narrowed, skew_join
+from lendlake.operators.joins import fan_out_join, narrowed, skew_join
+from lendlake.sources.scratch import materialize
+
+MAX_LISTED_GENRES = 100
 
 
 def open_links(links: DataFrame, loans: DataFrame) -> DataFrame:
@@ -50,14 +53,14 @@ def links_per_book(links: DataFrame, copies: DataFrame) -> DataFrame:
     )
 
 
-def within_id_range(links: DataFrame, loans: DataFrame) -> DataFrame:
-    """The links whose `loan_id` lies between the lowest and the highest of `loans`.
+def within_id_range(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The loans or links whose `loan_id` lies between the lowest and the highest of `wanted`.
 
-    Loan ids mostly rise with time, so for the loans of a period this skips most links at the scan.
+    Loan ids mostly rise with time, so for the loans of a period this skips most rows at the scan.
     """
     # As subqueries the two bounds would be merged into one, which no longer reaches the scan.
-    lowest, highest = loans.agg(F.min("loan_id"), F.max("loan_id")).first()
-    return links.where(F.col("loan_id").between(lowest, highest))
+    lowest, highest = wanted.agg(F.min("loan_id"), F.max("loan_id")).first()
+    return rows.where(F.col("loan_id").between(lowest, highest))
 
 
 def links_of_period(links: DataFrame, loans: DataFrame) -> DataFrame:
@@ -101,7 +104,11 @@ def with_loan(requests: DataFrame, loans: DataFrame) -> DataFrame:
 def with_each_genre(rows: DataFrame, books: DataFrame) -> DataFrame:
     """Each row once per `book_type` in the catalogue, null included.
 
-    Genres are a short list of categories, so they are attached as one array instead of joined.
+    A short list of genres is attached as a constant; a longer one is joined in tiles.
     """
-    genres = books.select("book_type").distinct().agg(F.collect_list(F.struct("book_type")))
-    return rows.withColumn("_genres", genres.scalar()).select(*rows.columns, F.inline("_genres"))
+    genres = books.select("book_type").distinct()
+    listed = [genre for (genre,) in genres.orderBy("book_type").take(MAX_LISTED_GENRES + 1)]
+    if len(listed) <= MAX_LISTED_GENRES:
+        return rows.withColumn("book_type", F.explode(F.lit(listed).cast("array<string>")))
+    sides = (materialize(side.withColumn("_all", F.lit(0))) for side in (rows, genres))
+    return fan_out_join(*sides, ["_all"]).drop("_all")

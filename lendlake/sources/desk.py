@@ -13,4 +13,4 @@ def of_kind(requests: DataFrame, *kinds: str) -> DataFrame:
 
 def once_each(requests: DataFrame) -> DataFrame:
     """Drop repeated deliveries. Rows with the same `seq` are identical."""
-    return requests.dropDuplicates(["seq"] if requests.isStreaming else None)
+    return requests.distinct()

@@ -1,7 +1,8 @@
 """Live views of what happens at the desks, from requests that arrive in any order.
 
-Offline desks report days late and every request must count, so these streams set no watermark.
-Their tables are kept in one folder per week, and a micro-batch rewrites only the weeks it touches.
+Offline desks report days late and every request must count, so these streams set no watermark and
+keep nothing in Spark's state store. Their tables, and the `seq` values that they have counted, are
+kept in one folder per week. A micro-batch reads and rewrites only the weeks that it touches.
 """
 
 from datetime import date, timedelta
@@ -10,12 +11,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendlake.operators.changes import unseen
-from lendlake.operators.joins import fan_out_join, skew_join, union_all
-from lendlake.operators.lending import lent_books
+from lendlake.operators.joins import fan_out_join, union_all
+from lendlake.operators.lending import lent_books, within_id_range
 from lendlake.sources.desk import CHECKOUT, EXTEND, RETURN, of_kind, once_each
+from lendlake.sources.scratch import materialize
 from lendlake.sources.snapshot import Snapshot
 from lendlake.sources.tables import read_table, read_tables
-from lendlake.streaming.runner import Pace, read_feed, run_stream
+from lendlake.streaming.runner import ApplyBatch, Pace, read_feed, run_stream
 
 HOURLY_COUNTS = "desk_hourly"
 VISITS = "user_visits"
@@ -28,19 +30,17 @@ VISIT_GAP = timedelta(minutes=30)
 TREND_DAYS = 7
 RETURN_WITHIN = timedelta(days=7)
 
+# The folder of the few visits that run from one week into another.
+_ACROSS_WEEKS = "across"
+
 
 def stream_desk_hourly(
     spark: SparkSession, source: str, target: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep the number of requests per branch, kind and hour. A late request corrects its hour."""
-    counts = (
-        once_each(read_feed(spark, source, "desk_requests", pace))
-        .groupBy("library_id", "kind", F.window("requested_at", "1 hour"))
-        .agg(F.count("*").alias("n_requests"))
-        .select("library_id", "kind", F.col("window.start").alias("hour_start"), "n_requests")
-    )
+    requests = read_feed(spark, source, "desk_requests", pace)
     snapshot = Snapshot.for_output(spark, target)
-    run_stream(HOURLY_COUNTS, counts, snapshot, _replace_hours, pace, output_mode="update")
+    run_stream(HOURLY_COUNTS, requests, snapshot, _without_repeats(HOURLY_COUNTS, _add_hours), pace)
     return snapshot[HOURLY_COUNTS]
 
 
@@ -51,9 +51,9 @@ def stream_user_visits(
 
     A late request can lengthen a stored visit or join two into one.
     """
-    requests = once_each(read_feed(spark, source, "desk_requests", pace).dropna(subset="user_id"))
+    requests = read_feed(spark, source, "desk_requests", pace).dropna(subset="user_id")
     snapshot = Snapshot.for_output(spark, target)
-    run_stream(VISITS, requests, snapshot, _merge_visits, pace)
+    run_stream(VISITS, requests, snapshot, _without_repeats(VISITS, _merge_visits), pace)
     return snapshot[VISITS]
 
 
@@ -65,9 +65,9 @@ def stream_trending_books(
     def update(snapshot: Snapshot, requests: DataFrame) -> None:
         _update_trends(snapshot, requests, *read_tables(spark, source, "copies", "books"), k)
 
-    requests = once_each(of_kind(read_feed(spark, source, "desk_requests", pace), CHECKOUT))
+    requests = of_kind(read_feed(spark, source, "desk_requests", pace), CHECKOUT)
     snapshot = Snapshot.for_output(spark, target)
-    run_stream(TRENDING, requests, snapshot, update, pace)
+    run_stream(TRENDING, requests, snapshot, _without_repeats(TRENDING, update), pace)
     return snapshot[TRENDING]
 
 
@@ -80,11 +80,10 @@ def stream_extend_then_return(
     """
 
     def update(snapshot: Snapshot, requests: DataFrame) -> None:
-        loans = read_table(spark, source, "loans").select("loan_id")
-        _add_pairs(snapshot, once_each(requests).join(loans, "loan_id"))
+        _add_pairs(snapshot, once_each(requests), read_table(spark, source, "loans"))
 
     requests = of_kind(read_feed(spark, source, "desk_requests", pace), EXTEND, RETURN)
-    requests = requests.select("loan_id", "seq", "kind", "requested_at")
+    requests = requests.dropna(subset="loan_id").select("loan_id", "seq", "kind", "requested_at")
     snapshot = Snapshot.for_output(spark, target)
     run_stream(PAIRS, requests, snapshot, update, pace)
     return snapshot[PAIRS]
@@ -107,16 +106,35 @@ def _with_stored(snapshot: Snapshot, name: str, weeks: set[str], rows: DataFrame
     return rows.unionByName(snapshot.read(name, weeks)) if name in snapshot else rows
 
 
-def _replace_hours(snapshot: Snapshot, counts: DataFrame) -> None:
-    weeks = _weeks_near(counts, "hour_start")
-    if HOURLY_COUNTS in snapshot:
-        stored, hour = snapshot.read(HOURLY_COUNTS, weeks), ["library_id", "kind", "hour_start"]
-        counts = counts.unionByName(skew_join(stored, counts, hour, "anti", match_nulls=True))
+def _without_repeats(name: str, apply_batch: ApplyBatch) -> ApplyBatch:
+    """Pass on only first deliveries. A repeat has the same time, so it is in the same week."""
+    counted = f"{name}_counted"
+
+    def apply_new(snapshot: Snapshot, requests: DataFrame) -> None:
+        earlier = None
+        if counted in snapshot:
+            earlier = snapshot.read(counted, _weeks_near(requests, "requested_at"))
+        new = materialize(once_each(unseen(requests, earlier, "seq")))
+        snapshot.append(counted, new.select("seq", "requested_at"), by=_week("requested_at"))
+        apply_batch(snapshot, new)
+
+    return apply_new
+
+
+def _add_hours(snapshot: Snapshot, requests: DataFrame) -> None:
+    weeks = _weeks_near(requests, "requested_at")
+    hour = F.window("requested_at", "1 hour")["start"].alias("hour_start")
+    new = requests.select("library_id", "kind", hour, F.lit(1).alias("n_requests"))
+    counts = (
+        _with_stored(snapshot, HOURLY_COUNTS, weeks, new)
+        .groupBy("library_id", "kind", "hour_start")
+        .agg(F.sum("n_requests").alias("n_requests"))
+    )
     snapshot.replace(HOURLY_COUNTS, counts, by=_week("hour_start"), partitions=weeks)
 
 
 def _merge_visits(snapshot: Snapshot, requests: DataFrame) -> None:
-    """Merge new requests with the stored visits that end late enough to be touched by them.
+    """Merge new requests with the stored visits of their weeks, and with those across weeks.
 
     Requests in the same half hour always share a visit and are summed up first. So even the
     busiest card has at most 48 rows a day to put in order.
@@ -132,8 +150,7 @@ def _merge_visits(snapshot: Snapshot, requests: DataFrame) -> None:
         )
         .drop("window")
     )
-    earliest = min(_weeks_near(requests, "requested_at", VISIT_GAP), default=str(date.max))
-    weeks = {week for week in snapshot.partitions(VISITS) if week >= earliest}
+    weeks = _weeks_near(requests, "requested_at", VISIT_GAP) | {_ACROSS_WEEKS}
 
     in_order = Window.partitionBy("user_id").orderBy("visit_start")
     ended_before = F.max("visit_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
@@ -150,7 +167,9 @@ def _merge_visits(snapshot: Snapshot, requests: DataFrame) -> None:
         )
         .drop("visit")
     )
-    snapshot.replace(VISITS, visits, by=_week("visit_end"), partitions=weeks)
+    first, last = _week("visit_start"), _week("visit_end")
+    folder = F.when(first == last, first.cast("string")).otherwise(_ACROSS_WEEKS)
+    snapshot.replace(VISITS, visits, by=folder.alias("week"), partitions=weeks)
 
 
 def _update_trends(
@@ -187,14 +206,19 @@ def _shifted(weeks: set[str], by: int) -> set[str]:
     return {str(date.fromisoformat(week) + timedelta(weeks=by)) for week in weeks}
 
 
-def _add_pairs(snapshot: Snapshot, requests: DataFrame) -> None:
-    """Store the requests, which also shows up repeats, and pair them with those near in time."""
+def _add_pairs(snapshot: Snapshot, requests: DataFrame, loans: DataFrame) -> None:
+    """Store the requests, which also shows up repeats, and pair them with those near in time.
+
+    Loans are looked up only for the new pairs, and only within the range of their ids.
+    """
     old = None
     if WAITING in snapshot:
         old = snapshot.read(WAITING, _weeks_near(requests, "requested_at", RETURN_WITHIN))
     new = snapshot.append(WAITING, unseen(requests, old, "seq"), by=_week("requested_at"))
     sides = [(new, new)] if old is None else [(new, new.unionByName(old)), (old, new)]
-    snapshot.append(PAIRS, union_all(_pairs(*side) for side in sides))
+    pairs = materialize(union_all(_pairs(*side) for side in sides))
+    stored = within_id_range(loans, pairs).select("loan_id")
+    snapshot.append(PAIRS, pairs.join(stored, "loan_id").select(pairs.columns))
 
 
 def _pairs(extending: DataFrame, returning: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lendlake.functions.loans import is_open
 from lendlake.jobs.desk import CHECKOUTS, EXTENSIONS, LINKS, RETURNS, DeskRule
-from lendlake.jobs.loan_tables import LIVE_LINKS, keep_live_links, open_loans
+from lendlake.jobs.loan_tables import LIVE_LINKS, keep_live_links, open_loans, set_history_aside
 from lendlake.operators.statuses import ACCEPTED, accepted
 from lendlake.sources.snapshot import Snapshot
 from lendlake.streaming.runner import ApplyBatch, Pace, read_feed, run_stream
@@ -66,10 +66,11 @@ def _follow(
 
 
 def _on_live_links(rule: DeskRule) -> ApplyBatch:
-    """The rule, with the live links set aside once it is clear that batches keep coming."""
+    """The rule, with the history set aside once it is clear that batches keep coming."""
 
     def apply_batch(snapshot: Snapshot, requests: DataFrame) -> None:
         if rule.log in snapshot and LIVE_LINKS not in snapshot:
+            set_history_aside(snapshot)
             keep_live_links(snapshot)
         rule.apply(snapshot, requests)
 

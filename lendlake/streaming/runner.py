@@ -36,12 +36,7 @@ def read_feed(spark: SparkSession, source: str, name: str, pace: Pace) -> DataFr
 
 
 def run_stream(
-    name: str,
-    stream: DataFrame,
-    snapshot: Snapshot,
-    apply_batch: ApplyBatch,
-    pace: Pace,
-    output_mode: str = "append",
+    name: str, stream: DataFrame, snapshot: Snapshot, apply_batch: ApplyBatch, pace: Pace
 ) -> None:
     """Have `apply_batch` write each micro-batch to the snapshot, and publish it.
 
@@ -52,19 +47,17 @@ def run_stream(
 
     def publish_batch(batch: DataFrame, number: int) -> None:
         identity = [spark.sparkContext.getLocalProperty("sql.streaming.queryId"), number]
+        if snapshot.progress.get(bookmark) == identity:
+            return
         with scratch_scope(spark):
-            # One pass commits the stream's state. Reading the rows back in the job's own session
-            # also restores adaptive execution, which Spark turns off inside stateful streams.
-            rows = materialize(batch, spark)
-            if snapshot.progress.get(bookmark) != identity:
-                apply_batch(snapshot, rows)
-                snapshot.merge_appends()
-                snapshot.publish(**{bookmark: identity})
+            # Read back in the job's own session, where Spark also knows how large the batch is.
+            apply_batch(snapshot, materialize(batch, spark))
+            snapshot.merge_appends()
+            snapshot.publish(**{bookmark: identity})
 
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     query = (
-        stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", f"{snapshot.folder}/_streams/{name}")
+        stream.writeStream.option("checkpointLocation", f"{snapshot.folder}/_streams/{name}")
         .foreachBatch(publish_batch)
         .trigger(**trigger)
         .start()

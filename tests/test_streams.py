@@ -2,12 +2,13 @@
 
 import random
 from datetime import date, datetime, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from lendlake.catalog import sql_twin
-from lendlake.jobs.loan_tables import LIVE_LINKS
+from lendlake.jobs.loan_tables import LIVE_LINKS, named_loans, set_history_aside
 from lendlake.jobs.updates import merge_loan_changes
 from lendlake.sources.snapshot import Snapshot
 from lendlake.streaming import desk_activity, desk_rules, import_quality
@@ -18,6 +19,9 @@ from tests.support import (
     assert_matches_sql,
     bag,
     deliver,
+    frame,
+    plan_of,
+    settings,
     statuses_of,
     stop_before_publishing,
     write_tables,
@@ -75,6 +79,7 @@ def test_views_when_the_oldest_requests_come_last(spark, awkward_rows, tmp_path,
     )
     result = run_in_pieces(stream, spark, awkward_rows, "desk_requests", requests, tmp_path, target)
     assert_matches_sql(result, sql_twin(stream), tmp_path)
+    assert not list(Path(target).glob("_streams/*/state"))
 
 
 def test_every_import_line_is_routed_once(spark, awkward_rows, tmp_path, target):
@@ -103,6 +108,32 @@ def test_a_late_request_joins_two_visits_across_a_stop(spark, tmp_path, target):
     assert bag(stream(spark, source, target)) == [visit]
 
 
+def test_a_very_late_request_rewrites_only_its_own_week(spark, tmp_path, target):
+    stream, week = desk_activity.stream_user_visits, 7 * 24 * 60
+    unbroken = [request_at(100 + n, 30 * n) for n in range(3 * week // 30)]
+    apart = [request_at(n, n * week - 600) for n in (5, 6)]
+    source = write_tables(tmp_path, {"desk_requests": unbroken + apart})
+    stream(spark, source, target)
+    before = set(Snapshot(spark, target).parts(desk_activity.VISITS))
+    deliver(source, "desk_requests", [request_at(1, -50 * week), request_at(2, week + 3_000)])
+    assert [visit[3] for visit in bag(stream(spark, source, target))] == [1, len(unbroken) + 1, 1, 1]
+    rewritten = before - set(Snapshot(spark, target).parts(desk_activity.VISITS))
+    assert [part.partition for part in rewritten] == ["across"]
+
+
+def test_returned_loans_are_read_only_for_ids_that_are_not_open(spark, tmp_path, target):
+    lent = date(2024, 1, 2)
+    loans = [(n, None, None, lent, None, lent if n < 50 else None) for n in range(52)]
+    snapshot = Snapshot.continuing(spark, write_tables(tmp_path, {"loans": loans}), target)
+    set_history_aside(snapshot)
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        all_open = named_loans(snapshot, frame(spark, "loan_id long", [(50,), (None,)]))
+        assert "state=returned" not in plan_of(all_open)
+        some_missing = named_loans(snapshot, frame(spark, "loan_id long", [(50,), (7,), (9,)]))
+        assert "GreaterThanOrEqual(loan_id,7), LessThanOrEqual(loan_id,9)" in plan_of(some_missing)
+    assert [loan[0] for loan in bag(some_missing)] == [7, 8, 9, 50, 51]
+
+
 def test_a_batch_delivered_again_after_publishing_is_skipped(spark, tmp_path, target, monkeypatch):
     stream, publish = desk_activity.stream_user_visits, Snapshot.publish
     source = write_tables(tmp_path, {"desk_requests": [request_at(1, 0)]})
