@@ -1,6 +1,7 @@
 """The command line: `lendlake NAME --source FOLDER [options]`.
 
-Each query is a subcommand, and its keyword arguments are that subcommand's options.
+Each query is a subcommand, and its keyword arguments are that subcommand's options. The date that
+reports are evaluated on defaults to today.
 """
 
 import inspect
@@ -13,6 +14,7 @@ from typing import get_args, get_origin
 
 from lendlake.catalog import Query, all_queries
 from lendlake.operators.statuses import RefusedError
+from lendlake.policy import DEFAULT_AS_OF
 from lendlake.session import build_session
 from lendlake.sources.snapshot import MissingTableError
 from lendlake.sources.tables import SchemaError
@@ -64,6 +66,8 @@ def _add_options(command: ArgumentParser, query: Query) -> None:
         if isinstance(kind, UnionType):
             kind = get_args(kind)[0]
         usual = {"default": parameter.default, "help": "default: %(default)s"}
+        if parameter.default == DEFAULT_AS_OF:
+            usual["default"] = "today"
         if parameter.name == "target":
             command.add_argument(flag, required=True, help="folder that the job publishes to")
         elif kind is Pace:

@@ -23,6 +23,11 @@ def test_options_are_typed_by_the_query():
     assert isinstance(options.last, date)
 
 
+def test_reports_are_as_of_today_unless_told_otherwise():
+    before = date.today()
+    assert before <= build_parser().parse_args(["loan_fees", "--source", "a"]).as_of <= date.today()
+
+
 def test_a_job_needs_a_target():
     with pytest.raises(SystemExit):
         build_parser().parse_args(["checkout_copies", "--source", "a"])
@@ -39,7 +44,8 @@ def test_a_report_is_written_to_its_output(spark, awkward, target):
 
 
 def test_a_job_publishes_to_its_target(spark, awkward, target, capsys):
-    main(["daily_fee_ledger", "--source", awkward, "--target", target, "--first", "2024-01-14"])
+    period = ["--first", "2024-01-14", "--last", "2024-01-15"]
+    main(["daily_fee_ledger", "--source", awkward, "--target", target, *period])
     assert Snapshot(spark, target).partitions(LEDGER) == {"2024-01-14", "2024-01-15"}
     assert "outstanding" in capsys.readouterr().out
 
