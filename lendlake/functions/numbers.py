@@ -30,10 +30,10 @@ def euros(cents: Column) -> Column:
     return (cents.cast("decimal(18,0)") * F.lit(Decimal("0.01"))).cast(AMOUNT)
 
 
-def euro_text(amount: Column, if_zero: str) -> Column:
-    """An amount as printed for borrowers, like `4.30e`."""
+def euro_text(amount: Column, if_zero: str | None = None) -> Column:
+    """An amount as printed for borrowers, like `4.30e`, or `if_zero` in place of nothing."""
     printed = F.concat(amount.cast("string"), F.lit(EURO_SUFFIX))
-    return F.when(amount == 0, if_zero).otherwise(printed)
+    return printed if if_zero is None else F.when(amount == 0, if_zero).otherwise(printed)
 
 
 def two_places(value: Column) -> Column:

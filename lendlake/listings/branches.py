@@ -71,8 +71,14 @@ def genre_coverage(spark: SparkSession, source: Source) -> DataFrame:
 
 def genre_strengths(spark: SparkSession, source: Source) -> DataFrame:
     """The genres that each branch holds, by branch and then from its best stocked."""
-    held = genre_coverage(spark, source).where(F.col("n_copies") > 0)
-    return held.orderBy("library_id", F.desc("n_copies"), "genre")
+    libraries, copies, books = read_tables(spark, source, "libraries", "copies", "books")
+    return (
+        copies.join(books, "book_id")
+        .groupBy("library_id", or_unknown("book_type").alias("genre"))
+        .agg(F.count("*").alias("n_copies"))
+        .join(libraries.select("library_id"), "library_id")
+        .orderBy("library_id", F.desc("n_copies"), "genre")
+    )
 
 
 def tariff_genres(spark: SparkSession, source: Source) -> DataFrame:

@@ -1,11 +1,12 @@
 """Listings of books, their authors and their copies."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake.functions.text import catalogue_name, initial, or_unknown
 from lendlake.operators.credits import author_shares
 from lendlake.operators.lending import copies_out, copy_books, links_per_book
+from lendlake.operators.ordering import with_next
 from lendlake.sources.tables import Source, read_table, read_tables
 
 
@@ -90,16 +91,16 @@ def author_debuts(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def release_gaps(spark: SparkSession, source: Source) -> DataFrame:
-    """Each date on which an author released something, with the next such date, if any."""
+    """Each credit of an author with its release date, and the date of that author's next credit.
+
+    Credits of one date follow each other by id. Those whose book is unknown have no date and come
+    last, so the next date is null before them as well as at the end.
+    """
     credits, books = read_tables(spark, source, "book_authors", "books")
-    by_date = Window.partitionBy("author_id").orderBy("release_date")
-    return (
-        credits.dropna(subset="author_id")
-        .join(books, "book_id")
-        .select("author_id", "release_date")
-        .distinct()
-        .withColumn("next_release_date", F.lead("release_date").over(by_date))
-    )
+    dated = credits.dropna(subset="author_id").join(books, "book_id", "left")
+    dated = dated.select("book_author_id", "author_id", "release_date")
+    order = [F.isnull("release_date"), "release_date", "book_author_id"]
+    return with_next(dated, "next_release_date", F.col("release_date"), order, "author_id")
 
 
 def credit_earnings(spark: SparkSession, source: Source) -> DataFrame:

@@ -113,9 +113,13 @@ def same_day_loans(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def renewal_offers(spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """For each open loan with a term: its due date if renewed for as long again, within the cap."""
+    """For each open loan with a term: its due date if renewed for as long again, within the cap.
+
+    A loan that is already due after the cap keeps its date.
+    """
     term = F.datediff("due_date", "loan_date")
-    offer = F.least(F.date_add("due_date", term), F.date_add(F.lit(as_of), EXTENSION_HORIZON_DAYS))
+    cap = F.date_add(F.lit(as_of), EXTENSION_HORIZON_DAYS)
+    offer = F.greatest("due_date", F.least(F.date_add("due_date", term), cap))
     renewable = read_table(spark, source, "loans").where(is_open() & (term > 0))
     return renewable.select("loan_id", "due_date", offer.alias("renewed_due_date"))
 
@@ -156,13 +160,12 @@ def mean_loan_length(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def daily_charges(spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """Each day's standard rate on every charged open loan, from the first of the current month."""
+    """Each day's standard rate on every charged open loan, from the day that it was made."""
     loans, copies, books = read_tables(spark, source, "loans", "copies", "books")
-    first = F.greatest("loan_date", F.lit(as_of.replace(day=1)))
     rate = euros(daily_cents(F.col("day"), F.col("school_reading")))
     return (
         with_branch_tariff(loans.where(is_open()), copies, books)
         .dropna(subset="school_reading")
-        .withColumn("day", each_day(first, last_charged_day(as_of)))
+        .withColumn("day", each_day(F.col("loan_date"), last_charged_day(as_of)))
         .select("loan_id", "day", rate.alias("rate"))
     )

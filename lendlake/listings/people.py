@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from lendlake.functions.loans import is_open
 from lendlake.functions.numbers import euro_text
 from lendlake.functions.text import catalogue_name, gender_label
-from lendlake.policy import ZERO_FEE
 from lendlake.sources.tables import Source, read_table, read_tables
 
 
@@ -63,7 +62,7 @@ def author_salary_labels(spark: SparkSession, source: Source) -> DataFrame:
     salary = F.col("average_salary")
     return authors.join(countries, "country_id").select(
         "author_id",
-        euro_text(salary, if_zero=ZERO_FEE).alias("printed"),
+        euro_text(salary).alias("printed"),
         salary.cast("decimal(18,0)").alias("whole_euros"),
     )
 

@@ -1,3 +1,3 @@
-SELECT author_id, if(average_salary = 0, '0.0e', average_salary || 'e') AS printed,
+SELECT author_id, average_salary || 'e' AS printed,
     round(average_salary)::DECIMAL(18, 0) AS whole_euros
 FROM authors JOIN countries USING (country_id)

@@ -1,10 +1,6 @@
-WITH releases AS (
-    SELECT DISTINCT author_id, release_date FROM book_authors JOIN books USING (book_id)
-)
-SELECT *, (
-    SELECT min(release_date)
-    FROM releases later
-    WHERE later.author_id = this.author_id AND later.release_date > this.release_date
-) AS next_release_date
-FROM releases this
+SELECT book_author_id, author_id, release_date,
+    lead(release_date) OVER (
+        PARTITION BY author_id ORDER BY release_date NULLS LAST, book_author_id
+    ) AS next_release_date
+FROM book_authors LEFT JOIN books USING (book_id)
 WHERE author_id IS NOT NULL

@@ -118,7 +118,7 @@ def next_released_book(spark: SparkSession, source: Source) -> DataFrame:
         spark, source, "authors", "countries", "book_authors", "books"
     )
     homes = authors.select("author_id", "country_id")
-    credited = credited_books(credits, books)
+    credited = materialize(credited_books(credits, books))
     is_debut = F.col("release_date") == F.min("release_date").over(Window.partitionBy("author_id"))
     successors = materialize(
         credited.groupBy("author_id", "release_date")

@@ -3,13 +3,14 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from lendlake.plans.books import top_books_per_library
+from lendlake.plans.books import readers_per_title, top_books_per_library
 from lendlake.plans.branches import top_libraries_by_copies
 from lendlake.plans.fees import loan_fees
 from lendlake.plans.stock import copy_period_flags, idle_copies
 from lendlake.sources.colocation import colocate_loans
-from tests.support import AT_SCALE, bag, plan_of, settings
+from tests.support import AT_SCALE, EAGER_TO_SPLIT, bag, plan_of, settings
 
 
 @pytest.fixture(autouse=True)
@@ -41,6 +42,22 @@ def test_a_period_reaches_the_scans_of_both_loans_and_links(spark, small):
     assert re.search(r"loans_copies\.parquet.*GreaterThanOrEqual\(loan_id,", plan)
 
 
+def test_a_copy_with_a_third_of_all_links_is_split_when_counting_readers(spark):
+    ids, few = spark.range(0, 60_000, 1, 8), spark.range(500)
+    copy = F.when(F.col("id") % 3 == 0, 1).otherwise(F.col("id") % 500)
+    tables = {
+        "users": ids.select(F.xxhash64("id").alias("user_id")),
+        "loans": ids.select(F.col("id").alias("loan_id"), F.xxhash64("id").alias("user_id")),
+        "loans_copies": ids.select(F.col("id").alias("loan_id"), copy.alias("copy_id")),
+        "copies": few.selectExpr("id AS copy_id", "id AS book_id"),
+        "books": few.selectExpr("id AS book_id", "string(id) AS title"),
+    }
+    with settings(spark, AT_SCALE | EAGER_TO_SPLIT):
+        readers = readers_per_title(spark, tables)
+        assert dict(readers.collect())["1"] == 20_080
+        assert re.search(r"Join\(skew=true\) \[copy_id", plan_of(readers))
+
+
 def test_colocated_loans_and_links_join_without_a_shuffle(spark, awkward, target):
     colocated = colocate_loans(spark, awkward, "bucketed", target, buckets=4)
     with settings(spark, AT_SCALE):

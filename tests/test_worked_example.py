@@ -6,6 +6,7 @@ from decimal import Decimal
 import pytest
 
 from lendlake.jobs import desk
+from lendlake.listings.loans import daily_charges, loans_still_out
 from lendlake.plans import authors, books, branches, fees, readers
 from lendlake.sources.snapshot import Snapshot
 from tests.support import bag, rows_of, write_tables
@@ -146,6 +147,12 @@ def test_reports_take_parameters_and_dataframes(spark, library):
     assert bag(fees.loan_fees(spark, frames, as_of=day("2023-12-02")))[0] == (1, Decimal("1.00"))
 
 
+def test_daily_charges_add_up_to_the_fee_of_every_open_loan(spark, small):
+    still_out = loans_still_out(spark, small)
+    charged = fees.loan_fees(spark, small).join(still_out, "loan_id", "semi").where("fee > 0")
+    assert bag(daily_charges(spark, small).groupBy("loan_id").sum("rate")) == bag(charged) != []
+
+
 def test_checkouts(spark, library):
     decisions = bag(desk.checkout_copies(spark, library))
     assert [row[3] for row in decisions] == [
