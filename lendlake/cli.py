@@ -7,7 +7,7 @@ reports are evaluated on defaults to today.
 import inspect
 import logging
 from argparse import ArgumentParser, ArgumentTypeError, RawDescriptionHelpFormatter
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 from types import UnionType
 from typing import get_args, get_origin
@@ -21,16 +21,18 @@ from lendlake.sources.tables import SchemaError
 from lendlake.streaming.runner import Pace
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one query, and write or show its result."""
-    options = vars(build_parser().parse_args(arguments))
+def main(
+    arguments: Sequence[str] | None = None, queries: Mapping[str, Query] | None = None
+) -> None:
+    """Run one of `queries`, by default the whole catalogue, and write or show its result."""
+    options = vars(build_parser(queries).parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("lendlake").setLevel(logging.INFO)
-    query, output = options.pop("query"), options.pop("output")
+    query, source, output = map(options.pop, ("query", "source", "output"))
     if "every" in options:
         options["pace"] = Pace(options.pop("files_per_batch"), options.pop("every"))
     try:
-        result = query(build_session(), **options)
+        result = query(build_session(), source, **options)
     except (MissingTableError, RefusedError, SchemaError) as error:
         raise SystemExit(f"lendlake: {error.args[0]}") from error
     if output:
@@ -39,11 +41,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(truncate=60)
 
 
-def build_parser() -> ArgumentParser:
+def build_parser(queries: Mapping[str, Query] | None = None) -> ArgumentParser:
     """A parser with one subcommand per query."""
     parser = ArgumentParser(prog="lendlake", description="Loan rules, fees and reports on Spark.")
     commands = parser.add_subparsers(required=True, metavar="NAME")
-    for name, query in all_queries().items():
+    for name, query in (queries or all_queries()).items():
         description = inspect.getdoc(query)
         command = commands.add_parser(
             name,

@@ -44,7 +44,7 @@ def open_loans(snapshot: Snapshot) -> DataFrame:
 def named_loans(snapshot: Snapshot, requests: DataFrame) -> DataFrame:
     """At least the open loans and those that `requests` name.
 
-    Returned loans are read only for ids that are not found among the others, and only in their range.
+    Returned loans are read only for ids not found among the others, and only in their range.
     """
     partitions = snapshot.partitions("loans")
     current = snapshot.read("loans", partitions - {_RETURNED})

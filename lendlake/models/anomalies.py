@@ -37,8 +37,8 @@ def unusual_borrowers(
 ) -> DataFrame:
     """The cards whose recent use is far above both their own past and their age group's use.
 
-    Recent use is the loans of the last `recent_days` up to `as_of` plus the checkout requests of the
-    `request_days` from then on; the past is the year before. Two signals are measured: `copies`
+    Recent use is the loans of the last `recent_days` up to `as_of` plus the checkout requests of
+    the `request_days` from then on; the past is the year before. Two signals are measured: `copies`
     taken and `branches` used. `expected` scales a card's past by how its peers' use changed, and
     `score` is the excess in standard deviations. A card is listed, under its stronger signal, if
     that reaches `min_score` and its use is above `peer_limit`, the 99th percentile of its active

@@ -117,7 +117,7 @@ def _branch_rankings(known: DataFrame, readers: DataFrame, popular: DataFrame) -
 
 
 def read_in_a_row(known: DataFrame) -> DataFrame:
-    """For a book that was `read`, the `count` of readers who took `book_id` just before or after."""
+    """For each book `read`, the `count` of readers who took `book_id` just before or after it."""
     both_ways = F.stack(F.lit(2), "book_id", "next", "next", "book_id").alias("read", "book_id")
     followed = with_next(known, "next", F.col("book_id"), ["first_read", "book_id"], "user_id")
     return followed.dropna(subset="next").select(both_ways).groupBy("read", "book_id").count()

@@ -30,9 +30,9 @@ def rebalance_copies(
 
     A branch is short of a book if at least `min_asking` borrowers asked for it at its desk and none
     of its own copies is on the shelf. It should get one copy per `readers_per_copy` of them. A copy
-    is spare if it is on the shelf, was lent at most `max_recent_loans` times in the year to `as_of`,
-    and nobody asked for its book at its own branch. For each book, the least used spare copies go
-    first, each to where the most borrowers wait per copy.
+    is spare if it is on the shelf, was lent at most `max_recent_loans` times in the year to
+    `as_of`, and nobody asked for its book at its own branch. For each book, the least used spare
+    copies go first, each to where the most borrowers wait per copy.
     """
     copies, libraries, loans, links, requests = read_tables(
         spark, source, "copies", "libraries", "loans", "loans_copies", "desk_requests"

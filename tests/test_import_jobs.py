@@ -112,10 +112,11 @@ def test_inserted_loans_get_rising_ids_and_keep_them(spark, awkward, awkward_row
 
 
 def test_an_inserted_loan_does_not_adopt_a_dangling_link(spark, tmp_path):
+    payload = "DEFAULT\t\\N\t\\N\t2024-01-02\t\\N\t\\N"
     tables = {
         "loans": [(1, None, None, date(2024, 1, 2), None, None)],
         "loans_copies": [(2, None), (2**63 - 1, None)],
-        "import_lines": [(1, 1, "loans", "insert", NOON, "DEFAULT\t\\N\t\\N\t2024-01-02\t\\N\t\\N")],
+        "import_lines": [(1, 1, "loans", "insert", NOON, payload)],
     }
     inserted = inserts.insert_loans(spark, write_tables(tmp_path, tables))
     assert bag(inserted.select("loan_id")) == [(3,)]
@@ -204,14 +205,15 @@ def test_a_moved_copy_is_lent_by_its_new_branch(spark, tmp_path, target):
     }
     source = write_tables(tmp_path, tables)
     for _ in range(2):
-        assert bag(updates.merge_master_changes(spark, source, target)) == [(1, "copies", "accepted")]
+        decisions = updates.merge_master_changes(spark, source, target)
+        assert bag(decisions) == [(1, "copies", "accepted")]
     assert bag(desk.checkout_copies(spark, source, target).select("library_id")) == [(2,)]
 
 
 def test_the_versions_of_a_copy_with_moves_in_many_tasks(spark):
     times = [NOON + timedelta(microseconds=n) for n in range(900)]
-    moves = [(n, time, 7, [1, 2, None][n // 3 % 3]) for n, time in enumerate(times)]
-    moves = frame(spark, "line_id long, changed_at timestamp_ntz, copy_id long, library_id long", moves)
+    schema = "line_id long, changed_at timestamp_ntz, copy_id long, library_id long"
+    moves = frame(spark, schema, [(n, t, 7, [1, 2, None][n // 3 % 3]) for n, t in enumerate(times)])
     copies = frame(spark, "copy_id long, library_id long", [(7, 1), (8, None)])
     periods = enumerate(pairwise([None, *times[3::3], None]))
     expected = [(7, n + 1, [1, 2, None][n % 3], *period) for n, period in periods]

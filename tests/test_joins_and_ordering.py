@@ -130,9 +130,9 @@ def test_state_machine_folds_ordinary_keys_without_python(spark):
 def test_state_machine_is_exact_and_linear_when_a_key_spans_blocks(
     spark, caplog, values, ceiling, additive, max_passes
 ):
-    rows = keyed_rows(values)
+    rows, machine = keyed_rows(values), bounded_sum(ceiling, additive)
     with settings(spark, AT_SCALE), caplog.at_level(logging.INFO, "lendlake"):
-        judged = bounded_sum(ceiling, additive).run(with_first_level(spark, rows), rows_per_block=15)
+        judged = machine.run(with_first_level(spark, rows), rows_per_block=15)
         assert bag(judged) == list(levels_by_hand(rows, ceiling))
     blocks_run = [record.args[0] for record in caplog.records]
     assert 0 < len(blocks_run) <= max_passes

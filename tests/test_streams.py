@@ -116,7 +116,8 @@ def test_a_very_late_request_rewrites_only_its_own_week(spark, tmp_path, target)
     stream(spark, source, target)
     before = set(Snapshot(spark, target).parts(desk_activity.VISITS))
     deliver(source, "desk_requests", [request_at(1, -50 * week), request_at(2, week + 3_000)])
-    assert [visit[3] for visit in bag(stream(spark, source, target))] == [1, len(unbroken) + 1, 1, 1]
+    visits = bag(stream(spark, source, target))
+    assert [visit[3] for visit in visits] == [1, len(unbroken) + 1, 1, 1]
     rewritten = before - set(Snapshot(spark, target).parts(desk_activity.VISITS))
     assert [part.partition for part in rewritten] == ["across"]
 

@@ -66,7 +66,7 @@ TABLES = {
         (2, "Obala", "22:00:00", "02:00:00"),
         (3, "Brdo", "09:00:00", "09:00:00"),
     ],
-    "employees": [(n, library, "Iva", "Bilić", _BORN, "Ž") for n, library in enumerate([1, 1, None])],
+    "employees": [(n, at, "Iva", "Bilić", _BORN, "Ž") for n, at in enumerate([1, 1, None])],
     "copies": [(1, 2, 1), (2, 1, 1), (3, 1, 2), (4, 3, 2), (5, 4, 1), (6, 1, 1), (7, None, None)],
     "users": [
         (1, "Mia", "Perić", day("2008-12-15"), "Ž"),
