@@ -4,6 +4,7 @@ import re
 from collections import Counter
 from enum import IntEnum
 from html.parser import HTMLParser
+from itertools import count, filterfalse
 from typing import NamedTuple
 
 
@@ -17,12 +18,17 @@ class Zone(IntEnum):
 
 
 class Block(NamedTuple):
-    """Text between two block-level tags. `link_density` is the share of it that lies in links."""
+    """Text between two block-level tags.
+
+    `link_density` is the share of it that lies in links. Sibling blocks have the same `parent`,
+    which is 0 directly under the body.
+    """
 
     text: str
     link_density: float
     zone: Zone
     heading: bool
+    parent: int
 
 
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -40,13 +46,19 @@ _UNSEEN_TAGS = frozenset(
 _CLOSED_BY_A_SIBLING = frozenset("dd dt li td th tr".split())
 # Words in a class, id or role that name page furniture.
 _BOILERPLATE_WORDS = frozenset(
-    """ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies footer header masthead menu modal nav navbar
-    navigation newsletter notice pagination popup promo related replies reply share sidebar social
-    sponsor sponsored subscribe""".split()
+    """ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment
+    comments complementary consent contentinfo cookie cookies copyright disclaimer foot footer
+    header login masthead menu modal nav navbar navigation newsletter notice pagination popup promo
+    recommended related replies reply share sidebar signup social sponsor sponsored subscribe
+    toolbar topbar widget""".split()
+)
+# Whole classes, ids and roles that usually hold a page's content.
+_CONTENT_NAMES = frozenset(
+    """article article-body article-content content entry entry-content main main-content post
+    post-body post-content story story-body""".split()
 )
 # A class such as "has-sidebar" or "tag-cookies" describes the content; it does not name a part.
-_DESCRIPTIVE_NAME = re.compile(r"(?<!\S)(?:category|has|no|tag|with)[-_]\S*")
+_DESCRIPTIVE_NAME = re.compile(r"(?:category|has|no|tag|with)[-_]")
 _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Za-z][a-z]*")
 _DISPLAY_NONE = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 # Python refuses to convert numbers of thousands of digits; no such reference is a character.
@@ -62,6 +74,8 @@ class _Element(NamedTuple):
     link: bool = False
     unseen: bool = False
     headings_only: bool = False
+    number: int = 0
+    parent: int = 0
 
 
 def page_blocks(html: str) -> list[Block]:
@@ -81,6 +95,7 @@ class _BlockReader(HTMLParser):
         self.blocks: list[Block] = []
         self._open = [_Element()]
         self._open_tags: Counter[str] = Counter()
+        self._numbers = count(1)
         self._texts: list[str] = []
         self._link_chars = 0
 
@@ -95,7 +110,7 @@ class _BlockReader(HTMLParser):
         elif tag == "br":
             self._texts.append(" ")
         if tag not in _VOID_TAGS:
-            self._open.append(_child(self._open[-1], tag, dict(attrs)))
+            self._open.append(_child(self._open[-1], tag, dict(attrs), next(self._numbers)))
             self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -115,7 +130,8 @@ class _BlockReader(HTMLParser):
             element = self._open[-1]
             heading = element.block in _HEADINGS
             zone = Zone.BOILERPLATE if element.headings_only and not heading else element.zone
-            self.blocks.append(Block(text, self._link_chars / len(text), zone, heading))
+            link_density = self._link_chars / len(text)
+            self.blocks.append(Block(text, link_density, zone, heading, element.parent))
         self._texts, self._link_chars = [], 0
 
     def _close(self, tag: str) -> None:
@@ -129,26 +145,30 @@ class _BlockReader(HTMLParser):
                 break
 
 
-def _child(parent: _Element, tag: str, attrs: dict[str, str | None]) -> _Element:
-    _, block, zone, link, unseen, headings_only = parent
-    names = {tag} & _BOILERPLATE_TAGS
-    if attrs and tag not in ("html", "body"):
-        labels = " ".join(attrs.get(name) or "" for name in ("class", "id", "role"))
-        words = map(str.lower, _NAME_WORD.findall(_DESCRIPTIVE_NAME.sub("", labels)))
-        names |= _BOILERPLATE_WORDS.intersection(words)
+def _child(outer: _Element, tag: str, attrs: dict[str, str | None], number: int) -> _Element:
+    if tag in ("html", "body"):
+        return outer._replace(tag=tag)
+    names, furniture, link, unseen = [], {tag} & _BOILERPLATE_TAGS, outer.link, outer.unseen
+    if attrs:
+        names = " ".join(attrs.get(name) or "" for name in ("class", "id", "role")).split()
+        words = _NAME_WORD.findall(" ".join(filterfalse(_DESCRIPTIVE_NAME.match, names)))
+        furniture |= _BOILERPLATE_WORDS.intersection(map(str.lower, words))
         unseen = unseen or "hidden" in attrs or bool(_DISPLAY_NONE.search(attrs.get("style") or ""))
         link = link or (tag == "a" and "href" in attrs)
-
     if tag not in _BLOCK_TAGS:
-        unseen = unseen or bool(names) or tag in _UNSEEN_TAGS
-        return _Element(tag, block, zone, link, unseen, headings_only)
-    if tag == "main" or attrs.get("role") == "main":
+        unseen = unseen or bool(furniture) or tag in _UNSEEN_TAGS
+        return outer._replace(tag=tag, link=link, unseen=unseen)
+
+    zone, headings_only = outer.zone, outer.headings_only
+    if tag == "main":
         zone = max(zone, Zone.MAIN)
-    elif names == {"header"} and zone > Zone.UNMARKED:
+    elif furniture == {"header"} and zone > Zone.UNMARKED:
         # The content's own header holds its title, among bylines and dates.
         headings_only = True
-    elif names:
+    elif furniture or zone == Zone.BOILERPLATE:
         zone = Zone.BOILERPLATE
-    elif zone != Zone.BOILERPLATE and (tag == "article" or attrs.get("role") == "article"):
+    elif tag == "article":
         zone = Zone.ARTICLE
-    return _Element(tag, tag, zone, link, unseen, headings_only)
+    elif _CONTENT_NAMES.intersection(names):
+        zone = max(zone, Zone.MAIN)
+    return _Element(tag, tag, zone, link, unseen, headings_only, number, outer.number)

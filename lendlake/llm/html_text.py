@@ -11,7 +11,7 @@ they say. If it marks an article, only that is considered, and doubtful blocks i
 from collections.abc import Sequence
 from dataclasses import dataclass
 from enum import Enum, auto
-from itertools import accumulate, compress
+from itertools import compress, pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -21,6 +21,8 @@ from lendlake.llm.corpus import or_empty
 from lendlake.llm.html_blocks import Block, Zone, page_blocks
 from lendlake.llm.stop_words import STOP_WORDS
 
+_EDGE = Block("", 0.0, Zone.UNMARKED, heading=False, parent=0)
+
 
 class Label(Enum):
     GOOD = auto()
@@ -28,7 +30,7 @@ class Label(Enum):
     NEAR_GOOD = auto()
     """Undecided; one good neighbour is enough."""
     SHORT = auto()
-    """Undecided; needs good neighbours on both sides, or a good one after it if it is a heading."""
+    """Undecided; between a good and a bad neighbour, it goes with the one that it belongs to."""
 
 
 @dataclass(frozen=True)
@@ -92,24 +94,30 @@ def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
 
 
 def _inherit(blocks: Sequence[Block], labels: Sequence[Label], edges_good: bool) -> list[Label]:
-    """Decide the near-good blocks by their neighbours, and then the short ones by theirs."""
-    labels = list(labels)
-    # With no good block to inherit from, a brief page would lose its only paragraphs.
-    brief = not edges_good and Label.GOOD not in labels
-    for at, (above, below) in enumerate(_good_neighbours(labels, edges_good)):
-        if labels[at] is Label.NEAR_GOOD:
-            labels[at] = Label.GOOD if above or below or brief else Label.BAD
-    for at, (above, below) in enumerate(_good_neighbours(labels, edges_good)):
-        if labels[at] is Label.SHORT:
-            labels[at] = Label.GOOD if below and (above or blocks[at].heading) else Label.BAD
-    return labels
-
-
-def _good_neighbours(labels: Sequence[Label], edges_good: bool) -> list[tuple[bool, bool]]:
-    """For each block, whether the nearest decided block above it is good, and that below it."""
+    """Decide the near-good blocks by their neighbours, and then the short ones by theirs.
 
-    def latest(good: bool, label: Label) -> bool:
-        return label is Label.GOOD or (good and label is not Label.BAD)
-
-    from_below = list(accumulate(reversed(labels), latest, initial=edges_good))
-    return list(zip(accumulate(labels, latest, initial=edges_good), reversed(from_below[:-1])))
+    A heading belongs to the neighbour below it, and another block to the one that is its sibling.
+    """
+    edge = Label.GOOD if edges_good else Label.BAD
+    blocks, labels = [_EDGE, *blocks, _EDGE], [edge, *labels, edge]
+    # With no good block to inherit from, a brief page would lose its only paragraphs.
+    brief = Label.GOOD not in labels
+    for at, above, below in _with_neighbours(labels, Label.NEAR_GOOD):
+        good = brief or Label.GOOD in (labels[above], labels[below])
+        labels[at] = Label.GOOD if good else Label.BAD
+    for at, above, below in _with_neighbours(labels, Label.SHORT):
+        siblings = [other for other in (above, below) if blocks[other].parent == blocks[at].parent]
+        deciding = [below] if blocks[at].heading else siblings or [above, below]
+        labels[at] = Label.BAD if Label.BAD in map(labels.__getitem__, deciding) else Label.GOOD
+    return labels[1:-1]
+
+
+def _with_neighbours(labels: Sequence[Label], undecided: Label) -> list[tuple[int, int, int]]:
+    """Each block with that label, and the nearest decided blocks above and below it."""
+    decided = [at for at, label in enumerate(labels) if label in (Label.GOOD, Label.BAD)]
+    return [
+        (at, above, below)
+        for above, below in pairwise(decided)
+        for at in range(above + 1, below)
+        if labels[at] is undecided
+    ]

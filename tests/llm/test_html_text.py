@@ -47,6 +47,17 @@ def test_rules_alone_decide_a_page_without_named_parts(blocks, expected):
     assert main_text(paragraphs(*blocks)) == "\n".join(expected)
 
 
+def test_a_short_block_goes_with_the_neighbour_that_is_its_sibling():
+    page = f"<div>{LINKS}Welcome</div><div>{paragraphs('First.', LONG, 'Last.')}</div><p>© Example"
+    assert main_text(page) == f"First.\n{LONG}\nLast."
+
+
+def test_a_class_or_id_can_mark_the_content():
+    page = f"""<div id="content"><p>Yes.<p>{KEYWORDS}</div><div><p>{OTHER}</div>
+        <div class="comment"><div class="content">{OTHER}</div></div>"""
+    assert main_text(page) == f"Yes.\n{KEYWORDS}"
+
+
 def test_furniture_goes_however_much_it_reads_like_prose():
     page = f"""<html><head><title>{OTHER}</title><script>var p = "</p><p>{OTHER}";</script>
         <body class="sidebar"><header><h1>Site</h1></header><div id="cookieNotice">{OTHER}</div>
