@@ -22,7 +22,7 @@ from lendlake.llm.arrays import offsets_of, text_slices
 from lendlake.llm.corpus import or_empty
 from lendlake.llm.qgrams import PassageIndex
 from lendlake.operators.ordering import with_running_totals
-from lendlake.sources.scratch import materialize
+from lendlake.sources.scratch import materialize, release
 
 _LEAKS = "array<struct<item_id: bigint, start: bigint, end: bigint, edits: bigint>>"
 _CHUNK_BYTES = 1 << 19
@@ -64,8 +64,8 @@ def find_leaks(
     in full, each row on its own. Other columns are ignored. An empty benchmark leaves every row
     clean, and an empty corpus gives an empty result.
     """
-    return _with_leaks(docs, F.col("doc_id"), benchmark, search).select(
-        F.col("carried").alias("doc_id"),
+    return _with_leaks(docs.select("doc_id", "text"), benchmark, search).select(
+        "row.doc_id",
         (F.size("leaks") > 0).alias("contaminated"),
         F.sort_array(F.array_distinct("leaks.item_id")).alias("item_ids"),
         F.sort_array(F.array_distinct("leaks")).alias("leaks"),
@@ -76,20 +76,19 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()
 ) -> DataFrame:
     """The rows in which `find_leaks` finds nothing, with all their columns unchanged."""
-    searched = _with_leaks(docs, F.struct("*"), benchmark, search)
-    return searched.where(F.size("leaks") == 0).select("carried.*")
+    return _with_leaks(docs, benchmark, search).where(F.size("leaks") == 0).select("row.*")
 
 
-def _with_leaks(
-    docs: DataFrame, carried: Column, benchmark: DataFrame, search: LeakSearch
-) -> DataFrame:
-    rows = docs.select(
-        carried.alias("carried"), or_empty().alias("text"), F.array().cast(_LEAKS).alias("leaks")
-    )
+def _with_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch) -> DataFrame:
+    """Each whole input `row`, with its `leaks`."""
+    rows = docs.select(F.struct("*").alias("row"), F.array().cast(_LEAKS).alias("leaks"))
+    written = []
     for passes, items in enumerate(_item_blocks(benchmark, search.block_chars)):
         if passes:
             # Finish the previous pass, so that no task holds more than one index.
             rows = materialize(rows)
+            release(*written)
+            written = [rows]
         rows = _search_block(rows, items, search)
     return rows
 
@@ -130,7 +129,7 @@ def _search_block(rows: DataFrame, items: list[Row], search: LeakSearch) -> Data
         fields = [(name, pa.int64()) for name in ("item_id", "start", "end", "edits")]
         return pa.array(found, pa.list_(pa.struct(fields)))
 
-    return rows.withColumn("leaks", F.concat("leaks", leaks("text")))
+    return rows.withColumn("leaks", F.concat("leaks", leaks(or_empty("row.text"))))
 
 
 def _closest_leaks(

@@ -90,7 +90,9 @@ class Mix:
     ):
         self._docs, self._settings = docs, settings
         size = F.regexp_count(or_empty(), F.lit(WORD)).cast("long")
-        sized = materialize(docs.select(document_key("source").alias("key"), size.alias("size")))
+        sized = docs.select(document_key("source").alias("key"), size.alias("size"))
+        # Identical rows are interchangeable, so any numbering will do to tell them apart.
+        sized = materialize(sized.withColumn("serial", F.monotonically_increasing_id()))
         names, sizes = _source_sizes(sized)
         weights = weights(names) if callable(weights) else weights
         targets = capped_targets(
@@ -111,7 +113,8 @@ class Mix:
         rows = sized.join(F.broadcast(sources), _source().eqNullSafe(F.col("source")))
         rows = rows.withColumn("lot", F.xxhash64("key", F.lit(settings.seed)))
         # A row with words is identified from here on by its source and the place where it ends.
-        self._rows = with_running_totals(rows, ["lot", "key"], {"end": F.col("size")}, "source_no")
+        order = ["lot", "key", "serial"]
+        self._rows = with_running_totals(rows, order, {"end": F.col("size")}, "source_no")
         self._slots = _draw_slots(docs.sparkSession, sizes, list(map(round, targets)), settings)
 
     def usage(self) -> DataFrame:
@@ -171,7 +174,7 @@ class Mix:
         )
 
     def _excerpts(self, cuts: DataFrame) -> DataFrame:
-        """The input `row` and the `text` of each `cut`, with its white space as it was."""
+        """The `text` of each `cut`, with its white space as it was, and the rest of its `row`."""
 
         def is_whole(cut: Column) -> Column:
             return cut["to"] - cut["from"] == F.col("size")
@@ -186,7 +189,9 @@ class Mix:
             distinct_documents(self._docs, document_key("source"))
             .join(cuts, "key")
             .withColumn("words", F.when(~F.forall("cuts", is_whole), spaced_words))
-            .select("row", F.explode(F.transform("cuts", excerpt)).alias("excerpt"))
+            .select("row", F.transform("cuts", excerpt).alias("excerpts"))
+            .withColumn("row", F.col("row").withField("text", F.lit("")))
+            .select("row", F.explode_outer("excerpts").alias("excerpt"))
             .select("row", "excerpt.*")
         )
 
