@@ -15,56 +15,59 @@ from lendlake.llm.sharding import gather_shards
 from lendlake.llm.simhash import near_duplicate_groups
 
 
-def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+def document_licenses(spark: SparkSession, source: str) -> DataFrame:
     """The licences that each document states."""
-    return scan_licenses(read_corpus_table(spark, folder))
+    return scan_licenses(read_corpus_table(spark, source))
 
 
-def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+def documents_without_repeated_lines(spark: SparkSession, source: str) -> DataFrame:
     """Every document, without the three-line runs that occur earlier in the corpus."""
-    return remove_repeated_lines(read_corpus_table(spark, folder))
+    return remove_repeated_lines(read_corpus_table(spark, source))
 
 
-def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+def benchmark_leaks(spark: SparkSession, source: str) -> DataFrame:
     """Whether, and where, each document quotes the `benchmark` table."""
-    benchmark = read_corpus_table(spark, folder, "benchmark")
-    return find_leaks(read_corpus_table(spark, folder), benchmark)
+    benchmark = read_corpus_table(spark, source, "benchmark")
+    return find_leaks(read_corpus_table(spark, source), benchmark)
 
 
-def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+def quality_verdicts(spark: SparkSession, source: str) -> DataFrame:
     """Each document's counts and verdict; `base_failed` marks the too short or repetitive."""
     base_rules = F.lit([rule.name for rule in BASE_RULES])
-    judged = judge_quality(read_corpus_table(spark, folder))
-    return judged.withColumn("base_failed", F.arrays_overlap("failed_rules", base_rules))
+    judged = judge_quality(read_corpus_table(spark, source))
+    judged = judged.withColumn("base_failed", F.arrays_overlap("failed_rules", base_rules))
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    summary = ["doc_id", *counts, "base_failed", "kept"]
+    return judged.select(*summary, *(name for name in judged.columns if name not in summary))
 
 
-def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+def near_duplicates(spark: SparkSession, source: str) -> DataFrame:
     """Each document's fingerprint in hexadecimal, and the smallest id among its near copies."""
-    groups = near_duplicate_groups(read_corpus_table(spark, folder))
+    groups = near_duplicate_groups(read_corpus_table(spark, source))
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
-def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
+def sharded_documents(spark: SparkSession, source: str) -> DataFrame:
     """Every document with its slot and shard, gathered by shard."""
-    return gather_shards(read_corpus_table(spark, folder))
+    return gather_shards(read_corpus_table(spark, source))
 
 
-def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+def source_mix(spark: SparkSession, source: str) -> DataFrame:
     """The words taken from each document when the sources, in order, weigh 1, 2, 3, 1, ..."""
-    return Mix(read_corpus_table(spark, folder), cyclic_weights).usage()
+    return Mix(read_corpus_table(spark, source), cyclic_weights).usage()
 
 
-def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+def language_model_scores(spark: SparkSession, source: str) -> DataFrame:
     """Every document's scores under a model of nine tenths of them; the rest are `held_out`.
 
     The CRC-32 of the id decides which. Documents without an id are held out.
     """
-    docs = read_corpus_table(spark, folder)
+    docs = read_corpus_table(spark, source)
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 10 == 0, F.lit(True))
     scores = score_documents(docs, train_language_model(docs.where(~held_out)))
     return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
 
 
-def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+def page_texts(spark: SparkSession, source: str) -> DataFrame:
     """The main text of every web page."""
-    return extract_main_text(read_corpus_table(spark, folder, "pages"))
+    return extract_main_text(read_corpus_table(spark, source, "pages"))

@@ -39,7 +39,8 @@ WITH stop_words AS (
            coalesce(repeats.n, 0) AS n_repeat_words,
            coalesce(stops.n, 0) AS n_stop_words,
            len(lines) AS n_lines,
-           len(list_filter(lines, lambda line: regexp_matches(line, '^ *[-*•] '))) AS n_bullet_lines,
+           len(list_filter(lines, lambda line: regexp_matches(line, '^ *[-*•] ')))
+               AS n_bullet_lines,
            len(list_filter(lines, lambda line: regexp_matches(line, '(\.\.\.|…)[ \r]*$')))
                AS n_ellipsis_lines
     FROM docs LEFT JOIN repeats USING (doc) LEFT JOIN stops USING (doc)
@@ -54,17 +55,21 @@ WITH stop_words AS (
            n_bullet_lines / greatest(n_lines, 1) AS bullet_line_ratio,
            n_ellipsis_lines / greatest(n_lines, 1) AS ellipsis_line_ratio
     FROM counts
+), judged AS (
+    SELECT *,
+           list_filter([if(n_words < 50, 'length', NULL),
+                        if(100 * n_repeat_words > 50 * n_words, 'repeat_ratio', NULL),
+                        if(mean_word_length NOT BETWEEN 2.5 AND 12, 'mean_word_length', NULL),
+                        if(symbol_ratio > 0.2, 'symbol_ratio', NULL),
+                        if(stop_word_ratio < 0.04, 'stop_word_ratio', NULL),
+                        if(duplicate_line_ratio > 0.5, 'duplicate_line_ratio', NULL),
+                        if(bullet_line_ratio > 0.9, 'bullet_line_ratio', NULL),
+                        if(ellipsis_line_ratio > 0.5, 'ellipsis_line_ratio', NULL)],
+                       lambda rule: rule IS NOT NULL) AS failed_rules
+    FROM measured
 )
-SELECT *,
-       list_filter([if(n_words < 50, 'length', NULL),
-                    if(100 * n_repeat_words > 50 * n_words, 'repeat_ratio', NULL),
-                    if(mean_word_length NOT BETWEEN 2.5 AND 12, 'mean_word_length', NULL),
-                    if(symbol_ratio > 0.2, 'symbol_ratio', NULL),
-                    if(stop_word_ratio < 0.04, 'stop_word_ratio', NULL),
-                    if(duplicate_line_ratio > 0.5, 'duplicate_line_ratio', NULL),
-                    if(bullet_line_ratio > 0.9, 'bullet_line_ratio', NULL),
-                    if(ellipsis_line_ratio > 0.5, 'ellipsis_line_ratio', NULL)],
-                   lambda rule: rule IS NOT NULL) AS failed_rules,
+SELECT doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
+       n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed,
        len(failed_rules) = 0 AS kept,
-       n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed
-FROM measured
+       * EXCLUDE (doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words)
+FROM judged

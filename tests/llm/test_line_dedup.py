@@ -8,7 +8,7 @@ import pytest
 from lendlake.llm.line_dedup import remove_repeated_lines
 from lendlake.llm.queries import documents_without_repeated_lines
 from tests.llm.support import ODD_ROWS, assert_extra_columns_kept, documents, records
-from tests.support import AT_SCALE, bag, settings
+from tests.support import AT_SCALE, EAGER_TO_SPLIT, bag, plan_of, settings
 
 
 def read_in_order(rows, size=3):
@@ -41,6 +41,14 @@ def test_random_lines_with_a_window_that_a_third_of_all_share(spark, size):
         assert outcome(cleaned) == list(read_in_order(rows, size))
 
 
+def test_a_window_in_every_document_is_split_over_tasks(spark):
+    docs = spark.range(0, 20_000, 1, 8).selectExpr("id AS doc_id", "concat('a\nb\nc\n', id) text")
+    with settings(spark, AT_SCALE | EAGER_TO_SPLIT):
+        cleaned = remove_repeated_lines(docs)
+        assert all(row.text == str(row.doc_id or "a\nb\nc\n0") for row in cleaned.collect())
+        assert "skew=true" in plan_of(cleaned)
+
+
 def test_overlapping_windows_merge_into_spans(spark):
     rows = [(1, "a\nb\nc\nd"), (2, "new\na\n\nb\nc\nd\nown\nb\nc\nd"), (None, "a\nb\nc")]
     found = {row["doc_id"]: row for row in records(remove_repeated_lines(documents(spark, rows)))}

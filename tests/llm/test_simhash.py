@@ -1,6 +1,7 @@
 """Fingerprints against their definition, and groups against comparing all pairs."""
 
 import random
+import re
 from itertools import combinations
 
 import pyarrow.parquet as pq
@@ -18,7 +19,7 @@ from tests.llm.support import (
     prose,
     words,
 )
-from tests.support import bag, frame, plan_of, settings
+from tests.support import AT_SCALE, EAGER_TO_SPLIT, bag, frame, plan_of, settings
 
 
 def plain_fingerprint(text):
@@ -97,6 +98,14 @@ def test_exactly_one_row_of_each_group_stays(spark):
     assert_extra_columns_kept(kept)
 
 
+def test_a_third_of_all_documents_being_copies_is_split_over_tasks(spark):
+    docs = spark.range(0, 30_000, 1, 8).selectExpr("id AS doc_id", "string(id * sign(id % 3)) text")
+    with settings(spark, AT_SCALE | EAGER_TO_SPLIT):
+        groups = near_duplicate_groups(docs)
+        assert all(row.component_id == (row.doc_id % 3 and row.doc_id) for row in groups.collect())
+        assert re.search(r"Join\(skew=true\) \[coalesce\(fingerprint", plan_of(groups))
+
+
 def test_an_empty_table(spark):
     assert bag(near_duplicate_groups(documents(spark, []))) == []
 
