@@ -10,13 +10,14 @@ repeated rows leave one copy, null ids and sources pass through, extra columns a
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lendlake.cli import main
 from lendlake.llm.corpus import read_corpus_table
 from lendlake.llm.decontamination import drop_contaminated
 from lendlake.llm.mixing import Mix, cyclic_weights
 from lendlake.llm.quality import keep_good_documents
 from lendlake.llm.sharding import gather_shards
 from lendlake.llm.simhash import drop_near_duplicates
-from lendlake.sources.scratch import materialize
+from lendlake.sources.scratch import materialize, release
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,7 +56,13 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the `documents` table of a folder."""
-    docs = read_corpus_table(spark, sf_dir)
+    docs, written = read_corpus_table(spark, sf_dir), []
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
+        release(*written)
+        written = [docs]
     return docs
+
+
+if __name__ == "__main__":
+    main(queries={"run": run})
