@@ -7,6 +7,8 @@
 
 Mixer and map learn online: predict some bits, then step against the gradient of their cost. See
 Mahoney, "Adaptive Weighing of Context Models for Lossless Data Compression" (2005).
+
+Arrays are laid out as [predictor, bit, byte], because NumPy is fast only along a long last axis.
 """
 
 from typing import NamedTuple
@@ -20,17 +22,15 @@ from lendlake.llm.lm_pieces import ORDERS, Events, events_of
 MAX_COUNT = np.iinfo(np.uint16).max
 PREDICTORS = len(ORDERS) + 1
 
-# For each byte, its eight bits and the bits before each of them, behind a leading 1.
-BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1)
-NODES = (np.arange(256, 512)[:, None] >> np.arange(8, 0, -1)).astype(np.intp)
-
+_SHIFTS = np.arange(8, -1, -1)[:, None]
+_BIT_LENGTHS = np.frexp(np.arange(2 * MAX_COUNT + 1))[1].astype(np.uint8)
 _PRIOR = 0.2
 _PHASES, _LONG_LEVELS, _MIDDLE_LEVELS = 3, 12, 4
 _MIDDLE = ORDERS.index(4)
 _KNOTS = 25
 _MIXER_RATE, _MAP_RATE = 0.08, 0.03
 _BYTES_PER_UPDATE = 256
-_BYTES_PER_STEP = 2_048
+_BYTES_PER_STEP = 1_024
 _BYTES_PER_SLICE = 1 << 18
 
 
@@ -44,23 +44,24 @@ class Weights(NamedTuple):
     def untrained(cls) -> "Weights":
         """The longest context weighs more the more often it was seen; nothing is corrected."""
         seen = 2.0 ** np.arange(_LONG_LEVELS) - 1
-        trust = (seen / (seen + 16))[None, :, None]
-        mixer = np.empty((_PHASES, _LONG_LEVELS, _MIDDLE_LEVELS, PREDICTORS))
-        mixer[..., :-1], mixer[..., -1] = (1 - trust[..., None]) / (PREDICTORS - 1), trust
+        trust = (seen / (seen + 16))[:, None]
+        mixer = np.empty((PREDICTORS, _PHASES, _LONG_LEVELS, _MIDDLE_LEVELS))
+        mixer[:-1], mixer[-1] = (1 - trust) / (PREDICTORS - 1), trust
         return cls.from_vector(np.append(mixer, np.zeros(256 * _KNOTS)))
 
     @classmethod
     def from_vector(cls, vector: np.ndarray) -> "Weights":
         mixer, corrections = np.split(vector.astype(np.float32), [-256 * _KNOTS])
-        return cls(mixer.reshape(-1, PREDICTORS), corrections)
+        return cls(mixer.reshape(PREDICTORS, -1), corrections)
 
     def vector(self) -> np.ndarray:
         return np.append(self.mixer, self.corrections)
 
 
 class _Prediction(NamedTuple):
-    """Log-odds of a one for each bit, `mixed` and then `refined`, and what they came from."""
+    """Log-odds of a one for the `bits`, `mixed` and then `refined`, and what they came from."""
 
+    bits: np.ndarray
     inputs: np.ndarray
     gate: np.ndarray
     mixed: np.ndarray
@@ -69,15 +70,22 @@ class _Prediction(NamedTuple):
     refined: np.ndarray
 
 
+def bit_paths(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For the eight bits of each byte: the node (a 1 and the bits before it), and the bit."""
+    paths = (data.astype(np.intp) + 256) >> _SHIFTS
+    return paths[:-1], paths[1:] & 1
+
+
 def home_slots(contexts: np.ndarray, n_slots: int) -> np.ndarray:
     """A context counts its bits in the slots `home ^ node`, all within an aligned run of 256."""
     return (contexts & (n_slots - 1)).astype(np.intp)
 
 
 def pack_counts(counts: np.ndarray) -> np.ndarray:
-    """Pairs of counts in 16 bits each. A pair that is too large is scaled down, keeping its odds."""
+    """Rows of zeros and ones in 16 bits each. Larger counts are scaled down, keeping the odds."""
     excess = np.maximum(counts.max(axis=1, keepdims=True) / MAX_COUNT, 1)
-    return np.minimum(np.ceil(counts / excess), MAX_COUNT).astype(np.uint16).view(np.uint32).ravel()
+    zeros, ones = np.minimum(np.ceil(counts / excess), MAX_COUNT).astype(np.uint32).T
+    return zeros | ones << 16
 
 
 def piece_bits(pieces: pa.Array, slots: np.ndarray, weights: Weights) -> np.ndarray:
@@ -87,11 +95,10 @@ def piece_bits(pieces: pa.Array, slots: np.ndarray, weights: Weights) -> np.ndar
         events = events_of(pieces[rows])
         cost = np.empty(len(events.byte))
         for start in range(0, len(cost), _BYTES_PER_STEP):
-            part = events.part(start, _BYTES_PER_STEP)
-            refined = _predict(part, slots, weights, leave_out=False).refined.reshape(-1, 8)
-            nats = np.logaddexp(0, np.where(BITS[part.byte], -refined, refined))
-            cost[start : start + _BYTES_PER_STEP] = nats.sum(axis=1, dtype=np.float64)
-        total[rows] = np.bincount(events.piece, cost, rows.stop - rows.start) / np.log(2)
+            made = _predict(events.part(start, _BYTES_PER_STEP), slots, weights, leave_out=False)
+            odds_against = np.exp(made.refined * (1.0 - 2 * made.bits))
+            cost[start : start + _BYTES_PER_STEP] = np.log2(np.prod(1 + odds_against, axis=0))
+        total[rows] = np.bincount(events.piece, cost, rows.stop - rows.start)
     return total
 
 
@@ -108,7 +115,7 @@ def learn_online(pieces: pa.Array, importance: np.ndarray, slots: np.ndarray) ->
         for start in range(0, len(events.byte), _BYTES_PER_UPDATE):
             part = events.part(start, _BYTES_PER_UPDATE)
             made = _predict(part, slots, weights, leave_out=True)
-            gradients = _gradients(made, part, importance[rows], weights)
+            gradients = _gradients(made, importance[rows][part.piece], weights)
             steps = zip(weights, gradients, squares, (_MIXER_RATE, _MAP_RATE))
             for values, gradient, square, rate in steps:
                 square += gradient**2
@@ -117,40 +124,41 @@ def learn_online(pieces: pa.Array, importance: np.ndarray, slots: np.ndarray) ->
 
 
 def _predict(events: Events, slots: np.ndarray, weights: Weights, leave_out: bool) -> _Prediction:
-    nodes = NODES[events.byte]
-    pairs = slots.take(home_slots(events.contexts, len(slots))[:, None, :] ^ nodes[:, :, None])
-    pairs = pairs.reshape(-1, PREDICTORS).view(np.uint16)
-    zeros, ones = pairs[:, ::2].astype(np.float32), pairs[:, 1::2].astype(np.float32)
+    nodes, bits = bit_paths(events.byte)
+    pairs = slots.take(home_slots(events.contexts, len(slots))[:, None] ^ nodes, mode="clip")
+    zeros, ones = (pairs & MAX_COUNT).astype(np.float32), (pairs >> 16).astype(np.float32)
     if leave_out:
-        bits = BITS[events.byte].reshape(-1, 1)
-        zeros, ones = zeros - (1 - bits), ones - bits
+        own = bits.astype(np.float32)
+        zeros, ones = zeros - (1 - own), ones - own
     inputs = np.log((ones + _PRIOR) / (zeros + _PRIOR))
 
-    long, middle = (np.frexp(zeros[:, at] + ones[:, at])[1] for at in (-1, _MIDDLE))
-    gate = np.repeat(events.phase, 8) * _LONG_LEVELS + np.minimum(long, _LONG_LEVELS - 1)
+    long, middle = (_bit_length(zeros[at] + ones[at]) for at in (-1, _MIDDLE))
+    gate = events.phase * _LONG_LEVELS + np.minimum(long, _LONG_LEVELS - 1)
     gate = gate * _MIDDLE_LEVELS + np.minimum((middle + 2) // 3, _MIDDLE_LEVELS - 1)
-    mixed = np.einsum("ij,ij->i", inputs, weights.mixer.take(gate, axis=0))
+    mixed = (inputs * weights.mixer.take(gate, axis=1)).sum(axis=0)
 
     place = np.clip(mixed + _KNOTS // 2, 0, _KNOTS - 1.001)
     whole = np.floor(place)
-    knot, beyond = nodes.ravel() * _KNOTS + whole.astype(np.intp), place - whole
+    knot, beyond = nodes * _KNOTS + whole.astype(np.intp), place - whole
     below, above = weights.corrections.take(knot), weights.corrections.take(knot + 1)
-    return _Prediction(inputs, gate, mixed, knot, beyond, mixed + below + (above - below) * beyond)
+    refined = mixed + below + (above - below) * beyond
+    return _Prediction(bits, inputs, gate, mixed, knot, beyond, refined)
+
+
+def _bit_length(counts: np.ndarray) -> np.ndarray:
+    return _BIT_LENGTHS.take(counts.astype(np.intp))
 
 
 def _gradients(
-    made: _Prediction, events: Events, importance: np.ndarray, weights: Weights
+    made: _Prediction, importance: np.ndarray, weights: Weights
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each stage's gradient of its own cost, as flat arrays."""
-    bits, scale = BITS[events.byte].ravel(), np.repeat(importance[events.piece], 8)
     mixer_error, map_error = (
-        (0.5 + 0.5 * np.tanh(odds / 2) - bits) * scale for odds in (made.mixed, made.refined)
+        (0.5 + 0.5 * np.tanh(odds / 2) - made.bits) * importance
+        for odds in (made.mixed, made.refined)
     )
-    cells = made.gate[:, None] * PREDICTORS + np.arange(PREDICTORS)
-    blame = mixer_error[:, None] * made.inputs
+    gates, n_gates = made.gate.ravel(), weights.mixer.shape[1]
+    mixer = [np.bincount(gates, blame.ravel(), n_gates) for blame in mixer_error * made.inputs]
     knots = np.append(made.knot, made.knot + 1)
     shares = np.append(map_error * (1 - made.beyond_knot), map_error * made.beyond_knot)
-    return (
-        np.bincount(cells.ravel(), blame.ravel(), weights.mixer.size),
-        np.bincount(knots, shares, weights.corrections.size),
-    )
+    return np.concatenate(mixer), np.bincount(knots, shares, weights.corrections.size)

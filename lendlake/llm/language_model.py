@@ -16,16 +16,17 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lendlake.functions.numbers import or_zero
 from lendlake.llm import context_mixing as mixing
 from lendlake.llm.arrays import offsets_of, run_starts, text_slices
 from lendlake.llm.corpus import or_empty
 from lendlake.llm.lm_pieces import events_of, tokenize
 from lendlake.operators.batches import Batches
 from lendlake.operators.joins import repeat_rows, spread
-from lendlake.sources.scratch import materialize
+from lendlake.sources.scratch import materialize, release
 
 SLOT_BITS = 24
 MAX_COMMON_PIECES = 400_000
@@ -42,7 +43,7 @@ _FIXED_POINT = 1 << 20
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The count `n` of each training `piece`, and the model that was learned from them."""
+    """A trained model, with the count `n` of each training `piece` and its cost in `bits`."""
 
     pieces: DataFrame
     n_tokens: int
@@ -65,7 +66,9 @@ def train_language_model(docs: DataFrame, slot_bits: int = SLOT_BITS) -> Languag
     n_tokens, n_distinct = words.agg(F.sum("n"), F.count("*")).first()
     slots = docs.sparkSession.sparkContext.broadcast(_count_bits(pieces, 1 << slot_bits))
     weights = _learn_weights(pieces, slots) if n_tokens else mixing.Weights.untrained()
-    return LanguageModel(pieces, n_tokens or 0, n_distinct, slots, weights)
+    priced = materialize(pieces.withColumn("bits", _bits(F.col("piece"), slots, weights)))
+    release(pieces)
+    return LanguageModel(priced, n_tokens or 0, n_distinct, slots, weights)
 
 
 def score_documents(
@@ -80,7 +83,7 @@ def score_documents(
     Null and empty texts have just the end token, and texts of any length are scored in full. Each
     row stands on its own, so repeated rows and null ids come back as they went in. Other columns
     are ignored, and an empty table gives an empty result. `max_common_pieces` bounds a broadcast
-    and changes no result: rarer pieces are scored where they occur, and joined to their counts.
+    and changes no result: rarer words get their counts and costs from a join.
     """
     slots, weights = model.slots, model.weights
     common = docs.sparkSession.sparkContext.broadcast(_common_pieces(model, max_common_pieces))
@@ -94,18 +97,21 @@ def score_documents(
 
     measured = docs.select("doc_id", measure(or_empty()).alias("sums")).select("doc_id", "sums.*")
     measured = materialize(measured.withColumn("row", F.monotonically_increasing_id()))
+    unseen = F.when(F.col("n").isNull(), F.col("piece")).otherwise(F.lit(b""))
     rare = (
         measured.select("row", F.explode("rare").alias("piece"))
-        .join(model.pieces, "piece")
+        .join(model.pieces, "piece", "left")
+        .withColumn("bits", F.coalesce("bits", _bits(unseen, slots, weights)))
         .groupBy("row")
         .agg(
-            F.count("*").alias("rare_known"),
+            F.count("n").alias("rare_known"),
+            F.sum("bits").alias("rare_bits"),
             F.sum(F.log10(F.col("n") + BASE_SMOOTHING)).alias("rare_logs"),
         )
     )
-    n_tokens, n_known = F.col("n_tokens"), F.col("n_known") + F.coalesce("rare_known", F.lit(0))
-    known_logs = F.col("logs") + F.coalesce("rare_logs", F.lit(0.0))
-    logs = known_logs + (n_tokens - n_known) * log10(BASE_SMOOTHING)
+    n_tokens, n_known = F.col("n_tokens"), F.col("n_known") + or_zero("rare_known")
+    bits = F.col("bits") + or_zero("rare_bits")
+    logs = F.col("logs") + or_zero("rare_logs") + (n_tokens - n_known) * log10(BASE_SMOOTHING)
     total = model.n_tokens + BASE_SMOOTHING * (model.n_distinct_tokens + 1)
     return measured.join(rare, "row", "left").select(
         "doc_id",
@@ -113,8 +119,8 @@ def score_documents(
         n_known.alias("n_known"),
         F.lit(model.n_tokens).cast("long").alias("train_tokens"),
         (logs - n_tokens * log10(total)).alias("base_score"),
-        (-F.col("bits") * log10(2)).alias("score"),
-        (F.col("bits") / F.col("n_bytes")).alias("bits_per_byte"),
+        (-bits * log10(2)).alias("score"),
+        (bits / F.col("n_bytes")).alias("bits_per_byte"),
     )
 
 
@@ -145,9 +151,9 @@ def _count_bits(pieces: DataFrame, n_slots: int) -> np.ndarray:
         for batch in batches:
             for rows in text_slices(batch["piece"], _PIECE_BYTES):
                 events = events_of(batch["piece"][rows])
-                seen = mixing.home_slots(events.contexts, n_slots) * 256 + events.byte[:, None]
+                seen = mixing.home_slots(events.contexts, n_slots) * 256 + events.byte
                 seen, which = np.unique(seen.ravel(), return_inverse=True)
-                times = batch["n"][rows].to_numpy()[events.piece].repeat(mixing.PREDICTORS)
+                times = np.tile(batch["n"][rows].to_numpy()[events.piece], mixing.PREDICTORS)
                 block, seen = np.divmod(seen, _BLOCK_SLOTS * 256)
                 starts = run_starts(block)
                 columns = [seen.astype(np.int32), np.bincount(which, times).astype(np.int64)]
@@ -155,12 +161,13 @@ def _count_bits(pieces: DataFrame, n_slots: int) -> np.ndarray:
                 yield pa.record_batch([block[starts], *lists], ["block", "seen", "n"])
 
     def add_up(key: tuple, batches: Batches) -> Batches:
-        counts = np.zeros(2 * _BLOCK_SLOTS)
+        counts = np.zeros(2 * _BLOCK_SLOTS, np.int64)
         for batch in batches:
             for seen, times in zip(batch["seen"], batch["n"]):
                 home, byte = np.divmod(seen.values.to_numpy(), 256)
-                cells = (home[:, None] ^ mixing.NODES[byte]) * 2 + mixing.BITS[byte]
-                np.add.at(counts, cells.ravel(), times.values.to_numpy().astype(float).repeat(8))
+                nodes, bits = mixing.bit_paths(byte)
+                cells = (home ^ nodes) * 2 + bits
+                np.add.at(counts, cells.ravel(), np.tile(times.values.to_numpy(), 8))
         packed = mixing.pack_counts(counts.reshape(-1, 2)).tobytes()
         yield pa.record_batch({"block": [key[0].as_py()], "counts": [packed]})
 
@@ -202,9 +209,16 @@ def _learn_weights(pieces: DataFrame, slots: Broadcast) -> mixing.Weights:
     return mixing.Weights.from_vector(means["value"].to_numpy() / _FIXED_POINT)
 
 
+def _bits(piece: Column, slots: Broadcast, weights: mixing.Weights) -> Column:
+    @F.arrow_udf("double")
+    def bits(pieces: pa.Array) -> pa.Array:
+        return pa.array(mixing.piece_bits(pieces, slots.value, weights))
+
+    return bits(piece)
+
+
 def _common_pieces(model: LanguageModel, limit: int) -> pa.Table:
     """At most `limit` short and frequent pieces, with their counts and `bits`."""
-    slots, weights = model.slots, model.weights
     short = model.pieces.where(F.length("piece") <= _MAX_COMMON_BYTES)
     level = F.floor(F.log2("n"))
     levels = []
@@ -212,13 +226,7 @@ def _common_pieces(model: LanguageModel, limit: int) -> pa.Table:
         limit -= size
         if limit >= 0:
             levels.append(candidate)
-
-    @F.arrow_udf("double")
-    def bits(pieces: pa.Array) -> pa.Array:
-        return pa.array(mixing.piece_bits(pieces, slots.value, weights))
-
-    common = short.where(level.isin(levels)).withColumn("bits", bits("piece"))
-    return common.toArrow().combine_chunks()
+    return short.where(level.isin(levels)).toArrow().combine_chunks()
 
 
 def _measure(
@@ -228,8 +236,9 @@ def _measure(
     words, joints, offsets = tokenize(texts)
     pieces = pa.concat_arrays([words.dictionary, joints.dictionary])
     known = common.drop_columns("piece").take(pc.index_in(pieces, common["piece"]))
-    counts, bits = known["n"].fill_null(0).to_numpy(), known["bits"].to_numpy().copy()
-    bits[counts == 0] = mixing.piece_bits(pieces.filter(counts == 0), slots, weights)
+    counts, bits = (known[name].fill_null(0).to_numpy().copy() for name in ("n", "bits"))
+    rare_joints = np.flatnonzero(counts[len(words.dictionary) :] == 0) + len(words.dictionary)
+    bits[rare_joints] = mixing.piece_bits(pieces.take(rare_joints), slots, weights)
     word, joint = words.indices.to_numpy(), joints.indices.to_numpy() + len(words.dictionary)
 
     def per_text(values: np.ndarray) -> np.ndarray:

@@ -35,7 +35,7 @@ class Tokens(NamedTuple):
 
 
 class Events(NamedTuple):
-    """Bytes to predict, each with its piece, its context hashes and its `phase` in the word."""
+    """Bytes to predict, with their piece, their `phase` in the word, and a hash row per context."""
 
     piece: np.ndarray
     byte: np.ndarray
@@ -43,7 +43,7 @@ class Events(NamedTuple):
     phase: np.ndarray
 
     def part(self, start: int, size: int) -> "Events":
-        return Events(*(column[start : start + size] for column in self))
+        return Events(*(column[..., start : start + size] for column in self))
 
 
 def tokenize(texts: pa.Array) -> Tokens:
@@ -73,22 +73,22 @@ def tokenize(texts: pa.Array) -> Tokens:
 
 
 def events_of(pieces: pa.Array) -> Events:
-    """The predicted bytes of some pieces. Only joints hold a space."""
+    """The predicted bytes of some pieces, none for an empty one. Only joints hold a space."""
     data, edges = _framed(pieces, before=1, after=1)
     joint = pc.match_substring(pieces, " ").to_numpy(zero_copy_only=False)
     first = edges[:-1] + 1 + np.where(joint, _JOINT - _HEAD, _HEAD)
-    piece, at = expand_ranges(first, edges[1:] - joint - first)
+    piece, at = expand_ranges(first, np.maximum(edges[1:] - joint - first, 0))
     start = edges[piece]
 
-    contexts = np.empty((len(at), len(ORDERS) + 1), np.uint64)
+    contexts = np.empty((len(ORDERS) + 1, len(at)), np.uint64)
     recent = np.zeros(len(at), np.uint64)
     for back in range(1, max(ORDERS) + 1):
         recent = recent << 8 | data.take(at - back, mode="clip") * (at - back >= start)
         if back in ORDERS:
-            contexts[:, ORDERS.index(back)] = scramble(recent << 8 | back)
+            contexts[ORDERS.index(back)] = scramble(recent << 8 | back)
     _, place = expand_ranges(np.ones(len(pieces), np.int64), np.diff(edges))
     running = np.cumsum(scramble(place.astype(np.uint64) << 8 | data))
-    contexts[:, -1] = scramble(running[at - 1] - running[start])
+    contexts[-1] = scramble(running[at - 1] - running[start])
 
     phase = np.where(joint[piece], at - first[piece], _HEAD)
     return Events(piece, data[at], contexts, phase)

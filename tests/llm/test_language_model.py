@@ -42,7 +42,7 @@ def test_pieces_predict_every_byte_of_a_text_exactly_once():
 
 def test_contexts_depend_only_on_what_came_before():
     events = events_of(pa.array([b"planet", b"plants", b"slant"]))
-    planet, plants, slant = (events.contexts[events.piece == n] for n in range(3))
+    planet, plants, slant = (events.contexts.T[events.piece == n] for n in range(3))
     assert (planet[:3] == plants[:3]).all() and (planet[3] != plants[3]).all()
     assert (plants[3] == slant[3]).tolist() == [True, True, True, True, False, False]
 
@@ -56,7 +56,7 @@ def test_the_slots_count_every_bit_of_every_training_text(model):
     found = tokenize(pa.array([text or "" for _, text in TRAINING]))
     events = events_of(pa.array(found.words.to_pylist() + found.joints.to_pylist()))
     counts = np.zeros((1 << 20, 2))
-    for homes in context_mixing.home_slots(events.contexts, 1 << 20).T:
+    for homes in context_mixing.home_slots(events.contexts, 1 << 20):
         for bit in range(8):
             node = (events.byte.astype(int) + 256) >> (8 - bit)
             np.add.at(counts, (homes ^ node, events.byte >> (7 - bit) & 1), 1)
