@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from lendlake.llm.chat_template import ChatTokenizer, encode_turns, parse, unescape
 from lendlake.llm.corpus import or_empty
+from lendlake.llm.sharing import share
 from lendlake.operators.batches import Batches
 from lendlake.operators.joins import with_flag
 from lendlake.operators.ordering import with_running_totals
@@ -53,7 +54,7 @@ def format_conversations(
     text, and repeated rows are repeated turns. Rows without a `conv_id` form one conversation.
     Other columns are ignored, and an empty table gives an empty result.
     """
-    shared = turns.sparkSession.sparkContext.broadcast(tokenizer)
+    shared = share(turns.sparkSession, tokenizer)
 
     @F.arrow_udf("text string, input_ids array<int>, loss_mask array<boolean>")
     def encode(roles: pa.Array, texts: pa.Array, openings: pa.Array) -> pa.Array:
@@ -87,7 +88,7 @@ def read_back(examples: DataFrame, tokenizer: ChatTokenizer) -> DataFrame:
     `loss_chars` and `loss_sha256` of the unescaped text under the mask; `formatted_chars`,
     `n_tokens` and `n_loss_tokens`. The parts of a split conversation are hashed one at a time.
     """
-    shared = examples.sparkSession.sparkContext.broadcast(tokenizer)
+    shared = share(examples.sparkSession, tokenizer)
 
     def digest(batches: Batches) -> Batches:
         conversations = groupby(_example_rows(batches), itemgetter(0))
@@ -96,8 +97,8 @@ def read_back(examples: DataFrame, tokenizer: ChatTokenizer) -> DataFrame:
         while rows := list(islice(digests, 10_000)):
             yield pa.record_batch(list(map(pa.array, zip(*rows), kinds)), list(_DIGESTS))
 
-    gathered = examples.where("split").repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    in_order = examples.where(~F.col("split")).unionByName(gathered)
+    parts = examples.where("split").repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    in_order = examples.where(~F.col("split")).unionByName(parts)
     schema = ", ".join(map(" ".join, _DIGESTS.items()))
     return in_order.select("conv_id", "input_ids", "loss_mask").mapInArrow(digest, schema)
 

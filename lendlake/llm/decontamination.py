@@ -15,12 +15,13 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from lendlake.llm.arrays import offsets_of, text_slices
 from lendlake.llm.corpus import or_empty
 from lendlake.llm.qgrams import PassageIndex
+from lendlake.llm.sharing import share
 from lendlake.operators.ordering import with_running_totals
 from lendlake.sources.scratch import materialize, release
 
@@ -119,7 +120,7 @@ def _search_block(rows: DataFrame, items: list[Row], search: LeakSearch) -> Data
     if not passages:
         return rows
     index = PassageIndex(passages, search.q, search.error_rate)
-    shared = rows.sparkSession.sparkContext.broadcast((index, item_ids, folding))
+    shared = share(rows.sparkSession, (index, item_ids, folding))
 
     @F.arrow_udf(_LEAKS)
     def leaks(texts: pa.Array) -> pa.Array:

@@ -24,6 +24,7 @@ from lendlake.llm import context_mixing as mixing
 from lendlake.llm.arrays import offsets_of, run_starts, text_slices
 from lendlake.llm.corpus import or_empty
 from lendlake.llm.lm_pieces import events_of, tokenize
+from lendlake.llm.sharing import share
 from lendlake.operators.batches import Batches
 from lendlake.operators.joins import repeat_rows, spread
 from lendlake.sources.scratch import materialize, release
@@ -64,7 +65,7 @@ def train_language_model(docs: DataFrame, slot_bits: int = SLOT_BITS) -> Languag
     pieces = materialize(spread(partial, "piece").groupBy("piece").agg(F.sum("n").alias("n")))
     words = pieces.where(~F.contains("piece", F.lit(b" ")))
     n_tokens, n_distinct = words.agg(F.sum("n"), F.count("*")).first()
-    slots = docs.sparkSession.sparkContext.broadcast(_count_bits(pieces, 1 << slot_bits))
+    slots = share(docs.sparkSession, _count_bits(pieces, 1 << slot_bits))
     weights = _learn_weights(pieces, slots) if n_tokens else mixing.Weights.untrained()
     priced = materialize(pieces.withColumn("bits", _bits(F.col("piece"), slots, weights)))
     release(pieces)
@@ -86,7 +87,7 @@ def score_documents(
     and changes no result: rarer words get their counts and costs from a join.
     """
     slots, weights = model.slots, model.weights
-    common = docs.sparkSession.sparkContext.broadcast(_common_pieces(model, max_common_pieces))
+    common = share(docs.sparkSession, _common_pieces(model, max_common_pieces))
 
     @F.arrow_udf(
         "n_tokens long, n_bytes long, bits double, n_known long, logs double, rare array<binary>"

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from lendlake.llm.corpus import or_empty
 from lendlake.llm.license_templates import TEMPLATES, Template
+from lendlake.llm.sharing import share
 
 MIN_DICE = 0.85
 # Templates are broadcast, so their total size is limited.
@@ -53,7 +54,7 @@ def scan_licenses(
     """
     if sum(len(template.text) for template in templates) > MAX_TEMPLATE_CHARS:
         raise ValueError(f"templates may hold at most {MAX_TEMPLATE_CHARS} characters")
-    shared = docs.sparkSession.sparkContext.broadcast(LicenseMatcher(templates, min_dice))
+    shared = share(docs.sparkSession, LicenseMatcher(templates, min_dice))
 
     @F.arrow_udf("array<struct<license: string, score: double, start: bigint, end: bigint>>")
     def find(texts: pa.Array) -> pa.Array:
