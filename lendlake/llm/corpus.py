@@ -41,7 +41,9 @@ def distinct_documents(docs: DataFrame, key: Column) -> DataFrame:
     Each task trims repeats before the shuffle, and a join on `key` reuses that shuffle.
     """
     details = F.xxhash64(F.to_json(F.col("row").dropFields("text")))
-    keyed = docs.select(key.alias("key"), F.struct("*").alias("row"))
+    # A key read back from Parquet has nullable fields. Casting to match it later would reshuffle.
+    as_stored = docs.select(key).schema.toNullable()[0].dataType
+    keyed = docs.select(key.cast(as_stored).alias("key"), F.struct("*").alias("row"))
     rank = F.row_number().over(Window.partitionBy("key").orderBy(details))
     return keyed.withColumn("rank", rank).where(F.col("rank") == 1).drop("rank")
 
