@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendlake.llm.chat_template import ChatTokenizer, encode_turns, parse, unescape
-from lendlake.llm.corpus import or_empty
+from lendlake.llm.corpus import decodable
 from lendlake.llm.sharing import share
 from lendlake.operators.batches import Batches
 from lendlake.operators.joins import with_flag
@@ -68,8 +68,8 @@ def format_conversations(
     said = F.struct(
         F.col("turn").isNull().alias("unnumbered"),
         "turn",
-        or_empty("role").alias("role"),
-        or_empty().alias("text"),
+        decodable("role").alias("role"),
+        decodable().alias("text"),
     )
     rows = turns.select(F.col("conv_id").cast("long"), said.alias("said"))
     return (

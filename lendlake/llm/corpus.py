@@ -16,6 +16,11 @@ def or_empty(column: str = "text") -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
 
+def decodable(column: str = "text") -> Column:
+    """`or_empty`, with bytes that are not UTF-8 replaced by U+FFFD so that Python can read it."""
+    return F.make_valid_utf8(or_empty(column))
+
+
 def words_of(text: Column) -> Column:
     """The runs of characters between ASCII white space."""
     return F.regexp_extract_all(text, F.lit(WORD), 0)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from lendlake.llm.arrays import offsets_of, text_slices
-from lendlake.llm.corpus import or_empty
+from lendlake.llm.corpus import decodable
 from lendlake.llm.qgrams import PassageIndex
 from lendlake.llm.sharing import share
 from lendlake.operators.ordering import with_running_totals
@@ -96,7 +96,7 @@ def _with_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch) -> Da
 
 def _item_blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[Row]]:
     """The distinct items, in blocks that exceed `block_chars` by at most one item."""
-    items = benchmark.select(F.col("item_id").cast("long"), or_empty().alias("text")).distinct()
+    items = benchmark.select(F.col("item_id").cast("long"), decodable().alias("text")).distinct()
     chars = F.length("text") + 1
     total = items.agg(F.sum(chars)).first()[0] or 0
     if total <= block_chars:
@@ -130,7 +130,7 @@ def _search_block(rows: DataFrame, items: list[Row], search: LeakSearch) -> Data
         fields = [(name, pa.int64()) for name in ("item_id", "start", "end", "edits")]
         return pa.array(found, pa.list_(pa.struct(fields)))
 
-    return rows.withColumn("leaks", F.concat("leaks", leaks(or_empty("row.text"))))
+    return rows.withColumn("leaks", F.concat("leaks", leaks(decodable("row.text"))))
 
 
 def _closest_leaks(

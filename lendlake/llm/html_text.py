@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendlake.llm.corpus import or_empty
+from lendlake.llm.corpus import decodable
 from lendlake.llm.html_blocks import Block, Zone, page_blocks
 from lendlake.llm.stop_words import STOP_WORDS
 
@@ -77,7 +77,7 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
     def extract(htmls: pa.Array) -> pa.Array:
         return pa.array((main_text(html.as_py(), rules) for html in htmls), pa.string())
 
-    extracted = pages.select("page_id", "url", extract(or_empty("html")).alias("text"))
+    extracted = pages.select("page_id", "url", extract(decodable("html")).alias("text"))
     return extracted.withColumn("n_chars", F.length("text").cast("long"))
 
 

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendlake.llm.corpus import or_empty
+from lendlake.llm.corpus import decodable
 from lendlake.llm.license_templates import TEMPLATES, Template
 from lendlake.llm.sharing import share
 
@@ -64,7 +64,7 @@ def scan_licenses(
 
     scores = F.col("findings.score")
     best = F.get("findings", F.array_position(scores, F.array_max(scores)).cast("int") - 1)
-    return docs.select("doc_id", find(or_empty()).alias("findings")).select(
+    return docs.select("doc_id", find(decodable()).alias("findings")).select(
         "doc_id",
         best["license"].alias("license"),
         F.coalesce(best["score"], F.lit(0.0)).alias("score"),

@@ -6,7 +6,7 @@
    for each pass ("epoch") over the source.
 4. Slots are joined to blocks by index.
 
-Only the list of sources reaches the driver, and texts do not move until the mix is decided.
+Only the list of sources is collected, and texts do not move until the mix is decided.
 """
 
 from collections.abc import Callable, Iterator, Mapping, Sequence

@@ -1,6 +1,7 @@
 """Telling documents apart, and moving their texts no more than once."""
 
 from lendlake.llm.corpus import distinct_documents, document_key
+from lendlake.llm.html_text import extract_main_text
 from lendlake.sources.scratch import materialize
 from tests.llm.support import ODD_ROWS, documents
 from tests.support import AT_SCALE, bag, plan_of, settings
@@ -13,3 +14,9 @@ def test_a_join_to_stored_keys_reuses_the_shuffle_of_the_texts(spark):
         joined = distinct_documents(docs, document_key()).join(keys, "key", "semi")
         assert plan_of(joined).count("Exchange hashpartitioning") == 2
     assert bag(joined.select("row.doc_id", "row.text")) == bag(set(ODD_ROWS))
+
+
+def test_bytes_that_are_not_utf8_do_not_stop_a_python_worker(spark):
+    corrupted = "concat('<main>a', string(unhex('FF')), 'b') AS html"
+    pages = spark.range(1).selectExpr("id AS page_id", "'u' AS url", corrupted)
+    assert bag(extract_main_text(pages)) == [(0, "u", "a\ufffdb", 3)]
