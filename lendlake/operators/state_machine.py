@@ -101,7 +101,7 @@ class StateMachine:
         )
 
     def _true_starts(self, blocks: DataFrame) -> dict[BlockId, State]:
-        """The state in which each block really starts. Only states reach the driver."""
+        """The state in which each block really starts. Only states are collected."""
         keys = blocks.groupBy("key").agg(F.count("*"), F.min_by("start", "block")).collect()
         runs: dict[BlockId, Runs] = defaultdict(dict)
         while True:
