@@ -94,7 +94,9 @@ def score_documents(
     )
     def measure(texts: pa.Array) -> pa.Array:
         chunks = (texts[rows] for rows in text_slices(texts, _TEXT_BYTES))
-        return pa.concat_arrays([_measure(c, common.value, slots.value, weights) for c in chunks])
+        sums = [_measure(chunk, common.value, slots.value, weights) for chunk in chunks]
+        _return_freed_memory()
+        return pa.concat_arrays(sums)
 
     measured = docs.select("doc_id", measure(or_empty()).alias("sums")).select("doc_id", "sums.*")
     measured = materialize(measured.withColumn("row", F.monotonically_increasing_id()))
@@ -143,6 +145,7 @@ def _count_pieces(batches: Batches) -> Batches:
                 yield from flush()
     if pending:
         yield from flush()
+    _return_freed_memory()
 
 
 def _count_bits(pieces: DataFrame, n_slots: int) -> np.ndarray:
@@ -256,3 +259,8 @@ def _measure(
         "rare": pa.ListArray.from_arrays(offsets_of(n_rare), pieces.take(word[is_rare])),
     }
     return pa.record_batch(sums).to_struct_array()
+
+
+def _return_freed_memory() -> None:
+    """Workers outlive their tasks, and Arrow would keep what its hash tables took."""
+    pa.default_memory_pool().release_unused()
