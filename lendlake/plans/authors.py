@@ -2,13 +2,13 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendlake.functions.numbers import or_zero, two_places
 from lendlake.functions.text import catalogue_name, gender_label, initial
 from lendlake.operators.credits import author_shares, credited_books
-from lendlake.operators.joins import fan_out_join, repeat_rows, skew_join, union_all
+from lendlake.operators.joins import fan_out_join, repeat_rows, union_all
 from lendlake.policy import ART, MAIN_AUTHOR, SCIENCE
 from lendlake.sources.scratch import materialize
 from lendlake.sources.tables import Source, read_tables
@@ -117,31 +117,12 @@ def next_released_book(spark: SparkSession, source: Source) -> DataFrame:
     authors, countries, credits, books = read_tables(
         spark, source, "authors", "countries", "book_authors", "books"
     )
-    homes = authors.select("author_id", "country_id")
-    credited = materialize(credited_books(credits, books))
-    is_debut = F.col("release_date") == F.min("release_date").over(Window.partitionBy("author_id"))
-    successors = materialize(
-        credited.groupBy("author_id", "release_date")
-        .agg(F.sum("n_credits").alias("n"))
-        .withColumn("n", F.col("n") - is_debut.cast("int"))
-        .where(F.col("n") > 0)
-        .join(homes, "author_id")
-    )
-
-    per_country = successors.groupBy("country_id", "release_date").agg(F.sum("n").alias("times"))
-    same_day = fan_out_join(per_country, _releases(books), ["release_date"])
-    further_credits = skew_join(
-        credited.where(F.col("n_credits") > 1), successors, ["author_id", "release_date"]
-    ).withColumn("times", (F.col("n_credits") - 1) * F.col("n"))
-    dead_ends = (
-        homes.join(credits.groupBy("author_id").count(), "author_id", "left")
-        .join(successors.groupBy("author_id").agg(F.sum("n").alias("n")), "author_id", "left")
-        .withColumn("times", F.coalesce("count", F.lit(1)) - or_zero("n"))
-        .withColumn("title", F.lit(None).cast("string"))
-    )
+    listings = materialize(_successor_listings(authors, credits, books))
+    by_date = listings.dropna(subset="release_date").drop("title")
+    same_day = fan_out_join(by_date, _releases(books), ["release_date"])
     listed = union_all(
         part.select("country_id", "title", "times")
-        for part in (same_day, further_credits, dead_ends)
+        for part in (same_day, listings.where(F.col("release_date").isNull()))
     )
     named = listed.groupBy("country_id", "title").agg(F.sum("times").alias("times"))
     named = named.join(countries, "country_id", "left").select(
@@ -207,3 +188,38 @@ def second_book_by_country(spark: SparkSession, source: Source) -> DataFrame:
 
 def _releases(books: DataFrame) -> DataFrame:
     return books.select("book_id", "release_date", "title")
+
+
+def _successor_listings(authors: DataFrame, credits: DataFrame, books: DataFrame) -> DataFrame:
+    """How many `times` each country lists all books of a `release_date`, or else one `title`."""
+    dated, n_credits = F.col("release_date"), F.col("n_credits")
+    repeated = F.when(F.col("count") > 1, F.struct("title", "count"))
+    per_date = (
+        credits.dropna(subset="author_id")
+        .groupBy("author_id", "book_id")
+        .count()
+        .join(books, "book_id", "left")
+        .groupBy("author_id", "release_date")
+        .agg(F.sum("count").alias("n_credits"), F.collect_list(repeated).alias("repeated"))
+    )
+    is_debut = dated == F.min(dated).over(Window.partitionBy("author_id"))
+    successors = F.when(dated.isNotNull(), n_credits - is_debut.cast("int")).otherwise(0)
+
+    def listing(times: Column, day: Column = F.lit(None), title: Column = F.lit(None)) -> Column:
+        return F.struct(day.cast("date"), title.cast("string"), times.cast("long"))
+
+    n = F.col("successors")
+    whole_date, dead_ends = listing(n, day=dated), listing(F.coalesce(n_credits, F.lit(1)) - n)
+    further_credits = F.transform(
+        F.coalesce("repeated", F.array()),
+        lambda book: listing((book["count"] - 1) * n, title=book["title"]),
+    )
+    each = F.inline(F.concat(F.array(whole_date, dead_ends), further_credits))
+    return (
+        authors.join(per_date, "author_id", "left")
+        .withColumn("successors", successors)
+        .select("country_id", each.alias("release_date", "title", "times"))
+        .where(F.col("times") > 0)
+        .groupBy("country_id", "release_date", "title")
+        .agg(F.sum("times").alias("times"))
+    )

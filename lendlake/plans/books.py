@@ -64,11 +64,16 @@ def readers_per_title(spark: SparkSession, source: Source) -> DataFrame:
     books, copies, links, loans, users = read_tables(
         spark, source, "books", "copies", "loans_copies", "loans", "users"
     )
+    # Readings carry a title's lowest book id instead of its text.
+    titles = books.groupBy("title").agg(F.min("book_id").alias("title_id"))
+    title_ids = skew_join(books, titles, "title").select("book_id", "title_id")
     return (
         registered_links(links, loans, users)
-        .join(copy_books(copies, books), "copy_id")
-        .groupBy("title")
+        .join(copy_books(copies, title_ids), "copy_id")
+        .groupBy("title_id")
         .agg(F.count_distinct("user_id").alias("n_readers"))
+        .join(titles, "title_id")
+        .select("title", "n_readers")
     )
 
 
