@@ -32,11 +32,11 @@ class Block(NamedTuple):
 
 
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-_BOILERPLATE_TAGS = frozenset("aside dialog footer form header menu nav".split())
+_BOILERPLATE_TAGS = frozenset("aside dialog footer header menu nav".split())
 _BLOCK_TAGS = _HEADINGS.union(
     _BOILERPLATE_TAGS,
     """address article blockquote body caption center dd details div dl dt fieldset figcaption
-    figure hr legend li main ol p pre section summary table td th tr ul""".split(),
+    figure form hr legend li main ol p pre section summary table td th tr ul""".split(),
 )
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _UNSEEN_TAGS = frozenset(
@@ -74,6 +74,7 @@ class _Element(NamedTuple):
     link: bool = False
     unseen: bool = False
     headings_only: bool = False
+    in_form: bool = False
     number: int = 0
     parent: int = 0
 
@@ -81,7 +82,9 @@ class _Element(NamedTuple):
 def page_blocks(html: str) -> list[Block]:
     """The visible blocks in page order, with references decoded and white space collapsed."""
     reader = _BlockReader()
-    reader.feed(_OVERLONG_REFERENCE.sub("�", html).replace("<![", "<!["[:2] + " ["))
+    html = _OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html)
+    # Browsers read "<![" as the start of a comment, where some versions of the parser raise.
+    reader.feed(html.replace("<![", "<! ["))
     reader.close()
     reader.end_block()
     return reader.blocks
@@ -129,7 +132,8 @@ class _BlockReader(HTMLParser):
         if self._texts and (text := " ".join("".join(self._texts).split())):
             element = self._open[-1]
             heading = element.block in _HEADINGS
-            zone = Zone.BOILERPLATE if element.headings_only and not heading else element.zone
+            excluded = element.in_form or (element.headings_only and not heading)
+            zone = Zone.BOILERPLATE if excluded else element.zone
             link_density = self._link_chars / len(text)
             self.blocks.append(Block(text, link_density, zone, heading, element.parent))
         self._texts, self._link_chars = [], 0
@@ -156,10 +160,12 @@ def _child(outer: _Element, tag: str, attrs: dict[str, str | None], number: int)
         unseen = unseen or "hidden" in attrs or bool(_DISPLAY_NONE.search(attrs.get("style") or ""))
         link = link or (tag == "a" and "href" in attrs)
     if tag not in _BLOCK_TAGS:
-        unseen = unseen or bool(furniture) or tag in _UNSEEN_TAGS
+        # Inside preformatted text, classes such as "comment" only colour the syntax.
+        unseen = unseen or tag in _UNSEEN_TAGS or (bool(furniture) and outer.block != "pre")
         return outer._replace(tag=tag, link=link, unseen=unseen)
 
     zone, headings_only = outer.zone, outer.headings_only
+    is_content = tag in ("article", "main") or not _CONTENT_NAMES.isdisjoint(names)
     if tag == "main":
         zone = max(zone, Zone.MAIN)
     elif furniture == {"header"} and zone > Zone.UNMARKED:
@@ -167,8 +173,8 @@ def _child(outer: _Element, tag: str, attrs: dict[str, str | None], number: int)
         headings_only = True
     elif furniture or zone == Zone.BOILERPLATE:
         zone = Zone.BOILERPLATE
-    elif tag == "article":
-        zone = Zone.ARTICLE
-    elif _CONTENT_NAMES.intersection(names):
-        zone = max(zone, Zone.MAIN)
-    return _Element(tag, tag, zone, link, unseen, headings_only, number, outer.number)
+    elif is_content:
+        zone = max(zone, Zone.ARTICLE if tag == "article" else Zone.MAIN)
+    # Some sites wrap the whole page in a form, so content that is marked inside one still counts.
+    in_form = tag == "form" or (outer.in_form and not is_content)
+    return _Element(tag, tag, zone, link, unseen, headings_only, in_form, number, outer.number)

@@ -71,7 +71,7 @@ def _windows(docs: DataFrame, window: int) -> DataFrame:
     lines = F.col("lines")
 
     def trimmed(line: Column, number: Column) -> Column:
-        return F.struct(F.trim(line, F.lit(" \t\v\f\r")).alias("text"), number.alias("number"))
+        return F.struct(F.btrim(line, F.lit(" \t\v\f\r")).alias("text"), number.alias("number"))
 
     def starting_at(line: Column, at: Column) -> Column:
         texts = [lines[at + step]["text"] for step in range(window)]

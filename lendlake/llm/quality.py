@@ -147,5 +147,5 @@ def _is_bullet(line: Column) -> Column:
 
 
 def _trails_off(line: Column) -> Column:
-    line = F.rtrim(line, F.lit(" \r"))
+    line = F.btrim(line, F.lit(" \r"))
     return line.endswith("...") | line.endswith("…")

@@ -53,7 +53,7 @@ def test_a_short_block_goes_with_the_neighbour_that_is_its_sibling():
 
 
 def test_a_class_or_id_can_mark_the_content():
-    page = f"""<div id="content"><p>Yes.<p>{KEYWORDS}</div><div><p>{OTHER}</div>
+    page = f"""<form><div id="content"><p>Yes.<p>{KEYWORDS}<form>{OTHER}</form></div><p>{OTHER}
         <div class="comment"><div class="content">{OTHER}</div></div>"""
     assert main_text(page) == f"Yes.\n{KEYWORDS}"
 
@@ -80,8 +80,9 @@ def test_furniture_goes_however_much_it_reads_like_prose():
         ('<p title="a > b">x<![if odd]><![?]>y<img src="z"/>', "xy"),
         ("<p>x&#" + "9" * 5_000 + ";", "x�"),
         ("<div>" * 20_000 + "deep", "deep"),
+        ('<pre>x = 1  <span class="comment"># one</span></pre>', "x = 1 # one"),
     ],
-    ids=["references", "inline", "stray", "unclosed", "declarations", "huge reference", "deep"],
+    ids=["references", "inline", "stray", "unclosed", "declarations", "huge", "deep", "code"],
 )
 def test_untidy_markup(body, expected):
     assert main_text(f"<article>{body}") == expected
