@@ -43,7 +43,7 @@ def main(
 
 def build_parser(queries: Mapping[str, Query] | None = None) -> ArgumentParser:
     """A parser with one subcommand per query."""
-    parser = ArgumentParser(prog="lendlake", description="Loan rules, fees and reports on Spark.")
+    parser = ArgumentParser(prog="lendlake", description="Run a report or job on Spark.")
     commands = parser.add_subparsers(required=True, metavar="NAME")
     for name, query in (queries or all_queries()).items():
         description = inspect.getdoc(query)

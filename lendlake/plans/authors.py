@@ -191,7 +191,10 @@ def _releases(books: DataFrame) -> DataFrame:
 
 
 def _successor_listings(authors: DataFrame, credits: DataFrame, books: DataFrame) -> DataFrame:
-    """How many `times` each country lists all books of a `release_date`, or else one `title`."""
+    """How many `times` each country lists all books of a `release_date`, or else one `title`.
+
+    The books gathered for one author and date are at most the square root of the rows they yield.
+    """
     dated, n_credits = F.col("release_date"), F.col("n_credits")
     repeated = F.when(F.col("count") > 1, F.struct("title", "count"))
     per_date = (
