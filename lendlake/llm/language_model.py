@@ -172,7 +172,7 @@ def _count_bits(pieces: DataFrame, n_slots: int) -> np.ndarray:
                 nodes, bits = mixing.bit_paths(byte)
                 cells = (home ^ nodes) * 2 + bits
                 np.add.at(counts, cells.ravel(), np.tile(times.values.to_numpy(), 8))
-        packed = mixing.pack_counts(counts.reshape(-1, 2)).tobytes()
+        packed = pa.compress(mixing.pack_counts(counts.reshape(-1, 2)), "zstd", asbytes=True)
         yield pa.record_batch({"block": [key[0].as_py()], "counts": [packed]})
 
     # Neighbours in sorted order share most contexts, so more is summed before the shuffle.
@@ -181,7 +181,8 @@ def _count_bits(pieces: DataFrame, n_slots: int) -> np.ndarray:
     blocks = partial.groupBy("block").applyInArrow(add_up, "block bigint, counts binary").toArrow()
     slots = np.zeros((n_slots // _BLOCK_SLOTS, _BLOCK_SLOTS), np.uint32)
     for block, counts in zip(*blocks.columns):
-        slots[block.as_py()] = np.frombuffer(counts.as_buffer(), np.uint32)
+        unpacked = pa.decompress(counts.as_buffer(), slots[0].nbytes, "zstd")
+        slots[block.as_py()] = np.frombuffer(unpacked, np.uint32)
     return slots.ravel()
 
 
