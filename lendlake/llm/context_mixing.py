@@ -89,16 +89,17 @@ def pack_counts(counts: np.ndarray) -> np.ndarray:
 
 
 def piece_bits(pieces: pa.Array, slots: np.ndarray, weights: Weights) -> np.ndarray:
-    """The number of bits that the model needs for each piece."""
+    """The bits that the model needs for each piece. Shared beginnings are priced once."""
     total = np.zeros(len(pieces))
     for rows in text_slices(pieces, _BYTES_PER_SLICE):
-        events = events_of(pieces[rows])
+        every_event = events_of(pieces[rows])
+        events, which = every_event.distinct()
         cost = np.empty(len(events.byte))
         for start in range(0, len(cost), _BYTES_PER_STEP):
             made = _predict(events.part(start, _BYTES_PER_STEP), slots, weights, leave_out=False)
-            odds_against = np.exp(made.refined * (1.0 - 2 * made.bits))
+            odds_against = np.exp(made.refined * (1 - 2 * made.bits), dtype=np.float64)
             cost[start : start + _BYTES_PER_STEP] = np.log2(np.prod(1 + odds_against, axis=0))
-        total[rows] = np.bincount(events.piece, cost, rows.stop - rows.start)
+        total[rows] = np.bincount(every_event.piece, cost[which], rows.stop - rows.start)
     return total
 
 
@@ -108,7 +109,7 @@ def learn_online(pieces: pa.Array, importance: np.ndarray, slots: np.ndarray) ->
     `slots` already count these very bits. Each is taken out again before it is predicted, or the
     mixer would learn to trust contexts that were seen only once.
     """
-    weights = Weights.untrained()
+    weights, importance = Weights.untrained(), importance.astype(np.float32)
     squares = [np.full(values.size, importance.mean() ** 2) for values in weights]
     for rows in text_slices(pieces, _BYTES_PER_SLICE):
         events = events_of(pieces[rows])
@@ -118,6 +119,7 @@ def learn_online(pieces: pa.Array, importance: np.ndarray, slots: np.ndarray) ->
             gradients = _gradients(made, importance[rows][part.piece], weights)
             steps = zip(weights, gradients, squares, (_MIXER_RATE, _MAP_RATE))
             for values, gradient, square, rate in steps:
+                gradient = gradient.astype(np.float32)
                 square += gradient**2
                 values -= (rate * gradient / np.sqrt(square)).reshape(values.shape)
     return weights
@@ -125,11 +127,12 @@ def learn_online(pieces: pa.Array, importance: np.ndarray, slots: np.ndarray) ->
 
 def _predict(events: Events, slots: np.ndarray, weights: Weights, leave_out: bool) -> _Prediction:
     nodes, bits = bit_paths(events.byte)
+    bits = bits.astype(np.float32)
     pairs = slots.take(home_slots(events.contexts, len(slots))[:, None] ^ nodes, mode="clip")
     zeros, ones = (pairs & MAX_COUNT).astype(np.float32), (pairs >> 16).astype(np.float32)
     if leave_out:
-        own = bits.astype(np.float32)
-        zeros, ones = zeros - (1 - own), ones - own
+        zeros -= 1 - bits
+        ones -= bits
     inputs = np.log((ones + _PRIOR) / (zeros + _PRIOR))
 
     long, middle = (_bit_length(zeros[at] + ones[at]) for at in (-1, _MIDDLE))

@@ -65,9 +65,11 @@ def train_language_model(docs: DataFrame, slot_bits: int = SLOT_BITS) -> Languag
     pieces = materialize(spread(partial, "piece").groupBy("piece").agg(F.sum("n").alias("n")))
     words = pieces.where(~F.contains("piece", F.lit(b" ")))
     n_tokens, n_distinct = words.agg(F.sum("n"), F.count("*")).first()
-    slots = share(docs.sparkSession, _count_bits(pieces, 1 << slot_bits))
+    # Neighbours in sorted order share most contexts, which are then counted and priced together.
+    in_order = pieces.sortWithinPartitions("piece")
+    slots = share(docs.sparkSession, _count_bits(in_order, 1 << slot_bits))
     weights = _learn_weights(pieces, slots) if n_tokens else mixing.Weights.untrained()
-    priced = materialize(pieces.withColumn("bits", _bits(F.col("piece"), slots, weights)))
+    priced = materialize(in_order.withColumn("bits", _bits(F.col("piece"), slots, weights)))
     release(pieces)
     return LanguageModel(priced, n_tokens or 0, n_distinct, slots, weights)
 
@@ -175,9 +177,7 @@ def _count_bits(pieces: DataFrame, n_slots: int) -> np.ndarray:
         packed = pa.compress(mixing.pack_counts(counts.reshape(-1, 2)), "zstd", asbytes=True)
         yield pa.record_batch({"block": [key[0].as_py()], "counts": [packed]})
 
-    # Neighbours in sorted order share most contexts, so more is summed before the shuffle.
-    in_order = pieces.sortWithinPartitions("piece")
-    partial = in_order.mapInArrow(by_block, "block bigint, seen array<int>, n array<bigint>")
+    partial = pieces.mapInArrow(by_block, "block bigint, seen array<int>, n array<bigint>")
     blocks = partial.groupBy("block").applyInArrow(add_up, "block bigint, counts binary").toArrow()
     slots = np.zeros((n_slots // _BLOCK_SLOTS, _BLOCK_SLOTS), np.uint32)
     for block, counts in zip(*blocks.columns):

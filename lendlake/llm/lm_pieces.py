@@ -42,6 +42,13 @@ class Events(NamedTuple):
     contexts: np.ndarray
     phase: np.ndarray
 
+    def distinct(self) -> tuple["Events", np.ndarray]:
+        """One event for each history and byte, and which of them stands for each of these."""
+        kinds = pa.array(self.contexts[-1] + self.byte).dictionary_encode()
+        which, chosen = kinds.indices.to_numpy(), np.empty(len(kinds.dictionary), np.intp)
+        chosen[which] = np.arange(len(which))
+        return Events(*(column.take(chosen, axis=-1) for column in self)), which
+
     def part(self, start: int, size: int) -> "Events":
         return Events(*(column[..., start : start + size] for column in self))
 
