@@ -150,18 +150,27 @@ def replay_desk_log(
     requests = read_table(spark, source, "desk_requests")
     if up_to_seq is not None:
         requests = requests.where(F.col("seq") <= up_to_seq)
-    requests = unseen(requests, _statuses(snapshot), "seq")
-    with scratch_scope(spark):
+    apply_requests(snapshot, requests)
+    snapshot.publish_if_changed()
+    return request_statuses(snapshot)
+
+
+def apply_requests(snapshot: Snapshot, requests: DataFrame, reserved: int = 0) -> None:
+    """Write, without publishing, the decisions and effects of the requests not yet decided.
+
+    New loans get ids above `reserved`.
+    """
+    requests = unseen(requests, request_statuses(snapshot), "seq")
+    with scratch_scope(snapshot.spark):
         requests = materialize(once_each(requests).sortWithinPartitions("kind"))
         (last_seq,) = requests.agg(F.max("seq")).first()
         if last_seq is not None or UNKNOWN_KIND_LOG not in snapshot:
-            _replay(snapshot, requests)
+            _replay(snapshot, requests, reserved)
             applied = {last_seq, snapshot.progress.get("last_applied_seq")} - {None}
-            snapshot.publish(last_applied_seq=max(applied, default=None))
-    return _statuses(snapshot)
+            snapshot.progress["last_applied_seq"] = max(applied, default=None)
 
 
-def _statuses(snapshot: Snapshot) -> DataFrame | None:
+def request_statuses(snapshot: Snapshot) -> DataFrame | None:
     """`seq`, `kind` and `status` of all requests decided so far; None before the first."""
     kinds = {rule.log: F.lit(rule.kind) for rule in _REPLAYED} | {UNKNOWN_KIND_LOG: F.col("kind")}
     logs = [
@@ -180,7 +189,7 @@ def _run(rule: DeskRule, spark: SparkSession, source: str, target: str | None) -
     return snapshot[rule.log]
 
 
-def _replay(snapshot: Snapshot, requests: DataFrame) -> None:
+def _replay(snapshot: Snapshot, requests: DataFrame, reserved: int) -> None:
     loans = original_loans = snapshot["loans"]
     if CHECKOUTS.log in snapshot:
         original_loans = loans.join(new_loans(snapshot[CHECKOUTS.log]), "loan_id", "anti")
@@ -191,6 +200,7 @@ def _replay(snapshot: Snapshot, requests: DataFrame) -> None:
         snapshot["copies"],
         snapshot["users"],
         nameable_loans=original_loans,
+        reserved=reserved,
     )
     unknown = requests.where(~F.col("kind").isin(*KINDS))
     unknown = unknown.withColumn("status", F.lit("unknown_kind"))

@@ -4,7 +4,7 @@ Each line is decided once: its status goes to `insert_decisions`, and a refused
 `refused_inserts`. Both are published together with the new rows.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,19 +36,31 @@ def import_new_rows(
     With `all_or_nothing`, one refused line fails the job and nothing is published.
     """
     snapshot = Snapshot.continuing(spark, source, target)
-    lines = _undecided_inserts(snapshot, source)
+    apply_inserts(snapshot, read_table(spark, source, "import_lines"), {}, all_or_nothing)
+    snapshot.publish()
+    return snapshot[DECISIONS]
+
+
+def apply_inserts(
+    snapshot: Snapshot, lines: DataFrame, reserved: Mapping[str, int], all_or_nothing: bool = False
+) -> None:
+    """Write, without publishing, the decisions and rows of the inserts not yet decided.
+
+    `reserved` gives, by key column, an id that generated ones must exceed.
+    """
+    lines = _undecided_inserts(snapshot, lines)
+    if DECISIONS in snapshot and lines.isEmpty():
+        return
     for_known_table = F.col("target_table").isin(*STORED_TABLES)
     misaddressed = lines.where(~for_known_table).withColumn("status", F.lit(MALFORMED))
-    with scratch_scope(spark):
+    with scratch_scope(snapshot.spark):
         decisions = _decide_all(lines.where(for_known_table), snapshot)
         judged = union_all(
             rows.select(misaddressed.columns) for rows in (misaddressed, *decisions.values())
         )
         if all_or_nothing:
             require_accepted(judged)
-        _write(snapshot, decisions, judged)
-    snapshot.publish()
-    return snapshot[DECISIONS]
+        _write(snapshot, decisions, judged, reserved)
 
 
 def insert_loans(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -57,17 +69,17 @@ def insert_loans(spark: SparkSession, source: str, target: str | None = None) ->
     Returns each inserted loan with its line, and as `given_id` the key that the line had.
     """
     snapshot = Snapshot.continuing(spark, source, target)
-    lines = select_lines(_undecided_inserts(snapshot, source), LOANS)
+    lines = select_lines(read_table(spark, source, "import_lines"), LOANS)
+    lines = _undecided_inserts(snapshot, lines)
     with scratch_scope(spark):
         decisions = decide_inserts(lines, LOANS, snapshot)
-        _write(snapshot, {LOANS: decisions}, decisions.select(*lines.columns, "status"))
+        _write(snapshot, {LOANS: decisions}, decisions.select(*lines.columns, "status"), {})
     snapshot.publish()
     return snapshot[INSERTED_LOANS]
 
 
-def _undecided_inserts(snapshot: Snapshot, source: str) -> DataFrame:
-    lines = read_table(snapshot.spark, source, "import_lines").where(F.col("change_kind") == INSERT)
-    return unseen(lines, snapshot.get(DECISIONS), "line_id")
+def _undecided_inserts(snapshot: Snapshot, lines: DataFrame) -> DataFrame:
+    return unseen(lines.where(F.col("change_kind") == INSERT), snapshot.get(DECISIONS), "line_id")
 
 
 def _parents_first() -> Iterator[list[Table]]:
@@ -97,11 +109,16 @@ def _decide_all(lines: DataFrame, snapshot: Snapshot) -> dict[Table, DataFrame]:
     return decisions
 
 
-def _write(snapshot: Snapshot, decisions: dict[Table, DataFrame], judged: DataFrame) -> None:
+def _write(
+    snapshot: Snapshot,
+    decisions: dict[Table, DataFrame],
+    judged: DataFrame,
+    reserved: Mapping[str, int],
+) -> None:
     """Append each table's accepted rows, and record the status of all `judged` lines."""
 
     def insert(table: Table) -> None:
-        rows = rows_to_insert(decisions[table], table, snapshot)
+        rows = rows_to_insert(decisions[table], table, snapshot, reserved.get(table.key, 0))
         if table == LOANS:
             rows = snapshot.append(INSERTED_LOANS, rows)
         if table == LINKS:

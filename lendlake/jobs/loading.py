@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lendlake.functions.numbers import or_zero
-from lendlake.jobs.loan_tables import replace_loans
+from lendlake.jobs.loan_tables import replace_table
 from lendlake.operators.constraints import find_violations, profile_columns
 from lendlake.operators.joins import union_all
-from lendlake.schema import LOANS, STORED_TABLES, Table
+from lendlake.schema import STORED_TABLES, Table
 from lendlake.session import map_concurrently, run_concurrently
 from lendlake.sources.snapshot import Snapshot
 from lendlake.sources.tables import SchemaError, require_columns
@@ -28,10 +28,7 @@ def load_snapshot(spark: SparkSession, source: str, target: str | None = None) -
     map_concurrently(spark, lambda name: require_columns(origin, name), tables)
 
     def store(table: Table) -> DataFrame:
-        rows = tables[table.name]
-        if table == LOANS:
-            return profile_columns(replace_loans(snapshot, rows), table)
-        return profile_columns(snapshot.replace(table.name, rows), table)
+        return profile_columns(replace_table(snapshot, table, tables[table.name]), table)
 
     def store_all() -> DataFrame:
         profiles = map_concurrently(spark, store, STORED_TABLES.values())

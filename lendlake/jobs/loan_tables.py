@@ -12,6 +12,7 @@ from lendlake.functions.loans import is_open
 from lendlake.operators.changes import update_by_key
 from lendlake.operators.joins import narrowed
 from lendlake.operators.lending import within_id_range
+from lendlake.schema import LOANS, Table
 from lendlake.sources.snapshot import Snapshot
 
 LIVE_LINKS = "live_links"
@@ -25,6 +26,18 @@ def replace_loans(snapshot: Snapshot, loans: DataFrame) -> DataFrame:
     return snapshot.replace("loans", loans, by=_state(), rebalance=False)
 
 
+def replace_table(snapshot: Snapshot, table: Table, rows: DataFrame) -> DataFrame:
+    """Write any stored table anew in its own layout, and return it as written."""
+    return replace_loans(snapshot, rows) if table == LOANS else snapshot.replace(table.name, rows)
+
+
+def update_returned_loans(snapshot: Snapshot, columns: dict[str, Column]) -> None:
+    """Set columns to expressions that change returned loans only. Folders of open ones stay."""
+    history = snapshot.partitions("loans") - {_OPEN}
+    loans = snapshot.read("loans", history).withColumns(columns)
+    snapshot.replace("loans", loans, by=_state(), partitions=history, rebalance=False)
+
+
 def update_open_loans(snapshot: Snapshot, *changes: DataFrame) -> None:
     """Apply changes by `loan_id`, all of which must be to open loans."""
     unsettled = snapshot.partitions("loans") - {_RETURNED}

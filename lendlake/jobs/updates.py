@@ -4,28 +4,33 @@ The change that was made last wins: the latest `changed_at`, then the highest `l
 winning line is kept beside the table, so an older line that arrives in a later run loses to it.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendlake.jobs.loan_tables import replace_loans
-from lendlake.operators.changes import latest_per_key, unseen, update_by_key
+from lendlake.jobs.loan_tables import replace_table
+from lendlake.operators.changes import latest_per_key, unseen, update_by_key, with_changed_columns
 from lendlake.operators.inserts import ORPHAN, screen_lines
 from lendlake.operators.joins import union_all
 from lendlake.operators.loan_dates import erase_later_returns
 from lendlake.operators.ordering import with_next, with_row_number
 from lendlake.operators.statuses import ACCEPTED, accepted, refused
-from lendlake.schema import COPIES, IMPORT_LINES, LINKS, LOANS, STORED_TABLES, USERS, Table
+from lendlake.schema import COPIES, IMPORT_LINES, LOANS, STORED_TABLES, USERS, Table
 from lendlake.session import map_concurrently, run_concurrently
-from lendlake.sources.import_lines import SOUND, UPDATE, parse_lines, select_lines
+from lendlake.sources.import_lines import SOUND, UPDATE, parse_lines, select_lines, with_verdicts
 from lendlake.sources.scratch import materialize, scratch_scope
 from lendlake.sources.snapshot import Snapshot
 from lendlake.sources.tables import read_table, read_tables
 
 COPY_MOVES = "copy_moves"
 COPY_HISTORY = "copy_location_history"
+KEYLESS_QUARANTINE = "keyless_refused_changes"
+
+APPLIED, SUPERSEDED, UNKNOWN_KEY = "applied", "superseded", "unknown_key"
 
-# Loans and users have merges of their own, and links have no key to update by.
-MASTER_TABLES = tuple(t for t in STORED_TABLES.values() if t not in (LOANS, USERS, LINKS))
+KEYED_TABLES = tuple(table for table in STORED_TABLES.values() if table.key)
+MASTER_TABLES = tuple(table for table in KEYED_TABLES if table not in (LOANS, USERS))
 
 
 def decisions_table(table: Table) -> str:
@@ -43,6 +48,61 @@ def quarantine_table(table: Table) -> str:
     return f"{table.name}_refused_changes"
 
 
+def applied_table(table: Table) -> str:
+    """Where each line that replaced a row is kept, with its `row_key` and `changed_columns`."""
+    return f"{table.name}_applied_changes"
+
+
+def import_row_updates(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Apply imported updates to the nine tables that have a key, and say what each line changed.
+
+    A line is quarantined if it is unsound, names no stored row (`unknown_key`) or points to an
+    unknown one (`orphan`). Of the other lines for a row, the last made is `applied` and the rest
+    are `superseded`. An applied line replaces every column, under the returned-date rule for loans,
+    and is reported with its `row_key` and `changed_columns`. No row is added or lost.
+
+    A line is judged once, so it stays `applied` if a later run replaces its row again. This job and
+    `upsert_users` treat users differently; use only one of them on a target.
+    """
+    snapshot = Snapshot.continuing(spark, source, target)
+    apply_updates(snapshot, read_table(spark, source, "import_lines"))
+    snapshot.publish()
+    return update_statuses(snapshot)
+
+
+def apply_updates(snapshot: Snapshot, lines: DataFrame) -> None:
+    """Write, without publishing, the decisions and effects of the updates not yet decided."""
+    decided = update_statuses(snapshot) if KEYLESS_QUARANTINE in snapshot else None
+    lines = unseen(lines.where(F.col("change_kind") == UPDATE), decided, "line_id")
+    with scratch_scope(snapshot.spark):
+        lines = materialize(lines.sortWithinPartitions("target_table"))
+        if decided is not None and lines.isEmpty():
+            return
+        _merge_all(snapshot, lines, KEYED_TABLES)
+        keyless = with_verdicts(lines.where(~_is_for(KEYED_TABLES)))
+        status = F.coalesce(_unsound(), F.lit(UNKNOWN_KEY)).alias("status")
+        snapshot.append(KEYLESS_QUARANTINE, keyless.select(*IMPORT_LINES.columns, status))
+
+
+def update_statuses(snapshot: Snapshot) -> DataFrame:
+    """What became of every line that `apply_updates` has decided."""
+    applied = union_all(snapshot[applied_table(table)] for table in KEYED_TABLES)
+    status = (
+        F.when(F.col("row_key").isNotNull(), APPLIED)
+        .when(F.col("status") == ACCEPTED, SUPERSEDED)
+        .otherwise(F.col("status"))
+    )
+    decisions = _decisions(snapshot, KEYED_TABLES)
+    decisions = decisions.union(snapshot[KEYLESS_QUARANTINE].select(decisions.columns))
+    return decisions.join(applied, "line_id", "left").withColumn("status", status)
+
+
+def refused_updates(snapshot: Snapshot) -> DataFrame:
+    """The whole lines that `apply_updates` has quarantined, with the reason as `status`."""
+    names = [*map(quarantine_table, KEYED_TABLES), KEYLESS_QUARANTINE]
+    return union_all(snapshot[name] for name in names)
+
+
 def merge_loan_changes(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Write the next loans table, with each updated loan replaced by its winning line.
 
@@ -51,10 +111,7 @@ def merge_loan_changes(spark: SparkSession, source: str, target: str | None = No
     """
     snapshot = Snapshot.continuing(spark, source, target)
     with scratch_scope(spark):
-        changes = _checked_changes(snapshot, read_table(spark, source, "import_lines"), LOANS)
-        if not changes.isEmpty():
-            merged = update_by_key(snapshot["loans"], erase_later_returns(changes), "loan_id")
-            replace_loans(snapshot, merged)
+        _merge(snapshot, read_table(spark, source, "import_lines"), LOANS)
     snapshot.publish()
     return _with_source_line(snapshot, LOANS)
 
@@ -68,24 +125,11 @@ def merge_master_changes(spark: SparkSession, source: str, target: str | None =
     """
     snapshot = Snapshot.continuing(spark, source, target)
     lines = read_table(spark, source, "import_lines").where(F.col("change_kind") == UPDATE)
-    lines = lines.where(F.col("target_table").isin([table.name for table in MASTER_TABLES]))
-
-    def merge(table: Table) -> None:
-        changes = _checked_changes(snapshot, lines, table)
-        if not changes.isEmpty():
-            snapshot.replace(table.name, update_by_key(snapshot[table.name], changes, table.key))
-
+    lines = lines.where(_is_for(MASTER_TABLES)).sortWithinPartitions("target_table")
     with scratch_scope(spark):
-        lines = materialize(lines.sortWithinPartitions("target_table"))
-        # An update changes no key, so no table has to wait for the tables that it points to.
-        map_concurrently(spark, merge, MASTER_TABLES)
+        _merge_all(snapshot, materialize(lines), MASTER_TABLES)
     snapshot.publish()
-    return union_all(
-        snapshot[decisions_table(table)].select(
-            "line_id", F.lit(table.name).alias("target_table"), "status"
-        )
-        for table in MASTER_TABLES
-    )
+    return _decisions(snapshot, MASTER_TABLES)
 
 
 def upsert_users(
@@ -111,7 +155,7 @@ def upsert_users(
         with scratch_scope(spark):
             changes = _new_winners(snapshot, parse_lines(batch, USERS), fault, USERS)
             untouched = snapshot["users"].join(changes, "user_id", "anti")
-            snapshot.replace("users", untouched.unionByName(changes))
+            snapshot.replace("users", untouched.unionByName(changes.drop("line_id")))
         applied.update(step)
         snapshot.publish(applied_user_batches=sorted(applied))
     return _with_source_line(snapshot, USERS)
@@ -164,18 +208,49 @@ def location_versions(copies: DataFrame, moves: DataFrame) -> DataFrame:
     )
 
 
-def _checked_changes(snapshot: Snapshot, lines: DataFrame, table: Table) -> DataFrame:
-    """Judge a table's new update lines under its constraints; return the rows that they change."""
+def _is_for(tables: Sequence[Table]) -> Column:
+    return F.col("target_table").isin([table.name for table in tables])
+
+
+def _unsound() -> Column:
+    return F.when(F.col("verdict") != SOUND, F.col("verdict"))
+
+
+def _decisions(snapshot: Snapshot, tables: Sequence[Table]) -> DataFrame:
+    return union_all(
+        snapshot[decisions_table(table)].select(
+            "line_id", F.lit(table.name).alias("target_table"), "status"
+        )
+        for table in tables
+    )
+
+
+def _merge_all(snapshot: Snapshot, lines: DataFrame, tables: Sequence[Table]) -> None:
+    """An update changes no key, so no table has to wait for the tables that it points to."""
+    map_concurrently(snapshot.spark, lambda table: _merge(snapshot, lines, table), tables)
+
+
+def _merge(snapshot: Snapshot, lines: DataFrame, table: Table) -> None:
+    """Judge a table's new update lines, and rewrite the table only if a value differs."""
     lines = select_lines(lines, table, UPDATE)
     lines = unseen(lines, snapshot.get(decisions_table(table)), "line_id")
-    fault = F.when(~F.col("key_stored"), "unknown_key").when(F.col(ORPHAN), ORPHAN)
-    return _new_winners(snapshot, screen_lines(lines, table, snapshot), fault, table)
+    fault = F.when(~F.col("key_stored"), UNKNOWN_KEY).when(F.col(ORPHAN), ORPHAN)
+    changes = _new_winners(snapshot, screen_lines(lines, table, snapshot), fault, table)
+    if table == LOANS:
+        changes = erase_later_returns(changes)
+    stored = snapshot[table.name]
+    applied = with_changed_columns(changes, stored, table.key).select(
+        "line_id", F.col(table.key).alias("row_key"), "changed_columns"
+    )
+    applied = snapshot.append(applied_table(table), applied)
+    if not applied.where(F.size("changed_columns") > 0).isEmpty():
+        replace_table(snapshot, table, update_by_key(stored, changes.drop("line_id"), table.key))
 
 
 def _new_winners(snapshot: Snapshot, parsed: DataFrame, fault: Column, table: Table) -> DataFrame:
-    """Quarantine faulty lines, record each key's winner, and return the rows of the new winners."""
-    unsound = F.when(F.col("verdict") != SOUND, F.col("verdict"))
-    judged = materialize(parsed.withColumn("status", F.coalesce(unsound, fault, F.lit(ACCEPTED))))
+    """Quarantine faulty lines and record each key's winner; return new winners' rows and lines."""
+    status = F.coalesce(_unsound(), fault, F.lit(ACCEPTED))
+    judged = materialize(parsed.withColumn("status", status))
     contenders = accepted(judged).select(
         *table.columns, "changed_at", "line_id", F.lit(False).alias("merged")
     )
@@ -195,7 +270,7 @@ def _new_winners(snapshot: Snapshot, parsed: DataFrame, fault: Column, table: Ta
         lambda: snapshot.append(quarantine_table(table), faulty),
         lambda: snapshot.replace(winners_table(table), winning_lines),
     )
-    return winners.where(~F.col("merged")).select(table.columns)
+    return winners.where(~F.col("merged")).select(*table.columns, "line_id")
 
 
 def _with_source_line(snapshot: Snapshot, table: Table) -> DataFrame:

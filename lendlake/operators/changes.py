@@ -30,8 +30,16 @@ def ids_in_use(key: str, table: DataFrame, *pointing: DataFrame) -> DataFrame:
     return union_all(rows.select(key) for rows in (table, *named))
 
 
-def with_new_ids(rows: DataFrame, name: str, order: str, taken: DataFrame) -> DataFrame:
-    """Add positive ids that rise with `order` and lie above those in the one column of `taken`.
+def highest_ids(named: DataFrame) -> dict[str, int]:
+    """The highest `id` under each of a few column `name`s. Absurd ids are left out."""
+    highest = named.where(F.col("id") < _ABSURD_ID).groupBy("name").agg(F.max("id"))
+    return dict(highest.collect())
+
+
+def with_new_ids(
+    rows: DataFrame, name: str, order: str, taken: DataFrame, reserved: int = 0
+) -> DataFrame:
+    """Add positive ids that rise with `order`, above `reserved` and the one column of `taken`.
 
     `order` is a unique integer. Ids may have gaps, so it is simply shifted into the free range,
     which needs no shuffle. Only if that would overflow are the rows numbered one by one.
@@ -41,7 +49,7 @@ def with_new_ids(rows: DataFrame, name: str, order: str, taken: DataFrame) -> Da
         .withColumn("highest", taken.agg(F.max(taken.columns[0])).scalar())
         .first()
     )
-    first, last, highest = first or 0, last or 0, max(highest or 0, 0)
+    first, last, highest = first or 0, last or 0, max(highest or 0, reserved, 0)
     if highest + (last - first) < _LARGEST_ID:
         return rows.withColumn(name, F.col(order).cast("long") - first + (highest + 1))
     numbered = with_row_number(rows, name, [order])
@@ -67,6 +75,18 @@ def update_by_key(table: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     return joined.withColumns(updated).select(*table.columns, *added)
 
 
+def with_changed_columns(changes: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Add `changed_columns`: where each change differs from its stored row, in the table's order.
+
+    Null equals null. Changes for unknown keys are dropped.
+    """
+    stored = F.col("_stored")
+    differing = [F.when(~F.col(name).eqNullSafe(stored[name]), name) for name in table.columns]
+    joined = changes.join(table.select(key, F.struct("*").alias("_stored")), key)
+    names = F.array_compact(F.array(differing))
+    return joined.select(*changes.columns, names.alias("changed_columns"))
+
+
 def latest_per_key(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
     """Each key's last row in `order`, with nulls first.
 

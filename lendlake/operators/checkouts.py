@@ -26,20 +26,22 @@ def decide_checkouts(
     copies: DataFrame,
     users: DataFrame,
     term_days: int = LOAN_TERM_DAYS,
+    reserved: int = 0,
 ) -> DataFrame:
     """Decide checkout requests, which carry `copy_out`, as if one at a time in `seq` order.
 
     A request is refused as `null_argument`, `already_loaned`, `unknown_copy`, `unknown_user` or
     `second_loan_today`, whichever applies first. An accepted one uses up its copy, and its
-    borrower's one loan of that day. It gets a `new_loan_id`, the copy's `library_id`, a
-    `loan_date` and a `due_date`.
+    borrower's one loan of that day. It gets a `new_loan_id` above `reserved` and all ids in use,
+    the copy's `library_id`, a `loan_date` and a `due_date`.
     """
     screened = materialize(_screen(requests, loans, copies, users))
     claims = screened.where(
         F.col("copy_known") & F.col("user_known") & ~F.col("copy_out") & ~F.col("borrowed_today")
     )
     winners = grant_in_order(claims, "seq", ["copy_id"], ["user_id", "today"])
-    lent = with_new_ids(winners, "new_loan_id", "seq", _loan_ids_in_use(loans, links)).select(
+    taken = _loan_ids_in_use(loans, links)
+    lent = with_new_ids(winners, "new_loan_id", "seq", taken, reserved).select(
         "copy_id", F.col("seq").alias("lent_at"), "new_loan_id"
     )
 

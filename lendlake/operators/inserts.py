@@ -42,10 +42,13 @@ def decide_inserts(lines: DataFrame, table: Table, tables: Tables) -> DataFrame:
     return materialize(decided.select(*lines.columns, status.alias("status"), *table.columns))
 
 
-def rows_to_insert(decisions: DataFrame, table: Table, tables: Tables) -> DataFrame:
+def rows_to_insert(
+    decisions: DataFrame, table: Table, tables: Tables, reserved: int = 0
+) -> DataFrame:
     """The accepted lines as rows of the table, with new ids given and the loan rules applied.
 
-    Each row keeps its `line_id`, and as `given_id` the key that the line itself had.
+    Each row keeps its `line_id`, and as `given_id` the key that the line itself had. New ids also
+    lie above `reserved`.
     """
     rows = _accepted_rows(decisions, table)
     if table.key is None:
@@ -58,7 +61,7 @@ def rows_to_insert(decisions: DataFrame, table: Table, tables: Tables) -> DataFr
         if name in tables and any(field.parent == table.name for field in child.foreign_keys)
     ]
     taken = ids_in_use(table.key, tables[table.name], *pointing).union(explicit.select(table.key))
-    return explicit.unionByName(with_new_ids(keyless, table.key, "line_id", taken))
+    return explicit.unionByName(with_new_ids(keyless, table.key, "line_id", taken, reserved))
 
 
 def nameable_rows(decisions: DataFrame, table: Table, stored: DataFrame) -> DataFrame:

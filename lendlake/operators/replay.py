@@ -52,11 +52,12 @@ def decide_log(
     users: DataFrame,
     nameable_loans: DataFrame | None = None,
     limit: int = OPEN_LINK_LIMIT,
+    reserved: int = 0,
 ) -> LogDecisions:
     """Decide requests of all four kinds as if one at a time in `seq` order.
 
     Requests cannot name the loans that the log itself creates. When continuing a log, pass the
-    loans from before its start as `nameable_loans`.
+    loans from before its start as `nameable_loans`. New loans get ids above `reserved`.
     """
     spark = requests.sparkSession
     naming = of_kind(requests, LINK, EXTEND, RETURN)
@@ -75,7 +76,9 @@ def decide_log(
             spark, materialize, [linking, _stored_places(links, loans, closings, limit)]
         )
         lending = _with_copy_out(of_kind(requests, CHECKOUT), linking, places, limit)
-        checkouts = materialize(decide_checkouts(lending, loans, links, copies, users))
+        checkouts = materialize(
+            decide_checkouts(lending, loans, links, copies, users, reserved=reserved)
+        )
         return checkouts, _decide_links(linking, checkouts, places)
 
     (checkouts, linked), extended = run_concurrently(spark, checkouts_and_links, extensions)

@@ -2,13 +2,15 @@
 
 Every write goes to a new subfolder, and nothing is overwritten. `Snapshot.publish` then adds one
 small file to `_versions/` that lists the subfolders of each table. Readers follow the newest such
-file, so whatever a stopped job had written is never seen.
+file, so whatever a stopped job had written is never seen. A long job can keep the same list in
+`_drafts/` after each stage, and resume from there.
 """
 
 import json
 import logging
 from collections import defaultdict
 from collections.abc import Collection, Iterator, Mapping
+from copy import copy
 from functools import reduce
 from threading import Lock
 from typing import Any, NamedTuple
@@ -23,6 +25,7 @@ from lendlake.sources import files
 from lendlake.sources.scratch import new_folder
 
 _VERSIONS = "_versions"
+_DRAFTS = "_drafts"
 
 _log = logging.getLogger(__name__)
 
@@ -60,16 +63,12 @@ class Snapshot(Mapping[str, DataFrame]):
     def __init__(self, spark: SparkSession, folder: str, version: int | None = None):
         self.spark = spark
         self.folder = files.qualify(spark, str(folder))
-        self.version = 0
         self.progress: dict[str, Any] = {}
         self._tables: dict[str, _Listing] = {}
         self._lock = Lock()
-        if version is None:
-            names = files.list_names(spark, f"{self.folder}/{_VERSIONS}")
-            published = (name.removesuffix(".json") for name in names if name.endswith(".json"))
-            version = max(map(int, published), default=0)
-        if version:
-            self._load_version(version)
+        self.version = self._newest(_VERSIONS) if version is None else version
+        if self.version:
+            self._load(self._path(_VERSIONS, self.version))
         else:
             self._load_plain_folder()
 
@@ -174,26 +173,55 @@ class Snapshot(Mapping[str, DataFrame]):
         """Make all writes so far visible at once, together with these bookmarks."""
         with self._lock:
             self.progress.update(progress)
-            tables = {
-                name: {"schema": schema.jsonValue(), "parts": list(map(self._relative, parts))}
-                for name, (schema, parts) in self._tables.items()
-            }
-            text = json.dumps({"progress": self.progress, "tables": tables})
-            files.create_text(self.spark, self._version_path(self.version + 1), text)
+            files.create_text(self.spark, self._path(_VERSIONS, self.version + 1), self._as_text())
             self.version += 1
             _log.info("published version %d of %s %s", self.version, self.folder, progress or "")
 
+    def publish_if_changed(self) -> None:
+        """Publish, unless that would only repeat the version that is there."""
+        last = self._path(_VERSIONS, self.version)
+        if not self.version or files.read_text(self.spark, last) != self._as_text():
+            self.publish()
+
+    def save_draft(self) -> None:
+        """Keep all writes so far for `resume_draft`, without showing them to readers."""
+        number = self._newest(self._drafts) + 1
+        files.create_text(self.spark, self._path(self._drafts, number), self._as_text())
+
+    def resume_draft(self) -> None:
+        """Go on from the last draft, if one was saved since this version was published."""
+        if number := self._newest(self._drafts):
+            self._load(self._path(self._drafts, number))
+
     def unused_folders(self) -> list[str]:
-        """Subfolders that this version does not need: replaced writes and those of stopped jobs."""
-        used = {part.path for _, parts in self._tables.values() for part in parts}
+        """Subfolders that neither this version nor its draft needs: replaced or stopped writes."""
+        draft = copy(self)
+        draft.resume_draft()
+        used = {part.path for held in (self, draft) for name in held for part in held.parts(name)}
         partly_used = {path.rpartition("/")[0] for path in used}
         tables = [f"{self.folder}/{name}" for name in self]
         holders = {*tables, *(path for path in partly_used if path.rpartition("/")[0] in tables)}
         found = {f"{f}/{name}" for f in holders for name in files.list_names(self.spark, f)}
         return sorted(found - used - partly_used)
 
-    def _version_path(self, version: int) -> str:
-        return f"{self.folder}/{_VERSIONS}/{version:010d}.json"
+    @property
+    def _drafts(self) -> str:
+        return f"{_DRAFTS}/{self.version + 1:010d}"
+
+    def _path(self, series: str, number: int) -> str:
+        return f"{self.folder}/{series}/{number:010d}.json"
+
+    def _newest(self, series: str) -> int:
+        names = files.list_names(self.spark, f"{self.folder}/{series}")
+        numbers = (name.removesuffix(".json") for name in names if name.endswith(".json"))
+        return max(map(int, numbers), default=0)
+
+    def _as_text(self) -> str:
+        tables = {
+            name: {"schema": schema.jsonValue(), "parts": list(map(self._relative, parts))}
+            for name, (schema, parts) in self._tables.items()
+        }
+        return json.dumps({"progress": self.progress, "tables": tables})
 
     def _relative(self, part: Part) -> Part:
         return part._replace(path=part.path.removeprefix(f"{self.folder}/"))
@@ -201,10 +229,10 @@ class Snapshot(Mapping[str, DataFrame]):
     def _absolute(self, part: Part) -> Part:
         return part if ":/" in part.path else part._replace(path=f"{self.folder}/{part.path}")
 
-    def _load_version(self, version: int) -> None:
-        published = json.loads(files.read_text(self.spark, self._version_path(version)))
-        self.version, self.progress = version, published["progress"]
-        for name, table in published["tables"].items():
+    def _load(self, path: str) -> None:
+        saved = json.loads(files.read_text(self.spark, path))
+        self._tables, self.progress = {}, saved["progress"]
+        for name, table in saved["tables"].items():
             parts = tuple(self._absolute(Part(*part)) for part in table["parts"])
             self._tables[name] = _Listing(StructType.fromJson(table["schema"]), parts)
 

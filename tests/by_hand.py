@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 from collections.abc import Iterable, Mapping
 from datetime import date, time, timedelta
 from decimal import Decimal
+from operator import itemgetter
 
 from lendlake.schema import STORED_TABLES, Field
 
@@ -183,6 +184,63 @@ def update_in_order(tables: Tables, name: str) -> tuple[dict[int, str], list[tup
     return statuses, list(rows.values())
 
 
+def update_all(tables: Tables) -> tuple[list[tuple], dict[str, list[tuple]]]:
+    """Apply each row's last good update; return what became of every line, and all tables."""
+    keyed = [name for name, table in STORED_TABLES.items() if table.key]
+    rows = {name: {row[0]: row for row in tables[name]} for name in keyed}
+    lines = [line for line in tables["import_lines"] if line[3] == "update"]
+    outcomes, replaced = [], set()
+    for line_id, _, name, _, _, payload in sorted(lines, key=itemgetter(4, 0), reverse=True):
+        verdict, row = parse_line(name, payload and re.sub("^DEFAULT", "no number", payload))
+        cells = list(zip(STORED_TABLES[name].fields, row)) if row else []
+        key = changed = None
+        if verdict != "sound":
+            status = verdict
+        elif row[0] not in rows.get(name, ()):
+            status = "unknown_key"
+        elif any(f.parent and v is not None and v not in rows[f.parent] for f, v in cells):
+            status = "orphan"
+        elif (name, row[0]) in replaced:
+            status = "superseded"
+        else:
+            if name == "loans" and row[5] and row[5] > row[3]:
+                row[5] = None
+            status, key = "applied", row[0]
+            compared = zip(STORED_TABLES[name].columns, rows[name][key], row)
+            changed = [column for column, old, new in compared if old != new]
+            rows[name][key] = tuple(row)
+            replaced.add((name, key))
+        outcomes.append((line_id, name, status, key, changed))
+    return outcomes, {**tables, **{name: list(rows[name].values()) for name in keyed}}
+
+
+def advance(tables: Tables) -> tuple[list[tuple], dict[str, list[tuple]]]:
+    """Insert, update and serve; return all outcomes and tables. Generated ids are strings."""
+    importer, lines = Importer(tables), tables["import_lines"]
+    statuses = importer.insert(lines)
+    outcomes = [
+        ("insert" if line in statuses else "skipped", line, name, statuses.get(line, "malformed"))
+        for line, _, name, kind, *_ in lines
+        if kind != "update"
+    ]
+    tables = {name: list(rows) for name, rows in tables.items()}
+    for name, table in STORED_TABLES.items():
+        for line, (key, *rest) in importer.added[name].items():
+            tables[name].append((f"line {line}" if table.key and key is None else key, *rest))
+
+    updated, tables = update_all(tables)
+    outcomes = [(*row, None) for row in outcomes + [("update", *row[:3]) for row in updated]]
+
+    desk = Desk(tables)
+    served = desk.serve(tables["desk_requests"])
+    for seq, kind, _, _, _, copy, *_ in set(tables["desk_requests"]):
+        lent = (kind, served[seq]) == ("checkout", "accepted")
+        outcomes.append(("desk", seq, kind, served[seq], desk.owners[copy] if lent else None))
+    tables["loans"] = [*desk.loans.values(), *(("lent", *loan) for _, *loan in desk.checkouts)]
+    tables["loans_copies"] = desk.links + [("lent", copy) for copy, *_ in desk.checkouts]
+    return outcomes, tables
+
+
 def breaks_constraint(field: Field, value: object, tables: Tables) -> bool:
     if value is None:
         return field.required
