@@ -81,7 +81,7 @@ def author_genre_loans(spark: SparkSession, source: Source) -> DataFrame:
     """Lendings for every author in every genre, zeros included, by author and then most first.
 
     Each credit counts its book's links anew. Books without a genre are listed as `Nepoznato` but
-    always count 0.
+    always count 0, and stay apart from a genre that is really stored under that name.
     """
     authors, books, credits, copies, links = read_tables(
         spark, source, "authors", "books", "book_authors", "copies", "loans_copies"

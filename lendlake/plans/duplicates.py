@@ -5,10 +5,8 @@ from pyspark.sql import functions as F
 
 from lendlake.functions.loans import is_open
 from lendlake.functions.numbers import or_zero
-from lendlake.functions.text import folded
-from lendlake.operators.components import connected_groups
+from lendlake.operators.duplicates import same_borrowers, same_editions
 from lendlake.operators.joins import skew_join
-from lendlake.sources.scratch import materialize
 from lendlake.sources.tables import Source, read_tables
 
 
@@ -18,15 +16,8 @@ def duplicate_books(spark: SparkSession, source: Source) -> DataFrame:
     Each comes with its group's lowest id, to keep, and its own number of copies, to move.
     """
     books, copies = read_tables(spark, source, "books", "copies")
-    edition = ["title", "release_date"]
-    books = books.withColumn("title", F.regexp_replace(folded("title"), "  +", " "))
-    groups = (
-        books.groupBy(edition)
-        .agg(F.min("book_id").alias("kept_book_id"), F.count("*").alias("group_size"))
-        .where(F.col("group_size") > 1)
-    )
     return (
-        skew_join(books, groups, edition, match_nulls=True)
+        same_editions(books)
         .join(copies.groupBy("book_id").count(), "book_id", "left")
         .select("book_id", "kept_book_id", "group_size", or_zero("count").alias("n_copies"))
     )
@@ -39,14 +30,7 @@ def duplicate_user_groups(spark: SparkSession, source: Source) -> DataFrame:
     apart, ignoring case and outer spaces. A group follows chains of matches of any length.
     """
     users, loans = read_tables(spark, source, "users", "loans")
-    accounts = materialize(
-        users.select(
-            "user_id", "date_of_birth", *(folded(part).alias(part) for part in ("name", "surname"))
-        )
-    )
-    members = materialize(
-        connected_groups(_matching_accounts(accounts)).toDF("user_id", "kept_user_id", "group_size")
-    )
+    members = same_borrowers(users)
     open_loans = (
         members.join(loans.where(is_open()).groupBy("user_id").count(), "user_id")
         .groupBy("kept_user_id")
@@ -55,31 +39,3 @@ def duplicate_user_groups(spark: SparkSession, source: Source) -> DataFrame:
     return skew_join(members, open_loans, "kept_user_id", "left").select(
         *members.columns, or_zero("n_open").alias("group_open_loans")
     )
-
-
-def _matching_accounts(accounts: DataFrame) -> DataFrame:
-    """Edges that connect all matching accounts, without comparing any two.
-
-    A surname is filed under each pattern `head?tail` that it fits, where `?` stands for one
-    character or none. Surnames are at most one edit apart exactly if they share a pattern, so it is
-    enough to tie every account to the lowest one under each of its patterns.
-    """
-    person = ["date_of_birth", "name"]
-    shared = accounts.groupBy(person).count().where(F.col("count") > 1)
-    surname, cut = F.col("surname"), F.col("cut")
-    patterns = (
-        skew_join(accounts, shared, person, "semi")
-        .withColumn("cut", F.explode(F.sequence(F.lit(0), F.char_length(surname))))
-        .withColumn(
-            "tail", F.explode(F.array(F.substr(surname, cut + 1), F.substr(surname, cut + 2)))
-        )
-        .select("user_id", *person, F.left(surname, cut).alias("head"), "tail")
-    )
-    pattern = [*person, "head", "tail"]
-    lowest = (
-        patterns.groupBy(pattern)
-        .agg(F.min("user_id").alias("a"), F.max("user_id").alias("highest"))
-        .where(F.col("a") < F.col("highest"))
-    )
-    edges = skew_join(patterns, lowest, pattern).select("a", F.col("user_id").alias("b"))
-    return materialize(edges.where(F.col("a") != F.col("b")).distinct())

@@ -12,6 +12,9 @@ LOAN_TERM_DAYS = 20
 EXTENSION_HORIZON_DAYS = 60
 OPEN_LINK_LIMIT = 3
 
+# How long a returned loan stays tied to its borrower.
+RETENTION_MONTHS = 24
+
 # Genres, as stored in books.book_type.
 SCHOOL_READING = "Lektira"
 ART = "Umjetnička"
