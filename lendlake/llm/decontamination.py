@@ -5,7 +5,8 @@ A long item is cut into equal passages. If the item occurs within the error rate
 them, and a document that quotes only a passage is caught too.
 
 The passages are indexed in blocks of bounded size. Each block is broadcast and searched in one pass
-over the corpus (see `qgrams`), so documents are never shuffled.
+over the corpus (see `qgrams`). With one block nothing is shuffled. With more, each pass writes only
+the leaks that it found, and one join brings them all to their rows.
 """
 
 import sys
@@ -15,13 +16,14 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake.llm.arrays import offsets_of, text_slices
-from lendlake.llm.corpus import decodable
+from lendlake.llm.corpus import decodable, document_key
 from lendlake.llm.qgrams import PassageIndex
 from lendlake.llm.sharing import share
+from lendlake.operators.joins import union_all
 from lendlake.operators.ordering import with_running_totals
 from lendlake.sources.scratch import materialize, release
 
@@ -65,7 +67,7 @@ def find_leaks(
     in full, each row on its own. Other columns are ignored. An empty benchmark leaves every row
     clean, and an empty corpus gives an empty result.
     """
-    return _with_leaks(docs.select("doc_id", "text"), benchmark, search).select(
+    return _with_leaks(docs, F.struct("doc_id"), benchmark, search).select(
         "row.doc_id",
         (F.size("leaks") > 0).alias("contaminated"),
         F.sort_array(F.array_distinct("leaks.item_id")).alias("item_ids"),
@@ -77,25 +79,32 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()
 ) -> DataFrame:
     """The rows in which `find_leaks` finds nothing, with all their columns unchanged."""
-    return _with_leaks(docs, benchmark, search).where(F.size("leaks") == 0).select("row.*")
+    rows = _with_leaks(docs, F.struct("*"), benchmark, search)
+    return rows.where(F.size("leaks") == 0).select("row.*")
 
 
-def _with_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch) -> DataFrame:
-    """Each whole input `row`, with its `leaks`."""
-    rows = docs.select(F.struct("*").alias("row"), F.array().cast(_LEAKS).alias("leaks"))
-    written = []
-    for passes, items in enumerate(_item_blocks(benchmark, search.block_chars)):
-        if passes:
-            # Finish the previous pass, so that no task holds more than one index.
-            rows = materialize(rows)
-            release(*written)
-            written = [rows]
-        rows = _search_block(rows, items, search)
-    return rows
+def _with_leaks(
+    docs: DataFrame, carried: Column, benchmark: DataFrame, search: LeakSearch
+) -> DataFrame:
+    """What is `carried` of each input row as `row`, with its `leaks`."""
+    key = document_key().alias("key")
+    blocks = _item_blocks(benchmark, search.block_chars)
+    leaks, passes = _leaks_of(docs.sparkSession, next(blocks), search), []
+    for items in blocks:
+        # Finish the previous pass, so that no task holds more than one index.
+        passes.append(materialize(docs.select(key, F.explode(leaks).alias("leak"))))
+        leaks = _leaks_of(docs.sparkSession, items, search)
+    rows = docs.select(key, carried.alias("row"), leaks.alias("leaks"))
+    if not passes:
+        return rows.drop("key")
+    found = materialize(union_all(passes).groupBy("key").agg(F.collect_set("leak").alias("more")))
+    release(*passes)
+    every_leak = F.coalesce(F.concat("leaks", "more"), "leaks")
+    return rows.join(found, "key", "left").select("row", every_leak.alias("leaks"))
 
 
 def _item_blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[Row]]:
-    """The distinct items, in blocks that exceed `block_chars` by at most one item."""
+    """The distinct items, in one or more blocks that exceed `block_chars` by at most one item."""
     items = benchmark.select(F.col("item_id").cast("long"), decodable().alias("text")).distinct()
     chars = F.length("text") + 1
     total = items.agg(F.sum(chars)).first()[0] or 0
@@ -107,8 +116,8 @@ def _item_blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[Row]]:
         yield items.where(F.col("reach").between(start + 1, start + block_chars)).collect()
 
 
-def _search_block(rows: DataFrame, items: list[Row], search: LeakSearch) -> DataFrame:
-    """Append the leaks of some items to each row's `leaks`."""
+def _leaks_of(spark: SparkSession, items: list[Row], search: LeakSearch) -> Column:
+    """The leaks of some items in a row's `text`."""
     folding = _folding_table()
     item_ids, passages = [], []
     for item in items:
@@ -118,9 +127,9 @@ def _search_block(rows: DataFrame, items: list[Row], search: LeakSearch) -> Data
             item_ids += [item.item_id] * len(parts)
             passages += parts
     if not passages:
-        return rows
+        return F.array().cast(_LEAKS)
     index = PassageIndex(passages, search.q, search.error_rate)
-    shared = share(rows.sparkSession, (index, item_ids, folding))
+    shared = share(spark, (index, item_ids, folding))
 
     @F.arrow_udf(_LEAKS)
     def leaks(texts: pa.Array) -> pa.Array:
@@ -130,7 +139,7 @@ def _search_block(rows: DataFrame, items: list[Row], search: LeakSearch) -> Data
         fields = [(name, pa.int64()) for name in ("item_id", "start", "end", "edits")]
         return pa.array(found, pa.list_(pa.struct(fields)))
 
-    return rows.withColumn("leaks", F.concat("leaks", leaks(decodable("row.text"))))
+    return leaks(decodable())
 
 
 def _closest_leaks(

@@ -2,9 +2,10 @@
 
 import re
 from collections import Counter
+from collections.abc import Collection, Iterator
 from enum import IntEnum
 from html.parser import HTMLParser
-from itertools import count, filterfalse
+from itertools import count, filterfalse, takewhile
 from typing import NamedTuple
 
 
@@ -20,21 +21,21 @@ class Zone(IntEnum):
 class Block(NamedTuple):
     """Text between two block-level tags.
 
-    `link_density` is the share of it that lies in links. Sibling blocks have the same `parent`,
-    which is 0 directly under the body.
+    `link_density` is the share of it that lies in links. `heading` is its level, 1 for a title, or
+    0 if it is no heading. Siblings have the same `parent`, which is 0 directly under the body.
     """
 
     text: str
     link_density: float
     zone: Zone
-    heading: bool
+    heading: int
     parent: int
 
 
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_HEADINGS = {f"h{level}": level for level in range(1, 7)}
 _BOILERPLATE_TAGS = frozenset("aside dialog footer header menu nav".split())
-_BLOCK_TAGS = _HEADINGS.union(
-    _BOILERPLATE_TAGS,
+_BLOCK_TAGS = _BOILERPLATE_TAGS.union(
+    _HEADINGS,
     """address article blockquote body caption center dd details div dl dt fieldset figcaption
     figure form hr legend li main ol p pre section summary table td th tr ul""".split(),
 )
@@ -79,29 +80,41 @@ class _Element(NamedTuple):
     parent: int = 0
 
 
-def page_blocks(html: str) -> list[Block]:
-    """The visible blocks in page order, with references decoded and white space collapsed."""
-    reader = _BlockReader()
+def page_readings(html: str) -> Iterator[list[Block]]:
+    """The visible blocks in page order, with references decoded and white space collapsed.
+
+    The first reading believes every class name. The second, made only if it is asked for, takes the
+    elements around a title for layout, since names such as "sidebar-right" can wrap a whole page.
+    """
     html = _OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html)
     # Browsers read "<![" as the start of a comment, where some versions of the parser raise.
-    reader.feed(html.replace("<![", "<! ["))
-    reader.close()
-    reader.end_block()
-    return reader.blocks
+    html = html.replace("<![", "<! [")
+    first = _BlockReader()
+    yield first.read(html)
+    if first.around_titles:
+        yield _BlockReader(wrappers=first.around_titles).read(html)
 
 
 class _BlockReader(HTMLParser):
     """Follows the open elements, forgiving end tags that are missing or stray."""
 
-    def __init__(self):
+    def __init__(self, wrappers: Collection[int] = ()):
         super().__init__(convert_charrefs=True)
-        self.blocks: list[Block] = []
+        self.around_titles: set[int] = set()
+        self._wrappers = wrappers
+        self._blocks: list[Block] = []
         self._open = [_Element()]
         self._open_tags: Counter[str] = Counter()
         self._numbers = count(1)
         self._texts: list[str] = []
         self._link_chars = 0
 
+    def read(self, html: str) -> list[Block]:
+        self.feed(html)
+        self.close()
+        self.end_block()
+        return self._blocks
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCK_TAGS:
             self.end_block()
@@ -113,8 +126,12 @@ class _BlockReader(HTMLParser):
         elif tag == "br":
             self._texts.append(" ")
         if tag not in _VOID_TAGS:
-            self._open.append(_child(self._open[-1], tag, dict(attrs), next(self._numbers)))
+            number = next(self._numbers)
+            is_wrapper = number in self._wrappers
+            self._open.append(_child(self._open[-1], tag, dict(attrs), number, is_wrapper))
             self._open_tags[tag] += 1
+        if tag == "h1":
+            self._note_title()
 
     def handle_endtag(self, tag: str) -> None:
         if tag in _BLOCK_TAGS:
@@ -131,13 +148,18 @@ class _BlockReader(HTMLParser):
     def end_block(self) -> None:
         if self._texts and (text := " ".join("".join(self._texts).split())):
             element = self._open[-1]
-            heading = element.block in _HEADINGS
+            heading = _HEADINGS.get(element.block, 0)
             excluded = element.in_form or (element.headings_only and not heading)
             zone = Zone.BOILERPLATE if excluded else element.zone
             link_density = self._link_chars / len(text)
-            self.blocks.append(Block(text, link_density, zone, heading, element.parent))
+            self._blocks.append(Block(text, link_density, zone, heading, element.parent))
         self._texts, self._link_chars = [], 0
 
+    def _note_title(self) -> None:
+        """Add the open elements to `around_titles`, up to the first that is there already."""
+        numbers = (element.number for element in reversed(self._open))
+        self.around_titles |= set(takewhile(lambda n: n not in self.around_titles, numbers))
+
     def _close(self, tag: str) -> None:
         """Close the innermost open `tag`, if any, and whatever is still open inside it."""
         while self._open_tags[tag]:
@@ -149,14 +171,17 @@ class _BlockReader(HTMLParser):
                 break
 
 
-def _child(outer: _Element, tag: str, attrs: dict[str, str | None], number: int) -> _Element:
+def _child(
+    outer: _Element, tag: str, attrs: dict[str, str | None], number: int, is_wrapper: bool
+) -> _Element:
     if tag in ("html", "body"):
         return outer._replace(tag=tag)
     names, furniture, link, unseen = [], {tag} & _BOILERPLATE_TAGS, outer.link, outer.unseen
     if attrs:
         names = " ".join(attrs.get(name) or "" for name in ("class", "id", "role")).split()
-        words = _NAME_WORD.findall(" ".join(filterfalse(_DESCRIPTIVE_NAME.match, names)))
-        furniture |= _BOILERPLATE_WORDS.intersection(map(str.lower, words))
+        if not is_wrapper:
+            words = _NAME_WORD.findall(" ".join(filterfalse(_DESCRIPTIVE_NAME.match, names)))
+            furniture |= _BOILERPLATE_WORDS.intersection(map(str.lower, words))
         unseen = unseen or "hidden" in attrs or bool(_DISPLAY_NONE.search(attrs.get("style") or ""))
         link = link or (tag == "a" and "href" in attrs)
     if tag not in _BLOCK_TAGS:

@@ -18,10 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendlake.llm.corpus import decodable
-from lendlake.llm.html_blocks import Block, Zone, page_blocks
+from lendlake.llm.html_blocks import Block, Zone, page_readings
 from lendlake.llm.stop_words import STOP_WORDS
 
-_EDGE = Block("", 0.0, Zone.UNMARKED, heading=False, parent=0)
+_EDGE = Block("", 0.0, Zone.UNMARKED, heading=0, parent=0)
 
 
 class Label(Enum):
@@ -82,17 +82,40 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
 
 
 def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
-    """The good blocks of one page, a line each."""
-    blocks = page_blocks(html)
-    best = max((block.zone for block in blocks), default=Zone.UNMARKED)
-    marked = best > Zone.UNMARKED
-    if marked:
-        blocks = [block for block in blocks if block.zone == best]
+    """The good blocks of one page, a line each, from the first reading of it that has any."""
+    return next(filter(None, (_good_text(blocks, rules) for blocks in page_readings(html))), "")
+
+
+def _good_text(blocks: Sequence[Block], rules: BlockRules) -> str:
+    marked = _marked_content(blocks)
+    blocks = marked or blocks
     labels = [rules.label(block) for block in blocks]
-    good = [label is Label.GOOD for label in _inherit(blocks, labels, edges_good=marked)]
+    good = [label is Label.GOOD for label in _inherit(blocks, labels, edges_good=bool(marked))]
     return "\n".join(block.text for block in compress(blocks, good))
 
 
+def _marked_content(blocks: Sequence[Block]) -> list[Block]:
+    """The blocks that markup names as the content; none if it names nothing.
+
+    That is the article, unless the title stands outside it in the page's main part. Then it is the
+    article under that title, or the main part itself if the articles are only shorter teasers.
+    """
+    main, article = ([b for b in blocks if b.zone == zone] for zone in (Zone.MAIN, Zone.ARTICLE))
+    if not article or _has_title(article) or not _has_title(main):
+        return article or main
+    if _unlinked_chars(main) > _unlinked_chars(article):
+        return main
+    return [b for b in blocks if b.zone == Zone.ARTICLE or (b.zone, b.heading) == (Zone.MAIN, 1)]
+
+
+def _has_title(blocks: Sequence[Block]) -> bool:
+    return any(block.heading == 1 for block in blocks)
+
+
+def _unlinked_chars(blocks: Sequence[Block]) -> float:
+    return sum(len(block.text) * (1 - block.link_density) for block in blocks if not block.heading)
+
+
 def _inherit(blocks: Sequence[Block], labels: Sequence[Label], edges_good: bool) -> list[Label]:
     """Decide the near-good blocks by their neighbours, and then the short ones by theirs.
 

@@ -10,6 +10,7 @@ from lendlake.llm.arrays import offsets_of
 from lendlake.llm.decontamination import LeakSearch, drop_contaminated, find_leaks
 from lendlake.llm.qgrams import PassageIndex
 from lendlake.llm.queries import benchmark_leaks
+from lendlake.sources.scratch import materialize
 from tests.llm.support import (
     ODD_ROWS,
     assert_extra_columns_kept,
@@ -100,6 +101,24 @@ def test_only_contaminated_rows_are_dropped(spark):
     assert_extra_columns_kept(kept)
 
 
+def test_several_passes_write_their_leaks_and_not_the_corpus(spark, monkeypatch):
+    rows_written = []
+
+    def counted(rows):
+        table = materialize(rows)
+        rows_written.append(table.count())
+        return table
+
+    monkeypatch.setattr("lendlake.llm.decontamination.materialize", counted)
+    items = [(number, prose(number, 30)) for number in range(3)]
+    leaking = [(906, items[0][1]), (None, items[1][1]), (None, items[1][1]), (1, items[2][1])]
+    docs = documents(spark, leaking + ODD_ROWS)
+    kept = drop_contaminated(docs, benchmark(spark, items), LeakSearch(block_chars=150))
+    assert bag(kept.select("doc_id", "text")) == bag(ODD_ROWS)
+    assert_extra_columns_kept(kept)
+    assert len(rows_written) > 2 and max(rows_written) <= len(leaking)
+
+
 def test_empty_tables(spark):
     assert bag(find_leaks(documents(spark, []), benchmark(spark, [(1, prose(1, 30))]))) == []
     unchecked = find_leaks(documents(spark, [(1, "text")]), benchmark(spark, []))

@@ -70,6 +70,29 @@ def test_furniture_goes_however_much_it_reads_like_prose():
     assert main_text(page) == "\n".join(["Title", LONG, "Yes.", KEYWORDS])
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        '<div class="content-sidebar-wrap"><article>{title}{story}</article>{furniture}</div>',
+        '<div class="page sidebar-right"><b><div>{title}{story}</div></b>{furniture}</div>',
+        '<article class="post comments-open">{title}{story}{furniture}</article>',
+        "<main>{title}<article>{story}</article><p>Posted today{furniture}</main>",
+        "<main>{title}{story}</main><article><h2>Next</h2><p>{teaser}</article>{furniture}",
+    ],
+    ids=["wrapped article", "wrapped text", "state as a class", "title outside", "teaser"],
+)
+def test_misleading_layouts_keep_the_title_and_the_story(layout):
+    furniture = f'<div class="sidebar"><p>{OTHER}</div><div id="comments"><p>{OTHER}</div>'
+    parts = {"title": "<h1>Title</h1>", "story": paragraphs(LONG), "teaser": MEDIUM}
+    page = "<header><h1>Site</h1></header>" + layout.format(furniture=furniture, **parts)
+    assert main_text(page) == f"Title\n{LONG}"
+
+
+def test_a_page_of_nothing_but_furniture_stays_empty():
+    page = f'<header><h1>Site</h1><p>{LONG}</header><div id="comments"><article><p>{OTHER}</div>'
+    assert main_text(page) == ""
+
+
 @pytest.mark.parametrize(
     ("body", "expected"),
     [
