@@ -268,8 +268,9 @@ class Snapshot(Mapping[str, DataFrame]):
         # A plain table may have a folder layout of its own, so it gets its own scan.
         plain = [part.path for part in parts if part.is_plain]
         written = [part.path for part in parts if not part.is_plain]
+        quoted = [f"`{name.replace('`', '``')}`" for name in schema.names]
         scans = [
-            self.spark.read.schema(schema).parquet(*paths).select(schema.names)
+            self.spark.read.schema(schema).parquet(*paths).select(quoted)
             for paths in (plain, written)
             if paths
         ]

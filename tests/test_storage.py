@@ -32,6 +32,12 @@ def test_writes_appear_together_and_readers_keep_their_version(spark, target):
     assert (ids(latest["a"]), ids(latest["b"]), latest.progress) == ([0, 1, 5], [7], {"step": 2})
 
 
+def test_column_names_may_hold_dots_and_backticks(spark, target):
+    names = ["a.b", "c`d"]
+    written = Snapshot(spark, target).replace("t", spark.range(1).select("id", "id").toDF(*names))
+    assert (written.columns, list(map(tuple, written.collect()))) == (names, [(0, 0)])
+
+
 def test_a_partition_can_be_replaced_or_emptied(spark, target):
     snapshot, tens = Snapshot(spark, target), F.floor(F.col("id") / 10).alias("tens")
     snapshot.replace("t", spark.range(0, 30, 5), by=tens)
