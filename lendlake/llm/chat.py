@@ -42,13 +42,16 @@ def format_conversations(
     tokenizer: ChatTokenizer,
     loss_roles: Collection[str] = ("assistant",),
     part_chars: int = PART_CHARS,
+    learn_to_stop: bool = False,
 ) -> DataFrame:
     """Each conversation's `conv_id`, `text`, `input_ids` and `loss_mask`, with `part` and `split`.
 
     `turns` has `conv_id`, `turn`, `role` and `text`. The mask covers the texts of `loss_roles` and
-    no marker. So that no task holds an unbounded group, a conversation longer than `part_chars` is
-    `split` between turns into several rows. Joined in the order of `part`, their texts, ids and
-    masks are exactly those of the whole. All others are one row, part 0.
+    no marker, unless `learn_to_stop` adds the one that ends each of those turns.
+
+    So that no task holds an unbounded group, a conversation longer than `part_chars` is `split`
+    between turns into several rows. Joined in the order of `part`, their texts, ids and masks are
+    exactly those of the whole. All others are one row, part 0.
 
     A null text or role is empty. Turns without a number come last; ties are ordered by role and
     text, and repeated rows are repeated turns. Rows without a `conv_id` form one conversation.
@@ -58,9 +61,10 @@ def format_conversations(
 
     @F.arrow_udf("text string, input_ids array<int>, loss_mask array<boolean>")
     def encode(roles: pa.Array, texts: pa.Array, openings: pa.Array) -> pa.Array:
+        parts = (list(zip(role.as_py(), text.as_py())) for role, text in zip(roles, texts))
         examples = [
-            encode_turns(list(zip(role.as_py(), text.as_py())), shared.value, loss_roles, opening)
-            for role, text, opening in zip(roles, texts, openings.to_pylist())
+            encode_turns(part, shared.value, loss_roles, opening, learn_to_stop)
+            for part, opening in zip(parts, openings.to_pylist())
         ]
         kinds = [pa.string(), pa.list_(pa.int32()), pa.list_(pa.bool_())]
         return pa.array(examples, pa.struct(zip(["text", "input_ids", "loss_mask"], kinds)))

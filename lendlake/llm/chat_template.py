@@ -98,14 +98,21 @@ class ChatTokenizer:
 
 
 def encode_turns(
-    turns: list[Turn], tokenizer: ChatTokenizer, loss_roles: Collection[str], opening: bool = True
+    turns: list[Turn],
+    tokenizer: ChatTokenizer,
+    loss_roles: Collection[str],
+    opening: bool = True,
+    learn_to_stop: bool = False,
 ) -> tuple[str, np.ndarray, np.ndarray]:
-    """The rendered text, its token ids, and which tokens overlap a text of `loss_roles`."""
+    """The rendered text, its token ids, and which tokens overlap a text of `loss_roles`.
+
+    With `learn_to_stop`, each span reaches one byte further, into the marker that ends its turn.
+    """
     text, spans = render(turns, opening)
     ids, offsets = tokenizer.encode_with_offsets(text)
     starts, ends = spans[[role in loss_roles for role, _ in turns]].T
     first_tokens = np.searchsorted(offsets[1:], starts, side="right")
-    end_tokens = np.searchsorted(offsets[:-1], ends, side="left")
+    end_tokens = np.searchsorted(offsets[:-1], ends + learn_to_stop, side="left")
     mask = np.zeros(len(ids), bool)
     for first, end in zip(first_tokens, end_tokens):
         mask[first:end] = True

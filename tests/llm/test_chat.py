@@ -1,7 +1,7 @@
 """Conversations survive the trip to tokens and back. All turns here are made up."""
 
 from hashlib import sha256
-from itertools import groupby
+from itertools import compress, groupby
 
 import hypothesis
 import pytest
@@ -73,6 +73,13 @@ def test_the_template_and_the_choice_of_roles(spark, tokenizer):
     assert hostile["text"] == f"<s>[INST]{escaped}[/INST][ASST]{escaped}</s>"
 
 
+def test_the_end_of_an_answer_can_be_learned_too(spark, tokenizer):
+    rows = [*ROWS[:3], (1, 3, "user", "</s>"), (1, 4, "assistant", None)]
+    (example,) = records(format_conversations(table(spark, rows), tokenizer, learn_to_stop=True))
+    learned = list(compress(example["input_ids"], example["loss_mask"]))
+    assert learned == tokenizer.encode_with_offsets("Hello</s></s>")[0].tolist()
+
+
 def test_odd_conversations_are_read_back_whole(spark, tokenizer):
     digests = bag(read_back(format_conversations(table(spark, ROWS), tokenizer), tokenizer))
     assert [row[:5] for row in digests] == list(plain_digests(ROWS))
