@@ -1,4 +1,4 @@
-"""The wording of common public licences, and of the one-line notices that refer to them."""
+"""The wording of common public licences, and of the notices and tags that refer to them."""
 
 from typing import NamedTuple
 
@@ -114,8 +114,17 @@ _NAMES = {
     },
 }
 
+# Source files name their licence in a tag. The GNU ids say there whether later versions apply.
+_TAG = "SPDX-License-Identifier:"
+_GNU_SUFFIXES = ("", "-only", "-or-later")
+
 TEMPLATES = (
     *(Template(*item) for item in FULL_TEXTS.items()),
+    *(
+        Template(license, f"{_TAG} {license}{suffix}")
+        for license in _NAMES
+        for suffix in (_GNU_SUFFIXES if "GPL-" in license else [""])
+    ),
     *(
         Template(license, f"{subject} {verb} under {name}")
         for license, names in _NAMES.items()
