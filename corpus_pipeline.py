@@ -2,6 +2,7 @@
 
 Each stage gets everything that the one before it kept. Its result is written as Parquet to the
 cluster's shared folder and read back, so losing an executor never repeats an earlier stage.
+`publish_stages` keeps those results in a target instead, so that losing the application doesn't.
 
 Odd rows meet the same fate as in the operators: null and empty texts fail the quality rules,
 repeated rows leave one copy, null ids and sources pass through, extra columns are carried along
@@ -9,6 +10,7 @@ repeated rows leave one copy, null ids and sources pass through, extra columns a
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lendlake.cli import main
 from lendlake.llm.corpus import read_corpus_table
@@ -17,7 +19,11 @@ from lendlake.llm.mixing import Mix, cyclic_weights
 from lendlake.llm.quality import keep_good_documents
 from lendlake.llm.sharding import gather_shards
 from lendlake.llm.simhash import drop_near_duplicates
-from lendlake.sources.scratch import materialize, release
+from lendlake.operators.joins import union_all
+from lendlake.operators.statuses import RefusedError
+from lendlake.sources.files import qualify
+from lendlake.sources.scratch import materialize, release, scratch_scope
+from lendlake.sources.snapshot import Snapshot
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,5 +70,27 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def publish_stages(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Publish each stage's result under its name, and return the `n_docs` after each `stage`.
+
+    A stopped run resumes after the last stage that it published. The source must not change in the
+    meantime, and a target that was begun from another folder is refused.
+    """
+    snapshot, source = Snapshot.for_output(spark, target), qualify(spark, source)
+    if snapshot.progress.get("corpus", source) != source:
+        raise RefusedError(f"{target} holds the stages of {snapshot.progress['corpus']}")
+    docs = read_corpus_table(spark, source)
+    for name, stage in STAGES:
+        if name not in snapshot:
+            with scratch_scope(spark):
+                snapshot.replace(name, stage(spark, docs, source))
+            snapshot.publish(corpus=source)
+        docs = snapshot[name]
+    return union_all(
+        snapshot[name].select(F.lit(name).alias("stage"), F.count("*").alias("n_docs"))
+        for name, _ in STAGES
+    )
+
+
 if __name__ == "__main__":
-    main(queries={"run": run})
+    main(queries={"run": run, "publish_stages": publish_stages})
