@@ -1,10 +1,10 @@
 """Finding benchmark text in documents, even where it was reformatted or lightly edited.
 
 Texts are compared as lower-case letters and digits, with each run of other characters as one space.
-A long item is cut into equal passages. If the item occurs within the error rate then so does one of
-them, and a document that quotes only a passage is caught too.
+Items are indexed whole, and a document is caught if it quotes any long enough passage of one within
+the error rate, wherever in the item that passage begins and ends.
 
-The passages are indexed in blocks of bounded size. Each block is broadcast and searched in one pass
+The items are indexed in blocks of bounded size. Each block is broadcast and searched in one pass
 over the corpus (see `qgrams`). With one block nothing is shuffled. With more, each pass writes only
 the leaks that it found, and one join brings them all to their rows.
 """
@@ -41,7 +41,7 @@ class LeakSearch:
     q: int = 8
     """Characters per q-gram."""
     passage_chars: int = 80
-    """Items are cut into as many equal passages of at least this length as they hold."""
+    """A passage is any stretch of an item of at least this length, or all of a shorter item."""
     min_item_chars: int = 20
     """Shorter items, such as "yes", turn up by chance and are no evidence of a leak."""
     block_chars: int = 2_000_000
@@ -60,7 +60,8 @@ def find_leaks(
     """For each row: `doc_id`, `contaminated`, the `item_ids` it quotes, and the `leaks`.
 
     `benchmark` has `item_id` and `text`. A leak is the closest occurrence of one passage: its
-    `item_id`, its code points [`start`, `end`) in the original text, and the `edits` it took.
+    `item_id`, its code points [`start`, `end`) in the original text, and the `edits` it took. Of
+    passages that overlap in their item, the one with the fewest edits is given, then the longest.
 
     Null and empty documents are clean, and null and empty items match nothing. A repeated item
     counts once, and one without an id is reported with a null id. Texts of any length are searched
@@ -123,12 +124,11 @@ def _leaks_of(spark: SparkSession, items: list[Row], search: LeakSearch) -> Colu
     for item in items:
         codes = _normalize([item.text], folding)[0][:-1]
         if len(codes) >= search.min_item_chars:
-            parts = np.array_split(codes, max(len(codes) // search.passage_chars, 1))
-            item_ids += [item.item_id] * len(parts)
-            passages += parts
+            item_ids.append(item.item_id)
+            passages.append(codes)
     if not passages:
         return F.array().cast(_LEAKS)
-    index = PassageIndex(passages, search.q, search.error_rate)
+    index = PassageIndex(passages, search.q, search.error_rate, search.passage_chars)
     shared = share(spark, (index, item_ids, folding))
 
     @F.arrow_udf(_LEAKS)
@@ -146,13 +146,18 @@ def _closest_leaks(
     texts: list[str], index: PassageIndex, item_ids: list[int | None], folding: np.ndarray
 ) -> list[list[tuple]]:
     codes, origins, starts = _normalize(texts, folding)
-    closest: list[dict[int, tuple]] = [{} for _ in texts]
+    leaks: list[list[tuple]] = [[] for _ in texts]
+    quoted: dict[tuple[int, int], list[tuple[int, int]]] = {}
     matches = index.search(codes, np.searchsorted(origins, starts))
-    for match in sorted(matches, key=lambda match: (match.edits, match.start, match.end)):
+    for match in sorted(matches, key=lambda match: (match.edits, -match.length, match)):
+        taken = quoted.setdefault((match.text, match.passage), [])
+        if any(low < match.offset + match.length and match.offset < high for low, high in taken):
+            continue
+        taken.append((match.offset, match.offset + match.length))
         start, last = (origins[[match.start, match.end - 1]] - starts[match.text]).tolist()
         leak = (item_ids[match.passage], start, min(last + 1, len(texts[match.text])), match.edits)
-        closest[match.text].setdefault(match.passage, leak)
-    return [list(leaks.values()) for leaks in closest]
+        leaks[match.text].append(leak)
+    return leaks
 
 
 def _normalize(texts: Sequence[str], folding: np.ndarray) -> tuple[np.ndarray, ...]:

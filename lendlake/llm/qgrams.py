@@ -1,13 +1,14 @@
-"""Approximate search for a block of passages in a batch of texts, as one task runs it.
+"""Approximate search for stretches of some passages in a batch of texts, as one task runs it.
 
-The q-gram lemma: if a passage of m characters occurs with at most k edits, then at least
+The q-gram lemma: if a stretch of m characters occurs with at most k edits, then at least
 m + 1 - q(k + 1) of its q-grams survive, on at most k + 1 neighbouring diagonals (text position
 minus passage position). Hits are counted in bands of diagonals that overlap by half, and only bands
-that reach the bound are aligned. See Rasmussen, Stoye and Myers, "Efficient q-Gram Filters for
-Finding All ε-Matches over a Given Length" (2006).
+that reach the bound are aligned, outwards from each run of hits. See Rasmussen, Stoye and Myers,
+"Efficient q-Gram Filters for Finding All ε-Matches over a Given Length" (2006).
 """
 
 from collections.abc import Iterator, Sequence
+from math import ceil
 from typing import NamedTuple
 
 import numpy as np
@@ -16,35 +17,50 @@ from lendlake.llm.arrays import expand_ranges, offsets_of, run_starts, slices_by
 
 _HASH_FACTOR = 0x9E3779B1
 _HITS_PER_STEP = 1 << 20
-_BANDS_PER_STEP = 2_048
+_CELLS_PER_STEP = 1 << 19
 _UNREACHABLE = 1 << 40
 
 
 class Match(NamedTuple):
-    """Passage number `passage` is `edits` away from [start, end) of the joined texts."""
+    """A stretch of `length` at `offset` in a passage is `edits` from [start, end) of the texts."""
 
     text: int
     passage: int
     start: int
     end: int
     edits: int
+    offset: int
+    length: int
 
 
 class PassageIndex:
     """The q-grams of some passages, each an array of at least `q` character codes.
 
-    A passage may have `error_rate` edits per character, or fewer if it is so short that the lemma
-    would otherwise promise no shared q-gram.
+    Any stretch of at least `min_chars` of a passage can match. A shorter passage, or any if there
+    is no `min_chars`, must match whole. A stretch may have `error_rate` edits per character, or
+    fewer if it is so short that the lemma would otherwise promise no shared q-gram.
     """
 
-    def __init__(self, passages: Sequence[np.ndarray], q: int, error_rate: float):
-        self.q = q
+    def __init__(
+        self,
+        passages: Sequence[np.ndarray],
+        q: int,
+        error_rate: float,
+        min_chars: int | None = None,
+    ):
+        self.q, self.error_rate = q, error_rate
         self.codes = np.concatenate(passages)
         self.lengths = np.array([len(passage) for passage in passages])
         self.starts = offsets_of(self.lengths)[:-1]
-        allowed = np.floor(self.lengths * error_rate + 1e-9).astype(np.int64)
-        self.budgets = np.minimum(allowed, self.lengths // q - 1)
-        self.needed = self.lengths + 1 - q * (self.budgets + 1)
+        self.shortest = np.minimum(self.lengths, min_chars or self.lengths)
+        # One half of a match is within the error rate too, so longer ones need no larger budget.
+        half = max(self.shortest.max(), ceil(q / (1 - q * error_rate)))
+        self.longest = np.minimum(self.lengths, 2 * half - 1)
+        self.budgets = self._budget(self.longest)
+        stretches = np.arange(self.longest.max() + 1)
+        surviving = stretches + 1 - q * (self._budget(stretches) + 1)
+        spans = zip(self.shortest, self.longest + 1)
+        self.needed = np.array([surviving[low:high].min() for low, high in spans])
         self.half_band = max(int(self.budgets.max()), 1)
 
         owners, places = expand_ranges(self.starts, self.lengths - q + 1)
@@ -59,15 +75,21 @@ class PassageIndex:
         self.occupied = sizes > 0
 
     def search(self, codes: np.ndarray, bounds: np.ndarray) -> Iterator[Match]:
-        """The best alignment within budget in each band. Text i is codes[bounds[i]:bounds[i+1]]."""
-        for passages, diagonals in self._promising_bands(codes):
-            # A band may cross the ends of texts; it is aligned with each of them separately.
-            reach = diagonals + 2 * self.half_band + self.lengths[passages]
-            first, last = (np.searchsorted(bounds[1:-1], at, "right") for at in (diagonals, reach))
-            bands, texts = expand_ranges(first, last - first + 1)
-            for step in range(0, len(bands), _BANDS_PER_STEP):
-                band, text = (values[step : step + _BANDS_PER_STEP] for values in (bands, texts))
-                yield from self._align(codes, bounds, text, passages[band], diagonals[band])
+        """The closest match through each run of hits. Text i is codes[bounds[i]:bounds[i+1]]."""
+        per_step = max(_CELLS_PER_STEP // (self.half_band + 1) ** 2, 1)
+        for places, grams in self._promising_hits(codes):
+            passages, offsets = self.gram_owners[grams], self.gram_offsets[grams]
+            texts = np.searchsorted(bounds[1:-1], places, "right")
+            differs = codes[places - 1] != self.codes[self.starts[passages] + offsets - 1]
+            begins_run = differs | (offsets == 0) | (places == bounds[texts])
+            seeds = np.stack([texts, places, passages, offsets])
+            seeds = seeds[:, begins_run & (places + self.q <= bounds[texts + 1])]
+            for step in range(0, seeds.shape[1], per_step):
+                yield from self._align(codes, bounds, *seeds[:, step : step + per_step])
+
+    def _budget(self, lengths: np.ndarray) -> np.ndarray:
+        allowed = np.floor(lengths * self.error_rate + 1e-9).astype(np.int64)
+        return np.minimum(allowed, lengths // self.q - 1)
 
     def _hashes(self, codes: np.ndarray) -> np.ndarray:
         n_grams = max(len(codes) - self.q + 1, 0)
@@ -80,8 +102,8 @@ class PassageIndex:
     def _buckets(self, hashes: np.ndarray) -> np.ndarray:
         return (hashes >> (32 - self.bucket_bits)).astype(np.intp)
 
-    def _promising_bands(self, codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The passage and lowest diagonal of each band that holds enough shared q-grams."""
+    def _promising_hits(self, codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The place and the indexed q-gram of each hit in a band that holds enough of them."""
         hashes = self._hashes(codes)
         buckets = self._buckets(hashes)
         places = np.flatnonzero(self.occupied.take(buckets))
@@ -90,49 +112,91 @@ class PassageIndex:
         sizes = self.bucket_starts[buckets + 1] - first
         for step in slices_by_size(sizes, _HITS_PER_STEP):
             # Steps overlap by the longest match, so that one of them sees all of its hits.
-            stop = np.searchsorted(places, places[step.stop - 1] + 2 * self.lengths.max())
+            stop = np.searchsorted(places, places[step.stop - 1] + 2 * self.longest.max())
             step = slice(step.start, stop)
             hits, grams = expand_ranges(first[step], sizes[step])
             same = np.flatnonzero(hashes[step][hits] == self.gram_hashes[grams])
-            hits, grams = hits[same], grams[same]
-            diagonals = places[step][hits] - self.gram_offsets[grams]
-            yield self._count_in_bands(self.gram_owners[grams], diagonals)
-
-    def _count_in_bands(self, passages: np.ndarray, diagonals: np.ndarray):
-        """A band is two neighbouring strips of `half_band` diagonals."""
-        zero = 1 << 31
-        strips = np.sort((passages.astype(np.int64) << 32) + diagonals // self.half_band + zero)
-        firsts = run_starts(strips)
-        strips, counts = strips[firsts], np.diff(firsts, append=len(strips))
-        counts[:-1] += counts[1:] * (np.diff(strips) == 1)
-        strips = strips[counts >= self.needed[strips >> 32]]
-        return strips >> 32, (strips % (1 << 32) - zero) * self.half_band
-
-    def _align(self, codes, bounds, texts, passages, diagonals) -> Iterator[Match]:
-        """Edit distance of whole passages to any stretch of text, along widened bands only.
-
-        A cell holds edits * width + the column in which its alignment began, so that one minimum
-        finds both. Row i, column c stands for i passage characters and the text before low + i + c.
+            at, grams = places[step][hits[same]], grams[same]
+            kept = self._in_full_bands(self.gram_owners[grams], at - self.gram_offsets[grams])
+            yield at[kept], grams[kept]
+
+    def _in_full_bands(self, passages: np.ndarray, diagonals: np.ndarray) -> np.ndarray:
+        """The hits whose band reaches the bound. A band is two strips of `half_band` diagonals."""
+        strips = (passages.astype(np.int64) << 32) + diagonals // self.half_band + (1 << 31)
+        order = np.argsort(strips)
+        firsts = run_starts(strips[order])
+        strips, sizes = strips[order[firsts]], np.diff(firsts, append=len(order))
+        adjacent, counts = np.diff(strips) == 1, sizes.copy()
+        counts[:-1] += sizes[1:] * adjacent
+        full = counts >= self.needed[strips >> 32]
+        full[1:] |= full[:-1] & adjacent
+        return order[np.repeat(full, sizes)]
+
+    def _align(self, codes, bounds, texts, places, passages, offsets) -> Iterator[Match]:
+        """Share the edits between both sides of each seed in every way, and keep the best match.
+
+        That is the one with the fewest edits, and then the longest.
         """
-        width = 4 * self.half_band
-        columns = np.arange(width)
-        low, lengths = diagonals - self.half_band, self.lengths[passages]
-        places = low[:, None] + np.arange(lengths.max() + width)
-        window = codes.take(places, mode="clip")
-        outside = (places < bounds[texts, None]) | (places > bounds[texts + 1, None])
-        barrier = outside * _UNREACHABLE
-
-        row = columns + barrier[:, :width]
-        final = np.empty_like(row)
-        for i in range(1, lengths.max() + 1):
-            wanted = self.codes.take(self.starts[passages] + i - 1, mode="clip")
-            above, row = row, row + (window[:, i - 1 : i - 1 + width] != wanted[:, None]) * width
-            np.minimum(row[:, :-1], above[:, 1:] + width, out=row[:, :-1])
-            row = np.minimum.accumulate(row - columns * width, axis=1) + columns * width
-            row += barrier[:, i : i + width]
-            final[lengths == i] = row[lengths == i]
-
-        edits, began = np.divmod(final.min(axis=1), width)
-        ends = low + lengths + final.argmin(axis=1)
-        found = np.stack([texts, passages, low + began, ends, edits], axis=1)
-        return map(Match._make, found[edits <= self.budgets[passages]].tolist())
+        at, most = self.starts[passages] + offsets, self.budgets[passages].max()
+        behind = offsets, places - bounds[texts]
+        ahead = self.lengths[passages] - offsets, bounds[texts + 1] - places
+        left, text_left = self._extend(codes, at - 1, places - 1, *behind, -1, most)
+        right, text_right = self._extend(codes, at, places, *ahead, 1, most)
+
+        edits, before = np.tril_indices(most + 1)
+        after = edits - before
+        lengths = left[before] + right[after]
+        allowed = self._budget(np.minimum(lengths, self.longest[passages]))
+        valid = (lengths >= self.shortest[passages]) & (edits[:, None] <= allowed)
+        seeds = np.flatnonzero(valid.any(axis=0))
+        costs = np.where(valid[:, seeds], edits[:, None], most + 1)
+        best = (costs * _UNREACHABLE - lengths[:, seeds]).argmin(axis=0)
+        before, after = before[best], after[best]
+        found = [
+            texts[seeds],
+            passages[seeds],
+            places[seeds] - text_left[before, seeds],
+            places[seeds] + text_right[after, seeds],
+            edits[best],
+            offsets[seeds] - left[before, seeds],
+            lengths[best, seeds],
+        ]
+        return map(Match._make, np.stack(found, axis=1).tolist())
+
+    def _extend(self, codes, at, places, room, text_room, direction, most) -> np.ndarray:
+        """How many passage and text characters each seed can add with 0 to `most` edits.
+
+        Only the furthest point on each diagonal is kept (Ukkonen, 1985). After e edits, row r of
+        the front has taken r - e more characters of the text than of the passage.
+        """
+        reach = np.empty((2, most + 1, len(at)), np.int64)
+        front = np.zeros((1, len(at)), np.int64)
+        for edits in range(most + 1):
+            drift = np.arange(-edits, edits + 1)[:, None]
+            limit = np.minimum(room, text_room - drift)
+            front = np.minimum(front, limit)
+            possible = front >= np.maximum(-drift, 0)
+            ends = at + direction * front, places + direction * (front + drift)
+            front += self._agreeing(codes, *ends, (limit - front) * possible, direction)
+            front[~possible] = -_UNREACHABLE
+            reach[0, edits] = front.max(axis=0)
+            reach[1, edits] = reach[0, edits] + front.argmax(axis=0) - edits
+            wider = np.full((len(front) + 4, len(at)), -_UNREACHABLE)
+            wider[2:-2] = front
+            front = np.maximum(np.maximum(wider[2:], wider[1:-1]) + 1, wider[:-2])
+        return reach
+
+    def _agreeing(self, codes, at, places, limits, direction) -> np.ndarray:
+        """For how many characters, up to `limits`, passage and text agree from these positions."""
+        shape, at, places, limits = at.shape, at.ravel(), places.ravel(), limits.ravel()
+        same = self.codes.take(at, mode="clip") == codes.take(places, mode="clip")
+        counts, going, width = same.astype(np.int64), np.flatnonzero(same & (limits > 1)), 1
+        while len(going):
+            width = max(min(2 * width, _CELLS_PER_STEP // len(going)), 1)
+            steps = direction * (counts[going] + np.arange(width)[:, None])
+            wanted = self.codes.take(at[going] + steps, mode="clip")
+            same = wanted == codes.take(places[going] + steps, mode="clip")
+            same = np.logical_and.accumulate(same)
+            counts[going] += same.sum(axis=0)
+            going = going[same[-1] & (counts[going] < limits[going])]
+        return np.minimum(counts, limits).reshape(shape)

@@ -94,6 +94,63 @@ def test_reformatted_edited_and_partial_quotes_are_found(spark, block_chars):
     assert 0 < leaking[3]["leaks"][0]["edits"] <= 6
 
 
+def test_a_quote_is_found_at_every_offset_of_an_item(spark):
+    item = prose(1, 60).replace(" ", "")
+    spans = [(at, at + size) for size in (80, 130) for at in range(len(item) - size + 1)]
+    rows = [(number, f"123 {item[low:high]} 456") for number, (low, high) in enumerate(spans)]
+    found = records(find_leaks(documents(spark, rows), benchmark(spark, [(1, item)])))
+    assert {row["doc_id"]: row["leaks"] for row in found} == {
+        number: [{"item_id": 1, "start": 4, "end": len(text) - 4, "edits": 0}]
+        for number, text in rows
+    }
+
+
+def test_separate_quotes_of_one_item_are_separate_leaks(spark):
+    item = prose(1, 200).replace(" ", "")
+    docs = documents(spark, [(1, f"{item[400:800]} 123 {item[35:125]}")])
+    (row,) = records(find_leaks(docs, benchmark(spark, [(1, item)])))
+    assert [(leak["start"], leak["end"]) for leak in row["leaks"]] == [(0, 400), (405, 495)]
+
+
+def edits_of_stretches(passage, text, min_chars):
+    """The length and fewest edits of every stretch, by one full table for each beginning."""
+    text, columns = np.array(text), np.arange(len(text) + 1)
+    for offset in range(len(passage) - min_chars + 1):
+        row = np.zeros_like(columns)
+        for length, wanted in enumerate(passage[offset:], 1):
+            row = np.append(length, np.minimum(row[:-1] + (text != wanted), row[1:] + 1))
+            row = np.minimum.accumulate(row - columns) + columns
+            if length >= min_chars:
+                yield length, row.min()
+
+
+@pytest.mark.parametrize(("q", "error_rate"), [(3, 0.2), (5, 0.1), (8, 0.1), (4, 0.0)])
+@pytest.mark.parametrize("seed", range(2))
+def test_the_index_loses_no_stretch_and_invents_none(monkeypatch, q, error_rate, seed):
+    monkeypatch.setattr("lendlake.llm.qgrams._HITS_PER_STEP", [1 << 20, 50][seed])
+    chance = random.Random(seed)
+    passages = [chance.choices(range(4), k=k) for k in (18, 33, 70)] + [[1, 2] * 15]
+    texts = []
+    for passage in passages * 6:
+        quote = passage[chance.randrange(len(passage) // 2) :][: chance.randrange(18, 60)]
+        before, after = (chance.choices(range(4), k=chance.choice([0, 15])) for _ in range(2))
+        texts.append(before + edited(quote, chance.randrange(len(quote) // 4), chance) + after)
+
+    index = PassageIndex([np.array(passage, np.uint32) for passage in passages], q, error_rate, 20)
+    codes, found = np.array(sum(texts, []), np.uint32), {}
+    for match in index.search(codes, offsets_of(np.array(list(map(len, texts))))):
+        stretch = passages[match.passage][match.offset : match.offset + match.length]
+        assert fewest_edits(stretch, codes[match.start : match.end].tolist()) <= match.edits
+        found[match[:2]] = min(match.edits, found.get(match[:2], match.edits))
+    expected = {}
+    for t, text in enumerate(texts):
+        for p, passage in enumerate(passages):
+            for length, edits in edits_of_stretches(passage, text, min(len(passage), 20)):
+                if edits <= min(length * error_rate + 1e-9, length // q - 1):
+                    expected[t, p] = min(edits, expected.get((t, p), edits))
+    assert expected and found == expected
+
+
 def test_only_contaminated_rows_are_dropped(spark):
     docs = documents(spark, [(906, prose(1, 30)), (None, prose(1, 30)), *ODD_ROWS])
     kept = drop_contaminated(docs, benchmark(spark, [(1, prose(1, 30))]))
