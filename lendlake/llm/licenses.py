@@ -4,6 +4,10 @@ A licence may be all of a text or one sentence of it, so every run of sentences
 candidate. For sets A and B, Dice = 2|A ∩ B| / (|A| + |B|) can reach t only if |A| lies between
 t / (2 - t) and (2 - t) / t times |B|. These size bounds rule out most templates for a document at
 once, and the rest for most runs, without losing a match.
+
+A notice may also begin or end inside a sentence, so every window of words from a template's first
+bigram to its last is a candidate too. A window that stopped at any shared bigram could leave out
+the licence's name, and "released under the Example License" would pass for a known licence.
 """
 
 import re
@@ -30,6 +34,9 @@ _SENTENCE = re.compile(r"\S.*?(?:(?<=[.!?])(?=\s)|$)", re.MULTILINE)
 # Left out so that "version 2.0", "v. 2" and "2" are the same.
 _FILLER = frozenset({"version", "v", "0"})
 _SLACK = 1e-9
+# A template this small is also an everyday phrase, so it must begin or end a clause.
+_PHRASE_BIGRAMS = 2
+_CLAUSE_EDGE = re.compile(r"[^\w\s]|[\d\n\r]")
 
 
 class Finding(NamedTuple):
@@ -46,11 +53,12 @@ def scan_licenses(
 ) -> DataFrame:
     """For each row: `doc_id`, all its `findings` in order, and the best one's `license`, `score`.
 
-    Where findings overlap the higher score wins, then the larger template, then the shorter and
-    earlier span. Of equally good findings, the first gives `license`. A text without any, such as a
-    null or empty one, has a null `license` and a score of 0. Texts of any length are scanned in
-    full, each row on its own, so repeated rows and null ids come back as they went in. Other
-    columns are ignored, and an empty table gives an empty result. Nothing is shuffled.
+    Where findings overlap the higher score wins, then the larger template, then whole sentences,
+    then the shorter and earlier span. Of equally good findings, the first gives `license`. A text
+    without any, such as a null or empty one, has a null `license` and a score of 0. Texts of any
+    length are scanned in full, each row on its own, so repeated rows and null ids come back as they
+    went in. Other columns are ignored, and an empty table gives an empty result. Nothing is
+    shuffled.
     """
     if sum(len(template.text) for template in templates) > MAX_TEMPLATE_CHARS:
         raise ValueError(f"templates may hold at most {MAX_TEMPLATE_CHARS} characters")
@@ -79,17 +87,18 @@ def normalized_words(text: str) -> list[str]:
 
 
 class LicenseMatcher:
-    """Templates as sets of bigrams, numbered from the smallest to the largest."""
+    """Templates as sets of bigrams with their first and last, from the smallest to the largest."""
 
     def __init__(self, templates: Sequence[Template], min_dice: float):
         if not 0 < min_dice <= 1:
             raise ValueError("min_dice must be above 0 and at most 1")
         self.min_dice = min_dice
         self.min_ratio = min_dice / (2 - min_dice) - _SLACK
-        sets = [(frozenset(pairwise(normalized_words(text))), name) for name, text in templates]
+        lists = [(list(pairwise(normalized_words(text))), name) for name, text in templates]
+        sets = [(frozenset(pairs), name, pairs[0], pairs[-1]) for pairs, name in lists if pairs]
         self.templates = sorted(sets, key=lambda template: len(template[0]))
         self.holders = defaultdict(list)
-        for number, (bigrams, _) in enumerate(self.templates):
+        for number, (bigrams, *_) in enumerate(self.templates):
             for bigram in bigrams:
                 self.holders[bigram].append(number)
         self.vocabulary = frozenset(self.holders)
@@ -106,24 +115,63 @@ class LicenseMatcher:
         if not possible:
             return []
         taken, findings = bytearray(len(text)), []
-        for _, finding in sorted(self._ranked_matches(text, possible)):
+        matches = [*self._ranked_matches(text, possible), *self._ranked_windows(text, possible)]
+        for _, finding in sorted(matches):
             if not any(taken[finding.start : finding.end]):
                 taken[finding.start : finding.end] = b"\1" * (finding.end - finding.start)
                 findings.append(finding)
         return sorted(findings, key=lambda finding: finding.start)
 
     def _ranked_matches(self, text: str, templates: list) -> Iterator[tuple[tuple, Finding]]:
-        sizes = [len(bigrams) for bigrams, _ in templates]
+        sizes = [len(bigrams) for bigrams, *_ in templates]
         for start, end, run in _runs(text, max_bigrams=sizes[-1] / self.min_ratio):
             smallest = bisect_left(sizes, len(run) * self.min_ratio)
             largest = bisect_right(sizes, len(run) / self.min_ratio)
-            for bigrams, name in templates[smallest:largest]:
+            for bigrams, name, *_ in templates[smallest:largest]:
                 score = 2 * len(run & bigrams) / (len(run) + len(bigrams))
                 if score >= self.min_dice:
-                    rank = (-score, -len(bigrams), end - start, start)
+                    rank = (-score, -len(bigrams), False, end - start, start)
+                    yield rank, Finding(name, score, start, end)
+
+    def _ranked_windows(self, text: str, templates: list) -> Iterator[tuple[tuple, Finding]]:
+        tokens = _TOKEN.finditer(text)
+        located = [(word, token.span()) for token in tokens for word in normalized_words(token[0])]
+        words, spans = [word for word, _ in located], [span for _, span in located]
+        pairs, places = list(pairwise(words)), defaultdict(list)
+        for place, pair in enumerate(pairs):
+            if pair in self.vocabulary:
+                places[pair].append(place)
+        for bigrams, name, opening, closing in templates:
+            max_bigrams = len(bigrams) / self.min_ratio
+            for first, last, run in _windows(pairs, places[opening], places[closing], max_bigrams):
+                score = 2 * len(run & bigrams) / (len(run) + len(bigrams))
+                if score < self.min_dice:
+                    continue
+                if len(bigrams) > _PHRASE_BIGRAMS or _at_clause_edge(text, spans, first, last):
+                    start, end = spans[first][0], spans[last][1]
+                    rank = (-score, -len(bigrams), True, end - start, start)
                     yield rank, Finding(name, score, start, end)
 
 
+def _windows(
+    pairs: list[tuple], openings: list[int], closings: list[int], max_bigrams: float
+) -> Iterator[tuple[int, int, set]]:
+    """The first word, last word and bigrams of each window, which ends no later than a run does."""
+    for first in openings:
+        low, high = bisect_left(closings, first), bisect_right(closings, first + 2 * max_bigrams)
+        for last in closings[low:high]:
+            yield first, last + 1, set(pairs[first : last + 1])
+
+
+def _at_clause_edge(text: str, spans: Sequence[tuple[int, int]], first: int, last: int) -> bool:
+    """Whether a line's edge, punctuation or a number stands before word `first` or after `last`."""
+    if first == 0 or last == len(spans) - 1:
+        return True
+    before = text[spans[first - 1][0] : spans[first][0]]
+    after = text[spans[last][1] : spans[last + 1][1]]
+    return bool(_CLAUSE_EDGE.search(before + after))
+
+
 def _runs(text: str, max_bigrams: float) -> Iterator[tuple[int, int, set]]:
     """The span and bigrams of each run of sentences that is small enough to match.
 
