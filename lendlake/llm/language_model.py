@@ -5,7 +5,7 @@ the predictors' bit counts, and parallel lanes learn the mixer online and are av
 `context_mixing`). Scoring reads the texts once more and learns nothing, so a score depends neither
 on a document's neighbours nor on partitioning.
 
-The table of pieces grows with the corpus and stays distributed. Only things of a fixed size are
+The table of pieces grows with the corpus and stays distributed. Only things of a bounded size are
 broadcast: the hashed counts, the weights, and the commonest pieces as a shortcut.
 """
 
@@ -29,7 +29,9 @@ from lendlake.operators.batches import Batches
 from lendlake.operators.joins import repeat_rows, spread
 from lendlake.sources.scratch import materialize, release
 
-SLOT_BITS = 24
+MIN_SLOT_BITS = 24
+# Every worker holds the slots, so they grow to at most 268 MB unless the caller asks for more.
+MAX_SLOT_BITS = 26
 MAX_COMMON_PIECES = 400_000
 BASE_SMOOTHING = 0.1
 
@@ -53,18 +55,23 @@ class LanguageModel:
     weights: mixing.Weights
 
 
-def train_language_model(docs: DataFrame, slot_bits: int = SLOT_BITS) -> LanguageModel:
+def train_language_model(docs: DataFrame, slot_bits: int | None = None) -> LanguageModel:
     """Learn from the whole `text` of every row; a null text is empty, and repeats count again.
 
     The predictors share 2 ** `slot_bits` slots of 4 bytes. Contexts that collide add up, so fewer
-    slots blur the model but lose no text. Without any rows, every bit is as likely 0 as 1.
+    slots blur the model but lose no text. By default there is a slot for every bit of the distinct
+    pieces, within `MIN_SLOT_BITS` and `MAX_SLOT_BITS`. Without any rows, every bit is as likely 0
+    as 1.
     """
-    if not 14 <= slot_bits <= 28:
+    if slot_bits is not None and not 14 <= slot_bits <= 28:
         raise ValueError("slot_bits must be from 14 to 28")
     partial = docs.select(or_empty()).mapInArrow(_count_pieces, "piece binary, n bigint")
     pieces = materialize(spread(partial, "piece").groupBy("piece").agg(F.sum("n").alias("n")))
-    words = pieces.where(~F.contains("piece", F.lit(b" ")))
-    n_tokens, n_distinct = words.agg(F.sum("n"), F.count("*")).first()
+    word_count = F.when(~F.contains("piece", F.lit(b" ")), F.col("n"))
+    sizes = pieces.agg(F.sum(word_count), F.count(word_count), F.sum(F.length("piece")))
+    n_tokens, n_distinct, n_bytes = sizes.first()
+    if slot_bits is None:
+        slot_bits = min(max((8 * (n_bytes or 0)).bit_length(), MIN_SLOT_BITS), MAX_SLOT_BITS)
     # Neighbours in sorted order share most contexts, which are then counted and priced together.
     in_order = pieces.sortWithinPartitions("piece")
     slots = share(docs.sparkSession, _count_bits(in_order, 1 << slot_bits))
@@ -150,7 +157,25 @@ def _count_pieces(batches: Batches) -> Batches:
     _return_freed_memory()
 
 
-def _count_bits(pieces: DataFrame, n_slots: int) -> np.ndarray:
+@dataclass(frozen=True)
+class _PackedSlots:
+    """Compressed blocks that unpickle as the array of all slots, which only workers need."""
+
+    blocks: dict[int, bytes]
+    n_slots: int
+
+    def __reduce__(self) -> tuple:
+        return _unpack_slots, (self.blocks, self.n_slots)
+
+
+def _unpack_slots(blocks: dict[int, bytes], n_slots: int) -> np.ndarray:
+    slots = np.zeros((n_slots // _BLOCK_SLOTS, _BLOCK_SLOTS), np.uint32)
+    for block, counts in blocks.items():
+        slots[block] = np.frombuffer(pa.decompress(counts, slots[0].nbytes, "zstd"), np.uint32)
+    return slots.ravel()
+
+
+def _count_bits(pieces: DataFrame, n_slots: int) -> _PackedSlots:
     """The zeros and ones seen in every slot. Each block of slots is summed by one task."""
 
     def by_block(batches: Batches) -> Batches:
@@ -179,11 +204,7 @@ def _count_bits(pieces: DataFrame, n_slots: int) -> np.ndarray:
 
     partial = pieces.mapInArrow(by_block, "block bigint, seen array<int>, n array<bigint>")
     blocks = partial.groupBy("block").applyInArrow(add_up, "block bigint, counts binary").toArrow()
-    slots = np.zeros((n_slots // _BLOCK_SLOTS, _BLOCK_SLOTS), np.uint32)
-    for block, counts in zip(*blocks.columns):
-        unpacked = pa.decompress(counts.as_buffer(), slots[0].nbytes, "zstd")
-        slots[block.as_py()] = np.frombuffer(unpacked, np.uint32)
-    return slots.ravel()
+    return _PackedSlots(dict(zip(*blocks.to_pydict().values())), n_slots)
 
 
 def _learn_weights(pieces: DataFrame, slots: Broadcast) -> mixing.Weights:

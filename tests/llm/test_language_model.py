@@ -63,6 +63,12 @@ def test_the_slots_count_every_bit_of_every_training_text(model):
     assert (model.slots.value == context_mixing.pack_counts(counts)).all()
 
 
+def test_the_slots_grow_with_the_distinct_pieces(spark):
+    # Made-up words, which together have just over 2 ** 24 bits.
+    docs = spark.range(22_000).select(F.lpad(F.col("id").cast("string"), 100, "x").alias("text"))
+    assert len(train_language_model(docs).slots.value) == 1 << 25
+
+
 def test_online_learning_lowers_the_cost_of_held_out_text(spark, model):
     text = prose(5_000, 3_000)
     docs = documents(spark, [(1, text), (2, " ".join(sorted(text.split()))), (3, text[::-1])])
