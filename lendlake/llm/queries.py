@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendlake.llm.corpus import read_corpus_table
+from lendlake.llm.chat import format_conversations, read_back
+from lendlake.llm.chat_template import ChatTokenizer
+from lendlake.llm.corpus import or_empty, read_corpus_table, words_of
 from lendlake.llm.decontamination import find_leaks
 from lendlake.llm.html_text import extract_main_text
 from lendlake.llm.language_model import score_documents, train_language_model
@@ -11,8 +13,18 @@ from lendlake.llm.licenses import scan_licenses
 from lendlake.llm.line_dedup import remove_repeated_lines
 from lendlake.llm.mixing import Mix, cyclic_weights
 from lendlake.llm.quality import BASE_RULES, judge_quality
+from lendlake.llm.search import rank_documents
 from lendlake.llm.sharding import gather_shards
 from lendlake.llm.simhash import near_duplicate_groups
+from lendlake.llm.substring_dedup import remove_repeated_passages
+from lendlake.llm.whitening import (
+    fit_whitening,
+    identity_error,
+    quantized,
+    scaled_deviation,
+    whiten,
+)
+from lendlake.sources.scratch import materialize
 
 
 def document_licenses(spark: SparkSession, source: str) -> DataFrame:
@@ -71,3 +83,52 @@ def language_model_scores(spark: SparkSession, source: str) -> DataFrame:
 def page_texts(spark: SparkSession, source: str) -> DataFrame:
     """The main text of every web page."""
     return extract_main_text(read_corpus_table(spark, source, "pages"))
+
+
+def chat_digests(
+    spark: SparkSession, source: str, extra_turns: DataFrame | None = None
+) -> DataFrame:
+    """Counts and digests read back from the tokens of each conversation, also in `extra_turns`."""
+    turns = read_corpus_table(spark, source, "conversations")
+    if extra_turns is not None:
+        turns = turns.unionByName(extra_turns, allowMissingColumns=True)
+    tokenizer = ChatTokenizer()
+    return read_back(format_conversations(turns, tokenizer), tokenizer)
+
+
+def whitened_embeddings(spark: SparkSession, source: str) -> DataFrame:
+    """Each embedding on each of 32 whitened components, after storing it as positive integers.
+
+    `n` vectors were fitted. `deviation` is n² times the squared distance from their mean,
+    `explained` the component's share of the variance, and `identity_error` how far the covariance
+    of the result lies from the identity.
+    """
+    integers = quantized(F.col("embedding"), steps=64, offset=1_000_000).alias("embedding")
+    vectors = read_corpus_table(spark, source, "embeddings").select("vec_id", integers)
+    vectors = materialize(vectors)
+    model = fit_whitening(vectors)
+    deviation = scaled_deviation(F.col("embedding"), model.moments).alias("deviation")
+    whitened = materialize(whiten(vectors, model).select("vec_id", deviation, "whitened"))
+    shares = F.lit(model.explained.tolist()).cast("array<double>")
+    return whitened.select("vec_id", "deviation", F.posexplode("whitened")).select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        F.lit(model.moments.n).cast("long").alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.get(shares, "pos").alias("explained"),
+        F.lit(identity_error(whitened)).alias("identity_error"),
+    )
+
+
+def passage_removal_digests(spark: SparkSession, source: str) -> DataFrame:
+    """How many words each document loses to 13-word runs of earlier ones, and the rest's digest."""
+    cleaned = remove_repeated_passages(read_corpus_table(spark, source).select("doc_id", "text"))
+    digest = F.sha2(F.array_join(words_of(or_empty()), " "), 256)
+    return cleaned.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
+
+
+def benchmark_search_hits(spark: SparkSession, source: str) -> DataFrame:
+    """The 50 documents that match each item of the `benchmark` table best."""
+    benchmark = read_corpus_table(spark, source, "benchmark")
+    return rank_documents(read_corpus_table(spark, source), benchmark)

@@ -4,9 +4,12 @@ import random
 import re
 from collections.abc import Iterable
 
+import duckdb
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendlake.catalog import Query, sql_twin
 from tests.support import frame
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -54,6 +57,14 @@ def records(result: DataFrame) -> list[dict]:
     return result.toArrow().to_pylist()
 
 
+def twin_rows(query: Query, **tables: pa.Table) -> list[tuple]:
+    """What a query's SQL twin returns for the given tables."""
+    with duckdb.connect() as connection:
+        for name, table in tables.items():
+            connection.register(name, table)
+        return connection.sql(sql_twin(query)).fetchall()
+
+
 def assert_extra_columns_kept(result: DataFrame, replaced: Iterable[str] = ()) -> None:
     found = records(result)
     assert found
