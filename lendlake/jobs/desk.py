@@ -4,35 +4,39 @@ Every request ends up in a table of decisions, refused ones with their reason. T
 published together with their effects, and a request that has a decision is never applied again.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendlake import schema
 from lendlake.jobs.loan_tables import (
-    append_links,
+    append_rows,
     live_links,
     named_loans,
-    open_loans,
+    stored_rows,
     update_open_loans,
 )
 from lendlake.operators.changes import unseen
 from lendlake.operators.checkouts import decide_checkouts, new_links, new_loans, with_copy_out
 from lendlake.operators.extensions import decide_extensions, new_due_dates
-from lendlake.operators.joins import narrowed, union_all
+from lendlake.operators.joins import union_all
 from lendlake.operators.lending import with_loan
 from lendlake.operators.links import decide_links, decide_links_per_borrower
+from lendlake.operators.lookups import narrowed
 from lendlake.operators.replay import decide_log
 from lendlake.operators.returns import decide_returns, new_returned_dates
 from lendlake.operators.statuses import accepted
 from lendlake.session import map_concurrently, run_concurrently
 from lendlake.sources.desk import CHECKOUT, EXTEND, KINDS, LINK, RETURN, of_kind, once_each
+from lendlake.sources.keyed import rows_named
 from lendlake.sources.scratch import materialize, scratch_scope
 from lendlake.sources.snapshot import Snapshot
 from lendlake.sources.tables import read_table
 
 UNKNOWN_KIND_LOG = "unknown_kind_decisions"
+REPLAYED_LOANS = "replayed_loans"
 
 
 @dataclass(frozen=True)
@@ -57,21 +61,19 @@ class DeskRule:
 
 
 def _decide_checkouts(requests: DataFrame, tables: Snapshot) -> DataFrame:
-    links = narrowed(live_links(tables), requests, "copy_id")
-    copies = narrowed(tables["copies"], requests, "copy_id")
-    users = narrowed(tables["users"], requests, "user_id")
-    requests = with_copy_out(requests, links, open_loans(tables))
-    return decide_checkouts(requests, tables["loans"], live_links(tables), copies, users)
+    stored = stored_rows(tables, requests)
+    return decide_checkouts(with_copy_out(requests, stored), stored)
 
 
 def _decide_links(requests: DataFrame, tables: Snapshot) -> DataFrame:
-    loans = named_loans(tables, requests)
-    return decide_links(requests, loans, live_links(tables), tables["copies"])
+    links = live_links(tables, requests)
+    loans = named_loans(tables, requests.select("loan_id").union(links.select("loan_id")))
+    return decide_links(requests, loans, links, rows_named(tables, "copies", requests, "copy_id"))
 
 
 def _decide_links_per_borrower(requests: DataFrame, tables: Snapshot) -> DataFrame:
-    loans = named_loans(tables, requests)
-    return decide_links_per_borrower(requests, loans, live_links(tables), tables["copies"])
+    copies = rows_named(tables, "copies", requests, "copy_id")
+    return decide_links_per_borrower(requests, tables["loans"], tables["loans_copies"], copies)
 
 
 def _decide_extensions(requests: DataFrame, tables: Snapshot) -> DataFrame:
@@ -85,13 +87,13 @@ def _decide_returns(requests: DataFrame, tables: Snapshot) -> DataFrame:
 def _lend(decisions: DataFrame, snapshot: Snapshot) -> None:
     run_concurrently(
         snapshot.spark,
-        lambda: snapshot.append("loans", new_loans(decisions)),
-        lambda: append_links(snapshot, new_links(decisions)),
+        lambda: append_rows(snapshot, schema.LOANS, new_loans(decisions)),
+        lambda: append_rows(snapshot, schema.LINKS, new_links(decisions)),
     )
 
 
 def _link(decisions: DataFrame, snapshot: Snapshot) -> None:
-    append_links(snapshot, accepted(decisions).select("loan_id", "copy_id"))
+    append_rows(snapshot, schema.LINKS, accepted(decisions).select("loan_id", "copy_id"))
 
 
 def _extend(decisions: DataFrame, snapshot: Snapshot) -> None:
@@ -144,30 +146,43 @@ def replay_desk_log(
 ) -> DataFrame:
     """Roll loans and links forward through requests of all kinds, which affect one another.
 
-    `up_to_seq` stops early, and a later run goes on from there. Returns each request's status.
+    `up_to_seq` stops early, and a later run goes on from there. Requests can name every loan that
+    the source stores, whichever job made it, but none made by this target's replay. So the outcome
+    does not depend on where the log is cut. Returns each request's status.
     """
     snapshot = Snapshot.continuing(spark, source, target)
+    if snapshot.version == 0:
+        snapshot.forget(REPLAYED_LOANS)
     requests = read_table(spark, source, "desk_requests")
     if up_to_seq is not None:
         requests = requests.where(F.col("seq") <= up_to_seq)
-    apply_requests(snapshot, requests)
+    made = apply_requests(snapshot, requests, hidden_loans=snapshot.get(REPLAYED_LOANS))
+    if made is not None:
+        snapshot.append(REPLAYED_LOANS, made.select("loan_id"))
     snapshot.publish_if_changed()
     return request_statuses(snapshot)
 
 
-def apply_requests(snapshot: Snapshot, requests: DataFrame, reserved: int = 0) -> None:
+def apply_requests(
+    snapshot: Snapshot,
+    requests: DataFrame,
+    reserved: Sequence[DataFrame] = (),
+    hidden_loans: DataFrame | None = None,
+) -> DataFrame | None:
     """Write, without publishing, the decisions and effects of the requests not yet decided.
 
-    New loans get ids above `reserved`.
+    They can name all stored loans but the `hidden_loans`. New loans avoid the `reserved` ids, which
+    have the columns of `ids_in_use`. Returns those loans, or None if there was nothing to do.
     """
     requests = unseen(requests, request_statuses(snapshot), "seq")
     with scratch_scope(snapshot.spark):
         requests = materialize(once_each(requests).sortWithinPartitions("kind"))
         (last_seq,) = requests.agg(F.max("seq")).first()
-        if last_seq is not None or UNKNOWN_KIND_LOG not in snapshot:
-            _replay(snapshot, requests, reserved)
-            applied = {last_seq, snapshot.progress.get("last_applied_seq")} - {None}
-            snapshot.progress["last_applied_seq"] = max(applied, default=None)
+        if last_seq is None and UNKNOWN_KIND_LOG in snapshot:
+            return None
+        applied = {last_seq, snapshot.progress.get("last_applied_seq")} - {None}
+        snapshot.progress["last_applied_seq"] = max(applied, default=None)
+        return _replay(snapshot, requests, reserved, hidden_loans)
 
 
 def request_statuses(snapshot: Snapshot) -> DataFrame | None:
@@ -189,19 +204,18 @@ def _run(rule: DeskRule, spark: SparkSession, source: str, target: str | None) -
     return snapshot[rule.log]
 
 
-def _replay(snapshot: Snapshot, requests: DataFrame, reserved: int) -> None:
-    loans = original_loans = snapshot["loans"]
-    if CHECKOUTS.log in snapshot:
-        original_loans = loans.join(new_loans(snapshot[CHECKOUTS.log]), "loan_id", "anti")
-    decided = decide_log(
-        requests,
-        loans,
-        live_links(snapshot),
-        snapshot["copies"],
-        snapshot["users"],
-        nameable_loans=original_loans,
-        reserved=reserved,
-    )
+def _replay(
+    snapshot: Snapshot,
+    requests: DataFrame,
+    reserved: Sequence[DataFrame],
+    hidden_loans: DataFrame | None,
+) -> DataFrame:
+    loans = named_loans(snapshot, requests)
+    if hidden_loans is not None:
+        loans = loans.join(narrowed(hidden_loans, requests, "loan_id"), "loan_id", "anti")
+    stored = stored_rows(snapshot, of_kind(requests, CHECKOUT, LINK))
+    stored = stored._replace(used_loan_ids=union_all([stored.used_loan_ids, *reserved]))
+    decided = decide_log(requests, loans, stored)
     unknown = requests.where(~F.col("kind").isin(*KINDS))
     unknown = unknown.withColumn("status", F.lit("unknown_kind"))
     logs = [*zip((rule.log for rule in _REPLAYED), decided), (UNKNOWN_KIND_LOG, unknown)]
@@ -214,3 +228,4 @@ def _replay(snapshot: Snapshot, requests: DataFrame, reserved: int) -> None:
         lambda: _link(links, snapshot),
     )
     _lend(checkouts, snapshot)
+    return new_loans(checkouts)

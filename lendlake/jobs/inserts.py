@@ -10,12 +10,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendlake.jobs.loan_tables import append_links
+from lendlake.jobs.loan_tables import append_rows
 from lendlake.operators.changes import unseen
-from lendlake.operators.inserts import decide_inserts, nameable_rows, rows_to_insert
+from lendlake.operators.inserts import decide_inserts, offered_rows, rows_to_insert
 from lendlake.operators.joins import union_all
 from lendlake.operators.statuses import refused, require_accepted
-from lendlake.schema import LINKS, LOANS, STORED_TABLES, Table
+from lendlake.schema import LOANS, STORED_TABLES, Table
 from lendlake.session import map_concurrently, run_concurrently
 from lendlake.sources.import_lines import INSERT, MALFORMED, select_lines
 from lendlake.sources.scratch import materialize, scratch_scope
@@ -42,11 +42,14 @@ def import_new_rows(
 
 
 def apply_inserts(
-    snapshot: Snapshot, lines: DataFrame, reserved: Mapping[str, int], all_or_nothing: bool = False
+    snapshot: Snapshot,
+    lines: DataFrame,
+    reserved: Mapping[str, DataFrame],
+    all_or_nothing: bool = False,
 ) -> None:
     """Write, without publishing, the decisions and rows of the inserts not yet decided.
 
-    `reserved` gives, by key column, an id that generated ones must exceed.
+    `reserved` gives, by key column, more `ids_in_use` that generated ones must avoid.
     """
     lines = _undecided_inserts(snapshot, lines)
     if DECISIONS in snapshot and lines.isEmpty():
@@ -97,12 +100,12 @@ def _parents_first() -> Iterator[list[Table]]:
 def _decide_all(lines: DataFrame, snapshot: Snapshot) -> dict[Table, DataFrame]:
     # Sorted by table, so that each table's pass can skip the pages of the others.
     lines = materialize(lines.sortWithinPartitions("target_table"))
-    tables, decisions = {name: snapshot[name] for name in STORED_TABLES}, {}
+    decisions, offered = {}, {}
 
     def decide(table: Table) -> None:
-        decisions[table] = decide_inserts(select_lines(lines, table), table, tables)
+        decisions[table] = decide_inserts(select_lines(lines, table), table, snapshot, offered)
         if table.key:
-            tables[table.name] = nameable_rows(decisions[table], table, tables[table.name])
+            offered[table.name] = offered_rows(decisions[table], table)
 
     for wave in _parents_first():
         map_concurrently(snapshot.spark, decide, wave)
@@ -113,18 +116,16 @@ def _write(
     snapshot: Snapshot,
     decisions: dict[Table, DataFrame],
     judged: DataFrame,
-    reserved: Mapping[str, int],
+    reserved: Mapping[str, DataFrame],
 ) -> None:
     """Append each table's accepted rows, and record the status of all `judged` lines."""
 
     def insert(table: Table) -> None:
-        rows = rows_to_insert(decisions[table], table, snapshot, reserved.get(table.key, 0))
+        avoided = [reserved[table.key]] if table.key in reserved else []
+        rows = rows_to_insert(decisions[table], table, snapshot, avoided)
         if table == LOANS:
             rows = snapshot.append(INSERTED_LOANS, rows)
-        if table == LINKS:
-            append_links(snapshot, rows.select(table.columns))
-        else:
-            snapshot.append(table.name, rows.select(table.columns))
+        append_rows(snapshot, table, rows.select(table.columns))
 
     run_concurrently(
         snapshot.spark,

@@ -1,95 +1,166 @@
-"""Storing loans and links so that desk work stays clear of the history.
+"""Storing the tables so that desk work reads and rewrites only what its requests name.
 
-The desks deal with open loans, a few percent of all. Open and returned loans are therefore kept in
-separate folders, and an update leaves the returned ones where they are. A stream also keeps a copy
-of the links that can still matter, so that it need not read all links for every micro-batch.
+Tables are kept in ranges of their key. The desks deal with open loans, a few percent of all, so
+open and returned loans also have separate folders.
+
+The desks also ask by other columns than a key. A stream therefore keeps three *guard tables*, which
+are appended to with the loans and links, and dropped when a loan changes in any other way:
+
+- `live_links`, by copy: the links whose loan was not yet returned.
+- `loan_days`, by user: the days on which they borrowed.
+- `used_loan_ids`: the few ids that decide which ones a new loan may have.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendlake.functions.loans import is_open
-from lendlake.operators.changes import update_by_key
-from lendlake.operators.joins import narrowed
-from lendlake.operators.lending import within_id_range
-from lendlake.schema import LOANS, Table
+from lendlake.operators.changes import decisive_ids, ids_in_use, update_by_key
+from lendlake.operators.checkouts import StoredRows, loan_ids_in_use
+from lendlake.operators.joins import union_all
+from lendlake.operators.lending import open_links
+from lendlake.operators.lookups import narrowed
+from lendlake.schema import COPIES, LINKS, LOANS, USERS, Table
+from lendlake.session import map_concurrently, run_concurrently
+from lendlake.sources.keyed import Folder, KeyedTable
 from lendlake.sources.snapshot import Snapshot
 
-LIVE_LINKS = "live_links"
+LIVE_LINKS, LOAN_DAYS, USED_LOAN_IDS = GUARD_TABLES = ("live_links", "loan_days", "used_loan_ids")
 
-_OPEN, _RETURNED = "open", "returned"
+OPEN, RETURNED = "open", "returned"
 
 
-def replace_loans(snapshot: Snapshot, loans: DataFrame) -> DataFrame:
-    """Write the whole table anew, and return it as written. Any loan may have reopened."""
-    snapshot.forget(LIVE_LINKS)
-    return snapshot.replace("loans", loans, by=_state(), rebalance=False)
+def keyed(snapshot: Snapshot, table: Table) -> KeyedTable:
+    """A stored table by its key. Links have none, and lie by their loan."""
+    state = F.when(is_open(), OPEN).otherwise(RETURNED) if table == LOANS else None
+    return KeyedTable(snapshot, table.name, table.key or LOANS.key, state)
 
 
 def replace_table(snapshot: Snapshot, table: Table, rows: DataFrame) -> DataFrame:
-    """Write any stored table anew in its own layout, and return it as written."""
-    return replace_loans(snapshot, rows) if table == LOANS else snapshot.replace(table.name, rows)
+    """Write a whole stored table anew, and return it as written."""
+    _outdate_guards(snapshot, table)
+    return keyed(snapshot, table).write(rows)
 
 
-def update_returned_loans(snapshot: Snapshot, columns: dict[str, Column]) -> None:
-    """Set columns to expressions that change returned loans only. Folders of open ones stay."""
-    history = snapshot.partitions("loans") - {_OPEN}
-    loans = snapshot.read("loans", history).withColumns(columns)
-    snapshot.replace("loans", loans, by=_state(), partitions=history, rebalance=False)
+def change_rows(
+    snapshot: Snapshot, table: Table, touched: DataFrame, change: Callable[[DataFrame], DataFrame]
+) -> None:
+    """`KeyedTable.rewrite` for a stored table, whose rows may change in any way."""
+    _outdate_guards(snapshot, table)
+    keyed(snapshot, table).rewrite(touched, change)
+
+
+def append_rows(snapshot: Snapshot, table: Table, rows: DataFrame) -> None:
+    """Add rows to a stored table, and to the guard tables that are kept."""
+    written = snapshot.append(table.name, rows)
+    if table == LINKS and LIVE_LINKS in snapshot:
+        snapshot.append(LIVE_LINKS, written)
+    if table == LOANS and LOAN_DAYS in snapshot:
+        snapshot.append(LOAN_DAYS, _loan_days(written))
+        used = snapshot[USED_LOAN_IDS].unionByName(ids_in_use(LOANS.key, written))
+        snapshot.replace(USED_LOAN_IDS, decisive_ids(used))
+
+
+def update_returned_loans(snapshot: Snapshot, where: Column, columns: dict[str, Column]) -> None:
+    """Set columns of the loans `where` a condition holds, which it must not for an open one."""
+    history = keyed(snapshot, LOANS).without(OPEN)
+    touched = history.read().where(where)
+    if not touched.isEmpty():
+        _outdate_guards(snapshot, LOANS)
+        values = {name: F.when(where, new).otherwise(F.col(name)) for name, new in columns.items()}
+        history.rewrite(touched, lambda loans: loans.withColumns(values))
 
 
 def update_open_loans(snapshot: Snapshot, *changes: DataFrame) -> None:
-    """Apply changes by `loan_id`, all of which must be to open loans."""
-    unsettled = snapshot.partitions("loans") - {_RETURNED}
-    updated = open_loans(snapshot)
-    for change in changes:
-        updated = update_by_key(updated, change, "loan_id")
-    # Returned loans that are still mixed in with open ones move out, without a shuffle.
-    loans = updated.unionByName(snapshot.read("loans", unsettled).where(~is_open()))
-    snapshot.replace("loans", loans, by=_state(), partitions=unsettled, rebalance=False)
+    """Set due or returned dates by `loan_id`. All changes must be to open loans."""
 
+    def updated(loans: DataFrame) -> DataFrame:
+        still_out = loans.where(is_open())
+        for change in changes:
+            still_out = update_by_key(still_out, change, LOANS.key)
+        # Returned loans that are still mixed in with open ones move out, without being joined.
+        return still_out.unionByName(loans.where(~is_open()))
 
-def open_loans(snapshot: Snapshot) -> DataFrame:
-    """The open loans, read without touching the folders of returned ones."""
-    return snapshot.read("loans", snapshot.partitions("loans") - {_RETURNED}).where(is_open())
+    touched = union_all(change.select(LOANS.key) for change in changes)
+    keyed(snapshot, LOANS).without(RETURNED).rewrite(touched, updated)
 
 
-def named_loans(snapshot: Snapshot, requests: DataFrame) -> DataFrame:
-    """At least the open loans and those that `requests` name.
+def open_loans(snapshot: Snapshot, naming: DataFrame) -> DataFrame:
+    """At least the open loans that rows are `naming`. No folder of returned ones is opened."""
+    return keyed(snapshot, LOANS).without(RETURNED).look_up(naming).where(is_open())
 
-    Returned loans are read only for ids not found among the others, and only in their range.
-    """
-    partitions = snapshot.partitions("loans")
-    current = snapshot.read("loans", partitions - {_RETURNED})
-    if _RETURNED not in partitions:
+
+def named_loans(snapshot: Snapshot, requests: DataFrame) -> DataFrame:
+    """At least the loans that `requests` name. The history is asked only for ids not yet found."""
+    loans = keyed(snapshot, LOANS)
+    current = loans.without(RETURNED).look_up(requests)
+    if all(Folder.named(name).tier != RETURNED for name in snapshot.partitions(LOANS.name)):
         return current
-    missing = requests.join(narrowed(current, requests, "loan_id"), "loan_id", "anti")
-    return current.unionByName(within_id_range(snapshot.read("loans", [_RETURNED]), missing))
+    missing = requests.join(current, LOANS.key, "anti")
+    return current.unionByName(loans.without(OPEN).without(None).look_up(missing))
 
 
-def set_history_aside(snapshot: Snapshot) -> None:
-    """Move the returned loans into folders of their own, unless they have some already."""
-    if not snapshot.partitions("loans") & {_OPEN, _RETURNED}:
-        update_open_loans(snapshot)
+def live_links(snapshot: Snapshot, naming: DataFrame) -> DataFrame:
+    """At least those links of the copies that rows are `naming` whose loan is not returned."""
+    if LIVE_LINKS in snapshot:
+        return _live_links(snapshot).look_up(naming)
+    return narrowed(snapshot[LINKS.name], naming, COPIES.key)
 
 
-def live_links(snapshot: Snapshot) -> DataFrame:
-    """At least all the links whose loan is not known to be returned."""
-    return snapshot[LIVE_LINKS if LIVE_LINKS in snapshot else "loans_copies"]
+def stored_rows(snapshot: Snapshot, requests: DataFrame) -> StoredRows:
+    """What the tables say about the copies and users that `requests` name."""
 
+    def held_copies() -> DataFrame:
+        links = live_links(snapshot, requests)
+        return open_links(links, open_loans(snapshot, links))
 
-def keep_live_links(snapshot: Snapshot) -> None:
-    """Store `live_links` apart from the rest, without those whose loan has been returned by now."""
-    returned = snapshot["loans"].where(~is_open())
-    snapshot.replace(LIVE_LINKS, live_links(snapshot).join(returned, "loan_id", "anti"))
+    def loan_history() -> tuple[DataFrame, DataFrame]:
+        if LOAN_DAYS in snapshot:
+            return _days(snapshot).look_up(requests), snapshot[USED_LOAN_IDS]
+        loans = snapshot[LOANS.name]
+        return loans, loan_ids_in_use(loans, snapshot[LINKS.name])
 
+    copies, users, held, (loan_days, used) = run_concurrently(
+        snapshot.spark,
+        lambda: keyed(snapshot, COPIES).look_up(requests),
+        lambda: keyed(snapshot, USERS).look_up(requests),
+        held_copies,
+        loan_history,
+    )
+    return StoredRows(copies, users, held, loan_days, used)
 
-def append_links(snapshot: Snapshot, links: DataFrame) -> None:
-    """Add links to the table, and to the copy of the live ones if it is kept."""
-    written = snapshot.append("loans_copies", links)
-    if LIVE_LINKS in snapshot:
-        snapshot.append(LIVE_LINKS, written)
+
+def prepare_for_lookups(snapshot: Snapshot) -> None:
+    """Make the guard tables if they are missing, and sort loose rows in where there are many."""
+    if LOAN_DAYS not in snapshot:
+        loans, links = snapshot[LOANS.name], snapshot[LINKS.name]
+        live = links.join(loans.where(~is_open()), LOANS.key, "anti")
+        run_concurrently(
+            snapshot.spark,
+            lambda: _live_links(snapshot).write(live),
+            lambda: _days(snapshot).write(_loan_days(loans)),
+            lambda: snapshot.replace(USED_LOAN_IDS, decisive_ids(loan_ids_in_use(loans, links))),
+        )
+    stored = [keyed(snapshot, table) for table in (COPIES, USERS, LOANS)]
+    asked = [*stored, _live_links(snapshot), _days(snapshot)]
+    map_concurrently(snapshot.spark, KeyedTable.sort_in_loose_rows, asked)
+
+
+def _live_links(snapshot: Snapshot) -> KeyedTable:
+    return KeyedTable(snapshot, LIVE_LINKS, COPIES.key)
+
+
+def _days(snapshot: Snapshot) -> KeyedTable:
+    return KeyedTable(snapshot, LOAN_DAYS, USERS.key)
+
+
+def _loan_days(loans: DataFrame) -> DataFrame:
+    return loans.select("user_id", "loan_date").dropna().distinct()
 
 
-def _state() -> Column:
-    return F.when(is_open(), _OPEN).otherwise(_RETURNED).alias("state")
+def _outdate_guards(snapshot: Snapshot, changed: Table) -> None:
+    if changed in (LOANS, LINKS):
+        for name in GUARD_TABLES:
+            snapshot.forget(name)

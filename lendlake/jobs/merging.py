@@ -1,13 +1,13 @@
 """Merging duplicate accounts and catalogue entries into the records that are kept.
 
 The changes are first worked out as a log, from ids alone. The tables are then rewritten from that
-log, so the two cannot disagree, and a table that it does not mention is left where it is.
+log, so the two cannot disagree, and a range of keys that it does not mention keeps its files.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendlake.jobs.loan_tables import replace_table
+from lendlake.jobs.loan_tables import change_rows
 from lendlake.operators.duplicates import same_borrowers, same_editions
 from lendlake.operators.joins import skew_join, union_all
 from lendlake.schema import BOOK_AUTHORS, BOOKS, COPIES, LOANS, STORED_TABLES, USERS, Table
@@ -40,8 +40,9 @@ def merge_duplicate_records(
         snapshot.forget(MERGE_LOG)
 
     def rewrite(name: str) -> None:
-        table, changes = STORED_TABLES[name], log.where(F.col("table_name") == name)
-        replace_table(snapshot, table, _after(changes, snapshot[name], table))
+        table = STORED_TABLES[name]
+        changes = log.where(F.col("table_name") == name).withColumnRenamed("row_key", table.key)
+        change_rows(snapshot, table, changes, lambda rows: _after(changes, rows, table))
 
     with scratch_scope(spark):
         log = snapshot.append(MERGE_LOG, plan_merge(snapshot))
@@ -94,7 +95,7 @@ def _credit_entries(credits: DataFrame) -> DataFrame:
 
 def _after(changes: DataFrame, rows: DataFrame, table: Table) -> DataFrame:
     """A table with its logged changes made. They meet by its own key, which is never hot."""
-    changes = changes.select(F.col("row_key").alias(table.key), "action", "kept_id")
+    changes = changes.select(table.key, "action", "kept_id")
     rows = rows.join(changes, table.key, "left").where(~F.col("action").eqNullSafe(REMOVED))
     if table in _POINTERS:
         rows = rows.withColumn(_POINTERS[table], F.coalesce("kept_id", _POINTERS[table]))

@@ -4,12 +4,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake.jobs import desk, inserts, updates
-from lendlake.operators.changes import highest_ids, unseen
+from lendlake.operators.changes import decisive_ids, unseen
 from lendlake.operators.joins import union_all
 from lendlake.schema import ALL_TABLES, DESK_REQUESTS, STORED_TABLES
 from lendlake.session import map_concurrently
 from lendlake.sources.desk import CHECKOUT
 from lendlake.sources.import_lines import CHANGE_KINDS, INSERT, MALFORMED, UPDATE, line_fields
+from lendlake.sources.scratch import materialize, scratch_scope
 from lendlake.sources.snapshot import Snapshot
 from lendlake.sources.tables import require_columns
 
@@ -20,8 +21,9 @@ def advance_snapshot(spark: SparkSession, source: str, target: str | None = None
     """Apply imported inserts, then imported updates, then desk requests, and publish once.
 
     The stages follow the rules of `import_new_rows`, `import_row_updates` and `replay_desk_log`,
-    and each sees the tables as the one before left them. Generated ids avoid every id that either
-    feed names, so that no line or request hits a new row by chance.
+    and each sees the tables as the one before left them, with the loans of earlier nights.
+    Generated ids avoid every id that either feed names, so that no line or request hits a new row
+    by chance.
 
     Readers see nothing until the last stage is done. A restart keeps the finished stages, and no
     line or request is ever applied twice.
@@ -34,29 +36,31 @@ def advance_snapshot(spark: SparkSession, source: str, target: str | None = None
     map_concurrently(spark, lambda name: require_columns(origin, name), ALL_TABLES)
     # Listed once, so that a file that lands meanwhile waits for the next run with all its rows.
     lines, requests = origin["import_lines"], origin["desk_requests"]
-    reserved = highest_ids(_named_ids(lines, requests))
-
     snapshot = Snapshot.continuing(spark, source, target)
     snapshot.resume_draft()
-    inserts.apply_inserts(snapshot, lines, reserved)
-    snapshot.save_draft()
-    updates.apply_updates(snapshot, lines)
-    _skip_other_lines(snapshot, lines)
-    snapshot.save_draft()
-    desk.apply_requests(snapshot, requests, reserved.get("loan_id", 0))
-    snapshot.save_draft()
+    with scratch_scope(spark):
+        reserved = _named_ids(lines, requests)
+        inserts.apply_inserts(snapshot, lines, reserved)
+        snapshot.save_draft()
+        updates.apply_updates(snapshot, lines)
+        _skip_other_lines(snapshot, lines)
+        snapshot.save_draft()
+        desk.apply_requests(snapshot, requests, [reserved["loan_id"]])
+        snapshot.save_draft()
     snapshot.publish_if_changed()
     return _outcomes(snapshot)
 
 
-def _named_ids(lines: DataFrame, requests: DataFrame) -> DataFrame:
-    """Every `id` in either feed, with the `name` of its column."""
-    keys = {table.key for table in STORED_TABLES.values()}
+def _named_ids(lines: DataFrame, requests: DataFrame) -> dict[str, DataFrame]:
+    """The ids in either feed that a new row has to avoid, by the name of their column."""
+    keys = {table.key for table in STORED_TABLES.values() if table.key}
     imported = line_fields(lines, lambda field: field.name in keys).select(
         "column.name", F.col("text").try_cast("bigint").alias("id")
     )
     arguments = [column for column in DESK_REQUESTS.columns if column in keys]
-    return imported.unionByName(requests.unpivot([], arguments, "name", "id"))
+    named = imported.unionByName(requests.unpivot([], arguments, "name", "id"))
+    named = materialize(decisive_ids(named.withColumn("only_named", F.lit(True)), "name"))
+    return {key: named.where(F.col("name") == key).drop("name") for key in keys}
 
 
 def _skip_other_lines(snapshot: Snapshot, lines: DataFrame) -> None:

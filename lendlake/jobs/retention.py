@@ -6,13 +6,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake.functions.numbers import or_zero
-from lendlake.jobs.loan_tables import update_returned_loans
+from lendlake.jobs.loan_tables import change_rows, update_returned_loans
 from lendlake.policy import DEFAULT_AS_OF, RETENTION_MONTHS
+from lendlake.schema import USERS
 from lendlake.session import run_concurrently
 from lendlake.sources.snapshot import Snapshot
 from lendlake.sources.tables import read_table
 
 OUTCOMES = "purge_outcomes"
+PURGE_LOG = "purged_borrowers"
 UNTOUCHED, TRIMMED, ERASED = "untouched", "trimmed", "erased"
 
 
@@ -30,7 +32,9 @@ def purge_borrower_history(
     else, so it still counts in statistics.
 
     Returns each user's `n_detached` and `n_kept` loans and an `outcome`: `untouched` if none
-    expired, `erased` if all did and no desk request shows their card, and else `trimmed`.
+    expired, `erased` if all did and no desk request shows their card, and else `trimmed`. The
+    trimmed and erased users are also added to `purged_borrowers` with their `cutoff`, so that a
+    later run leaves the record of this one as it is.
 
     This changes the new version of `loans` and `users`. The source, earlier versions and other
     jobs' logs still hold what they held; see `Snapshot.unused_folders`.
@@ -44,15 +48,16 @@ def purge_borrower_history(
     requests = read_table(spark, source, "desk_requests")
 
     def detach_loans() -> None:
-        if not loans.where(expired & F.col("user_id").isNotNull()).isEmpty():
-            borrower = F.when(expired, None).otherwise(F.col("user_id"))
-            update_returned_loans(snapshot, {"user_id": borrower})
+        attached = expired & F.col("user_id").isNotNull()
+        update_returned_loans(snapshot, attached, {"user_id": F.lit(None)})
 
     def erase_users() -> None:
         outcomes = snapshot.replace(OUTCOMES, _outcomes(users, loans, requests, expired))
-        erased = outcomes.where(F.col("outcome") == ERASED)
+        purged = outcomes.where(F.col("outcome") != UNTOUCHED).withColumn("cutoff", cutoff)
+        purged = snapshot.append(PURGE_LOG, purged, by=F.col("cutoff").alias("before"))
+        erased = purged.where(F.col("outcome") == ERASED)
         if not erased.isEmpty():
-            snapshot.replace("users", users.join(erased, "user_id", "anti"))
+            change_rows(snapshot, USERS, erased, lambda rows: rows.join(erased, "user_id", "anti"))
 
     run_concurrently(spark, detach_loans, erase_users)
     snapshot.publish()

@@ -2,6 +2,7 @@
 
 The change that was made last wins: the latest `changed_at`, then the highest `line_id`. Each key's
 winning line is kept beside the table, so an older line that arrives in a later run loses to it.
+Both are read and rewritten only in the ranges of the keys that the new lines name.
 """
 
 from collections.abc import Sequence
@@ -9,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendlake.jobs.loan_tables import replace_table
+from lendlake.jobs.loan_tables import change_rows, keyed
 from lendlake.operators.changes import latest_per_key, unseen, update_by_key, with_changed_columns
 from lendlake.operators.inserts import ORPHAN, screen_lines
 from lendlake.operators.joins import union_all
@@ -19,6 +20,7 @@ from lendlake.operators.statuses import ACCEPTED, accepted, refused
 from lendlake.schema import COPIES, IMPORT_LINES, LOANS, STORED_TABLES, USERS, Table
 from lendlake.session import map_concurrently, run_concurrently
 from lendlake.sources.import_lines import SOUND, UPDATE, parse_lines, select_lines, with_verdicts
+from lendlake.sources.keyed import KeyedTable
 from lendlake.sources.scratch import materialize, scratch_scope
 from lendlake.sources.snapshot import Snapshot
 from lendlake.sources.tables import read_table, read_tables
@@ -70,18 +72,22 @@ def import_row_updates(spark: SparkSession, source: str, target: str | None = No
     return update_statuses(snapshot)
 
 
-def apply_updates(snapshot: Snapshot, lines: DataFrame) -> None:
-    """Write, without publishing, the decisions and effects of the updates not yet decided."""
+def apply_updates(snapshot: Snapshot, lines: DataFrame) -> dict[Table, DataFrame] | None:
+    """Write, without publishing, the decisions and effects of the updates not yet decided.
+
+    Returns what was added to each `applied_table`, or None if there was nothing to do.
+    """
     decided = update_statuses(snapshot) if KEYLESS_QUARANTINE in snapshot else None
     lines = unseen(lines.where(F.col("change_kind") == UPDATE), decided, "line_id")
     with scratch_scope(snapshot.spark):
         lines = materialize(lines.sortWithinPartitions("target_table"))
         if decided is not None and lines.isEmpty():
-            return
-        _merge_all(snapshot, lines, KEYED_TABLES)
+            return None
+        applied = _merge_all(snapshot, lines, KEYED_TABLES)
         keyless = with_verdicts(lines.where(~_is_for(KEYED_TABLES)))
         status = F.coalesce(_unsound(), F.lit(UNKNOWN_KEY)).alias("status")
         snapshot.append(KEYLESS_QUARANTINE, keyless.select(*IMPORT_LINES.columns, status))
+    return dict(zip(KEYED_TABLES, applied))
 
 
 def update_statuses(snapshot: Snapshot) -> DataFrame:
@@ -139,7 +145,7 @@ def upsert_users(
 
     A line adds its user or replaces all their columns. Lines that are unsound or have no explicit
     key (`no_key`) are quarantined. The outcome does not depend on how batches are grouped, so by
-    default the register is rewritten once for all of them; `batches_per_step` publishes more often.
+    default the register is changed once for all of them; `batches_per_step` publishes more often.
     A batch is pending while any of its lines is undecided, so it may arrive in several files.
     """
     snapshot = Snapshot.continuing(spark, source, target)
@@ -154,8 +160,7 @@ def upsert_users(
         batch = lines.where(F.col("batch_no").between(step[0], step[-1]))
         with scratch_scope(spark):
             changes = _new_winners(snapshot, parse_lines(batch, USERS), fault, USERS)
-            untouched = snapshot["users"].join(changes, "user_id", "anti")
-            snapshot.replace("users", untouched.unionByName(changes.drop("line_id")))
+            keyed(snapshot, USERS).upsert(changes.drop("line_id"))
         applied.update(step)
         snapshot.publish(applied_user_batches=sorted(applied))
     return _with_source_line(snapshot, USERS)
@@ -225,26 +230,29 @@ def _decisions(snapshot: Snapshot, tables: Sequence[Table]) -> DataFrame:
     )
 
 
-def _merge_all(snapshot: Snapshot, lines: DataFrame, tables: Sequence[Table]) -> None:
+def _merge_all(snapshot: Snapshot, lines: DataFrame, tables: Sequence[Table]) -> list[DataFrame]:
     """An update changes no key, so no table has to wait for the tables that it points to."""
-    map_concurrently(snapshot.spark, lambda table: _merge(snapshot, lines, table), tables)
+    return map_concurrently(snapshot.spark, lambda table: _merge(snapshot, lines, table), tables)
 
 
-def _merge(snapshot: Snapshot, lines: DataFrame, table: Table) -> None:
-    """Judge a table's new update lines, and rewrite the table only if a value differs."""
+def _merge(snapshot: Snapshot, lines: DataFrame, table: Table) -> DataFrame:
+    """Judge a table's new update lines, and rewrite only the folders where a value differs."""
     lines = select_lines(lines, table, UPDATE)
     lines = unseen(lines, snapshot.get(decisions_table(table)), "line_id")
     fault = F.when(~F.col("key_stored"), UNKNOWN_KEY).when(F.col(ORPHAN), ORPHAN)
     changes = _new_winners(snapshot, screen_lines(lines, table, snapshot), fault, table)
     if table == LOANS:
         changes = erase_later_returns(changes)
-    stored = snapshot[table.name]
+    stored = keyed(snapshot, table).look_up(changes)
     applied = with_changed_columns(changes, stored, table.key).select(
         "line_id", F.col(table.key).alias("row_key"), "changed_columns"
     )
     applied = snapshot.append(applied_table(table), applied)
-    if not applied.where(F.size("changed_columns") > 0).isEmpty():
-        replace_table(snapshot, table, update_by_key(stored, changes.drop("line_id"), table.key))
+    touched = applied.where(F.size("changed_columns") > 0).withColumnRenamed("row_key", table.key)
+    if not touched.isEmpty():
+        new_rows = changes.drop("line_id")
+        change_rows(snapshot, table, touched, lambda rows: update_by_key(rows, new_rows, table.key))
+    return applied
 
 
 def _new_winners(snapshot: Snapshot, parsed: DataFrame, fault: Column, table: Table) -> DataFrame:
@@ -254,12 +262,12 @@ def _new_winners(snapshot: Snapshot, parsed: DataFrame, fault: Column, table: Ta
     contenders = accepted(judged).select(
         *table.columns, "changed_at", "line_id", F.lit(False).alias("merged")
     )
-    if winners_table(table) in snapshot:
-        merged = snapshot[winners_table(table)].withColumn("merged", F.lit(True))
+    earlier = KeyedTable(snapshot, winners_table(table), table.key)
+    if earlier.name in snapshot:
+        merged = earlier.look_up(contenders).withColumn("merged", F.lit(True))
         contenders = contenders.unionByName(merged, allowMissingColumns=True)
-    winners = materialize(
-        latest_per_key(contenders, [table.key], ["changed_at", "line_id", "merged"])
-    )
+    latest = latest_per_key(contenders, [table.key], ["changed_at", "line_id", "merged"])
+    winners = materialize(latest.where(~F.col("merged")))
 
     decisions = judged.select("line_id", "status")
     faulty = refused(judged).select(*IMPORT_LINES.columns, "status")
@@ -268,9 +276,9 @@ def _new_winners(snapshot: Snapshot, parsed: DataFrame, fault: Column, table: Ta
         snapshot.spark,
         lambda: snapshot.append(decisions_table(table), decisions),
         lambda: snapshot.append(quarantine_table(table), faulty),
-        lambda: snapshot.replace(winners_table(table), winning_lines),
+        lambda: earlier.upsert(winning_lines),
     )
-    return winners.where(~F.col("merged")).select(*table.columns, "line_id")
+    return winners.select(*table.columns, "line_id")
 
 
 def _with_source_line(snapshot: Snapshot, table: Table) -> DataFrame:

@@ -1,13 +1,15 @@
 """Inserts and updates, as functions from one version of a table to the next."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendlake.operators.joins import narrowed, union_all
-from lendlake.operators.ordering import with_row_number
+from lendlake.operators.joins import union_all
+from lendlake.operators.lookups import narrowed
+from lendlake.operators.ordering import with_row_number, with_running_totals
 
 _LARGEST_ID = 2**63 - 1
-_ABSURD_ID = 2**62
+# New ids skip the named ids from here on, since passing them could leave no id to give.
+_FAR_ID = 2**62
 
 
 def unseen(rows: DataFrame, log: DataFrame | None, key: str) -> DataFrame:
@@ -22,38 +24,52 @@ def unseen(rows: DataFrame, log: DataFrame | None, key: str) -> DataFrame:
 
 
 def ids_in_use(key: str, table: DataFrame, *pointing: DataFrame) -> DataFrame:
-    """A table's keys, and the ids that the `pointing` tables hold in their column of that name.
+    """Each `id` that is a table's key, or is `only_named` in that column of the `pointing` rows.
 
-    A new row must avoid those too, or it would adopt dangling rows. Absurd ids are left out.
+    A new row must avoid the latter too, or it would adopt dangling rows.
     """
-    named = (rows.where(F.col(key) < _ABSURD_ID) for rows in pointing)
-    return union_all(rows.select(key) for rows in (table, *named))
+    return union_all(
+        rows.select(F.col(key).alias("id"), F.lit(n > 0).alias("only_named"))
+        for n, rows in enumerate([table, *pointing])
+    )
 
 
-def highest_ids(named: DataFrame) -> dict[str, int]:
-    """The highest `id` under each of a few column `name`s. Absurd ids are left out."""
-    highest = named.where(F.col("id") < _ABSURD_ID).groupBy("name").agg(F.max("id"))
-    return dict(highest.collect())
+def decisive_ids(used: DataFrame, *by: str) -> DataFrame:
+    """The few `ids_in_use` that give the same new ids as all do, for each group of columns `by`."""
+    groups = used.groupBy(*by, "only_named", F.when(_is_far(), F.col("id")).alias("far_id"))
+    return groups.agg(F.max("id").alias("id")).select(*by, "id", "only_named")
 
 
-def with_new_ids(
-    rows: DataFrame, name: str, order: str, taken: DataFrame, reserved: int = 0
-) -> DataFrame:
-    """Add positive ids that rise with `order`, above `reserved` and the one column of `taken`.
+def with_new_ids(rows: DataFrame, name: str, order: str, used: DataFrame) -> DataFrame:
+    """Add positive ids that rise with `order`, lie above every key and match no `ids_in_use`.
 
     `order` is a unique integer. Ids may have gaps, so it is simply shifted into the free range,
-    which needs no shuffle. Only if that would overflow are the rows numbered one by one.
+    which needs no shuffle. Only if that range is too short are the rows numbered one by one.
     """
-    first, last, highest = (
-        rows.agg(F.min(order), F.max(order))
-        .withColumn("highest", taken.agg(F.max(taken.columns[0])).scalar())
-        .first()
+    limits = F.struct(
+        F.max(F.when(~_is_far(), F.col("id"))), F.min(F.when(_is_far(), F.col("id")))
+    )
+    first, last, (highest, nearest_far) = (
+        rows.agg(F.min(order), F.max(order)).withColumn("limits", used.agg(limits).scalar()).first()
     )
-    first, last, highest = first or 0, last or 0, max(highest or 0, reserved, 0)
-    if highest + (last - first) < _LARGEST_ID:
+    first, last, highest = first or 0, last or 0, max(highest or 0, 0)
+    if highest + 1 + (last - first) < (nearest_far or _LARGEST_ID + 1):
         return rows.withColumn(name, F.col(order).cast("long") - first + (highest + 1))
-    numbered = with_row_number(rows, name, [order])
-    return numbered.withColumn(name, F.col(name) + highest)
+
+    # The n-th free id is n, plus one for each obstacle that has fewer than n free ids before it.
+    obstacles = used.where(F.col("id") > highest).select("id").distinct()
+    free_before = F.col("id") - highest - F.col("rank")
+    obstacles = with_row_number(obstacles, "rank", ["id"]).select(
+        free_before.alias(name), F.col("rank").alias("_obstacle")
+    )
+    both = with_row_number(rows, name, [order]).unionByName(obstacles, allowMissingColumns=True)
+    is_obstacle = F.col("_obstacle").isNotNull()
+    return (
+        with_running_totals(both, [name, "_obstacle"], {"_skipped": is_obstacle.cast("long")})
+        .where(~is_obstacle)
+        .withColumn(name, F.col(name) + F.col("_skipped") + highest)
+        .drop("_obstacle", "_skipped")
+    )
 
 
 def update_by_key(table: DataFrame, changes: DataFrame, key: str) -> DataFrame:
@@ -95,3 +111,7 @@ def latest_per_key(rows: DataFrame, keys: list[str], order: list[str]) -> DataFr
     newest_first = Window.partitionBy(keys).orderBy([F.desc(column) for column in order])
     ranked = rows.withColumn("_rank", F.row_number().over(newest_first))
     return ranked.where(F.col("_rank") == 1).drop("_rank")
+
+
+def _is_far() -> Column:
+    return F.col("only_named") & (F.col("id") >= _FAR_ID)

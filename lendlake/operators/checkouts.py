@@ -1,5 +1,7 @@
 """Lending a copy to a borrower."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,41 +9,47 @@ from lendlake.functions.loans import is_open
 from lendlake.functions.numbers import or_zero
 from lendlake.operators.changes import ids_in_use, with_new_ids
 from lendlake.operators.joins import skew_join, with_flag
-from lendlake.operators.lending import copies_out
 from lendlake.operators.matching import grant_in_order
 from lendlake.operators.statuses import ACCEPTED, accepted
 from lendlake.policy import LOAN_TERM_DAYS
 from lendlake.sources.scratch import materialize
 
 
-def with_copy_out(requests: DataFrame, links: DataFrame, loans: DataFrame) -> DataFrame:
+class StoredRows(NamedTuple):
+    """What is stored about at least the copies and users that some requests name.
+
+    `open_links` are their links to open loans, `loan_days` has the `user_id` and `loan_date` of
+    their loans, and `used_loan_ids` comes from `loan_ids_in_use`.
+    """
+
+    copies: DataFrame
+    users: DataFrame
+    open_links: DataFrame
+    loan_days: DataFrame
+    used_loan_ids: DataFrame
+
+
+def with_copy_out(requests: DataFrame, stored: StoredRows) -> DataFrame:
     """Add `copy_out`: whether the requested copy is on an open loan."""
-    return with_flag(requests, copies_out(links, loans), "copy_out")
+    return with_flag(requests, stored.open_links.select("copy_id").distinct(), "copy_out")
 
 
 def decide_checkouts(
-    requests: DataFrame,
-    loans: DataFrame,
-    links: DataFrame,
-    copies: DataFrame,
-    users: DataFrame,
-    term_days: int = LOAN_TERM_DAYS,
-    reserved: int = 0,
+    requests: DataFrame, stored: StoredRows, term_days: int = LOAN_TERM_DAYS
 ) -> DataFrame:
     """Decide checkout requests, which carry `copy_out`, as if one at a time in `seq` order.
 
     A request is refused as `null_argument`, `already_loaned`, `unknown_copy`, `unknown_user` or
     `second_loan_today`, whichever applies first. An accepted one uses up its copy, and its
-    borrower's one loan of that day. It gets a `new_loan_id` above `reserved` and all ids in use,
-    the copy's `library_id`, a `loan_date` and a `due_date`.
+    borrower's one loan of that day. It gets a `new_loan_id` that is not in use, the copy's
+    `library_id`, a `loan_date` and a `due_date`.
     """
-    screened = materialize(_screen(requests, loans, copies, users))
+    screened = materialize(screen_checkouts(requests, stored))
     claims = screened.where(
         F.col("copy_known") & F.col("user_known") & ~F.col("copy_out") & ~F.col("borrowed_today")
     )
     winners = grant_in_order(claims, "seq", ["copy_id"], ["user_id", "today"])
-    taken = _loan_ids_in_use(loans, links)
-    lent = with_new_ids(winners, "new_loan_id", "seq", taken, reserved).select(
+    lent = with_new_ids(winners, "new_loan_id", "seq", stored.used_loan_ids).select(
         "copy_id", F.col("seq").alias("lent_at"), "new_loan_id"
     )
 
@@ -83,24 +91,22 @@ def new_links(decisions: DataFrame) -> DataFrame:
     return accepted(decisions).select(F.col("new_loan_id").alias("loan_id"), "copy_id")
 
 
-def _loan_ids_in_use(loans: DataFrame, links: DataFrame) -> DataFrame:
+def loan_ids_in_use(loans: DataFrame, links: DataFrame) -> DataFrame:
     """The loan ids from the newest open loan's on, which lets the scans skip the history."""
     newest_open = loans.where(is_open()).agg(or_zero(F.max("loan_id"))).scalar()
-    return ids_in_use("loan_id", loans, links).where(F.col("loan_id") >= newest_open)
+    return ids_in_use("loan_id", loans, links).where(F.col("id") >= newest_open)
 
 
-def _screen(
-    requests: DataFrame, loans: DataFrame, copies: DataFrame, users: DataFrame
-) -> DataFrame:
+def screen_checkouts(requests: DataFrame, stored: StoredRows) -> DataFrame:
     """Everything about a request that does not depend on the other requests."""
     today = F.col("requested_at").cast("date")
     requests = requests.select("seq", "copy_id", "user_id", today.alias("today"), "copy_out")
     loan_days = (
-        loans.where(F.col("loan_date") >= requests.agg(F.min("today")).scalar())
+        stored.loan_days.where(F.col("loan_date") >= requests.agg(F.min("today")).scalar())
         .select("user_id", F.col("loan_date").alias("today"))
         .distinct()
     )
-    owners = copies.select("copy_id", "library_id", F.lit(True).alias("copy_known"))
-    screened = with_flag(requests, users.select("user_id"), "user_known")
+    owners = stored.copies.select("copy_id", "library_id", F.lit(True).alias("copy_known"))
+    screened = with_flag(requests, stored.users.select("user_id"), "user_known")
     screened = with_flag(screened, loan_days, "borrowed_today")
     return skew_join(screened, owners, "copy_id", "left").fillna({"copy_known": False})

@@ -1,26 +1,35 @@
 """Judging imported lines against keys, foreign keys and the loan rules."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendlake.operators.changes import ids_in_use, with_new_ids
-from lendlake.operators.joins import narrowed, skew_join, with_flag
+from lendlake.operators.joins import skew_join, union_all, with_flag
 from lendlake.operators.links import decide_links
 from lendlake.operators.loan_dates import erase_later_returns, fill_due_dates
+from lendlake.operators.lookups import narrowed
 from lendlake.operators.statuses import ACCEPTED, accepted
-from lendlake.schema import LINKS, LOANS, STORED_TABLES, Table
+from lendlake.schema import COPIES, LINKS, LOANS, STORED_TABLES, Table
 from lendlake.sources.import_lines import SOUND, named_ids, parse_lines
+from lendlake.sources.keyed import rows_named
 from lendlake.sources.scratch import materialize
 from lendlake.sources.tables import Tables
 
 ORPHAN = "orphan"
 
 
-def screen_lines(lines: DataFrame, table: Table, tables: Tables) -> DataFrame:
-    """Parse lines for a table with a key, and add the booleans `key_stored` and `orphan`."""
+def screen_lines(
+    lines: DataFrame, table: Table, tables: Tables, offered: Tables | None = None
+) -> DataFrame:
+    """Parse lines for a table with a key, and add the booleans `key_stored` and `orphan`.
+
+    Rows that are `offered` count as stored.
+    """
 
     def stored_keys(name: str, key: str) -> DataFrame:
-        return narrowed(tables[name].select(key), named_ids(lines, table, key), key)
+        return _known_rows(tables, offered, name, named_ids(lines, table, key)).select(key)
 
     screened = parse_lines(lines, table).withColumn(ORPHAN, F.lit(False))
     for field in table.foreign_keys:
@@ -30,47 +39,57 @@ def screen_lines(lines: DataFrame, table: Table, tables: Tables) -> DataFrame:
     return with_flag(screened, stored_keys(table.name, table.key), "key_stored")
 
 
-def decide_inserts(lines: DataFrame, table: Table, tables: Tables) -> DataFrame:
+def decide_inserts(
+    lines: DataFrame, table: Table, tables: Tables, offered: Tables | None = None
+) -> DataFrame:
     """Decide insert lines for one table as if one at a time in `line_id` order.
 
     The lines come back with the table's columns and a `status`: the verdict of an unsound line,
     `duplicate_key`, `orphan`, `limit_reached` for a link to a copy that is full, or `accepted`.
+    They may also point to the `offered_rows` of other tables, given by name in `offered`.
     """
     decide = _decide_link_inserts if table == LINKS else _decide_keyed_inserts
-    decided = decide(lines, table, tables)
+    decided = decide(lines, table, tables, offered)
     status = F.when(F.col("verdict") == SOUND, F.col("status")).otherwise(F.col("verdict"))
     return materialize(decided.select(*lines.columns, status.alias("status"), *table.columns))
 
 
 def rows_to_insert(
-    decisions: DataFrame, table: Table, tables: Tables, reserved: int = 0
+    decisions: DataFrame, table: Table, tables: Tables, reserved: Sequence[DataFrame] = ()
 ) -> DataFrame:
     """The accepted lines as rows of the table, with new ids given and the loan rules applied.
 
     Each row keeps its `line_id`, and as `given_id` the key that the line itself had. New ids also
-    lie above `reserved`.
+    avoid the `reserved` ones, which have the columns of `ids_in_use`.
     """
     rows = _accepted_rows(decisions, table)
     if table.key is None:
         return rows
     rows = rows.select("line_id", F.col(table.key).alias("given_id"), *table.columns)
     explicit, keyless = rows.dropna(subset=table.key), rows.where(F.col(table.key).isNull())
+    if keyless.isEmpty():
+        return explicit
     pointing = [
         tables[name]
         for name, child in STORED_TABLES.items()
         if name in tables and any(field.parent == table.name for field in child.foreign_keys)
     ]
-    taken = ids_in_use(table.key, tables[table.name], *pointing).union(explicit.select(table.key))
-    return explicit.unionByName(with_new_ids(keyless, table.key, "line_id", taken, reserved))
+    keys = tables[table.name].select(table.key).union(explicit.select(table.key))
+    used = union_all([ids_in_use(table.key, keys, *pointing), *reserved])
+    return explicit.unionByName(with_new_ids(keyless, table.key, "line_id", used))
 
 
-def nameable_rows(decisions: DataFrame, table: Table, stored: DataFrame) -> DataFrame:
-    """The rows that other lines of the import may point to: stored, or given a key by their line.
+def offered_rows(decisions: DataFrame, table: Table) -> DataFrame:
+    """The new rows that other lines of the import may point to: those given a key by their line.
 
     No sender can know a generated id, so a foreign key that happens to equal one is an orphan.
     """
-    explicit = _accepted_rows(decisions, table).dropna(subset=table.key)
-    return stored.unionByName(explicit.drop("line_id"))
+    return _accepted_rows(decisions, table).dropna(subset=table.key).drop("line_id")
+
+
+def _known_rows(tables: Tables, offered: Tables | None, name: str, naming: DataFrame) -> DataFrame:
+    stored = rows_named(tables, name, naming, STORED_TABLES[name].key)
+    return stored.unionByName(offered[name]) if offered and name in offered else stored
 
 
 def _accepted_rows(decisions: DataFrame, table: Table) -> DataFrame:
@@ -78,8 +97,10 @@ def _accepted_rows(decisions: DataFrame, table: Table) -> DataFrame:
     return fill_due_dates(erase_later_returns(rows)) if table == LOANS else rows
 
 
-def _decide_keyed_inserts(lines: DataFrame, table: Table, tables: Tables) -> DataFrame:
-    screened = materialize(screen_lines(lines, table, tables))
+def _decide_keyed_inserts(
+    lines: DataFrame, table: Table, tables: Tables, offered: Tables | None
+) -> DataFrame:
+    screened = materialize(screen_lines(lines, table, tables, offered))
     claims = (
         screened.where((F.col("verdict") == SOUND) & ~F.col(ORPHAN))
         .groupBy(table.key)
@@ -93,10 +114,16 @@ def _decide_keyed_inserts(lines: DataFrame, table: Table, tables: Tables) -> Dat
     return skew_join(screened, claims, table.key, "left").withColumn("status", status)
 
 
-def _decide_link_inserts(lines: DataFrame, table: Table, tables: Tables) -> DataFrame:
+def _decide_link_inserts(
+    lines: DataFrame, table: Table, tables: Tables, offered: Tables | None
+) -> DataFrame:
     parsed = materialize(parse_lines(lines, table))
     requests = parsed.where(F.col("verdict") == SOUND).withColumnRenamed("line_id", "seq")
-    decided = decide_links(requests, tables["loans"], tables["loans_copies"], tables["copies"])
+    links = narrowed(tables[LINKS.name], requests, COPIES.key)
+    loan_ids = requests.select(LOANS.key).union(links.select(LOANS.key))
+    loans = _known_rows(tables, offered, LOANS.name, loan_ids)
+    copies = _known_rows(tables, offered, COPIES.name, requests)
+    decided = decide_links(requests, loans, links, copies)
     statuses = decided.select(F.col("seq").alias("line_id"), "status").replace(
         ["unknown_loan", "unknown_copy"], ORPHAN, "status"
     )

@@ -38,19 +38,6 @@ def with_flag(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
     return joined.withColumn(flag, F.col(flag).isNotNull())
 
 
-def narrowed(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
-    """A large `table` cut down to the keys that a few `rows` name; otherwise all of it.
-
-    An outer join cannot broadcast its preserved side, so looking up a small batch would shuffle the
-    whole table. A semi join can, and Spark does so when the keys are under its size threshold.
-    """
-    keys = rows.select(key).distinct()
-    threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    if _estimated_bytes(table) > threshold >= _estimated_bytes(keys):
-        return table.join(keys, key, "semi")
-    return table
-
-
 def fan_out_join(
     left: DataFrame, right: DataFrame, on: list[str], rows_per_slice: int = ROWS_PER_SLICE
 ) -> DataFrame:
@@ -113,7 +100,3 @@ def repeat_rows(
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of one or more frames with the same columns."""
     return reduce(DataFrame.unionByName, frames)
-
-
-def _estimated_bytes(rows: DataFrame) -> int:
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

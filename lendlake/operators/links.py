@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendlake.operators.joins import narrowed, skew_join, with_flag
+from lendlake.operators.joins import skew_join, with_flag
 from lendlake.operators.lending import open_links, with_loan
 from lendlake.operators.statuses import ACCEPTED
 from lendlake.policy import OPEN_LINK_LIMIT
@@ -20,8 +20,9 @@ def decide_links(
     """Decide link requests in `seq` order, allowing each copy `limit` links to open loans.
 
     A request for a null or returned loan can be refused by the limit but does not count toward it.
+    The tables need hold only the copies asked for, their links, and the loans that either names.
     """
-    held = open_links(narrowed(links, requests, "copy_id"), loans).select("copy_id")
+    held = open_links(links, loans).select("copy_id")
     decided = _decide(requests, loans, copies, held, limit)
     return decided.select("seq", "loan_id", "copy_id", "status")
 
@@ -65,7 +66,7 @@ def _decide(
     """
     (holder,) = held.columns
     screened = with_loan(requests.select("seq", "loan_id", "copy_id"), loans)
-    screened = materialize(with_link_fault(screened, narrowed(copies, requests, "copy_id")))
+    screened = materialize(with_link_fault(screened, copies))
     adding = screened.where(
         F.col("fault").isNull() & F.col("loan_open") & F.col("copy_id").isNotNull()
     )

@@ -5,21 +5,23 @@ Set and Matching are Parallel on Average" (SPAA 2012), for why few parallel pass
 """
 
 import logging
+from collections import defaultdict
 from math import inf
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendlake.operators.batches import Batches, tuples
 from lendlake.operators.components import connected_groups
 from lendlake.operators.joins import skew_join, spread, union_all
 from lendlake.operators.ordering import with_row_number
-from lendlake.sources.scratch import materialize, release
+from lendlake.sources.scratch import materialize, materialize_by, release
 
 MAX_CLAIMS_PER_TASK = 500_000
 
 _TANGLE = "_tangle"
+_STAGE, _NEXT_STAGE = "walk_stage", "next_walk_stage"
 
 _log = logging.getLogger(__name__)
 
@@ -85,19 +87,51 @@ def _walk_tangles(
     groups = connected_groups(edges.select("_a", "_b").toDF("a", "b"))
     tangled = skew_join(edges, groups.select("node", "group_id").toDF("_a", _TANGLE), "_a")
     numbered = with_row_number(tangled.drop("_a", "_b"), "_n", [order], _TANGLE)
-    numbered = materialize(numbered.sortWithinPartitions("_n"))
-    (longest,) = numbered.agg(F.max("_n")).first()
-    winners = []
-    for done in range(0, longest, claims_per_task):
-        stage = numbered.where(F.col("_n").between(done + 1, done + claims_per_task)).drop("_n")
-        if winners:
-            stage = _unrivalled(stage, union_all(winners), left, right)
-        winners.append(_walk(spread(stage, _TANGLE), order, left, right))
+    stage = F.expr(f"(_n - 1) div {claims_per_task:d}")
+    return _walk_stages(numbered.withColumn(_STAGE, stage).drop("_n"), order, left, right)
+
+
+def _walk_stages(
+    staged: DataFrame, order: str, left: list[str], right: list[str]
+) -> list[DataFrame]:
+    """Walk the stages in turn, each reading only its own claims and the news that it needs.
+
+    A key that is taken, in a stage or before it, is sent on only to the next stage that claims it.
+    So all stages together read each claim and send each key once, however many there are.
+    """
+
+    def read(like: DataFrame, *folders: str) -> DataFrame:
+        return like.sparkSession.read.schema(like.drop(_STAGE).schema).parquet(*folders)
+
+    relays = _next_stages(staged, left).unionByName(
+        _next_stages(staged, right), allowMissingColumns=True
+    )
+    claim_folders = materialize_by(staged, _STAGE)
+    relay_folders = materialize_by(relays, _STAGE) if len(claim_folders) > 1 else {}
+    winners, news = [], defaultdict(list)
+    for stage, folder in sorted(claim_folders.items()):
+        claims, taken = read(staged, folder), []
+        if stage in news:
+            taken.append(read(relays.drop(_NEXT_STAGE), *news.pop(stage)))
+            claims = _unrivalled(claims, taken[0], left, right)
+        winners.append(_walk(spread(claims, _TANGLE), order, left, right))
         _log.info("walked stage %d of the tangled claims", len(winners))
-    release(numbered)
+        if stage in relay_folders:
+            taken = union_all([winners[-1].select(*left, *right), *taken])
+            waiting = read(relays, relay_folders[stage])
+            sent = union_all(waiting.join(taken, keys, "semi") for keys in (left, right))
+            for receiver, letter in materialize_by(sent, _NEXT_STAGE).items():
+                news[receiver].append(letter)
     return winners
 
 
+def _next_stages(staged: DataFrame, keys: list[str]) -> DataFrame:
+    """Each key and stage that claims it, with the next stage to claim it, if there is one."""
+    following = F.lead(_STAGE).over(Window.partitionBy(keys).orderBy(_STAGE))
+    relays = staged.select(*keys, _STAGE).distinct().withColumn(_NEXT_STAGE, following)
+    return relays.dropna(subset=_NEXT_STAGE)
+
+
 def _walk(claims: DataFrame, order: str, left: list[str], right: list[str]) -> DataFrame:
     """The winners among claims that are partitioned by tangle."""
 

@@ -18,10 +18,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendlake.operators.checkouts import decide_checkouts
+from lendlake.operators.checkouts import StoredRows, decide_checkouts
 from lendlake.operators.extensions import decide_extensions
 from lendlake.operators.joins import skew_join
-from lendlake.operators.lending import open_links, with_loan
+from lendlake.operators.lending import with_loan
 from lendlake.operators.links import link_status, with_link_fault
 from lendlake.operators.returns import decide_returns
 from lendlake.operators.state_machine import StateMachine
@@ -45,23 +45,14 @@ class LogDecisions(NamedTuple):
 
 
 def decide_log(
-    requests: DataFrame,
-    loans: DataFrame,
-    links: DataFrame,
-    copies: DataFrame,
-    users: DataFrame,
-    nameable_loans: DataFrame | None = None,
-    limit: int = OPEN_LINK_LIMIT,
-    reserved: int = 0,
+    requests: DataFrame, loans: DataFrame, stored: StoredRows, limit: int = OPEN_LINK_LIMIT
 ) -> LogDecisions:
     """Decide requests of all four kinds as if one at a time in `seq` order.
 
-    Requests cannot name the loans that the log itself creates. When continuing a log, pass the
-    loans from before its start as `nameable_loans`. New loans get ids above `reserved`.
+    Requests can name only `loans`, and never those that the log itself creates.
     """
     spark = requests.sparkSession
-    naming = of_kind(requests, LINK, EXTEND, RETURN)
-    naming = materialize(with_loan(naming, loans if nameable_loans is None else nameable_loans))
+    naming = materialize(with_loan(of_kind(requests, LINK, EXTEND, RETURN), loans))
     returns = materialize(decide_returns(of_kind(naming, RETURN)))
     closings = accepted(returns).select("loan_id", F.col("seq").alias("closed_at"))
 
@@ -70,15 +61,13 @@ def decide_log(
         return decide_extensions(extending.withColumn("loan_open", _open_until() > F.col("seq")))
 
     def checkouts_and_links() -> tuple[DataFrame, DataFrame]:
-        linking = with_link_fault(of_kind(naming, LINK), copies)
+        linking = with_link_fault(of_kind(naming, LINK), stored.copies)
         linking = linking.join(closings, "loan_id", "left").withColumn("until", _open_until())
         linking, places = map_concurrently(
-            spark, materialize, [linking, _stored_places(links, loans, closings, limit)]
+            spark, materialize, [linking, _stored_places(stored.open_links, closings, limit)]
         )
         lending = _with_copy_out(of_kind(requests, CHECKOUT), linking, places, limit)
-        checkouts = materialize(
-            decide_checkouts(lending, loans, links, copies, users, reserved=reserved)
-        )
+        checkouts = materialize(decide_checkouts(lending, stored))
         return checkouts, _decide_links(linking, checkouts, places)
 
     (checkouts, linked), extended = run_concurrently(spark, checkouts_and_links, extensions)
@@ -90,9 +79,7 @@ def _open_until() -> Column:
     return F.when(F.col("loan_open"), F.coalesce("closed_at", F.lit(_NEVER))).otherwise(_ALWAYS)
 
 
-def _stored_places(
-    links: DataFrame, loans: DataFrame, closings: DataFrame, limit: int
-) -> DataFrame:
+def _stored_places(open_links: DataFrame, closings: DataFrame, limit: int) -> DataFrame:
     """Per copy, when each of its `limit` places is freed by the stored links, earliest first.
 
     Where more links than that are stored, only those that stay longest matter.
@@ -103,7 +90,7 @@ def _stored_places(
         for n in range(limit)
     ]
     return (
-        skew_join(open_links(links.dropna(), loans), closings, "loan_id", "left")
+        skew_join(open_links.dropna(subset="copy_id"), closings, "loan_id", "left")
         .select("copy_id", F.coalesce("closed_at", F.lit(_NEVER)).alias("until"))
         .withColumn("rank", F.row_number().over(longest_first))
         .where(F.col("rank") <= limit)

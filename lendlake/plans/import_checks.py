@@ -1,7 +1,8 @@
 """What is wrong with an import, reported before anything is loaded.
 
 Each `check_` report looks at one kind of constraint on every well-formed line, whatever else is
-wrong with that line, so that a sender can fix all faults at once.
+wrong with that line, so that a sender can fix all faults at once. The stored tables are cut down to
+the ids that the import names before they are joined, so what is shuffled follows the import.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from lendlake.functions.fields import fits
 from lendlake.operators.joins import skew_join, union_all, with_flag
 from lendlake.schema import STORED_TABLES
+from lendlake.session import map_concurrently
 from lendlake.sources.import_lines import (
     INSERT,
     SOUND,
@@ -18,7 +20,9 @@ from lendlake.sources.import_lines import (
     misfits,
     with_verdicts,
 )
-from lendlake.sources.tables import Source, read_table, read_tables
+from lendlake.sources.keyed import rows_named
+from lendlake.sources.scratch import materialize
+from lendlake.sources.tables import Source, Tables, open_tables, read_table
 
 # What a field that does not fit is called, by the kind of its column.
 TYPE_PROBLEMS = {
@@ -43,9 +47,9 @@ def check_not_null(spark: SparkSession, source: Source) -> DataFrame:
 
 def check_primary_key(spark: SparkSession, source: Source) -> DataFrame:
     """The keys of inserts that are null, already stored, or claimed by several lines."""
-    lines, *tables = read_tables(spark, source, "import_lines", *_KEYED)
-    claims = (
-        _inserted_keys(lines)
+    tables = open_tables(spark, source)
+    claims = materialize(
+        _inserted_keys(tables["import_lines"])
         .groupBy("target_table", "row_key")
         .agg(F.count("*").alias("n_lines"), F.min("line_id").alias("first_line_id"))
     )
@@ -55,7 +59,7 @@ def check_primary_key(spark: SparkSession, source: Source) -> DataFrame:
         .when(F.col("n_lines") > 1, "repeated")
     )
     return (
-        with_flag(claims, _stored_keys(_KEYED, tables), "stored")
+        with_flag(claims, _stored_keys(tables, _KEYED, claims), "stored")
         .select("target_table", "row_key", problem.alias("problem"), "n_lines", "first_line_id")
         .dropna(subset="problem")
     )
@@ -63,15 +67,17 @@ def check_primary_key(spark: SparkSession, source: Source) -> DataFrame:
 
 def check_foreign_key(spark: SparkSession, source: Source) -> DataFrame:
     """The foreign keys that point to a row which is neither stored nor offered by an insert."""
-    lines, *tables = read_tables(spark, source, "import_lines", *_PARENTS)
-    pointers = (
+    tables = open_tables(spark, source)
+    lines = tables["import_lines"]
+    pointers = materialize(
         line_fields(lines, lambda field: field.parent)
         .where(fits(F.col("text"), "bigint"))
         .withColumn("missing_id", F.col("text").try_cast("bigint"))
         .select(*_place(), F.col("column.parent").alias("parent_table"), "missing_id")
     )
     offered = _inserted_keys(lines).select("target_table", "row_key").distinct()
-    known = _stored_keys(_PARENTS, tables).union(offered).toDF("parent_table", "missing_id")
+    wanted = pointers.select("parent_table", "missing_id").toDF(*offered.columns)
+    known = _stored_keys(tables, _PARENTS, wanted).union(offered).toDF("parent_table", "missing_id")
     return skew_join(pointers, known, known.columns, "anti")
 
 
@@ -119,6 +125,13 @@ def _inserted_keys(lines: DataFrame) -> DataFrame:
     )
 
 
-def _stored_keys(names: list[str], tables: list[DataFrame]) -> DataFrame:
-    keys = (rows.select(F.lit(name), STORED_TABLES[name].key) for name, rows in zip(names, tables))
-    return union_all(rows.toDF("target_table", "row_key") for rows in keys)
+def _stored_keys(tables: Tables, names: list[str], wanted: DataFrame) -> DataFrame:
+    """At least those `wanted` pairs of `target_table` and `row_key` that are stored."""
+
+    def keys_of(name: str) -> DataFrame:
+        key = STORED_TABLES[name].key
+        naming = wanted.where(F.col("target_table") == name).select(F.col("row_key").alias(key))
+        stored = rows_named(tables, name, naming, key)
+        return stored.select(F.lit(name).alias("target_table"), F.col(key).alias("row_key"))
+
+    return union_all(map_concurrently(wanted.sparkSession, keys_of, names))

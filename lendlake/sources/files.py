@@ -4,10 +4,14 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+LOOKUP_PAGE_ROWS = 2_000
+
+_LOOKUP_GROUP_ROWS = 100_000
+
 
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system that holds `path`, and `path` as a Hadoop path."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -39,10 +43,45 @@ def move(spark: SparkSession, path: str, new_path: str) -> None:
         raise FileExistsError(new_path)
 
 
-def write_parquet(rows: DataFrame, folder: str, partition_by: str | None = None) -> None:
-    """Write to a new folder; an existing one is an error. Callers track completion themselves."""
-    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-    writer.parquet(folder, mode="errorifexists", partitionBy=partition_by)
+def copy(spark: SparkSession, path: str, new_path: str) -> None:
+    """Copy a small file or folder to a path that is not yet taken."""
+    (system, location), (_, destination) = locate(spark, path), locate(spark, new_path)
+    tools = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil")
+    tools.copy(system, location, system, destination, False, False, system.getConf())
+
+
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes in a file."""
+    system, location = locate(spark, path)
+    return system.getFileStatus(location).getLen()
+
+
+def fingerprint(spark: SparkSession, path: str) -> list[int]:
+    """Numbers that change when a file is rewritten, or a folder gains, loses or swaps a file."""
+    system, location = locate(spark, path)
+    contents = system.getContentSummary(location)
+    changed_at = system.getFileStatus(location).getModificationTime()
+    return [contents.getFileCount(), contents.getLength(), changed_at]
+
+
+def write_parquet(
+    rows: DataFrame, folder: str, partition_by: str | None = None, sorted_by: str | None = None
+) -> None:
+    """Write to a new folder; an existing one is an error. Callers track completion themselves.
+
+    Files that are `sorted_by` a column are laid out for lookups by it: in short pages, and with a
+    Bloom filter for each row group.
+    """
+    options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
+    if sorted_by:
+        rows = rows.sortWithinPartitions(*filter(None, [partition_by, sorted_by]))
+        options |= {
+            "parquet.block.row.count.limit": _LOOKUP_GROUP_ROWS,
+            "parquet.page.row.count.limit": LOOKUP_PAGE_ROWS,
+            f"parquet.bloom.filter.enabled#{sorted_by}": True,
+            f"parquet.bloom.filter.expected.ndv#{sorted_by}": _LOOKUP_GROUP_ROWS,
+        }
+    rows.write.options(**options).parquet(folder, mode="errorifexists", partitionBy=partition_by)
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -53,6 +53,15 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return table
 
 
+def materialize_by(rows: DataFrame, column: str) -> dict[int, str]:
+    """Write `rows` to a `new_folder`, apart by a non-null integer; return each value's folder."""
+    spark = rows.sparkSession
+    folder = f"{new_folder(spark, 'step')}/rows"
+    files.write_parquet(rows.hint("rebalance", column), folder, column)
+    names = (name for name in files.list_names(spark, folder) if name.startswith(f"{column}="))
+    return {int(name.partition("=")[2]): f"{folder}/{name}" for name in names}
+
+
 def release(*tables: DataFrame) -> None:
     """Remove the files of tables that `materialize` returned and that nothing will read again."""
     for table in tables:

@@ -89,6 +89,10 @@ class Snapshot(Mapping[str, DataFrame]):
         """Take over another snapshot's tables and bookmarks, by pointing to its files."""
         self._tables, self.progress = dict(origin._tables), dict(origin.progress)
 
+    def point_to(self, origin: "Snapshot") -> None:
+        """Add those tables of another snapshot that this one lacks, by pointing to its files."""
+        self._tables = origin._tables | self._tables
+
     def __getitem__(self, name: str) -> DataFrame:
         return self.read(name)
 
@@ -132,17 +136,19 @@ class Snapshot(Mapping[str, DataFrame]):
         by: Column | None = None,
         partitions: Collection[str | None] | None = None,
         rebalance: bool = True,
+        sorted_by: str | None = None,
     ) -> DataFrame:
         """Put `rows` in place of a table, or of the given partitions, and return them as written.
 
         `by` is a named expression, not one of the columns, that sorts rows into one folder per
-        value. `rebalance` shuffles on it first so that each folder gets few, even files.
+        value. `rebalance` shuffles on it first so that each folder gets few, even files. `sorted_by`
+        lays the files out for lookups by that column.
         """
         keeps_rows = partitions is not None and name in self
         if keeps_rows:
             rows = rows.to(self._tables[name].schema)
         schema = rows.schema.toNullable()
-        written = self._write(name, rows, by, rebalance)
+        written = self._write(name, rows, by, rebalance, sorted_by)
         with self._lock:
             earlier = self.parts(name) if keeps_rows else ()
             kept = [part for part in earlier if part.partition not in partitions]
@@ -244,17 +250,22 @@ class Snapshot(Mapping[str, DataFrame]):
                 self._tables[name] = _Listing(table.schema, (part,))
 
     def _write(
-        self, name: str, rows: DataFrame, by: Column | None = None, rebalance: bool = False
+        self,
+        name: str,
+        rows: DataFrame,
+        by: Column | None = None,
+        rebalance: bool = False,
+        sorted_by: str | None = None,
     ) -> list[Part]:
         path = f"{self.folder}/{name}/v{self.version + 1}-{uuid4().hex[:12]}"
         if by is None:
-            files.write_parquet(rows, path)
+            files.write_parquet(rows, path, sorted_by=sorted_by)
             return [Part(path)]
         rows = rows.select("*", by)
         label = rows.columns[-1]
         if rebalance:
             rows = rows.hint("rebalance", label)
-        files.write_parquet(rows, path, label)
+        files.write_parquet(rows, path, label, sorted_by)
         return [
             Part(f"{path}/{folder}", folder.removeprefix(f"{label}="))
             for folder in files.list_names(self.spark, path)

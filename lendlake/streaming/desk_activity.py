@@ -2,7 +2,8 @@
 
 Offline desks report days late and every request must count, so these streams set no watermark and
 keep nothing in Spark's state store. Their tables, and the `seq` values that they have counted, are
-kept in one folder per week. A micro-batch reads and rewrites only the weeks that it touches.
+kept in one folder per week. A micro-batch reads and rewrites only the weeks that it touches, and
+looks up only the copies, books and loans that it names.
 """
 
 from datetime import date, timedelta
@@ -12,11 +13,13 @@ from pyspark.sql import functions as F
 
 from lendlake.operators.changes import unseen
 from lendlake.operators.joins import fan_out_join, union_all
-from lendlake.operators.lending import lent_books, within_id_range
+from lendlake.operators.lending import lent_books
+from lendlake.schema import BOOKS, COPIES, LOANS, Table
+from lendlake.sources import files
 from lendlake.sources.desk import CHECKOUT, EXTEND, RETURN, of_kind, once_each
+from lendlake.sources.keyed import KeyedTable
 from lendlake.sources.scratch import materialize
 from lendlake.sources.snapshot import Snapshot
-from lendlake.sources.tables import read_table, read_tables
 from lendlake.streaming.runner import ApplyBatch, Pace, read_feed, run_stream
 
 HOURLY_COUNTS = "desk_hourly"
@@ -63,7 +66,10 @@ def stream_trending_books(
     """Keep the `k` books with the most checkout requests in every window of seven days."""
 
     def update(snapshot: Snapshot, requests: DataFrame) -> None:
-        _update_trends(snapshot, requests, *read_tables(spark, source, "copies", "books"), k)
+        origin, continued = Snapshot(spark, source), TRENDING in snapshot
+        copies = _for_lookups(origin, COPIES, ["book_id"], snapshot, continued)
+        books = _for_lookups(origin, BOOKS, ["title"], snapshot, continued)
+        _update_trends(snapshot, requests, copies, books, k)
 
     requests = of_kind(read_feed(spark, source, "desk_requests", pace), CHECKOUT)
     snapshot = Snapshot.for_output(spark, target)
@@ -80,7 +86,8 @@ def stream_extend_then_return(
     """
 
     def update(snapshot: Snapshot, requests: DataFrame) -> None:
-        _add_pairs(snapshot, once_each(requests), read_table(spark, source, "loans"))
+        loans = _for_lookups(Snapshot(spark, source), LOANS, [], snapshot, PAIRS in snapshot)
+        _add_pairs(snapshot, once_each(requests), loans)
 
     requests = of_kind(read_feed(spark, source, "desk_requests", pace), EXTEND, RETURN)
     requests = requests.dropna(subset="loan_id").select("loan_id", "seq", "kind", "requested_at")
@@ -89,6 +96,25 @@ def stream_extend_then_return(
     return snapshot[PAIRS]
 
 
+def _for_lookups(
+    origin: Snapshot, table: Table, columns: list[str], snapshot: Snapshot, continued: bool
+) -> KeyedTable:
+    """A table of the source by its key, with at least these other columns.
+
+    Once batches have `continued` to come, a table of plain files is copied into key ranges. The
+    copy is renewed whenever one of those files is added, removed or replaced.
+    """
+    plain = [part.path for part in origin.parts(table.name) if part.is_plain]
+    if not (plain and continued):
+        return KeyedTable(origin, table.name, table.key)
+    copy = KeyedTable(snapshot, f"{table.name}_by_key", table.key)
+    state = [origin.version, *(files.fingerprint(origin.spark, path) for path in plain)]
+    if snapshot.progress.get(copy.name) != state:
+        copy.write(origin[table.name].select(table.key, *columns))
+        snapshot.progress[copy.name] = state
+    return copy
+
+
 def _week(moment: Column | str) -> Column:
     """The folder for a moment: the date of its week's Monday."""
     moment = F.col(moment) if isinstance(moment, str) else moment
@@ -173,13 +199,14 @@ def _merge_visits(snapshot: Snapshot, requests: DataFrame) -> None:
 
 
 def _update_trends(
-    snapshot: Snapshot, requests: DataFrame, copies: DataFrame, books: DataFrame, k: int
+    snapshot: Snapshot, requests: DataFrame, copies: KeyedTable, books: KeyedTable, k: int
 ) -> None:
     """Add the requests to each book's daily counts, and rank anew the windows that they fall in."""
     per_copy = requests.groupBy("copy_id", F.col("requested_at").cast("date").alias("day")).count()
     total = F.sum("count").alias("count")
-    per_book = lent_books(per_copy, copies).groupBy("book_id", "day").agg(total)
-    new_counts = per_book.join(books.select("book_id"), "book_id")
+    per_book = lent_books(per_copy, copies.look_up(requests)).groupBy("book_id", "day").agg(total)
+    per_book = materialize(per_book)
+    new_counts = per_book.join(books.look_up(per_book).select("book_id"), "book_id")
     weeks = _weeks_near(requests, "requested_at")
     daily = _with_stored(snapshot, DAILY_DEMAND, weeks, new_counts)
     daily = daily.groupBy("book_id", "day").agg(total)
@@ -188,7 +215,7 @@ def _update_trends(
     window_weeks = weeks | _shifted(weeks, -1)
     starts = F.sequence(F.date_sub("day", TREND_DAYS - 1), "day")
     most_first = Window.partitionBy("window_start").orderBy(F.desc("n_requests"), "book_id")
-    leaders = (
+    leaders = materialize(
         snapshot.read(DAILY_DEMAND, window_weeks | _shifted(weeks, 1))
         .withColumn("window_start", F.explode(starts))
         .where(_week("window_start").cast("string").isin(window_weeks))
@@ -196,8 +223,9 @@ def _update_trends(
         .agg(F.sum("count").alias("n_requests"))
         .withColumn("place", F.row_number().over(most_first))
         .where(F.col("place") <= k)
-        .join(books, "book_id")
-        .select("window_start", "place", "book_id", "title", "n_requests")
+    )
+    leaders = leaders.join(books.look_up(leaders), "book_id").select(
+        "window_start", "place", "book_id", "title", "n_requests"
     )
     snapshot.replace(TRENDING, leaders, by=_week("window_start"), partitions=window_weeks)
 
@@ -206,10 +234,10 @@ def _shifted(weeks: set[str], by: int) -> set[str]:
     return {str(date.fromisoformat(week) + timedelta(weeks=by)) for week in weeks}
 
 
-def _add_pairs(snapshot: Snapshot, requests: DataFrame, loans: DataFrame) -> None:
+def _add_pairs(snapshot: Snapshot, requests: DataFrame, loans: KeyedTable) -> None:
     """Store the requests, which also shows up repeats, and pair them with those near in time.
 
-    Loans are looked up only for the new pairs, and only within the range of their ids.
+    Loans are looked up only for the new pairs.
     """
     old = None
     if WAITING in snapshot:
@@ -217,7 +245,7 @@ def _add_pairs(snapshot: Snapshot, requests: DataFrame, loans: DataFrame) -> Non
     new = snapshot.append(WAITING, unseen(requests, old, "seq"), by=_week("requested_at"))
     sides = [(new, new)] if old is None else [(new, new.unionByName(old)), (old, new)]
     pairs = materialize(union_all(_pairs(*side) for side in sides))
-    stored = within_id_range(loans, pairs).select("loan_id")
+    stored = loans.look_up(pairs).select("loan_id")
     snapshot.append(PAIRS, pairs.join(stored, "loan_id").select(pairs.columns))
 
 

@@ -1,7 +1,8 @@
 """The loan rules on a stream of desk requests that arrives in `seq` order.
 
 The state of these streams is the loan tables themselves. Each micro-batch goes through the same
-rule as the batch job, so the outcome does not depend on where the batches are cut.
+rule as the batch job, so the outcome does not depend on where the batches are cut. From the
+second one on, a micro-batch reads and rewrites only the key ranges that its requests name.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,8 +10,10 @@ from pyspark.sql import functions as F
 
 from lendlake.functions.loans import is_open
 from lendlake.jobs.desk import CHECKOUTS, EXTENSIONS, LINKS, RETURNS, DeskRule
-from lendlake.jobs.loan_tables import LIVE_LINKS, keep_live_links, open_loans, set_history_aside
+from lendlake.jobs.loan_tables import open_loans, prepare_for_lookups
 from lendlake.operators.statuses import ACCEPTED, accepted
+from lendlake.sources.keyed import KeyedTable
+from lendlake.sources.scratch import materialize
 from lendlake.sources.snapshot import Snapshot
 from lendlake.streaming.runner import ApplyBatch, Pace, read_feed, run_stream
 
@@ -23,7 +26,7 @@ def stream_checkouts(
     spark: SparkSession, source: str, target: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Decide checkouts as they arrive, adding each accepted one's loan and link together."""
-    snapshot = _follow("checkouts", _on_live_links(CHECKOUTS), spark, source, target, pace)
+    snapshot = _follow("checkouts", _by_lookups(CHECKOUTS), spark, source, target, pace)
     return snapshot[CHECKOUTS.log].select("seq", "copy_id", "user_id", "status")
 
 
@@ -31,7 +34,7 @@ def stream_link_limit(
     spark: SparkSession, source: str, target: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Add copies to loans as requests arrive, keeping each copy to three open loans."""
-    return _follow("links", _on_live_links(LINKS), spark, source, target, pace)[LINKS.log]
+    return _follow("links", _by_lookups(LINKS), spark, source, target, pace)[LINKS.log]
 
 
 def stream_extensions(
@@ -65,13 +68,12 @@ def _follow(
     return snapshot
 
 
-def _on_live_links(rule: DeskRule) -> ApplyBatch:
-    """The rule, with the history set aside once it is clear that batches keep coming."""
+def _by_lookups(rule: DeskRule) -> ApplyBatch:
+    """The rule, with the tables laid out by key once it is clear that batches keep coming."""
 
     def apply_batch(snapshot: Snapshot, requests: DataFrame) -> None:
-        if rule.log in snapshot and LIVE_LINKS not in snapshot:
-            set_history_aside(snapshot)
-            keep_live_links(snapshot)
+        if rule.log in snapshot:
+            prepare_for_lookups(snapshot)
         rule.apply(snapshot, requests)
 
     return apply_batch
@@ -91,10 +93,12 @@ def _extend_and_count(snapshot: Snapshot, requests: DataFrame) -> None:
             F.count_if(~is_accepted).alias("n_refused"),
         )
     )
+    due_dates = KeyedTable(snapshot, DUE_DATES, "loan_id")
     if DUE_DATES in snapshot:
+        earlier = due_dates.look_up(decisions).join(current, "loan_id", "semi")
         current = (
             current.withColumn("is_new", F.lit(True))
-            .unionByName(snapshot[DUE_DATES].withColumn("is_new", F.lit(False)))
+            .unionByName(earlier.withColumn("is_new", F.lit(False)))
             .groupBy("loan_id")
             .agg(
                 F.max_by("due_date", "is_new").alias("due_date"),
@@ -102,7 +106,7 @@ def _extend_and_count(snapshot: Snapshot, requests: DataFrame) -> None:
                 F.sum("n_refused").alias("n_refused"),
             )
         )
-    snapshot.replace(DUE_DATES, current)
+    due_dates.upsert(materialize(current))
 
 
 def _return_and_count(snapshot: Snapshot, requests: DataFrame) -> None:
@@ -115,7 +119,7 @@ def _return_and_count(snapshot: Snapshot, requests: DataFrame) -> None:
             F.lit(0).alias("n_late"),
             is_open().cast("int").alias("n_open"),
         )
-    lenders = open_loans(snapshot).select("loan_id", "library_id")
+    lenders = open_loans(snapshot, requests).select("loan_id", "library_id")
     changes = (
         accepted(RETURNS.apply(snapshot, requests))
         .join(lenders, "loan_id")

@@ -2,6 +2,7 @@
 
 import math
 import os
+from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from itertools import count
@@ -16,6 +17,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lendlake.schema import ALL_TABLES
+from lendlake.sources import files
+from lendlake.sources.keyed import ROWS_PER_FOLDER_SETTING
 from lendlake.sources.snapshot import Snapshot
 from tests.by_hand import Desk
 
@@ -131,6 +134,46 @@ def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def work_of(result: DataFrame) -> Counter[str]:
+    """Compute a result, and count the rows that were `scanned` and `shuffled` for it."""
+    metrics = {
+        "FileSourceScanExec": ("scanned", "numOutputRows"),
+        "ShuffleExchangeExec": ("shuffled", "shuffleRecordsWritten"),
+    }
+    result = result.select("*")
+    result.collect()
+    work, nodes = Counter(), [result._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        kind = node.getClass().getSimpleName()
+        if kind in metrics:
+            name, metric = metrics[kind]
+            work[name] += node.metrics().apply(metric).value()
+        if kind == "AdaptiveSparkPlanExec":
+            nodes.append(node.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            nodes.append(node.plan())
+        for below in (node.children(), node.subqueries()):
+            nodes += [below.apply(n) for n in range(below.size())]
+    return work
+
+
+@contextmanager
+def work_of_writes() -> Iterator[Counter[str]]:
+    """Add up `work_of` for everything that the block writes, scratch tables included."""
+    write, measured, total = files.write_parquet, [], Counter()
+
+    def measure_and_write(rows: DataFrame, *arguments: object, **options: object) -> None:
+        if not rows.isStreaming:
+            measured.append(work_of(rows))
+        write(rows, *arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(files, "write_parquet", measure_and_write)
+        yield total
+    total.update(sum(measured, Counter()))
+
+
 @contextmanager
 def stop_before_publishing(
     after: int = 0, raised_as: type[Exception] = InterruptedError
@@ -150,14 +193,22 @@ def stop_before_publishing(
 
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key) for key in values}
+    before = {key: spark.conf.get(key, None) for key in values}
     try:
         for key, value in values.items():
             spark.conf.set(key, value)
         yield
     finally:
         for key, value in before.items():
-            spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def in_folders_of(rows: int) -> dict[str, str]:
+    """Settings under which tiny tables have many key ranges, and are searched and not scanned."""
+    return {ROWS_PER_FOLDER_SETTING: str(rows), "spark.sql.autoBroadcastJoinThreshold": "1"}
 
 
 def _tuples(table: pa.Table) -> list[tuple]:

@@ -19,7 +19,7 @@ from lendlake.operators.matching import grant_in_order
 from lendlake.operators.network import Network
 from lendlake.operators.overlap import overlapping_pairs
 from lendlake.plans.networks import author_influence
-from tests.support import AT_SCALE, assert_same_rows, bag, frame, load_tables, settings
+from tests.support import AT_SCALE, assert_same_rows, bag, frame, load_tables, settings, work_of_writes
 
 
 def assert_grants_like_a_queue(spark, pairs, **options):
@@ -46,6 +46,18 @@ def test_matching_finishes_a_chain_longer_than_a_task_may_take(spark):
     assert_grants_like_a_queue(spark, chain + [(0, n) for n in range(150)], claims_per_task=120)
 
 
+def test_one_long_chain_takes_linear_work(spark):
+    def rows_handled(n_claims):
+        chain = [(n // 2, (n + 1) // 2) for n in range(n_claims)]
+        # Every key is claimed again at the very end, so no stage's winners can be forgotten.
+        latecomers = [(n, n_claims + n) for n in range(n_claims // 2)]
+        with work_of_writes() as work:
+            assert_grants_like_a_queue(spark, chain + latecomers, claims_per_task=150)
+        return work["scanned"] / n_claims
+
+    assert rows_handled(900) < 1.1 * rows_handled(300)
+
+
 @pytest.mark.parametrize("n_chains", [4, 32])
 def test_independent_chains_are_walked_side_by_side(spark, caplog, n_chains):
     starts = range(0, 1_000 * n_chains, 1_000)

@@ -5,7 +5,7 @@ from datetime import date, datetime, timedelta
 import pytest
 
 from lendlake.jobs.merging import MERGE_LOG, merge_duplicate_records, plan_merge
-from lendlake.jobs.retention import purge_borrower_history
+from lendlake.jobs.retention import PURGE_LOG, purge_borrower_history
 from lendlake.sources.snapshot import Snapshot
 from tests.support import (
     AT_SCALE,
@@ -133,6 +133,8 @@ def test_old_loans_are_detached_and_dormant_accounts_erased(spark, tmp_path, tar
     again = purge_borrower_history(spark, source, target)
     assert {outcome for *_, outcome in bag(again)} == {"untouched"}
     assert all(Snapshot(spark, target).parts(name) == purged.parts(name) for name in tables)
+    record = [(1, 1, 0, "erased"), (2, 1, 1, "trimmed"), (3, 1, 0, "trimmed")]
+    assert bag(Snapshot(spark, target)[PURGE_LOG]) == [(*entry, CUTOFF) for entry in record]
 
     purge_borrower_history(spark, source, target, retention_months=23)
     later = [kept[0], loan(6, None, returned=CUTOFF), loan(7, None, lent=CUTOFF, returned=OLD)]

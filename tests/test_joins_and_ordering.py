@@ -7,8 +7,8 @@ from itertools import accumulate, groupby, pairwise, product
 import pytest
 from pyspark.sql import functions as F
 
-from lendlake.operators.changes import update_by_key, with_new_ids
-from lendlake.operators.joins import fan_out_join, narrowed, repeat_rows, skew_join
+from lendlake.operators.changes import decisive_ids, ids_in_use, update_by_key, with_new_ids
+from lendlake.operators.joins import fan_out_join, repeat_rows, skew_join
 from lendlake.operators.ordering import with_next, with_running_totals
 from lendlake.operators.state_machine import MAX_GUESSES, StateMachine
 from lendlake.sources.scratch import materialize
@@ -40,14 +40,6 @@ def test_skew_join_matches_nulls_only_on_request(spark):
     assert bag(skew_join(rows, counts, "key", match_nulls=True)) == [(None, 1), (1, 1)]
 
 
-def test_a_table_is_narrowed_only_by_a_small_batch(spark):
-    table, batch = materialize(spark.range(100_000)), materialize(spark.range(5, 8, 1, 1))
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
-        assert bag(narrowed(table, batch, "id")) == [(5,), (6,), (7,)]
-        assert "BroadcastHashJoin" in plan_of(narrowed(table, batch, "id"))
-        assert narrowed(table, table, "id") is table
-
-
 @pytest.mark.parametrize(("n_left", "n_right"), [(2, 60), (60, 2), (12, 12)])
 def test_fan_out_join_spreads_one_key_over_tasks(spark, n_left, n_right):
     left, right = (
@@ -142,10 +134,20 @@ def test_state_machine_is_exact_and_linear_when_a_key_spans_blocks(
 @pytest.mark.parametrize("order", [[-5, 0, 10**12], [-(2**63), 0, 2**63 - 1]])
 def test_new_ids_rise_above_the_taken_ones(spark, order):
     rows = frame(spark, "seq bigint", [(seq,) for seq in order])
-    ids = [new for _, new in bag(with_new_ids(rows, "new", "seq", spark.range(40, 43)))]
+    used = ids_in_use("id", spark.range(40, 43))
+    ids = [new for _, new in bag(with_new_ids(rows, "new", "seq", used))]
     assert 42 < ids[0] < ids[1] < ids[2]
 
 
+def test_new_ids_skip_named_ones_however_large(spark):
+    top = 2**62 + 10
+    named = [(top + n,) for n in (-3, 1, 2, 2, 4, 7)] + [(None,), (2**63 - 1,)]
+    used = ids_in_use("id", frame(spark, "id long", [(top,)]), frame(spark, "id long", named))
+    rows = frame(spark, "seq long", [(n,) for n in (5, 6, 80, 900)])
+    numbered = bag(with_new_ids(rows, "new", "seq", decisive_ids(used)))
+    assert numbered == [(5, top + 3), (6, top + 5), (80, top + 6), (900, top + 8)]
+
+
 def test_an_update_can_set_null(spark):
     table = frame(spark, "key bigint, value string", [(1, "a"), (2, "b"), (3, "c")])
     changes = frame(spark, "key bigint, value string", [(1, None), (2, "x"), (9, "y")])

@@ -169,3 +169,29 @@ def test_a_draft_is_kept_until_another_version_is_published(spark, target):
     reader.resume_draft()
     assert reader["numbers"].count() == 1
     assert reader.unused_folders() == [part.path for part in resumed.parts("numbers")]
+
+
+@pytest.mark.parametrize(
+    ("job", "same_target"), [(desk.replay_desk_log, False), (nightly.advance_snapshot, True)]
+)
+def test_a_loan_of_one_night_is_extended_and_returned_on_the_next(
+    spark, tmp_path, target, job, same_target
+):
+    tables = {
+        "users": [(5, "Ana", "Kos", BORN, None)],
+        "copies": [(7, None, None)],
+        "desk_requests": [(1, "checkout", NOON, None, 5, 7, None, None)],
+    }
+    source, tomorrow = write_tables(tmp_path, tables), NOON + timedelta(1)
+    job(spark, source, target)
+    ((loan_id, *_, due, _),) = bag(Snapshot(spark, target)["loans"])
+    requests = [
+        (2, "extend", tomorrow, None, 5, None, loan_id, 3),
+        (3, "return", tomorrow, None, 5, None, loan_id, None),
+        (4, "checkout", tomorrow, None, 5, 7, None, None),
+    ]
+    deliver(source, "desk_requests", requests)
+    source, target = (source, target) if same_target else (target, f"{target}-next")
+    assert bag(job(spark, source, target).select("status")) == [("accepted",)] * 4
+    first_loan = bag(Snapshot(spark, target)["loans"])[0]
+    assert first_loan == (loan_id, None, 5, NOON.date(), due + timedelta(3), tomorrow.date())

@@ -8,19 +8,20 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from lendlake.catalog import sql_twin
-from lendlake.jobs.loan_tables import LIVE_LINKS, named_loans, set_history_aside
+from lendlake.jobs.loan_tables import LIVE_LINKS, named_loans, replace_table
 from lendlake.jobs.updates import merge_loan_changes
+from lendlake.schema import LOANS
 from lendlake.sources.snapshot import Snapshot
 from lendlake.streaming import desk_activity, desk_rules, import_quality
 from lendlake.streaming.runner import Pace
 from tests.by_hand import Desk
 from tests.support import (
+    AT_SCALE,
     assert_desk_state,
     assert_matches_sql,
     bag,
     deliver,
     frame,
-    plan_of,
     settings,
     statuses_of,
     stop_before_publishing,
@@ -126,13 +127,13 @@ def test_returned_loans_are_read_only_for_ids_that_are_not_open(spark, tmp_path,
     lent = date(2024, 1, 2)
     loans = [(n, None, None, lent, None, lent if n < 50 else None) for n in range(52)]
     snapshot = Snapshot.continuing(spark, write_tables(tmp_path, {"loans": loans}), target)
-    set_history_aside(snapshot)
-    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+    replace_table(snapshot, LOANS, snapshot["loans"])
+    with settings(spark, AT_SCALE):
         all_open = named_loans(snapshot, frame(spark, "loan_id long", [(50,), (None,)]))
-        assert "state=returned" not in plan_of(all_open)
+        assert all("keys=open" in path for path in all_open.inputFiles())
         some_missing = named_loans(snapshot, frame(spark, "loan_id long", [(50,), (7,), (9,)]))
-        assert "GreaterThanOrEqual(loan_id,7), LessThanOrEqual(loan_id,9)" in plan_of(some_missing)
-    assert [loan[0] for loan in bag(some_missing)] == [7, 8, 9, 50, 51]
+    assert [loan[0] for loan in bag(all_open)] == [50]
+    assert [loan[0] for loan in bag(some_missing)] == [7, 9, 50]
 
 
 def test_a_batch_delivered_again_after_publishing_is_skipped(spark, tmp_path, target, monkeypatch):
