@@ -13,6 +13,8 @@ from lendlake.policy import ART, MAIN_AUTHOR, SCIENCE
 from lendlake.sources.scratch import materialize
 from lendlake.sources.tables import Source, read_tables
 
+TOP_AUTHORS = 10
+
 
 def author_profiles(spark: SparkSession, source: Source) -> DataFrame:
     """Every author with a gender label, their country and its average salary."""
@@ -134,21 +136,25 @@ def next_released_book(spark: SparkSession, source: Source) -> DataFrame:
     return repeat_rows(named, "times")
 
 
-def top_authors_by_wealth(spark: SparkSession, source: Source, k: int = 10) -> DataFrame:
+def top_authors_by_wealth(spark: SparkSession, source: Source, k: int = TOP_AUTHORS) -> DataFrame:
     """The `k` authors who earn most, richest first.
 
     A book pays each of its authors the square root of its copies divided by its credits.
     """
     authors, credits, copies = read_tables(spark, source, "authors", "book_authors", "copies")
-    return (
-        author_shares(credits, copies)
-        .groupBy("author_id")
-        .agg(two_places(F.sum("share")).alias("wealth"))
-        .join(authors, "author_id")
-        .select("author_id", "name", "surname", "wealth")
-        .orderBy(F.desc("wealth"), "author_id")
-        .limit(k)
-    )
+    return richest_authors(author_wealth(credits, copies), authors, k)
+
+
+def author_wealth(credits: DataFrame, copies: DataFrame) -> DataFrame:
+    """The `wealth` of each `author_id` with a credit on a book that has copies."""
+    wealth = two_places(F.sum("share")).alias("wealth")
+    return author_shares(credits, copies).groupBy("author_id").agg(wealth)
+
+
+def richest_authors(wealth: DataFrame, authors: DataFrame, k: int = TOP_AUTHORS) -> DataFrame:
+    """The `k` stored authors with the highest `author_wealth`."""
+    named = wealth.join(authors, "author_id").select("author_id", "name", "surname", "wealth")
+    return named.orderBy(F.desc("wealth"), "author_id").limit(k)
 
 
 def own_first_book(spark: SparkSession, source: Source) -> DataFrame:

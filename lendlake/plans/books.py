@@ -135,19 +135,25 @@ def avg_loans_per_copy_by_country(spark: SparkSession, source: Source) -> DataFr
     links, copies, books, authors, countries = read_tables(
         spark, source, "loans_copies", "copies", "books", "authors", "countries"
     )
+    return mean_lendings_by_country(lendings_per_copy(links, copies, books), authors, countries)
+
+
+def lendings_per_copy(links: DataFrame, copies: DataFrame, books: DataFrame) -> DataFrame:
+    """Each `copy_id` of the links, null included, with its `n_links` and stored `book_id`."""
+    counts = links.groupBy("copy_id").agg(F.count("*").alias("n_links"))
+    return counts.join(copy_books(copies, books).select("copy_id", "book_id"), "copy_id", "left")
+
+
+def mean_lendings_by_country(
+    lendings: DataFrame, authors: DataFrame, countries: DataFrame
+) -> DataFrame:
+    """`avg_loans_per_copy_by_country`, from `lendings_per_copy`."""
     homes = authors.select(F.col("author_id").alias("book_id"), F.col("country_id").alias("home"))
-    ratios = (
-        links.dropna(subset="copy_id")
-        .groupBy("copy_id")
-        .count()
-        .join(copy_books(copies, books), "copy_id", "left")
-        .groupBy("book_id")
-        .agg(F.avg("count").alias("ratio"))
-    )
     # Links without a copy have no ratio, but still make the bookless group appear.
-    no_ratio = links.where(F.col("copy_id").isNull()).select(F.col("copy_id").alias("book_id"))
+    ratio = F.avg(F.when(F.col("copy_id").isNotNull(), F.col("n_links"))).alias("ratio")
     return (
-        ratios.unionByName(no_ratio.distinct(), allowMissingColumns=True)
+        lendings.groupBy("book_id")
+        .agg(ratio)
         .join(homes, "book_id", "left")
         .join(countries, or_zero("home") == F.col("country_id"), "left")
         .groupBy("country_id", or_unknown("name").alias("country_name"))

@@ -22,17 +22,23 @@ from lendlake.sources.tables import Source, read_table, read_tables
 
 # Days overdue, in the ranges that follow-up is organised by.
 OVERDUE_BANDS = ((1, 7), (8, 30), (31, 90), (91, 365), (366, None))
+TOP_LIBRARIES = 3
 
 
-def top_libraries_by_copies(spark: SparkSession, source: Source, k: int = 3) -> DataFrame:
+def top_libraries_by_copies(
+    spark: SparkSession, source: Source, k: int = TOP_LIBRARIES
+) -> DataFrame:
     """The `k` branches that own the most copies, largest first."""
     libraries, copies = read_tables(spark, source, "libraries", "copies")
-    return (
-        libraries.join(_count_per_branch(copies, "n_copies"), "library_id")
-        .select("library_id", "name", "n_copies")
-        .orderBy(F.desc("n_copies"), "library_id")
-        .limit(k)
-    )
+    return largest_libraries(_count_per_branch(copies, "n_copies"), libraries, k)
+
+
+def largest_libraries(
+    holdings: DataFrame, libraries: DataFrame, k: int = TOP_LIBRARIES
+) -> DataFrame:
+    """The `k` stored branches with the highest `n_copies`."""
+    named = libraries.join(holdings, "library_id").select("library_id", "name", "n_copies")
+    return named.orderBy(F.desc("n_copies"), "library_id").limit(k)
 
 
 def overdue_aging(spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF) -> DataFrame:

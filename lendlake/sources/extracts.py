@@ -8,7 +8,7 @@ skip. After a stop between the two renames of a partition, it is missing until t
 from collections.abc import Collection
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from lendlake.sources import files
 from lendlake.sources.scratch import new_folder
@@ -22,12 +22,28 @@ def replace_partitions(
     `by` is a named text expression that gives each row's partition. Returns the whole extract, with
     that column, as a plain read finds it. Without a target, it goes to the shared folder.
     """
-    spark, run = rows.sparkSession, uuid4().hex
+    spark = rows.sparkSession
     target = target or new_folder(spark, "output")
-    live, staged, replaced = f"{target}/{name}", f"{target}/_new/{run}", f"{target}/_replaced/{run}"
-    rows = rows.select("*", by)
+    staged, rows = f"{target}/_new/{uuid4().hex}", rows.select("*", by)
     label = rows.columns[-1]
     files.write_parquet(rows if len(values) == 1 else rows.hint("rebalance", label), staged, label)
+    live = move_into_place(spark, staged, target, name, label, values)
+    return spark.read.schema(rows.schema).parquet(live)
+
+
+def move_into_place(
+    spark: SparkSession,
+    staged: str,
+    target: str,
+    name: str,
+    label: str,
+    values: Collection[str] = (),
+) -> str:
+    """Swap the `<label>=` folders of `staged` into `<target>/<name>`, and return that path.
+
+    They replace all that are there, or only their namesakes and those with these `values`.
+    """
+    live, replaced = f"{target}/{name}", f"{target}/_replaced/{uuid4().hex}"
 
     def partitions(folder: str) -> set[str]:
         return {part for part in files.list_names(spark, folder) if part.startswith(f"{label}=")}
@@ -40,4 +56,4 @@ def replace_partitions(
             files.move(spark, f"{live}/{part}", f"{replaced}/{name}/{part}")
         if part in new:
             files.move(spark, f"{staged}/{part}", f"{live}/{part}")
-    return spark.read.schema(rows.schema).parquet(live)
+    return live
