@@ -1,13 +1,19 @@
 """The wording of common public licences, and of the notices and tags that refer to them."""
 
+import re
+from importlib import resources
 from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """One way to state a licence. Several templates may share a `license` id."""
+    """One way to state a licence. Several templates may share a `license` id.
+
+    A match must have the `required` phrases word for word, such as a name and its version.
+    """
 
     license: str
     text: str
+    required: tuple[str, ...] = ()
 
 
 # The published texts and standard headers, by SPDX id.
@@ -45,6 +51,29 @@ This program is distributed in the hope that it will be useful, but WITHOUT ANY
 even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the {name} for
 more details."""
 
+# The GNU licences: the name that each version goes by, and its number.
+_GNU = {
+    "GPL-2.0": ("GNU General Public License", "2"),
+    "GPL-3.0": ("GNU General Public License", "3"),
+    "LGPL-2.0": ("GNU Library General Public License", "2"),
+    "LGPL-2.1": ("GNU Lesser General Public License", "2.1"),
+    "LGPL-3.0": ("GNU Lesser General Public License", "3"),
+    "AGPL-3.0": ("GNU Affero General Public License", "3"),
+}
+_REQUIRED = {
+    **{license: (name, f"either {version} of") for license, (name, version) in _GNU.items()},
+    "Apache-2.0": ("Apache License 2.0",),
+    "MPL-2.0": ("Mozilla Public License 2.0",),
+}
+
+NO_LICENSE = "All-Rights-Reserved"
+
+# The long licences, as published, lie in files named by their id.
+LONG_TEXTS = {
+    file.name.removesuffix(".txt"): file.read_text("utf-8")
+    for file in sorted((resources.files(__package__) / "license_texts").iterdir(), key=str)
+}
+
 FULL_TEXTS = {
     "MIT": f"""Permission is hereby granted, free of charge, to any person obtaining a copy of this
 software and associated documentation files (the "Software"), to deal in the Software without
@@ -75,16 +104,32 @@ License.""",
     "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public License,
 v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at
 https://mozilla.org/MPL/2.0/.""",
-    "GPL-2.0": _GNU_HEADER.format(name="GNU General Public License", version=2),
-    "GPL-3.0": _GNU_HEADER.format(name="GNU General Public License", version=3),
-    "LGPL-3.0": _GNU_HEADER.format(name="GNU Lesser General Public License", version=3),
-    "AGPL-3.0": _GNU_HEADER.format(name="GNU Affero General Public License", version=3),
-    "All-Rights-Reserved": "All rights reserved.",
+    **{
+        license: _GNU_HEADER.format(name=name, version=version)
+        for license, (name, version) in _GNU.items()
+    },
+    NO_LICENSE: "All rights reserved.",
 }
 
 # A notice is a subject, a verb, "under" and one of a licence's usual names.
 _SUBJECTS = ("", "This work is", "This project is", "This software is")
-_VERBS = ("licensed", "released", "distributed", "available")
+VERBS = ("licensed", "released", "distributed", "available")
+_ARTICLE = re.compile("^(?:a|the) ")
+_CC_VERSIONS = {
+    "1.0": "Generic",
+    "2.0": "Generic",
+    "2.5": "Generic",
+    "3.0": "Unported",
+    "4.0": "International",
+}
+_CC_TERMS = {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
 _NAMES = {
     "MIT": ("the MIT License",),
     "ISC": ("the ISC License",),
@@ -93,43 +138,38 @@ _NAMES = {
     "Apache-2.0": ("the Apache License, Version 2.0", "the Apache 2.0 License"),
     "MPL-2.0": ("the Mozilla Public License 2.0",),
     "GPL": ("the GNU General Public License", "the GPL"),
-    "GPL-2.0": ("the GNU General Public License, version 2", "the GPLv2"),
-    "GPL-3.0": ("the GNU General Public License, version 3", "the GPLv3"),
-    "LGPL-3.0": ("the GNU Lesser General Public License, version 3",),
-    "AGPL-3.0": ("the GNU Affero General Public License, version 3",),
+    **{
+        license: (f"the {name}, version {version}", f"the {license.partition('-')[0]}v{version}")
+        for license, (name, version) in _GNU.items()
+    },
     "CC0-1.0": ("CC0 1.0",),
-    "CC-BY-4.0": ("CC BY 4.0", "a Creative Commons Attribution 4.0 International License"),
     **{
-        f"CC-BY-{code}-4.0": (
-            f"CC BY-{code} 4.0",
-            f"a Creative Commons Attribution-{terms} 4.0 International License",
+        f"CC-{code}-{version}": (
+            f"CC {code} {version}",
+            f"a Creative Commons {terms} {version} {scope} License",
         )
-        for code, terms in {
-            "SA": "ShareAlike",
-            "ND": "NoDerivatives",
-            "NC": "NonCommercial",
-            "NC-SA": "NonCommercial-ShareAlike",
-            "NC-ND": "NonCommercial-NoDerivatives",
-        }.items()
+        for code, terms in _CC_TERMS.items()
+        for version, scope in _CC_VERSIONS.items()
     },
 }
 
 # Source files name their licence in a tag. The GNU ids say there whether later versions apply.
-_TAG = "SPDX-License-Identifier:"
+TAG = "SPDX-License-Identifier:"
 _GNU_SUFFIXES = ("", "-only", "-or-later")
 
 TEMPLATES = (
-    *(Template(*item) for item in FULL_TEXTS.items()),
+    *(Template(*item) for item in LONG_TEXTS.items()),
+    *(Template(license, text, _REQUIRED.get(license, ())) for license, text in FULL_TEXTS.items()),
     *(
-        Template(license, f"{_TAG} {license}{suffix}")
+        Template(license, f"{TAG} {license}{suffix}", (f"{TAG} {license}",))
         for license in _NAMES
-        for suffix in (_GNU_SUFFIXES if "GPL-" in license else [""])
+        for suffix in (_GNU_SUFFIXES if license in _GNU else [""])
     ),
     *(
-        Template(license, f"{subject} {verb} under {name}")
+        Template(license, f"{subject} {verb} under {name}", (_ARTICLE.sub("", name),))
         for license, names in _NAMES.items()
         for name in names
         for subject in _SUBJECTS
-        for verb in _VERBS
+        for verb in VERBS
     ),
 )

@@ -8,21 +8,25 @@ once, and the rest for most runs, without losing a match.
 A notice may also begin or end inside a sentence, so every window of words from a template's first
 bigram to its last is a candidate too. A window that stopped at any shared bigram could leave out
 the licence's name, and "released under the Example License" would pass for a known licence.
+
+A candidate that a shorter one inside it must beat is never scored. So runs begin only at a shared
+bigram and end only after a new one, and the rest of a long text costs nothing.
 """
 
 import re
-from bisect import bisect_left, bisect_right
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from itertools import chain, pairwise
+from itertools import chain, pairwise, repeat
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lendlake.llm.arrays import run_starts
 from lendlake.llm.corpus import decodable
-from lendlake.llm.license_templates import TEMPLATES, Template
+from lendlake.llm.license_templates import NO_LICENSE, TAG, TEMPLATES, VERBS, Template
 from lendlake.llm.sharing import share
 
 MIN_DICE = 0.85
@@ -37,6 +41,14 @@ _SLACK = 1e-9
 # A template this small is also an everyday phrase, so it must begin or end a clause.
 _PHRASE_BIGRAMS = 2
 _CLAUSE_EDGE = re.compile(r"[^\w\s]|[\d\n\r]")
+# A template this small is a notice, which a negation turns around.
+_NOTICE_BIGRAMS = 20
+_DENIAL = re.compile(
+    rf"(?:\b(?:not|never|nor|no longer)|n['’]t)\s+(?:(?!only)\w+\s+)?(?:{'|'.join(VERBS)})\s+under"
+)
+# A tag may name several licences, as in "MIT OR GPL-3.0-only".
+_TAG_LINE = re.compile(f"{TAG.lower()}.*")
+_OPERAND = re.compile(r"(?:\(|\s(?:or|and)\s+)([\w.-]+)")
 
 
 class Finding(NamedTuple):
@@ -54,7 +66,8 @@ def scan_licenses(
     """For each row: `doc_id`, all its `findings` in order, and the best one's `license`, `score`.
 
     Where findings overlap the higher score wins, then the larger template, then whole sentences,
-    then the shorter and earlier span. Of equally good findings, the first gives `license`. A text
+    then the shorter and earlier span. The longest finding gives `license`, the first of equals, but
+    "All rights reserved" only if no licence is granted. A denied notice is no finding. A text
     without any, such as a null or empty one, has a null `license` and a score of 0. Texts of any
     length are scanned in full, each row on its own, so repeated rows and null ids come back as they
     went in. Other columns are ignored, and an empty table gives an empty result. Nothing is
@@ -70,8 +83,11 @@ def scan_licenses(
         found = [shared.value.find(text.as_py()) for text in texts]
         return pa.array(found, pa.list_(pa.struct(fields)))
 
-    scores = F.col("findings.score")
-    best = F.get("findings", F.array_position(scores, F.array_max(scores)).cast("int") - 1)
+    def ranked(found: Column) -> Column:
+        rank = found["license"] == NO_LICENSE, found["start"] - found["end"], found["start"]
+        return F.struct(*rank, found.alias("finding"))
+
+    best = F.array_min(F.transform("findings", ranked))["finding"]
     return docs.select("doc_id", find(decodable()).alias("findings")).select(
         "doc_id",
         best["license"].alias("license"),
@@ -82,112 +98,158 @@ def scan_licenses(
 
 def normalized_words(text: str) -> list[str]:
     """Lower-case words and numbers, without punctuation or differences of spelling."""
-    tokens = _TOKEN.findall(text.lower().replace("licenc", "licens"))
-    return [token for token in tokens if token not in _FILLER]
+    return [token for token in _TOKEN.findall(_folded(text)) if token not in _FILLER]
+
+
+def _folded(text: str) -> str:
+    """The text in lower case and one spelling, with every character in its place."""
+    return text.replace("İ", "I").lower().replace("licenc", "licens")
+
+
+class _Pattern(NamedTuple):
+    """A template's numbered `bigrams`, the `required` ones, and its first and last."""
+
+    license: str
+    bigrams: frozenset[int]
+    required: frozenset[int]
+    opening: int
+    closing: int
 
 
 class LicenseMatcher:
-    """Templates as sets of bigrams with their first and last, from the smallest to the largest."""
+    """Templates as sets of bigrams, each filed under one that it requires, or else None."""
 
     def __init__(self, templates: Sequence[Template], min_dice: float):
         if not 0 < min_dice <= 1:
             raise ValueError("min_dice must be above 0 and at most 1")
         self.min_dice = min_dice
         self.min_ratio = min_dice / (2 - min_dice) - _SLACK
-        lists = [(list(pairwise(normalized_words(text))), name) for name, text in templates]
-        sets = [(frozenset(pairs), name, pairs[0], pairs[-1]) for pairs, name in lists if pairs]
-        self.templates = sorted(sets, key=lambda template: len(template[0]))
-        self.holders = defaultdict(list)
-        for number, (bigrams, *_) in enumerate(self.templates):
-            for bigram in bigrams:
-                self.holders[bigram].append(number)
-        self.vocabulary = frozenset(self.holders)
+        self.numbers: dict[tuple[str, str], int] = {}
+        self.patterns: dict[int | None, list[_Pattern]] = defaultdict(list)
+
+        def numbered(text: str) -> list[int]:
+            pairs = pairwise(normalized_words(text))
+            return [self.numbers.setdefault(pair, len(self.numbers)) for pair in pairs]
+
+        for name, text, phrases in templates:
+            if pairs := numbered(text):
+                required = frozenset(chain.from_iterable(map(numbered, phrases)))
+                pattern = _Pattern(name, frozenset(pairs), required, pairs[0], pairs[-1])
+                self.patterns[max(required, default=None)].append(pattern)
 
     def find(self, text: str) -> list[Finding]:
         """The best findings that do not overlap, in the order of the text."""
-        known = self.vocabulary.intersection(pairwise(normalized_words(text)))
-        shared = Counter(chain.from_iterable(self.holders[bigram] for bigram in known))
+        known = set(map(self.numbers.get, pairwise(normalized_words(text)))) | {None}
         possible = [
-            self.templates[number]
-            for number, count in sorted(shared.items())
-            if count >= self.min_ratio * len(self.templates[number][0])
+            pattern
+            for bigram in known & self.patterns.keys()
+            for pattern in self.patterns[bigram]
+            if pattern.required <= known
+            and len(known & pattern.bigrams) >= self.min_ratio * len(pattern.bigrams)
         ]
-        if not possible:
-            return []
+        text = _folded(text)
+        candidates = list(self._tagged_operands(text))
+        if possible:
+            words = _Words(text, self.numbers)
+            candidates += chain.from_iterable(self._ranked(words, one) for one in possible)
         taken, findings = bytearray(len(text)), []
-        matches = [*self._ranked_matches(text, possible), *self._ranked_windows(text, possible)]
-        for _, finding in sorted(matches):
-            if not any(taken[finding.start : finding.end]):
+        for _, finding in sorted(candidates):
+            if taken.find(1, finding.start, finding.end) < 0:
                 taken[finding.start : finding.end] = b"\1" * (finding.end - finding.start)
                 findings.append(finding)
         return sorted(findings, key=lambda finding: finding.start)
 
-    def _ranked_matches(self, text: str, templates: list) -> Iterator[tuple[tuple, Finding]]:
-        sizes = [len(bigrams) for bigrams, *_ in templates]
-        for start, end, run in _runs(text, max_bigrams=sizes[-1] / self.min_ratio):
-            smallest = bisect_left(sizes, len(run) * self.min_ratio)
-            largest = bisect_right(sizes, len(run) / self.min_ratio)
-            for bigrams, name, *_ in templates[smallest:largest]:
-                score = 2 * len(run & bigrams) / (len(run) + len(bigrams))
-                if score >= self.min_dice:
-                    rank = (-score, -len(bigrams), False, end - start, start)
-                    yield rank, Finding(name, score, start, end)
-
-    def _ranked_windows(self, text: str, templates: list) -> Iterator[tuple[tuple, Finding]]:
-        tokens = _TOKEN.finditer(text)
-        located = [(word, token.span()) for token in tokens for word in normalized_words(token[0])]
-        words, spans = [word for word, _ in located], [span for _, span in located]
-        pairs, places = list(pairwise(words)), defaultdict(list)
-        for place, pair in enumerate(pairs):
-            if pair in self.vocabulary:
-                places[pair].append(place)
-        for bigrams, name, opening, closing in templates:
-            max_bigrams = len(bigrams) / self.min_ratio
-            for first, last, run in _windows(pairs, places[opening], places[closing], max_bigrams):
-                score = 2 * len(run & bigrams) / (len(run) + len(bigrams))
-                if score < self.min_dice:
-                    continue
-                if len(bigrams) > _PHRASE_BIGRAMS or _at_clause_edge(text, spans, first, last):
-                    start, end = spans[first][0], spans[last][1]
-                    rank = (-score, -len(bigrams), True, end - start, start)
-                    yield rank, Finding(name, score, start, end)
-
-
-def _windows(
-    pairs: list[tuple], openings: list[int], closings: list[int], max_bigrams: float
-) -> Iterator[tuple[int, int, set]]:
-    """The first word, last word and bigrams of each window, which ends no later than a run does."""
-    for first in openings:
-        low, high = bisect_left(closings, first), bisect_right(closings, first + 2 * max_bigrams)
-        for last in closings[low:high]:
-            yield first, last + 1, set(pairs[first : last + 1])
-
-
-def _at_clause_edge(text: str, spans: Sequence[tuple[int, int]], first: int, last: int) -> bool:
-    """Whether a line's edge, punctuation or a number stands before word `first` or after `last`."""
-    if first == 0 or last == len(spans) - 1:
-        return True
-    before = text[spans[first - 1][0] : spans[first][0]]
-    after = text[spans[last][1] : spans[last + 1][1]]
-    return bool(_CLAUSE_EDGE.search(before + after))
-
-
-def _runs(text: str, max_bigrams: float) -> Iterator[tuple[int, int, set]]:
-    """The span and bigrams of each run of sentences that is small enough to match.
-
-    Repeated sentences add no bigrams, so a run also ends at twice as many words as it may have
-    bigrams; what follows is a finding of its own.
+    def _tagged_operands(self, text: str) -> Iterator[tuple[tuple, Finding]]:
+        """Each further licence in a tag's expression, matched as if it had a tag of its own."""
+        for line in _TAG_LINE.finditer(text):
+            for operand in _OPERAND.finditer(text, *line.span()):
+                for name, score, *_ in self.find(f"{TAG} {operand[1]}"):
+                    yield (-score,), Finding(name, score, *operand.span(1))
+
+    def _ranked(self, words: "_Words", pattern: _Pattern) -> Iterator[tuple[tuple, Finding]]:
+        """The runs of sentences and the windows that match, each after what it is ranked by."""
+        size = len(pattern.bigrams)
+        shared = np.isin(words.bigrams, list(pattern.bigrams), kind="table")
+        with_shared = np.logical_or.reduceat(shared, words.sentence_firsts)
+        openings = np.flatnonzero(words.bigrams == pattern.opening)
+        closings = np.flatnonzero(words.bigrams == pattern.closing) + 1
+        searches = [(False, words.sentence_firsts[with_shared], words.sentence_lasts)]
+        if size > _PHRASE_BIGRAMS:
+            searches.append((True, openings, closings))
+        else:
+            searches.append((True, words.at_clause_edge(openings), closings))
+            searches.append((True, openings, words.at_clause_edge(closings + 1) - 1))
+        for is_window, firsts, lasts in searches:
+            for first, last, score in self._matches(words, pattern, shared, firsts, lasts):
+                spans = words.spans if is_window else words.sentence_spans
+                start, end = spans[first][0], spans[last][1]
+                if size > _NOTICE_BIGRAMS or words.denied.find(1, start, end) < 0:
+                    rank = (-score, -size, is_window, end - start, start)
+                    yield rank, Finding(pattern.license, score, start, end)
+
+    def _matches(
+        self,
+        words: "_Words",
+        pattern: _Pattern,
+        shared: np.ndarray,
+        firsts: np.ndarray,
+        lasts: np.ndarray,
+    ) -> Iterator[tuple[int, int, float]]:
+        """The first word, last word and score of each match from one of `firsts` to one of `lasts`.
+
+        Going backwards through the text, `new` holds the places where each distinct bigram next
+        occurs, as many as the size bound lets a match have. So no length in words limits a match.
+        """
+        size = len(pattern.bigrams)
+        new, reached = np.empty(0, np.intp), len(shared)
+        for first in firsts[::-1].tolist():
+            new, reached = np.concatenate([np.arange(first, reached), new]), first
+            new = new[words.previous[new] < first][: int(size / self.min_ratio) + 1]
+            gains = new[shared[new]]
+            if len(gains) < self.min_ratio * size:
+                continue
+            needed = gains[np.isin(words.bigrams[gains], list(pattern.required))]
+            if len(needed) < len(pattern.required):
+                continue
+            after = np.searchsorted(lasts, gains[gains >= needed.max(initial=0)], "right")
+            ends = lasts[np.unique(after[after < len(lasts)])]
+            scores = 2 * np.searchsorted(gains, ends) / (np.searchsorted(new, ends) + size)
+            good = scores >= self.min_dice
+            yield from zip(repeat(first), ends[good].tolist(), scores[good].tolist())
+
+
+class _Words:
+    """A folded text's words, with their own `spans` and those of their sentences.
+
+    For the bigram from each word on, `bigrams` has its number in the templates and `previous` the
+    place where the text last had it; both are -1 if there is none.
     """
-    sentences = [(found.span(), normalized_words(found[0])) for found in _SENTENCE.finditer(text)]
-    sentences = [(span, words) for span, words in sentences if words]
-    for first, ((start, _), _) in enumerate(sentences):
-        run, previous, n_words = set(), [], 0
-        for last in range(first, len(sentences)):
-            (_, end), words = sentences[last]
-            run.update(pairwise(previous + words))
-            if len(run) > max_bigrams:
-                break
-            yield start, end, run
-            previous, n_words = words[-1:], n_words + len(words)
-            if n_words > 2 * max_bigrams:
-                break
+
+    def __init__(self, text: str, numbers: dict[tuple[str, str], int]):
+        tokens = [token for token in _TOKEN.finditer(text) if token[0] not in _FILLER]
+        pairs, last_seen, previous = list(pairwise([token[0] for token in tokens] + [""])), {}, []
+        for place, pair in enumerate(pairs):
+            previous.append(last_seen.get(pair, -1))
+            last_seen[pair] = place
+        self.text, self.spans = text, [token.span() for token in tokens]
+        self.bigrams = np.array(list(map(numbers.get, pairs, repeat(-1))))
+        self.previous = np.array(previous)
+        sentences = [sentence.span() for sentence in _SENTENCE.finditer(text)]
+        owners = np.searchsorted([end for _, end in sentences], [end for _, end in self.spans])
+        self.sentence_spans = [sentences[owner] for owner in owners.tolist()]
+        self.sentence_firsts = run_starts(owners)
+        self.sentence_lasts = np.append(self.sentence_firsts[1:], len(owners)) - 1
+        self.denied = bytearray(len(text))
+        for denial in _DENIAL.finditer(text):
+            self.denied[denial.end() - 1] = 1
+
+    def at_clause_edge(self, places: np.ndarray) -> np.ndarray:
+        """Those of the words that follow an end of the text or a line, punctuation or a number."""
+
+        def is_edge(place: int) -> bool:
+            if place in (0, len(self.spans)):
+                return True
+            around = self.spans[place - 1][0], self.spans[place][1]
+            return bool(_CLAUSE_EDGE.search(self.text, *around))
+
+        return np.array(list(filter(is_edge, places.tolist())), np.intp)
