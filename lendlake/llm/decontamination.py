@@ -10,24 +10,26 @@ the leaks that it found, and one join brings them all to their rows.
 """
 
 import sys
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from lendlake.llm.arrays import offsets_of, text_slices
 from lendlake.llm.corpus import decodable, document_key
-from lendlake.llm.qgrams import PassageIndex
+from lendlake.llm.qgrams import Match, PassageIndex, fitting_q
 from lendlake.llm.sharing import share
 from lendlake.operators.joins import union_all
 from lendlake.operators.ordering import with_running_totals
 from lendlake.sources.scratch import materialize, release
 
-_LEAKS = "array<struct<item_id: bigint, start: bigint, end: bigint, edits: bigint>>"
+_LEAKS = "array<struct<item_id: long, start: long, end: long, edits: long, is_short: boolean>>"
 _CHUNK_BYTES = 1 << 19
 _SPACE = ord(" ")
 
@@ -43,7 +45,9 @@ class LeakSearch:
     passage_chars: int = 80
     """A passage is any stretch of an item of at least this length, or all of a shorter item."""
     min_item_chars: int = 20
-    """Shorter items, such as "yes", turn up by chance and are no evidence of a leak."""
+    """Shorter items, such as "yes", are matched exactly, as whole words, and reported apart."""
+    short_items_contaminate: bool = False
+    """Whether those count as leaks too. Most of them turn up by chance."""
     block_chars: int = 2_000_000
     """Benchmark characters per broadcast index. Results do not depend on it."""
 
@@ -57,31 +61,39 @@ class LeakSearch:
 def find_leaks(
     docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()
 ) -> DataFrame:
-    """For each row: `doc_id`, `contaminated`, the `item_ids` it quotes, and the `leaks`.
+    """For each row: `doc_id`, `contaminated`, the `item_ids` it quotes, `leaks`, `short_item_ids`.
 
     `benchmark` has `item_id` and `text`. A leak is the closest occurrence of one passage: its
     `item_id`, its code points [`start`, `end`) in the original text, and the `edits` it took. Of
     passages that overlap in their item, the one with the fewest edits is given, then the longest.
+    `short_item_ids` are the items below `min_item_chars` that the text has word for word.
 
     Null and empty documents are clean, and null and empty items match nothing. A repeated item
     counts once, and one without an id is reported with a null id. Texts of any length are searched
     in full, each row on its own. Other columns are ignored. An empty benchmark leaves every row
     clean, and an empty corpus gives an empty result.
     """
+    leaks = F.transform(_counted(search), lambda leak: leak.dropFields("is_short"))
+    short = F.filter("leaks", lambda leak: leak["is_short"])
     return _with_leaks(docs, F.struct("doc_id"), benchmark, search).select(
         "row.doc_id",
-        (F.size("leaks") > 0).alias("contaminated"),
-        F.sort_array(F.array_distinct("leaks.item_id")).alias("item_ids"),
-        F.sort_array(F.array_distinct("leaks")).alias("leaks"),
+        (F.size(leaks) > 0).alias("contaminated"),
+        F.sort_array(F.array_distinct(leaks["item_id"])).alias("item_ids"),
+        F.sort_array(F.array_distinct(leaks)).alias("leaks"),
+        F.sort_array(F.array_distinct(short["item_id"])).alias("short_item_ids"),
     )
 
 
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()
 ) -> DataFrame:
-    """The rows in which `find_leaks` finds nothing, with all their columns unchanged."""
+    """The rows that `find_leaks` does not call contaminated, with all their columns unchanged."""
     rows = _with_leaks(docs, F.struct("*"), benchmark, search)
-    return rows.where(F.size("leaks") == 0).select("row.*")
+    return rows.where(F.size(_counted(search)) == 0).select("row.*")
+
+
+def _counted(search: LeakSearch) -> Column:
+    return F.filter("leaks", lambda leak: ~leak["is_short"] | F.lit(search.short_items_contaminate))
 
 
 def _with_leaks(
@@ -90,12 +102,13 @@ def _with_leaks(
     """What is `carried` of each input row as `row`, with its `leaks`."""
     key = document_key().alias("key")
     blocks = _item_blocks(benchmark, search.block_chars)
-    leaks, passes = _leaks_of(docs.sparkSession, next(blocks), search), []
+    finder, passes = share(docs.sparkSession, _LeakFinder(next(blocks), search)), []
     for items in blocks:
         # Finish the previous pass, so that no task holds more than one index.
-        passes.append(materialize(docs.select(key, F.explode(leaks).alias("leak"))))
-        leaks = _leaks_of(docs.sparkSession, items, search)
-    rows = docs.select(key, carried.alias("row"), leaks.alias("leaks"))
+        passes.append(materialize(docs.select(key, F.explode(_leaks(finder)).alias("leak"))))
+        finder.destroy()
+        finder = share(docs.sparkSession, _LeakFinder(items, search))
+    rows = docs.select(key, carried.alias("row"), _leaks(finder).alias("leaks"))
     if not passes:
         return rows.drop("key")
     found = materialize(union_all(passes).groupBy("key").agg(F.collect_set("leak").alias("more")))
@@ -117,47 +130,68 @@ def _item_blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[Row]]:
         yield items.where(F.col("reach").between(start + 1, start + block_chars)).collect()
 
 
-def _leaks_of(spark: SparkSession, items: list[Row], search: LeakSearch) -> Column:
-    """The leaks of some items in a row's `text`."""
-    folding = _folding_table()
-    item_ids, passages = [], []
-    for item in items:
-        codes = _normalize([item.text], folding)[0][:-1]
-        if len(codes) >= search.min_item_chars:
-            item_ids.append(item.item_id)
-            passages.append(codes)
-    if not passages:
-        return F.array().cast(_LEAKS)
-    index = PassageIndex(passages, search.q, search.error_rate, search.passage_chars)
-    shared = share(spark, (index, item_ids, folding))
+def _leaks(finder: Broadcast) -> Column:
+    """What a shared `_LeakFinder` finds in a row's `text`."""
 
     @F.arrow_udf(_LEAKS)
     def leaks(texts: pa.Array) -> pa.Array:
         found = []
         for chunk in text_slices(texts, _CHUNK_BYTES):
-            found += _closest_leaks(texts[chunk].to_pylist(), *shared.value)
+            found += finder.value.leaks_in(texts[chunk].to_pylist())
         fields = [(name, pa.int64()) for name in ("item_id", "start", "end", "edits")]
-        return pa.array(found, pa.list_(pa.struct(fields)))
+        return pa.array(found, pa.list_(pa.struct([*fields, ("is_short", pa.bool_())])))
 
     return leaks(decodable())
 
 
-def _closest_leaks(
-    texts: list[str], index: PassageIndex, item_ids: list[int | None], folding: np.ndarray
-) -> list[list[tuple]]:
-    codes, origins, starts = _normalize(texts, folding)
-    leaks: list[list[tuple]] = [[] for _ in texts]
-    quoted: dict[tuple[int, int], list[tuple[int, int]]] = {}
-    matches = index.search(codes, np.searchsorted(origins, starts))
+class _LeakFinder:
+    """Some items, in one index for each q that their lengths call for."""
+
+    def __init__(self, items: list[Row], search: LeakSearch):
+        self.folding, self.indexes = _folding_table(), []
+        groups = defaultdict(list)
+        for item in items:
+            codes = _normalize([item.text], self.folding)[0][:-1]
+            if len(codes) >= search.min_item_chars:
+                q = fitting_q(min(len(codes), search.passage_chars), search.error_rate, search.q)
+                groups[q, False].append((item.item_id, codes))
+            elif len(codes):
+                # With a space on either side, it matches only whole words.
+                codes = np.pad(codes, 1, constant_values=_SPACE)
+                groups[min(len(codes), search.q), True].append((item.item_id, codes))
+        for (q, is_short), members in groups.items():
+            item_ids, passages = zip(*members)
+            tolerance = (0, None) if is_short else (search.error_rate, search.passage_chars)
+            self.indexes.append((PassageIndex(passages, q, *tolerance), item_ids, is_short))
+
+    def leaks_in(self, texts: list[str]) -> list[list[tuple]]:
+        codes, origins, starts = _normalize(texts, self.folding)
+        bounds = np.searchsorted(origins, starts)
+        leaks: list[list[tuple]] = [[] for _ in texts]
+        for index, item_ids, is_short in self.indexes:
+            search = _whole_words if is_short else PassageIndex.search
+            for match in _closest(search(index, codes, bounds)):
+                start, last = (origins[[match.start, match.end - 1]] - starts[match.text]).tolist()
+                span = start, min(last + 1, len(texts[match.text]))
+                leaks[match.text].append((item_ids[match.passage], *span, match.edits, is_short))
+        return leaks
+
+
+def _whole_words(index: PassageIndex, codes: np.ndarray, bounds: np.ndarray) -> Iterator[Match]:
+    """Search for passages that begin and end with a space, and leave those out of the matches."""
+    spaced = np.insert(codes, bounds[:-1], _SPACE)
+    for match in index.search(spaced, bounds + np.arange(len(bounds))):
+        yield match._replace(start=match.start - match.text, end=match.end - match.text - 2)
+
+
+def _closest(matches: Iterator[Match]) -> Iterator[Match]:
+    """Of the matches in one text that overlap in their passage, the best."""
+    quoted = defaultdict(list)
     for match in sorted(matches, key=lambda match: (match.edits, -match.length, match)):
-        taken = quoted.setdefault((match.text, match.passage), [])
-        if any(low < match.offset + match.length and match.offset < high for low, high in taken):
-            continue
-        taken.append((match.offset, match.offset + match.length))
-        start, last = (origins[[match.start, match.end - 1]] - starts[match.text]).tolist()
-        leak = (item_ids[match.passage], start, min(last + 1, len(texts[match.text])), match.edits)
-        leaks[match.text].append(leak)
-    return leaks
+        taken, end = quoted[match.text, match.passage], match.offset + match.length
+        if not any(low < end and match.offset < high for low, high in taken):
+            taken.append((match.offset, end))
+            yield match
 
 
 def _normalize(texts: Sequence[str], folding: np.ndarray) -> tuple[np.ndarray, ...]:

@@ -2,7 +2,7 @@
 
 The q-gram lemma: if a stretch of m characters occurs with at most k edits, then at least
 m + 1 - q(k + 1) of its q-grams survive, on at most k + 1 neighbouring diagonals (text position
-minus passage position). Hits are counted in bands of diagonals that overlap by half, and only bands
+minus passage position). Hits are counted in overlapping bands, one from each diagonal on. Only bands
 that reach the bound are aligned, outwards from each run of hits. See Rasmussen, Stoye and Myers,
 "Efficient q-Gram Filters for Finding All ε-Matches over a Given Length" (2006).
 """
@@ -12,13 +12,17 @@ from math import ceil
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-from lendlake.llm.arrays import expand_ranges, offsets_of, run_starts, slices_by_size
+from lendlake.llm.arrays import expand_ranges, offsets_of, slices_by_size
 
 _HASH_FACTOR = 0x9E3779B1
 _HITS_PER_STEP = 1 << 20
 _CELLS_PER_STEP = 1 << 19
 _UNREACHABLE = 1 << 40
+_MIDDLE = 1 << 31
+_SLACK = 1e-9
 
 
 class Match(NamedTuple):
@@ -33,12 +37,20 @@ class Match(NamedTuple):
     length: int
 
 
+def fitting_q(length: int, error_rate: float, at_most: int) -> int:
+    """The largest q for which every match of at least `length` characters keeps a q-gram."""
+    edits = int(length * error_rate + _SLACK)
+    # Matches are tightest at the lengths that just earn an edit, and roomier at each later one.
+    next_length = ceil((edits + 1) / error_rate - _SLACK) if error_rate else 2 * length
+    return min(at_most, length // (edits + 1), next_length // (edits + 2))
+
+
 class PassageIndex:
     """The q-grams of some passages, each an array of at least `q` character codes.
 
     Any stretch of at least `min_chars` of a passage can match. A shorter passage, or any if there
-    is no `min_chars`, must match whole. A stretch may have `error_rate` edits per character, or
-    fewer if it is so short that the lemma would otherwise promise no shared q-gram.
+    is no `min_chars`, must match whole. A stretch may have `error_rate` edits per character. With a
+    `q` above `fitting_q`, short ones may have only as many as still leave a q-gram.
     """
 
     def __init__(
@@ -61,34 +73,40 @@ class PassageIndex:
         surviving = stretches + 1 - q * (self._budget(stretches) + 1)
         spans = zip(self.shortest, self.longest + 1)
         self.needed = np.array([surviving[low:high].min() for low, high in spans])
-        self.half_band = max(int(self.budgets.max()), 1)
+        self.band = int(self.budgets.max())
+        # More edits need a longer match, which in turn needs more hits.
+        self.hits_for_edits = np.minimum.accumulate(surviving[::-1])[::-1][
+            np.searchsorted(self._budget(stretches), np.arange(1, self.band + 1))
+        ]
 
         owners, places = expand_ranges(self.starts, self.lengths - q + 1)
         self.bucket_bits = min(len(places).bit_length() + 4, 23)
         hashes = self._hashes(self.codes)[places]
         order = np.argsort(hashes)
-        self.gram_hashes = hashes[order]
-        self.gram_owners = owners[order].astype(np.int32)
-        self.gram_offsets = (places - self.starts[owners])[order].astype(np.int32)
+        # Adding a place in the texts to this gives the passage, and below it the diagonal.
+        self.gram_origins = ((owners << 32) + _MIDDLE - (places - self.starts[owners]))[order]
         sizes = np.bincount(self._buckets(hashes), minlength=1 << self.bucket_bits)
         self.bucket_starts = offsets_of(sizes).astype(np.int32)
         self.occupied = sizes > 0
 
     def search(self, codes: np.ndarray, bounds: np.ndarray) -> Iterator[Match]:
         """The closest match through each run of hits. Text i is codes[bounds[i]:bounds[i+1]]."""
-        per_step = max(_CELLS_PER_STEP // (self.half_band + 1) ** 2, 1)
-        for places, grams in self._promising_hits(codes):
-            passages, offsets = self.gram_owners[grams], self.gram_offsets[grams]
+        for places, origins, n_hits in self._promising_hits(codes):
+            passages, offsets = origins >> 32, _MIDDLE - (origins & 0xFFFFFFFF)
             texts = np.searchsorted(bounds[1:-1], places, "right")
             differs = codes[places - 1] != self.codes[self.starts[passages] + offsets - 1]
             begins_run = differs | (offsets == 0) | (places == bounds[texts])
-            seeds = np.stack([texts, places, passages, offsets])
-            seeds = seeds[:, begins_run & (places + self.q <= bounds[texts + 1])]
-            for step in range(0, seeds.shape[1], per_step):
-                yield from self._align(codes, bounds, *seeds[:, step : step + per_step])
+            is_seed = begins_run & (places + self.q <= bounds[texts + 1])
+            seeds = np.stack([texts, places, passages, offsets])[:, is_seed]
+            most_edits = np.searchsorted(self.hits_for_edits, n_hits[is_seed], "right")
+            for most in np.unique(most_edits).tolist():
+                alike = seeds[:, most_edits == most]
+                size = max(_CELLS_PER_STEP // (most + 1) ** 2, 1)
+                for step in range(0, alike.shape[1], size):
+                    yield from self._align(codes, bounds, *alike[:, step : step + size], most)
 
     def _budget(self, lengths: np.ndarray) -> np.ndarray:
-        allowed = np.floor(lengths * self.error_rate + 1e-9).astype(np.int64)
+        allowed = np.floor(lengths * self.error_rate + _SLACK).astype(np.int64)
         return np.minimum(allowed, lengths // self.q - 1)
 
     def _hashes(self, codes: np.ndarray) -> np.ndarray:
@@ -102,12 +120,14 @@ class PassageIndex:
     def _buckets(self, hashes: np.ndarray) -> np.ndarray:
         return (hashes >> (32 - self.bucket_bits)).astype(np.intp)
 
-    def _promising_hits(self, codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The place and the indexed q-gram of each hit in a band that holds enough of them."""
-        hashes = self._hashes(codes)
-        buckets = self._buckets(hashes)
+    def _promising_hits(self, codes: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Each hit in a band that holds enough: its place, its `gram_origins` and the hits near it.
+
+        Q-grams that only share a bucket count as hits too, which can cost time but no match.
+        """
+        buckets = self._buckets(self._hashes(codes))
         places = np.flatnonzero(self.occupied.take(buckets))
-        hashes, buckets = hashes[places], buckets[places]
+        buckets = buckets[places]
         first = self.bucket_starts[buckets]
         sizes = self.bucket_starts[buckets + 1] - first
         for step in slices_by_size(sizes, _HITS_PER_STEP):
@@ -115,29 +135,28 @@ class PassageIndex:
             stop = np.searchsorted(places, places[step.stop - 1] + 2 * self.longest.max())
             step = slice(step.start, stop)
             hits, grams = expand_ranges(first[step], sizes[step])
-            same = np.flatnonzero(hashes[step][hits] == self.gram_hashes[grams])
-            at, grams = places[step][hits[same]], grams[same]
-            kept = self._in_full_bands(self.gram_owners[grams], at - self.gram_offsets[grams])
-            yield at[kept], grams[kept]
-
-    def _in_full_bands(self, passages: np.ndarray, diagonals: np.ndarray) -> np.ndarray:
-        """The hits whose band reaches the bound. A band is two strips of `half_band` diagonals."""
-        strips = (passages.astype(np.int64) << 32) + diagonals // self.half_band + (1 << 31)
-        order = np.argsort(strips)
-        firsts = run_starts(strips[order])
-        strips, sizes = strips[order[firsts]], np.diff(firsts, append=len(order))
-        adjacent, counts = np.diff(strips) == 1, sizes.copy()
-        counts[:-1] += sizes[1:] * adjacent
-        full = counts >= self.needed[strips >> 32]
-        full[1:] |= full[:-1] & adjacent
-        return order[np.repeat(full, sizes)]
-
-    def _align(self, codes, bounds, texts, places, passages, offsets) -> Iterator[Match]:
+            at, origins = places[step].take(hits), self.gram_origins.take(grams)
+            kept, n_hits = self._in_full_bands(origins + at)
+            yield at[kept], origins[kept], n_hits
+
+    def _in_full_bands(self, diagonals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The hits in a band that reaches the bound, and how many lie within a band of each."""
+        ordered = np.sort(diagonals)
+        last_needed = self.needed.take(ordered >> 32) + np.arange(-1, len(ordered) - 1)
+        firsts = np.flatnonzero(ordered.take(last_needed, mode="clip") - ordered <= self.band)
+        ends = np.searchsorted(ordered, ordered[firsts] + self.band, "right")
+        ends[:-1] = np.minimum(ends[:-1], firsts[1:])
+        in_bands = pa.array(ordered[expand_ranges(firsts, ends - firsts)[1]])
+        kept = pc.indices_nonzero(pc.is_in(diagonals, in_bands)).to_numpy()
+        low, high = np.searchsorted(ordered, diagonals[kept] + [[-self.band], [self.band + 1]])
+        return kept, high - low
+
+    def _align(self, codes, bounds, texts, places, passages, offsets, most) -> Iterator[Match]:
         """Share the edits between both sides of each seed in every way, and keep the best match.
 
         That is the one with the fewest edits, and then the longest.
         """
-        at, most = self.starts[passages] + offsets, self.budgets[passages].max()
+        at = self.starts[passages] + offsets
         behind = offsets, places - bounds[texts]
         ahead = self.lengths[passages] - offsets, bounds[texts + 1] - places
         left, text_left = self._extend(codes, at - 1, places - 1, *behind, -1, most)

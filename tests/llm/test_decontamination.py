@@ -151,6 +151,34 @@ def test_the_index_loses_no_stretch_and_invents_none(monkeypatch, q, error_rate,
     assert expected and found == expected
 
 
+def test_items_of_every_length_get_their_whole_budget(spark):
+    chance, items, rows, expected = random.Random(0), [], [], []
+    for length in range(1, 101):
+        # Each item has letters of its own, so it can match only the texts made from it.
+        letters = [chr(0x4E00 + 10 * length + n) for n in range(10)]
+        item, budget = "".join(chance.choices(letters, k=length)), length // 10
+        items.append((length, item))
+        for n_edits in {0, budget, budget + 1}:
+            spoilt = {(n + 1) * length // (n_edits + 1) for n in range(n_edits)}
+            quote = "".join("x" if at in spoilt else letter for at, letter in enumerate(item))
+            for text in (quote, f"a, {quote}. b", f"a{quote} {quote}b"):
+                stretches = edits_of_stretches(item, list(text), min(length, 80))
+                leaks = length >= 20 and any(edits <= size // 10 for size, edits in stretches)
+                has_word = length < 20 and item in text.replace(".", "").split()
+                expected.append((len(rows), leaks, [length] * leaks, [length] * has_word))
+                rows.append((len(rows), text))
+    found = find_leaks(documents(spark, rows), benchmark(spark, items))
+    assert bag(found.drop("leaks")) == expected
+
+
+def test_short_items_contaminate_on_request(spark):
+    docs = documents(spark, [(1, "Oh, NEW  York!"), (2, "new yorker"), (3, "new"), (4, "york")])
+    search = LeakSearch(short_items_contaminate=True)
+    found = find_leaks(docs.coalesce(1), benchmark(spark, [(7, "New York")]), search)
+    leak = {"item_id": 7, "start": 4, "end": 13, "edits": 0}
+    assert bag(found.where("contaminated")) == [(1, True, [7], [leak], [7])]
+
+
 def test_only_contaminated_rows_are_dropped(spark):
     docs = documents(spark, [(906, prose(1, 30)), (None, prose(1, 30)), *ODD_ROWS])
     kept = drop_contaminated(docs, benchmark(spark, [(1, prose(1, 30))]))
@@ -179,7 +207,7 @@ def test_several_passes_write_their_leaks_and_not_the_corpus(spark, monkeypatch)
 def test_empty_tables(spark):
     assert bag(find_leaks(documents(spark, []), benchmark(spark, [(1, prose(1, 30))]))) == []
     unchecked = find_leaks(documents(spark, [(1, "text")]), benchmark(spark, []))
-    assert bag(unchecked) == [(1, False, [], [])]
+    assert bag(unchecked) == [(1, False, [], [], [])]
 
 
 def test_settings_that_void_the_lemma_are_refused():
