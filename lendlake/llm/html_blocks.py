@@ -5,7 +5,7 @@ from collections import Counter
 from collections.abc import Collection, Iterator
 from enum import IntEnum
 from html.parser import HTMLParser
-from itertools import count, filterfalse, takewhile
+from itertools import count, takewhile
 from typing import NamedTuple
 
 
@@ -23,6 +23,8 @@ class Block(NamedTuple):
 
     `link_density` is the share of it that lies in links. `heading` is its level, 1 for a title, or
     0 if it is no heading. Siblings have the same `parent`, which is 0 directly under the body.
+    `article` numbers the article that it lies in, if any, and `in_header` tells if it lies in the
+    content's own header. A title `names_page` if the page's <title> agrees with it.
     """
 
     text: str
@@ -30,6 +32,9 @@ class Block(NamedTuple):
     zone: Zone
     heading: int
     parent: int
+    article: int = 0
+    in_header: bool = False
+    names_page: bool = False
 
 
 _HEADINGS = {f"h{level}": level for level in range(1, 7)}
@@ -45,13 +50,23 @@ _UNSEEN_TAGS = frozenset(
     video""".split()
 )
 _CLOSED_BY_A_SIBLING = frozenset("dd dt li td th tr".split())
-# Words in a class, id or role that name page furniture.
-_BOILERPLATE_WORDS = frozenset(
-    """ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment
-    comments complementary consent contentinfo cookie cookies copyright disclaimer foot footer
-    header login masthead menu modal nav navbar navigation newsletter notice pagination popup promo
-    recommended related replies reply share sidebar signup social sponsor sponsored subscribe
-    toolbar topbar widget""".split()
+# Words in a class, id or role that name page furniture. The first kind does so in any company. The
+# second is also everyday language, as in "market-share", and counts only among words of layout.
+_SURE_FURNITURE = """ads advert advertisement adverts breadcrumb breadcrumbs comment comments
+    contentinfo cookie footer login masthead nav navbar newsletter pagination popup sidebar signup
+    toolbar topbar""".split()
+_LIKELY_FURNITURE = """ad advertising banner complementary consent cookies copyright disclaimer foot
+    header menu modal navigation notice promo recommended related replies reply share social sponsor
+    sponsored subscribe widget""".split()
+_LAYOUT_WORDS = """area article articles bar block body bottom box btn button buttons col column
+    container content entry form global icon icons inner item items left link links list main media
+    outer page panel post posts primary right secondary section site slot stories text top unit wrap
+    wrapper""".split()
+_FURNITURE_WORD = f"(?:{'|'.join(_SURE_FURNITURE + _LIKELY_FURNITURE)})"
+_LAYOUT_WORD = f"(?:{'|'.join(_LAYOUT_WORDS)})"
+# Such words alone, also when run together as in "commentlist".
+_FURNITURE_NAME = re.compile(
+    f"(?:{_LAYOUT_WORD} ?)*({_FURNITURE_WORD})(?: ?(?:{_LAYOUT_WORD}|{_FURNITURE_WORD}))*"
 )
 # Whole classes, ids and roles that usually hold a page's content.
 _CONTENT_NAMES = frozenset(
@@ -62,8 +77,9 @@ _CONTENT_NAMES = frozenset(
 _DESCRIPTIVE_NAME = re.compile(r"(?:category|has|no|tag|with)[-_]")
 _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Za-z][a-z]*")
 _DISPLAY_NONE = re.compile(r"display\s*:\s*none", re.IGNORECASE)
-# Python refuses to convert numbers of thousands of digits; no such reference is a character.
-_OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
+# Python refuses to convert numbers of thousands of digits. Eight of them, after any leading zeros,
+# already lie beyond the last character.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 class _Element(NamedTuple):
@@ -74,10 +90,11 @@ class _Element(NamedTuple):
     zone: Zone = Zone.UNMARKED
     link: bool = False
     unseen: bool = False
-    headings_only: bool = False
+    in_header: bool = False
     in_form: bool = False
     number: int = 0
     parent: int = 0
+    article: int = 0
 
 
 def page_readings(html: str) -> Iterator[list[Block]]:
@@ -86,7 +103,7 @@ def page_readings(html: str) -> Iterator[list[Block]]:
     The first reading believes every class name. The second, made only if it is asked for, takes the
     elements around a title for layout, since names such as "sidebar-right" can wrap a whole page.
     """
-    html = _OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html)
+    html = _LONG_REFERENCE.sub(r"&#\1", html)
     # Browsers read "<![" as the start of a comment, where some versions of the parser raise.
     html = html.replace("<![", "<! [")
     first = _BlockReader()
@@ -108,6 +125,7 @@ class _BlockReader(HTMLParser):
         self._numbers = count(1)
         self._texts: list[str] = []
         self._link_chars = 0
+        self._page_title = ""
 
     def read(self, html: str) -> list[Block]:
         self.feed(html)
@@ -140,7 +158,9 @@ class _BlockReader(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         element = self._open[-1]
-        if not element.unseen:
+        if element.tag == "title":
+            self._page_title = self._page_title or " ".join(data.split())
+        elif not element.unseen:
             self._texts.append(data)
             if element.link:
                 self._link_chars += len(" ".join(data.split()))
@@ -149,10 +169,11 @@ class _BlockReader(HTMLParser):
         if self._texts and (text := " ".join("".join(self._texts).split())):
             element = self._open[-1]
             heading = _HEADINGS.get(element.block, 0)
-            excluded = element.in_form or (element.headings_only and not heading)
-            zone = Zone.BOILERPLATE if excluded else element.zone
+            zone = Zone.BOILERPLATE if element.in_form else element.zone
             link_density = self._link_chars / len(text)
-            self._blocks.append(Block(text, link_density, zone, heading, element.parent))
+            place = element.parent, element.article, element.in_header
+            names_page = heading == 1 and self._page_title.startswith(text)
+            self._blocks.append(Block(text, link_density, zone, heading, *place, names_page))
         self._texts, self._link_chars = [], 0
 
     def _note_title(self) -> None:
@@ -180,8 +201,10 @@ def _child(
     if attrs:
         names = " ".join(attrs.get(name) or "" for name in ("class", "id", "role")).split()
         if not is_wrapper:
-            words = _NAME_WORD.findall(" ".join(filterfalse(_DESCRIPTIVE_NAME.match, names)))
-            furniture |= _BOILERPLATE_WORDS.intersection(map(str.lower, words))
+            # The id of a section or heading is often made from its title.
+            slug = attrs.get("id") if tag == "section" or tag in _HEADINGS else None
+            for name in names:
+                furniture.update(_furniture_in(name, loosely=tag in _BLOCK_TAGS and name != slug))
         unseen = unseen or "hidden" in attrs or bool(_DISPLAY_NONE.search(attrs.get("style") or ""))
         link = link or (tag == "a" and "href" in attrs)
     if tag not in _BLOCK_TAGS:
@@ -189,17 +212,30 @@ def _child(
         unseen = unseen or tag in _UNSEEN_TAGS or (bool(furniture) and outer.block != "pre")
         return outer._replace(tag=tag, link=link, unseen=unseen)
 
-    zone, headings_only = outer.zone, outer.headings_only
+    zone, in_header, article = outer.zone, outer.in_header, outer.article
     is_content = tag in ("article", "main") or not _CONTENT_NAMES.isdisjoint(names)
+    # An article inside another is a comment on it.
+    is_comment = tag == "article" and article and not is_wrapper
     if tag == "main":
         zone = max(zone, Zone.MAIN)
     elif furniture == {"header"} and zone > Zone.UNMARKED:
-        # The content's own header holds its title, among bylines and dates.
-        headings_only = True
-    elif furniture or zone == Zone.BOILERPLATE:
+        in_header = True
+    elif furniture or is_comment or zone == Zone.BOILERPLATE:
         zone = Zone.BOILERPLATE
+    elif tag == "article":
+        zone, article = Zone.ARTICLE, number
     elif is_content:
-        zone = max(zone, Zone.ARTICLE if tag == "article" else Zone.MAIN)
+        zone = max(zone, Zone.MAIN)
     # Some sites wrap the whole page in a form, so content that is marked inside one still counts.
     in_form = tag == "form" or (outer.in_form and not is_content)
-    return _Element(tag, tag, zone, link, unseen, headings_only, in_form, number, outer.number)
+    return _Element(tag, tag, zone, link, unseen, in_header, in_form, number, outer.number, article)
+
+
+def _furniture_in(name: str, loosely: bool) -> list[str]:
+    """The words by which a class, id or role names page furniture, if it does."""
+    if _DESCRIPTIVE_NAME.match(name):
+        return []
+    words = [word.lower() for word in _NAME_WORD.findall(name)]
+    if found := _FURNITURE_NAME.fullmatch(" ".join(words)):
+        return [found[1]]
+    return [word for word in words if loosely and word in _SURE_FURNITURE]

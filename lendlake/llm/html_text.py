@@ -4,10 +4,11 @@ The first pass labels each block by its link density, length and stop-word densi
 too short to tell, so in the second pass those take their label from the nearest decided blocks on
 either side. See Pomikálek, "Removing Boilerplate and Duplicate Content from Web Corpora" (2011).
 
-Markup is used as evidence where a page has it. Blocks that it names as furniture are bad whatever
-they say. If it marks an article, only that is considered, and doubtful blocks in it lean to good.
+Every block goes through both passes, and markup is only a hint to the first. Inside a marked story,
+doubtful blocks lean to good; beside it, or in named furniture, prose counts for nothing.
 """
 
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from enum import Enum, auto
@@ -31,6 +32,18 @@ class Label(Enum):
     """Undecided; one good neighbour is enough."""
     SHORT = auto()
     """Undecided; between a good and a bad neighbour, it goes with the one that it belongs to."""
+    NEAR_BAD = auto()
+    """No prose, like a table or code; good only within a part of the page that has good blocks."""
+    ASIDE = auto()
+    """Furniture, which may stand anywhere and so says nothing about its neighbours."""
+
+
+class Hint(Enum):
+    """Where the markup puts a block."""
+
+    NONE = auto()
+    IN_STORY = auto()
+    OUTSIDE = auto()
 
 
 @dataclass(frozen=True)
@@ -43,25 +56,42 @@ class BlockRules:
     high_stop_density: float = 0.2
     max_link_density: float = 0.3
     max_link_density_in_article: float = 0.6
+    min_familiar_share: float = 0.25
     stop_words: frozenset[str] = STOP_WORDS
 
-    def label(self, block: Block) -> Label:
-        """What a block looks like on its own."""
-        marked = block.zone > Zone.UNMARKED
-        if block.zone == Zone.BOILERPLATE:
-            return Label.BAD
-        if marked and block.heading:
+    def label(self, block: Block, hint: Hint, stop_density: float | None) -> Label:
+        """What a block looks like on its own. Without a `stop_density`, that rule abstains."""
+        in_story, is_short = hint is Hint.IN_STORY, len(block.text) < self.short_chars
+        is_byline = block.in_header and is_short and not block.heading
+        if hint is Hint.OUTSIDE or is_byline:
+            return Label.ASIDE
+        if in_story and block.heading:
             return Label.NEAR_GOOD
-        link_limit = self.max_link_density_in_article if marked else self.max_link_density
+        link_limit = self.max_link_density_in_article if in_story else self.max_link_density
         if block.link_density > link_limit:
             return Label.BAD
-        if len(block.text) < self.short_chars:
-            return Label.NEAR_GOOD if marked else Label.SHORT
-        words = block.text.lower().split()
-        stop_density = sum(map(self.stop_words.__contains__, words)) / len(words)
-        if stop_density >= self.high_stop_density and len(block.text) >= self.long_chars:
+        if block.names_page:
             return Label.GOOD
-        return Label.NEAR_GOOD if marked or stop_density >= self.low_stop_density else Label.BAD
+        if is_short:
+            return Label.NEAR_GOOD if in_story else Label.SHORT
+        density = self.high_stop_density if stop_density is None else stop_density
+        if density >= self.high_stop_density and len(block.text) >= self.long_chars:
+            return Label.GOOD
+        return Label.NEAR_GOOD if in_story or density >= self.low_stop_density else Label.NEAR_BAD
+
+    def stop_densities(self, blocks: Sequence[Block]) -> list[float | None]:
+        """Each block's share of stop words; all None if the page is in another language.
+
+        That is when hardly any of its running text has enough of them.
+        """
+        densities, running, familiar = [], 0, 0
+        for block in blocks:
+            words = block.text.lower().split()
+            densities.append(sum(map(self.stop_words.__contains__, words)) / len(words))
+            if len(block.text) >= self.short_chars and block.link_density <= self.max_link_density:
+                running += len(block.text)
+                familiar += len(block.text) * (densities[-1] >= self.low_stop_density)
+        return densities if familiar >= self.min_familiar_share * running else [None] * len(blocks)
 
 
 def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> DataFrame:
@@ -87,25 +117,35 @@ def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
 
 
 def _good_text(blocks: Sequence[Block], rules: BlockRules) -> str:
-    marked = _marked_content(blocks)
-    blocks = marked or blocks
-    labels = [rules.label(block) for block in blocks]
-    good = [label is Label.GOOD for label in _inherit(blocks, labels, edges_good=bool(marked))]
+    labels = list(map(rules.label, blocks, _hints(blocks), rules.stop_densities(blocks)))
+    good = [label is Label.GOOD for label in _inherit(blocks, labels)]
     return "\n".join(block.text for block in compress(blocks, good))
 
 
-def _marked_content(blocks: Sequence[Block]) -> list[Block]:
+def _hints(blocks: Sequence[Block]) -> list[Hint]:
+    if story := set(_marked_story(blocks)):
+        return [Hint.IN_STORY if block in story else Hint.OUTSIDE for block in blocks]
+    return [Hint.OUTSIDE if block.zone == Zone.BOILERPLATE else Hint.NONE for block in blocks]
+
+
+def _marked_story(blocks: Sequence[Block]) -> list[Block]:
     """The blocks that markup names as the content; none if it names nothing.
 
-    That is the article, unless the title stands outside it in the page's main part. Then it is the
-    article under that title, or the main part itself if the articles are only shorter teasers.
+    That is the longest article, unless the title stands outside it in the page's main part. Then it
+    is the article under that title, or the main part itself if the articles are only shorter
+    teasers. Marks around less than a tenth of the page's text are not believed.
     """
-    main, article = ([b for b in blocks if b.zone == zone] for zone in (Zone.MAIN, Zone.ARTICLE))
-    if not article or _has_title(article) or not _has_title(main):
-        return article or main
-    if _unlinked_chars(main) > _unlinked_chars(article):
-        return main
-    return [b for b in blocks if b.zone == Zone.ARTICLE or (b.zone, b.heading) == (Zone.MAIN, 1)]
+    articles = defaultdict(list)
+    for block in blocks:
+        if block.zone == Zone.ARTICLE:
+            articles[block.article].append(block)
+    story = max(articles.values(), key=_unlinked_chars, default=[])
+    main, unmarked = ([b for b in blocks if b.zone == zone] for zone in (Zone.MAIN, Zone.UNMARKED))
+    if story and not _has_title(story) and _has_title(main):
+        is_teaser = _unlinked_chars(main) > _unlinked_chars(story)
+        story = main if is_teaser else story + [block for block in main if block.heading == 1]
+    story = story or main
+    return story if 9 * _unlinked_chars(story) >= _unlinked_chars(unmarked) else []
 
 
 def _has_title(blocks: Sequence[Block]) -> bool:
@@ -116,23 +156,37 @@ def _unlinked_chars(blocks: Sequence[Block]) -> float:
     return sum(len(block.text) * (1 - block.link_density) for block in blocks if not block.heading)
 
 
-def _inherit(blocks: Sequence[Block], labels: Sequence[Label], edges_good: bool) -> list[Label]:
-    """Decide the near-good blocks by their neighbours, and then the short ones by theirs.
+def _inherit(blocks: Sequence[Block], labels: Sequence[Label]) -> list[Label]:
+    """Decide the undecided blocks by their nearest decided neighbours, the likeliest kind first."""
+    blocks, labels = [_EDGE, *blocks, _EDGE], [Label.BAD, *labels, Label.BAD]
+    if Label.GOOD not in labels:
+        # With no good block to inherit from, a brief page would lose its only paragraphs.
+        labels = [Label.GOOD if label is Label.NEAR_GOOD else label for label in labels]
+    for undecided in (Label.NEAR_GOOD, Label.SHORT, Label.NEAR_BAD):
+        for at, above, below in _with_neighbours(labels, undecided):
+            deciding = _deciding_neighbours(blocks, at, above, below, undecided)
+            agree = any if undecided is Label.NEAR_GOOD else all
+            is_good = agree(labels[other] is Label.GOOD for other in deciding)
+            labels[at] = Label.GOOD if is_good else Label.BAD
+    return labels[1:-1]
+
+
+def _deciding_neighbours(
+    blocks: Sequence[Block], at: int, above: int, below: int, label: Label
+) -> list[int]:
+    """A heading belongs to the neighbour below it, and another block to one that is its sibling.
 
-    A heading belongs to the neighbour below it, and another block to the one that is its sibling.
+    Nothing belongs to the page's title from above. Lying directly under the body, as the page's
+    edges do, is enough to make siblings only for a short block.
     """
-    edge = Label.GOOD if edges_good else Label.BAD
-    blocks, labels = [_EDGE, *blocks, _EDGE], [edge, *labels, edge]
-    # With no good block to inherit from, a brief page would lose its only paragraphs.
-    brief = Label.GOOD not in labels
-    for at, above, below in _with_neighbours(labels, Label.NEAR_GOOD):
-        good = brief or Label.GOOD in (labels[above], labels[below])
-        labels[at] = Label.GOOD if good else Label.BAD
-    for at, above, below in _with_neighbours(labels, Label.SHORT):
-        siblings = [other for other in (above, below) if blocks[other].parent == blocks[at].parent]
-        deciding = [below] if blocks[at].heading else siblings or [above, below]
-        labels[at] = Label.BAD if Label.BAD in map(labels.__getitem__, deciding) else Label.GOOD
-    return labels[1:-1]
+    block, both = blocks[at], [above, below]
+    if blocks[below].names_page:
+        return [above]
+    if block.heading and label is Label.SHORT:
+        return [below]
+    if not block.parent and label is not Label.SHORT:
+        return both
+    return [other for other in both if blocks[other].parent == block.parent] or both
 
 
 def _with_neighbours(labels: Sequence[Label], undecided: Label) -> list[tuple[int, int, int]]:

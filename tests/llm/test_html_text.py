@@ -2,6 +2,8 @@
 
 import html
 import re
+from collections import Counter
+from itertools import product
 
 import pyarrow.parquet as pq
 import pytest
@@ -111,6 +113,65 @@ def test_untidy_markup(body, expected):
     assert main_text(f"<article>{body}") == expected
 
 
+RUSSIAN = " ".join(["Это выдуманный текст о старой библиотеке у реки."] * 6)
+
+
+@pytest.mark.parametrize("wrapper", ["article", "div"])
+@pytest.mark.parametrize(
+    ("part", "expected"),
+    [
+        (f'<section id="market-share"><p>{OTHER}</section>', [OTHER]),
+        (f'<section id="cookie-history"><h2 id="related-work">A</h2><p>{OTHER}', ["A", OTHER]),
+        ('<p>Buy one <span class="share-price">42</span> now', ["Buy one 42 now"]),
+        (f"<pre>{KEYWORDS}</pre>", [KEYWORDS]),
+        (f'<ol class="commentlist"><li><p>{OTHER}</ol>', []),
+        (f'<div class="acme_comments_v2"><p>{OTHER}</div>', []),
+        ("<p>&#" + "0" * 200 + "65;", ["A"]),
+    ],
+    ids=["everyday id", "slugs", "inline", "no prose", "run together", "comments", "padded"],
+)
+def test_only_real_furniture_leaves_a_story(wrapper, part, expected):
+    page = f"{LINKS}<{wrapper}><p>{LONG}{part}</{wrapper}><p>© Example"
+    assert main_text(page).split("\n") == [LONG, *expected]
+
+
+def test_one_article_is_kept_with_its_lead_and_without_comments():
+    page = f"""<article><header><h1>Title</h1><p>By somebody<p>{MEDIUM}</header><p>{LONG}
+        <article><p>{OTHER}</article></article><article><h2>Next</h2><p>{OTHER}</article>"""
+    assert main_text(page).split("\n") == ["Title", MEDIUM, LONG]
+
+
+def test_a_page_in_an_unlisted_language_is_judged_by_length_and_links():
+    page = f"{LINKS}<div><p>{RUSSIAN}<p>Да.<p>{RUSSIAN}</div><p>© Example"
+    assert main_text(page).split("\n") == [RUSSIAN, "Да.", RUSSIAN]
+
+
+def test_flat_pages_equal_two_plain_passes():
+    kinds = {"G": LONG, "B": '<p><a href="/">Home</a></p>', "n": MEDIUM, "s": "Short."}
+    for page in map("".join, product(kinds, repeat=5)):
+        labels = page if "G" in page else page.replace("n", "G")
+        for undecided, needed in (("n", 1), ("s", 2)):
+            decided = ""
+            for at, label in enumerate(labels):
+                nearest = labels[:at].rstrip("ns")[-1:] + labels[at:].lstrip("ns")[:1]
+                decided += "BG"[nearest.count("G") >= needed] if label == undecided else label
+            labels = decided
+        expected = [kinds[kind] for kind, label in zip(page, labels) if label == "G"]
+        assert main_text(paragraphs(*map(kinds.get, page))) == "\n".join(expected), page
+
+
+def test_the_generated_pages_need_no_markup_hints(medium):
+    kept = wanted = both = 0
+    for page in pq.read_table(f"{medium}/pages.parquet")["html"].to_pylist():
+        article = main_text(page)
+        assert main_text(page.replace("article>", "div>")) == article
+        bare = re.sub(r"(</?)(article|aside|div|footer|header|nav)\b[^>]*>", r"\1div>", page)
+        found, expected = (Counter(text.split()) for text in (main_text(bare), article))
+        kept, wanted = kept + found.total(), wanted + expected.total()
+        both += (found & expected).total()
+    assert both / wanted > 0.99 and both / kept > 0.97
+
+
 def pages(spark, rows):
     return with_clashing_columns(frame(spark, "page_id bigint, url string, html string", rows))
 
