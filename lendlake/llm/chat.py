@@ -51,7 +51,8 @@ def format_conversations(
 
     So that no task holds an unbounded group, a conversation longer than `part_chars` is `split`
     between turns into several rows. Joined in the order of `part`, their texts, ids and masks are
-    exactly those of the whole. All others are one row, part 0.
+    exactly those of the whole. All others are one row, part 0. A turn is never split, so a very
+    long one makes its row as long.
 
     A null text or role is empty. Turns without a number come last; ties are ordered by role and
     text, and repeated rows are repeated turns. Rows without a `conv_id` form one conversation.

@@ -27,7 +27,8 @@ def remove_repeated_lines(docs: DataFrame, window: int = WINDOW_LINES) -> DataFr
     Null and empty texts, and texts of fewer than `window` lines, are unchanged. A document that
     loses every line stays, with an empty text. Rows with the same id and text are one document,
     returned once. Other columns are kept, except that `n_chars` is recounted and the two new
-    columns replace namesakes. An empty table gives an empty result.
+    columns replace namesakes. A very long text is read whole, in one task. An empty table gives an
+    empty result.
     """
     if window < 1:
         raise ValueError("window must be at least 1")

@@ -79,7 +79,8 @@ class Mix:
 
     A null source is a source like any other. Null and empty texts have no words, so nothing of them
     is taken; a very long text spans many blocks. Repeated rows, and rows with the same id or none,
-    each count on their own. An empty table gives an empty mix.
+    each count on their own. Seeded hashes order the rows, so ties fall alike in every run. Other
+    columns, whatever their names, pass through `documents`. An empty table gives an empty mix.
     """
 
     def __init__(

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake.llm.corpus import or_empty
+from lendlake.operators.joins import REPEATS_PER_CHUNK
 
 DEFAULT_SHARDS = range(256)
 DEFAULT_SLOTS = 65_537
@@ -37,26 +38,37 @@ def fill_table(shards: Collection[int], n_slots: int = DEFAULT_SLOTS) -> list[in
 
 
 def assign_shards(
-    docs: DataFrame, shards: Collection[int] = DEFAULT_SHARDS, n_slots: int = DEFAULT_SLOTS
+    docs: DataFrame,
+    shards: Collection[int] = DEFAULT_SHARDS,
+    n_slots: int = DEFAULT_SLOTS,
+    scatter_repeats: bool = False,
 ) -> DataFrame:
     """Every row with its `slot` and `shard`, which replace any columns of those names.
 
     The slot is a hash of `doc_id`, so rows with the same id stay together and a text of any length,
     or none, does not matter. Rows without an id are spread by their text. An empty table stays
-    empty. Nothing is shuffled.
+    empty. Nothing is shuffled, unless `scatter_repeats` asks that equal rows, such as a document's
+    epochs in a mix, be numbered and each placed on its own.
     """
-    hashed = F.when(F.col("doc_id").isNull(), F.xxhash64(or_empty()))
-    slot = F.pmod(hashed.otherwise(F.xxhash64("doc_id")), F.lit(n_slots)).cast("int")
-    rows = docs.drop("slot", "shard").withColumn("slot", slot)
+    rows = docs.drop("slot", "shard").select(F.struct("*").alias("row"))
+    rows = _number_repeats(rows) if scatter_repeats else rows.withColumn("repeat", F.lit(0))
+    # A null adds nothing to a hash, so a first copy goes where it would go alone.
+    repeat = F.nullif("repeat", F.lit(0))
+    by_text = F.when(F.col("row.doc_id").isNull(), F.xxhash64(or_empty("row.text"), repeat))
+    slot = F.pmod(by_text.otherwise(F.xxhash64("row.doc_id", repeat)), F.lit(n_slots))
+    rows = rows.select("row.*", slot.cast("int").alias("slot"))
     table = _as_frame(docs.sparkSession, fill_table(shards, n_slots))
     return rows.join(F.broadcast(table), rows["slot"] == table["slot"]).drop(table["slot"])
 
 
 def gather_shards(
-    docs: DataFrame, shards: Collection[int] = DEFAULT_SHARDS, n_slots: int = DEFAULT_SLOTS
+    docs: DataFrame,
+    shards: Collection[int] = DEFAULT_SHARDS,
+    n_slots: int = DEFAULT_SLOTS,
+    scatter_repeats: bool = False,
 ) -> DataFrame:
     """`assign_shards`, with each shard's rows brought together. A large shard spans many tasks."""
-    placed = assign_shards(docs, shards, n_slots)
+    placed = assign_shards(docs, shards, n_slots, scatter_repeats)
     return placed.hint("rebalance", "shard").sortWithinPartitions("shard", "slot")
 
 
@@ -73,6 +85,14 @@ def write_shards(
     return written.groupBy("shard").agg(F.count("*").alias("n_docs"))
 
 
+def _number_repeats(rows: DataFrame) -> DataFrame:
+    """Count equal rows from 0 in `repeat`. They are shuffled as one, and unfolded in chunks."""
+    last, first = F.col("count") - 1, F.col("first")
+    chunks = F.explode(F.sequence(F.lit(0), last, F.lit(REPEATS_PER_CHUNK)))
+    repeats = F.explode(F.sequence(first, F.least(first + (REPEATS_PER_CHUNK - 1), last)))
+    return rows.groupBy("row").count().withColumn("first", chunks).withColumn("repeat", repeats)
+
+
 def _preferences(shard: int, n_slots: int) -> Iterator[int]:
     """All slots, best first. Any stride visits every slot once, because their number is prime."""
     digest = int(sha256(f"shard-{shard}".encode()).hexdigest(), 16)

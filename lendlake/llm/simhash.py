@@ -50,7 +50,8 @@ def near_duplicate_groups(
     Fingerprints at most `max_distance` bits apart are linked, and a group is all that links reach.
     Null and empty texts have the fingerprint 0, which links like any other. Repeated rows come
     back repeated; sharing an id links nothing. A group without any id has a null `component_id`.
-    Other columns are ignored, and an empty table gives an empty result.
+    A very long text is fingerprinted whole. Other columns are ignored, and an empty table gives an
+    empty result.
     """
     rows = _fingerprinted(docs, shingle_words)
     leaders = _leaders(rows, max_distance).drop("key")
@@ -64,7 +65,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each group of `near_duplicate_groups`, with all its columns unchanged.
 
-    It is the row with the smallest id. Missing ids come last, and hashes settle ties.
+    It is the row with the smallest id. Missing ids come last, and hashes settle ties. Null, empty
+    and very long texts are grouped as there, and an empty table stays empty.
     """
     leaders = _leaders(_fingerprinted(docs, shingle_words), max_distance)
     kept = leaders.where(F.col("key") == F.col("leader")).select("key")

@@ -1,6 +1,7 @@
 """The lookup table is balanced and stable, and rows go where it says."""
 
 from collections import Counter
+from hashlib import sha256
 from pathlib import Path
 
 import pytest
@@ -19,6 +20,21 @@ def test_shards_own_equal_numbers_of_slots(n_shards, n_slots):
     assert max(owned.values()) - min(owned.values()) <= 1
 
 
+@pytest.mark.parametrize(("shards", "n_slots"), [([0], 2), ([3, 1, 40], 7), (range(5), 101)])
+def test_the_table_equals_taking_turns_over_whole_wish_lists(shards, n_slots):
+    wishes, table = {}, [None] * n_slots
+    for shard in sorted(shards):
+        stride, first = divmod(int.from_bytes(sha256(b"shard-%d" % shard).digest(), "big"), n_slots)
+        stride = stride % (n_slots - 1) + 1
+        wishes[shard] = [slot % n_slots for slot in range(first, first + n_slots * stride, stride)]
+        assert sorted(wishes[shard]) == list(range(n_slots))
+    while None in table:
+        for shard, wanted in wishes.items():
+            for slot in [slot for slot in wanted if table[slot] is None][:1]:
+                table[slot] = shard
+    assert fill_table(shards, n_slots) == table
+
+
 def test_removing_a_shard_moves_few_slots_between_the_others():
     before, after = fill_table(range(50)), fill_table(set(range(50)) - {17})
     moved = sum(old != new for old, new in zip(before, after) if old != 17)
