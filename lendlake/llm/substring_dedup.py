@@ -10,7 +10,8 @@ the documents are dealt into blocks, and the windows, by hash, into as many shar
 3. Each block cuts out the words that those windows cover.
 
 Nothing is broadcast or collected. A passage that every document has costs a shard one entry per
-block. The texts are shuffled once, and all three steps read that shuffle.
+block. The texts are shuffled once, and all three steps read that shuffle. A block lists its windows
+in the order of their hashes, which it can work out again, so a shard answers with one bit for each.
 """
 
 from collections.abc import Callable
@@ -24,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from lendlake.llm.arrays import offsets_of, run_starts, scramble
+from lendlake.llm.arrays import expand_ranges, offsets_of, run_starts, scramble
 from lendlake.llm.corpus import with_new_text
 from lendlake.llm.count_min import WIDTH_PER_PROBE, addresses_of, merged_estimates, sparse_sketch
 from lendlake.llm.tokens import Tokens
@@ -35,10 +36,11 @@ BLOCK_BYTES = 6_000_000
 _WHITE_SPACE = b" \t\n\v\f\r"
 _REPEATED = 2
 
-# What blocks and shards send each other: `entries` are packed records of one of these types.
-_MESSAGES = "receiver int, sender int, entries binary"
+# What blocks and shards send each other. A block's `entries` are packed records of one of these
+# types, and a shard's are bits. `suspected` carries the shard's first answer on to the last step.
+_MESSAGES = "receiver int, sender int, entries binary, suspected binary"
 _PROBE = np.dtype("<u4")
-_SUSPECT = np.dtype([("digest", "V16"), ("first_id", "<i8"), ("in_several", "?")])
+_SUSPECT = np.dtype([("digest", "V16"), ("first_id", "<i8")])
 
 _CLEANED = """text binary, removed_spans array<struct<first: long, last: long>>, n_words long,
     n_removed long"""
@@ -72,17 +74,16 @@ def remove_repeated_passages(
         F.col("text").cast("string").cast("binary"),
         F.struct("*").withField("text", F.lit("")).alias("row"),
     )
+    as_block = partial(_Block, window=window, n_shards=n_blocks)
 
     def in_blocks(step: Callable, answers: DataFrame, schema: object) -> DataFrame:
         paired = rows.toDF(*rows.columns).groupBy("block").cogroup(answers.groupBy("receiver"))
-        return paired.applyInArrow(lambda own, got: step(_Block(own, window, n_blocks), got), schema)
+        return paired.applyInArrow(lambda own, got: step(as_block(own), got), schema)
 
     def in_shards(step: Callable, messages: DataFrame) -> DataFrame:
         return messages.groupBy("receiver").applyInArrow(lambda got: step(got), _MESSAGES)
 
-    sketches = rows.groupBy("block").applyInArrow(
-        lambda own: _Block(own, window, n_blocks).sketch(), _MESSAGES
-    )
+    sketches = rows.groupBy("block").applyInArrow(lambda own: as_block(own).sketch(), _MESSAGES)
     estimated = in_shards(partial(_estimated_repeats, width=sketch_width), sketches)
     confirmed = in_shards(_exact_repeats, in_blocks(_Block.suspects, estimated, _MESSAGES))
     cleaned = in_blocks(_Block.cut, confirmed, f"{_CLEANED}, {rows.select('row').schema.toDDL()}")
@@ -105,6 +106,7 @@ class _Block:
 
     def __init__(self, rows: pa.Table, window: int, n_shards: int):
         self.rows, self.window, self.number = rows, window, rows["block"][0].as_py()
+        self.n_shards = n_shards
         self.words = Tokens.of(rows["text"].combine_chunks(), _WHITE_SPACE)
         self.owners = self.words.owners()
         words_left = np.cumsum(self.words.counts)[self.owners] - np.arange(len(self.owners))
@@ -121,24 +123,16 @@ class _Block:
 
     def suspects(self, answers: pa.Table) -> pa.Table:
         """For each shard, the distinct windows here that it estimated to be repeated."""
-        shards, probes = _unpack(answers, _PROBE)
-        wanted = pa.array(shards.astype(np.uint64) << 32 | probes)
-        found = np.flatnonzero(pc.is_in(self.addresses, wanted).to_numpy(zero_copy_only=False))
-        ids = self.ids[found]
-        groups, first_ids = _group(self.digests[found], ids)
-        suspects, shards = np.zeros(len(first_ids), _SUSPECT), np.empty(len(first_ids), np.uint64)
-        suspects["digest"][groups], shards[groups] = self.digests[found], self.addresses[found] >> 32
-        suspects["first_id"] = first_ids
-        suspects["in_several"][groups[ids > first_ids[groups]]] = True
-        order = np.argsort(shards)
-        return _pack(self.number, shards[order], suspects[order])
+        _, _, suspects = self._group_suspects(answers["sender"], answers["entries"])
+        in_shard_order = answers.sort_by("sender")["entries"]
+        return _pack(self.number, self._shards_of(suspects), suspects, in_shard_order)
 
     def cut(self, answers: pa.Table) -> pa.Table:
         """The documents without the words under windows that an earlier document has."""
-        _, repeats = _unpack(answers, _SUSPECT)
-        which = pc.index_in(_as_arrow(self.digests), _as_arrow(repeats["digest"]))
-        first_ids = np.append(repeats["first_id"], np.iinfo(np.int64).max)
-        later = self.starts[self.ids > first_ids[which.fill_null(-1).to_numpy()]]
+        found, groups, suspects = self._group_suspects(answers["sender"], answers["suspected"])
+        elsewhere = _marked(self._shards_of(suspects), answers["sender"], answers["entries"])
+        is_later = elsewhere[groups] | (self.ids[found] > suspects["first_id"][groups])
+        later = self.starts[found[is_later]]
         firsts, lasts = self._spans(later)
         owners, counts = self.owners[firsts], self.words.counts
         before = offsets_of(counts)[owners]
@@ -153,6 +147,20 @@ class _Block:
         }
         return pa.table(columns)
 
+    def _group_suspects(self, shards: pa.Array, bitmaps: pa.Array) -> tuple[np.ndarray, ...]:
+        """The suspected windows, which distinct suspect each is, and those in order of digest."""
+        counted = sparse_sketch(self.addresses, _REPEATED)
+        wanted = pa.array(counted[_marked(counted >> 32, shards, bitmaps)])
+        found = np.flatnonzero(pc.is_in(self.addresses, wanted).to_numpy(zero_copy_only=False))
+        groups, first_ids = _group(self.digests[found], self.ids[found])
+        suspects = np.empty(len(first_ids), _SUSPECT)
+        suspects["digest"][groups], suspects["first_id"] = self.digests[found], first_ids
+        order = np.lexsort(_halves(suspects)[::-1])
+        return found, np.argsort(order)[groups], suspects[order]
+
+    def _shards_of(self, suspects: np.ndarray) -> np.ndarray:
+        return addresses_of(_halves(suspects)[0], self.n_shards) >> 32
+
     def _spans(self, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The first and last word of each run of windows that overlap or touch in one text."""
         opens = np.ones(len(starts), bool)
@@ -175,19 +183,15 @@ class _Block:
 
 def _estimated_repeats(sketches: pa.Table, width: float) -> pa.Table:
     """For each block, those of its probes that the shard's merged sketch counts more than once."""
-    blocks, probes = _unpack(sketches, _PROBE)
-    repeated = merged_estimates(probes, width) >= _REPEATED
-    return _pack(sketches["receiver"][0].as_py(), blocks[repeated], probes[repeated])
+    probes, edges = _unpack(sketches["entries"], _PROBE)
+    return _answer(sketches, edges, merged_estimates(probes, width) >= _REPEATED, skip_blank=True)
 
 
 def _exact_repeats(messages: pa.Table) -> pa.Table:
-    """For each block, the windows that it must cut somewhere, with the corpus's `first_id`."""
-    blocks, suspects = _unpack(messages, _SUSPECT)
+    """For each block, those of its suspects that another block has in an earlier document."""
+    suspects, edges = _unpack(messages["entries"], _SUSPECT)
     groups, first_ids = _group(suspects["digest"], suspects["first_id"])
-    to_cut = suspects["in_several"] | (suspects["first_id"] > first_ids[groups])
-    repeats = suspects[to_cut]
-    repeats["first_id"] = first_ids[groups[to_cut]]
-    return _pack(messages["receiver"][0].as_py(), blocks[to_cut], repeats)
+    return _answer(messages, edges, suspects["first_id"] > first_ids[groups], skip_blank=False)
 
 
 def _window_digests(words: Tokens, window: int) -> np.ndarray:
@@ -212,23 +216,59 @@ def _group(digests: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 
 def _as_arrow(digests: np.ndarray) -> pa.Array:
-    return pa.Array.from_buffers(pa.binary(16), len(digests), [None, pa.py_buffer(digests.tobytes())])
+    buffers = [None, pa.py_buffer(digests.tobytes())]
+    return pa.Array.from_buffers(pa.binary(16), len(digests), buffers)
+
 
+def _halves(suspects: np.ndarray) -> np.ndarray:
+    """The first and the second 64 bits of each digest, as two rows."""
+    return suspects.view(np.uint64).reshape(-1, 3).T[:2]
 
-def _pack(sender: int, receivers: np.ndarray, entries: np.ndarray) -> pa.Table:
+
+def _pack(
+    sender: int, receivers: np.ndarray, entries: np.ndarray, suspected: pa.Array | None = None
+) -> pa.Table:
     """One message for each run of entries with the same receiver."""
     starts = run_starts(receivers)
     return pa.table(
         {
             "receiver": receivers[starts].astype(np.int32),
             "sender": np.full(len(starts), sender, np.int32),
-            "entries": pa.array([p.tobytes() for p in np.split(entries, starts)[1:]], pa.binary()),
+            "entries": _cut_up(entries, np.append(starts, len(entries))),
+            "suspected": pa.nulls(len(starts), pa.binary()) if suspected is None else suspected,
         }
     )
 
 
-def _unpack(messages: pa.Table, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
-    """The sender of each entry, and the entries."""
-    sizes = pc.binary_length(messages["entries"]).to_numpy() // kind.itemsize
-    entries = np.frombuffer(b"".join(messages["entries"].to_pylist()), kind)
-    return np.repeat(messages["sender"].to_numpy(), sizes), entries
+def _answer(asked: pa.Table, edges: np.ndarray, marks: np.ndarray, skip_blank: bool) -> pa.Table:
+    """Send each message back with a bit for each of its entries, filled up to whole bytes."""
+    sizes = np.diff(edges)
+    byte_edges = offsets_of((sizes + 7) // 8)
+    bits = np.zeros(8 * byte_edges[-1], bool)
+    bits[expand_ranges(8 * byte_edges[:-1], sizes)[1]] = marks
+    bitmaps = _cut_up(np.packbits(bits), byte_edges)
+    columns = [asked["sender"], asked["receiver"], bitmaps, asked["suspected"]]
+    answers = pa.table(columns, asked.column_names)
+    return answers.filter(np.logical_or.reduceat(marks, edges[:-1])) if skip_blank else answers
+
+
+def _marked(receivers: np.ndarray, senders: pa.Array, bitmaps: pa.Array) -> np.ndarray:
+    """Which of the entries that went to these sorted `receivers` came back with their bit set."""
+    packed, edges = _unpack(bitmaps, np.dtype(np.uint8))
+    bits = np.flatnonzero(np.unpackbits(packed))
+    firsts = np.searchsorted(receivers, senders.to_numpy().astype(receivers.dtype))
+    marks = np.zeros(len(receivers), bool)
+    marks[bits + (firsts - 8 * edges[:-1])[np.searchsorted(edges[1:], bits // 8, "right")]] = True
+    return marks
+
+
+def _cut_up(entries: np.ndarray, edges: np.ndarray) -> pa.Array:
+    offsets = (edges * entries.itemsize).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(entries.tobytes())]
+    return pa.Array.from_buffers(pa.binary(), len(edges) - 1, buffers)
+
+
+def _unpack(packed: pa.Array, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The entries of all messages, and the edges between the messages."""
+    edges = offsets_of(pc.binary_length(packed).to_numpy() // kind.itemsize)
+    return np.frombuffer(b"".join(packed.to_pylist()), kind), edges
