@@ -21,7 +21,7 @@ from math import ceil
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -29,12 +29,14 @@ from lendlake.llm.arrays import expand_ranges, offsets_of, run_starts, scramble
 from lendlake.llm.corpus import with_new_text
 from lendlake.llm.count_min import WIDTH_PER_PROBE, addresses_of, merged_estimates, sparse_sketch
 from lendlake.llm.tokens import Tokens
+from lendlake.operators.joins import repeat_rows
 
 WINDOW_WORDS = 13
 BLOCK_BYTES = 6_000_000
 
 _WHITE_SPACE = b" \t\n\v\f\r"
 _REPEATED = 2
+_ROW_BYTES = 64
 
 # What blocks and shards send each other. A block's `entries` are packed records of one of these
 # types, and a shard's are bits. `suspected` carries the shard's first answer on to the last step.
@@ -67,13 +69,18 @@ def remove_repeated_passages(
     """
     if window < 1:
         raise ValueError("window must be at least 1")
-    n_blocks = _count_blocks(docs, block_bytes)
     rows = docs.select(
-        F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks)).cast("int").alias("block"),
         F.col("doc_id").cast("long"),
         F.col("text").cast("string").cast("binary"),
         F.struct("*").withField("text", F.lit("")).alias("row"),
     )
+    total_bytes, most_repeated_bytes = _measure(rows)
+    # Equal rows fall into one block, so if they could overfill it they travel as one.
+    folded = most_repeated_bytes > block_bytes
+    rows = rows.groupBy(rows.columns).count() if folded else rows.withColumn("count", F.lit(1))
+    n_cores = docs.sparkSession.sparkContext.defaultParallelism
+    n_blocks = max(ceil(total_bytes / block_bytes), n_cores)
+    rows = rows.withColumn("block", F.pmod(_lot(), F.lit(n_blocks)).cast("int"))
     as_block = partial(_Block, window=window, n_shards=n_blocks)
 
     def in_blocks(step: Callable, answers: DataFrame, schema: object) -> DataFrame:
@@ -86,7 +93,10 @@ def remove_repeated_passages(
     sketches = rows.groupBy("block").applyInArrow(lambda own: as_block(own).sketch(), _MESSAGES)
     estimated = in_shards(partial(_estimated_repeats, width=sketch_width), sketches)
     confirmed = in_shards(_exact_repeats, in_blocks(_Block.suspects, estimated, _MESSAGES))
-    cleaned = in_blocks(_Block.cut, confirmed, f"{_CLEANED}, {rows.select('row').schema.toDDL()}")
+    carried = rows.select("row", "count").schema.toDDL()
+    cleaned = in_blocks(_Block.cut, confirmed, f"{_CLEANED}, {carried}")
+    if folded:
+        cleaned = repeat_rows(cleaned, "count")
 
     row = with_new_text(F.col("row"), F.col("text").cast("string"), docs.columns)
     for name in ("removed_spans", "n_words", "n_removed"):
@@ -94,11 +104,16 @@ def remove_repeated_passages(
     return cleaned.select(row.alias("row")).select("row.*")
 
 
-def _count_blocks(docs: DataFrame, block_bytes: int) -> int:
-    """Enough blocks to keep each near `block_bytes`, and to keep every core busy."""
-    row_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 64
-    (total,) = docs.agg(F.sum(row_bytes)).first()
-    return max(ceil((total or 0) / block_bytes), docs.sparkSession.sparkContext.defaultParallelism)
+def _lot() -> Column:
+    return F.xxhash64("text", F.to_json("row"))
+
+
+def _measure(rows: DataFrame) -> tuple[int, int]:
+    """The bytes of all rows, and the most that any one row's repeats add."""
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + _ROW_BYTES
+    lots = rows.groupBy(_lot()).agg(F.sum(size).alias("all"), F.max(size).alias("one"))
+    total, repeated = lots.agg(F.sum("all"), F.max(F.col("all") - F.col("one"))).first()
+    return total or 0, repeated or 0
 
 
 class _Block:
@@ -144,6 +159,7 @@ class _Block:
             "n_words": counts,
             "n_removed": np.diff(offsets_of(lasts - firsts + 1)[span_edges]),
             "row": self.rows["row"],
+            "count": self.rows["count"],
         }
         return pa.table(columns)
 

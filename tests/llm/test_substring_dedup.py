@@ -101,3 +101,11 @@ def test_the_query_equals_its_sql_and_shuffles_the_texts_once(spark, small):
     assert bag(result.collect()) == bag(twin_rows(passage_removal_digests, documents=docs))
     plan = plan_of(result).partition("== Initial Plan ==")[0]
     assert (plan.count("FileScan"), plan.count("Broadcast")) == (1, 0)
+
+
+def test_a_row_repeated_beyond_a_block_is_cleaned_once(spark):
+    passage = prose(1, 20)
+    docs = documents(spark, [(1, passage)] + [(2, f"{passage} end")] * 500)
+    cleaned = remove_repeated_passages(docs, block_bytes=10_000)
+    assert "count(1)" in plan_of(cleaned)
+    assert bag(cleaned.select("doc_id", "text")) == [(1, passage)] + [(2, "end")] * 500
