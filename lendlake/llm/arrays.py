@@ -42,3 +42,8 @@ def scramble(values: np.ndarray) -> np.ndarray:
     values = (values ^ (values >> 30)) * 0xBF58476D1CE4E5B9
     values = (values ^ (values >> 27)) * 0x94D049BB133111EB
     return values ^ (values >> 31)
+
+
+def return_freed_memory() -> None:
+    """Workers outlive their tasks, and Arrow would keep what its hash tables took."""
+    pa.default_memory_pool().release_unused()

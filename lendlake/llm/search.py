@@ -15,6 +15,7 @@ A document's score is the sum of weight * impact over the query's distinct terms
 """
 
 from collections.abc import Iterator
+from string import ascii_lowercase, ascii_uppercase
 from typing import NamedTuple
 
 import numpy as np
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from lendlake.llm.arrays import offsets_of, text_slices
+from lendlake.llm.arrays import offsets_of, return_freed_memory, text_slices
 from lendlake.llm.corpus import decodable
 from lendlake.llm.k2_treap import LEVELS_TYPE, Treap, build_treap
 from lendlake.llm.sharing import share
@@ -41,11 +42,14 @@ QUERY_BLOCK_BYTES = 16_000_000
 
 # Terms are separated by all ASCII characters but letters and digits.
 _SEPARATORS = bytes(code for code in range(128) if not chr(code).isalnum())
+_TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+_SPLIT_BYTES = 1_000_000
 # Terms lie this many rows apart, so that a cell of as many documents bounds a single term.
 _ROW_SPACING = 32
 
 _SHARDS = f"""doc_ids array<long>, terms array<binary>, frequencies array<long>, height int,
     levels {LEVELS_TYPE}"""
+_HITS = "query long, doc_id long, score long"
 
 
 class Bm25(NamedTuple):
@@ -64,7 +68,7 @@ def build_index(docs: DataFrame, bm25: Bm25 = Bm25(), shard_bytes: int = SHARD_B
     no id. Other columns are ignored, and an empty table gives an empty index.
     """
     texts = docs.select(F.col("doc_id").cast("long"), decodable().alias("text"))
-    lengths = texts.select(_term_count(F.col("text")).alias("n"))
+    lengths = texts.select(F.regexp_count("text", F.lit(_TERM)).alias("n"))
     n_docs, n_terms = lengths.agg(F.count_if(F.col("n") > 0), F.sum("n")).first()
     schema = to_arrow_schema(StructType.fromDDL(_SHARDS))
 
@@ -73,6 +77,7 @@ def build_index(docs: DataFrame, bm25: Bm25 = Bm25(), shard_bytes: int = SHARD_B
             for part in text_slices(batch["text"], shard_bytes):
                 if shard := _build_shard(batch[part].sort_by("doc_id"), bm25, n_docs, n_terms):
                     yield pa.record_batch(shard, schema)
+                return_freed_memory()
 
     return texts.mapInArrow(index_texts, _SHARDS)
 
@@ -103,39 +108,36 @@ def rank_documents(docs: DataFrame, items: DataFrame, k: int = TOP_K) -> DataFra
     return search_index(materialize(build_index(docs)), items, k)
 
 
-def _terms_of(texts: pa.Array) -> Tokens:
-    return Tokens.of(pc.ascii_lower(texts), _SEPARATORS)
-
-
-def _term_count(text: Column) -> Column:
-    @F.arrow_udf("long")
-    def count_terms(texts: pa.Array) -> pa.Array:
-        parts = (_terms_of(texts[part]).counts for part in text_slices(texts, SHARD_BYTES))
-        return pa.array(np.concatenate([np.empty(0, np.int64), *parts]))
+def _term_list(text: Column) -> Column:
+    lowered = F.translate(text, ascii_uppercase, ascii_lowercase)
+    return F.regexp_extract_all(lowered, F.lit(_TERM), 0).cast("array<binary>")
 
-    return count_terms(text)
 
+def _count_terms(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray, np.ndarray, np.ndarray]:
+    """The term, column and repeats of each point, and each text's number of terms.
 
-def _term_list(text: Column) -> Column:
-    @F.arrow_udf("array<binary>")
-    def list_terms(texts: pa.Array) -> pa.Array:
-        tokens = _terms_of(texts)
+    Texts without terms get no column. Only a few texts at a time are split into their terms.
+    """
+    terms, counted, n_columns = [], [], 0
+    for part in text_slices(texts, _SPLIT_BYTES):
+        tokens = Tokens.of(pc.ascii_lower(texts[part]), _SEPARATORS)
         spellings, which = tokens.encode()
-        return pa.ListArray.from_arrays(offsets_of(tokens.counts), spellings.take(which))
-
-    return list_terms(text)
+        lengths = tokens.counts[tokens.counts > 0]
+        columns = np.repeat(np.arange(n_columns, n_columns + len(lengths)), lengths)
+        points, repeats = np.unique(which.astype(np.int64) << 32 | columns, return_counts=True)
+        terms.append(pa.DictionaryArray.from_arrays((points >> 32).astype(np.int32), spellings))
+        counted.append((points.astype(np.int32), repeats, tokens.counts))
+        n_columns += len(lengths)
+    unified = pa.chunked_array(terms).unify_dictionaries().combine_chunks()
+    return unified, *map(np.concatenate, zip(*counted))
 
 
 def _build_shard(docs: pa.RecordBatch, bm25: Bm25, n_docs: int, n_terms: int) -> dict | None:
     """The columns of one row of the index; None if the documents have no term."""
-    tokens = _terms_of(docs["text"])
-    lengths = tokens.counts[tokens.counts > 0]
-    if not len(lengths):
+    encoded, columns, repeats, counts = _count_terms(docs["text"])
+    if not len(encoded):
         return None
-    spellings, which = tokens.encode()
-    points = which.astype(np.int64) << 32 | np.repeat(np.arange(len(lengths)), lengths)
-    points, repeats = np.unique(points, return_counts=True)
-    terms, columns = points >> 32, points & 0xFFFFFFFF
+    spellings, terms, lengths = encoded.dictionary, encoded.indices.to_numpy(), counts[counts > 0]
 
     b = bm25.b_percent
     norms = np.array([100 - b + b * n * n_docs // n_terms for n in lengths.tolist()])
@@ -148,7 +150,7 @@ def _build_shard(docs: pa.RecordBatch, bm25: Bm25, n_docs: int, n_terms: int) ->
     rows[order] = np.arange(len(order)) * _ROW_SPACING
     height, levels = build_treap(rows[terms], columns, impacts)
     lists = {
-        "doc_ids": docs["doc_id"].filter(tokens.counts > 0),
+        "doc_ids": docs["doc_id"].filter(counts > 0),
         "terms": spellings.take(order),
         "frequencies": frequencies[order],
     }
@@ -194,8 +196,9 @@ def _search_block(index: DataFrame, queries: DataFrame, k: int) -> DataFrame:
         for batch in batches:
             for shard in batch.to_struct_array():
                 yield from searcher.hits_in(shard)
+                return_freed_memory()
 
-    found = index.drop("frequencies").mapInArrow(search_shards, "query long, doc_id long, score long")
+    found = index.drop("frequencies").mapInArrow(search_shards, _HITS)
     best_first = Window.partitionBy("query").orderBy(F.desc("score"), F.asc_nulls_last("doc_id"))
     ranked = found.withColumn("rank", F.row_number().over(best_first))
     hits = materialize(ranked.where(F.col("rank") <= k))
