@@ -150,6 +150,22 @@ IMPORT_LINES = _table(
     Field("payload", "text", required=False),
 )
 
+CARD_USES = _table(
+    "card_uses",
+    _key("use_id"),
+    Field("user_id", "bigint", required=False),
+    Field("library_id", "bigint", required=False),
+    Field("copy_id", "bigint", required=False),
+    Field("used_at", "timestamp"),
+)
+CARD_CHECKS = _table(
+    "card_checks",
+    _key("check_id"),
+    Field("user_id", "bigint", required=False),
+    Field("checked_on", "date"),
+    Field("outcome", "text", required=False),
+)
+
 # Every table comes after the tables that it points to.
 STORED_TABLES = {
     table.name: table
@@ -168,3 +184,6 @@ STORED_TABLES = {
 }
 FEEDS = {table.name: table for table in (DESK_REQUESTS, IMPORT_LINES)}
 ALL_TABLES = STORED_TABLES | FEEDS
+# Only networks with reading rooms have these.
+CARD_TABLES = {table.name: table for table in (CARD_USES, CARD_CHECKS)}
+KNOWN_TABLES = ALL_TABLES | CARD_TABLES

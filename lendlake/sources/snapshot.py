@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lendlake.schema import ALL_TABLES
+from lendlake.schema import KNOWN_TABLES
 from lendlake.sources import files
 from lendlake.sources.scratch import new_folder
 
@@ -244,7 +244,7 @@ class Snapshot(Mapping[str, DataFrame]):
 
     def _load_plain_folder(self) -> None:
         present = files.list_names(self.spark, self.folder)
-        for name, table in ALL_TABLES.items():
+        for name, table in KNOWN_TABLES.items():
             if f"{name}.parquet" in present:
                 part = Part(f"{self.folder}/{name}.parquet")
                 self._tables[name] = _Listing(table.schema, (part,))

@@ -4,7 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendlake.schema import ALL_TABLES
+from lendlake.schema import KNOWN_TABLES
 from lendlake.sources.snapshot import Snapshot
 
 Tables = Mapping[str, DataFrame]
@@ -37,6 +37,6 @@ def require_columns(snapshot: Snapshot, name: str) -> None:
     """Fail if a table's files lack a declared column, which Spark would read as all null."""
     for part in snapshot.parts(name):
         found = {column.lower() for column in snapshot.spark.read.parquet(part.path).columns}
-        missing = [column for column in ALL_TABLES[name].columns if column not in found]
+        missing = [column for column in KNOWN_TABLES[name].columns if column not in found]
         if missing:
             raise SchemaError(f"{part.path} lacks the columns {', '.join(missing)}")
