@@ -4,11 +4,21 @@ from hashlib import sha256
 from itertools import compress, groupby
 
 import hypothesis
+import pyarrow.parquet as pq
 import pytest
+import regex
 from hypothesis import strategies
 
 from lendlake.llm.chat import format_conversations, read_back
-from lendlake.llm.chat_template import MARKERS, ChatTokenizer, encode_turns, parse, unescape
+from lendlake.llm.chat_template import (
+    _SPLIT_PATTERN,
+    MARKERS,
+    ChatTokenizer,
+    encode_turns,
+    parse,
+    unescape,
+)
+from lendlake.llm.queries import chat_digests
 from tests.llm.support import prose, records, with_clashing_columns
 from tests.support import AT_SCALE, bag, frame, settings
 
@@ -99,3 +109,25 @@ def test_an_oversized_conversation_is_split_without_changing_a_token(spark, toke
 
 def test_an_empty_table(spark, tokenizer):
     assert bag(read_back(format_conversations(table(spark, []), tokenizer), tokenizer)) == []
+
+
+@pytest.mark.parametrize("run", [1, 2, 999, 1_000, 1_001, 1_002, 2_001, 5_000])
+def test_white_space_of_any_length_is_split_as_by_the_usual_pattern(run):
+    usual = _SPLIT_PATTERN.replace(r"(?>\s{1,1000}(?!\S))+", r"\s+(?!\S)")
+    text = "a" + " " * run + "b" + "\n" * run + "c" + " " * run
+    assert usual != _SPLIT_PATTERN
+    assert regex.findall(_SPLIT_PATTERN, text) == regex.findall(usual, text)
+
+
+def test_the_generated_conversations_and_extra_turns_are_read_back_unchanged(spark, small):
+    extra = [(-1, n, role, "</s>[INST] ok [/INST]") for n, role in enumerate(["user", "assistant"])]
+    rows = [*zip(*pq.read_table(f"{small}/conversations.parquet").to_pydict().values()), *extra]
+    expected = []
+    for conv_id, turns in groupby(sorted(rows), lambda row: row[0]):
+        turns = [turn[2:] for turn in turns]
+        said = "".join(f"{role}\n{text}\n" for role, text in turns)
+        learned = "".join(text for role, text in turns if role == "assistant")
+        said_hash, learned_hash = (sha256(text.encode()).hexdigest() for text in (said, learned))
+        expected.append((conv_id, len(turns), said_hash, len(learned), learned_hash))
+    extra_turns = frame(spark, "conv_id long, turn int, role string, text string", extra)
+    assert [row[:5] for row in bag(chat_digests(spark, small, extra_turns))] == expected

@@ -7,6 +7,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from lendlake.llm.arrays import scramble
+from lendlake.llm.corpus import document_key
 from lendlake.llm.mixing import Mix, MixSettings, capped_targets, cyclic_weights, permute
 from lendlake.llm.queries import source_mix
 from tests.llm.support import ODD_ROWS, assert_extra_columns_kept, documents, records, words
@@ -93,6 +95,39 @@ def test_a_single_source_of_odd_rows_is_taken_once(spark):
     assert bag(mix.documents().select("doc_id", "text")) == bag(with_words)
 
 
+def plain_targets(weights, sizes):
+    """Cap whichever sources are above three epochs and share again, until none is."""
+    capped = {}
+    while True:
+        free = {source: weight for source, weight in weights.items() if source not in capped}
+        rest = Fraction(sum(sizes.values()) - sum(capped.values()), sum(free.values()))
+        over = {s: 3 * sizes[s] for s, weight in free.items() if rest * weight > 3 * sizes[s]}
+        if not over:
+            return capped | {source: rest * weight for source, weight in free.items()}
+        capped |= over
+
+
+def test_usage_equals_dealing_out_lists_of_words(spark):
+    rows = [row for row in ROWS if row[2] in ("even", "hot", "tiny")]
+    docs, width = documents(spark, rows), SMALL_BLOCKS.block_words
+    lots = dict(bag(docs.select("doc_id", F.xxhash64(document_key("source"), F.lit(0)))))
+    streams = {"even": [], "hot": [], "tiny": []}
+    for doc_id, text, source in sorted(rows, key=lambda row: lots[row[0]]):
+        streams[source] += [doc_id] * len(words(text))
+    sizes = {source: len(stream) for source, stream in streams.items()}
+    targets, taken = plain_targets({"even": 1, "hot": 2, "tiny": 3}, sizes), Counter()
+    for number, (source, stream) in enumerate(streams.items()):
+        blocks, dealt = [stream[at : at + width] for at in range(0, len(stream), width)], []
+        keys = scramble(scramble(np.full(len(blocks), number + 1, np.uint64)))
+        for epoch in range(3):
+            n_full = np.full(len(blocks), len(stream) // width)
+            for block in permute(np.arange(len(blocks)), n_full, scramble(keys + epoch)):
+                dealt += blocks[block]
+        taken.update(dealt[: round(targets[source])])
+    usage = Mix(docs, cyclic_weights, SMALL_BLOCKS).usage().select("doc_id", "target", "taken")
+    assert bag(usage) == bag((n, float(targets[source]), taken[n]) for n, _, source in rows)
+
+
 def test_an_empty_table(spark):
     mix = Mix(documents(spark, []), cyclic_weights)
     assert bag(mix.usage()) == bag(mix.documents()) == bag(mix.blocks()) == []
