@@ -12,6 +12,8 @@ from lendlake.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 _table_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
@@ -80,6 +82,21 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         _remove(spark, folder)
 
 
+@contextmanager
+def shuffles_freed_early(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop each query's shuffle files when it ends, not at some later garbage collection.
+
+    That suits a series of `materialize` calls, whose shuffles are never read again. Other queries of
+    the session stay right meanwhile, but cannot reuse a finished one's shuffle.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING, "false")
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
 def _remove(spark: SparkSession, own_folder: str) -> None:
     system, location = files.locate(spark, own_folder)
     system.delete(location, True)
