@@ -47,3 +47,22 @@ def scramble(values: np.ndarray) -> np.ndarray:
 def return_freed_memory() -> None:
     """Workers outlive their tasks, and Arrow would keep what its hash tables took."""
     pa.default_memory_pool().release_unused()
+
+
+def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct integers in order of first occurrence, and which of them each value is."""
+    encoded = pa.array(values).dictionary_encode()
+    return encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
+
+
+def pack_runs(entries: np.ndarray, edges: np.ndarray) -> pa.Array:
+    """The bytes of the entries between each two edges."""
+    offsets = (edges * entries.itemsize).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(entries.tobytes())]
+    return pa.Array.from_buffers(pa.binary(), len(edges) - 1, buffers)
+
+
+def unpack_runs(packed: pa.Array, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The entries and the edges that `pack_runs` was given."""
+    edges = offsets_of(pc.binary_length(packed).to_numpy() // kind.itemsize)
+    return np.frombuffer(b"".join(packed.to_pylist()), kind), edges

@@ -1,14 +1,12 @@
-"""Predicting the bits of a byte by logistic context mixing, as one task runs it.
+"""Predicting the bits of a word by logistic context mixing, as one task runs it.
 
-1. Each context, with the bits of the byte so far, hashes to a slot that counts zeros and ones.
+1. Each hashed context, with the bits of the byte so far, has counts of the zeros and ones after it.
 2. A mixer adds up the predictors' log-odds. A gate picks its weights by how often the longer
    contexts were seen, so it learns when to trust them.
 3. An adaptive probability map, interpolated between knots, corrects the mixer's output.
 
 Mixer and map learn online: predict some bits, then step against the gradient of their cost. See
 Mahoney, "Adaptive Weighing of Context Models for Lossless Data Compression" (2005).
-
-Arrays are laid out as [predictor, bit, byte], because NumPy is fast only along a long last axis.
 """
 
 from typing import NamedTuple
@@ -16,22 +14,29 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from lendlake.llm.arrays import text_slices
-from lendlake.llm.lm_pieces import ORDERS, Events, events_of
+from lendlake.llm.arrays import distinct, expand_ranges, run_starts
+from lendlake.llm.lm_words import ORDERS, PHASES, events_of
 
-MAX_COUNT = np.iinfo(np.uint16).max
 PREDICTORS = len(ORDERS) + 1
+# For each bit of a byte, the level of how often its context saw the `same` bit, and the `other`.
+EVIDENCE = np.dtype([("same", "<u8"), ("other", "<u8")])
+
+# A level is one byte. It is the count itself up to 32, and then rises by five as the count doubles.
+_EXACT_LEVELS, _LEVELS_PER_DOUBLING = 32, 5
+_DOUBLINGS = np.arange(256 - _EXACT_LEVELS) / _LEVELS_PER_DOUBLING
+_COUNTS = np.append(np.arange(_EXACT_LEVELS), _EXACT_LEVELS * 2**_DOUBLINGS).astype(np.float32)
+
+# For the eight bits of each byte: the node (a 1 and the bits before it), and the bit as 1 or -1.
+_PATHS = (np.arange(256)[:, None] + 256) >> np.arange(8, -1, -1)
+_NODES, _SIGNS = _PATHS[:, :-1].copy(), (_PATHS[:, 1:] % 2 * 2 - 1).astype(np.float32)
 
-_SHIFTS = np.arange(8, -1, -1)[:, None]
-_BIT_LENGTHS = np.frexp(np.arange(2 * MAX_COUNT + 1))[1].astype(np.uint8)
 _PRIOR = 0.2
-_PHASES, _LONG_LEVELS, _MIDDLE_LEVELS = 3, 12, 4
+_LONG_LEVELS, _MIDDLE_LEVELS = 12, 4
 _MIDDLE = ORDERS.index(4)
 _KNOTS = 25
 _MIXER_RATE, _MAP_RATE = 0.08, 0.03
-_BYTES_PER_UPDATE = 256
+_BYTES_PER_UPDATE = 512
 _BYTES_PER_STEP = 1_024
-_BYTES_PER_SLICE = 1 << 18
 
 
 class Weights(NamedTuple):
@@ -45,7 +50,7 @@ class Weights(NamedTuple):
         """The longest context weighs more the more often it was seen; nothing is corrected."""
         seen = 2.0 ** np.arange(_LONG_LEVELS) - 1
         trust = (seen / (seen + 16))[:, None]
-        mixer = np.empty((PREDICTORS, _PHASES, _LONG_LEVELS, _MIDDLE_LEVELS))
+        mixer = np.empty((PREDICTORS, PHASES, _LONG_LEVELS, _MIDDLE_LEVELS))
         mixer[:-1], mixer[-1] = (1 - trust) / (PREDICTORS - 1), trust
         return cls.from_vector(np.append(mixer, np.zeros(256 * _KNOTS)))
 
@@ -59,9 +64,9 @@ class Weights(NamedTuple):
 
 
 class _Prediction(NamedTuple):
-    """Log-odds of a one for the `bits`, `mixed` and then `refined`, and what they came from."""
+    """Log-odds of a one for some bits, `mixed` and then `refined`, and what they came from."""
 
-    bits: np.ndarray
+    signs: np.ndarray
     inputs: np.ndarray
     gate: np.ndarray
     mixed: np.ndarray
@@ -70,86 +75,106 @@ class _Prediction(NamedTuple):
     refined: np.ndarray
 
 
-def bit_paths(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For the eight bits of each byte: the node (a 1 and the bits before it), and the bit."""
-    paths = (data.astype(np.intp) + 256) >> _SHIFTS
-    return paths[:-1], paths[1:] & 1
-
-
-def home_slots(contexts: np.ndarray, n_slots: int) -> np.ndarray:
-    """A context counts its bits in the slots `home ^ node`, all within an aligned run of 256."""
-    return (contexts & (n_slots - 1)).astype(np.intp)
-
-
-def pack_counts(counts: np.ndarray) -> np.ndarray:
-    """Rows of zeros and ones in 16 bits each. Larger counts are scaled down, keeping the odds."""
-    excess = np.maximum(counts.max(axis=1, keepdims=True) / MAX_COUNT, 1)
-    zeros, ones = np.minimum(np.ceil(counts / excess), MAX_COUNT).astype(np.uint32).T
-    return zeros | ones << 16
-
-
-def piece_bits(pieces: pa.Array, slots: np.ndarray, weights: Weights) -> np.ndarray:
-    """The bits that the model needs for each piece. Shared beginnings are priced once."""
-    total = np.zeros(len(pieces))
-    for rows in text_slices(pieces, _BYTES_PER_SLICE):
-        every_event = events_of(pieces[rows])
-        events, which = every_event.distinct()
-        cost = np.empty(len(events.byte))
+def sum_evidence(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The `EVIDENCE` for keys that end in a byte, from all the counts of their contexts."""
+    nodes, which = np.unique(keys, return_inverse=True)
+    totals = np.bincount(which, counts)
+    levels, member = np.empty((len(nodes), 2, 8), np.uint8), np.arange(len(nodes))
+    for bit in reversed(range(8)):
+        nodes = nodes >> 1
+        has_twin = np.append(nodes[:-1] == nodes[1:], False)
+        twins = np.flatnonzero(has_twin)
+        same = _level(totals)
+        other = np.zeros_like(same)
+        other[twins], other[twins + 1] = same[twins + 1], same[twins]
+        levels[:, 0, bit], levels[:, 1, bit] = same.take(member), other.take(member)
+        totals[twins + 1] += totals[twins]
+        member = (np.cumsum(~has_twin) - ~has_twin).take(member)
+        nodes, totals = nodes[~has_twin], totals[~has_twin]
+    return levels.ravel().view(EVIDENCE).take(which)
+
+
+class Spellings:
+    """The bytes of some words, and the distinct `keys`: a context's hash that ends in a byte."""
+
+    def __init__(self, words: pa.Array):
+        self.word, self.byte, self.phase, contexts = events_of(words)
+        self.which, keys = np.empty((PREDICTORS, len(self.byte)), np.int32), []
+        for which, hashes in zip(self.which, contexts):
+            found, numbers = distinct(hashes << 8 | self.byte)
+            which[:] = numbers + sum(map(len, keys))
+            keys.append(found)
+        self.keys = np.concatenate(keys)
+
+    def key_counts(self, word_counts: np.ndarray) -> np.ndarray:
+        """How often each key is seen in that many occurrences of each word."""
+        counts, per_byte = np.zeros(len(self.keys), np.int64), word_counts[self.word]
+        for which in self.which:
+            np.add.at(counts, which, per_byte)
+        return counts
+
+    def bits(self, evidence: np.ndarray, weights: Weights) -> np.ndarray:
+        """The bits that the mixer needs for each word."""
+        cost = np.empty(len(self.byte))
         for start in range(0, len(cost), _BYTES_PER_STEP):
-            made = _predict(events.part(start, _BYTES_PER_STEP), slots, weights, leave_out=False)
-            odds_against = np.exp(made.refined * (1 - 2 * made.bits), dtype=np.float64)
-            cost[start : start + _BYTES_PER_STEP] = np.log2(np.prod(1 + odds_against, axis=0))
-        total[rows] = np.bincount(every_event.piece, cost[which], rows.stop - rows.start)
-    return total
-
-
-def learn_online(pieces: pa.Array, importance: np.ndarray, slots: np.ndarray) -> Weights:
-    """Read pieces in order, and update the weights by AdaGrad after every few bytes.
-
-    `slots` already count these very bits. Each is taken out again before it is predicted, or the
-    mixer would learn to trust contexts that were seen only once.
-    """
-    weights, importance = Weights.untrained(), importance.astype(np.float32)
-    squares = [np.full(values.size, importance.mean() ** 2) for values in weights]
-    for rows in text_slices(pieces, _BYTES_PER_SLICE):
-        events = events_of(pieces[rows])
-        for start in range(0, len(events.byte), _BYTES_PER_UPDATE):
-            part = events.part(start, _BYTES_PER_UPDATE)
-            made = _predict(part, slots, weights, leave_out=True)
-            gradients = _gradients(made, importance[rows][part.piece], weights)
-            steps = zip(weights, gradients, squares, (_MIXER_RATE, _MAP_RATE))
-            for values, gradient, square, rate in steps:
+            step = slice(start, start + _BYTES_PER_STEP)
+            made = self._predict(step, evidence, weights, own=0)
+            odds_against = np.exp(-made.refined * made.signs, dtype=np.float64)
+            cost[step] = np.log2(np.prod(1 + odds_against.reshape(-1, 8), axis=1))
+        return np.bincount(self.word, cost)
+
+    def learn_online(self, word_counts: np.ndarray, evidence: np.ndarray) -> Weights:
+        """Read the words in random order, and update the weights by AdaGrad every few bytes.
+
+        A frequent word is visited many times, each with a share of its count, so that no update is
+        swamped. The evidence already counts these very bits. Each is taken out again before it is
+        predicted, or the mixer would learn to trust contexts that were seen only once.
+        """
+        times = np.ceil(word_counts / word_counts[word_counts > 0].mean()).astype(np.int64)
+        visits = np.random.default_rng(0).permutation(np.repeat(np.arange(len(times)), times))
+        shares = (word_counts[visits] / times[visits]).astype(np.float32)
+        visit, places = expand_ranges(run_starts(self.word)[visits], np.bincount(self.word)[visits])
+
+        weights = Weights.untrained()
+        squares = [np.full(values.size, shares.mean() ** 2) for values in weights]
+        for start in range(0, len(places), _BYTES_PER_UPDATE):
+            step = slice(start, start + _BYTES_PER_UPDATE)
+            made = self._predict(places[step], evidence, weights, own=1)
+            gradients = _gradients(made, np.repeat(shares[visit[step]], 8), weights)
+            updates = zip(weights, gradients, squares, (_MIXER_RATE, _MAP_RATE))
+            for values, gradient, square, rate in updates:
                 gradient = gradient.astype(np.float32)
                 square += gradient**2
                 values -= (rate * gradient / np.sqrt(square)).reshape(values.shape)
-    return weights
-
+        return weights
 
-def _predict(events: Events, slots: np.ndarray, weights: Weights, leave_out: bool) -> _Prediction:
-    nodes, bits = bit_paths(events.byte)
-    bits = bits.astype(np.float32)
-    pairs = slots.take(home_slots(events.contexts, len(slots))[:, None] ^ nodes, mode="clip")
-    zeros, ones = (pairs & MAX_COUNT).astype(np.float32), (pairs >> 16).astype(np.float32)
-    if leave_out:
-        zeros -= 1 - bits
-        ones -= bits
-    inputs = np.log((ones + _PRIOR) / (zeros + _PRIOR))
+    def _predict(
+        self, at: slice | np.ndarray, evidence: np.ndarray, weights: Weights, own: int
+    ) -> _Prediction:
+        """Arrays are laid out as [predictor, bit], since NumPy is fast only along a long axis."""
+        found, byte = evidence.take(self.which[:, at]), self.byte[at]
+        same, other = (_COUNTS.take(found[side].copy().view(np.uint8)) for side in EVIDENCE.names)
+        same -= own
+        signs = _SIGNS.take(byte, axis=0).ravel()
+        inputs = np.log((same + _PRIOR) / (other + _PRIOR)) * signs
 
-    long, middle = (_bit_length(zeros[at] + ones[at]) for at in (-1, _MIDDLE))
-    gate = events.phase * _LONG_LEVELS + np.minimum(long, _LONG_LEVELS - 1)
-    gate = gate * _MIDDLE_LEVELS + np.minimum((middle + 2) // 3, _MIDDLE_LEVELS - 1)
-    mixed = (inputs * weights.mixer.take(gate, axis=1)).sum(axis=0)
+        long, middle = (np.frexp(same[row] + other[row])[1] for row in (-1, _MIDDLE))
+        gate = np.repeat(self.phase[at], 8) * _LONG_LEVELS + np.minimum(long, _LONG_LEVELS - 1)
+        gate = gate * _MIDDLE_LEVELS + np.minimum((middle + 2) // 3, _MIDDLE_LEVELS - 1)
+        mixed = np.einsum("pb,bp->b", inputs, weights.mixer.T.take(gate, axis=0))
 
-    place = np.clip(mixed + _KNOTS // 2, 0, _KNOTS - 1.001)
-    whole = np.floor(place)
-    knot, beyond = nodes * _KNOTS + whole.astype(np.intp), place - whole
-    below, above = weights.corrections.take(knot), weights.corrections.take(knot + 1)
-    refined = mixed + below + (above - below) * beyond
-    return _Prediction(bits, inputs, gate, mixed, knot, beyond, refined)
+        place = np.clip(mixed + _KNOTS // 2, 0, _KNOTS - 1.001)
+        whole = np.floor(place)
+        knot = _NODES.take(byte, axis=0).ravel() * _KNOTS + whole.astype(np.intp)
+        below, above = weights.corrections.take(knot), weights.corrections.take(knot + 1)
+        refined = mixed + below + (above - below) * (place - whole)
+        return _Prediction(signs, inputs, gate, mixed, knot, place - whole, refined)
 
 
-def _bit_length(counts: np.ndarray) -> np.ndarray:
-    return _BIT_LENGTHS.take(counts.astype(np.intp))
+def _level(counts: np.ndarray) -> np.ndarray:
+    levels, large = np.minimum(counts, _EXACT_LEVELS), np.flatnonzero(counts > _EXACT_LEVELS)
+    levels[large] += np.rint(_LEVELS_PER_DOUBLING * np.log2(counts[large] / _EXACT_LEVELS))
+    return np.minimum(levels, 255).astype(np.uint8)
 
 
 def _gradients(
@@ -157,11 +182,10 @@ def _gradients(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each stage's gradient of its own cost, as flat arrays."""
     mixer_error, map_error = (
-        (0.5 + 0.5 * np.tanh(odds / 2) - made.bits) * importance
-        for odds in (made.mixed, made.refined)
+        (np.tanh(odds / 2) - made.signs) * importance / 2 for odds in (made.mixed, made.refined)
     )
-    gates, n_gates = made.gate.ravel(), weights.mixer.shape[1]
-    mixer = [np.bincount(gates, blame.ravel(), n_gates) for blame in mixer_error * made.inputs]
+    n_gates = weights.mixer.shape[1]
+    mixer = [np.bincount(made.gate, blame, n_gates) for blame in mixer_error * made.inputs]
     knots = np.append(made.knot, made.knot + 1)
     shares = np.append(map_error * (1 - made.beyond_knot), map_error * made.beyond_knot)
     return np.concatenate(mixer), np.bincount(knots, shares, weights.corrections.size)

@@ -1,10 +1,17 @@
 """The corpus tables, and what all operators mean by a word and by a document."""
 
+from math import ceil
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lendlake.operators.joins import repeat_rows
+
 WORD = r"[^\x20\x09-\x0D]+"
 
+_ROW_BYTES = 64
+
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
     """The table `<name>.parquet` of a folder on any file system that Spark can reach."""
@@ -57,3 +64,33 @@ def with_new_text(row: Column, text: Column, columns: list[str]) -> Column:
     """A packed row of `columns` with its text replaced, and `n_chars` too if it has one."""
     row = row.withField("text", text)
     return row.withField("n_chars", F.length(text).cast("long")) if "n_chars" in columns else row
+
+
+class TextBlocks(NamedTuple):
+    """Rows with a `text`, dealt by their hash `lot` into `n_blocks` numbered by `block`.
+
+    Equal rows fall into one block. If they could overfill it, the rows are `folded`: each stands for
+    `count` equal ones.
+    """
+
+    rows: DataFrame
+    n_blocks: int
+    folded: bool
+
+    @classmethod
+    def of(cls, rows: DataFrame, block_bytes: int) -> "TextBlocks":
+        """Enough blocks to keep each near `block_bytes`, and to keep every core busy."""
+        lot = F.xxhash64("text", F.to_json(F.struct(rows.drop("text").columns)))
+        size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + _ROW_BYTES
+        lots = rows.groupBy(lot).agg(F.sum(size).alias("all"), F.max(size).alias("one"))
+        total, repeated = lots.agg(F.sum("all"), F.max(F.col("all") - F.col("one"))).first()
+        n_cores = rows.sparkSession.sparkContext.defaultParallelism
+        n_blocks = max(ceil((total or 0) / block_bytes), n_cores)
+        folded = (repeated or 0) > block_bytes
+        rows = rows.groupBy(rows.columns).count() if folded else rows.withColumn("count", F.lit(1))
+        block = F.pmod("lot", F.lit(n_blocks)).cast("int")
+        return cls(rows.withColumn("lot", lot).withColumn("block", block), n_blocks, folded)
+
+    def unfold(self, results: DataFrame) -> DataFrame:
+        """Each result as often as the `count` that it carries says."""
+        return repeat_rows(results, "count") if self.folded else results.drop("count")

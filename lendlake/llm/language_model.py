@@ -1,288 +1,267 @@
-"""Training a context-mixing language model on a corpus, and scoring documents with it.
+"""Learning a context-mixing language model from part of a corpus, and scoring all of it.
 
-Training reads the texts once, to count their pieces (see `lm_pieces`). From that table, Spark sums
-the predictors' bit counts, and parallel lanes learn the mixer online and are averaged (see
-`context_mixing`). Scoring reads the texts once more and learns nothing, so a score depends neither
-on a document's neighbours nor on partitioning.
+Seven predictors count the bits that followed a hashed context in the training texts. Six look at the
+word so far, and are combined by the gated mixer of `context_mixing`. So their verdict on a word is
+the same wherever it stands, and is worked out once for each distinct word.
 
-The table of pieces grows with the corpus and stays distributed. Only things of a bounded size are
-broadcast: the hashed counts, the weights, and the commonest pieces as a shortcut.
+The seventh looks at the whole word before as well, and refines that verdict P for every bit. Of the
+n words that followed the word before, let c(x) begin with the bits x. Then bit b follows x with
+probability q(xb) / q(x), where q(x) = (1 - t) P(x) + t c(x) / n and the trust t is learned. Over a
+word these ratios cancel to q(word), so it is enough to count whole pairs of words.
+
+All counts grow with the corpus and stay in shards of even size (see `shard_lookups`). Only the
+mixer's weights, whose number is fixed, reach the driver, and nothing is broadcast.
 """
 
-from dataclasses import dataclass
-from math import ceil, log10
+from functools import partial
+from math import log10
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendlake.functions.numbers import or_zero
-from lendlake.llm import context_mixing as mixing
-from lendlake.llm.arrays import offsets_of, run_starts, text_slices
-from lendlake.llm.corpus import or_empty
-from lendlake.llm.lm_pieces import events_of, tokenize
-from lendlake.llm.sharing import share
+from lendlake.llm.arrays import distinct, return_freed_memory, scramble, text_slices
+from lendlake.llm.context_mixing import EVIDENCE, Spellings, Weights, sum_evidence
+from lendlake.llm.corpus import TextBlocks, or_empty
+from lendlake.llm.lm_words import tokenize, word_hashes
+from lendlake.llm.shard_lookups import (
+    MESSAGES,
+    NOBODY,
+    Lookup,
+    questions_of,
+    replies_to,
+    with_replies,
+)
 from lendlake.operators.batches import Batches
-from lendlake.operators.joins import repeat_rows, spread
-from lendlake.sources.scratch import materialize, release
+from lendlake.operators.joins import spread
+from lendlake.sources.scratch import materialize, release, shuffles_freed_early
 
-MIN_SLOT_BITS = 24
-# Every worker holds the slots, so they grow to at most 268 MB unless the caller asks for more.
-MAX_SLOT_BITS = 26
-MAX_COMMON_PIECES = 400_000
 BASE_SMOOTHING = 0.1
-
-_MAX_COMMON_BYTES = 32
+TEXT_BLOCK_BYTES = 12_000_000
+WORD_BLOCK_BYTES = 1_000_000
+# The trust in the seventh predictor is the one of these under which the training texts cost least.
+TRUSTS = (0.01, 0.05, 0.15, 0.35, 0.65)
+
+_COUNT = np.dtype("<i8")
+_PAIR_COUNT = np.dtype("<f4")
+_WORD_FACTS = np.dtype([("n", _COUNT), ("bits", "<f4")])
 _TEXT_BYTES = 1 << 22
-_PIECE_BYTES = 1 << 18
-_PIECES_PER_FLUSH = 1_000_000
-_BLOCK_SLOTS = 1 << 14
-_LANE_BYTES = 1 << 20
+_WORDS_PER_FLUSH = 1_000_000
 _FIXED_POINT = 1 << 20
+_CARRIED = ("doc_id", "training", "count")
+_SUMS = """n_tokens long, n_bytes long, n_known long, logs double, bits array<double>,
+    unseen_bits array<double>"""
 
 
-@dataclass(frozen=True)
 class LanguageModel:
-    """A trained model, with the count `n` of each training `piece` and its cost in `bits`."""
-
-    pieces: DataFrame
-    n_tokens: int
-    n_distinct_tokens: int
-    slots: Broadcast
-    weights: mixing.Weights
-
-
-def train_language_model(docs: DataFrame, slot_bits: int | None = None) -> LanguageModel:
-    """Learn from the whole `text` of every row; a null text is empty, and repeats count again.
-
-    The predictors share 2 ** `slot_bits` slots of 4 bytes. Contexts that collide add up, so fewer
-    slots blur the model but lose no text. By default there is a slot for every bit of the distinct
-    pieces, within `MIN_SLOT_BITS` and `MAX_SLOT_BITS`. Without any rows, every bit is as likely 0
-    as 1.
-    """
-    if slot_bits is not None and not 14 <= slot_bits <= 28:
-        raise ValueError("slot_bits must be from 14 to 28")
-    partial = docs.select(or_empty()).mapInArrow(_count_pieces, "piece binary, n bigint")
-    pieces = materialize(spread(partial, "piece").groupBy("piece").agg(F.sum("n").alias("n")))
-    word_count = F.when(~F.contains("piece", F.lit(b" ")), F.col("n"))
-    sizes = pieces.agg(F.sum(word_count), F.count(word_count), F.sum(F.length("piece")))
-    n_tokens, n_distinct, n_bytes = sizes.first()
-    if slot_bits is None:
-        slot_bits = min(max((8 * (n_bytes or 0)).bit_length(), MIN_SLOT_BITS), MAX_SLOT_BITS)
-    # Neighbours in sorted order share most contexts, which are then counted and priced together.
-    in_order = pieces.sortWithinPartitions("piece")
-    slots = share(docs.sparkSession, _count_bits(in_order, 1 << slot_bits))
-    weights = _learn_weights(pieces, slots) if n_tokens else mixing.Weights.untrained()
-    priced = materialize(in_order.withColumn("bits", _bits(F.col("piece"), slots, weights)))
-    release(pieces)
-    return LanguageModel(priced, n_tokens or 0, n_distinct, slots, weights)
-
-
-def score_documents(
-    docs: DataFrame, model: LanguageModel, max_common_pieces: int = MAX_COMMON_PIECES
-) -> DataFrame:
-    """For each row: `doc_id`, `score` (log10 probability), `bits_per_byte`, and a baseline.
+    """A model of the rows of `docs` for which `training` is true, that scores all rows.
 
     A text's tokens are its words, with A-Z in lower case, and one end; each takes its bytes and a
-    space. `n_tokens` counts them, `n_known` those seen in training, and `train_tokens` is the size
-    of the training text. `base_score` is the log10 probability under smoothed token counts alone.
+    space. `words` has every distinct one with its training count `n` and the mixer's `bits`.
 
-    Null and empty texts have just the end token, and texts of any length are scored in full. Each
-    row stands on its own, so repeated rows and null ids come back as they went in. Other columns
-    are ignored, and an empty table gives an empty result. `max_common_pieces` bounds a broadcast
-    and changes no result: rarer words get their counts and costs from a join.
+    Null and empty texts have just the end token, and texts and words of any length are read in full.
+    Repeated rows count again in training. Without training rows, every bit is as likely 0 as 1.
+    Each `word_block_bytes` of distinct words learn a mixer of their own, and these are averaged.
     """
-    slots, weights = model.slots, model.weights
-    common = share(docs.sparkSession, _common_pieces(model, max_common_pieces))
-
-    @F.arrow_udf(
-        "n_tokens long, n_bytes long, bits double, n_known long, logs double, rare array<binary>"
-    )
-    def measure(texts: pa.Array) -> pa.Array:
-        chunks = (texts[rows] for rows in text_slices(texts, _TEXT_BYTES))
-        sums = [_measure(chunk, common.value, slots.value, weights) for chunk in chunks]
-        _return_freed_memory()
-        return pa.concat_arrays(sums)
-
-    measured = docs.select("doc_id", measure(or_empty()).alias("sums")).select("doc_id", "sums.*")
-    measured = materialize(measured.withColumn("row", F.monotonically_increasing_id()))
-    unseen = F.when(F.col("n").isNull(), F.col("piece")).otherwise(F.lit(b""))
-    rare = (
-        measured.select("row", F.explode("rare").alias("piece"))
-        .join(model.pieces, "piece", "left")
-        .withColumn("bits", F.coalesce("bits", _bits(unseen, slots, weights)))
-        .groupBy("row")
-        .agg(
-            F.count("n").alias("rare_known"),
-            F.sum("bits").alias("rare_bits"),
-            F.sum(F.log10(F.col("n") + BASE_SMOOTHING)).alias("rare_logs"),
+
+    def __init__(
+        self,
+        docs: DataFrame,
+        training: Column | None = None,
+        word_block_bytes: int = WORD_BLOCK_BYTES,
+    ):
+        is_training = F.lit(True) if training is None else F.coalesce(training, F.lit(False))
+        self._texts = docs.select("doc_id", is_training.alias("training"), or_empty().alias("text"))
+        with shuffles_freed_early(docs.sparkSession):
+            counted = self._texts.drop("doc_id").mapInArrow(_count_words, "word binary, n bigint")
+            words = materialize(spread(counted, "word").groupBy("word").agg(F.sum("n").alias("n")))
+            sizes = F.sum("n"), F.count_if(F.col("n") > 0), F.sum(F.length("word") + 1)
+            self.n_tokens, self.n_distinct_tokens, n_bytes = words.agg(*map(or_zero, sizes)).first()
+            self.weights, self.words = _learn_and_price(words, n_bytes // word_block_bytes + 1)
+        release(words)
+
+    def scores(self, block_bytes: int = TEXT_BLOCK_BYTES) -> DataFrame:
+        """For each row: `doc_id`, `held_out`, `score` (log10 probability) and `bits_per_byte`.
+
+        `n_tokens` counts its tokens, `n_known` those seen in training, and `train_tokens` is the
+        size of the training text. `base_score` is the log10 probability under smoothed token counts
+        alone, and `trust` the one that was learned; of equally good ones, the lowest.
+
+        Equal texts get equal scores, and repeated rows and null ids come back as they went in. Other
+        columns are ignored, and an empty table gives an empty result. `block_bytes` sets only cost.
+        """
+        with shuffles_freed_early(self._texts.sparkSession):
+            sums = materialize(self._sum_tokens(block_bytes))
+        costs = [or_zero(F.sum(F.col("unseen_bits")[n])) for n in range(len(TRUSTS))]
+        best = int(np.argmin(sums.where("training").agg(*costs).first()))
+        bits, n_tokens = F.col("bits")[best], F.col("n_tokens")
+        total = self.n_tokens + BASE_SMOOTHING * (self.n_distinct_tokens + 1)
+        return sums.select(
+            "doc_id",
+            (~F.col("training")).alias("held_out"),
+            "n_tokens",
+            "n_known",
+            F.lit(self.n_tokens).cast("long").alias("train_tokens"),
+            (F.col("logs") - n_tokens * log10(total)).alias("base_score"),
+            (-bits * log10(2)).alias("score"),
+            (bits / F.col("n_bytes")).alias("bits_per_byte"),
+            F.lit(TRUSTS[best]).alias("trust"),
         )
-    )
-    n_tokens, n_known = F.col("n_tokens"), F.col("n_known") + or_zero("rare_known")
-    bits = F.col("bits") + or_zero("rare_bits")
-    logs = F.col("logs") + or_zero("rare_logs") + (n_tokens - n_known) * log10(BASE_SMOOTHING)
-    total = model.n_tokens + BASE_SMOOTHING * (model.n_distinct_tokens + 1)
-    return measured.join(rare, "row", "left").select(
-        "doc_id",
-        "n_tokens",
-        n_known.alias("n_known"),
-        F.lit(model.n_tokens).cast("long").alias("train_tokens"),
-        (logs - n_tokens * log10(total)).alias("base_score"),
-        (-bits * log10(2)).alias("score"),
-        (bits / F.col("n_bytes")).alias("bits_per_byte"),
-    )
-
-
-def _count_pieces(batches: Batches) -> Batches:
-    """Each `piece` of the texts with its count `n`, summed as far as bounded memory allows."""
+
+    def _sum_tokens(self, block_bytes: int) -> DataFrame:
+        """The texts are shuffled once, and read from there to ask and again to use the answers."""
+        blocks = TextBlocks.of(self._texts, block_bytes)
+        rows, n_blocks = blocks.rows, blocks.n_blocks
+        words = Lookup("words", n_blocks, 8, _WORD_FACTS, _WORD_FACTS, _find_facts)
+        pairs = Lookup("pairs", n_blocks, 6, _PAIR_COUNT, _PAIR_COUNT, _add_up)
+
+        def state_facts(batches: Batches) -> Batches:
+            for batch in batches:
+                facts = np.rec.fromarrays([batch["n"], batch["bits"]], _WORD_FACTS)
+                yield from words.ask(NOBODY, word_hashes(batch["word"]), facts).to_batches()
+
+        block = partial(_TextBlock, words=words, pairs=pairs)
+        asked = questions_of(rows, lambda own: block(own).questions())
+        stated = self.words.mapInArrow(state_facts, MESSAGES)
+        replies = replies_to(asked.union(stated), words, pairs)
+        schema = f"{rows.select(*_CARRIED).schema.toNullable().toDDL()}, {_SUMS}"
+        sums = with_replies(rows, replies, lambda own, got: block(own).sums(got), schema)
+        return blocks.unfold(sums)
+
+
+def _count_words(batches: Batches) -> Batches:
+    """Each `word` with its count `n` in training texts, summed as far as bounded memory allows."""
     pending: list[pa.Table] = []
 
     def flush() -> list[pa.RecordBatch]:
-        groups = pa.concat_tables(pending).group_by("piece", use_threads=False)
+        groups = pa.concat_tables(pending).group_by("word", use_threads=False)
         pending.clear()
         return groups.aggregate([("n", "sum")]).rename_columns({"n_sum": "n"}).to_batches()
 
     for batch in batches:
-        for rows in text_slices(batch[0], _TEXT_BYTES):
-            for pieces in tokenize(batch[0][rows])[:2]:
-                counts = np.bincount(pieces.indices.to_numpy())
-                pending.append(pa.table({"piece": pieces.dictionary, "n": counts}))
-            if sum(map(len, pending)) > _PIECES_PER_FLUSH:
+        for rows in text_slices(batch["text"], _TEXT_BYTES):
+            words, offsets = tokenize(batch["text"][rows])
+            learned = words.indices.to_numpy()[_per_token(batch["training"][rows], offsets)]
+            counts = np.bincount(learned, minlength=len(words.dictionary))
+            pending.append(pa.table({"word": words.dictionary, "n": counts}))
+            if sum(map(len, pending)) > _WORDS_PER_FLUSH:
                 yield from flush()
     if pending:
         yield from flush()
-    _return_freed_memory()
+    return_freed_memory()
 
 
-@dataclass(frozen=True)
-class _PackedSlots:
-    """Compressed blocks that unpickle as the array of all slots, which only workers need."""
+def _learn_and_price(words: DataFrame, n_blocks: int) -> tuple[Weights, DataFrame]:
+    """The mixer's weights, and the words with their `bits` under them."""
+    words = words.withColumn("block", F.pmod(F.xxhash64("word"), F.lit(n_blocks)).cast("int"))
+    contexts = Lookup("contexts", 2 * n_blocks, 6, _COUNT, EVIDENCE, sum_evidence)
 
-    blocks: dict[int, bytes]
-    n_slots: int
+    def spell(block: pa.Table) -> tuple[pa.Table, Spellings]:
+        block = block.sort_by("word")
+        return block, Spellings(block["word"].combine_chunks())
 
-    def __reduce__(self) -> tuple:
-        return _unpack_slots, (self.blocks, self.n_slots)
+    def ask(block: pa.Table) -> pa.Table:
+        block, spelt = spell(block)
+        counts = spelt.key_counts(block["n"].to_numpy())
+        return contexts.ask(block["block"][0].as_py(), spelt.keys, counts)
 
+    def learn(block: pa.Table, replies: pa.Table) -> pa.Table:
+        block, spelt = spell(block)
+        counts, learned = block["n"].to_numpy(), np.empty(0)
+        if counts.any():
+            learned = spelt.learn_online(counts, contexts.read(spelt.keys, replies)).vector()
+        # Whole numbers add up to the same total in any order.
+        values = np.round(learned * _FIXED_POINT).astype(np.int64)
+        return pa.table({"at": np.arange(len(values)), "value": values})
 
-def _unpack_slots(blocks: dict[int, bytes], n_slots: int) -> np.ndarray:
-    slots = np.zeros((n_slots // _BLOCK_SLOTS, _BLOCK_SLOTS), np.uint32)
-    for block, counts in blocks.items():
-        slots[block] = np.frombuffer(pa.decompress(counts, slots[0].nbytes, "zstd"), np.uint32)
-    return slots.ravel()
+    def price(block: pa.Table, replies: pa.Table) -> pa.Table:
+        block, spelt = spell(block)
+        bits = spelt.bits(contexts.read(spelt.keys, replies), weights)
+        return pa.table({"word": block["word"], "n": block["n"], "bits": bits})
+
+    evidence = materialize(replies_to(questions_of(words, ask), contexts))
+    lanes = with_replies(words, evidence, learn, "at bigint, value bigint")
+    means = lanes.groupBy("at").agg(F.avg("value") / _FIXED_POINT).toArrow().sort_by("at")[1]
+    weights = Weights.from_vector(means.to_numpy()) if len(means) else Weights.untrained()
+    priced = materialize(with_replies(words, evidence, price, "word binary, n bigint, bits double"))
+    release(evidence)
+    return weights, priced
+
+
+class _TextBlock:
+    """Some texts as the numbers of their distinct pairs of a word and the word before."""
+
+    def __init__(self, rows: pa.Table, words: Lookup, pairs: Lookup):
+        self.rows, self.words, self.pairs = rows.sort_by("lot"), words, pairs
+        tokens, self.offsets = tokenize(self.rows["text"].combine_chunks())
+        self.sizes = pc.binary_length(tokens.dictionary).to_numpy().astype(np.int64) + 1
+        self.word_keys = word_hashes(tokens.dictionary)
+        # Rolling puts an end before the first word of every text, whichever text comes before it.
+        numbers = tokens.indices.to_numpy()
+        both, self.pair = distinct(np.roll(numbers, 1).astype(np.int64) << 32 | numbers)
+        self.before, self.word = both >> 32, both & 0xFFFFFFFF
+        self.pair_keys = scramble(~self.word_keys)[self.before] + self.word_keys[self.word]
+        return_freed_memory()
+
+    def questions(self) -> pa.Table:
+        number = self.rows["block"][0].as_py()
+        times = pc.if_else(self.rows["training"], self.rows["count"], 0.0)
+        counts = np.bincount(self.pair, _per_token(times, self.offsets)).astype(_PAIR_COUNT)
+        return pa.concat_tables(
+            [self.words.ask(number, self.word_keys), self.pairs.ask(number, self.pair_keys, counts)]
+        )
 
+    def sums(self, replies: pa.Table) -> pa.Table:
+        """Each text's sums. `unseen_bits` is its cost if each pair is taken out of the counts."""
+        facts = self.words.read(self.word_keys, replies)
+        n, together = facts["n"].copy(), self.pairs.read(self.pair_keys, replies)
+        word = self.word.take(self.pair)
+        bits, n_before = facts["bits"].astype(float).take(self.word), n.take(self.before)
+        return pa.table(
+            {
+                **{name: self.rows[name] for name in _CARRIED},
+                "n_tokens": np.diff(self.offsets),
+                "n_bytes": self._per_text(self.sizes.take(word)),
+                "n_known": self._per_text(np.sign(n).take(word)),
+                "logs": self._per_text(np.log10(n + BASE_SMOOTHING).take(word)),
+                "bits": self._refined(bits, together, n_before),
+                "unseen_bits": self._refined(bits, together - 1, n_before - 1),
+            }
+        )
 
-def _count_bits(pieces: DataFrame, n_slots: int) -> _PackedSlots:
-    """The zeros and ones seen in every slot. Each block of slots is summed by one task."""
+    def _refined(self, bits: np.ndarray, together: np.ndarray, n_before: np.ndarray) -> pa.Array:
+        """For each text, -log2 of the product of q(word) under each of the `TRUSTS`."""
+        seen = np.flatnonzero((together > 0) & (n_before > 0))
+        is_seen, place = np.zeros(len(bits), bool), np.empty(len(bits), np.int32)
+        is_seen[seen], place[seen] = True, np.arange(len(seen))
+        n_new = self._per_text((~is_seen & (n_before > 0)).take(self.pair).astype(np.int32))
+        new_bits = self._per_text(np.where(is_seen, 0, bits).take(self.pair))
 
-    def by_block(batches: Batches) -> Batches:
-        for batch in batches:
-            for rows in text_slices(batch["piece"], _PIECE_BYTES):
-                events = events_of(batch["piece"][rows])
-                seen = mixing.home_slots(events.contexts, n_slots) * 256 + events.byte
-                seen, which = np.unique(seen.ravel(), return_inverse=True)
-                times = np.tile(batch["n"][rows].to_numpy()[events.piece], mixing.PREDICTORS)
-                block, seen = np.divmod(seen, _BLOCK_SLOTS * 256)
-                starts = run_starts(block)
-                columns = [seen.astype(np.int32), np.bincount(which, times).astype(np.int64)]
-                lists = [pa.ListArray.from_arrays(np.append(starts, len(seen)), c) for c in columns]
-                yield pa.record_batch([block[starts], *lists], ["block", "seen", "n"])
+        tokens = np.flatnonzero(is_seen.take(self.pair))
+        which, edges = place.take(self.pair.take(tokens)), np.searchsorted(tokens, self.offsets)
+        mixed = np.exp2(-bits[seen]).take(which)
+        lift = (together[seen] / n_before[seen]).take(which) - mixed
+        texts = np.flatnonzero(np.diff(edges))
+        costs = new_bits[:, None] - n_new[:, None] * np.log2(1 - np.array(TRUSTS))
+        for cost, trust in zip(costs.T, TRUSTS):
+            cost[texts] -= np.add.reduceat(np.log2(mixed + trust * lift), edges[texts])
+        return pa.ListArray.from_arrays(np.arange(0, costs.size + 1, len(TRUSTS)), costs.ravel())
 
-    def add_up(key: tuple, batches: Batches) -> Batches:
-        counts = np.zeros(2 * _BLOCK_SLOTS, np.int64)
-        for batch in batches:
-            for seen, times in zip(batch["seen"], batch["n"]):
-                home, byte = np.divmod(seen.values.to_numpy(), 256)
-                nodes, bits = mixing.bit_paths(byte)
-                cells = (home ^ nodes) * 2 + bits
-                np.add.at(counts, cells.ravel(), np.tile(times.values.to_numpy(), 8))
-        packed = pa.compress(mixing.pack_counts(counts.reshape(-1, 2)), "zstd", asbytes=True)
-        yield pa.record_batch({"block": [key[0].as_py()], "counts": [packed]})
+    def _per_text(self, values: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(values, self.offsets[:-1])
 
-    partial = pieces.mapInArrow(by_block, "block bigint, seen array<int>, n array<bigint>")
-    blocks = partial.groupBy("block").applyInArrow(add_up, "block bigint, counts binary").toArrow()
-    return _PackedSlots(dict(zip(*blocks.to_pydict().values())), n_slots)
 
+def _per_token(per_text: pa.Array, offsets: np.ndarray) -> np.ndarray:
+    return np.repeat(per_text.to_numpy(zero_copy_only=False), np.diff(offsets))
 
-def _learn_weights(pieces: DataFrame, slots: Broadcast) -> mixing.Weights:
-    """Deal all pieces into lanes of bounded size, learn online in each, and average the lanes.
 
-    A frequent piece is visited many times, each with a share of its count, so that no single
-    update is swamped. That takes at most twice as many visits as there are pieces.
-    """
-    mean_count, n_bytes = pieces.agg(F.avg("n"), F.sum(F.length("piece"))).first()
-    n_lanes = ceil(n_bytes / _LANE_BYTES)
-    times = F.ceil(F.col("n") / mean_count)
-    shares = pieces.select("piece", (F.col("n") / times).alias("share"), times.alias("times"))
-    lot = F.xxhash64("piece", "visit")
-    visits = repeat_rows(shares, "times", numbered="visit").select(
-        "piece", "share", lot.alias("lot"), F.pmod(lot, F.lit(n_lanes)).alias("lane")
-    )
-
-    def learn(lane: pa.Table) -> pa.Table:
-        lane = lane.sort_by("lot")
-        in_order = lane["piece"].combine_chunks(), lane["share"].to_numpy()
-        learned = mixing.learn_online(*in_order, slots.value).vector()
-        # Whole numbers add up to the same total in any order.
-        values = np.round(learned * _FIXED_POINT).astype(np.int64)
-        return pa.table({"at": np.arange(len(values)), "value": values})
+def _find_facts(keys: np.ndarray, facts: np.ndarray) -> np.ndarray:
+    return facts.take(pc.index_in(keys, pa.array(keys[: len(facts)])).to_numpy())
+
 
-    lanes = spread(visits, "lane").groupBy("lane").applyInArrow(learn, "at bigint, value bigint")
-    means = lanes.groupBy("at").agg(F.avg("value").alias("value")).toArrow().sort_by("at")
-    return mixing.Weights.from_vector(means["value"].to_numpy() / _FIXED_POINT)
-
-
-def _bits(piece: Column, slots: Broadcast, weights: mixing.Weights) -> Column:
-    @F.arrow_udf("double")
-    def bits(pieces: pa.Array) -> pa.Array:
-        return pa.array(mixing.piece_bits(pieces, slots.value, weights))
-
-    return bits(piece)
-
-
-def _common_pieces(model: LanguageModel, limit: int) -> pa.Table:
-    """At most `limit` short and frequent pieces, with their counts and `bits`."""
-    short = model.pieces.where(F.length("piece") <= _MAX_COMMON_BYTES)
-    level = F.floor(F.log2("n"))
-    levels = []
-    for candidate, size in sorted(short.groupBy(level).count().collect(), reverse=True):
-        limit -= size
-        if limit >= 0:
-            levels.append(candidate)
-    return short.where(level.isin(levels)).toArrow().combine_chunks()
-
-
-def _measure(
-    texts: pa.Array, common: pa.Table, slots: np.ndarray, weights: mixing.Weights
-) -> pa.StructArray:
-    """Each text's sums over its tokens, and the `rare` words that those sums leave out."""
-    words, joints, offsets = tokenize(texts)
-    pieces = pa.concat_arrays([words.dictionary, joints.dictionary])
-    known = common.drop_columns("piece").take(pc.index_in(pieces, common["piece"]))
-    counts, bits = (known[name].fill_null(0).to_numpy().copy() for name in ("n", "bits"))
-    rare_joints = np.flatnonzero(counts[len(words.dictionary) :] == 0) + len(words.dictionary)
-    bits[rare_joints] = mixing.piece_bits(pieces.take(rare_joints), slots, weights)
-    word, joint = words.indices.to_numpy(), joints.indices.to_numpy() + len(words.dictionary)
-
-    def per_text(values: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(values, offsets[:-1])
-
-    is_rare = (counts == 0)[word]
-    n_tokens, n_rare = np.diff(offsets), per_text(is_rare.astype(np.int64))
-    sums = {
-        "n_tokens": n_tokens,
-        "n_bytes": per_text(pc.binary_length(pieces).to_numpy().astype(np.int64)[word]) + n_tokens,
-        "bits": per_text(bits[word] + bits[joint]),
-        "n_known": n_tokens - n_rare,
-        "logs": per_text((np.log10(counts + BASE_SMOOTHING) * (counts > 0))[word]),
-        "rare": pa.ListArray.from_arrays(offsets_of(n_rare), pieces.take(word[is_rare])),
-    }
-    return pa.record_batch(sums).to_struct_array()
-
-
-def _return_freed_memory() -> None:
-    """Workers outlive their tasks, and Arrow would keep what its hash tables took."""
-    pa.default_memory_pool().release_unused()
+def _add_up(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    _, which = distinct(keys)
+    return np.bincount(which, counts).astype(_PAIR_COUNT).take(which)

@@ -8,7 +8,7 @@ from lendlake.llm.chat_template import ChatTokenizer
 from lendlake.llm.corpus import or_empty, read_corpus_table, words_of
 from lendlake.llm.decontamination import find_leaks
 from lendlake.llm.html_text import extract_main_text
-from lendlake.llm.language_model import score_documents, train_language_model
+from lendlake.llm.language_model import LanguageModel
 from lendlake.llm.licenses import scan_licenses
 from lendlake.llm.line_dedup import remove_repeated_lines
 from lendlake.llm.mixing import Mix, cyclic_weights
@@ -74,10 +74,8 @@ def language_model_scores(spark: SparkSession, source: str) -> DataFrame:
 
     The CRC-32 of the id decides which. Documents without an id are held out.
     """
-    docs = read_corpus_table(spark, source)
-    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 10 == 0, F.lit(True))
-    scores = score_documents(docs, train_language_model(docs.where(~held_out)))
-    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+    training = F.crc32(F.col("doc_id").cast("string")) % 10 != 0
+    return LanguageModel(read_corpus_table(spark, source), training).scores()
 
 
 def page_texts(spark: SparkSession, source: str) -> DataFrame:

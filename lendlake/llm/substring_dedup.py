@@ -16,27 +16,31 @@ in the order of their hashes, which it can work out again, so a shard answers wi
 
 from collections.abc import Callable
 from functools import partial
-from math import ceil
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from lendlake.llm.arrays import expand_ranges, offsets_of, run_starts, scramble
-from lendlake.llm.corpus import with_new_text
+from lendlake.llm.arrays import (
+    expand_ranges,
+    offsets_of,
+    pack_runs,
+    run_starts,
+    scramble,
+    unpack_runs,
+)
+from lendlake.llm.corpus import TextBlocks, with_new_text
 from lendlake.llm.count_min import WIDTH_PER_PROBE, addresses_of, merged_estimates, sparse_sketch
 from lendlake.llm.tokens import Tokens
-from lendlake.operators.joins import repeat_rows
 
 WINDOW_WORDS = 13
 BLOCK_BYTES = 6_000_000
 
 _WHITE_SPACE = b" \t\n\v\f\r"
 _REPEATED = 2
-_ROW_BYTES = 64
 
 # What blocks and shards send each other. A block's `entries` are packed records of one of these
 # types, and a shard's are bits. `suspected` carries the shard's first answer on to the last step.
@@ -74,14 +78,9 @@ def remove_repeated_passages(
         F.col("text").cast("string").cast("binary"),
         F.struct("*").withField("text", F.lit("")).alias("row"),
     )
-    total_bytes, most_repeated_bytes = _measure(rows)
-    # Equal rows fall into one block, so if they could overfill it they travel as one.
-    folded = most_repeated_bytes > block_bytes
-    rows = rows.groupBy(rows.columns).count() if folded else rows.withColumn("count", F.lit(1))
-    n_cores = docs.sparkSession.sparkContext.defaultParallelism
-    n_blocks = max(ceil(total_bytes / block_bytes), n_cores)
-    rows = rows.withColumn("block", F.pmod(_lot(), F.lit(n_blocks)).cast("int"))
-    as_block = partial(_Block, window=window, n_shards=n_blocks)
+    blocks = TextBlocks.of(rows, block_bytes)
+    rows = blocks.rows.drop("lot")
+    as_block = partial(_Block, window=window, n_shards=blocks.n_blocks)
 
     def in_blocks(step: Callable, answers: DataFrame, schema: object) -> DataFrame:
         paired = rows.toDF(*rows.columns).groupBy("block").cogroup(answers.groupBy("receiver"))
@@ -94,9 +93,7 @@ def remove_repeated_passages(
     estimated = in_shards(partial(_estimated_repeats, width=sketch_width), sketches)
     confirmed = in_shards(_exact_repeats, in_blocks(_Block.suspects, estimated, _MESSAGES))
     carried = rows.select("row", "count").schema.toDDL()
-    cleaned = in_blocks(_Block.cut, confirmed, f"{_CLEANED}, {carried}")
-    if folded:
-        cleaned = repeat_rows(cleaned, "count")
+    cleaned = blocks.unfold(in_blocks(_Block.cut, confirmed, f"{_CLEANED}, {carried}"))
 
     row = with_new_text(F.col("row"), F.col("text").cast("string"), docs.columns)
     for name in ("removed_spans", "n_words", "n_removed"):
@@ -104,18 +101,6 @@ def remove_repeated_passages(
     return cleaned.select(row.alias("row")).select("row.*")
 
 
-def _lot() -> Column:
-    return F.xxhash64("text", F.to_json("row"))
-
-
-def _measure(rows: DataFrame) -> tuple[int, int]:
-    """The bytes of all rows, and the most that any one row's repeats add."""
-    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + _ROW_BYTES
-    lots = rows.groupBy(_lot()).agg(F.sum(size).alias("all"), F.max(size).alias("one"))
-    total, repeated = lots.agg(F.sum("all"), F.max(F.col("all") - F.col("one"))).first()
-    return total or 0, repeated or 0
-
-
 class _Block:
     """Some documents, and the first word, `doc_id`, digest and sketch address of each window."""
 
@@ -199,13 +184,13 @@ class _Block:
 
 def _estimated_repeats(sketches: pa.Table, width: float) -> pa.Table:
     """For each block, those of its probes that the shard's merged sketch counts more than once."""
-    probes, edges = _unpack(sketches["entries"], _PROBE)
+    probes, edges = unpack_runs(sketches["entries"], _PROBE)
     return _answer(sketches, edges, merged_estimates(probes, width) >= _REPEATED, skip_blank=True)
 
 
 def _exact_repeats(messages: pa.Table) -> pa.Table:
     """For each block, those of its suspects that another block has in an earlier document."""
-    suspects, edges = _unpack(messages["entries"], _SUSPECT)
+    suspects, edges = unpack_runs(messages["entries"], _SUSPECT)
     groups, first_ids = _group(suspects["digest"], suspects["first_id"])
     return _answer(messages, edges, suspects["first_id"] > first_ids[groups], skip_blank=False)
 
@@ -250,7 +235,7 @@ def _pack(
         {
             "receiver": receivers[starts].astype(np.int32),
             "sender": np.full(len(starts), sender, np.int32),
-            "entries": _cut_up(entries, np.append(starts, len(entries))),
+            "entries": pack_runs(entries, np.append(starts, len(entries))),
             "suspected": pa.nulls(len(starts), pa.binary()) if suspected is None else suspected,
         }
     )
@@ -262,7 +247,7 @@ def _answer(asked: pa.Table, edges: np.ndarray, marks: np.ndarray, skip_blank: b
     byte_edges = offsets_of((sizes + 7) // 8)
     bits = np.zeros(8 * byte_edges[-1], bool)
     bits[expand_ranges(8 * byte_edges[:-1], sizes)[1]] = marks
-    bitmaps = _cut_up(np.packbits(bits), byte_edges)
+    bitmaps = pack_runs(np.packbits(bits), byte_edges)
     columns = [asked["sender"], asked["receiver"], bitmaps, asked["suspected"]]
     answers = pa.table(columns, asked.column_names)
     return answers.filter(np.logical_or.reduceat(marks, edges[:-1])) if skip_blank else answers
@@ -270,21 +255,9 @@ def _answer(asked: pa.Table, edges: np.ndarray, marks: np.ndarray, skip_blank: b
 
 def _marked(receivers: np.ndarray, senders: pa.Array, bitmaps: pa.Array) -> np.ndarray:
     """Which of the entries that went to these sorted `receivers` came back with their bit set."""
-    packed, edges = _unpack(bitmaps, np.dtype(np.uint8))
+    packed, edges = unpack_runs(bitmaps, np.dtype(np.uint8))
     bits = np.flatnonzero(np.unpackbits(packed))
     firsts = np.searchsorted(receivers, senders.to_numpy().astype(receivers.dtype))
     marks = np.zeros(len(receivers), bool)
     marks[bits + (firsts - 8 * edges[:-1])[np.searchsorted(edges[1:], bits // 8, "right")]] = True
     return marks
-
-
-def _cut_up(entries: np.ndarray, edges: np.ndarray) -> pa.Array:
-    offsets = (edges * entries.itemsize).astype(np.int32)
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(entries.tobytes())]
-    return pa.Array.from_buffers(pa.binary(), len(edges) - 1, buffers)
-
-
-def _unpack(packed: pa.Array, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
-    """The entries of all messages, and the edges between the messages."""
-    edges = offsets_of(pc.binary_length(packed).to_numpy() // kind.itemsize)
-    return np.frombuffer(b"".join(packed.to_pylist()), kind), edges

@@ -1,8 +1,8 @@
-"""The model is a probability distribution, counts all training text, and predicts held-out text."""
+"""The model equals a plain bit-by-bit one, is a distribution, and predicts held-out text."""
 
-from collections import Counter
-from dataclasses import replace
-from math import log10
+from collections import Counter, defaultdict
+from functools import cache
+from math import exp, log, log2, log10
 from zlib import crc32
 
 import numpy as np
@@ -10,100 +10,142 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from lendlake.llm import context_mixing
-from lendlake.llm.context_mixing import Weights, piece_bits
-from lendlake.llm.language_model import score_documents, train_language_model
-from lendlake.llm.lm_pieces import events_of, tokenize
+from lendlake.llm.context_mixing import Weights
+from lendlake.llm.language_model import LanguageModel
+from lendlake.llm.lm_words import events_of, tokenize
 from lendlake.llm.queries import language_model_scores
 from tests.llm.support import ODD_ROWS, documents, lower_ascii, prose, records, words
 from tests.support import assert_same_rows, bag
 
-TRAINING = [(n, prose(n, 200)) for n in range(100)] + ODD_ROWS[:3] + ODD_ROWS[5:]
+UNSEEN = prose(5_000, 3_000)
+TRAINING = [(n, prose(n, 200), "train") for n in range(100)]
+TRAINING += [(*row, "train") for row in ODD_ROWS[:3] + ODD_ROWS[5:]]
+HELD_OUT = [
+    (1_001, UNSEEN),
+    (1_002, " ".join(sorted(UNSEEN.split()))),
+    (1_003, UNSEEN[::-1]),
+    (1_004, f"{prose(7, 40)} Novel {prose(5_001, 40)}"),
+    *[(1_005, prose(5_002, 100))] * 40,
+    *ODD_ROWS,
+]
 
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return train_language_model(documents(spark, TRAINING), slot_bits=20)
+    docs = documents(spark, TRAINING + HELD_OUT)
+    return LanguageModel(docs, F.col("source") == "train", word_block_bytes=150_000)
+
+
+@pytest.fixture(scope="module")
+def scores(model):
+    return model.scores()
 
 
 def tokens(text):
     return [*words(lower_ascii(text)), "\n"]
 
 
-def test_pieces_predict_every_byte_of_a_text_exactly_once():
-    texts = ["", " A  cat\tSat\n", " ", "é\x00 x", "\x00", "abc Ž"]
+def bits_of(word):
+    """The word so far, the node in its next byte and the bit, for each bit of a word."""
+    spelt = f"{word} ".encode()
+    for at, byte in enumerate(spelt):
+        for shift in reversed(range(8)):
+            yield spelt[:at], (256 + byte) >> shift + 1, byte >> shift & 1
+
+
+class PlainModel:
+    """Counts in a dictionary, and one prediction at a time."""
+
+    def __init__(self, weights, trust):
+        self.weights, self.trust, self.counts = weights, trust, defaultdict(lambda: [0, 0])
+        self.mixed = cache(self.mixed)
+        for _, text, _ in TRAINING:
+            for before, word in zip(["\n", *tokens(text)], tokens(text)):
+                for prefix, node, bit in bits_of(word):
+                    for context in [*self.contexts(prefix), (before, prefix)]:
+                        self.counts[context, node][bit] += 1
+
+    @staticmethod
+    def contexts(prefix):
+        return [(order, prefix[-order:]) for order in (1, 2, 3, 4, 6, 0)]
+
+    def mixed(self, prefix, node):
+        """The chance of a one by the mixer and its map."""
+
+        def rounded(count):
+            return count if count <= 32 else 32 * 2 ** (round(5 * log2(count / 32)) / 5)
+
+        seen = [list(map(rounded, self.counts[context, node])) for context in self.contexts(prefix)]
+        middle, long = (int(sum(seen[at])).bit_length() for at in (3, 5))
+        gate = (min(len(prefix), 2) * 12 + min(long, 11)) * 4 + min((middle + 2) // 3, 3)
+        inputs = [log((ones + 0.2) / (zeros + 0.2)) for zeros, ones in seen]
+        odds = self.weights.mixer[:, gate] @ inputs
+        odds += np.interp(odds, range(-12, 13), self.weights.corrections[25 * node :][:25])
+        return 1 / (1 + exp(-odds))
+
+    def bits(self, text):
+        total = 0
+        for before, word in zip(["\n", *tokens(text)], tokens(text)):
+            prior = (1 / self.trust - 1) * (sum(self.counts[(before, b""), 1]) or 1)
+            for prefix, node, bit in bits_of(word):
+                one, seen = self.mixed(prefix, node), self.counts[(before, prefix), node]
+                shares = [prior * (1 - one), prior * one]
+                total -= log2((seen[bit] + shares[bit]) / (sum(seen) + sum(shares)))
+                prior = shares[bit]
+        return total
+
+
+def test_every_byte_of_a_text_is_predicted_exactly_once():
+    texts = ["", " A  cat\tSat\n", " ", "é\x00 x", "\x00", "abc Ž"]
     found = tokenize(pa.array(texts))
-    assert found.joints.to_pylist()[1:4] == [b"  \n a ", b"  a ca", b"cat sa"]
-    pieces = [p for pair in zip(found.joints.to_pylist(), found.words.to_pylist()) for p in pair]
-    predicted = events_of(pa.array(pieces)).byte.tobytes().decode()
+    predicted = events_of(pa.array(found.words.to_pylist())).byte.tobytes().decode()
     assert predicted == "".join(f"{token} " for text in texts for token in tokens(text))
     assert np.diff(found.offsets).tolist() == [len(tokens(text)) for text in texts]
 
 
 def test_contexts_depend_only_on_what_came_before():
     events = events_of(pa.array([b"planet", b"plants", b"slant"]))
-    planet, plants, slant = (events.contexts.T[events.piece == n] for n in range(3))
-    assert (planet[:3] == plants[:3]).all() and (planet[3] != plants[3]).all()
-    assert (plants[3] == slant[3]).tolist() == [True, True, True, True, False, False]
-
-
-def test_the_probabilities_of_all_continuations_add_up_to_one(model):
-    joints = pa.array([b"the " + pair.to_bytes(2, "big") for pair in range(1 << 16)])
-    assert np.exp2(-piece_bits(joints, model.slots.value, model.weights)).sum() == pytest.approx(1)
-
-
-def test_the_slots_count_every_bit_of_every_training_text(model):
-    found = tokenize(pa.array([text or "" for _, text in TRAINING]))
-    events = events_of(pa.array(found.words.to_pylist() + found.joints.to_pylist()))
-    counts = np.zeros((1 << 20, 2))
-    for homes in context_mixing.home_slots(events.contexts, 1 << 20):
-        for bit in range(8):
-            node = (events.byte.astype(int) + 256) >> (8 - bit)
-            np.add.at(counts, (homes ^ node, events.byte >> (7 - bit) & 1), 1)
-    assert (model.slots.value == context_mixing.pack_counts(counts)).all()
+    planet, plants, slant = (np.array(events.contexts).T[events.word == n] for n in range(3))
+    assert (planet[:5] == plants[:5]).all() and (planet[5] != plants[5]).all()
+    assert (plants[5] == slant[5]).tolist() == [True, True, True, True, False, False]
 
 
-def test_the_slots_grow_with_the_distinct_pieces(spark):
-    # Made-up words, which together have just over 2 ** 24 bits.
-    docs = spark.range(22_000).select(F.lpad(F.col("id").cast("string"), 100, "x").alias("text"))
-    assert len(train_language_model(docs).slots.value) == 1 << 25
+def test_scores_equal_a_plain_model_whose_chances_add_up_to_one_at_each_bit(model, scores):
+    found = {row["doc_id"]: row for row in records(scores)}
+    plain = PlainModel(model.weights, found[0]["trust"])
+    for doc_id, text, *_ in [TRAINING[3], HELD_OUT[3], ODD_ROWS[0], ODD_ROWS[5], ODD_ROWS[-1]]:
+        bits, size = plain.bits(text), sum(len(token.encode()) + 1 for token in tokens(text))
+        assert found[doc_id]["score"] == pytest.approx(-bits * log10(2), rel=1e-5)
+        assert found[doc_id]["bits_per_byte"] == pytest.approx(bits / size, rel=1e-5)
 
 
-def test_online_learning_lowers_the_cost_of_held_out_text(spark, model):
-    text = prose(5_000, 3_000)
-    docs = documents(spark, [(1, text), (2, " ".join(sorted(text.split()))), (3, text[::-1])])
-    (_, held_out), (_, reordered), (_, backwards) = bag(
-        score_documents(docs, model).select("doc_id", "bits_per_byte")
-    )
-    untrained = score_documents(docs, replace(model, weights=Weights.untrained()))
-    assert held_out < bag(untrained.select("doc_id", "bits_per_byte"))[0][1]
+def test_online_learning_lowers_the_cost_of_held_out_text(scores):
+    found = {row["doc_id"]: row for row in records(scores)}
+    held_out, reordered, backwards = (found[n]["bits_per_byte"] for n in (1_001, 1_002, 1_003))
+    untrained = PlainModel(Weights.untrained(), found[0]["trust"])
+    assert found[1_001]["score"] > -untrained.bits(UNSEEN) * log10(2)
     # The made-up language has about 1.4 bits of choice per byte.
     assert 1.3 < held_out < 1.7 and held_out < reordered < backwards
+    # Text 905 was learned twice.
+    assert found[905]["bits_per_byte"] < min(found[n]["bits_per_byte"] for n in range(100))
 
 
-@pytest.mark.parametrize("max_common_pieces", [0, 50, 10**6])
-def test_odd_rows_score_as_plain_sums_whatever_is_broadcast(spark, model, max_common_pieces):
-    counts = Counter(token for _, text in TRAINING for token in tokens(text))
+def test_odd_rows_are_counted_plainly_in_blocks_of_any_size(model, scores):
+    counts = Counter(token for _, text, _ in TRAINING for token in tokens(text))
     total, expected = counts.total() + 0.1 * (len(counts) + 1), []
-    for doc_id, text in ODD_ROWS:
+    for doc_id, text, *source in TRAINING + HELD_OUT:
         seen = [counts[token] for token in tokens(text)]
-        bits = sum(
-            piece_bits(pieces.dictionary, model.slots.value, model.weights)[pieces.indices].sum()
-            for pieces in tokenize(pa.array([text or ""]))[:2]
-        )
         base = sum(log10((count + 0.1) / total) for count in seen)
-        size = sum(len(token.encode()) + 1 for token in tokens(text))
-        counted = len(seen), sum(map(bool, seen)), counts.total()
-        expected.append((doc_id, *counted, base, -bits * log10(2), bits / size))
-    scores = score_documents(documents(spark, ODD_ROWS), model, max_common_pieces)
-    assert_same_rows(bag(scores), bag(expected), tolerance=1e-6)
+        expected.append((doc_id, not source, len(seen), sum(map(bool, seen)), counts.total(), base))
+    assert_same_rows([row[:6] for row in bag(scores)], bag(expected))
+    assert_same_rows(bag(model.scores(block_bytes=20_000)), bag(scores))
+    assert all(0 < row["bits_per_byte"] < 50 for row in records(scores))
 
 
 def test_empty_tables(spark):
-    blank = train_language_model(documents(spark, []), slot_bits=14)
-    (scored,) = records(score_documents(documents(spark, [(1, "anything")]), blank))
+    (scored,) = records(LanguageModel(documents(spark, [(1, "anything")]), F.lit(False)).scores())
     assert scored["bits_per_byte"] == pytest.approx(8) and scored["n_known"] == 0
-    assert bag(score_documents(documents(spark, []), blank)) == []
+    assert bag(LanguageModel(documents(spark, [])).scores()) == []
 
 
 def test_the_generated_corpus_holds_a_tenth_out(spark, medium):
