@@ -68,7 +68,7 @@ def build_index(docs: DataFrame, bm25: Bm25 = Bm25(), shard_bytes: int = SHARD_B
     no id. Other columns are ignored, and an empty table gives an empty index.
     """
     texts = docs.select(F.col("doc_id").cast("long"), decodable().alias("text"))
-    lengths = texts.select(F.regexp_count("text", F.lit(_TERM)).alias("n"))
+    lengths = texts.select("text").mapInArrow(_lengths, "n long")
     n_docs, n_terms = lengths.agg(F.count_if(F.col("n") > 0), F.sum("n")).first()
     schema = to_arrow_schema(StructType.fromDDL(_SHARDS))
 
@@ -113,14 +113,24 @@ def _term_list(text: Column) -> Column:
     return F.regexp_extract_all(lowered, F.lit(_TERM), 0).cast("array<binary>")
 
 
+def _terms_of(texts: pa.Array) -> Iterator[Tokens]:
+    """The terms of a few texts at a time, which bounds the arrays that splitting takes."""
+    for part in text_slices(texts, _SPLIT_BYTES):
+        yield Tokens.of(pc.ascii_lower(texts[part]), _SEPARATORS)
+
+
+def _lengths(batches: Batches) -> Batches:
+    for batch in batches:
+        yield from (pa.record_batch({"n": tokens.counts}) for tokens in _terms_of(batch["text"]))
+
+
 def _count_terms(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray, np.ndarray, np.ndarray]:
     """The term, column and repeats of each point, and each text's number of terms.
 
-    Texts without terms get no column. Only a few texts at a time are split into their terms.
+    Texts without terms get no column.
     """
     terms, counted, n_columns = [], [], 0
-    for part in text_slices(texts, _SPLIT_BYTES):
-        tokens = Tokens.of(pc.ascii_lower(texts[part]), _SEPARATORS)
+    for tokens in _terms_of(texts):
         spellings, which = tokens.encode()
         lengths = tokens.counts[tokens.counts > 0]
         columns = np.repeat(np.arange(n_columns, n_columns + len(lengths)), lengths)
