@@ -31,7 +31,7 @@ def refresh_reports(
     The target holds the fifteen reports of `publish_reports`, which are first published, as of
     `as_of`, if it has none; a published set keeps its own date and tables. Lines follow the rules
     of `import_row_updates`. Tables, reports and their `report_differences` are published together,
-    and a delivery without new lines changes nothing.
+    and a delivery without new lines changes nothing. No other job may change this target's tables.
 
     Returns each report's `n_before`, `n_removed`, `n_added` and `n_after` rows in the last refresh.
     """
@@ -42,6 +42,9 @@ def refresh_reports(
     edition = snapshot.progress
     if SUMMARY not in snapshot:
         snapshot.point_to(Snapshot(spark, edition["source"], edition["source_version"]))
+        # A source that descends from another refresh still lists that one's outdated tables.
+        for inherited in (SUMMARY, *map(_log, UPKEEP), *map(_totals, UPKEEP)):
+            snapshot.forget(inherited)
     before = Snapshot(spark, snapshot.folder)
     before.start_from(snapshot)
 
@@ -76,6 +79,10 @@ def _log(report: str) -> str:
     return f"{report}_differences"
 
 
+def _totals(report: str) -> str:
+    return f"{report}_totals"
+
+
 def _refresh(
     snapshot: Snapshot, name: str, report: Callable[[Tables], DataFrame], changes: Changes | None
 ) -> DataFrame:
@@ -110,7 +117,7 @@ def _finish_anew(
     snapshot: Snapshot, name: str, upkeep: Upkeep, changes: Changes
 ) -> DataFrame | None:
     """Bring a report's totals up to date; return its differences, or None if it can have none."""
-    totals, stored = upkeep.totals, f"{name}_totals"
+    totals, stored = upkeep.totals, _totals(name)
     changed = _redo_parts(totals.compute, upkeep, changes)
     if changed is None and all(rows.isEmpty() for rows in totals.also_read(changes)):
         return None
