@@ -29,7 +29,7 @@ _ROLE, _END_ROLE, _END_TURN = "[ROLE]", "[/ROLE]", "[/TURN]"
 MARKERS = (START, *sum(_ROLE_MARKERS.values(), ()), _ROLE, _END_ROLE, _END_TURN)
 
 DEFAULT_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
-# How byte-level vocabularies split text before merging. A run of white space is still one piece, but
+# How byte-level vocabularies split text before merging. A run of white space is one piece, but
 # is matched in atomic steps, because backtracking over a very long one overflows.
 _SPLIT_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|(?>\s{1,1000}(?!\S))+|\s+"

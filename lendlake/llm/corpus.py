@@ -69,8 +69,8 @@ def with_new_text(row: Column, text: Column, columns: list[str]) -> Column:
 class TextBlocks(NamedTuple):
     """Rows with a `text`, dealt by their hash `lot` into `n_blocks` numbered by `block`.
 
-    Equal rows fall into one block. If they could overfill it, the rows are `folded`: each stands for
-    `count` equal ones.
+    Equal rows fall into one block. If they could overfill it, the rows are `folded`: each stands
+    for `count` equal ones.
     """
 
     rows: DataFrame

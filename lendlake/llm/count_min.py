@@ -29,7 +29,7 @@ def sparse_sketch(addresses: np.ndarray, ceiling: int) -> np.ndarray:
 
 
 def merged_estimates(probes: np.ndarray, width_per_probe: float = WIDTH_PER_PROBE) -> np.ndarray:
-    """Add up all partitions' probes for one shard, and estimate the count of each; never too low."""
+    """Add up all partitions' probes for one shard, and estimate each one's count; never too low."""
     width = max(1, int(len(probes) * width_per_probe))
     estimates = np.full(len(probes), len(probes))
     for row in range(1, DEPTH + 1):

@@ -134,7 +134,7 @@ class Treap:
         factors: np.ndarray,
         scores: np.ndarray,
     ) -> list[np.ndarray]:
-        """Score the nodes' own points; return the ranges with nodes, and before them their bounds."""
+        """Score the nodes' own points; return the ranges with nodes, after their bounds."""
         gains = self.weights.take(paths) * factors
         on_row = self.rows.take(paths) == rows
         np.add.at(scores, self.columns.take(paths[on_row]), gains[on_row])

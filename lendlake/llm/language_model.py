@@ -1,8 +1,8 @@
 """Learning a context-mixing language model from part of a corpus, and scoring all of it.
 
-Seven predictors count the bits that followed a hashed context in the training texts. Six look at the
-word so far, and are combined by the gated mixer of `context_mixing`. So their verdict on a word is
-the same wherever it stands, and is worked out once for each distinct word.
+Seven predictors count the bits that followed a hashed context in the training texts. Six look at
+the word so far, and are combined by the gated mixer of `context_mixing`. So their verdict on a word
+is the same wherever it stands, and is worked out once for each distinct word.
 
 The seventh looks at the whole word before as well, and refines that verdict P for every bit. Of the
 n words that followed the word before, let c(x) begin with the bits x. Then bit b follows x with
@@ -62,9 +62,9 @@ class LanguageModel:
     A text's tokens are its words, with A-Z in lower case, and one end; each takes its bytes and a
     space. `words` has every distinct one with its training count `n` and the mixer's `bits`.
 
-    Null and empty texts have just the end token, and texts and words of any length are read in full.
-    Repeated rows count again in training. Without training rows, every bit is as likely 0 as 1.
-    Each `word_block_bytes` of distinct words learn a mixer of their own, and these are averaged.
+    Null and empty texts have just the end token, and texts and words of any length are read in
+    full. Repeated rows count again in training. Without training rows, every bit is as likely 0 as
+    1. Each `word_block_bytes` of distinct words learn a mixer of their own, and these are averaged.
     """
 
     def __init__(
@@ -90,8 +90,9 @@ class LanguageModel:
         size of the training text. `base_score` is the log10 probability under smoothed token counts
         alone, and `trust` the one that was learned; of equally good ones, the lowest.
 
-        Equal texts get equal scores, and repeated rows and null ids come back as they went in. Other
-        columns are ignored, and an empty table gives an empty result. `block_bytes` sets only cost.
+        Equal texts get equal scores, and repeated rows and null ids come back as they went in.
+        Other columns are ignored, and an empty table gives an empty result. `block_bytes` sets only
+        cost.
         """
         with shuffles_freed_early(self._texts.sparkSession):
             sums = materialize(self._sum_tokens(block_bytes))

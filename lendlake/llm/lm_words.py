@@ -1,4 +1,4 @@
-"""Text as the language model sees it: lower-cased words and then `END`, each followed by a space."""
+"""Text as the language model sees it: lower-cased words and then `END`, each with a space."""
 
 from typing import NamedTuple
 

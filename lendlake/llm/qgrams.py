@@ -2,9 +2,9 @@
 
 The q-gram lemma: if a stretch of m characters occurs with at most k edits, then at least
 m + 1 - q(k + 1) of its q-grams survive, on at most k + 1 neighbouring diagonals (text position
-minus passage position). Hits are counted in overlapping bands, one from each diagonal on. Only bands
-that reach the bound are aligned, outwards from each run of hits. See Rasmussen, Stoye and Myers,
-"Efficient q-Gram Filters for Finding All ε-Matches over a Given Length" (2006).
+minus passage position). Hits are counted in overlapping bands, one from each diagonal on. Only
+bands that reach the bound are aligned, outwards from each run of hits. See Rasmussen, Stoye and
+Myers, "Efficient q-Gram Filters for Finding All ε-Matches over a Given Length" (2006).
 """
 
 from collections.abc import Iterator, Sequence

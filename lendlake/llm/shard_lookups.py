@@ -83,9 +83,9 @@ def questions_of(rows: DataFrame, ask: Callable[[pa.Table], pa.Table]) -> DataFr
 
 def replies_to(questions: DataFrame, *lookups: Lookup) -> DataFrame:
     """The shards' answers."""
-    by_topic = {lookup.topic: lookup for lookup in lookups}
+    answer = {lookup.topic: lookup.answer for lookup in lookups}
     in_shards = questions.groupBy("topic", "receiver")
-    return in_shards.applyInArrow(lambda key, asked: by_topic[key[0].as_py()].answer(asked), MESSAGES)
+    return in_shards.applyInArrow(lambda key, asked: answer[key[0].as_py()](asked), MESSAGES)
 
 
 def with_replies(

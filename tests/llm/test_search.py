@@ -107,11 +107,14 @@ def test_a_stored_index_of_many_shards_is_searched_block_by_block(spark, target)
     assert bag(result) == bag(plain_ranking(rows, asked, k=5, k1=12, b=75))
 
 
-@pytest.mark.parametrize("rows, asked", [([], [(1, "a")]), ([(1, "a")], []), ([(1, "")], [(1, "")])])
+@pytest.mark.parametrize(
+    "rows, asked", [([], [(1, "a")]), ([(1, "a")], []), ([(1, "")], [(1, "")])]
+)
 def test_empty_tables(spark, rows, asked):
     assert bag(rank_documents(documents(spark, rows), items(spark, asked))) == []
 
 
 def test_the_query_equals_its_sql(spark, small):
     tables = {name: pq.read_table(f"{small}/{name}.parquet") for name in ("documents", "benchmark")}
-    assert bag(benchmark_search_hits(spark, small)) == bag(twin_rows(benchmark_search_hits, **tables))
+    expected = twin_rows(benchmark_search_hits, **tables)
+    assert bag(benchmark_search_hits(spark, small)) == bag(expected)

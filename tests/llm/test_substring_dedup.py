@@ -31,7 +31,8 @@ def plain_removal(rows, window):
         for passage in windows(text):
             first.setdefault(passage, doc_id)
     for doc_id, text in rows:
-        later = [at for at, p in enumerate(windows(text)) if doc_id is not None and first[p] < doc_id]
+        numbered = enumerate(windows(text))
+        later = [at for at, p in numbered if doc_id is not None and first[p] < doc_id]
         cut = {at + step for at in later for step in range(window)}
         kept = [word for at, word in enumerate(words(text)) if at not in cut]
         yield doc_id, kept, sorted(cut), len(words(text)), len(cut)
@@ -60,7 +61,8 @@ def test_random_texts_lose_exactly_the_covered_words(spark, window, options):
 
 def test_odd_rows_and_a_crowd_of_copies(spark):
     quoting = f"{prose(1, 20)} {prose(10_500, 60)} {prose(908, 70)}"
-    rows = [*ODD_ROWS, (2**63 - 1, quoting), (None, quoting), *((n, prose(905, 70)) for n in range(99))]
+    rows = [*ODD_ROWS, (2**63 - 1, quoting), (None, quoting)]
+    rows += [(n, prose(905, 70)) for n in range(99)]
     result = remove_repeated_passages(documents(spark, rows))
     assert bag(outcome(result)) == bag(plain_removal(rows, 13))
     untouched = bag(result.where("n_removed = 0").select("doc_id", "text"))
