@@ -6,8 +6,8 @@ cluster's shared folder and read back, so losing an executor never repeats an ea
 
 Odd rows meet the same fate as in the operators: null and empty texts fail the quality rules,
 repeated rows leave one copy, null ids and sources pass through, extra columns are carried along
-(`slot` and `shard` are replaced), and an empty table gives an empty result. Very long texts are read
-whole in every stage. Hashes settle ties, such as near copies with one id, alike in every run.
+(`slot` and `shard` are replaced), and an empty table gives an empty result. Very long texts are
+read whole in every stage. Hashes settle ties, such as near copies with one id, alike in every run.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -121,7 +121,8 @@ def _charged_users(changes: Changes) -> list[DataFrame]:
 def _authors_of_changed_days(changes: Changes) -> list[DataFrame]:
     """A book is listed for every author with a book of the same release date."""
     days = changes.rows(BOOKS, "title", "release_date")
-    same_day = changes.after[BOOKS.name].join(days.select("release_date").distinct(), "release_date")
+    dates = days.select("release_date").distinct()
+    same_day = changes.after[BOOKS.name].join(dates, "release_date")
     return [_moved_credits(changes), changes.follow(CREDITS, "book_id", days, same_day)]
 
 

@@ -84,10 +84,10 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 @contextmanager
 def shuffles_freed_early(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop each query's shuffle files when it ends, not at some later garbage collection.
+    """Have Spark drop each query's shuffle files when it ends, not at a garbage collection.
 
-    That suits a series of `materialize` calls, whose shuffles are never read again. Other queries of
-    the session stay right meanwhile, but cannot reuse a finished one's shuffle.
+    That suits a series of `materialize` calls, whose shuffles are never read again. Other queries
+    of the session stay right meanwhile, but cannot reuse a finished one's shuffle.
     """
     before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING, "false")
     spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")

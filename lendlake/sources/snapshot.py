@@ -141,8 +141,8 @@ class Snapshot(Mapping[str, DataFrame]):
         """Put `rows` in place of a table, or of the given partitions, and return them as written.
 
         `by` is a named expression, not one of the columns, that sorts rows into one folder per
-        value. `rebalance` shuffles on it first so that each folder gets few, even files. `sorted_by`
-        lays the files out for lookups by that column.
+        value. `rebalance` shuffles on it first so that each folder gets few, even files.
+        `sorted_by` lays the files out for lookups by that column.
         """
         keeps_rows = partitions is not None and name in self
         if keeps_rows:

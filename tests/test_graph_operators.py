@@ -19,7 +19,15 @@ from lendlake.operators.matching import grant_in_order
 from lendlake.operators.network import Network
 from lendlake.operators.overlap import overlapping_pairs
 from lendlake.plans.networks import author_influence
-from tests.support import AT_SCALE, assert_same_rows, bag, frame, load_tables, settings, work_of_writes
+from tests.support import (
+    AT_SCALE,
+    assert_same_rows,
+    bag,
+    frame,
+    load_tables,
+    settings,
+    work_of_writes,
+)
 
 
 def assert_grants_like_a_queue(spark, pairs, **options):

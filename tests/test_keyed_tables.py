@@ -131,7 +131,8 @@ def test_a_micro_batch_reads_no_more_of_a_larger_network(spark, tmp_path, stream
         with work_of_writes() as work:
             result = stream(spark, source, target)
         if stream is stream_checkouts:
-            refusals = ["second_loan_today", *["already_loaned"] * 2, "unknown_copy", "unknown_user"]
+            refusals = ["second_loan_today", *["already_loaned"] * 2]
+            refusals += ["unknown_copy", "unknown_user"]
             assert statuses_of(result) == dict(enumerate(["accepted", *refusals, "accepted"], 1))
         else:
             assert_matches_sql(result, sql_twin(stream), source)
