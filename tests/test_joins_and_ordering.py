@@ -11,7 +11,6 @@ from lendlake.operators.changes import decisive_ids, ids_in_use, update_by_key,
 from lendlake.operators.joins import fan_out_join, repeat_rows, skew_join
 from lendlake.operators.ordering import with_next, with_running_totals
 from lendlake.operators.state_machine import MAX_GUESSES, StateMachine
-from lendlake.sources.scratch import materialize
 from tests.support import AT_SCALE, EAGER_TO_SPLIT, bag, frame, plan_of, settings
 
 KEYED = "key bigint, seq bigint, value bigint"
