@@ -5,6 +5,9 @@ m + 1 - q(k + 1) of its q-grams survive, on at most k + 1 neighbouring diagonals
 minus passage position). Hits are counted in overlapping bands, one from each diagonal on. Only
 bands that reach the bound are aligned, outwards from each run of hits. See Rasmussen, Stoye and
 Myers, "Efficient q-Gram Filters for Finding All ε-Matches over a Given Length" (2006).
+
+Bands are counted only near the seeds that every match must have (see `seeds`). Elsewhere, a
+frequent q-gram never meets all the passages that hold it.
 """
 
 from collections.abc import Iterator, Sequence
@@ -16,8 +19,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from lendlake.llm.arrays import expand_ranges, offsets_of, slices_by_size
+from lendlake.llm.gram_table import GramTable
+from lendlake.llm.seeds import SeedIndex
 
-_HASH_FACTOR = 0x9E3779B1
 _HITS_PER_STEP = 1 << 20
 _CELLS_PER_STEP = 1 << 19
 _UNREACHABLE = 1 << 40
@@ -80,14 +84,10 @@ class PassageIndex:
         ]
 
         owners, places = expand_ranges(self.starts, self.lengths - q + 1)
-        self.bucket_bits = min(len(places).bit_length() + 4, 23)
-        hashes = self._hashes(self.codes)[places]
-        order = np.argsort(hashes)
         # Adding a place in the texts to this gives the passage, and below it the diagonal.
-        self.gram_origins = ((owners << 32) + _MIDDLE - (places - self.starts[owners]))[order]
-        sizes = np.bincount(self._buckets(hashes), minlength=1 << self.bucket_bits)
-        self.bucket_starts = offsets_of(sizes).astype(np.int32)
-        self.occupied = sizes > 0
+        origins = (owners << 32) + _MIDDLE - (places - self.starts[owners])
+        self.grams = GramTable(self.codes, q, places, origins)
+        self.seeds = self._seed_index()
 
     def search(self, codes: np.ndarray, bounds: np.ndarray) -> Iterator[Match]:
         """The closest match through each run of hits. Text i is codes[bounds[i]:bounds[i+1]]."""
@@ -109,33 +109,26 @@ class PassageIndex:
         allowed = np.floor(lengths * self.error_rate + _SLACK).astype(np.int64)
         return np.minimum(allowed, lengths // self.q - 1)
 
-    def _hashes(self, codes: np.ndarray) -> np.ndarray:
-        n_grams = max(len(codes) - self.q + 1, 0)
-        hashes = np.zeros(n_grams, np.uint32)
-        for shift in range(self.q):
-            hashes += codes[shift : shift + n_grams]
-            hashes *= _HASH_FACTOR
-        return hashes
-
-    def _buckets(self, hashes: np.ndarray) -> np.ndarray:
-        return (hashes >> (32 - self.bucket_bits)).astype(np.intp)
+    def _seed_index(self) -> SeedIndex:
+        """A stretch that may begin anywhere in its passage loses up to a piece less a character."""
+        in_part, size = self.shortest < self.lengths, self.q
+        if in_part.any():
+            stretches = np.arange(self.shortest[in_part].min(), self.longest.max() + 1)
+            size = min(size, int(((stretches + 1) // (self._budget(stretches) + 2)).min()))
+        fewest_pieces = (self.shortest - in_part * (size - 1)) // size
+        return SeedIndex(self.codes, self.lengths, size, fewest_pieces, self.longest + self.budgets)
 
     def _promising_hits(self, codes: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """Each hit in a band that holds enough: its place, its `gram_origins` and the hits near it.
+        """Each hit in a band that holds enough: its place, its origin and the hits near it.
 
         Q-grams that only share a bucket count as hits too, which can cost time but no match.
         """
-        buckets = self._buckets(self._hashes(codes))
-        places = np.flatnonzero(self.occupied.take(buckets))
-        buckets = buckets[places]
-        first = self.bucket_starts[buckets]
-        sizes = self.bucket_starts[buckets + 1] - first
-        for step in slices_by_size(sizes, _HITS_PER_STEP):
+        places = self.seeds.places_near_seeds(codes)
+        found = self.grams.look_up(codes, places[places + self.q <= len(codes)])
+        for step in slices_by_size(found.sizes, _HITS_PER_STEP):
             # Steps overlap by the longest match, so that one of them sees all of its hits.
-            stop = np.searchsorted(places, places[step.stop - 1] + 2 * self.longest.max())
-            step = slice(step.start, stop)
-            hits, grams = expand_ranges(first[step], sizes[step])
-            at, origins = places[step].take(hits), self.gram_origins.take(grams)
+            last = found.places[step.stop - 1] + 2 * self.longest.max()
+            at, origins = found.hits(slice(step.start, np.searchsorted(found.places, last)))
             kept, n_hits = self._in_full_bands(origins + at)
             yield at[kept], origins[kept], n_hits
 
