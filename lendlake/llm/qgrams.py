@@ -123,12 +123,14 @@ class PassageIndex:
 
         Q-grams that only share a bucket count as hits too, which can cost time but no match.
         """
-        places = self.seeds.places_near_seeds(codes)
+        places, seeded = self.seeds.candidates(codes)
         found = self.grams.look_up(codes, places[places + self.q <= len(codes)])
         for step in slices_by_size(found.sizes, _HITS_PER_STEP):
             # Steps overlap by the longest match, so that one of them sees all of its hits.
             last = found.places[step.stop - 1] + 2 * self.longest.max()
             at, origins = found.hits(slice(step.start, np.searchsorted(found.places, last)))
+            in_seeded = np.flatnonzero(seeded.take(origins >> 32))
+            at, origins = at.take(in_seeded), origins.take(in_seeded)
             kept, n_hits = self._in_full_bands(origins + at)
             yield at[kept], origins[kept], n_hits
 

@@ -49,14 +49,14 @@ class SeedIndex:
         self.owners[pieces] = owners
         self.table = GramTable(codes, size, places, pieces)
 
-    def places_near_seeds(self, codes: np.ndarray) -> np.ndarray:
-        """The places of a text, in order, that may be part of a match."""
+    def candidates(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The places of a text, in order, that may be in a match, and whether each passage may."""
         found = self.table.look_up(codes)
         nearby, sets, drift = {}, _bigram_sets(codes, self.size), 0
         for run in _SHORTEST_RUNS:
             sets, drift = _widened(sets, _most_edits(run) - drift, drift), _most_edits(run)
             nearby[run] = sets
-        reach = np.zeros(len(codes), np.int64)
+        reach, seeded = np.zeros(len(codes), np.int64), np.zeros(len(self.reach), bool)
         for step in slices_by_size(found.sizes, _HITS_PER_STEP):
             places, pieces = found.hits(step)
             for run, sets in nearby.items():
@@ -64,7 +64,8 @@ class SeedIndex:
                 kept = np.flatnonzero(too_short | self._in_close_run(places, pieces, run, sets))
                 places, pieces = places.take(kept), pieces.take(kept)
             np.maximum.at(reach, places, self.reach[self.owners[pieces]])
-        return _within_reach(reach)
+            seeded[self.owners[pieces]] = True
+        return _within_reach(reach), seeded
 
     def _in_close_run(
         self, places: np.ndarray, pieces: np.ndarray, run: int, nearby: np.ndarray
