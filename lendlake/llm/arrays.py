@@ -55,6 +55,26 @@ def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
 
 
+def distinct_sorted(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Like `distinct` for unsigned 64-bit integers, but ascending. Faster where few repeat."""
+    place_bits = len(values).bit_length()
+    if int(values.max(initial=0)).bit_length() + place_bits <= 64:
+        # Sorting values that carry their place is several times as fast as sorting the places.
+        ordered = values << place_bits
+        ordered |= np.arange(len(values), dtype=np.uint32)
+        ordered.sort()
+        order = (ordered & (1 << place_bits) - 1).view(np.int64)
+        ordered >>= place_bits
+    else:
+        order = np.argsort(values)
+        ordered = values.take(order)
+    is_new, which = np.zeros(len(values), bool), np.empty(len(values), np.int32)
+    is_new[1:] = ordered[1:] != ordered[:-1]
+    which[order] = np.cumsum(is_new, dtype=np.int32)
+    is_new[:1] = True
+    return ordered.compress(is_new), which
+
+
 def pack_runs(entries: np.ndarray, edges: np.ndarray) -> pa.Array:
     """The bytes of the entries between each two edges."""
     offsets = (edges * entries.itemsize).astype(np.int32)

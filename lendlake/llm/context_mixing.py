@@ -9,6 +9,7 @@ Mixer and map learn online: predict some bits, then step against the gradient of
 Mahoney, "Adaptive Weighing of Context Models for Lossless Data Compression" (2005).
 """
 
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -18,8 +19,8 @@ from lendlake.llm.arrays import distinct, expand_ranges, run_starts
 from lendlake.llm.lm_words import ORDERS, PHASES, events_of
 
 PREDICTORS = len(ORDERS) + 1
-# For each bit of a byte, the level of how often its context saw the `same` bit, and the `other`.
-EVIDENCE = np.dtype([("same", "<u8"), ("other", "<u8")])
+# For each bit of a byte, two levels: how often its context saw the same bit, and the other one.
+EVIDENCE = np.dtype("V16")
 
 # A level is one byte. It is the count itself up to 32, and then rises by five as the count doubles.
 _EXACT_LEVELS, _LEVELS_PER_DOUBLING = 32, 5
@@ -34,6 +35,7 @@ _PRIOR = 0.2
 _LONG_LEVELS, _MIDDLE_LEVELS = 12, 4
 _MIDDLE = ORDERS.index(4)
 _KNOTS = 25
+_FIRST_KNOTS = _NODES * _KNOTS
 _MIXER_RATE, _MAP_RATE = 0.08, 0.03
 _BYTES_PER_UPDATE = 512
 _BYTES_PER_STEP = 1_024
@@ -64,7 +66,10 @@ class Weights(NamedTuple):
 
 
 class _Prediction(NamedTuple):
-    """Log-odds of a one for some bits, `mixed` and then `refined`, and what they came from."""
+    """Log-odds of a one for some bits, `mixed` and then `refined`, and what they came from.
+
+    The `inputs` are log-odds of the bit that did follow; times `signs` they are those of a one.
+    """
 
     signs: np.ndarray
     inputs: np.ndarray
@@ -79,7 +84,7 @@ def sum_evidence(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The `EVIDENCE` for keys that end in a byte, from all the counts of their contexts."""
     nodes, which = np.unique(keys, return_inverse=True)
     totals = np.bincount(which, counts)
-    levels, member = np.empty((len(nodes), 2, 8), np.uint8), np.arange(len(nodes))
+    levels, member = np.empty((len(nodes), 8, 2), np.uint8), np.arange(len(nodes))
     for bit in reversed(range(8)):
         nodes = nodes >> 1
         has_twin = np.append(nodes[:-1] == nodes[1:], False)
@@ -87,7 +92,7 @@ def sum_evidence(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
         same = _level(totals)
         other = np.zeros_like(same)
         other[twins], other[twins + 1] = same[twins + 1], same[twins]
-        levels[:, 0, bit], levels[:, 1, bit] = same.take(member), other.take(member)
+        levels[:, bit, 0], levels[:, bit, 1] = same.take(member), other.take(member)
         totals[twins + 1] += totals[twins]
         member = (np.cumsum(~has_twin) - ~has_twin).take(member)
         nodes, totals = nodes[~has_twin], totals[~has_twin]
@@ -152,23 +157,36 @@ class Spellings:
         self, at: slice | np.ndarray, evidence: np.ndarray, weights: Weights, own: int
     ) -> _Prediction:
         """Arrays are laid out as [predictor, bit], since NumPy is fast only along a long axis."""
-        found, byte = evidence.take(self.which[:, at]), self.byte[at]
-        same, other = (_COUNTS.take(found[side].copy().view(np.uint8)) for side in EVIDENCE.names)
-        same -= own
+        log_odds, long_gates, middle_gates = _readings(own)
+        levels = evidence.take(self.which[:, at]).view("<u2").astype(np.intp)
+        byte, inputs = self.byte[at], log_odds.take(levels, mode="wrap")
         signs = _SIGNS.take(byte, axis=0).ravel()
-        inputs = np.log((same + _PRIOR) / (other + _PRIOR)) * signs
 
-        long, middle = (np.frexp(same[row] + other[row])[1] for row in (-1, _MIDDLE))
-        gate = np.repeat(self.phase[at], 8) * _LONG_LEVELS + np.minimum(long, _LONG_LEVELS - 1)
-        gate = gate * _MIDDLE_LEVELS + np.minimum((middle + 2) // 3, _MIDDLE_LEVELS - 1)
-        mixed = np.einsum("pb,bp->b", inputs, weights.mixer.T.take(gate, axis=0))
+        gate = np.repeat(self.phase[at] * (_LONG_LEVELS * _MIDDLE_LEVELS), 8)
+        gate += long_gates.take(levels[-1]) + middle_gates.take(levels[_MIDDLE])
+        gated = weights.mixer.take(gate, axis=1, mode="wrap")
+        mixed = np.einsum("pb,pb->b", inputs, gated) * signs
 
         place = np.clip(mixed + _KNOTS // 2, 0, _KNOTS - 1.001)
         whole = np.floor(place)
-        knot = _NODES.take(byte, axis=0).ravel() * _KNOTS + whole.astype(np.intp)
-        below, above = weights.corrections.take(knot), weights.corrections.take(knot + 1)
-        refined = mixed + below + (above - below) * (place - whole)
-        return _Prediction(signs, inputs, gate, mixed, knot, place - whole, refined)
+        knot = _FIRST_KNOTS.take(byte, axis=0).ravel() + whole.astype(np.intp)
+        below, above = weights.corrections.take(knot), weights.corrections[1:].take(knot)
+        beyond_knot = place - whole
+        refined = mixed + below + (above - below) * beyond_knot
+        return _Prediction(signs, inputs, gate, mixed, knot, beyond_knot, refined)
+
+
+@cache
+def _readings(own: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """What each pair of levels says, once `own` occurrences of the same bit are taken out.
+
+    That is the log-odds of the same bit, and its part of the gate as longest and as middle context.
+    """
+    same, other = _COUNTS - own, _COUNTS[:, None]
+    log_odds = np.log((np.maximum(same, 0) + _PRIOR) / (other + _PRIOR)).ravel()
+    size = np.frexp(same + other)[1].ravel().astype(np.uint8)
+    long = np.minimum(size, _LONG_LEVELS - 1) * _MIDDLE_LEVELS
+    return log_odds, long, np.minimum((size + 2) // 3, _MIDDLE_LEVELS - 1)
 
 
 def _level(counts: np.ndarray) -> np.ndarray:
@@ -185,7 +203,8 @@ def _gradients(
         (np.tanh(odds / 2) - made.signs) * importance / 2 for odds in (made.mixed, made.refined)
     )
     n_gates = weights.mixer.shape[1]
-    mixer = [np.bincount(made.gate, blame, n_gates) for blame in mixer_error * made.inputs]
+    blames = mixer_error * made.signs * made.inputs
+    mixer = [np.bincount(made.gate, blame, n_gates) for blame in blames]
     knots = np.append(made.knot, made.knot + 1)
     shares = np.append(map_error * (1 - made.beyond_knot), map_error * made.beyond_knot)
     return np.concatenate(mixer), np.bincount(knots, shares, weights.corrections.size)

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendlake.functions.numbers import or_zero
-from lendlake.llm.arrays import distinct, return_freed_memory, scramble, text_slices
+from lendlake.llm.arrays import distinct_sorted, return_freed_memory, scramble, text_slices
 from lendlake.llm.context_mixing import EVIDENCE, Spellings, Weights, sum_evidence
 from lendlake.llm.corpus import TextBlocks, or_empty
 from lendlake.llm.lm_words import tokenize, word_hashes
@@ -201,9 +201,9 @@ class _TextBlock:
         self.sizes = pc.binary_length(tokens.dictionary).to_numpy().astype(np.int64) + 1
         self.word_keys = word_hashes(tokens.dictionary)
         # Rolling puts an end before the first word of every text, whichever text comes before it.
-        numbers = tokens.indices.to_numpy()
-        both, self.pair = distinct(np.roll(numbers, 1).astype(np.int64) << 32 | numbers)
-        self.before, self.word = both >> 32, both & 0xFFFFFFFF
+        numbers, bits = tokens.indices.to_numpy().view(np.uint32), len(self.sizes).bit_length()
+        both, self.pair = distinct_sorted(np.roll(numbers, 1).astype(np.uint64) << bits | numbers)
+        self.before, self.word = both.view(np.int64) >> bits, both.view(np.int64) & (1 << bits) - 1
         self.pair_keys = scramble(~self.word_keys)[self.before] + self.word_keys[self.word]
         return_freed_memory()
 
@@ -264,5 +264,5 @@ def _find_facts(keys: np.ndarray, facts: np.ndarray) -> np.ndarray:
 
 
 def _add_up(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    _, which = distinct(keys)
+    _, which = distinct_sorted(keys)
     return np.bincount(which, counts).astype(_PAIR_COUNT).take(which)
