@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake import schema
+from lendlake.functions.loans import is_open
 from lendlake.jobs.loan_tables import (
     append_rows,
-    live_links,
+    keyed,
     named_loans,
+    open_loans_of,
     stored_rows,
     update_open_loans,
 )
@@ -30,6 +32,7 @@ from lendlake.operators.returns import decide_returns, new_returned_dates
 from lendlake.operators.statuses import accepted
 from lendlake.session import map_concurrently, run_concurrently
 from lendlake.sources.desk import CHECKOUT, EXTEND, KINDS, LINK, RETURN, of_kind, once_each
+from lendlake.sources.guards import live_links
 from lendlake.sources.keyed import rows_named
 from lendlake.sources.scratch import materialize, scratch_scope
 from lendlake.sources.snapshot import Snapshot
@@ -72,8 +75,12 @@ def _decide_links(requests: DataFrame, tables: Snapshot) -> DataFrame:
 
 
 def _decide_links_per_borrower(requests: DataFrame, tables: Snapshot) -> DataFrame:
+    """From the named loans to their borrowers, to all that those have out, and to its links."""
+    named = materialize(named_loans(tables, requests).join(requests, "loan_id", "semi"))
+    loans = materialize(open_loans_of(tables, named).unionByName(named).distinct())
+    links = keyed(tables, schema.LINKS).look_up(loans.where(is_open()))
     copies = rows_named(tables, "copies", requests, "copy_id")
-    return decide_links_per_borrower(requests, tables["loans"], tables["loans_copies"], copies)
+    return decide_links_per_borrower(requests, loans, links, copies)
 
 
 def _decide_extensions(requests: DataFrame, tables: Snapshot) -> DataFrame:

@@ -3,15 +3,12 @@
 Tables are kept in ranges of their key. The desks deal with open loans, a few percent of all, so
 open and returned loans also have separate folders.
 
-The desks also ask by other columns than a key. A stream therefore keeps three *guard tables*, which
-are appended to with the loans and links, and dropped when a loan changes in any other way:
-
-- `live_links`, by copy: the links whose loan was not yet returned.
-- `loan_days`, by user: the days on which they borrowed.
-- `used_loan_ids`: the few ids that decide which ones a new loan may have.
+A stream also keeps the guard tables of `sources.guards`. They follow each change by the rows that it
+touches, and are made anew only after the loans or links were replaced whole.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,11 +21,17 @@ from lendlake.operators.lending import open_links
 from lendlake.operators.lookups import narrowed
 from lendlake.schema import COPIES, LINKS, LOANS, USERS, Table
 from lendlake.session import map_concurrently, run_concurrently
+from lendlake.sources.guards import (
+    BORROWER_LOANS,
+    GUARD_TABLES,
+    LIVE_LINKS,
+    USED_LOAN_IDS,
+    live_links,
+)
 from lendlake.sources.keyed import Folder, KeyedTable
+from lendlake.sources.scratch import materialize, scratch_scope
 from lendlake.sources.snapshot import Snapshot
 
-LIVE_LINKS, LOAN_DAYS, USED_LOAN_IDS = GUARD_TABLES = ("live_links", "loan_days", "used_loan_ids")
-
 OPEN, RETURNED = "open", "returned"
 
 
@@ -48,8 +51,8 @@ def change_rows(
     snapshot: Snapshot, table: Table, touched: DataFrame, change: Callable[[DataFrame], DataFrame]
 ) -> None:
     """`KeyedTable.rewrite` for a stored table, whose rows may change in any way."""
-    _outdate_guards(snapshot, table)
-    keyed(snapshot, table).rewrite(touched, change)
+    with _guards_following(snapshot, table, touched):
+        keyed(snapshot, table).rewrite(touched, change)
 
 
 def append_rows(snapshot: Snapshot, table: Table, rows: DataFrame) -> None:
@@ -57,10 +60,9 @@ def append_rows(snapshot: Snapshot, table: Table, rows: DataFrame) -> None:
     written = snapshot.append(table.name, rows)
     if table == LINKS and LIVE_LINKS in snapshot:
         snapshot.append(LIVE_LINKS, written)
-    if table == LOANS and LOAN_DAYS in snapshot:
-        snapshot.append(LOAN_DAYS, _loan_days(written))
-        used = snapshot[USED_LOAN_IDS].unionByName(ids_in_use(LOANS.key, written))
-        snapshot.replace(USED_LOAN_IDS, decisive_ids(used))
+    if table == LOANS and BORROWER_LOANS in snapshot:
+        snapshot.append(BORROWER_LOANS, _as_borrower_loans(written))
+        _note_ids(snapshot, written)
 
 
 def update_returned_loans(snapshot: Snapshot, where: Column, columns: dict[str, Column]) -> None:
@@ -68,9 +70,9 @@ def update_returned_loans(snapshot: Snapshot, where: Column, columns: dict[str,
     history = keyed(snapshot, LOANS).without(OPEN)
     touched = history.read().where(where)
     if not touched.isEmpty():
-        _outdate_guards(snapshot, LOANS)
         values = {name: F.when(where, new).otherwise(F.col(name)) for name, new in columns.items()}
-        history.rewrite(touched, lambda loans: loans.withColumns(values))
+        with _guards_following(snapshot, LOANS, touched):
+            history.rewrite(touched, lambda loans: loans.withColumns(values))
 
 
 def update_open_loans(snapshot: Snapshot, *changes: DataFrame) -> None:
@@ -92,6 +94,14 @@ def open_loans(snapshot: Snapshot, naming: DataFrame) -> DataFrame:
     return keyed(snapshot, LOANS).without(RETURNED).look_up(naming).where(is_open())
 
 
+def open_loans_of(snapshot: Snapshot, borrowers: DataFrame) -> DataFrame:
+    """At least the open loans of the users that the rows of `borrowers` name."""
+    if BORROWER_LOANS in snapshot:
+        return open_loans(snapshot, _borrower_loans(snapshot).look_up(borrowers))
+    current = keyed(snapshot, LOANS).without(RETURNED).read()
+    return narrowed(current, borrowers, USERS.key).where(is_open())
+
+
 def named_loans(snapshot: Snapshot, requests: DataFrame) -> DataFrame:
     """At least the loans that `requests` name. The history is asked only for ids not yet found."""
     loans = keyed(snapshot, LOANS)
@@ -102,13 +112,6 @@ def named_loans(snapshot: Snapshot, requests: DataFrame) -> DataFrame:
     return current.unionByName(loans.without(OPEN).without(None).look_up(missing))
 
 
-def live_links(snapshot: Snapshot, naming: DataFrame) -> DataFrame:
-    """At least those links of the copies that rows are `naming` whose loan is not returned."""
-    if LIVE_LINKS in snapshot:
-        return _live_links(snapshot).look_up(naming)
-    return narrowed(snapshot[LINKS.name], naming, COPIES.key)
-
-
 def stored_rows(snapshot: Snapshot, requests: DataFrame) -> StoredRows:
     """What the tables say about the copies and users that `requests` name."""
 
@@ -117,8 +120,8 @@ def stored_rows(snapshot: Snapshot, requests: DataFrame) -> StoredRows:
         return open_links(links, open_loans(snapshot, links))
 
     def loan_history() -> tuple[DataFrame, DataFrame]:
-        if LOAN_DAYS in snapshot:
-            return _days(snapshot).look_up(requests), snapshot[USED_LOAN_IDS]
+        if BORROWER_LOANS in snapshot:
+            return _borrower_loans(snapshot).look_up(requests), snapshot[USED_LOAN_IDS]
         loans = snapshot[LOANS.name]
         return loans, loan_ids_in_use(loans, snapshot[LINKS.name])
 
@@ -134,17 +137,17 @@ def stored_rows(snapshot: Snapshot, requests: DataFrame) -> StoredRows:
 
 def prepare_for_lookups(snapshot: Snapshot) -> None:
     """Make the guard tables if they are missing, and sort loose rows in where there are many."""
-    if LOAN_DAYS not in snapshot:
+    if BORROWER_LOANS not in snapshot:
         loans, links = snapshot[LOANS.name], snapshot[LINKS.name]
         live = links.join(loans.where(~is_open()), LOANS.key, "anti")
         run_concurrently(
             snapshot.spark,
             lambda: _live_links(snapshot).write(live),
-            lambda: _days(snapshot).write(_loan_days(loans)),
+            lambda: _borrower_loans(snapshot).write(_as_borrower_loans(loans)),
             lambda: snapshot.replace(USED_LOAN_IDS, decisive_ids(loan_ids_in_use(loans, links))),
         )
     stored = [keyed(snapshot, table) for table in (COPIES, USERS, LOANS)]
-    asked = [*stored, _live_links(snapshot), _days(snapshot)]
+    asked = [*stored, _live_links(snapshot), _borrower_loans(snapshot)]
     map_concurrently(snapshot.spark, KeyedTable.sort_in_loose_rows, asked)
 
 
@@ -152,12 +155,61 @@ def _live_links(snapshot: Snapshot) -> KeyedTable:
     return KeyedTable(snapshot, LIVE_LINKS, COPIES.key)
 
 
-def _days(snapshot: Snapshot) -> KeyedTable:
-    return KeyedTable(snapshot, LOAN_DAYS, USERS.key)
+def _borrower_loans(snapshot: Snapshot) -> KeyedTable:
+    return KeyedTable(snapshot, BORROWER_LOANS, USERS.key)
+
+
+def _as_borrower_loans(loans: DataFrame) -> DataFrame:
+    return loans.select("user_id", "loan_id", "loan_date").dropna(subset="user_id")
+
+
+@contextmanager
+def _guards_following(snapshot: Snapshot, table: Table, touched: DataFrame) -> Iterator[None]:
+    """Bring the guard tables in line with what the block does to a table's `touched` keys."""
+    if table != LOANS or BORROWER_LOANS not in snapshot:
+        _outdate_guards(snapshot, table)
+        yield
+        return
+    with scratch_scope(snapshot.spark):
+        touched = materialize(touched.select(LOANS.key))
+        before = _rows_of(snapshot, LOANS, touched)
+        yield
+        after = _rows_of(snapshot, LOANS, touched)
+        run_concurrently(
+            snapshot.spark,
+            lambda: _move_borrower_loans(snapshot, before, after),
+            lambda: _revive_links(snapshot, before, after),
+            lambda: _note_ids(snapshot, after),
+        )
+
+
+def _rows_of(snapshot: Snapshot, table: Table, loans: DataFrame) -> DataFrame:
+    """Exactly the stored loans, or links, that have the ids of these `loans`."""
+    return materialize(keyed(snapshot, table).look_up(loans).join(loans, LOANS.key, "semi"))
+
+
+def _move_borrower_loans(snapshot: Snapshot, before: DataFrame, after: DataFrame) -> None:
+    """Only the ranges of users who lose an entry are rewritten. New entries are appended."""
+    before, after = _as_borrower_loans(before), _as_borrower_loans(after)
+    gone, new = materialize(before.subtract(after)), materialize(after.subtract(before))
+    if not gone.isEmpty():
+        _borrower_loans(snapshot).rewrite(gone, lambda rows: rows.join(gone, LOANS.key, "anti"))
+    if not new.isEmpty():
+        snapshot.append(BORROWER_LOANS, new)
+
+
+def _revive_links(snapshot: Snapshot, before: DataFrame, after: DataFrame) -> None:
+    """Add the links of reopened loans. Some may still be there, and repeats count toward limits."""
+    reopened = materialize(after.where(is_open()).join(before.where(is_open()), LOANS.key, "anti"))
+    if not reopened.isEmpty():
+        links = _rows_of(snapshot, LINKS, reopened).dropna()
+        listed = _live_links(snapshot).look_up(links).select(links.columns)
+        snapshot.append(LIVE_LINKS, links.exceptAll(listed))
 
 
-def _loan_days(loans: DataFrame) -> DataFrame:
-    return loans.select("user_id", "loan_date").dropna().distinct()
+def _note_ids(snapshot: Snapshot, loans: DataFrame) -> None:
+    used = snapshot[USED_LOAN_IDS].unionByName(ids_in_use(LOANS.key, loans))
+    snapshot.replace(USED_LOAN_IDS, decisive_ids(used))
 
 
 def _outdate_guards(snapshot: Snapshot, changed: Table) -> None:

@@ -9,11 +9,11 @@ from lendlake.operators.changes import ids_in_use, with_new_ids
 from lendlake.operators.joins import skew_join, union_all, with_flag
 from lendlake.operators.links import decide_links
 from lendlake.operators.loan_dates import erase_later_returns, fill_due_dates
-from lendlake.operators.lookups import narrowed
 from lendlake.operators.statuses import ACCEPTED, accepted
 from lendlake.schema import COPIES, LINKS, LOANS, STORED_TABLES, Table
+from lendlake.sources.guards import live_links
 from lendlake.sources.import_lines import SOUND, named_ids, parse_lines
-from lendlake.sources.keyed import rows_named
+from lendlake.sources.keyed import highest_key, rows_named
 from lendlake.sources.scratch import materialize
 from lendlake.sources.tables import Tables
 
@@ -76,6 +76,8 @@ def rows_to_insert(
     ]
     keys = tables[table.name].select(table.key).union(explicit.select(table.key))
     used = union_all([ids_in_use(table.key, keys, *pointing), *reserved])
+    # Lower ids cannot be in the way, and the scans skip them by Parquet's statistics.
+    used = used.where(F.col("id") >= (highest_key(tables, table.name, table.key) or 0))
     return explicit.unionByName(with_new_ids(keyless, table.key, "line_id", used))
 
 
@@ -119,7 +121,7 @@ def _decide_link_inserts(
 ) -> DataFrame:
     parsed = materialize(parse_lines(lines, table))
     requests = parsed.where(F.col("verdict") == SOUND).withColumnRenamed("line_id", "seq")
-    links = narrowed(tables[LINKS.name], requests, COPIES.key)
+    links = live_links(tables, requests)
     loan_ids = requests.select(LOANS.key).union(links.select(LOANS.key))
     loans = _known_rows(tables, offered, LOANS.name, loan_ids)
     copies = _known_rows(tables, offered, COPIES.name, requests)

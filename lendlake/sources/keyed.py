@@ -70,6 +70,14 @@ class KeyedTable:
         """At least the stored rows that have a key of `rows`, and few others."""
         return narrowed(self.snapshot.read(self.name, self._partitions_for(rows)), rows, self.key)
 
+    def highest_key(self) -> int | None:
+        """The highest key, if any. Lower ranges are read only if the last one holds no row."""
+        last = self._lows()[-1]
+        reaching = [name for name, folder in self._folders().items() if folder.high >= last]
+        highest = _highest(self.snapshot.read(self.name, reaching), self.key)
+        is_in_last = highest is not None and highest >= last
+        return highest if is_in_last else _highest(self.read(), self.key)
+
     def write(self, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table, in new ranges, and return them as written."""
         return self._store(rows, self._split([_LOWEST_KEY], rows), None)
@@ -159,6 +167,17 @@ def rows_named(tables: Tables, name: str, rows: DataFrame, key: str) -> DataFram
     return narrowed(tables[name], rows, key)
 
 
+def highest_key(tables: Tables, name: str, key: str) -> int | None:
+    """`KeyedTable.highest_key` of a primary `key`, also for tables that are plain frames."""
+    if isinstance(tables, Snapshot):
+        return KeyedTable(tables, name, key).highest_key()
+    return _highest(tables[name], key)
+
+
+def _highest(rows: DataFrame, key: str) -> int | None:
+    return rows.agg(F.max(key)).first()[0]
+
+
 def _range_number(key: Column, lows: list[int]) -> Column:
     """The last range that starts at or below the key, by binary search; the first for null."""
 

@@ -35,11 +35,12 @@ class MissingTableError(KeyError):
 
 
 class Part(NamedTuple):
-    """A folder of one table's rows, their partition if any, and how often they were merged."""
+    """A folder of a table's rows, their partition and order if any, and their number of merges."""
 
     path: str
     partition: str | None = None
     merges: int = 0
+    sorted_by: str | None = None
 
     @property
     def is_plain(self) -> bool:
@@ -161,8 +162,12 @@ class Snapshot(Mapping[str, DataFrame]):
             self._tables.pop(name, None)
 
     def merge_appends(self, at_least: int = 24) -> None:
-        """Rewrite many like-sized appends as one, so that frequent ones do not pile up files."""
+        """Rewrite many like-sized appends as one, so that frequent ones do not pile up files.
+
+        In a table that is laid out for lookups, the merged files are laid out so too.
+        """
         for name, (schema, parts) in list(self._tables.items()):
+            key = next((part.sorted_by for part in parts if part.sorted_by), None)
             alike = defaultdict(list)
             for part in parts:
                 if not part.is_plain:
@@ -170,8 +175,9 @@ class Snapshot(Mapping[str, DataFrame]):
             # The oldest of each kind may be a bulk write, and is left alone.
             for _, *appends in alike.values():
                 if len(appends) >= at_least:
-                    (merged,) = self._write(name, self._scan(schema, appends).hint("rebalance"))
-                    merged = Part(merged.path, appends[0].partition, appends[0].merges + 1)
+                    rows = self._scan(schema, appends).hint("rebalance")
+                    (merged,) = self._write(name, rows, sorted_by=key)
+                    merged = Part(merged.path, appends[0].partition, appends[0].merges + 1, key)
                     parts = (*(part for part in parts if part not in appends), merged)
             self._tables[name] = _Listing(schema, parts)
 
@@ -260,14 +266,14 @@ class Snapshot(Mapping[str, DataFrame]):
         path = f"{self.folder}/{name}/v{self.version + 1}-{uuid4().hex[:12]}"
         if by is None:
             files.write_parquet(rows, path, sorted_by=sorted_by)
-            return [Part(path)]
+            return [Part(path, sorted_by=sorted_by)]
         rows = rows.select("*", by)
         label = rows.columns[-1]
         if rebalance:
             rows = rows.hint("rebalance", label)
         files.write_parquet(rows, path, label, sorted_by)
         return [
-            Part(f"{path}/{folder}", folder.removeprefix(f"{label}="))
+            Part(f"{path}/{folder}", folder.removeprefix(f"{label}="), sorted_by=sorted_by)
             for folder in files.list_names(self.spark, path)
             if folder.startswith(f"{label}=")
         ]

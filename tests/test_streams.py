@@ -8,9 +8,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from lendlake.catalog import sql_twin
-from lendlake.jobs.loan_tables import LIVE_LINKS, named_loans, replace_table
+from lendlake.jobs.loan_tables import named_loans, replace_table
 from lendlake.jobs.updates import merge_loan_changes
 from lendlake.schema import LOANS
+from lendlake.sources.guards import LIVE_LINKS
 from lendlake.sources.snapshot import Snapshot
 from lendlake.streaming import desk_activity, desk_rules, import_quality
 from lendlake.streaming.runner import Pace
