@@ -3,8 +3,8 @@
 Tables are kept in ranges of their key. The desks deal with open loans, a few percent of all, so
 open and returned loans also have separate folders.
 
-A stream also keeps the guard tables of `sources.guards`. They follow each change by the rows that it
-touches, and are made anew only after the loans or links were replaced whole.
+A stream also keeps the guard tables of `sources.guards`. They follow each change by the rows that
+it touches, and are made anew only after the loans or links were replaced whole.
 """
 
 from collections.abc import Callable, Iterator
