@@ -13,7 +13,8 @@ LETTERS = range(97, 123)
 
 
 def index_of(passages, q=8, error_rate=0.1, min_chars=80):
-    return PassageIndex([np.array(codes, np.uint32) for codes in passages], q, error_rate, min_chars)
+    passages = [np.array(codes, np.uint32) for codes in passages]
+    return PassageIndex(passages, q, error_rate, min_chars)
 
 
 def spoilt(quote, n_edits, chance):
