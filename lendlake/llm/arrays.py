@@ -1,5 +1,7 @@
 """NumPy and Arrow steps that several operators use inside their tasks."""
 
+import ctypes
+import sys
 from collections.abc import Iterator
 from itertools import pairwise
 
@@ -45,8 +47,10 @@ def scramble(values: np.ndarray) -> np.ndarray:
 
 
 def return_freed_memory() -> None:
-    """Workers outlive their tasks, and Arrow would keep what its hash tables took."""
+    """Workers outlive their tasks, and Arrow and the C library would keep what arrays took."""
     pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
 
 
 def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

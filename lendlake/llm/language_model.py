@@ -23,7 +23,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendlake.functions.numbers import or_zero
-from lendlake.llm.arrays import distinct_sorted, return_freed_memory, scramble, text_slices
+from lendlake.llm.arrays import (
+    distinct_sorted,
+    return_freed_memory,
+    scramble,
+    slices_by_size,
+    text_slices,
+)
 from lendlake.llm.context_mixing import EVIDENCE, Spellings, Weights, sum_evidence
 from lendlake.llm.corpus import TextBlocks, or_empty
 from lendlake.llm.lm_words import tokenize, word_hashes
@@ -50,6 +56,7 @@ _PAIR_COUNT = np.dtype("<f4")
 _WORD_FACTS = np.dtype([("n", _COUNT), ("bits", "<f4")])
 _TEXT_BYTES = 1 << 22
 _WORDS_PER_FLUSH = 1_000_000
+_TOKENS_PER_STEP = 1 << 15
 _FIXED_POINT = 1 << 20
 _CARRIED = ("doc_id", "training", "count")
 _SUMS = """n_tokens long, n_bytes long, n_known long, logs double, bits array<double>,
@@ -193,19 +200,21 @@ def _learn_and_price(words: DataFrame, n_blocks: int) -> tuple[Weights, DataFram
 
 
 class _TextBlock:
-    """Some texts as the numbers of their distinct pairs of a word and the word before."""
+    """Some texts as the number of each token's `word`, and of its `pair` with the word before."""
 
     def __init__(self, rows: pa.Table, words: Lookup, pairs: Lookup):
         self.rows, self.words, self.pairs = rows.sort_by("lot"), words, pairs
         tokens, self.offsets = tokenize(self.rows["text"].combine_chunks())
         self.sizes = pc.binary_length(tokens.dictionary).to_numpy().astype(np.int64) + 1
+        # NumPy cannot reuse what Arrow took for splitting the texts.
+        return_freed_memory()
         self.word_keys = word_hashes(tokens.dictionary)
         # Rolling puts an end before the first word of every text, whichever text comes before it.
-        numbers, bits = tokens.indices.to_numpy().view(np.uint32), len(self.sizes).bit_length()
-        both, self.pair = distinct_sorted(np.roll(numbers, 1).astype(np.uint64) << bits | numbers)
-        self.before, self.word = both.view(np.int64) >> bits, both.view(np.int64) & (1 << bits) - 1
-        self.pair_keys = scramble(~self.word_keys)[self.before] + self.word_keys[self.word]
-        return_freed_memory()
+        self.word, bits = tokens.indices.to_numpy().view(np.uint32), len(self.sizes).bit_length()
+        both = np.roll(self.word, 1).astype(np.uint64) << bits | self.word
+        both, self.pair = distinct_sorted(both)
+        self.pair_keys = scramble(~self.word_keys).take(both.view(np.int64) >> bits)
+        self.pair_keys += self.word_keys.take(both.view(np.int64) & (1 << bits) - 1)
 
     def questions(self) -> pa.Table:
         number = self.rows["block"][0].as_py()
@@ -218,41 +227,46 @@ class _TextBlock:
     def sums(self, replies: pa.Table) -> pa.Table:
         """Each text's sums. `unseen_bits` is its cost if each pair is taken out of the counts."""
         facts = self.words.read(self.word_keys, replies)
-        n, together = facts["n"].copy(), self.pairs.read(self.pair_keys, replies)
-        word = self.word.take(self.pair)
-        bits, n_before = facts["bits"].astype(float).take(self.word), n.take(self.before)
+        together = self.pairs.read(self.pair_keys, replies)
+        steps = slices_by_size(np.diff(self.offsets), _TOKENS_PER_STEP)
+        sums = pa.concat_tables(self._sum_texts(texts, facts, together) for texts in steps)
+        return sums.combine_chunks()
+
+    def _sum_texts(self, texts: slice, facts: np.ndarray, together: np.ndarray) -> pa.Table:
+        tokens = slice(self.offsets[texts.start], self.offsets[texts.stop])
+        offsets = self.offsets[texts.start : texts.stop + 1] - tokens.start
+        per_text = partial(np.add.reduceat, indices=offsets[:-1])
+        facts, together = facts.take(self.word[tokens]), together.take(self.pair[tokens])
+        n, n_before, bits = facts["n"], np.roll(facts["n"], 1), facts["bits"].astype(float)
         return pa.table(
             {
-                **{name: self.rows[name] for name in _CARRIED},
-                "n_tokens": np.diff(self.offsets),
-                "n_bytes": self._per_text(self.sizes.take(word)),
-                "n_known": self._per_text(np.sign(n).take(word)),
-                "logs": self._per_text(np.log10(n + BASE_SMOOTHING).take(word)),
-                "bits": self._refined(bits, together, n_before),
-                "unseen_bits": self._refined(bits, together - 1, n_before - 1),
+                **{name: self.rows[name][texts] for name in _CARRIED},
+                "n_tokens": np.diff(offsets),
+                "n_bytes": per_text(self.sizes.take(self.word[tokens])),
+                "n_known": per_text(np.sign(n)),
+                "logs": per_text(np.log10(n + BASE_SMOOTHING)),
+                "bits": _refined(bits, together, n_before, offsets),
+                "unseen_bits": _refined(bits, together - 1, n_before - 1, offsets),
             }
         )
 
-    def _refined(self, bits: np.ndarray, together: np.ndarray, n_before: np.ndarray) -> pa.Array:
-        """For each text, -log2 of the product of q(word) under each of the `TRUSTS`."""
-        seen = np.flatnonzero((together > 0) & (n_before > 0))
-        is_seen, place = np.zeros(len(bits), bool), np.empty(len(bits), np.int32)
-        is_seen[seen], place[seen] = True, np.arange(len(seen))
-        n_new = self._per_text((~is_seen & (n_before > 0)).take(self.pair).astype(np.int32))
-        new_bits = self._per_text(np.where(is_seen, 0, bits).take(self.pair))
-
-        tokens = np.flatnonzero(is_seen.take(self.pair))
-        which, edges = place.take(self.pair.take(tokens)), np.searchsorted(tokens, self.offsets)
-        mixed = np.exp2(-bits[seen]).take(which)
-        lift = (together[seen] / n_before[seen]).take(which) - mixed
-        texts = np.flatnonzero(np.diff(edges))
-        costs = new_bits[:, None] - n_new[:, None] * np.log2(1 - np.array(TRUSTS))
-        for cost, trust in zip(costs.T, TRUSTS):
-            cost[texts] -= np.add.reduceat(np.log2(mixed + trust * lift), edges[texts])
-        return pa.ListArray.from_arrays(np.arange(0, costs.size + 1, len(TRUSTS)), costs.ravel())
-
-    def _per_text(self, values: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(values, self.offsets[:-1])
+
+def _refined(
+    bits: np.ndarray, together: np.ndarray, n_before: np.ndarray, offsets: np.ndarray
+) -> pa.Array:
+    """For each text, -log2 of the product of q(word) under each of the `TRUSTS`."""
+    is_seen = (together > 0) & (n_before > 0)
+    n_new = np.add.reduceat(~is_seen & (n_before > 0), offsets[:-1], dtype=np.int64)
+    new_bits = np.add.reduceat(np.where(is_seen, 0, bits), offsets[:-1])
+    costs = new_bits[:, None] - n_new[:, None] * np.log2(1 - np.array(TRUSTS))
+
+    seen = np.flatnonzero(is_seen)
+    mixed, edges = np.exp2(-bits.take(seen)), np.searchsorted(seen, offsets)
+    lift = together.take(seen) / n_before.take(seen) - mixed
+    texts = np.flatnonzero(np.diff(edges))
+    for cost, trust in zip(costs.T, TRUSTS):
+        cost[texts] -= np.add.reduceat(np.log2(mixed + trust * lift), edges[texts])
+    return pa.ListArray.from_arrays(np.arange(0, costs.size + 1, len(TRUSTS)), costs.ravel())
 
 
 def _per_token(per_text: pa.Array, offsets: np.ndarray) -> np.ndarray:

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from lendlake.llm.arrays import pack_runs, run_starts, unpack_runs
+from lendlake.llm.arrays import pack_runs, return_freed_memory, run_starts, unpack_runs
 
 MESSAGES = "topic string, receiver int, sender int, keys binary, values binary"
 # The sender of facts, which wants no answer.
@@ -78,14 +78,15 @@ class Lookup:
 
 def questions_of(rows: DataFrame, ask: Callable[[pa.Table], pa.Table]) -> DataFrame:
     """The messages that each `block` of the rows sends."""
-    return rows.groupBy("block").applyInArrow(lambda block: ask(block), MESSAGES)
+    return rows.groupBy("block").applyInArrow(lambda block: _tidied(ask(block)), MESSAGES)
 
 
 def replies_to(questions: DataFrame, *lookups: Lookup) -> DataFrame:
     """The shards' answers."""
     answer = {lookup.topic: lookup.answer for lookup in lookups}
-    in_shards = questions.groupBy("topic", "receiver")
-    return in_shards.applyInArrow(lambda key, asked: answer[key[0].as_py()](asked), MESSAGES)
+    return questions.groupBy("topic", "receiver").applyInArrow(
+        lambda key, asked: _tidied(answer[key[0].as_py()](asked)), MESSAGES
+    )
 
 
 def with_replies(
@@ -96,4 +97,10 @@ def with_replies(
 ) -> DataFrame:
     """What `finish` makes of each `block` of the rows and the replies to it."""
     paired = rows.toDF(*rows.columns).groupBy("block").cogroup(replies.groupBy("receiver"))
-    return paired.applyInArrow(lambda block, got: finish(block, got), schema)
+    return paired.applyInArrow(lambda block, got: _tidied(finish(block, got)), schema)
+
+
+def _tidied(result: pa.Table) -> pa.Table:
+    """The result of a step, once its working memory is free for the next."""
+    return_freed_memory()
+    return result
