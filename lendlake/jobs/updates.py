@@ -6,6 +6,7 @@ Both are read and rewritten only in the ranges of the keys that the new lines na
 """
 
 from collections.abc import Sequence
+from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,11 +20,12 @@ from lendlake.operators.ordering import with_next, with_row_number
 from lendlake.operators.statuses import ACCEPTED, accepted, refused
 from lendlake.schema import COPIES, IMPORT_LINES, LOANS, STORED_TABLES, USERS, Table
 from lendlake.session import map_concurrently, run_concurrently
+from lendlake.sources import files
 from lendlake.sources.import_lines import SOUND, UPDATE, parse_lines, select_lines, with_verdicts
 from lendlake.sources.keyed import KeyedTable
 from lendlake.sources.scratch import materialize, scratch_scope
 from lendlake.sources.snapshot import Snapshot
-from lendlake.sources.tables import read_table, read_tables
+from lendlake.sources.tables import read_table
 
 COPY_MOVES = "copy_moves"
 COPY_HISTORY = "copy_location_history"
@@ -169,21 +171,28 @@ def upsert_users(
 def copy_location_history(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Write which branch owned each copy from when to when, as numbered versions.
 
-    Updates to copies are collected across runs and the versions are derived from all of them, so a
-    late line corrects the versions around it.
+    Updates to copies are collected across runs and a copy's versions are derived from all of its
+    own, so a late line corrects the versions around it. A later run redoes only the copies that new
+    lines name, and rewrites only their ranges, unless the stored copies themselves have changed.
     """
-    snapshot = Snapshot.for_output(spark, target)
-    lines, copies = read_tables(spark, source, "import_lines", "copies")
-    new_lines = unseen(select_lines(lines, COPIES, UPDATE), snapshot.get(COPY_MOVES), "line_id")
-    moves = parse_lines(new_lines, COPIES).select(
-        "line_id", "verdict", "changed_at", "copy_id", "library_id"
-    )
-    snapshot.append(COPY_MOVES, moves)
-    sound_moves = snapshot[COPY_MOVES].where(F.col("verdict") == SOUND)
+    snapshot, tables = Snapshot.for_output(spark, target), Snapshot(spark, source)
+    moves, history = (KeyedTable(snapshot, name, COPIES.key) for name in (COPY_MOVES, COPY_HISTORY))
+    lines = select_lines(tables[IMPORT_LINES.name], COPIES, UPDATE)
+    parsed = parse_lines(unseen(lines, snapshot.get(COPY_MOVES), "line_id"), COPIES)
+    parsed = parsed.select("line_id", "verdict", "changed_at", "copy_id", "library_id")
+    is_sound = F.col("verdict") == SOUND
+    moved = snapshot.append(COPY_MOVES, parsed).where(is_sound)
+    origin = _state_of(tables, COPIES)
     with scratch_scope(spark):
-        history = snapshot.replace(COPY_HISTORY, location_versions(copies, sound_moves))
-    snapshot.publish()
-    return history
+        if snapshot.progress.get("history_origin") != origin:
+            history.write(location_versions(tables[COPIES.name], moves.read().where(is_sound)))
+        elif not moved.isEmpty():
+            moves.sort_in_loose_rows()
+            copies = keyed(tables, COPIES).look_up(moved).join(moved, COPIES.key, "semi")
+            versions = location_versions(materialize(copies), moves.look_up(moved).where(is_sound))
+            history.upsert(materialize(versions))
+    snapshot.publish(history_origin=origin)
+    return snapshot[COPY_HISTORY]
 
 
 def location_versions(copies: DataFrame, moves: DataFrame) -> DataFrame:
@@ -213,6 +222,15 @@ def location_versions(copies: DataFrame, moves: DataFrame) -> DataFrame:
     )
 
 
+def _state_of(tables: Snapshot, table: Table) -> str:
+    """A digest that changes with a table's files. Only plain ones can change in place."""
+    parts = [
+        (part.path, part.is_plain and files.fingerprint(tables.spark, part.path))
+        for part in tables.parts(table.name)
+    ]
+    return sha256(repr(parts).encode()).hexdigest()
+
+
 def _is_for(tables: Sequence[Table]) -> Column:
     return F.col("target_table").isin([table.name for table in tables])
 

@@ -184,6 +184,28 @@ def test_one_changed_row_leaves_all_other_folders_in_place(spark, tmp_path, targ
     assert bag(stored["loans"]) == loans
 
 
+def test_a_late_move_rewrites_one_range_of_the_location_history(spark, tmp_path, target):
+    def move(line_id, copy, library, days):
+        return line_id, 1, "copies", "update", NOON + timedelta(days), f"{copy}\t1\t{library}"
+
+    def n_rewritten():
+        before = Snapshot(spark, target).parts(updates.COPY_HISTORY)
+        history = updates.copy_location_history(spark, source, target)
+        assert_matches_sql(history, sql_twin(updates.copy_location_history), source)
+        return len({*before} - {*Snapshot(spark, target).parts(updates.COPY_HISTORY)})
+
+    lines = [move(1, 33, 2, 1), move(2, 33, 2, 5), move(3, 50, 4, 1)]
+    tables = {"copies": [(n, 1, 1) for n in range(60)], "import_lines": lines}
+    source = write_tables(tmp_path, tables)
+    with settings(spark, in_folders_of(10)):
+        updates.copy_location_history(spark, source, target)
+        assert n_rewritten() == 0
+        deliver(source, "import_lines", [move(4, 33, 3, 2), move(5, 99, 3, 2), move(6, 4, "x", 2)])
+        assert n_rewritten() == 1
+        deliver(source, "copies", [(99, 1, 1)])
+        assert n_rewritten() == 6
+
+
 def test_a_night_on_arranged_tables_equals_working_by_hand(spark, awkward, awkward_rows, target):
     outcomes, tables = advance(awkward_rows)
     with settings(spark, in_folders_of(25)):
