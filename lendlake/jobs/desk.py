@@ -11,15 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake import schema
-from lendlake.functions.loans import is_open
-from lendlake.jobs.loan_tables import (
-    append_rows,
-    keyed,
-    named_loans,
-    open_loans_of,
-    stored_rows,
-    update_open_loans,
-)
+from lendlake.jobs.loan_tables import append_rows, named_loans, stored_rows, update_open_loans
 from lendlake.operators.changes import unseen
 from lendlake.operators.checkouts import decide_checkouts, new_links, new_loans, with_copy_out
 from lendlake.operators.extensions import decide_extensions, new_due_dates
@@ -32,7 +24,7 @@ from lendlake.operators.returns import decide_returns, new_returned_dates
 from lendlake.operators.statuses import accepted
 from lendlake.session import map_concurrently, run_concurrently
 from lendlake.sources.desk import CHECKOUT, EXTEND, KINDS, LINK, RETURN, of_kind, once_each
-from lendlake.sources.guards import live_links
+from lendlake.sources.guards import borrower_holds, copy_holds, links_of
 from lendlake.sources.keyed import rows_named
 from lendlake.sources.scratch import materialize, scratch_scope
 from lendlake.sources.snapshot import Snapshot
@@ -69,18 +61,14 @@ def _decide_checkouts(requests: DataFrame, tables: Snapshot) -> DataFrame:
 
 
 def _decide_links(requests: DataFrame, tables: Snapshot) -> DataFrame:
-    links = live_links(tables, requests)
-    loans = named_loans(tables, requests.select("loan_id").union(links.select("loan_id")))
-    return decide_links(requests, loans, links, rows_named(tables, "copies", requests, "copy_id"))
+    loans, holds = named_loans(tables, requests), copy_holds(tables, requests)
+    return decide_links(requests, loans, holds, rows_named(tables, "copies", requests, "copy_id"))
 
 
 def _decide_links_per_borrower(requests: DataFrame, tables: Snapshot) -> DataFrame:
-    """From the named loans to their borrowers, to all that those have out, and to its links."""
-    named = materialize(named_loans(tables, requests).join(requests, "loan_id", "semi"))
-    loans = materialize(open_loans_of(tables, named).unionByName(named).distinct())
-    links = keyed(tables, schema.LINKS).look_up(loans.where(is_open()))
+    loans = materialize(named_loans(tables, requests).join(requests, "loan_id", "semi"))
     copies = rows_named(tables, "copies", requests, "copy_id")
-    return decide_links_per_borrower(requests, loans, links, copies)
+    return decide_links_per_borrower(requests, loans, borrower_holds(tables, loans), copies)
 
 
 def _decide_extensions(requests: DataFrame, tables: Snapshot) -> DataFrame:
@@ -222,7 +210,7 @@ def _replay(
         loans = loans.join(narrowed(hidden_loans, requests, "loan_id"), "loan_id", "anti")
     stored = stored_rows(snapshot, of_kind(requests, CHECKOUT, LINK))
     stored = stored._replace(used_loan_ids=union_all([stored.used_loan_ids, *reserved]))
-    decided = decide_log(requests, loans, stored)
+    decided = decide_log(requests, loans, links_of(snapshot, of_kind(requests, RETURN)), stored)
     unknown = requests.where(~F.col("kind").isin(*KINDS))
     unknown = unknown.withColumn("status", F.lit("unknown_kind"))
     logs = [*zip((rule.log for rule in _REPLAYED), decided), (UNKNOWN_KIND_LOG, unknown)]

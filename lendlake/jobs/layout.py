@@ -3,12 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendlake.jobs.loan_tables import keyed, prepare_for_lookups, replace_table, stored_rows
+from lendlake.jobs.loan_tables import (
+    keyed,
+    named_loans,
+    prepare_for_lookups,
+    replace_table,
+    stored_rows,
+)
 from lendlake.operators.checkouts import screen_checkouts, with_copy_out
-from lendlake.operators.joins import union_all
-from lendlake.schema import STORED_TABLES, Table
+from lendlake.operators.joins import skew_join, union_all
+from lendlake.operators.lending import with_loan
+from lendlake.operators.links import with_link_fault
+from lendlake.schema import COPIES, STORED_TABLES, Table
 from lendlake.session import map_concurrently
-from lendlake.sources.desk import CHECKOUT, of_kind, once_each
+from lendlake.sources.desk import CHECKOUT, LINK, of_kind, once_each
+from lendlake.sources.guards import borrower_holds, copy_holds
 from lendlake.sources.scratch import materialize
 from lendlake.sources.snapshot import Snapshot
 
@@ -49,3 +58,27 @@ def checkout_guards(spark: SparkSession, source: str) -> DataFrame:
     return screen_checkouts(with_copy_out(requests, stored), stored).select(
         "seq", "copy_id", "user_id", "copy_known", "user_known", "copy_out", "borrowed_today"
     )
+
+
+def link_guards(spark: SparkSession, source: str) -> DataFrame:
+    """How near each link request's copy and borrower already are to a limit. Nothing is changed.
+
+    Beside `loan_known`, `loan_open` and `copy_known` come `n_copy_holds`, the copy's links to open
+    loans, and `n_borrower_holds`, the copies that the loan's `borrower_id` has out. So the two
+    limit policies, or another limit, can be tried on the stored tables before either is applied.
+    """
+    tables = Snapshot(spark, source)
+    requests = once_each(of_kind(tables["desk_requests"], LINK))
+    requests = materialize(requests.select("seq", "loan_id", "copy_id"))
+    copies = keyed(tables, COPIES).look_up(requests)
+    screened = with_link_fault(with_loan(requests, named_loans(tables, requests)), copies)
+    screened = materialize(screened.withColumn("user_id", F.col("borrower_id")))
+    counts = {
+        "n_copy_holds": copy_holds(tables, screened),
+        "n_borrower_holds": borrower_holds(tables, screened),
+    }
+    for name, holds in counts.items():
+        holder = holds.columns[0]
+        screened = skew_join(screened, holds.toDF(holder, name), holder, "left").fillna({name: 0})
+    flags = "loan_known", "loan_open", "copy_known"
+    return screened.select("seq", "loan_id", "copy_id", "borrower_id", *flags, *counts)

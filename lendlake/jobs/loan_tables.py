@@ -4,11 +4,14 @@ Tables are kept in ranges of their key. The desks deal with open loans, a few pe
 open and returned loans also have separate folders.
 
 A stream also keeps the guard tables of `sources.guards`. They follow each change by the rows that
-it touches, and are made anew only after the loans or links were replaced whole.
+it touches, and are made anew only after the loans or links were replaced whole. Their counts come
+from a join of loans and links, so those two take turns to change while guard tables are kept: a
+loan and its link that arrive together are then counted exactly once, with whichever comes second.
 """
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,23 +20,27 @@ from lendlake.functions.loans import is_open
 from lendlake.operators.changes import decisive_ids, ids_in_use, update_by_key
 from lendlake.operators.checkouts import StoredRows, loan_ids_in_use
 from lendlake.operators.joins import union_all
-from lendlake.operators.lending import open_links
-from lendlake.operators.lookups import narrowed
 from lendlake.schema import COPIES, LINKS, LOANS, USERS, Table
-from lendlake.session import map_concurrently, run_concurrently
+from lendlake.session import run_concurrently
 from lendlake.sources.guards import (
-    BORROWER_LOANS,
+    BORROWER_DAYS,
     GUARD_TABLES,
-    LIVE_LINKS,
+    OPEN,
+    RETURNED,
+    TALLIES,
     USED_LOAN_IDS,
-    live_links,
+    Tally,
+    copy_holds,
+    keeps_guards,
+    link_entries,
+    links_of,
+    loan_entries,
+    open_loans,
 )
 from lendlake.sources.keyed import Folder, KeyedTable
 from lendlake.sources.scratch import materialize, scratch_scope
 from lendlake.sources.snapshot import Snapshot
 
-OPEN, RETURNED = "open", "returned"
-
 
 def keyed(snapshot: Snapshot, table: Table) -> KeyedTable:
     """A stored table by its key. Links have none, and lie by their loan."""
@@ -56,13 +63,20 @@ def change_rows(
 
 
 def append_rows(snapshot: Snapshot, table: Table, rows: DataFrame) -> None:
-    """Add rows to a stored table, and to the guard tables that are kept."""
-    written = snapshot.append(table.name, rows)
-    if table == LINKS and LIVE_LINKS in snapshot:
-        snapshot.append(LIVE_LINKS, written)
-    if table == LOANS and BORROWER_LOANS in snapshot:
-        snapshot.append(BORROWER_LOANS, _as_borrower_loans(written))
-        _note_ids(snapshot, written)
+    """Add rows to a stored table, and count them in the guard tables if those are kept."""
+    if table not in (LOANS, LINKS) or not keeps_guards(snapshot):
+        snapshot.append(table.name, rows)
+        return
+    with snapshot.turn:
+        written = snapshot.append(table.name, rows)
+        if table == LINKS:
+            entries = link_entries(written, open_loans(snapshot, written))
+        else:
+            # Stored links may have named these loans before they existed.
+            adopted = link_entries(links_of(snapshot, written), written)
+            entries = loan_entries(written).union(adopted)
+            _note_ids(snapshot, written)
+    _in_each_tally(Tally.add, snapshot, entries)
 
 
 def update_returned_loans(snapshot: Snapshot, where: Column, columns: dict[str, Column]) -> None:
@@ -76,7 +90,7 @@ def update_returned_loans(snapshot: Snapshot, where: Column, columns: dict[str,
 
 
 def update_open_loans(snapshot: Snapshot, *changes: DataFrame) -> None:
-    """Set due or returned dates by `loan_id`. All changes must be to open loans."""
+    """Set due or returned dates of open loans by `loan_id`. One change has each column."""
 
     def updated(loans: DataFrame) -> DataFrame:
         still_out = loans.where(is_open())
@@ -86,20 +100,11 @@ def update_open_loans(snapshot: Snapshot, *changes: DataFrame) -> None:
         return still_out.unionByName(loans.where(~is_open()))
 
     touched = union_all(change.select(LOANS.key) for change in changes)
-    keyed(snapshot, LOANS).without(RETURNED).rewrite(touched, updated)
-
-
-def open_loans(snapshot: Snapshot, naming: DataFrame) -> DataFrame:
-    """At least the open loans that rows are `naming`. No folder of returned ones is opened."""
-    return keyed(snapshot, LOANS).without(RETURNED).look_up(naming).where(is_open())
-
-
-def open_loans_of(snapshot: Snapshot, borrowers: DataFrame) -> DataFrame:
-    """At least the open loans of the users that the rows of `borrowers` name."""
-    if BORROWER_LOANS in snapshot:
-        return open_loans(snapshot, _borrower_loans(snapshot).look_up(borrowers))
-    current = keyed(snapshot, LOANS).without(RETURNED).read()
-    return narrowed(current, borrowers, USERS.key).where(is_open())
+    with snapshot.turn:
+        for change in changes:
+            if "returned_date" in change.columns and keeps_guards(snapshot):
+                _release_copies(snapshot, change.where(~is_open()))
+        keyed(snapshot, LOANS).without(RETURNED).rewrite(touched, updated)
 
 
 def named_loans(snapshot: Snapshot, requests: DataFrame) -> DataFrame:
@@ -115,96 +120,78 @@ def named_loans(snapshot: Snapshot, requests: DataFrame) -> DataFrame:
 def stored_rows(snapshot: Snapshot, requests: DataFrame) -> StoredRows:
     """What the tables say about the copies and users that `requests` name."""
 
-    def held_copies() -> DataFrame:
-        links = live_links(snapshot, requests)
-        return open_links(links, open_loans(snapshot, links))
-
     def loan_history() -> tuple[DataFrame, DataFrame]:
-        if BORROWER_LOANS in snapshot:
-            return _borrower_loans(snapshot).look_up(requests), snapshot[USED_LOAN_IDS]
+        if keeps_guards(snapshot):
+            return BORROWER_DAYS.look_up(snapshot, requests), snapshot[USED_LOAN_IDS]
         loans = snapshot[LOANS.name]
         return loans, loan_ids_in_use(loans, snapshot[LINKS.name])
 
-    copies, users, held, (loan_days, used) = run_concurrently(
+    copies, users, holds, (loan_days, used) = run_concurrently(
         snapshot.spark,
         lambda: keyed(snapshot, COPIES).look_up(requests),
         lambda: keyed(snapshot, USERS).look_up(requests),
-        held_copies,
+        lambda: copy_holds(snapshot, requests),
         loan_history,
     )
-    return StoredRows(copies, users, held, loan_days, used)
+    return StoredRows(copies, users, holds, loan_days, used)
 
 
 def prepare_for_lookups(snapshot: Snapshot) -> None:
     """Make the guard tables if they are missing, and sort loose rows in where there are many."""
-    if BORROWER_LOANS not in snapshot:
+    if not keeps_guards(snapshot):
         loans, links = snapshot[LOANS.name], snapshot[LINKS.name]
-        live = links.join(loans.where(~is_open()), LOANS.key, "anti")
+        entries = loan_entries(loans).union(link_entries(links, loans))
         run_concurrently(
             snapshot.spark,
-            lambda: _live_links(snapshot).write(live),
-            lambda: _borrower_loans(snapshot).write(_as_borrower_loans(loans)),
+            lambda: _in_each_tally(Tally.write, snapshot, entries),
             lambda: snapshot.replace(USED_LOAN_IDS, decisive_ids(loan_ids_in_use(loans, links))),
         )
-    stored = [keyed(snapshot, table) for table in (COPIES, USERS, LOANS)]
-    asked = [*stored, _live_links(snapshot), _borrower_loans(snapshot)]
-    map_concurrently(snapshot.spark, KeyedTable.sort_in_loose_rows, asked)
-
-
-def _live_links(snapshot: Snapshot) -> KeyedTable:
-    return KeyedTable(snapshot, LIVE_LINKS, COPIES.key)
-
-
-def _borrower_loans(snapshot: Snapshot) -> KeyedTable:
-    return KeyedTable(snapshot, BORROWER_LOANS, USERS.key)
-
-
-def _as_borrower_loans(loans: DataFrame) -> DataFrame:
-    return loans.select("user_id", "loan_id", "loan_date").dropna(subset="user_id")
+    run_concurrently(
+        snapshot.spark,
+        *(keyed(snapshot, table).sort_in_loose_rows for table in (COPIES, USERS, LOANS, LINKS)),
+        *(partial(tally.sort_in_loose_rows, snapshot) for tally in TALLIES),
+    )
 
 
 @contextmanager
 def _guards_following(snapshot: Snapshot, table: Table, touched: DataFrame) -> Iterator[None]:
     """Bring the guard tables in line with what the block does to a table's `touched` keys."""
-    if table != LOANS or BORROWER_LOANS not in snapshot:
+    if table != LOANS or not keeps_guards(snapshot):
         _outdate_guards(snapshot, table)
         yield
         return
-    with scratch_scope(snapshot.spark):
+    with snapshot.turn, scratch_scope(snapshot.spark):
         touched = materialize(touched.select(LOANS.key))
-        before = _rows_of(snapshot, LOANS, touched)
+        before = _loans_with_ids(snapshot, touched)
         yield
-        after = _rows_of(snapshot, LOANS, touched)
+        after = _loans_with_ids(snapshot, touched)
+        links = links_of(snapshot, before.unionByName(after).where(is_open()))
+        entries = union_all(
+            loan_entries(loans, sign).union(link_entries(links, loans, sign))
+            for loans, sign in ((before, -1), (after, 1))
+        )
         run_concurrently(
             snapshot.spark,
-            lambda: _move_borrower_loans(snapshot, before, after),
-            lambda: _revive_links(snapshot, before, after),
+            lambda: _in_each_tally(Tally.correct, snapshot, entries),
             lambda: _note_ids(snapshot, after),
         )
 
 
-def _rows_of(snapshot: Snapshot, table: Table, loans: DataFrame) -> DataFrame:
-    """Exactly the stored loans, or links, that have the ids of these `loans`."""
-    return materialize(keyed(snapshot, table).look_up(loans).join(loans, LOANS.key, "semi"))
+def _loans_with_ids(snapshot: Snapshot, ids: DataFrame) -> DataFrame:
+    return materialize(keyed(snapshot, LOANS).look_up(ids).join(ids, LOANS.key, "semi"))
 
 
-def _move_borrower_loans(snapshot: Snapshot, before: DataFrame, after: DataFrame) -> None:
-    """Only the ranges of users who lose an entry are rewritten. New entries are appended."""
-    before, after = _as_borrower_loans(before), _as_borrower_loans(after)
-    gone, new = materialize(before.subtract(after)), materialize(after.subtract(before))
-    if not gone.isEmpty():
-        _borrower_loans(snapshot).rewrite(gone, lambda rows: rows.join(gone, LOANS.key, "anti"))
-    if not new.isEmpty():
-        snapshot.append(BORROWER_LOANS, new)
+def _release_copies(snapshot: Snapshot, returns: DataFrame) -> None:
+    """Stop counting the links of loans that are about to be closed."""
+    closing = open_loans(snapshot, returns).join(returns, LOANS.key, "semi")
+    _in_each_tally(Tally.add, snapshot, link_entries(links_of(snapshot, returns), closing, -1))
 
 
-def _revive_links(snapshot: Snapshot, before: DataFrame, after: DataFrame) -> None:
-    """Add the links of reopened loans. Some may still be there, and repeats count toward limits."""
-    reopened = materialize(after.where(is_open()).join(before.where(is_open()), LOANS.key, "anti"))
-    if not reopened.isEmpty():
-        links = _rows_of(snapshot, LINKS, reopened).dropna()
-        listed = _live_links(snapshot).look_up(links).select(links.columns)
-        snapshot.append(LIVE_LINKS, links.exceptAll(listed))
+def _in_each_tally(
+    step: Callable[[Tally, Snapshot, DataFrame], None], snapshot: Snapshot, entries: DataFrame
+) -> None:
+    steps = (partial(step, tally, snapshot, entries) for tally in TALLIES)
+    run_concurrently(snapshot.spark, *steps)
 
 
 def _note_ids(snapshot: Snapshot, loans: DataFrame) -> None:

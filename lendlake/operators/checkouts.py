@@ -18,20 +18,20 @@ from lendlake.sources.scratch import materialize
 class StoredRows(NamedTuple):
     """What is stored about at least the copies and users that some requests name.
 
-    `open_links` are their links to open loans, `loan_days` has the `user_id` and `loan_date` of
-    their loans, and `used_loan_ids` comes from `loan_ids_in_use`.
+    `holds` is `lending.holds_by` copy, `loan_days` has the `user_id` and `loan_date` of their
+    loans, and `used_loan_ids` comes from `loan_ids_in_use`.
     """
 
     copies: DataFrame
     users: DataFrame
-    open_links: DataFrame
+    holds: DataFrame
     loan_days: DataFrame
     used_loan_ids: DataFrame
 
 
 def with_copy_out(requests: DataFrame, stored: StoredRows) -> DataFrame:
     """Add `copy_out`: whether the requested copy is on an open loan."""
-    return with_flag(requests, stored.open_links.select("copy_id").distinct(), "copy_out")
+    return with_flag(requests, stored.holds.select("copy_id"), "copy_out")
 
 
 def decide_checkouts(

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from lendlake.operators.changes import ids_in_use, with_new_ids
 from lendlake.operators.joins import skew_join, union_all, with_flag
+from lendlake.operators.lending import holds_by
 from lendlake.operators.links import decide_links
 from lendlake.operators.loan_dates import erase_later_returns, fill_due_dates
 from lendlake.operators.statuses import ACCEPTED, accepted
 from lendlake.schema import COPIES, LINKS, LOANS, STORED_TABLES, Table
-from lendlake.sources.guards import live_links
+from lendlake.sources.guards import copy_holds, links_of
 from lendlake.sources.import_lines import SOUND, named_ids, parse_lines
 from lendlake.sources.keyed import highest_key, rows_named
 from lendlake.sources.scratch import materialize
@@ -121,11 +122,14 @@ def _decide_link_inserts(
 ) -> DataFrame:
     parsed = materialize(parse_lines(lines, table))
     requests = parsed.where(F.col("verdict") == SOUND).withColumnRenamed("line_id", "seq")
-    links = live_links(tables, requests)
-    loan_ids = requests.select(LOANS.key).union(links.select(LOANS.key))
-    loans = _known_rows(tables, offered, LOANS.name, loan_ids)
+    holds = copy_holds(tables, requests)
+    if offered and LOANS.name in offered:
+        # Stored links that name an offered loan hold their copies from now on.
+        new_loans = offered[LOANS.name]
+        holds = holds.union(holds_by(COPIES.key, links_of(tables, new_loans), new_loans))
+    loans = _known_rows(tables, offered, LOANS.name, requests)
     copies = _known_rows(tables, offered, COPIES.name, requests)
-    decided = decide_links(requests, loans, links, copies)
+    decided = decide_links(requests, loans, holds, copies)
     statuses = decided.select(F.col("seq").alias("line_id"), "status").replace(
         ["unknown_loan", "unknown_copy"], ORPHAN, "status"
     )

@@ -16,6 +16,12 @@ def open_links(links: DataFrame, loans: DataFrame) -> DataFrame:
     return links.join(loans.where(is_open()), "loan_id")
 
 
+def holds_by(holder: str, links: DataFrame, loans: DataFrame) -> DataFrame:
+    """Per `copy_id` or `user_id` that has any: `n_open`, its links of a copy to an open loan."""
+    held = open_links(links.dropna(), loans).dropna(subset=holder)
+    return held.groupBy(holder).agg(F.count("*").alias("n_open"))
+
+
 def registered_links(links: DataFrame, loans: DataFrame, users: DataFrame) -> DataFrame:
     """The links whose loan belongs to a stored user, with that `user_id`."""
     return links.join(loans.select("loan_id", "user_id").join(users, "user_id", "semi"), "loan_id")

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendlake.operators.joins import skew_join, with_flag
-from lendlake.operators.lending import open_links, with_loan
+from lendlake.operators.lending import with_loan
 from lendlake.operators.statuses import ACCEPTED
 from lendlake.policy import OPEN_LINK_LIMIT
 from lendlake.sources.scratch import materialize
@@ -13,33 +13,38 @@ from lendlake.sources.scratch import materialize
 def decide_links(
     requests: DataFrame,
     loans: DataFrame,
-    links: DataFrame,
+    holds: DataFrame,
     copies: DataFrame,
     limit: int = OPEN_LINK_LIMIT,
 ) -> DataFrame:
     """Decide link requests in `seq` order, allowing each copy `limit` links to open loans.
 
     A request for a null or returned loan can be refused by the limit but does not count toward it.
-    The tables need hold only the copies asked for, their links, and the loans that either names.
+    `holds` is `lending.holds_by` copy. The tables need have only the loans and copies asked for.
     """
-    held = open_links(links, loans).select("copy_id")
-    decided = _decide(requests, loans, copies, held, limit)
+    decided = _decide(requests, loans, copies, taken_places(holds, limit), limit)
     return decided.select("seq", "loan_id", "copy_id", "status")
 
 
 def decide_links_per_borrower(
     requests: DataFrame,
     loans: DataFrame,
-    links: DataFrame,
+    holds: DataFrame,
     copies: DataFrame,
     limit: int = OPEN_LINK_LIMIT,
 ) -> DataFrame:
-    """Like `decide_links`, but the limit is on the copies that the loan's borrower holds."""
-    held = open_links(links.dropna(), loans).select(F.col("user_id").alias("borrower_id"))
+    """Like `decide_links`, but the limit is on the loan's borrower, and `holds` are by user."""
+    held = taken_places(holds, limit).withColumnRenamed("user_id", "borrower_id")
     decided = _decide(requests, loans, copies, held, limit)
     return decided.select("seq", "loan_id", "copy_id", "borrower_id", "status")
 
 
+def taken_places(holds: DataFrame, limit: int) -> DataFrame:
+    """Each holder once for each of its `n_open` links, but no more than `limit` times."""
+    places = F.array_repeat(F.lit(0), F.least("n_open", F.lit(limit)).cast("int"))
+    return holds.withColumn("n_open", F.explode(places)).drop("n_open")
+
+
 def with_link_fault(requests: DataFrame, copies: DataFrame) -> DataFrame:
     """Add `fault` to requests that carry `with_loan`: `unknown_loan`, `unknown_copy` or null.
 
@@ -61,7 +66,7 @@ def _decide(
 ) -> DataFrame:
     """Find the link that takes each holder's last place, and refuse whatever comes after it.
 
-    `held` names the holder of each stored link; those have no `seq` and rank first. Spark trims
+    `held` names the holder of each taken place; those have no `seq` and rank first. Spark trims
     each holder to `limit` rows per task before the shuffle, so a popular one is as cheap as any.
     """
     (holder,) = held.columns

@@ -22,7 +22,7 @@ from lendlake.operators.checkouts import StoredRows, decide_checkouts
 from lendlake.operators.extensions import decide_extensions
 from lendlake.operators.joins import skew_join
 from lendlake.operators.lending import with_loan
-from lendlake.operators.links import link_status, with_link_fault
+from lendlake.operators.links import link_status, taken_places, with_link_fault
 from lendlake.operators.returns import decide_returns
 from lendlake.operators.state_machine import StateMachine
 from lendlake.operators.statuses import accepted
@@ -45,11 +45,16 @@ class LogDecisions(NamedTuple):
 
 
 def decide_log(
-    requests: DataFrame, loans: DataFrame, stored: StoredRows, limit: int = OPEN_LINK_LIMIT
+    requests: DataFrame,
+    loans: DataFrame,
+    links: DataFrame,
+    stored: StoredRows,
+    limit: int = OPEN_LINK_LIMIT,
 ) -> LogDecisions:
     """Decide requests of all four kinds as if one at a time in `seq` order.
 
-    Requests can name only `loans`, and never those that the log itself creates.
+    Requests can name only `loans`, and never those that the log itself creates. `links` has at
+    least those of the loans that returns name.
     """
     spark = requests.sparkSession
     naming = materialize(with_loan(of_kind(requests, LINK, EXTEND, RETURN), loans))
@@ -63,9 +68,8 @@ def decide_log(
     def checkouts_and_links() -> tuple[DataFrame, DataFrame]:
         linking = with_link_fault(of_kind(naming, LINK), stored.copies)
         linking = linking.join(closings, "loan_id", "left").withColumn("until", _open_until())
-        linking, places = map_concurrently(
-            spark, materialize, [linking, _stored_places(stored.open_links, closings, limit)]
-        )
+        places = _stored_places(stored.holds, links, closings, limit)
+        linking, places = map_concurrently(spark, materialize, [linking, places])
         lending = _with_copy_out(of_kind(requests, CHECKOUT), linking, places, limit)
         checkouts = materialize(decide_checkouts(lending, stored))
         return checkouts, _decide_links(linking, checkouts, places)
@@ -79,7 +83,9 @@ def _open_until() -> Column:
     return F.when(F.col("loan_open"), F.coalesce("closed_at", F.lit(_NEVER))).otherwise(_ALWAYS)
 
 
-def _stored_places(open_links: DataFrame, closings: DataFrame, limit: int) -> DataFrame:
+def _stored_places(
+    holds: DataFrame, links: DataFrame, closings: DataFrame, limit: int
+) -> DataFrame:
     """Per copy, when each of its `limit` places is freed by the stored links, earliest first.
 
     Where more links than that are stored, only those that stay longest matter.
@@ -89,9 +95,16 @@ def _stored_places(open_links: DataFrame, closings: DataFrame, limit: int) -> Da
         F.max(F.when(F.col("rank") == limit - n, F.col("until"))).alias(f"place_{n}")
         for n in range(limit)
     ]
+    ending = skew_join(links.dropna(), closings, "loan_id").select("copy_id", "closed_at")
+    staying = (
+        holds.union(ending.select("copy_id", F.lit(-1)))
+        .groupBy("copy_id")
+        .agg(F.sum("n_open").alias("n_open"))
+    )
     return (
-        skew_join(open_links.dropna(subset="copy_id"), closings, "loan_id", "left")
-        .select("copy_id", F.coalesce("closed_at", F.lit(_NEVER)).alias("until"))
+        taken_places(staying, limit)
+        .withColumn("until", F.lit(_NEVER))
+        .union(ending)
         .withColumn("rank", F.row_number().over(longest_first))
         .where(F.col("rank") <= limit)
         .groupBy("copy_id")

@@ -1,29 +1,125 @@
-"""The guard tables, which answer the desks' questions by other columns than a key.
+"""The guard tables, which answer the desks' questions without reading loans or links.
 
-- `live_links`, by copy: at least the links whose loan is not returned.
-- `borrower_loans`, by user: the id and date of each of their loans.
+- `copy_holds`, by copy: `n_open`, its links to open loans.
+- `borrower_days`, by user and loan date: `n_loans`, and `n_open`, the copies still out on them.
 - `used_loan_ids`: the few ids that decide which ones a new loan may have.
 
-`jobs.loan_tables` makes them and keeps them current.
+The first two are counts, so a copy that a million readers hold is as cheap to ask about as any.
+A change appends what it adds or takes away, and a lookup sums that up. `jobs.loan_tables` makes the
+tables and keeps them current. Where they are not kept, the answers come from the loans and links.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from lendlake.functions.loans import is_open
+from lendlake.operators.lending import holds_by, open_links
 from lendlake.operators.lookups import narrowed
-from lendlake.schema import COPIES, LINKS
-from lendlake.sources.keyed import rows_named
+from lendlake.schema import COPIES, LINKS, LOANS, USERS
+from lendlake.sources.keyed import KeyedTable, rows_named
+from lendlake.sources.scratch import materialize
 from lendlake.sources.snapshot import Snapshot
 from lendlake.sources.tables import Tables
 
-GUARD_TABLES = ("live_links", "borrower_loans", "used_loan_ids")
-LIVE_LINKS, BORROWER_LOANS, USED_LOAN_IDS = GUARD_TABLES
+# The tiers of the loans table.
+OPEN, RETURNED = "open", "returned"
+
+
+@dataclass(frozen=True)
+class Tally:
+    """A table of sums `by` some columns, kept in ranges of the first. A sum may be in many rows."""
+
+    name: str
+    by: tuple[str, ...]
+    counts: tuple[str, ...]
+
+    def look_up(self, snapshot: Snapshot, naming: DataFrame) -> DataFrame:
+        """The sums other than zero for the keys that rows are `naming`. Others may be partial."""
+        return self._summed(self._table(snapshot).look_up(naming))
+
+    def write(self, snapshot: Snapshot, entries: DataFrame) -> None:
+        """Make the table anew from all entries."""
+        self._table(snapshot).write(self._summed(entries))
+
+    def add(self, snapshot: Snapshot, entries: DataFrame) -> None:
+        """Count more entries, of either sign, without rewriting anything."""
+        snapshot.append(self.name, self._summed(entries))
+
+    def correct(self, snapshot: Snapshot, entries: DataFrame) -> None:
+        """Like `add`, but rewrite the ranges where a sum falls, so that no trace of it stays."""
+        changes = materialize(self._summed(entries))
+        falling = changes.where(F.least(F.lit(0), *self.counts) < 0)
+        if not falling.isEmpty():
+            table = self._table(snapshot)
+            table.rewrite(falling, lambda stored: self._summed(stored.unionByName(changes)))
+        elif not changes.isEmpty():
+            snapshot.append(self.name, changes)
+
+    def sort_in_loose_rows(self, snapshot: Snapshot) -> None:
+        """Sum up what was appended and add it to its ranges, once there is enough of it."""
+        self._table(snapshot).sort_in_loose_rows(self._summed)
+
+    def _table(self, snapshot: Snapshot) -> KeyedTable:
+        return KeyedTable(snapshot, self.name, self.by[0])
+
+    def _summed(self, entries: DataFrame) -> DataFrame:
+        groups = entries.dropna(subset=self.by[0]).groupBy(*self.by)
+        sums = groups.agg(*(F.sum(name).alias(name) for name in self.counts))
+        return sums.where(F.greatest(F.lit(0), *map(F.abs, self.counts)) > 0)
+
+
+COPY_HOLDS = Tally("copy_holds", ("copy_id",), ("n_open",))
+BORROWER_DAYS = Tally("borrower_days", ("user_id", "loan_date"), ("n_loans", "n_open"))
+TALLIES = (COPY_HOLDS, BORROWER_DAYS)
+USED_LOAN_IDS = "used_loan_ids"
+GUARD_TABLES = (*(tally.name for tally in TALLIES), USED_LOAN_IDS)
+
+
+def keeps_guards(tables: Tables) -> bool:
+    """Only a snapshot's guard tables are trusted, since plain frames may have changed alone."""
+    return isinstance(tables, Snapshot) and all(name in tables for name in GUARD_TABLES)
+
+
+def loan_entries(loans: DataFrame, sign: int = 1) -> DataFrame:
+    """What loans add to the `TALLIES`, apart from their links; with -1, what their going takes."""
+    return _entries(loans.withColumn("copy_id", F.lit(None).cast("long")), sign, 0)
+
+
+def link_entries(links: DataFrame, loans: DataFrame, sign: int = 1) -> DataFrame:
+    """Likewise for the links that put a copy on an open one of `loans`."""
+    return _entries(open_links(links.dropna(), loans), 0, sign)
+
+
+def open_loans(tables: Tables, naming: DataFrame) -> DataFrame:
+    """At least the open loans that rows are `naming`. No folder of returned ones is opened."""
+    return rows_named(tables, LOANS.name, naming, LOANS.key, RETURNED).where(is_open())
+
+
+def links_of(tables: Tables, naming: DataFrame) -> DataFrame:
+    """At least the links of the loans that rows are `naming`."""
+    return rows_named(tables, LINKS.name, naming, LOANS.key)
+
+
+def copy_holds(tables: Tables, naming: DataFrame) -> DataFrame:
+    """`holds_by` copy, true at least for the copies that rows are `naming`."""
+    if keeps_guards(tables):
+        return COPY_HOLDS.look_up(tables, naming).where(F.col("n_open") > 0)
+    links = narrowed(tables[LINKS.name], naming, COPIES.key)
+    return holds_by(COPIES.key, links, open_loans(tables, links))
+
 
+def borrower_holds(snapshot: Snapshot, naming: DataFrame) -> DataFrame:
+    """`holds_by` user, true at least for the users that rows are `naming`."""
+    if keeps_guards(snapshot):
+        days = BORROWER_DAYS.look_up(snapshot, naming).where(F.col("n_open") > 0)
+        return days.groupBy(USERS.key).agg(F.sum("n_open").alias("n_open"))
+    current = KeyedTable(snapshot, LOANS.name, LOANS.key).without(RETURNED).read()
+    loans = materialize(narrowed(current, naming, USERS.key).where(is_open()))
+    return holds_by(USERS.key, links_of(snapshot, loans), loans)
 
-def live_links(tables: Tables, naming: DataFrame) -> DataFrame:
-    """At least those links of the copies that rows are `naming` whose loan is not returned.
 
-    Only a snapshot's guard table is trusted, since plain frames may have been changed without it.
-    """
-    if isinstance(tables, Snapshot) and LIVE_LINKS in tables:
-        return rows_named(tables, LIVE_LINKS, naming, COPIES.key)
-    return narrowed(tables[LINKS.name], naming, COPIES.key)
+def _entries(rows: DataFrame, n_loans: int, n_open: int) -> DataFrame:
+    counts = F.lit(n_loans).alias("n_loans"), F.lit(n_open).alias("n_open")
+    return rows.select("copy_id", "user_id", "loan_date", *counts)

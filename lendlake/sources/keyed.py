@@ -98,11 +98,15 @@ class KeyedTable:
         else:
             self.write(rows)
 
-    def sort_in_loose_rows(self) -> None:
-        """Add the loose rows to their ranges, if they are enough to slow lookups down."""
+    def sort_in_loose_rows(self, condense: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        """Add the loose rows to their ranges, if they are enough to slow lookups down.
+
+        `condense` may first put fewer rows that mean the same in their place.
+        """
         if None in self.snapshot.partitions(self.name):
             loose = self.snapshot.read(self.name, [None])
             if loose.count() > _LOOSE_SHARE * rows_per_folder(self.snapshot.spark):
+                loose = condense(loose) if condense else loose
                 self._store(loose, self._split(self._lows(), loose), [None])
 
     def _folders(self) -> dict[str | None, Folder]:
@@ -160,10 +164,12 @@ def rows_per_folder(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_FOLDER_SETTING, str(ROWS_PER_FOLDER)))
 
 
-def rows_named(tables: Tables, name: str, rows: DataFrame, key: str) -> DataFrame:
-    """`KeyedTable.look_up` by a table's primary `key`, also for tables that are plain frames."""
+def rows_named(
+    tables: Tables, name: str, rows: DataFrame, key: str, *skipped_tiers: str
+) -> DataFrame:
+    """`KeyedTable.look_up` by the `key` of a table's ranges, also for plain frames."""
     if isinstance(tables, Snapshot):
-        return KeyedTable(tables, name, key).look_up(rows)
+        return KeyedTable(tables, name, key, skipped_tiers=skipped_tiers).look_up(rows)
     return narrowed(tables[name], rows, key)
 
 

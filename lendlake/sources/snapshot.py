@@ -58,7 +58,8 @@ class Snapshot(Mapping[str, DataFrame]):
 
     A folder without published versions is read as plain `<table>.parquet` files or folders under
     their declared schemas. `progress` holds jobs' bookmarks and is published with the tables.
-    A folder takes one writing job at a time.
+    A folder takes one writing job at a time. Its threads hold `turn` for changes that must not
+    overlap.
     """
 
     def __init__(self, spark: SparkSession, folder: str, version: int | None = None):
@@ -66,7 +67,7 @@ class Snapshot(Mapping[str, DataFrame]):
         self.folder = files.qualify(spark, str(folder))
         self.progress: dict[str, Any] = {}
         self._tables: dict[str, _Listing] = {}
-        self._lock = Lock()
+        self._lock, self.turn = Lock(), Lock()
         self.version = self._newest(_VERSIONS) if version is None else version
         if self.version:
             self._load(self._path(_VERSIONS, self.version))

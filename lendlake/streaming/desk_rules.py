@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from lendlake.functions.loans import is_open
 from lendlake.jobs.desk import CHECKOUTS, EXTENSIONS, LINKS, RETURNS, DeskRule
-from lendlake.jobs.loan_tables import open_loans, prepare_for_lookups
+from lendlake.jobs.loan_tables import prepare_for_lookups
 from lendlake.operators.statuses import ACCEPTED, accepted
+from lendlake.sources.guards import open_loans
 from lendlake.sources.keyed import KeyedTable
 from lendlake.sources.scratch import materialize
 from lendlake.sources.snapshot import Snapshot

@@ -4,20 +4,22 @@ from collections import Counter
 from datetime import date, timedelta
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from lendlake.catalog import sql_twin
-from lendlake.jobs.desk import admit_links_per_user
-from lendlake.jobs.inserts import insert_loans
-from lendlake.jobs.layout import checkout_guards
+from lendlake.jobs.desk import admit_links_per_user, replay_desk_log
+from lendlake.jobs.inserts import import_new_rows, insert_loans
+from lendlake.jobs.layout import checkout_guards, link_guards
 from lendlake.jobs.loan_tables import append_rows, prepare_for_lookups, replace_table
 from lendlake.jobs.merging import merge_duplicate_records
+from lendlake.jobs.nightly import advance_snapshot
 from lendlake.jobs.retention import purge_borrower_history
 from lendlake.jobs.updates import merge_loan_changes
 from lendlake.operators.changes import with_new_ids
 from lendlake.schema import LINKS
 from lendlake.sources.files import LOOKUP_PAGE_ROWS
-from lendlake.sources.guards import BORROWER_LOANS, LIVE_LINKS
+from lendlake.sources.guards import BORROWER_DAYS, COPY_HOLDS
 from lendlake.sources.keyed import KeyedTable
 from lendlake.sources.snapshot import Snapshot
 from tests.support import (
@@ -42,6 +44,24 @@ def arranged(spark, source, target):
     return snapshot
 
 
+def assert_guards_equal_a_recount(snapshot):
+    counted, kept = Counter(), Counter()
+    still_out = {}
+    for loan, _, user, day, _, returned in bag(snapshot["loans"]):
+        counted["loans", user, day] += 1
+        if returned is None:
+            still_out[loan] = user, day
+    for loan, copy in bag(snapshot[LINKS.name]):
+        if loan in still_out and copy is not None:
+            counted.update([("copy", copy), ("held", *still_out[loan])])
+    for copy, n_open in bag(snapshot[COPY_HOLDS.name]):
+        kept["copy", copy] += n_open
+    for user, day, n_loans, n_open in bag(snapshot[BORROWER_DAYS.name]):
+        kept.update({("loans", user, day): n_loans, ("held", user, day): n_open})
+    expected = {key: n for key, n in counted.items() if key[1] is not None}
+    assert {key: n for key, n in kept.items() if n} == expected
+
+
 def test_guards_follow_updates_merges_and_purges_in_the_touched_ranges(spark, tmp_path, target):
     users = [(n, "Ana", f"Kos {n}", BORN + timedelta(n), None) for n in range(60)]
     users[21] = (21, *users[20][1:])
@@ -61,16 +81,93 @@ def test_guards_follow_updates_merges_and_purges_in_the_touched_ranges(spark, tm
         append_rows(snapshot, LINKS, snapshot[LINKS.name].where("copy_id = 7").limit(1))
         snapshot.publish()
         for job in (merge_loan_changes, merge_duplicate_records, purge_borrower_history):
-            held = {part for part in snapshot.parts(BORROWER_LOANS) if part.partition}
+            held = {part for part in snapshot.parts(BORROWER_DAYS.name) if part.partition}
             job(spark, source, target)
             snapshot = Snapshot(spark, target)
             assert len({part.partition for part in held}) == 6
-            assert len(held - {*snapshot.parts(BORROWER_LOANS)}) == 1
-            loans = snapshot["loans"].select("user_id", "loan_id", "loan_date").dropna()
-            assert bag(snapshot[BORROWER_LOANS]) == bag(loans)
+            assert len(held - {*snapshot.parts(BORROWER_DAYS.name)}) == 1
+            assert_guards_equal_a_recount(snapshot)
         flags = checkout_guards(spark, target).select("seq", "copy_out", "borrowed_today")
     assert bag(flags) == [(3, True, True), (4, False, False)]
-    assert bag(snapshot[LIVE_LINKS]) == [(55, 7)] * 3
+    assert bag(snapshot[COPY_HOLDS.name]) == [(7, 3)]
+    assert bag(snapshot[BORROWER_DAYS.name].where("user_id in (21, 40)")) == []
+
+
+def test_guards_equal_a_recount_after_a_night_on_untidy_tables(spark, awkward, target):
+    with settings(spark, in_folders_of(25)):
+        arranged(spark, awkward, target)
+        assert_matches_sql(link_guards(spark, target), sql_twin(link_guards), awkward)
+        advance_snapshot(spark, awkward, target)
+    assert_guards_equal_a_recount(Snapshot(spark, target))
+
+
+@pytest.mark.parametrize("with_guards", [False, True])
+def test_an_imported_loan_adopts_the_links_that_named_it(spark, tmp_path, target, with_guards):
+    payloads = [("loans", "9\t\\N\t5\t2024-01-15\t\\N\t\\N"), *[("loans_copies", "9\t7")] * 2]
+    tables = {
+        "users": [(5, "Ana", "Kos", BORN, None)],
+        "copies": [(7, None, None)],
+        "loans_copies": [(9, 7)] * 2,
+        "import_lines": [(n, 1, t, "insert", NOON, text) for n, (t, text) in enumerate(payloads)],
+    }
+    source = write_tables(tmp_path, tables)
+    if with_guards:
+        arranged(spark, source, target)
+    statuses = statuses_of(import_new_rows(spark, source, target))
+    assert statuses == {0: "accepted", 1: "accepted", 2: "limit_reached"}
+    if with_guards:
+        assert_guards_equal_a_recount(Snapshot(spark, target))
+
+
+def test_a_hot_copy_and_borrower_cost_no_more_in_a_larger_network(spark, tmp_path):
+    log = [
+        ("checkout", 1, 1, None),
+        ("link", None, 1, 3),
+        ("return", None, None, 3),
+        ("link", None, 1, 6),
+        ("return", None, None, 4),
+        ("checkout", 1, 4, None),
+        ("checkout", 1, 0, None),
+    ]
+    expected = ["already_loaned", "limit_reached", "accepted", "limit_reached"]
+    expected += ["accepted", "accepted", "second_loan_today"]
+    tables = {
+        "users": [(1, "Ana", "Kos", BORN, None)],
+        "copies": [(n, None, None) for n in range(5)],
+        "desk_requests": [(n, k, NOON, None, *ids, None) for n, (k, *ids) in enumerate(log)],
+    }
+
+    def rows_read(size):
+        """All loans are open. A third are those of user 1, who holds copy 1 on each."""
+        source, target = write_tables(tmp_path / str(size), tables), f"{tmp_path}/out{size}"
+        n, day = F.col("id"), F.lit(date(2023, 5, 1))
+        holder = F.when(n % 3 == 0, 1).otherwise(n)
+        grown = {"loans": (n, n, holder, day, day, F.nullif(day, day)), LINKS.name: (n, holder)}
+        for name, columns in grown.items():
+            rows = spark.range(2, size).select(*columns)
+            rows = rows.toDF(*Snapshot(spark, source)[name].columns)
+            rows.write.parquet(f"{source}/{name}.parquet", mode="append")
+        arranged(spark, source, target)
+        with work_of_writes() as work:
+            guards = link_guards(spark, target).select("n_copy_holds", "n_borrower_holds")
+            statuses = statuses_of(replay_desk_log(spark, source, target))
+        assert bag(guards) == [((size - 1) // 3,) * 2] * 2
+        assert statuses == dict(enumerate(expected))
+        assert_guards_equal_a_recount(Snapshot(spark, target))
+        return work["scanned"] + work_of(guards)["scanned"]
+
+    with settings(spark, in_folders_of(10_000)):
+        assert rows_read(160_000) <= rows_read(20_000) + 2 * LOOKUP_PAGE_ROWS
+
+
+def test_many_small_changes_of_a_count_become_one_row(spark, target):
+    snapshot, copy = Snapshot(spark, target), keys(spark, 7).toDF("copy_id")
+    for change in (1, 1, -1, 5):
+        COPY_HOLDS.add(snapshot, copy.withColumn("n_open", F.lit(change)))
+    assert bag(COPY_HOLDS.look_up(snapshot, copy)) == [(7, 6)]
+    with settings(spark, in_folders_of(10)):
+        COPY_HOLDS.sort_in_loose_rows(snapshot)
+    assert bag(snapshot[COPY_HOLDS.name]) == [(7, 6)]
 
 
 def test_the_borrower_limit_and_new_ids_read_a_few_pages(spark, tmp_path, target, monkeypatch):

@@ -11,7 +11,7 @@ from lendlake.catalog import sql_twin
 from lendlake.jobs.loan_tables import named_loans, replace_table
 from lendlake.jobs.updates import merge_loan_changes
 from lendlake.schema import LOANS
-from lendlake.sources.guards import LIVE_LINKS
+from lendlake.sources.guards import COPY_HOLDS
 from lendlake.sources.snapshot import Snapshot
 from lendlake.streaming import desk_activity, desk_rules, import_quality
 from lendlake.streaming.runner import Pace
@@ -172,8 +172,9 @@ def test_a_loan_reopened_between_runs_blocks_its_copy_again(spark, tmp_path, tar
     source = write_tables(tmp_path, tables)
     deliver(source, "desk_requests", [(1, "link", noon, None, 5, 7, None, None)])
     desk_rules.stream_link_limit(spark, source, target, FILE_BY_FILE)
-    assert bag(Snapshot(spark, target)[LIVE_LINKS]) == [(None, 7)]
+    assert bag(Snapshot(spark, target)[COPY_HOLDS.name]) == []
     merge_loan_changes(spark, source, target)
+    assert bag(Snapshot(spark, target)[COPY_HOLDS.name]) == [(7, 3)]
     deliver(source, "desk_requests", [(2, "link", noon, None, 5, 7, None, None)])
     statuses = statuses_of(desk_rules.stream_link_limit(spark, source, target))
     assert statuses == {1: "accepted", 2: "limit_reached"}
