@@ -4,9 +4,9 @@ By Sylvester's law of inertia, the positive pivots of the LDLᵀ factorisation o
 eigenvalues of A above σ. Bisecting on that count isolates the k-th eigenvalue, Rayleigh quotient
 iteration then converges to it cubically, and two more counts certify that it is the k-th.
 
-The matrix is first rotated to tridiagonal form. That keeps its eigenvalues, and makes a
-factorisation stable without pivoting and linear in the dimension. See Parlett, "The Symmetric
-Eigenvalue Problem" (1998), chapters 3, 4 and 7.
+The matrix is first rotated to tridiagonal form. That keeps its eigenvalues, and makes every count
+and every step of the iteration linear in the dimension. See Parlett, "The Symmetric Eigenvalue
+Problem" (1998), chapters 3, 4 and 7.
 """
 
 from typing import NamedTuple
@@ -24,18 +24,21 @@ class Tridiagonal(NamedTuple):
     beside: np.ndarray
 
     @classmethod
-    def of(cls, matrix: np.ndarray) -> tuple["Tridiagonal", np.ndarray]:
-        """T and an orthogonal Q such that `matrix` is Q T Qᵀ, by Householder reflections."""
-        reduced, rotation = matrix.astype(float), np.eye(len(matrix))
+    def of(cls, matrix: np.ndarray) -> tuple["Tridiagonal", list[np.ndarray]]:
+        """`matrix` after some Householder reflections, and their normals without leading zeros."""
+        reduced, normals = matrix.astype(float), []
         for done in range(1, len(matrix) - 1):
             normal = reduced[done:, done - 1].copy()
-            normal[0] += np.copysign(np.linalg.norm(normal), normal[0])
+            reduced[done, done - 1] = -np.copysign(np.linalg.norm(normal), normal[0])
+            normal[0] -= reduced[done, done - 1]
             if length := np.linalg.norm(normal):
                 normal /= length
-                reduced[done:] -= 2 * np.outer(normal, normal @ reduced[done:])
-                for reflected in (reduced[:, done:], rotation[:, done:]):
-                    reflected -= 2 * np.outer(reflected @ normal, normal)
-        return cls(np.diag(reduced), np.diag(reduced, -1)), rotation
+                rest = reduced[done:, done:]
+                pull = 2 * (rest @ normal)
+                pull -= (normal @ pull) * normal
+                rest -= np.stack([normal, pull], axis=1) @ np.stack([pull, normal])
+                normals.append(normal)
+        return cls(np.diag(reduced).copy(), np.diag(reduced, -1).copy()), normals
 
     def count_above(self, shift: float) -> int:
         """The number of eigenvalues above `shift`: the positive entries of D in LDLᵀ."""
@@ -45,9 +48,31 @@ class Tridiagonal(NamedTuple):
             count += pivot > 0
         return int(count)
 
-    def shifted(self, shift: float) -> np.ndarray:
-        """The full matrix, less `shift` on its diagonal."""
-        return np.diag(self.diagonal - shift) + np.diag(self.beside, 1) + np.diag(self.beside, -1)
+    def times(self, vector: np.ndarray) -> np.ndarray:
+        """The product of the matrix and a vector."""
+        product = self.diagonal * vector
+        product[1:] += self.beside * vector[:-1]
+        product[:-1] += self.beside * vector[1:]
+        return product
+
+    def solve(self, shift: float, target: np.ndarray) -> np.ndarray:
+        """What the matrix less `shift` maps to `target`; a ZeroDivisionError if that is singular.
+
+        A row is its three entries from the pivot's column on, and its target. Shifts lie close to
+        an eigenvalue on purpose, so the larger of two rows has to be taken as the pivot.
+        """
+        diagonal, beside = (self.diagonal - shift).tolist(), [*self.beside.tolist(), 0.0]
+        row, upper = (diagonal[0], beside[0], 0.0, float(target[0])), []
+        for other in zip(beside, diagonal[1:], beside[1:], target[1:].tolist()):
+            if abs(other[0]) > abs(row[0]):
+                row, other = other, row
+            upper.append(row)
+            _, first, second, value = (b - other[0] / row[0] * a for a, b in zip(row, other))
+            row = first, second, 0.0, value
+        backwards = [0.0, 0.0]
+        for pivot, first, second, value in reversed([*upper, row]):
+            backwards.append((value - first * backwards[-1] - second * backwards[-2]) / pivot)
+        return np.array(backwards[:1:-1])
 
 
 def leading_eigenpairs(covariance: np.ndarray, at_most: int) -> tuple[np.ndarray, np.ndarray]:
@@ -61,13 +86,15 @@ def leading_eigenpairs(covariance: np.ndarray, at_most: int) -> tuple[np.ndarray
     scale = np.abs(covariance).sum(axis=1).max(initial=0)
     if not scale:
         return np.empty(0), vectors
-    matrix, rotation = Tridiagonal.of(covariance / scale)
+    matrix, normals = Tridiagonal.of(covariance / scale)
     noise = 4 * _EPSILON * size
     for number in range(1, min(at_most, matrix.count_above(noise)) + 1):
         value, vector = _converge(matrix, number, *_isolate(matrix, number, noise), vectors, noise)
         values.append(value)
         vectors = np.vstack([vectors, vector])
-    vectors = vectors @ rotation.T
+    for normal in reversed(normals):
+        reflected = vectors[:, -len(normal) :]
+        reflected -= 2 * np.outer(reflected @ normal, normal)
     largest = np.take_along_axis(vectors, np.abs(vectors).argmax(axis=1)[:, None], axis=1)
     return np.minimum.accumulate(values) * scale, vectors * np.sign(largest)
 
@@ -89,21 +116,21 @@ def _converge(
     matrix: Tridiagonal, number: int, low: float, high: float, found: np.ndarray, noise: float
 ) -> tuple[float, np.ndarray]:
     """Rayleigh quotient iteration, kept inside its slice and orthogonal to the vectors `found`."""
-    full = matrix.shifted(0)
-    vector = np.random.default_rng(number).standard_normal(len(full))
+    vector = np.random.default_rng(number).standard_normal(len(matrix.diagonal))
     shift, tolerance, was_close = (low + high) / 2, noise, False
     for _ in range(_MAX_STEPS):
         try:
-            vector = np.linalg.solve(matrix.shifted(shift), vector)
-        except np.linalg.LinAlgError:
+            vector = matrix.solve(shift, vector)
+        except ZeroDivisionError:
             shift += _EPSILON
             continue
         # The second time removes what cancellation leaves of a nearly parallel earlier vector.
         for _ in range(2):
             vector -= found.T @ (found @ vector)
         vector /= np.linalg.norm(vector)
-        quotient = vector @ full @ vector
-        is_close = np.linalg.norm(full @ vector - quotient * vector) <= tolerance
+        image = matrix.times(vector)
+        quotient = float(vector @ image)
+        is_close = np.linalg.norm(image - quotient * vector) <= tolerance
         if is_close and was_close and _is_certified(matrix, number, quotient, tolerance):
             return quotient, vector
         low, high = _halve(matrix, number, low, high)

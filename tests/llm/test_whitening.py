@@ -48,6 +48,23 @@ def test_slicing_finds_the_leading_eigenpairs(name):
         assert np.abs(residuals).max() < 1e-12 * expected[0]
 
 
+@pytest.mark.parametrize("shift", [0.0, 1e-18, 0.7])
+def test_a_shifted_system_is_solved_despite_tiny_diagonal_entries(shift):
+    beside, target = np.arange(1.0, 8), np.arange(8.0)
+    dense = np.diag(beside, 1) + np.diag(beside, -1) - shift * np.eye(8)
+    solution = Tridiagonal(np.zeros(8), beside).solve(shift, target)
+    np.testing.assert_allclose(dense @ solution, target, atol=1e-12)
+
+
+@pytest.mark.parametrize("n_vectors", [20, 1_500])
+def test_slicing_the_covariance_of_wide_embeddings(n_vectors):
+    covariance = np.cov(np.random.default_rng(0).standard_normal((768, n_vectors)))
+    values, vectors = leading_eigenpairs(covariance, 32)
+    expected = np.linalg.eigvalsh(covariance)[::-1][: min(32, n_vectors - 1)]
+    np.testing.assert_allclose(values, expected, rtol=1e-12)
+    np.testing.assert_allclose(vectors @ covariance, values[:, None] * vectors, atol=1e-11)
+
+
 def test_the_query_equals_a_dense_decomposition(spark, small):
     table = pq.read_table(f"{small}/embeddings.parquet").sort_by("vec_id")
     x = np.floor(64 * np.array(table["embedding"].to_pylist())).astype(np.int64) + 1_000_000
