@@ -15,7 +15,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from lendlake.llm.arrays import distinct, expand_ranges, run_starts
+from lendlake.llm.arrays import distinct, distinct_sorted, expand_ranges, run_starts
 from lendlake.llm.lm_words import ORDERS, PHASES, events_of
 
 PREDICTORS = len(ORDERS) + 1
@@ -105,8 +105,10 @@ class Spellings:
     def __init__(self, words: pa.Array):
         self.word, self.byte, self.phase, contexts = events_of(words)
         self.which, keys = np.empty((PREDICTORS, len(self.byte)), np.int32), []
-        for which, hashes in zip(self.which, contexts):
-            found, numbers = distinct(hashes << 8 | self.byte)
+        for predictor, (which, hashes) in enumerate(zip(self.which, contexts)):
+            # Long contexts seldom repeat, and a hash table of them is many times their size.
+            number = distinct if predictor < _MIDDLE else distinct_sorted
+            found, numbers = number(hashes << 8 | self.byte)
             which[:] = numbers + sum(map(len, keys))
             keys.append(found)
         self.keys = np.concatenate(keys)

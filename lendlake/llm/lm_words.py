@@ -1,18 +1,22 @@
 """Text as the language model sees it: lower-cased words and then `END`, each with a space."""
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from lendlake.llm.arrays import expand_ranges, offsets_of, scramble
+from lendlake.llm.arrays import expand_ranges, offsets_of, scramble, text_slices
 
 END = b"\n"
 # The spelling predictors look at this many bytes of the word so far, and a last one at all of it.
 ORDERS = (1, 2, 3, 4, 6)
 PHASES = 3
 
+_SPLIT_BYTES = 1 << 19
+_HASHED_BYTES = 1 << 15
+
 
 class Tokens(NamedTuple):
     """The `words` of some texts; text i has those in [offsets[i], offsets[i + 1])."""
@@ -24,46 +28,59 @@ class Tokens(NamedTuple):
 class Events(NamedTuple):
     """Bytes to predict, with their `word`, and as `phase` whether they come first, second or later.
 
-    `contexts` has a row of hashes for each spelling predictor.
+    `contexts` yields a row of hashes for each spelling predictor, so only one is held at a time.
     """
 
     word: np.ndarray
     byte: np.ndarray
     phase: np.ndarray
-    contexts: list[np.ndarray]
+    contexts: Iterator[np.ndarray]
 
 
 def tokenize(texts: pa.Array) -> Tokens:
     """Split non-null texts into words. Every text has at least the token `END`."""
-    # The trailing space leaves one empty word at the end of each text, which stands for END.
-    trimmed = pc.ascii_trim_whitespace(pc.ascii_lower(texts.cast(pa.string())))
-    spaced = pc.ascii_ltrim_whitespace(pc.binary_join_element_wise(trimmed, "", " "))
-    lists = pc.ascii_split_whitespace(spaced)
-    words = lists.flatten().cast(pa.binary()).dictionary_encode()
+    parts = [_split(texts[part]) for part in text_slices(texts, _SPLIT_BYTES)]
+    lists = pa.chunked_array(parts, pa.list_(pa.string()))
+    words = pc.list_flatten(lists).cast(pa.binary()).dictionary_encode().combine_chunks()
     spellings = pc.if_else(pc.equal(words.dictionary, b""), END, words.dictionary)
-    offsets = offsets_of(lists.value_lengths().to_numpy())
+    offsets = offsets_of(pc.list_value_length(lists).to_numpy())
     return Tokens(pa.DictionaryArray.from_arrays(words.indices, spellings), offsets)
 
 
 def events_of(words: pa.Array) -> Events:
     """Each byte of each word, and its closing space."""
     data, edges, word, place = _spelled_out(words)
-    contexts, recent = [], np.zeros(len(data), np.uint64)
+    return Events(word, data, np.minimum(place, PHASES - 1), _contexts(data, edges, word, place))
+
+
+def word_hashes(words: pa.Array) -> np.ndarray:
+    """64 bits for each word. Hashing takes some fifty bytes a letter, so it goes in small steps."""
+    hashes = np.empty(len(words), np.uint64)
+    for part in text_slices(words, _HASHED_BYTES):
+        data, edges, _, place = _spelled_out(words[part])
+        hashes[part] = scramble(np.diff(_running_hashes(data, place)[edges]))
+    return hashes
+
+
+def _split(texts: pa.Array) -> pa.Array:
+    """A trailing space leaves one empty word at the end of each text, which stands for `END`."""
+    trimmed = pc.ascii_trim_whitespace(pc.ascii_lower(texts.cast(pa.string())))
+    spaced = pc.ascii_ltrim_whitespace(pc.binary_join_element_wise(trimmed, "", " "))
+    return pc.ascii_split_whitespace(spaced)
+
+
+def _contexts(
+    data: np.ndarray, edges: np.ndarray, word: np.ndarray, place: np.ndarray
+) -> Iterator[np.ndarray]:
+    recent = np.zeros(len(data), np.uint64)
     for back in range(1, max(ORDERS) + 1):
         # Nine bits a byte leave 0 to mean that the word had not begun.
         recent <<= 9
         recent |= (np.roll(data, back) | np.uint16(256)) * (place >= back)
         if back in ORDERS:
-            contexts.append(scramble(recent << 8 | back))
+            yield scramble(recent << 8 | back)
     running = _running_hashes(data, place)
-    contexts.append(scramble(running[:-1] - running[edges[:-1]][word]))
-    return Events(word, data, np.minimum(place, PHASES - 1), contexts)
-
-
-def word_hashes(words: pa.Array) -> np.ndarray:
-    """64 bits for each word."""
-    data, edges, _, place = _spelled_out(words)
-    return scramble(np.diff(_running_hashes(data, place)[edges]))
+    yield scramble(running[:-1] - running[edges[:-1]][word])
 
 
 def _spelled_out(words: pa.Array) -> tuple[np.ndarray, ...]:

@@ -105,7 +105,8 @@ def test_every_byte_of_a_text_is_predicted_exactly_once():
 
 def test_contexts_depend_only_on_what_came_before():
     events = events_of(pa.array([b"planet", b"plants", b"slant"]))
-    planet, plants, slant = (np.array(events.contexts).T[events.word == n] for n in range(3))
+    contexts = np.array(list(events.contexts)).T
+    planet, plants, slant = (contexts[events.word == n] for n in range(3))
     assert (planet[:5] == plants[:5]).all() and (planet[5] != plants[5]).all()
     assert (plants[5] == slant[5]).tolist() == [True, True, True, True, False, False]
 
