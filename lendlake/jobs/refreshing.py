@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from lendlake.functions.numbers import or_zero
 from lendlake.jobs.publishing import MANIFEST, publish_reports, standard_reports
 from lendlake.jobs.updates import apply_updates
+from lendlake.operators.day_listings import DAY, FOLDER, DayListing
 from lendlake.operators.joins import repeat_rows, union_all
-from lendlake.operators.slices import CHANGE, Changes, differences, slice_of, values_of
-from lendlake.plans.upkeep import UPDATED_TABLES, UPKEEP, Upkeep
+from lendlake.operators.slices import CHANGE, Changes, differences, slice_of, values_of, within
+from lendlake.plans.upkeep import UPDATED_TABLES, UPKEEP, Listers, Upkeep
 from lendlake.policy import DEFAULT_AS_OF
+from lendlake.schema import BOOKS
 from lendlake.session import map_concurrently
 from lendlake.sources.keyed import rows_per_folder
 from lendlake.sources.scratch import materialize, scratch_scope
@@ -88,46 +90,99 @@ def _refresh(
 ) -> DataFrame:
     """Bring one report up to date, and return its differences."""
     upkeep, changed = UPKEEP[name], None
-    if changes and upkeep.totals:
+    is_listing = isinstance(upkeep.totals, Listers)
+    if changes and is_listing:
+        changed = _list_anew(snapshot, name, upkeep, changes)
+    elif changes and upkeep.totals:
         changed = _finish_anew(snapshot, name, upkeep, changes)
-    elif changes:
-        changed = _redo_parts(report, upkeep, changes)
+    elif changes and (parts := _affected_parts(upkeep, changes)) is not None:
+        changed = _redo_parts(report, snapshot[name], parts, upkeep, changes)
     if changed is None:
         return snapshot.read(name, partitions=()).withColumn(CHANGE, F.lit(0).cast("long"))
-    _apply(snapshot, name, changed)
+    if not is_listing:
+        _apply(snapshot, name, changed)
     return changed
 
 
-def _redo_parts(
-    compute: Callable[[Tables], DataFrame], upkeep: Upkeep, changes: Changes
-) -> DataFrame | None:
-    """The differences in the affected parts; None if no part is affected."""
+def _affected_parts(upkeep: Upkeep, changes: Changes) -> DataFrame | None:
+    """The values whose parts may differ; None if there are none."""
     parts = values_of(upkeep.columns, *upkeep.affected(changes))
-    if parts.isEmpty():
-        return None
-    old, new = map_concurrently(
-        parts.sparkSession,
-        lambda tables: compute(slice_of(tables, parts, upkeep.chain)),
-        [changes.before, changes.after],
-    )
+    return None if parts.isEmpty() else parts
+
+
+def _redo_parts(
+    compute: Callable[[Tables], DataFrame],
+    stored: DataFrame,
+    parts: DataFrame,
+    upkeep: Upkeep,
+    changes: Changes,
+) -> DataFrame:
+    """The differences in some parts. Old rows that show their part are read and not computed."""
+
+    def computed(tables: Tables) -> DataFrame:
+        return compute(slice_of(tables, parts, upkeep.chain))
+
+    if set(parts.columns) <= set(stored.columns):
+        old, new = within(stored, parts), within(computed(changes.after), parts)
+    else:
+        old, new = map_concurrently(parts.sparkSession, computed, [changes.before, changes.after])
     return materialize(differences(old, new))
 
 
+def _update_totals(snapshot: Snapshot, name: str, upkeep: Upkeep, changes: Changes) -> bool:
+    """Redo the affected parts of a report's totals, if they are stored; say if there are any."""
+    parts, stored = _affected_parts(upkeep, changes), _totals(name)
+    if parts is not None and stored in snapshot:
+        changed = _redo_parts(upkeep.totals.compute, snapshot[stored], parts, upkeep, changes)
+        _apply(snapshot, stored, changed)
+    return parts is not None
+
+
 def _finish_anew(
     snapshot: Snapshot, name: str, upkeep: Upkeep, changes: Changes
 ) -> DataFrame | None:
     """Bring a report's totals up to date; return its differences, or None if it can have none."""
     totals, stored = upkeep.totals, _totals(name)
-    changed = _redo_parts(totals.compute, upkeep, changes)
-    if changed is None and all(rows.isEmpty() for rows in totals.also_read(changes)):
+    affected = _update_totals(snapshot, name, upkeep, changes)
+    if not affected and all(rows.isEmpty() for rows in totals.also_read(changes)):
         return None
     if stored not in snapshot:
         snapshot.replace(stored, totals.compute(changes.after))
-    elif changed is not None:
-        _apply(snapshot, stored, changed)
     return materialize(differences(snapshot[name], totals.finish(snapshot[stored], changes.after)))
 
 
+def _list_anew(snapshot: Snapshot, name: str, upkeep: Upkeep, changes: Changes) -> DataFrame | None:
+    """Bring a `DayListing` up to date; return its differences, or None if it can have none."""
+    totals, stored, versions = upkeep.totals, _totals(name), (changes.before, changes.after)
+    if stored not in snapshot:
+        snapshot.replace(stored, totals.compute(changes.before))
+    earlier = snapshot[stored]
+    _update_totals(snapshot, name, upkeep, changes)
+    old, new = (
+        DayListing(totals.named(rows, tables), tables[BOOKS.name])
+        for rows, tables in zip((earlier, snapshot[stored]), versions)
+    )
+    moved = materialize(differences(old.listers, new.listers)).drop(CHANGE)
+    changed = DayListing(moved, changes.rows(BOOKS, "title", DAY))
+    if all(rows.isEmpty() for rows in changed):
+        return None
+
+    # The rows lie in folders by their release date, and only those hit are written anew.
+    columns, setting = snapshot[name].columns, f"{name}_day_folders"
+    if setting in snapshot.progress:
+        hit = changed.folders(snapshot.progress[setting])
+        replaced = list(map(str, hit))
+    else:
+        snapshot.progress[setting] = snapshot[name].count() // rows_per_folder(snapshot.spark) + 1
+        hit, replaced = list(range(snapshot.progress[setting])), None
+    rows = new.rows_in(hit, snapshot.progress[setting]).toDF(*columns, FOLDER)
+    snapshot.replace(name, rows, by=FOLDER, partitions=replaced, rebalance=False)
+
+    days = values_of([DAY], *changed)
+    old, new = (DayListing(*(within(rows, days) for rows in listing)) for listing in (old, new))
+    return old.differences_to(new).toDF(*columns, CHANGE)
+
+
 def _apply(snapshot: Snapshot, name: str, changed: DataFrame) -> None:
     """Add and remove rows. They lie in folders by their hash, and only those hit are rewritten."""
     columns, setting = snapshot[name].columns, f"{name}_folders"

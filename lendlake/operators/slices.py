@@ -16,6 +16,9 @@ from lendlake.sources.tables import Tables
 
 CHANGE = "change"
 
+# Past this share of a table, cutting the next one down costs more than the report saves by it.
+_WIDE_SHARE = 0.25
+
 
 class Changes:
     """The tables `before` and `after` some updates, and both versions of each updated row.
@@ -50,16 +53,23 @@ def values_of(columns: Sequence[str], *frames: DataFrame) -> DataFrame:
     return materialize(union_all(rows.select(*columns) for rows in frames).distinct())
 
 
+def within(rows: DataFrame, values: DataFrame) -> DataFrame:
+    """The rows that have one of these `values` in its columns, nulls included."""
+    return skew_join(rows, values, values.columns, "semi", match_nulls=True)
+
+
 def slice_of(tables: Tables, values: DataFrame, chain: Sequence[Table]) -> Tables:
     """The tables, with those of `chain` cut down to what belongs to some values.
 
     Its first table keeps the rows with those `values`, nulls included. Each further one keeps the
-    rows that share an id with a row kept of the one before.
+    rows that share an id with a row kept of the one before. Once a table keeps a large share of its
+    rows, the rest of the chain is left whole.
     """
     first, *further = chain
-    kept = skew_join(tables[first.name], values, values.columns, "semi", match_nulls=True)
-    cut = {first.name: materialize(kept)}
-    for previous, table in zip(chain, further):
+    cut = {first.name: materialize(within(tables[first.name], values))}
+    for n, (previous, table) in enumerate(zip(chain, further)):
+        if cut[previous.name].count() > _WIDE_SHARE * tables[previous.name].count():
+            return ChainMap({rest.name: tables[rest.name] for rest in further[n:]}, cut, tables)
         (column,) = (name for name in table.columns if name in previous.columns and _is_id(name))
         cut[table.name] = materialize(_sharing(tables, table, column, cut[previous.name]))
     return ChainMap(cut, tables)

@@ -89,14 +89,9 @@ def first_released_book(spark: SparkSession, source: Source) -> DataFrame:
     """
     authors, credits, books = read_tables(spark, source, "authors", "book_authors", "books")
     credited = credited_books(credits, books)
-    debuts = credited.groupBy("author_id").agg(F.min("release_date").alias("release_date"))
-    debuts = materialize(
-        authors.select("author_id", "name", "surname").join(debuts, "author_id", "left")
-    )
+    debuts = _debuts(authors, credited)
     same_day = fan_out_join(debuts, _releases(books), ["release_date"])
-    further_credits = debuts.join(credited, ["author_id", "release_date"]).withColumn(
-        "times", F.col("n_credits") - 1
-    )
+    further_credits = _further_credits(debuts, credited)
     without_books = debuts.where(F.col("release_date").isNull()).withColumn(
         "title", F.lit(None).cast("string")
     )
@@ -119,7 +114,12 @@ def next_released_book(spark: SparkSession, source: Source) -> DataFrame:
     authors, countries, credits, books = read_tables(
         spark, source, "authors", "countries", "book_authors", "books"
     )
-    listings = materialize(_successor_listings(authors, credits, books))
+    listings = (
+        successor_listings(authors, credits, books)
+        .groupBy("country_id", "release_date", "title")
+        .agg(F.sum("times").alias("times"))
+    )
+    listings = materialize(listings)
     by_date = listings.dropna(subset="release_date").drop("title")
     same_day = fan_out_join(by_date, _releases(books), ["release_date"])
     listed = union_all(
@@ -192,12 +192,24 @@ def second_book_by_country(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def _releases(books: DataFrame) -> DataFrame:
-    return books.select("book_id", "release_date", "title")
+def debut_listings(authors: DataFrame, credits: DataFrame, books: DataFrame) -> DataFrame:
+    """How many `times` each author lists all books of a `release_date`, or else one `title`."""
+    credited = credited_books(credits, books)
+    debuts = _debuts(authors, credited)
+    further = _further_credits(debuts, credited).where(F.col("times") > 0)
+    further = further.select("author_id", "name", "surname", "title", "times")
+    return debuts.withColumn("times", F.lit(1)).unionByName(further, allowMissingColumns=True)
+
+
+def with_country_name(listings: DataFrame, countries: DataFrame) -> DataFrame:
+    """`successor_listings` by `country_id` and `country_name`, without their author."""
+    return listings.join(countries, "country_id", "left").select(
+        "country_id", F.col("name").alias("country_name"), "release_date", "title", "times"
+    )
 
 
-def _successor_listings(authors: DataFrame, credits: DataFrame, books: DataFrame) -> DataFrame:
-    """How many `times` each country lists all books of a `release_date`, or else one `title`.
+def successor_listings(authors: DataFrame, credits: DataFrame, books: DataFrame) -> DataFrame:
+    """Like `debut_listings` for the dates of next credits, with the author's `country_id`.
 
     The books gathered for one author and date are at most the square root of the rows they yield.
     """
@@ -227,8 +239,22 @@ def _successor_listings(authors: DataFrame, credits: DataFrame, books: DataFrame
     return (
         authors.join(per_date, "author_id", "left")
         .withColumn("successors", successors)
-        .select("country_id", each.alias("release_date", "title", "times"))
+        .select("author_id", "country_id", each.alias("release_date", "title", "times"))
         .where(F.col("times") > 0)
-        .groupBy("country_id", "release_date", "title")
-        .agg(F.sum("times").alias("times"))
     )
+
+
+def _releases(books: DataFrame) -> DataFrame:
+    return books.select("book_id", "release_date", "title")
+
+
+def _debuts(authors: DataFrame, credited: DataFrame) -> DataFrame:
+    debuts = credited.groupBy("author_id").agg(F.min("release_date").alias("release_date"))
+    return materialize(
+        authors.select("author_id", "name", "surname").join(debuts, "author_id", "left")
+    )
+
+
+def _further_credits(debuts: DataFrame, credited: DataFrame) -> DataFrame:
+    on_debut = debuts.join(credited, ["author_id", "release_date"])
+    return on_debut.withColumn("times", F.col("n_credits") - 1)

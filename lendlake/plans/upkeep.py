@@ -3,7 +3,7 @@
 A report's rows are the sum of its rows for each author, or each title, or each borrower. So what an
 update does to it shows in running the report itself, before and after, on the tables cut down to
 the affected parts. Rankings and overall means have no such parts; they are finished from a stored
-table of totals that has.
+table of totals that has. So are the listings of whole release dates, whose parts are too large.
 """
 
 from collections.abc import Callable, Sequence
@@ -15,7 +15,13 @@ from pyspark.sql import functions as F
 from lendlake.functions.loans import is_open
 from lendlake.operators.fees import branch_genres
 from lendlake.operators.slices import Changes, differences
-from lendlake.plans.authors import author_wealth, richest_authors
+from lendlake.plans.authors import (
+    author_wealth,
+    debut_listings,
+    richest_authors,
+    successor_listings,
+    with_country_name,
+)
 from lendlake.plans.books import lendings_per_copy, mean_lendings_by_country
 from lendlake.plans.branches import largest_libraries
 from lendlake.schema import AUTHORS, BOOKS, COPIES, COUNTRIES, LIBRARIES, LINKS, LOANS, USERS, Table
@@ -33,6 +39,13 @@ class Totals(NamedTuple):
     also_read: Callable[[Changes], list[DataFrame]]
 
 
+class Listers(NamedTuple):
+    """The totals of a `DayListing`, and how they are `named` to become its listers."""
+
+    compute: Callable[[Tables], DataFrame]
+    named: Callable[[DataFrame, Tables], DataFrame] = lambda totals, _: totals
+
+
 class Upkeep(NamedTuple):
     """A report, or its `totals`, has one part for each value of `columns` in `chain[0]`.
 
@@ -43,7 +56,7 @@ class Upkeep(NamedTuple):
     columns: Sequence[str]
     chain: Sequence[Table]
     affected: Callable[[Changes], list[DataFrame]]
-    totals: Totals | None = None
+    totals: Totals | Listers | None = None
 
 
 def _renamed(changes: Changes, table: Table) -> DataFrame:
@@ -118,21 +131,17 @@ def _charged_users(changes: Changes) -> list[DataFrame]:
     return affected
 
 
-def _authors_of_changed_days(changes: Changes) -> list[DataFrame]:
-    """A book is listed for every author with a book of the same release date."""
-    days = changes.rows(BOOKS, "title", "release_date")
-    dates = days.select("release_date").distinct()
-    same_day = changes.after[BOOKS.name].join(dates, "release_date")
-    return [_moved_credits(changes), changes.follow(CREDITS, "book_id", days, same_day)]
+def _authors_of_changed_books(changes: Changes) -> list[DataFrame]:
+    books = changes.rows(BOOKS, "title", "release_date")
+    return [_moved_credits(changes), changes.follow(CREDITS, "book_id", books)]
 
 
 def _debut_authors(changes: Changes) -> list[DataFrame]:
-    return [_renamed(changes, AUTHORS), *_authors_of_changed_days(changes)]
+    return [_renamed(changes, AUTHORS), *_authors_of_changed_books(changes)]
 
 
 def _successor_authors(changes: Changes) -> list[DataFrame]:
-    at_home = changes.follow(AUTHORS, "country_id", changes.rows(COUNTRIES, "name"))
-    return [changes.rows(AUTHORS, "country_id"), at_home, *_authors_of_changed_days(changes)]
+    return [changes.rows(AUTHORS, "country_id"), *_authors_of_changed_books(changes)]
 
 
 def _paid_authors(changes: Changes) -> list[DataFrame]:
@@ -160,6 +169,11 @@ _WEALTH = Totals(
     lambda wealth, t: richest_authors(wealth, t[AUTHORS.name]),
     lambda changes: [_renamed(changes, AUTHORS)],
 )
+_DEBUTS = Listers(lambda t: debut_listings(t[AUTHORS.name], t[CREDITS.name], t[BOOKS.name]))
+_SUCCESSORS = Listers(
+    lambda t: successor_listings(t[AUTHORS.name], t[CREDITS.name], t[BOOKS.name]),
+    lambda listings, t: with_country_name(listings, t[COUNTRIES.name]),
+)
 
 _BOOK_LOANS = (BOOKS, COPIES, LINKS, LOANS)
 
@@ -176,8 +190,10 @@ UPKEEP = {
     "genre_books_by_country": Upkeep(["name"], [COUNTRIES, AUTHORS, CREDITS], _genre_countries),
     "author_genre_loans": Upkeep(["author_id"], [AUTHORS, CREDITS, COPIES, LINKS], _genre_authors),
     "user_fee_status": Upkeep(["user_id"], [USERS, LOANS], _charged_users),
-    "first_released_book": Upkeep(["author_id"], [AUTHORS, CREDITS], _debut_authors),
-    "next_released_book": Upkeep(["author_id"], [AUTHORS, CREDITS], _successor_authors),
+    "first_released_book": Upkeep(["author_id"], [AUTHORS, CREDITS], _debut_authors, _DEBUTS),
+    "next_released_book": Upkeep(
+        ["author_id"], [AUTHORS, CREDITS], _successor_authors, _SUCCESSORS
+    ),
     "books_with_many_open_loans": Upkeep(["book_id"], _BOOK_LOANS, _lent_books("returned_date")),
     "avg_loans_per_copy_by_country": Upkeep(
         ["copy_id"], [COPIES, LINKS], lambda c: [c.rows(COPIES, "book_id")], _LENDINGS

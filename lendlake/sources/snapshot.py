@@ -135,21 +135,22 @@ class Snapshot(Mapping[str, DataFrame]):
         self,
         name: str,
         rows: DataFrame,
-        by: Column | None = None,
+        by: Column | str | None = None,
         partitions: Collection[str | None] | None = None,
         rebalance: bool = True,
         sorted_by: str | None = None,
     ) -> DataFrame:
         """Put `rows` in place of a table, or of the given partitions, and return them as written.
 
-        `by` is a named expression, not one of the columns, that sorts rows into one folder per
-        value. `rebalance` shuffles on it first so that each folder gets few, even files.
-        `sorted_by` lays the files out for lookups by that column.
+        `by` sorts rows into one folder per value. It is a named expression, or the name of a column
+        that is not stored. `rebalance` shuffles on it first so that each folder gets few, even
+        files. `sorted_by` lays the files out for lookups by that column.
         """
+        label = [rows.schema[by]] if isinstance(by, str) else []
         keeps_rows = partitions is not None and name in self
         if keeps_rows:
-            rows = rows.to(self._tables[name].schema)
-        schema = rows.schema.toNullable()
+            rows = rows.to(StructType([*self._tables[name].schema, *label]))
+        schema = (rows.drop(by) if label else rows).schema.toNullable()
         written = self._write(name, rows, by, rebalance, sorted_by)
         with self._lock:
             earlier = self.parts(name) if keeps_rows else ()
@@ -260,7 +261,7 @@ class Snapshot(Mapping[str, DataFrame]):
         self,
         name: str,
         rows: DataFrame,
-        by: Column | None = None,
+        by: Column | str | None = None,
         rebalance: bool = False,
         sorted_by: str | None = None,
     ) -> list[Part]:
@@ -268,8 +269,8 @@ class Snapshot(Mapping[str, DataFrame]):
         if by is None:
             files.write_parquet(rows, path, sorted_by=sorted_by)
             return [Part(path, sorted_by=sorted_by)]
-        rows = rows.select("*", by)
-        label = rows.columns[-1]
+        rows = rows if isinstance(by, str) else rows.select("*", by)
+        label = by if isinstance(by, str) else rows.columns[-1]
         if rebalance:
             rows = rows.hint("rebalance", label)
         files.write_parquet(rows, path, label, sorted_by)
