@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from lendlake.functions.numbers import or_zero
 from lendlake.operators.joins import ROWS_PER_SLICE, skew_join, sliced_join
+from lendlake.operators.sizing import group_in_tasks, in_tasks
 from lendlake.sources.scratch import materialize
 
 CROWDED_GROUP_SIZE = 64
@@ -59,7 +60,7 @@ def overlapping_pairs(
 def _with_sizes(members: DataFrame, min_size: int) -> DataFrame:
     """Add `size` and `group_size`, leaving out the rows that no pair can share."""
     items = members.groupBy("item").agg(F.count("*").alias("size"))
-    groups = members.groupBy("group").agg(F.count("*").alias("group_size"))
+    groups = group_in_tasks(members, members.count(), "group").agg(F.count("*").alias("group_size"))
     members = skew_join(members, groups.where(F.col("group_size") > 1), "group")
     return skew_join(members, items.where(F.col("size") >= min_size), "item")
 
@@ -94,9 +95,11 @@ def _meetings(members: DataFrame, skips: DataFrame, comparable: Column) -> DataF
     )
     a, b = (_side(kept, side, "item", "size", "n_skipped") for side in "ab")
     slices = F.least(F.ceil(F.col("group_size") / ROWS_PER_SLICE), F.lit(_MAX_SLICES))
+    (n_pairs,) = members.agg(F.sum(F.least(F.col("group_size") - 1, F.lit(ROWS_PER_SLICE)))).first()
     return (
         sliced_join(a, b, ["group", "group_size"], slices, slices)
         .where((F.col("item_a") < F.col("item_b")) & comparable)
+        .transform(in_tasks, (n_pairs or 0) // 2, "item_a", "item_b")
         .groupBy("item_a", "item_b", "size_a", "size_b", "n_skipped_a", "n_skipped_b")
         .agg(F.count("*").alias("n_met"))
     )

@@ -11,6 +11,7 @@ from lendlake.operators.joins import skew_join
 from lendlake.operators.lending import lent_books, readings
 from lendlake.operators.network import Network
 from lendlake.operators.overlap import overlapping_pairs
+from lendlake.operators.sizing import distinct_values, in_tasks
 from lendlake.sources.scratch import materialize
 from lendlake.sources.tables import Source, read_tables
 
@@ -55,9 +56,10 @@ def books_borrowed_together(spark: SparkSession, source: Source, min_loans: int
     `lift` is how many times more often that happened than if the two were chosen independently.
     """
     links, copies = read_tables(spark, source, "loans_copies", "copies")
-    baskets = lent_books(links.dropna(), copies).select("book_id", "loan_id").distinct()
-    baskets = materialize(baskets.toDF("item", "group"))
-    n_baskets = baskets.agg(F.count_distinct("group").cast("double")).scalar()
+    n_links = links.count()
+    baskets = lent_books(links.dropna(), copies).select("book_id", "loan_id").toDF("item", "group")
+    baskets = materialize(in_tasks(baskets, n_links, "group").distinct())
+    n_baskets = distinct_values(baskets, n_links, "group").agg(F.count("*").cast("double")).scalar()
     by_chance = F.col("size_a").cast("double") * F.col("size_b")
     return overlapping_pairs(baskets, min_shared=min_loans).select(
         F.col("item_a").alias("book_a"),

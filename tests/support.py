@@ -2,6 +2,7 @@
 
 import math
 import os
+import re
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from lendlake.operators.sizing import ROWS_PER_TASK_SETTING
 from lendlake.schema import ALL_TABLES
 from lendlake.sources import files
 from lendlake.sources.keyed import ROWS_PER_FOLDER_SETTING
@@ -134,6 +136,12 @@ def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def unsized_groupings(result: DataFrame) -> set[str]:
+    """The columns of the groupings whose tasks are left to Spark, which sizes them by bytes."""
+    found = re.findall(r"Aggregate\(keys=\[(.*?)\].*\n.*Exchange.*ENSURE_REQ", plan_of(result))
+    return set(re.findall(r"(\w+)#", " ".join(found)))
+
+
 def work_of(result: DataFrame) -> Counter[str]:
     """Compute a result, and count the rows that were `scanned` and `shuffled` for it."""
     metrics = {
@@ -211,6 +219,11 @@ def in_folders_of(rows: int) -> dict[str, str]:
     return {ROWS_PER_FOLDER_SETTING: str(rows), "spark.sql.autoBroadcastJoinThreshold": "1"}
 
 
+def in_tasks_of(rows: int) -> dict[str, str]:
+    """Settings under which tiny tables need many tasks to be grouped."""
+    return AT_SCALE | {ROWS_PER_TASK_SETTING: str(rows)}
+
+
 def _tuples(table: pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
