@@ -17,6 +17,7 @@ from lendlake.functions.loans import end_date, is_dated, is_open, is_overdue
 from lendlake.functions.numbers import or_zero
 from lendlake.functions.text import band_label
 from lendlake.operators.lending import with_genre
+from lendlake.operators.sizing import in_tasks
 from lendlake.policy import DEFAULT_AS_OF
 from lendlake.sources.tables import Source, read_table, read_tables
 
@@ -62,25 +63,39 @@ def circulation_rollup(spark: SparkSession, source: Source) -> DataFrame:
     `total_level` adds 4 where branches are totalled, 2 for genres and 1 for months.
 
     A loan has one branch, month and reader but may have several genres. So genres are totalled
-    per loan first; after that loans simply add up, and only readers need a distinct count.
+    per loan first; after that loans simply add up, and only readers need a distinct count. For that
+    a reader's loans are brought together once, and spread over the subtotals only there.
     """
     loans, links, copies, books = read_tables(
         spark, source, "loans", "loans_copies", "copies", "books"
     )
+    n_links, levels = links.count(), [0, 1, 4, 5]
     per_loan = (
-        with_genre(links, copies, books)
-        .groupingSets([["loan_id", "genre"], ["loan_id"]], "loan_id", "genre")
+        in_tasks(with_genre(links, copies, books), 2 * n_links, "loan_id")
+        .withColumn("genre", F.explode(F.array("genre", F.lit(None))))
+        .groupBy("loan_id", "genre")
         .agg(F.count("*").alias("n_links"))
         .join(loans.withColumn("month", month_start("loan_date")), "loan_id")
+        .withColumn("reader_or_loan", F.coalesce("user_id", "loan_id"))
     )
-    subtotals = [
-        ["genre", *rest] for rest in (["library_id", "month"], ["library_id"], ["month"], [])
-    ]
-    totals = per_loan.groupingSets(subtotals, "genre", "library_id", "month").agg(
-        (F.grouping("library_id") * 4 + F.grouping("month")).alias("level"),
-        F.sum("n_links").alias("n_links"),
-        F.count("*").alias("n_loans"),
-        F.count_distinct("user_id").alias("n_readers"),
+    level, cell = F.col("level"), ["level", "library_id", "genre", "month"]
+    totals = (
+        in_tasks(per_loan, len(levels) * n_links, "reader_or_loan")
+        .withColumn("level", F.explode(F.lit(levels)))
+        .withColumn("library_id", F.when(level < 4, F.col("library_id")))
+        .withColumn("month", F.when(level % 2 == 0, F.col("month")))
+        .groupBy(*cell, "reader_or_loan")
+        .agg(
+            F.sum("n_links").alias("n_links"),
+            F.count("*").alias("n_loans"),
+            F.max("user_id").alias("user_id"),
+        )
+        .groupBy(cell)
+        .agg(
+            F.sum("n_links").alias("n_links"),
+            F.sum("n_loans").alias("n_loans"),
+            F.count("user_id").alias("n_readers"),
+        )
     )
     return totals.select(
         (F.col("level") + F.col("genre").isNull().cast("int") * 2).alias("total_level"),
