@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from lendlake.functions.loans import is_open
 from lendlake.functions.text import or_unknown
 from lendlake.operators.joins import fan_out_join, skew_join
+from lendlake.operators.sizing import in_tasks
 from lendlake.sources.scratch import materialize
 
 MAX_LISTED_GENRES = 100
@@ -84,7 +85,7 @@ def readings(loans: DataFrame, links: DataFrame, copies: DataFrame) -> DataFrame
     """The distinct pairs of `user_id` and a `book_id` that they borrowed."""
     borrowers = loans.select("loan_id", "user_id").dropna()
     borrowed = lent_books(links.join(borrowers, "loan_id"), copies)
-    return borrowed.select("user_id", "book_id").distinct()
+    return in_tasks(borrowed.select("user_id", "book_id"), links.count(), "user_id").distinct()
 
 
 def with_loan(requests: DataFrame, loans: DataFrame) -> DataFrame:

@@ -5,8 +5,13 @@ Joins in Data Cleaning" (ICDE 2006). If an item must share n groups with any par
 its n - 1 largest groups and still meet that partner in a smaller one. The skipped groups are
 looked up afterwards, for promising pairs only. So a group that holds nearly every item, such as a
 school's account or a bulk loan, produces no pairs at all.
+
+A similarity asks more of a given pair than of either item with just any partner. So a pair also
+defers the largest groups of its smaller item, which is where most chance meetings happen; see Xiao,
+Wang, Lin and Yu, "Efficient Similarity Joins for Near Duplicate Detection" (WWW 2008).
 """
 
+from collections.abc import Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,6 +19,7 @@ from pyspark.sql import functions as F
 
 from lendlake.functions.numbers import or_zero
 from lendlake.operators.joins import ROWS_PER_SLICE, skew_join, sliced_join
+from lendlake.operators.lookups import narrowed
 from lendlake.operators.sizing import group_in_tasks, in_tasks
 from lendlake.sources.scratch import materialize
 
@@ -22,6 +28,14 @@ CROWDED_GROUP_SIZE = 64
 # Skipping fewer groups or using fewer slices only costs time; it never changes the result.
 _MAX_SKIPPED = 32
 _MAX_SLICES = 256
+# About how many others of a large group an item still meets. It only sizes the tasks.
+_USUAL_PARTNERS = 16
+# With its last skip used, one chance meeting makes an item's pair promising. That pays only for a
+# group this many times as large as a crowded one.
+_LAST_SKIP_FACTOR = 16
+# Groups are deferred from one of these sizes on, up to this share of the overlap that is needed.
+_SIZE_STEPS = (8, 16, 24, 32, 40, 52, 64, 80, 100, 128, 160, 200, 256, 384, 1024)
+_DEFERRED_SHARE = 0.85
 
 
 def overlapping_pairs(
@@ -40,29 +54,51 @@ def overlapping_pairs(
     top, bottom = min_similarity.numerator, min_similarity.denominator
     min_size = max(min_size, min_shared)
 
+    def similar_from(size_a: Column, size_b: Column) -> Column:
+        return F.ceil((size_a + size_b) * top / (top + bottom))
+
     def needed(size_a: Column, size_b: Column) -> Column:
-        return F.greatest(F.lit(min_shared), F.ceil((size_a + size_b) * top / (top + bottom)))
+        return F.greatest(F.lit(min_shared), similar_from(size_a, size_b))
 
     size = F.col("size")
     fewest_needed = F.greatest(needed(size, F.lit(min_size)), F.ceil(size * top / bottom))
-    members = materialize(_with_sizes(members, min_size))
+    members = materialize(_with_sizes(members, min_size, _SIZE_STEPS if top else ()))
     in_crowds = members.where(F.col("group_size") > crowded)
-    skips = materialize(_skips(in_crowds, fewest_needed - 1))
+    saves_last = F.lit(top > 0) & (F.col("group_size") <= _LAST_SKIP_FACTOR * crowded)
+    skips = materialize(_skips(in_crowds, fewest_needed - 1 - saves_last.cast("int")))
 
     size_a, size_b = F.col("size_a"), F.col("size_b")
-    comparable = F.least(size_a, size_b) >= needed(size_a, size_b)
-    at_best = F.col("n_met") + F.greatest("n_skipped_a", "n_skipped_b")
-    promising = _meetings(members, skips, comparable).where(at_best >= needed(size_a, size_b))
+    enough = needed(size_a, size_b)
+    deferrable = F.floor(similar_from(size_a, size_b) * _DEFERRED_SHARE) - 1
+    deferred = F.col("n_as_large_a") <= deferrable
+    n_skipped = F.col("n_skipped")
+    pairs = _meetings(members, skips, (size_a >= enough) & ~deferred)
+    if top:
+        pairs = pairs.where(F.col("n_met") + F.greatest(n_skipped, deferrable) >= enough)
+        pairs = _with_deferred(materialize(pairs), members, skips, deferred)
+    promising = pairs.where(F.col("n_met") + n_skipped >= enough)
     counted = _with_shared_count(promising, in_crowds, skips)
-    return counted.where(F.col("n_shared") >= needed(size_a, size_b))
+    return _lower_item_first(counted.where(F.col("n_shared") >= enough))
+
 
+def _with_sizes(members: DataFrame, min_size: int, steps: Sequence[int]) -> DataFrame:
+    """Add `size` and `group_size`, leaving out the rows that no pair can share.
 
-def _with_sizes(members: DataFrame, min_size: int) -> DataFrame:
-    """Add `size` and `group_size`, leaving out the rows that no pair can share."""
-    items = members.groupBy("item").agg(F.count("*").alias("size"))
+    `n_as_large` counts the item's groups that reach the highest of the `steps` that this one does.
+    """
+    group_size = F.col("group_size")
     groups = group_in_tasks(members, members.count(), "group").agg(F.count("*").alias("group_size"))
-    members = skew_join(members, groups.where(F.col("group_size") > 1), "group")
-    return skew_join(members, items.where(F.col("size") >= min_size), "item")
+    if steps:
+        members = materialize(skew_join(members, groups, "group"))
+        shareable = members.where(group_size > 1)
+    else:
+        shareable = skew_join(members, groups.where(group_size > 1), "group")
+    reaching = [F.count_if(group_size >= step).alias(f"n_from_{step}") for step in steps]
+    items = members.groupBy("item").agg(F.count("*").alias("size"), *reaching)
+    as_large = [F.when(group_size >= step, F.col(f"n_from_{step}")) for step in reversed(steps)]
+    return skew_join(shareable, items.where(F.col("size") >= min_size), "item").select(
+        "item", "group", "group_size", "size", F.coalesce(*as_large, "size").alias("n_as_large")
+    )
 
 
 def _group_rank() -> Column:
@@ -85,26 +121,64 @@ def _side(rows: DataFrame, side: str, *columns: str) -> DataFrame:
     return rows.withColumnsRenamed({column: f"{column}_{side}" for column in columns})
 
 
-def _meetings(members: DataFrame, skips: DataFrame, comparable: Column) -> DataFrame:
-    """The pairs that meet in groups which neither skips, with the number `n_met` of those."""
+def _below(cut: str) -> Column:
+    return F.col(cut).isNull() | (_group_rank() < F.col(cut))
+
+
+def _meetings(members: DataFrame, skips: DataFrame, counts: Column) -> DataFrame:
+    """The pairs that meet in groups which neither skips, with the number `n_met` that `counts`.
+
+    `item_a` is the one with fewer groups, and `n_skipped` the most that either of them skips.
+    """
     kept = (
         members.join(skips, "item", "left")
-        .where(F.col("cut").isNull() | (_group_rank() < F.col("cut")))
-        .select("group", "group_size", "item", "size", or_zero(F.array_size("skipped")))
-        .toDF("group", "group_size", "item", "size", "n_skipped")
+        .where(_below("cut"))
+        .select(*members.columns, or_zero(F.array_size("skipped")).alias("n_skipped"))
     )
-    a, b = (_side(kept, side, "item", "size", "n_skipped") for side in "ab")
+    a, b = (_side(kept, side, "item", "size", "n_skipped", "n_as_large") for side in "ab")
     slices = F.least(F.ceil(F.col("group_size") / ROWS_PER_SLICE), F.lit(_MAX_SLICES))
-    (n_pairs,) = members.agg(F.sum(F.least(F.col("group_size") - 1, F.lit(ROWS_PER_SLICE)))).first()
+    partners = F.least(F.col("group_size") - 1, F.lit(_USUAL_PARTNERS))
+    (n_pairs,) = members.agg(F.sum(partners)).first()
+    size_a, size_b = F.col("size_a"), F.col("size_b")
+    pair = ["item_a", "item_b", "size_a", "size_b"]
+    in_order = (size_a < size_b) | ((size_a == size_b) & (F.col("item_a") < F.col("item_b")))
     return (
         sliced_join(a, b, ["group", "group_size"], slices, slices)
-        .where((F.col("item_a") < F.col("item_b")) & comparable)
-        .transform(in_tasks, (n_pairs or 0) // 2, "item_a", "item_b")
-        .groupBy("item_a", "item_b", "size_a", "size_b", "n_skipped_a", "n_skipped_b")
+        .where(in_order & counts)
+        .select(*pair, F.greatest("n_skipped_a", "n_skipped_b").alias("n_skipped"))
+        .transform(in_tasks, (n_pairs or 0) // 2, "item_a")
+        .groupBy(*pair, "n_skipped")
         .agg(F.count("*").alias("n_met"))
     )
 
 
+def _with_deferred(
+    pairs: DataFrame, members: DataFrame, skips: DataFrame, deferred: Column
+) -> DataFrame:
+    """Add to `n_met` the shared groups that neither item skips, but that the pair `deferred`."""
+    pair, asked = ["item_a", "item_b"], pairs
+    for side in "ab":
+        cuts = _side(skips.select("item", "cut"), side, "item", "cut")
+        asked = asked.join(cuts, f"item_{side}", "left")
+    a, b = (_side(members.drop("size"), side, "item", "n_as_large") for side in "ab")
+    found = (
+        skew_join(narrowed(a, pairs, "item_a"), asked, "item_a")
+        .where(deferred & _below("cut_a") & _below("cut_b"))
+        .join(narrowed(b, pairs, "item_b"), ["item_b", "group"], "semi")
+        .groupBy(pair)
+        .count()
+    )
+    met = pairs.join(found, pair, "left")
+    return met.withColumn("n_met", F.col("n_met") + or_zero("count")).drop("count")
+
+
+def _lower_item_first(pairs: DataFrame) -> DataFrame:
+    a, b = (F.struct(F.col(f"item_{x}").alias("item"), F.col(f"size_{x}").alias("n")) for x in "ab")
+    low, high = F.least(a, b), F.greatest(a, b)
+    ordered = pairs.select(low["item"], high["item"], low["n"], high["n"], "n_shared")
+    return ordered.toDF("item_a", "item_b", "size_a", "size_b", "n_shared")
+
+
 def _with_shared_count(pairs: DataFrame, in_crowds: DataFrame, skips: DataFrame) -> DataFrame:
     """Complete `n_met` to `n_shared`.
 
