@@ -18,6 +18,7 @@ from lendlake.operators.lending import (
     with_each_genre,
 )
 from lendlake.operators.ordering import with_running_totals
+from lendlake.operators.sizing import in_tasks
 from lendlake.policy import BORROWED
 from lendlake.sources.scratch import materialize
 from lendlake.sources.tables import Source, read_tables
@@ -192,11 +193,14 @@ def top_books_per_library(spark: SparkSession, source: Source, k: int = 10) -> D
     )
     lenders = loans.select("loan_id", "library_id", F.year("loan_date").alias("loan_year")).dropna()
     most_first = Window.partitionBy("library_id", "loan_year").orderBy(F.desc("n_loans"), "book_id")
+    n_links = links.count()
     return (
         lent_books(links, copies.join(books, "book_id", "semi"))
         .select("loan_id", "book_id")
+        .transform(in_tasks, n_links, "loan_id")
         .distinct()
         .join(lenders, "loan_id")
+        .transform(in_tasks, n_links, "library_id", "loan_year", "book_id")
         .groupBy("library_id", "loan_year", "book_id")
         .agg(F.count("*").alias("n_loans"))
         .withColumn("place", F.row_number().over(most_first))
