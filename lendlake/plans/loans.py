@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lendlake.operators.joins import skew_join
 from lendlake.operators.lending import copy_books
 from lendlake.operators.loan_dates import erase_later_returns, fill_due_dates, return_gets_erased
+from lendlake.operators.sizing import group_in_tasks, in_tasks
 from lendlake.policy import DEFAULT_AS_OF, LOAN_TERM_DAYS
 from lendlake.sources.tables import Source, read_table, read_tables
 
@@ -31,11 +32,12 @@ def loan_rule_audit(spark: SparkSession, source: Source, as_of: date = DEFAULT_A
     loans, links, copies, books = read_tables(
         spark, source, "loans", "loans_copies", "copies", "books"
     )
+    n_links = links.count()
     linked = (
-        links.dropna()
-        .groupBy("loan_id", "copy_id")
+        group_in_tasks(links.dropna(), n_links, "loan_id", "copy_id")
         .count()
         .join(copy_books(copies, books), "copy_id", "left")
+        .transform(in_tasks, n_links, "loan_id")
         .groupBy("loan_id")
         .agg(F.max("count").alias("most_repeats"), F.max("release_date").alias("latest_release"))
     )
@@ -62,7 +64,7 @@ def _later_loans_of_a_day(loans: DataFrame) -> DataFrame:
     """The loans whose borrower has a loan with a lower id on the same date."""
     borrower_day = ["user_id", "loan_date"]
     busy_days = (
-        loans.groupBy(borrower_day)
+        group_in_tasks(loans, loans.count(), *borrower_day)
         .agg(F.min("loan_id").alias("first_loan_id"), F.count("*").alias("n_loans"))
         .where(F.col("n_loans") > 1)
     )
