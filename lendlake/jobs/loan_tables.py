@@ -44,8 +44,10 @@ from lendlake.sources.snapshot import Snapshot
 
 def keyed(snapshot: Snapshot, table: Table) -> KeyedTable:
     """A stored table by its key. Links have none, and lie by their loan."""
-    state = F.when(is_open(), OPEN).otherwise(RETURNED) if table == LOANS else None
-    return KeyedTable(snapshot, table.name, table.key or LOANS.key, state)
+    if table == LOANS:
+        state = is_open().cast("int")
+        return KeyedTable(snapshot, LOANS.name, LOANS.key, state, tiers=(RETURNED, OPEN))
+    return KeyedTable(snapshot, table.name, table.key or LOANS.key)
 
 
 def replace_table(snapshot: Snapshot, table: Table, rows: DataFrame) -> DataFrame:

@@ -27,6 +27,7 @@ ROWS_PER_FOLDER_SETTING = "spark.lendlake.rowsPerFolder"
 ROWS_PER_FOLDER = 4_000_000
 
 _LOWEST_KEY, _HIGHEST_KEY = -(2**63), 2**63 - 1
+_RANGE, _FOLDER = "_range", "keys"
 _SAMPLES_PER_FOLDER = 32
 # Loose rows are worth sorting in from this share of a folder on.
 _LOOSE_SHARE = 0.1
@@ -49,7 +50,8 @@ class Folder(NamedTuple):
 class KeyedTable:
     """A table of a snapshot, seen by an integer column. Its values may repeat or be null.
 
-    `tier` names, for each row, one of a few sets of folders, such as those of open loans.
+    `tiers` names a few sets of folders, such as those of open loans, and `tier` gives each row's
+    position among them.
     """
 
     snapshot: Snapshot
@@ -57,6 +59,7 @@ class KeyedTable:
     key: str
     tier: Column | None = None
     skipped_tiers: tuple[str | None, ...] = ()
+    tiers: tuple[str, ...] = ("all",)
 
     def without(self, tier: str | None) -> "KeyedTable":
         """The table less one tier's folders. Loose rows lie in the tier None, whatever they are."""
@@ -124,7 +127,7 @@ class KeyedTable:
         lows, folders = self._lows(), self._folders()
         if len(lows) == 1:
             return set(folders)
-        ranges = rows.dropna(subset=self.key).select(_range_number(F.col(self.key), lows))
+        ranges = _with_range(rows.select(self.key).dropna(), self.key, lows).select(_RANGE)
         hit = sorted(lows[number] for (number,) in ranges.distinct().collect())
         return {
             name
@@ -148,14 +151,17 @@ class KeyedTable:
     def _store(
         self, rows: DataFrame, lows: list[int], replaced: Collection[str | None] | None
     ) -> DataFrame:
-        """A table of one range is only sorted where it lies, without a shuffle."""
-        folder = F.lit("all") if self.tier is None else self.tier
-        if len(lows) > 1:
-            number = _range_number(F.col(self.key), lows)
-            highs = [*(low - 1 for low in lows[1:]), _HIGHEST_KEY]
-            folder = F.concat_ws("_", folder, look_up(lows, number), look_up(highs, number))
+        """A table of one range is only sorted where it lies, without a shuffle.
+
+        Rows are shuffled and sorted by their folder's number, since its name can outweigh them.
+        """
+        highs = [*(low - 1 for low in lows[1:]), _HIGHEST_KEY]
+        ends = [f"_{low}_{high}" for low, high in zip(lows, highs)] if len(lows) > 1 else [""]
+        names = [tier + end for tier in self.tiers for end in ends]
+        folder = F.col(_RANGE) + (0 if self.tier is None else self.tier * len(lows))
+        rows = _with_range(rows, self.key, lows).withColumn(_FOLDER, folder).drop(_RANGE)
         return self.snapshot.replace(
-            self.name, rows, folder.alias("keys"), replaced, len(lows) > 1, sorted_by=self.key
+            self.name, rows, _FOLDER, replaced, len(lows) > 1, sorted_by=self.key, names=names
         )
 
 
@@ -184,11 +190,14 @@ def _highest(rows: DataFrame, key: str) -> int | None:
     return rows.agg(F.max(key)).first()[0]
 
 
-def _range_number(key: Column, lows: list[int]) -> Column:
-    """The last range that starts at or below the key, by binary search; the first for null."""
+def _with_range(rows: DataFrame, key: str, lows: list[int]) -> DataFrame:
+    """Add the last range that starts at or below the key, by binary search; the first for null.
 
-    def advance(number: Column, step: Column) -> Column:
-        return F.when(look_up(lows, number + step) <= key, number + step).otherwise(number)
-
-    steps = [1 << power for power in reversed(range(len(lows).bit_length()))]
-    return F.aggregate(F.lit(steps), F.lit(0), advance)
+    Each step is a projection of its own, which Spark compiles; a fold would be interpreted.
+    """
+    rows, number = rows.withColumn(_RANGE, F.lit(0)), F.col(_RANGE)
+    for power in reversed(range((len(lows) - 1).bit_length())):
+        further = number + (1 << power)
+        reached = look_up(lows, further) <= F.col(key)
+        rows = rows.withColumn(_RANGE, F.when(reached, further).otherwise(number))
+    return rows

@@ -9,7 +9,7 @@ file, so whatever a stopped job had written is never seen. A long job can keep t
 import json
 import logging
 from collections import defaultdict
-from collections.abc import Collection, Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from copy import copy
 from functools import reduce
 from threading import Lock
@@ -139,12 +139,15 @@ class Snapshot(Mapping[str, DataFrame]):
         partitions: Collection[str | None] | None = None,
         rebalance: bool = True,
         sorted_by: str | None = None,
+        names: Sequence[str] | None = None,
     ) -> DataFrame:
         """Put `rows` in place of a table, or of the given partitions, and return them as written.
 
         `by` sorts rows into one folder per value. It is a named expression, or the name of a column
         that is not stored. `rebalance` shuffles on it first so that each folder gets few, even
         files. `sorted_by` lays the files out for lookups by that column.
+
+        With `names`, `by` is a position among them, so that no row has to carry a partition's name.
         """
         label = [rows.schema[by]] if isinstance(by, str) else []
         keeps_rows = partitions is not None and name in self
@@ -152,6 +155,8 @@ class Snapshot(Mapping[str, DataFrame]):
             rows = rows.to(StructType([*self._tables[name].schema, *label]))
         schema = (rows.drop(by) if label else rows).schema.toNullable()
         written = self._write(name, rows, by, rebalance, sorted_by)
+        if names:
+            written = [self._named(part, names[int(part.partition)]) for part in written]
         with self._lock:
             earlier = self.parts(name) if keeps_rows else ()
             kept = [part for part in earlier if part.partition not in partitions]
@@ -280,6 +285,12 @@ class Snapshot(Mapping[str, DataFrame]):
             if folder.startswith(f"{label}=")
         ]
 
+    def _named(self, written: Part, partition: str) -> Part:
+        """Give a folder that was just written under a number its partition's name."""
+        path = written.path.removesuffix(written.partition) + partition
+        files.move(self.spark, written.path, path)
+        return written._replace(path=path, partition=partition)
+
     def _scan(self, schema: StructType, parts: Collection[Part]) -> DataFrame:
         if not parts:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
