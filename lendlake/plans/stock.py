@@ -9,6 +9,7 @@ from lendlake.functions.loans import end_date, is_dated, is_open
 from lendlake.functions.numbers import or_zero
 from lendlake.operators.joins import skew_join
 from lendlake.operators.lending import copies_out, loans_per_copy, open_links
+from lendlake.operators.sizing import in_tasks
 from lendlake.policy import BORROWED, DEFAULT_AS_OF, OPEN_LINK_LIMIT
 from lendlake.sources.scratch import materialize
 from lendlake.sources.tables import Source, read_tables
@@ -103,14 +104,17 @@ def copy_double_lending(
     holding = loans.where(is_open() | (F.col("returned_date") > F.col("loan_date")))
     events = F.stack(F.lit(2), "loan_date", F.lit(1), "returned_date", F.lit(-1))
     per_copy = Window.partitionBy("copy_id")
+    n_links = links.count()
     return (
-        links.dropna()
+        in_tasks(links.dropna(), n_links, "loan_id")
         .distinct()
         .join(holding, "loan_id")
         .select("copy_id", events.alias("day", "change"))
         .dropna()
+        .transform(in_tasks, 2 * n_links, "copy_id", "day")
         .groupBy("copy_id", "day")
         .agg(F.sum("change").alias("change"))
+        .transform(in_tasks, 2 * n_links, "copy_id")
         .withColumn("held", F.sum("change").over(per_copy.orderBy("day")))
         .where(F.col("held") >= 2)
         .withColumn("peak_loans", F.max("held").over(per_copy))
