@@ -1,13 +1,20 @@
 """Grouping the records that describe one edition or one person. A group keeps its lowest id."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendlake.functions.text import folded
 from lendlake.operators.components import connected_groups
-from lendlake.operators.joins import skew_join
+from lendlake.operators.joins import skew_join, union_all
+from lendlake.operators.sizing import in_tasks
 from lendlake.sources.scratch import materialize
 
+# More accounts than this with one birth date and name are spread over tasks by their patterns.
+MAX_NAMESAKES_PER_TASK = 1_000
+
+_PERSON = ["date_of_birth", "name"]
+_USUAL_PATTERNS = 20
+
 
 def same_editions(books: DataFrame) -> DataFrame:
     """`book_id`, `kept_book_id` and `group_size` of books that share a release date and a title.
@@ -47,23 +54,35 @@ def _matching_accounts(accounts: DataFrame) -> DataFrame:
     A surname is filed under each pattern `head?tail` that it fits, where `?` stands for one
     character or none. Surnames are at most one edit apart exactly if they share a pattern, so it is
     enough to tie every account to the lowest one under each of its patterns.
+
+    Namesakes are brought together before their patterns are made, so that those are not shuffled.
     """
-    person = ["date_of_birth", "name"]
-    shared = accounts.groupBy(person).count().where(F.col("count") > 1)
-    surname, cut = F.col("surname"), F.col("cut")
-    patterns = (
-        skew_join(accounts, shared, person, "semi")
-        .withColumn("cut", F.explode(F.sequence(F.lit(0), F.char_length(surname))))
-        .withColumn(
-            "tail", F.explode(F.array(F.substr(surname, cut + 1), F.substr(surname, cut + 2)))
-        )
-        .select("user_id", *person, F.left(surname, cut).alias("head"), "tail")
-    )
-    pattern = [*person, "head", "tail"]
+    shared = accounts.groupBy(_PERSON).count().where(F.col("count") > 1)
+    namesakes = materialize(skew_join(accounts, shared, _PERSON))
+    is_crowd, pattern = F.col("count") > MAX_NAMESAKES_PER_TASK, [*_PERSON, "head", "tail"]
+
+    few = namesakes.where(~is_crowd).repartition(*_PERSON)
+    few = in_tasks(few, _USUAL_PATTERNS * namesakes.count(), *_PERSON)
+    among_few = _patterns(few).withColumn("a", F.min("user_id").over(Window.partitionBy(pattern)))
+    patterns = _patterns(namesakes.where(is_crowd))
     lowest = (
         patterns.groupBy(pattern)
         .agg(F.min("user_id").alias("a"), F.max("user_id").alias("highest"))
         .where(F.col("a") < F.col("highest"))
     )
-    edges = skew_join(patterns, lowest, pattern).select("a", F.col("user_id").alias("b"))
+    edges = union_all(
+        tied.select("a", F.col("user_id").alias("b"))
+        for tied in (among_few, skew_join(patterns, lowest, pattern))
+    )
     return materialize(edges.where(F.col("a") != F.col("b")).distinct())
+
+
+def _patterns(accounts: DataFrame) -> DataFrame:
+    surname, cut = F.col("surname"), F.col("cut")
+    return (
+        accounts.withColumn("cut", F.explode(F.sequence(F.lit(0), F.char_length(surname))))
+        .withColumn(
+            "tail", F.explode(F.array(F.substr(surname, cut + 1), F.substr(surname, cut + 2)))
+        )
+        .select("user_id", *_PERSON, F.left(surname, cut).alias("head"), "tail")
+    )
