@@ -18,6 +18,7 @@ from lendlake.functions.numbers import or_zero
 from lendlake.operators.joins import repeat_rows, skew_join, union_all
 from lendlake.operators.lending import lent_books
 from lendlake.operators.ordering import with_next, with_row_number
+from lendlake.operators.sizing import group_in_tasks, in_tasks
 from lendlake.session import run_concurrently
 from lendlake.sources.scratch import materialize
 from lendlake.sources.tables import Source, read_tables
@@ -25,6 +26,8 @@ from lendlake.sources.tables import Source, read_tables
 # Shares start from this many imagined readers, so that thin evidence counts for little.
 _PRIOR_BRANCH_READERS = 50
 _PRIOR_BOOK_READERS = 20
+# Nearly all readers stay within this many ranks, which are few enough for Spark to broadcast.
+_HEAD_RANKS = 256
 
 
 def recommend_books(
@@ -45,6 +48,7 @@ def recommend_books(
     loans = loans.where((F.col("loan_date") < F.lit(learn_before)) & F.col("user_id").isNotNull())
     known = materialize(
         lent_books(links.join(loans, "loan_id"), copies)
+        .transform(in_tasks, links.count(), "user_id")
         .groupBy("user_id", "book_id")
         .agg(F.min("loan_date").alias("first_read"))
     )
@@ -65,7 +69,7 @@ def recommend_books(
     candidates = union_all(
         part.select("user_id", "book_id", "score")
         for part in (
-            repeat_rows(readers, "depth", numbered="rank").join(local, ["library_id", "rank"]),
+            *_branch_favourites(readers, local),
             repeat_rows(outgrown, "depth", numbered="rank").join(popular, "rank"),
             known.withColumnRenamed("book_id", "read").join(follow_ups, "read"),
             known.withColumn("score", F.lit(None)),
@@ -73,7 +77,8 @@ def recommend_books(
     )
     best_first = Window.partitionBy("user_id").orderBy(F.desc("score"), "book_id")
     return (
-        candidates.groupBy("user_id", "book_id")
+        in_tasks(candidates, 3 * known.count() + k * readers.count(), "user_id")
+        .groupBy("user_id", "book_id")
         .agg(F.max("score").alias("score"), F.bool_or(F.col("score").isNull()).alias("has_read"))
         .where(~F.col("has_read"))
         .withColumn("place", F.row_number().over(best_first))
@@ -95,6 +100,20 @@ def _readers(known: DataFrame, loans: DataFrame) -> DataFrame:
     return counts.join(usual_branches, "user_id", "left")
 
 
+def _branch_favourites(readers: DataFrame, local: DataFrame) -> list[DataFrame]:
+    """Each reader with the first `depth` books of their branch: the head, and the rest."""
+    depth, rank, place = F.col("depth"), F.col("rank"), ["library_id", "rank"]
+    shallow = readers.withColumn("depth", F.least(depth, F.lit(_HEAD_RANKS)))
+    deep = readers.where(depth > _HEAD_RANKS).withColumn("depth", depth - _HEAD_RANKS)
+    deepest = materialize(deep.groupBy("library_id").agg(F.max(depth).alias("depth")))
+    rest = local.withColumn("rank", rank - _HEAD_RANKS).join(deepest, "library_id")
+    head, rest = materialize(local.where(rank <= _HEAD_RANKS)), rest.where(rank.between(1, depth))
+    return [
+        repeat_rows(some, "depth", numbered="rank").join(books, place)
+        for some, books in ((shallow, head), (deep, rest))
+    ]
+
+
 def _network_ranking(known: DataFrame) -> DataFrame:
     """Every book with its `n_readers`, their share of all readers as `score`, and its `rank`."""
     all_readers = known.agg(F.count_distinct("user_id")).scalar()
@@ -118,9 +137,12 @@ def _branch_rankings(known: DataFrame, readers: DataFrame, popular: DataFrame) -
 
 def read_in_a_row(known: DataFrame) -> DataFrame:
     """For each book `read`, the `count` of readers who took `book_id` just before or after it."""
-    both_ways = F.stack(F.lit(2), "book_id", "next", "next", "book_id").alias("read", "book_id")
+    both_ways = F.stack(F.lit(2), "low", "high", "high", "low").alias("read", "book_id")
     followed = with_next(known, "next", F.col("book_id"), ["first_read", "book_id"], "user_id")
-    return followed.dropna(subset="next").select(both_ways).groupBy("read", "book_id").count()
+    pairs = followed.dropna(subset="next").select(
+        F.least("book_id", "next").alias("low"), F.greatest("book_id", "next").alias("high")
+    )
+    return group_in_tasks(pairs, known.count(), "low", "high").count().select(both_ways, "count")
 
 
 def _follow_ups(
