@@ -24,6 +24,7 @@ from lendlake.schema import COPIES, LINKS, LOANS, USERS, Table
 from lendlake.session import run_concurrently
 from lendlake.sources.guards import (
     BORROWER_DAYS,
+    COPY_HOLDS,
     GUARD_TABLES,
     OPEN,
     RETURNED,
@@ -143,9 +144,11 @@ def prepare_for_lookups(snapshot: Snapshot) -> None:
     if not keeps_guards(snapshot):
         loans, links = snapshot[LOANS.name], snapshot[LINKS.name]
         entries = loan_entries(loans).union(link_entries(links, loans))
+        # A copy's entries are only those of open links, but nearly every loan is a day of its own.
         run_concurrently(
             snapshot.spark,
-            lambda: _in_each_tally(Tally.write, snapshot, entries),
+            lambda: COPY_HOLDS.write(snapshot, entries),
+            lambda: BORROWER_DAYS.write(snapshot, entries, loans.count()),
             lambda: snapshot.replace(USED_LOAN_IDS, decisive_ids(loan_ids_in_use(loans, links))),
         )
     run_concurrently(

@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from lendlake.functions.loans import is_open
 from lendlake.operators.lending import holds_by, open_links
 from lendlake.operators.lookups import narrowed
+from lendlake.operators.sizing import in_tasks
 from lendlake.schema import COPIES, LINKS, LOANS, USERS
 from lendlake.sources.keyed import KeyedTable, rows_named
-from lendlake.sources.scratch import materialize
+from lendlake.sources.scratch import materialize, scratch_scope
 from lendlake.sources.snapshot import Snapshot
 from lendlake.sources.tables import Tables
 
@@ -39,9 +40,11 @@ class Tally:
         """The sums other than zero for the keys that rows are `naming`. Others may be partial."""
         return self._summed(self._table(snapshot).look_up(naming))
 
-    def write(self, snapshot: Snapshot, entries: DataFrame) -> None:
-        """Make the table anew from all entries."""
-        self._table(snapshot).write(self._summed(entries))
+    def write(self, snapshot: Snapshot, entries: DataFrame, n_sums: int = 0) -> None:
+        """Make the table anew from all entries. Give about `n_sums` if few entries share one."""
+        entries = in_tasks(entries.dropna(subset=self.by[0]), n_sums, *self.by)
+        with scratch_scope(snapshot.spark):
+            self._table(snapshot).write(materialize(self._summed(entries)))
 
     def add(self, snapshot: Snapshot, entries: DataFrame) -> None:
         """Count more entries, of either sign, without rewriting anything."""
