@@ -119,21 +119,14 @@ def next_released_book(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy("country_id", "release_date", "title")
         .agg(F.sum("times").alias("times"))
     )
-    listings = materialize(listings)
+    # Named and repeated before they meet the books, so the far larger result is never shuffled.
+    listings = repeat_rows(materialize(with_country_name(listings, countries)), "times", "nth")
     by_date = listings.dropna(subset="release_date").drop("title")
     same_day = fan_out_join(by_date, _releases(books), ["release_date"])
-    listed = union_all(
-        part.select("country_id", "title", "times")
+    return union_all(
+        part.select("country_id", "country_name", F.col("title").alias("next_title"))
         for part in (same_day, listings.where(F.col("release_date").isNull()))
     )
-    named = listed.groupBy("country_id", "title").agg(F.sum("times").alias("times"))
-    named = named.join(countries, "country_id", "left").select(
-        "country_id",
-        F.col("name").alias("country_name"),
-        F.col("title").alias("next_title"),
-        "times",
-    )
-    return repeat_rows(named, "times")
 
 
 def top_authors_by_wealth(spark: SparkSession, source: Source, k: int = TOP_AUTHORS) -> DataFrame:
