@@ -8,6 +8,13 @@ _INTEGER = r"\A-?[0-9]+\z"
 _DECIMAL = r"\A-?[0-9]{1,8}(\.[0-9]{1,2})?\z"
 _DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _TIME = r"\A([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
+# Wider than what a cast takes for an integer: digits, maybe with a sign and white space.
+_INTEGER_LIKE = r"\A\W*[0-9]+\W*\z"
+
+
+def as_integer(text: Column) -> Column:
+    """`try_cast` to bigint for text that is often a word, which would cost Spark an exception."""
+    return F.when(text.rlike(_INTEGER_LIKE), text.try_cast("bigint"))
 
 
 def fits_length(text: Column, max_length: Column | int) -> Column:

@@ -116,7 +116,7 @@ def named_loans(snapshot: Snapshot, requests: DataFrame) -> DataFrame:
     current = loans.without(RETURNED).look_up(requests)
     if all(Folder.named(name).tier != RETURNED for name in snapshot.partitions(LOANS.name)):
         return current
-    missing = requests.join(current, LOANS.key, "anti")
+    missing = materialize(requests.select(LOANS.key).dropna().join(current, LOANS.key, "anti"))
     return current.unionByName(loans.without(OPEN).without(None).look_up(missing))
 
 

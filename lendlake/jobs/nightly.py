@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendlake.functions.fields import as_integer
 from lendlake.jobs import desk, inserts, updates
 from lendlake.operators.changes import decisive_ids, unseen
 from lendlake.operators.joins import union_all
@@ -55,7 +56,7 @@ def _named_ids(lines: DataFrame, requests: DataFrame) -> dict[str, DataFrame]:
     """The ids in either feed that a new row has to avoid, by the name of their column."""
     keys = {table.key for table in STORED_TABLES.values() if table.key}
     imported = line_fields(lines, lambda field: field.name in keys).select(
-        "column.name", F.col("text").try_cast("bigint").alias("id")
+        "column.name", as_integer(F.col("text")).alias("id")
     )
     arguments = [column for column in DESK_REQUESTS.columns if column in keys]
     named = imported.unionByName(requests.unpivot([], arguments, "name", "id"))

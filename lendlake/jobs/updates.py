@@ -6,13 +6,14 @@ Both are read and rewritten only in the ranges of the keys that the new lines na
 """
 
 from collections.abc import Sequence
+from functools import partial
 from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake.jobs.loan_tables import change_rows, keyed
-from lendlake.operators.changes import latest_per_key, unseen, update_by_key, with_changed_columns
+from lendlake.operators.changes import latest_per_key, unseen, update_sparsely, with_changed_columns
 from lendlake.operators.inserts import ORPHAN, screen_lines
 from lendlake.operators.joins import union_all
 from lendlake.operators.loan_dates import erase_later_returns
@@ -268,8 +269,8 @@ def _merge(snapshot: Snapshot, lines: DataFrame, table: Table) -> DataFrame:
     applied = snapshot.append(applied_table(table), applied)
     touched = applied.where(F.size("changed_columns") > 0).withColumnRenamed("row_key", table.key)
     if not touched.isEmpty():
-        new_rows = changes.drop("line_id")
-        change_rows(snapshot, table, touched, lambda rows: update_by_key(rows, new_rows, table.key))
+        update = partial(update_sparsely, changes=changes.drop("line_id"), key=table.key)
+        change_rows(snapshot, table, touched, update)
     return applied
 
 

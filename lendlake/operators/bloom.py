@@ -28,9 +28,18 @@ def possibly_among(rows: DataFrame, keys: DataFrame, n_keys: int) -> DataFrame:
     `rows` has the columns of `keys`, with the same types, and is not shuffled. A wrong `n_keys`
     changes only how many others pass.
     """
+    return _probe(rows, keys, n_keys, "semi")
+
+
+def certainly_not_among(rows: DataFrame, keys: DataFrame, n_keys: int) -> DataFrame:
+    """Exactly the `rows` that `possibly_among` drops when it is given the same arguments."""
+    return _probe(rows, keys, n_keys, "anti")
+
+
+def _probe(rows: DataFrame, keys: DataFrame, n_keys: int, how: str) -> DataFrame:
     n_blocks = min(ceil(max(n_keys, 1) / KEYS_PER_BLOCK), MAX_BLOCKS)
     if n_keys > _SATURATED * n_blocks:
-        return rows
+        return rows if how == "semi" else rows.limit(0)
     digest = F.xxhash64(*keys.columns)
     block = F.pmod(F.xxhash64(digest), F.lit(n_blocks))
     places = {word: F.shiftright(digest, 6 * n).bitwiseAND(63) for n, word in enumerate(_WORDS)}
@@ -38,7 +47,7 @@ def possibly_among(rows: DataFrame, keys: DataFrame, n_keys: int) -> DataFrame:
         *(F.bit_or(_bit_at(place)).alias(word) for word, place in places.items())
     )
     is_set = [F.bit_get(word, place.cast("int")) == 1 for word, place in places.items()]
-    return rows.join(F.broadcast(blocks), reduce(and_, is_set, block == F.col("_block")), "semi")
+    return rows.join(F.broadcast(blocks), reduce(and_, is_set, block == F.col("_block")), how)
 
 
 def _bit_at(place: Column) -> Column:

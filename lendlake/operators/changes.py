@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lendlake.operators.bloom import certainly_not_among, possibly_among
 from lendlake.operators.joins import union_all
-from lendlake.operators.lookups import narrowed
+from lendlake.operators.lookups import is_small, narrowed
 from lendlake.operators.ordering import with_row_number, with_running_totals
 
 _LARGEST_ID = 2**63 - 1
@@ -91,6 +92,19 @@ def update_by_key(table: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     return joined.withColumns(updated).select(*table.columns, *added)
 
 
+def update_sparsely(table: DataFrame, changes: DataFrame, key: str) -> DataFrame:
+    """`update_by_key` where most rows have no change. Those go past the join without a shuffle.
+
+    Both frames are read more than once, so they should be cheap to read.
+    """
+    if is_small(changes):
+        return update_by_key(table, changes, key)
+    keys = changes.select(F.col(key).try_cast(table.schema[key].dataType).alias(key))
+    n_keys = keys.count()
+    updated = update_by_key(possibly_among(table, keys, n_keys), changes, key)
+    return certainly_not_among(table, keys, n_keys).unionByName(updated, allowMissingColumns=True)
+
+
 def with_changed_columns(changes: DataFrame, table: DataFrame, key: str) -> DataFrame:
     """Add `changed_columns`: where each change differs from its stored row, in the table's order.
 

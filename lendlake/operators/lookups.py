@@ -29,12 +29,16 @@ def narrowed(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     """
     if is_small(table):
         return table
-    keys = rows.select(F.col(key).try_cast(table.schema[key].dataType).alias(key)).dropna()
-    listed = keys.distinct().limit(MAX_LISTED_KEYS + 1).toArrow()[key].to_pylist()
-    if len(listed) <= MAX_LISTED_KEYS:
-        return table.where(_is_listed(key, sorted(listed)))
-    n_keys, lowest, highest = keys.agg(F.approx_count_distinct(key), F.min(key), F.max(key)).first()
-    return possibly_among(table.where(F.col(key).between(lowest, highest)), keys, n_keys)
+    keys = rows.select(F.col(key).try_cast(table.schema[key].dataType).alias(key))
+    listed = _first_keys(keys)
+    if len(listed) > MAX_LISTED_KEYS:
+        n_keys, low, high = keys.agg(F.approx_count_distinct(key), F.min(key), F.max(key)).first()
+        # Removing repeats shuffles every key, so it is tried only if few enough may be left.
+        if n_keys <= 2 * MAX_LISTED_KEYS:
+            listed = _first_keys(keys.distinct())
+        if len(listed) > MAX_LISTED_KEYS:
+            return possibly_among(table.where(F.col(key).between(low, high)), keys, n_keys)
+    return table.where(_is_listed(key, sorted(set(listed))))
 
 
 def is_small(table: DataFrame) -> bool:
@@ -45,6 +49,11 @@ def is_small(table: DataFrame) -> bool:
     return 0 < len(paths) <= _MAX_SMALL_FILES and all(total <= limit for total in totals)
 
 
+def _first_keys(keys: DataFrame) -> list[int]:
+    """The non-null keys, up to one more than can be listed."""
+    return keys.dropna().limit(MAX_LISTED_KEYS + 1).toArrow().column(0).to_pylist()
+
+
 def _as_bytes(size: str) -> int:
     number, unit = re.match(r"\s*(-?\d+)([kmgtp]?)", size.lower()).groups()
     return int(number) * 1024 ** "bkmgtp".index(unit or "b")

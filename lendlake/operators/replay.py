@@ -33,6 +33,8 @@ from lendlake.sources.scratch import materialize
 
 # Stand-ins for a `seq` before and after every request.
 _ALWAYS, _NEVER = -(2**63), 2**63 - 1
+# Marks the copies that some link request names.
+_ASKED = "asked_for_link"
 
 
 class LogDecisions(NamedTuple):
@@ -68,10 +70,11 @@ def decide_log(
     def checkouts_and_links() -> tuple[DataFrame, DataFrame]:
         linking = with_link_fault(of_kind(naming, LINK), stored.copies)
         linking = linking.join(closings, "loan_id", "left").withColumn("until", _open_until())
-        places = _stored_places(stored.holds, links, closings, limit)
+        asked = of_kind(naming, LINK).select("copy_id", F.lit(True).alias(_ASKED)).distinct()
+        places = _stored_places(stored.holds, links, closings, limit).join(asked, "copy_id", "full")
         linking, places = map_concurrently(spark, materialize, [linking, places])
         lending = _with_copy_out(of_kind(requests, CHECKOUT), linking, places, limit)
-        checkouts = materialize(decide_checkouts(lending, stored))
+        checkouts = materialize(decide_checkouts(materialize(lending), stored))
         return checkouts, _decide_links(linking, checkouts, places)
 
     (checkouts, linked), extended = run_concurrently(spark, checkouts_and_links, extensions)
@@ -95,7 +98,9 @@ def _stored_places(
         F.max(F.when(F.col("rank") == limit - n, F.col("until"))).alias(f"place_{n}")
         for n in range(limit)
     ]
-    ending = skew_join(links.dropna(), closings, "loan_id").select("copy_id", "closed_at")
+    ending = materialize(
+        skew_join(links.dropna(), closings, "loan_id").select("copy_id", "closed_at")
+    )
     staying = (
         holds.union(ending.select("copy_id", F.lit(-1)))
         .groupBy("copy_id")
@@ -120,7 +125,8 @@ def _with_copy_out(
     looks = checkouts.dropna(subset="copy_id").withColumns(
         {"needs": F.lit(limit), "until": F.lit(_ALWAYS)}
     )
-    looked = _contest_places(linking, looks, places).where(F.col("requested_at").isNotNull())
+    holding = linking.where(F.col("until") > F.col("seq"))
+    looked = _contest_places(holding, looks, places).where(F.col("requested_at").isNotNull())
     without_copy = checkouts.where(F.col("copy_id").isNull()).withColumn("copy_out", F.lit(False))
     with_copy = looked.select(*checkouts.columns, (~F.col("passed")).alias("copy_out"))
     return with_copy.unionByName(without_copy)
@@ -142,16 +148,25 @@ def _wants_place() -> Column:
 
 
 def _contest_places(linking: DataFrame, others: DataFrame, places: DataFrame) -> DataFrame:
-    """Run each copy's link requests and other events through its places."""
-    state = places.columns[1:]
-    events = (
+    """Run each copy's link requests and other events through its places.
+
+    Events never free a place, so one that the stored links refuse stays refused and changes
+    nothing. The `others` do not affect one another, so where no link is requested, the stored links
+    decide as well. Only the remaining events have to be put in order.
+    """
+    state = places.drop("copy_id", _ASKED).columns
+    events = materialize(
         linking.where(_wants_place())
         .select("seq", "copy_id", "loan_id", F.lit(1).alias("needs"), "until")
         .unionByName(others, allowMissingColumns=True)
         .join(places, "copy_id", "left")
         .withColumns({place: F.coalesce(place, F.lit(_ALWAYS)) for place in state})
     )
-    return StateMachine("copy_id", "seq", state, _take_place).run(materialize(events))
+    has_room, _ = _take_place([*map(F.col, state)], F.struct("seq", "needs", "until"))
+    in_doubt = F.coalesce(F.col(_ASKED) & has_room, F.lit(False))
+    settled = events.where(~in_doubt).drop(_ASKED).withColumn("passed", has_room)
+    machine = StateMachine("copy_id", "seq", state, _take_place)
+    return machine.run(events.where(in_doubt).drop(_ASKED)).unionByName(settled).drop(*state)
 
 
 def _take_place(freed_at: list[Column], event: Column) -> tuple[Column, list[Column]]:

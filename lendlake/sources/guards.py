@@ -109,8 +109,9 @@ def copy_holds(tables: Tables, naming: DataFrame) -> DataFrame:
     """`holds_by` copy, true at least for the copies that rows are `naming`."""
     if keeps_guards(tables):
         return COPY_HOLDS.look_up(tables, naming).where(F.col("n_open") > 0)
-    links = narrowed(tables[LINKS.name], naming, COPIES.key)
-    return holds_by(COPIES.key, links, open_loans(tables, links))
+    # The copies of a large batch have much of the history's links, but few loans are open.
+    loans = _current_loans(tables).where(is_open())
+    return holds_by(COPIES.key, narrowed(links_of(tables, loans), naming, COPIES.key), loans)
 
 
 def borrower_holds(snapshot: Snapshot, naming: DataFrame) -> DataFrame:
@@ -118,11 +119,17 @@ def borrower_holds(snapshot: Snapshot, naming: DataFrame) -> DataFrame:
     if keeps_guards(snapshot):
         days = BORROWER_DAYS.look_up(snapshot, naming).where(F.col("n_open") > 0)
         return days.groupBy(USERS.key).agg(F.sum("n_open").alias("n_open"))
-    current = KeyedTable(snapshot, LOANS.name, LOANS.key).without(RETURNED).read()
-    loans = materialize(narrowed(current, naming, USERS.key).where(is_open()))
+    loans = materialize(narrowed(_current_loans(snapshot), naming, USERS.key).where(is_open()))
     return holds_by(USERS.key, links_of(snapshot, loans), loans)
 
 
+def _current_loans(tables: Tables) -> DataFrame:
+    """At least all open loans. No folder of returned ones is opened."""
+    if isinstance(tables, Snapshot):
+        return KeyedTable(tables, LOANS.name, LOANS.key).without(RETURNED).read()
+    return tables[LOANS.name]
+
+
 def _entries(rows: DataFrame, n_loans: int, n_open: int) -> DataFrame:
     counts = F.lit(n_loans).alias("n_loans"), F.lit(n_open).alias("n_open")
     return rows.select("copy_id", "user_id", "loan_date", *counts)
